@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pathcredit import schemas
+from pathcredit.sources.files import Folder
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -79,6 +81,30 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result, expected)
 
 
+def stop_at_every_write(monkeypatch, job: Callable):
+    """Run ``job`` again and again, stopping it just before and just after each recorded write."""
+    write_note, stopped = Folder.write_note, set()
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        if folder / name in stopped:
+            write_note(folder, name, text)
+        stopped.add(folder / name)
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_note", interrupted)
+        for _ in range(30):
+            try:
+                result = job()
+            except Exception as error:
+                if "stopped by the test" not in str(error):
+                    raise
+            else:
+                assert stopped
+                return result
+    raise AssertionError("the job keeps repeating its writes")
+
+
 def _sort_key(row: tuple) -> list:
     def key(value):
         if value is None:
