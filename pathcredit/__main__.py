@@ -34,17 +34,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result; otherwise it is shown")
         command.add_argument("--cores", help="run on this many local cores")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if parameter.name == "warehouse":
-                command.add_argument("--warehouse", help="folder that keeps the stored tables")
+                command.add_argument(option, help="folder that keeps the stored tables")
                 command.add_argument("--database", default="attribution", help="their database")
                 command.add_argument("--reset", action="store_true", help="recreate the database")
-            elif isinstance(parameter.default, int | float | str):
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=type(parameter.default),
-                    default=parameter.default,
-                    help="default: %(default)s",
-                )
+            elif default is False:
+                command.add_argument(option, action="store_true")
+            elif isinstance(default, int | float | str):
+                note = f"default: {default}"
+                command.add_argument(option, type=type(default), default=default, help=note)
     return parser
 
 

@@ -40,7 +40,7 @@ def outcome_rank(among: str = "true") -> Column:
     The ranks of parts of a journey combine with ``max``; :func:`converts` reads the result.
     Unlike a struct, a number keeps the aggregation in Spark's generated hash aggregate.
     """
-    side = "CASE WHEN conversion < 1 THEN 0 WHEN conversion = 1 THEN 1 WHEN conversion > 1 THEN 2 END"
+    side = "(int(conversion >= 1) + int(conversion > 1))"
     return F.expr(f"max(CASE WHEN {among} THEN {MICROS} * 3 + {side} END)")
 
 

@@ -12,16 +12,13 @@ LOST = "Null"
 MARKERS = (START, CONVERSION, LOST)
 ENDS = (CONVERSION, LOST)
 
-# The characters that have Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
-    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+SPACE = r"\p{IsWhite_Space}"
+_SPACE_AROUND_PIECES = rf"(?<![^>]){SPACE}++|(?<!{SPACE}){SPACE}++(?![^>])"
 
 
-def stripped(text: str) -> str:
-    """SQL for ``text`` without surrounding Unicode white space."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+def is_one_of(text: str, *words: str) -> str:
+    """SQL test whether ``text``, without surrounding Unicode white space, is one of the words."""
+    return rf"{text} RLIKE r'^{SPACE}*+({'|'.join(words)}){SPACE}*+\z'"
 
 
 def end_marker(converted: str) -> str:
@@ -30,8 +27,8 @@ def end_marker(converted: str) -> str:
 
 
 def path_states(path: str) -> str:
-    """SQL for the states of a path: its pieces between ``>``, stripped."""
-    return f"transform(split({path}, '>'), piece -> {stripped('piece')})"
+    """SQL for the states of a path: its pieces between ``>``, without white space around them."""
+    return f"split(regexp_replace({path}, r'{_SPACE_AROUND_PIECES}', ''), '>')"
 
 
 def path_steps(path: str, step: str) -> str:

@@ -1,8 +1,7 @@
 """Audiences of users with a similar mix of channels, by k-means.
 
 Lloyd's iteration starts from a grouping by favourite channel instead of from random centres. The
-result is then repeatable and never worse than that simple grouping. It runs on the distinct mixes,
-weighted by their users, which are far fewer than the users.
+result is then repeatable and never worse than that simple grouping.
 """
 
 from collections.abc import Callable
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from pathcredit.models.examples import Batch, Examples, feature
 from pathcredit.operators.journeys import channel_usage
 from pathcredit.operators.weighted import JOURNEY_LENGTH
-from pathcredit.sources.scratch import materialize
 
 MAX_ITERATIONS = 200
 SETTLED_SHARE = 0.99
@@ -25,15 +23,23 @@ Assignment = Callable[[Batch], np.ndarray]
 def journey_clusters(touches: DataFrame, clusters: int = 8) -> DataFrame:
     """Each user with a channel: their cluster, and the squared distance to its mean mix."""
     share = feature("used.channel", "used.touches / length")
-    users = materialize(
+    mixes = Examples(
         channel_usage(touches)
         .where("size(channels) > 0")
         .selectExpr("*", f"{JOURNEY_LENGTH} AS length")
-        .selectExpr("uid", "int(converted) converted", f"transform(channels, used -> {share}) features")
+        .selectExpr(
+            "uid",
+            "int(converted) AS converted",
+            f"transform(channels, used -> {share}) AS features",
+        )
     )
-    mixes = Examples(users.groupBy("features").agg(F.expr("count(*) AS users")))
     assign, means = _settle(mixes, clusters) if mixes.names else (None, None)
-    return _placed(mixes, users, assign, means)
+
+    def place(batch: Batch) -> dict[str, np.ndarray]:
+        cluster = assign(batch).astype(np.int32)
+        return {"cluster": cluster, "squared_distance": _own_distance(batch, cluster, means)}
+
+    return mixes.evaluate(place, "cluster int, squared_distance double")
 
 
 def _settle(mixes: Examples, clusters: int) -> tuple[Assignment, np.ndarray]:
@@ -59,9 +65,9 @@ def _regroup(
     """Users and mean mix of each cluster, and how many users ``previous`` placed the same."""
 
     def summands(batch: Batch) -> tuple:
-        cluster, users = assign(batch), batch["users"]
-        sums = [batch.column_sums(users * (cluster == number)) for number in range(clusters)]
-        return np.bincount(cluster, users, clusters), sums, users[cluster == previous(batch)].sum()
+        cluster = assign(batch)
+        sums = [batch.column_sums(cluster == number) for number in range(clusters)]
+        return np.bincount(cluster, None, clusters), sums, (cluster == previous(batch)).sum()
 
     sizes, sums, (stayed,) = mixes.total(summands)
     return sizes, sums.reshape(clusters, -1) / np.maximum(sizes, 1)[:, None], stayed
@@ -74,7 +80,7 @@ def _by_favourite(mixes: Examples, clusters: int) -> Assignment:
         ranked = np.lexsort((batch.columns, -batch.values, batch.rows))
         return batch.columns[ranked][np.searchsorted(batch.rows, np.arange(batch.size))]
 
-    (fans,) = mixes.total(lambda batch: [np.bincount(favourite(batch), batch["users"], batch.width)])
+    (fans,) = mixes.total(lambda batch: [np.bincount(favourite(batch), None, batch.width)])
     cluster_of = np.minimum(np.argsort(np.argsort(-fans, kind="stable")), clusters - 1)
     return lambda batch: cluster_of[favourite(batch)]
 
@@ -85,23 +91,24 @@ def _nearest(centres: np.ndarray, in_use: np.ndarray) -> Assignment:
 
 def _distances(batch: Batch, centres: np.ndarray) -> np.ndarray:
     norms = batch.squared_norms()
-    return np.column_stack([norms - 2 * batch.times(centre) + centre @ centre for centre in centres])
+    distances = [norms - 2 * batch.times(centre) + centre @ centre for centre in centres]
+    return np.column_stack(distances)
+
+
+def _own_distance(batch: Batch, cluster: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return np.maximum(_distances(batch, means)[np.arange(batch.size), cluster], 0)
 
 
 def _farthest_mix(mixes: Examples, assign: Assignment, means: np.ndarray) -> np.ndarray | None:
     """The mix that should found an empty cluster, or None if every mix is a cluster already."""
-    placed = _placed(mixes, mixes.rows.selectExpr("features", "features AS mix"), assign, means)
-    farthest = placed.orderBy(F.desc("squared_distance"), "mix").first()
-    if farthest.squared_distance < 1e-14:
+
+    def measure(batch: Batch) -> dict:
+        return {"distance": _own_distance(batch, assign(batch), means), "mix": batch.features}
+
+    schema = "distance double, mix array<struct<name string, value double>>"
+    placed = mixes.evaluate(measure, schema)
+    farthest = placed.orderBy(F.desc("distance"), "mix").first()
+    if farthest.distance < 1e-14:
         return None
     shares = dict(farthest.mix)
     return np.array([shares.get(name, 0.0) for name in mixes.names])
-
-
-def _placed(mixes: Examples, rows: DataFrame, assign: Assignment, means: np.ndarray) -> DataFrame:
-    def place(batch: Batch) -> dict[str, np.ndarray]:
-        cluster = assign(batch)
-        distance = _distances(batch, means)[np.arange(batch.size), cluster]
-        return {"cluster": cluster.astype(np.int32), "squared_distance": np.maximum(distance, 0)}
-
-    return mixes.evaluate(rows, place, "cluster int, squared_distance double")

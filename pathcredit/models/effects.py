@@ -1,13 +1,14 @@
 """What ads do, learnt by regression: odds per channel, a score per user, conversions per ad."""
 
+from collections.abc import Iterable
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import DAY, utc_date
 from pathcredit.functions.ordering import MICROS
-from pathcredit.models.examples import Batch, Examples, feature
+from pathcredit.models.examples import Batch, Examples, feature, fitted_table
 from pathcredit.models.regression import MAX_DENSE_FEATURES, fit, log_loss, sigmoid, squared_loss
 from pathcredit.operators.journeys import HELD_OUT, channel_usage
 from pathcredit.operators.reports import AD, audiences
@@ -39,15 +40,15 @@ def logistic_channel_effects(
     )
     schema = "channel string, journeys bigint, odds_ratio double"
     if not examples.names:
-        return _per_channel(examples, schema)
+        return fitted_table(examples.spark, [], schema)
     reach, journeys, converting = examples.total(_class_sizes)
     if converting[0] in (0, journeys[0]):
-        return _per_channel(examples, schema)
+        return fitted_table(examples.spark, [], schema)
 
     is_channel = np.array([name != INTERCEPT for name in examples.names])
     start = np.where(is_channel, 0.0, np.log(converting / (journeys - converting)))
     weights = fit(examples, log_loss, penalty * journeys * is_channel, start, dense_features)
-    return _per_channel(examples, schema, pa.array(reach.astype(np.int64)), np.exp(weights))
+    return _per_channel(examples, schema, map(int, reach), np.exp(weights))
 
 
 def conversion_propensity(touches: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def conversion_propensity(touches: DataFrame) -> DataFrame:
             f"int(NOT {HELD_OUT}) AS journeys",
             f"int(converted AND NOT {HELD_OUT}) AS converting",
             f"""{_INTERCEPT} || array({", ".join(per_journey)})
-                || flatten(transform(channels, used -> array({", ".join(per_channel)}))) features""",
+                || flatten(transform(channels, used -> array({", ".join(per_channel)})))
+                AS features""",
         )
     )
     weights = _fit_propensity(examples) if examples.names else np.zeros(0)
@@ -90,7 +92,7 @@ def conversion_propensity(touches: DataFrame) -> DataFrame:
     def score(batch: Batch) -> dict[str, np.ndarray]:
         return {"score": np.clip(sigmoid(batch.times(weights)), SCORE_MARGIN, 1 - SCORE_MARGIN)}
 
-    return examples.evaluate(examples.rows.drop("journeys", "converting"), score, "score double")
+    return examples.evaluate(score, "score double").drop("journeys", "converting")
 
 
 def media_mix_regression(
@@ -102,7 +104,8 @@ def media_mix_regression(
     """
     counts = (
         touches.where("time IS NOT NULL AND campaign_id IS NOT NULL")
-        .groupBy("campaign_id", utc_date("time").alias("day"), F.expr(f"IF({AD}, channel, NULL) ad"))
+        .withColumns({"day": utc_date("time"), "ad": F.expr(f"IF({AD}, channel, NULL)")})
+        .groupBy("campaign_id", "day", "ad")
         .agg(F.expr("count(*) AS touches"), F.expr("count_if(conversion = 1) AS events"))
     )
     inputs = f"collect_list(IF(ad IS NULL, NULL, {_of_channel(SEEN, 'ad', 'touches')}))"
@@ -114,11 +117,11 @@ def media_mix_regression(
     )
     schema = "channel string, ad_touches bigint, coefficient double"
     if not examples.names:
-        return _per_channel(examples, schema)
+        return fitted_table(examples.spark, [], schema)
     ads, days = examples.total(lambda batch: (batch.column_sums(np.ones(batch.size)), batch.size))
     is_channel = np.array([name != INTERCEPT for name in examples.names])
     weights = fit(examples, squared_loss, penalty * days * is_channel, None, dense_features)
-    return _per_channel(examples, schema, pa.array(ads.astype(np.int64), mask=~is_channel), weights)
+    return _per_channel(examples, schema, np.where(is_channel, ads.astype(int), None), weights)
 
 
 def _fit_propensity(examples: Examples) -> np.ndarray:
@@ -144,11 +147,6 @@ def _class_sizes(batch: Batch) -> tuple:
     return batch.column_sums(batch["journeys"]), batch["journeys"].sum(), batch["converting"].sum()
 
 
-def _per_channel(examples: Examples, schema: str, *columns) -> DataFrame:
-    """The fitted model as a table, which is empty if no columns are given."""
-    spark = examples.rows.sparkSession
-    if not columns:
-        return spark.createDataFrame([], schema)
+def _per_channel(examples: Examples, schema: str, *columns: Iterable) -> DataFrame:
     channels = [None if name == INTERCEPT else name.removeprefix(SEEN) for name in examples.names]
-    names = [field.split()[0] for field in schema.split(",")]
-    return spark.createDataFrame(pa.table([pa.array(channels, pa.string()), *columns], names))
+    return fitted_table(examples.spark, zip(channels, *columns), schema)

@@ -4,12 +4,14 @@ Every fit in this package is a few passes of the same kind: tasks turn their Arr
 sums whose size depends on the model alone, and those sums are added up in a tree.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pathcredit.sources.scratch import materialize
 
@@ -22,9 +24,10 @@ class Batch:
 
     def __init__(self, records: pa.RecordBatch, names: pa.Array):
         self._records = records
-        entries = records["features"].flatten()
+        self.features = records["features"]
+        entries = self.features.flatten()
         self.size, self.width = records.num_rows, len(names)
-        self.rows = pc.list_parent_indices(records["features"]).to_numpy()
+        self.rows = pc.list_parent_indices(self.features).to_numpy()
         self.columns = pc.index_in(entries.field("name"), names).to_numpy()
         self.values = entries.field("value").to_numpy()
 
@@ -51,11 +54,16 @@ class Batch:
 
 
 class Examples:
-    """Rows whose ``features`` column lists ``(name, value)`` structs, each name at most once."""
+    """Rows whose ``features`` column lists ``(name, value)`` structs, each name at most once.
+
+    They are stored as ready-made Arrow batches, so that a pass does not convert them row by row.
+    """
 
     def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
-        found = self.rows.selectExpr("explode(features.name)").distinct().take(MAX_FEATURES + 1)
+        self.spark = rows.sparkSession
+        self._other_columns = rows.drop("features").schema.toDDL()
+        self._blocks = materialize(rows.mapInArrow(_packed, "names array<string>, block binary"))
+        found = self._blocks.selectExpr("explode(names)").distinct().take(MAX_FEATURES + 1)
         if len(found) > MAX_FEATURES:
             raise ValueError(f"there are more than {MAX_FEATURES} features; group channels first")
         self.names = sorted(row[0] for row in found)
@@ -67,32 +75,37 @@ class Examples:
         """
         names = pa.array(self.names, pa.string())
 
-        def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(summands(Batch(records, names)) for records in batches)
+        def first_level(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _added(summands(Batch(records, names)) for records in _unpacked(blocks))
 
         def second_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(_unpacked(batches))
+            return _added(_partial_sums(batches))
 
         schema = "sums array<array<double>>"
-        partial = self.rows.mapInArrow(first_level, schema)
-        if self.rows.rdd.getNumPartitions() > SUMS_FETCHED:
+        partial = self._blocks.mapInArrow(first_level, schema)
+        if self._blocks.rdd.getNumPartitions() > SUMS_FETCHED:
             partial = partial.repartition(SUMS_FETCHED).mapInArrow(second_level, schema)
-        return [sum(parts) for parts in zip(*_unpacked(partial.toArrow().to_batches()))]
+        return [sum(parts) for parts in zip(*_partial_sums(partial.toArrow().to_batches()))]
 
-    def evaluate(
-        self, rows: DataFrame, outputs: Callable[[Batch], dict[str, np.ndarray]], schema: str
-    ) -> DataFrame:
-        """Replace the ``features`` of ``rows`` by the columns that ``outputs`` computes."""
+    def evaluate(self, outputs: Callable[[Batch], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        """The examples with ``features`` replaced by the columns that ``outputs`` computes."""
         names = pa.array(self.names, pa.string())
 
-        def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in batches:
+        def extend(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in _unpacked(blocks):
                 result = records.drop_columns("features")
                 for column, values in outputs(Batch(records, names)).items():
                     result = result.append_column(column, pa.array(values))
                 yield result
 
-        return rows.mapInArrow(extend, f"{rows.drop('features').schema.toDDL()}, {schema}")
+        return self._blocks.mapInArrow(extend, f"{self._other_columns}, {schema}")
+
+
+def fitted_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A model's parameters as a DataFrame."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def feature(name: str, value: str) -> str:
@@ -100,6 +113,22 @@ def feature(name: str, value: str) -> str:
     return f"named_struct('name', {name}, 'value', double({value}))"
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, records.schema) as stream:
+            stream.write_batch(records)
+        names = records["features"].flatten().field("name").unique().to_pylist()
+        names = pa.array([names], pa.list_(pa.string()))
+        yield pa.record_batch({"names": names, "block": [block.getvalue().to_pybytes()]})
+
+
+def _unpacked(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def _added(summands: Iterator[Sequence]) -> Iterator[pa.RecordBatch]:
     sums = None
     for parts in summands:
@@ -109,6 +138,6 @@ def _added(summands: Iterator[Sequence]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": pa.array([sums], pa.list_(pa.list_(pa.float64())))})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for batch in batches:
         yield from batch["sums"].to_numpy(zero_copy_only=False)

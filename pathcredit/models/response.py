@@ -21,7 +21,7 @@ NEWTON_STEPS = 20
 
 
 def observations(spend: DataFrame, credit: DataFrame) -> DataFrame:
-    """Dollars and attributed conversions of each campaign's channels that have a positive budget."""
+    """Dollars and attributed conversions of each campaign and channel with a positive budget."""
     funded = total_spend(spend.where("campaign_id IS NOT NULL")).where(
         "dollar_spend > 0 AND dollar_spend < double('infinity')"
     )
@@ -80,7 +80,9 @@ def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
             F.expr("sum(dollar_spend) AS budget"),
             F.expr(
                 "sort_array(collect_list("
-                "struct(channel, dollar_spend, conversions_attributed, scale, elasticity))) channels"
+                """sort_array(collect_list(
+                    struct(channel, dollar_spend, conversions_attributed, scale, elasticity)
+                )) AS channels"""
             ),
         )
     )
@@ -94,7 +96,8 @@ def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
         "array_max(transform(channels, "
         "c -> ln(c.scale * c.elasticity) - (1 - c.elasticity) * ln(budget)))"
     )
-    step = f"ln({total(dollars)} / budget) * {total(dollars)} / {total(f'{dollars} / (1 - c.elasticity)')}"
+    spent, slope = total(dollars), total(f"{dollars} / (1 - c.elasticity)")
+    step = f"ln({spent} / budget) * {spent} / {slope}"
     level = f"aggregate(sequence(1, {NEWTON_STEPS}), {start}, (level, i) -> level + {step})"
     return (
         campaigns.selectExpr("*", f"{level} AS level")

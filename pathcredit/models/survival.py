@@ -9,15 +9,16 @@ concave, and reduces any user's history, however long, to a few sums per channel
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import DAY
-from pathcredit.models.examples import Batch, Examples, feature
+from pathcredit.functions.shares import share_of_total
+from pathcredit.models.examples import Batch, Examples, feature, fitted_table
 from pathcredit.models.regression import MAX_DENSE_FEATURES
 from pathcredit.operators.reports import AD
 from pathcredit.operators.skew import join_lookup
@@ -27,11 +28,13 @@ HALF_LIFE_DAYS = (0.02, 0.2, 1.0, 4.0, 16.0)
 # Every component starts with this fraction of a conversion, at the log's average rate per ad.
 PRIOR_CONVERSIONS = 0.01
 MAX_STEPS = 500
-SCHEMA = (
-    "channel string, ad_touches bigint, conversions_per_ad double, half_life_days double, "
-    "conversions_attributed double, attribution_percent double"
-)
+
+# Features are named "component:channel", where the component is the number of a half-life.
 _BASELINE = "baseline"
+_FITTED = (
+    "channel string, conversions_per_ad double, half_life_days double, "
+    "conversions_attributed double"
+)
 
 
 def survival_attribution(
@@ -41,7 +44,8 @@ def survival_attribution(
 ) -> DataFrame:
     """How strongly and for how long each channel's ads work, and the conversions that they earn.
 
-    ``conversions_per_ad`` is one ad's whole boost, half of which falls within ``half_life_days``.
+    ``conversions_per_ad`` is one ad's whole boost, half of which falls within ``half_life_days``;
+    both are null for a channel that no converter saw.
     Each first conversion is shared in proportion to the boosts at its moment; the null channel
     takes the baseline's part. Touches without a time, or with an unset clock, are left out.
     """
@@ -51,33 +55,35 @@ def survival_attribution(
     converters = materialize(
         timed.where("conversion = 1").groupBy("uid").agg(F.expr("min(day) AS converted"))
     )
-    events, mean_day = converters.agg(F.count("*"), F.avg("converted")).first()
-    if not events:
-        return touches.sparkSession.createDataFrame([], SCHEMA)
-    opened, closed, users = timed.agg(
-        F.min("day"), F.max("day"), F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(uid), 16))")
-    ).first()
-    days_at_risk = max(users - events, 0) * (closed - opened) + events * (mean_day - opened)
-
+    users = "hll_sketch_estimate(hll_sketch_agg(xxhash64(uid), 16))"
+    opened, closed, users = timed.selectExpr("min(day)", "coalesce(max(day), 0)", users).first()
     boosts = materialize(_boosts(timed, converters, closed, half_lives))
-    totals = (
-        boosts.groupBy("channel", "component")
-        .agg(F.expr("sum(ads) AS ads"), F.expr("sum(spent) AS spent"))
-        .selectExpr("concat(component, ':', channel) AS name", "*")
+    totals = materialize(
+        boosts.groupBy("channel", "name").agg(
+            F.expr("sum(ads) AS ad_touches"),
+            F.expr("sum(spent) AS spent"),
+            F.expr("count(converter) > 0 AS is_feature"),
+        )
     )
     examples = Examples(_at_conversion(boosts, converters))
-    components = {row.name: row for row in totals.collect()}
-
-    prior_ads = PRIOR_CONVERSIONS * sum(row.spent for row in components.values()) / events
-    exposure = np.array(
-        [
-            max(days_at_risk, 1.0) if name == _BASELINE else components[name].spent + prior_ads + 1e-3
-            for name in examples.names
-        ]
+
+    fitted = []
+    if examples.names:
+        events, mean_day = converters.agg(F.count("*"), F.avg("converted")).first()
+        days_at_risk = max(users - events, 0) * (closed - opened) + events * (mean_day - opened)
+        spent = dict(totals.where("is_feature").select("name", "spent").collect())
+        prior_ads = PRIOR_CONVERSIONS * max(1.0, sum(spent.values()) / events)
+        exposure = {name: total + prior_ads for name, total in spent.items()}
+        exposure[_BASELINE] = max(days_at_risk, 1.0)
+        weights, earned = _fit(examples, exposure, events, len(exposure) <= dense_features)
+        fitted = _per_channel(examples.names, weights, earned, np.array(half_lives))
+
+    served = totals.select("channel", "ad_touches").distinct()
+    return (
+        served.join(fitted_table(touches.sparkSession, fitted, _FITTED), "channel", "full")
+        .withColumn("conversions_attributed", F.zeroifnull("conversions_attributed"))
+        .withColumn("attribution_percent", share_of_total("conversions_attributed"))
     )
-    weights, earned = _fit(examples, exposure, events, len(exposure) <= dense_features)
-    fitted = dict(zip(examples.names, zip(weights, earned)))
-    return _report(touches, components, fitted, np.array(half_lives), events)
 
 
 def _boosts(
@@ -100,14 +106,13 @@ def _boosts(
         .agg(F.expr("count(*) AS ads"), F.expr(f"array({', '.join(left)}) AS remaining"))
         .selectExpr("converter", "channel", "ads", "posexplode(remaining) AS (component, share)")
         .selectExpr("*", f"share * array({rates})[component] AS boost", "ads - share AS spent")
+        .selectExpr("*", "concat(component, ':', channel) AS name")
     )
 
 
 def _at_conversion(boosts: DataFrame, converters: DataFrame) -> DataFrame:
     """One example per converter, with the boosts at the moment of the conversion as features."""
-    own = boosts.where("converter IS NOT NULL").selectExpr(
-        "converter.uid", "concat(component, ':', channel) AS name", "boost"
-    )
+    own = boosts.where("converter IS NOT NULL").select("converter.uid", "name", "boost")
     return (
         own.unionByName(converters.selectExpr("uid", f"'{_BASELINE}' AS name", "1d AS boost"))
         .groupBy("uid")
@@ -117,13 +122,14 @@ def _at_conversion(boosts: DataFrame, converters: DataFrame) -> DataFrame:
 
 
 def _fit(
-    examples: Examples, exposure: np.ndarray, events: int, dense: bool
+    examples: Examples, exposures: dict[str, float], events: int, dense: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Maximise ``sum(log(X @ w)) - exposure @ w + prior * sum(log(w))``; also credit each ``w``.
 
     Primal-dual Newton steps keep the weights positive. A model too wide for its Hessian to be
     summed takes the slower multiplicative steps of expectation maximisation instead.
     """
+    exposure = np.array([exposures[name] for name in examples.names])
     weights = np.full(len(exposure), events / exposure.sum())
     slack = exposure.copy()
     for _ in range(MAX_STEPS):
@@ -154,23 +160,23 @@ def _stay_positive(values: np.ndarray, step: np.ndarray) -> np.ndarray:
     return values + step / max(1.0, (-step / values).max() / 0.99)
 
 
-def _report(
-    touches: DataFrame, components: dict, fitted: dict, half_lives: np.ndarray, events: int
-) -> DataFrame:
-    rows = [(None, None, None, None, fitted[_BASELINE][1])]
-    for channel, ads in sorted({(row.channel, row.ads) for row in components.values()}):
-        parts = [fitted.get(f"{number}:{channel}", (0.0, 0.0)) for number in range(len(half_lives))]
-        blend, earned = np.array(parts).T
-        rows.append((channel, ads, blend.sum(), _median_delay(blend, half_lives), earned.sum()))
-    result = [(*row, row[-1] / events) for row in rows]
-    names = [field.split()[0] for field in SCHEMA.split(",")]
-    return touches.sparkSession.createDataFrame(pa.table(list(map(list, zip(*result))), names), SCHEMA)
+def _per_channel(
+    names: list[str], weights: np.ndarray, earned: np.ndarray, half_lives: np.ndarray
+) -> list[tuple]:
+    rows, channels = [], defaultdict(lambda: np.zeros((2, len(half_lives))))
+    for name, weight, conversions in zip(names, weights, earned):
+        if name == _BASELINE:
+            rows.append((None, None, None, conversions))
+        else:
+            component, channel = name.split(":", 1)
+            channels[channel][:, int(component)] = weight, conversions
+    for channel, (blend, conversions) in channels.items():
+        rows.append((channel, blend.sum(), _median_delay(blend, half_lives), conversions.sum()))
+    return rows
 
 
-def _median_delay(blend: np.ndarray, half_lives: np.ndarray) -> float | None:
+def _median_delay(blend: np.ndarray, half_lives: np.ndarray) -> float:
     """The days by which a blend of half-lives has delivered half of its boost."""
-    if not blend.any():
-        return None
     days = np.geomspace(half_lives.min(), half_lives.max(), 1000)
     delivered = (1 - 0.5 ** (days[:, None] / half_lives)) @ blend / blend.sum()
     return float(np.interp(0.5, delivered, days))

@@ -6,7 +6,6 @@ inside a task. A larger one goes to :class:`~pathcredit.operators.large_chain.La
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.shares import share_of_total
 from pathcredit.functions.states import CONVERSION, ENDS, LOST, MARKERS, START
-from pathcredit.operators.chain import pack_chains, solve_chains, transition_matrix
+from pathcredit.operators.chain import in_shards, pack_chains, solve_chains, transition_matrix
 from pathcredit.operators.large_chain import LargeChain, in_batches
 from pathcredit.sources.scratch import materialize
 
 # The inverse of a chain of this many states takes 72 MB and a few seconds.
 MAX_DENSE_STATES = 3000
+PAIRS_PER_TASK = 100_000
 
 
 def fits_one_task(counts: DataFrame, dense_states: int) -> bool:
@@ -64,7 +64,9 @@ def exact_attribution_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def pair_removal_effects(counts: DataFrame) -> DataFrame:
     """For two channels, the share of converting walks that enter either, and that enter both."""
     schema = "channel_a string, channel_b string, joint_effect double, overlap double"
-    return solve_chains(pack_chains(transition_matrix(counts)), _pair_removals, schema)
+    chains = pack_chains(transition_matrix(counts))
+    shards = in_shards(chains, f"states * states / {2 * PAIRS_PER_TASK}")
+    return solve_chains(shards, _pair_removals, schema, arguments=["shard", "shards"])
 
 
 def conversion_horizon(counts: DataFrame, horizon: int = 20) -> DataFrame:
@@ -169,17 +171,20 @@ def _removals(
     return [(channel, walks.baseline, walks.lost_without(own)) for channel, own in owned.items()]
 
 
-def _pair_removals(*edges: np.ndarray) -> list[tuple]:
-    walks = _Walks(*edges).invert()
+def _pair_removals(
+    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, shard: int, shards: int
+) -> list[tuple]:
+    walks = _Walks(origins, targets, chances).invert()
     channels = [state for state in walks.states if state != START]
+    pairs = [(a, b) for a in channels[shard::shards] for b in channels if a < b]
     if walks.baseline == 0:
-        return [(a, b, None, None) for a, b in combinations(channels, 2)]
+        return [(*pair, None, None) for pair in pairs]
 
     def effect(*states: str) -> float:
         return min(1.0, max(0.0, walks.lost_without(states) / walks.baseline))
 
     single = {channel: effect(channel) for channel in channels}
-    joint = ((a, b, effect(a, b)) for a, b in combinations(channels, 2))
+    joint = ((a, b, effect(a, b)) for a, b in pairs)
     return [(a, b, both, max(0.0, single[a] + single[b] - both)) for a, b, both in joint]
 
 

@@ -74,29 +74,25 @@ def credit(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def compare_logs(**tallies: DataFrame) -> DataFrame:
-    """The three models on several logs side by side: one column of shares per named tally.
+def compare_logs(tallies: DataFrame, before: str, after: str) -> DataFrame:
+    """The three models on two logs, whose tallies the flag ``after`` tells apart, side by side.
 
-    ``logs`` names the tallies in whose result the model and channel have a row at all.
+    The shares come in the two named columns. ``status`` says which keys are new, gone or kept.
     """
-    stacked, *others = (rows.withColumn("log", F.lit(name)) for name, rows in tallies.items())
-    for other in others:
-        stacked = stacked.unionByName(other)
-    shares = (F.expr(f"max(IF(log = '{log}', attribution_percent, NULL)) {log}") for log in tallies)
+    status = "CASE WHEN every(after) THEN 'new' WHEN any(after) THEN 'kept' ELSE 'gone' END"
     return (
-        attribute(stacked, ["log"])
+        attribute(tallies, ["after"])
         .groupBy(*ATTRIBUTION_KEY)
-        .agg(*shares, F.expr("collect_list(log) AS logs"))
+        .agg(
+            F.expr(f"max(IF(after, NULL, attribution_percent)) AS {before}"),
+            F.expr(f"max(IF(after, attribution_percent, NULL)) AS {after}"),
+            F.expr(f"{status} AS status"),
+        )
     )
 
 
-def attribution_shift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How each share moves from one tally to the next, and which keys are new or gone."""
-    return compare_logs(percent_before=before, percent_after=after).selectExpr(
-        *ATTRIBUTION_KEY,
-        "percent_before",
-        "percent_after",
-        "round(coalesce(percent_after, 0) - coalesce(percent_before, 0), 2) AS shift",
-        """CASE WHEN size(logs) = 2 THEN 'kept' WHEN logs[0] = 'percent_after' THEN 'new'
-                ELSE 'gone' END AS status""",
-    )
+def attribution_shift(tallies: DataFrame) -> DataFrame:
+    """How each share moves between two tallies. A missing share counts as 0."""
+    shift = "round(coalesce(percent_after, 0) - coalesce(percent_before, 0), 2) AS shift"
+    compared = compare_logs(tallies, "percent_before", "percent_after")
+    return compared.selectExpr("* EXCEPT (status)", shift, "status")

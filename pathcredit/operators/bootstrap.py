@@ -37,7 +37,7 @@ def confidence_intervals(
         .groupBy(*ATTRIBUTION_KEY)
         .agg(
             F.expr("max(IF(resample = 0, attribution_percent, NULL)) AS attribution_percent"),
-            F.expr("sort_array(collect_list(IF(resample > 0, attribution_percent, NULL))) AS drawn"),
+            F.expr("sort_array(collect_list(IF(resample > 0, attribution_percent, NULL))) drawn"),
         )
     )
     # Counted from the top, since resamples in which a share is missing stand for zeros.
@@ -58,7 +58,8 @@ def _resample(tallies: DataFrame, resamples: int, seed: int) -> DataFrame:
     def resampled(buckets: pa.Array, totals: pa.Array) -> pa.Array:
         chances = np.full(len(filled), 1 / len(filled))
         drawn = np.ones((BUCKETS, resamples + 1))
-        drawn[filled, 1:] = np.random.default_rng(seed).multinomial(len(filled), chances, resamples).T
+        generator = np.random.default_rng(seed)
+        drawn[filled, 1:] = generator.multinomial(len(filled), chances, resamples).T
         rows = zip(buckets.to_numpy(zero_copy_only=False), totals.to_numpy(zero_copy_only=False))
         sums = [(total @ drawn[bucket]).astype(np.int64) for bucket, total in rows]
         return pa.array(sums, pa.list_(pa.int64()))

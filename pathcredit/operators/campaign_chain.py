@@ -1,4 +1,4 @@
-"""One Markov chain whose states are campaigns. Unlike a chain of channels, it grows with the data."""
+"""One Markov chain whose states are campaigns. Unlike the channels, they grow with the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

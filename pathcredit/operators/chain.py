@@ -66,7 +66,8 @@ def transition_pivot(matrix: DataFrame) -> DataFrame:
     names differ only in case.
     """
     heading = matrix.agg(F.expr("sort_array(collect_set(end_state))")).scalar()
-    cells = F.expr("map_from_entries(collect_list(struct(end_state, transition_probability))) cells")
+    edges = F.collect_list(F.struct("end_state", "transition_probability"))
+    cells = F.map_from_entries(edges).alias("cells")
     return (
         matrix.groupBy("start_state")
         .agg(cells)
@@ -111,6 +112,20 @@ def pack_chains(matrix: DataFrame, by: Sequence[str] = (), extra: Sequence[str]
     )
 
 
+def in_shards(chains: DataFrame, load: str, by: Sequence[str] = ()) -> DataFrame:
+    """Copy each packed chain to as many tasks as its questions can keep busy.
+
+    ``load`` is SQL for that number, given ``edges`` and the number of ``states``. Each copy knows
+    its ``shard`` out of ``shards``.
+    """
+    return (
+        chains.selectExpr("*", "bigint(size(array_distinct(edges.start_state))) AS states")
+        .selectExpr("*", f"int(ceil({load})) AS shards")
+        .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        .repartition(*by, "shard")
+    )
+
+
 def solve_chains(
     chains: DataFrame,
     solver: Callable[..., list[tuple]],

@@ -61,7 +61,8 @@ def time_to_conversion_quantiles(touches: DataFrame) -> DataFrame:
         journeys.where("converted AND seconds IS NOT NULL")
         .groupBy("channel")
         .agg(F.expr("count(*) AS journeys"), quantiles.alias("q"))
-        .selectExpr("channel", "journeys", "q[0] p50_seconds", "q[1] p90_seconds", "q[2] p99_seconds")
+        .selectExpr("channel", "journeys", "q[0]", "q[1]", "q[2]")
+        .toDF("channel", "journeys", "p50_seconds", "p90_seconds", "p99_seconds")
     )
 
 

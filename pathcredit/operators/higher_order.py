@@ -24,7 +24,7 @@ def context_counts(touches: DataFrame, memory: int, extra: Sequence[str] = ()) -
     counted = steps.groupBy(*extra, "earlier", "channel", end).agg(F.expr("count(*) AS total"))
 
     known = f"concat_ws('>', array_repeat('{START}', {memory}), reverse(earlier))"
-    no_channel = "IF(end IS NOT NULL AND size(earlier) = 0, '', NULL)"
+    no_channel = "IF(end IS NOT NULL AND earlier[0] IS NULL, '', NULL)"
     whole = f"concat_ws('>', {known}, coalesce(channel, {no_channel}), end)"
     return (
         counted.selectExpr(
@@ -89,4 +89,5 @@ def order_selection(touches: DataFrame, max_order: int = 3, smoothing: float = 0
         F.expr(f"try_divide(sum(-tested * ln({chance})), sum(tested)) AS log_loss"),
     )
     orders = touches.sparkSession.range(0, max_order + 1, 1, 1).selectExpr("int(id) chain_order")
-    return orders.join(scores, "chain_order", "left").fillna(0, ["contexts", "held_out_transitions"])
+    every_order = orders.join(scores, "chain_order", "left")
+    return every_order.fillna(0, ["contexts", "held_out_transitions"])

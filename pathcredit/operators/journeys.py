@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.ordering import converts, first_touch, last_flag, last_touch, outcome_rank
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.skew import KeySplit
-from pathcredit.operators.timeline import LEG, Timeline, dense_rank
+from pathcredit.operators.timeline import LEG, RANGE, Timeline, dense_rank, sum_before
 
 # Ids end in a random hex digit, so this sets three sixteenths of the users aside for evaluation.
 HELD_OUT = "coalesce(right(uid, 1) IN ('d', 'e', 'f'), false)"
@@ -29,13 +29,13 @@ def user_journeys(touches: DataFrame | KeySplit) -> DataFrame:
     """One row per user: the path as text, its first and last channel, outcome and visit ranks.
 
     A heavy user's legs are sorted and spelled out in parallel, and only the finished pieces meet
-    in one task. The row still has to fit Spark's 2 GB limit, which is why no attribution model
-    here depends on this table.
+    in one task. The row still has to fit Spark's 2 GB limit; :func:`journey_parts` has no such
+    limit, and the models work from the touches.
     """
     whole, legs = Timeline(touches).scan_parts(visit_order=dense_rank("time"))
     journeys = _spell_out(whole, ["uid"])
     if legs is not None:
-        journeys = journeys.unionByName(_join_legs(_spell_out(legs, ["uid", LEG])))
+        journeys = journeys.unionByName(_join_legs(_spell_out(legs, [RANGE, LEG, "uid"])))
     return journeys.selectExpr(
         "uid",
         f"concat_ws(' > ', '{START}', coalesce(route, ''), {end_marker('conversion = 1')}) AS path",
@@ -46,6 +46,17 @@ def user_journeys(touches: DataFrame | KeySplit) -> DataFrame:
     )
 
 
+def journey_parts(touches: DataFrame, part_touches: int = 1000) -> DataFrame:
+    """Each journey as numbered parts of at most ``part_touches`` touches, so that no row is large.
+
+    This is the journey table for logs in which one user's path is too long for a single row. The
+    ``route`` of a part is null if none of its touches has a channel.
+    """
+    ranked = Timeline(touches).scan(visit_order=dense_rank("time"), place=sum_before("1"))
+    parts = ranked.selectExpr("*", f"place div {part_touches} + 1 AS part_no")
+    return _spell_out(parts, ["uid", "part_no"])
+
+
 def _spell_out(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = F.expr("sort_array(collect_list(struct(visit_order, conversion, channel))) touches")
     return (

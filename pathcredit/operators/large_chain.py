@@ -5,6 +5,7 @@ products are ever fetched. Steps from a state to itself are folded away first, w
 the walks and so the iterations.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -17,9 +18,11 @@ from pathcredit.sources.scratch import materialize
 
 SYSTEMS_PER_SOLVE = 32
 TOLERANCE = 1e-12
+ROUNDING_NOISE = 1e-14
 MAX_ITERATIONS = 100
 MAX_RESTARTS = 10
 MAX_PUSHES = 16
+MAX_BROADCAST_ROWS = 500_000
 
 
 class LargeChain:
@@ -71,12 +74,13 @@ class LargeChain:
         """
         vectors = materialize(rewards.selectExpr("state", "system", "reward", "0d x", "reward r"))
         for _ in range(MAX_RESTARTS):
-            error, size = self._totals(vectors, systems, "max(abs(r))", "max(abs(x))")
-            if (error <= tolerance + 1e-14 * size).all():
+            vectors = self._iterate(vectors, systems, tolerance / 2)
+            vectors, (error, size) = self._multiply(
+                vectors, "x", systems, "max(abs(reward - product))", "max(abs(x))"
+            )
+            if (error <= tolerance + ROUNDING_NOISE * size).all():
                 return vectors.selectExpr("state", "system", "x AS value")
-            vectors = self._iterate(vectors, systems, tolerance)
-            vectors = self._multiply(vectors.select("state", "system", "reward", "x"), "x", "r")
-            vectors = vectors.withColumn("r", F.expr("reward - r"))
+            vectors = vectors.selectExpr("state", "system", "reward", "x", "reward - product AS r")
         raise ArithmeticError("the chain's linear system did not converge")
 
     def escape_chances(self, reach_back: DataFrame, tolerance: float) -> DataFrame:
@@ -91,38 +95,40 @@ class LargeChain:
         of one state, which keeps the work proportional to the links, even at hubs. Sources that
         do not settle are solved exactly.
         """
-        outgoing = split_heavy(self.links.selectExpr("state AS at", "next", "weight"), ["at"])
-        traffic = self.states.selectExpr("state AS at", "exits")
-        moving = self.states.join(reach_back, "state").selectExpr(
+        stakes = self.states.join(reach_back, "state").selectExpr(
             "state AS source", f"exits * value / {tolerance} AS stake"
         )
-        moving = join_lookup(
-            self.links.selectExpr("state AS source", "next AS at", "weight AS mass"),
-            moving,
+        traffic = self.states.selectExpr("state AS next", "exits AS traffic")
+        links = materialize(self._by_next.join(traffic, "inner", nulls_match=False).rows())
+        outgoing = split_heavy(links, ["state"])
+        masses = join_lookup(
+            links.selectExpr("state AS source", "next AS state", "traffic", "weight AS mass"),
+            stakes,
             ["source"],
             "inner",
         )
+        moves = "state != source AND mass * stake > traffic"
+        masses = materialize(masses)
         for _ in range(MAX_PUSHES):
+            moving = masses.where(moves).drop("traffic")
+            if moving.isEmpty():
+                break
+            at_hubs = outgoing.listed
+            if at_hubs is None or moving.where(at_hubs).count() > MAX_BROADCAST_ROWS:
+                pushed = links.join(moving, "state")
+            else:
+                pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
             masses = materialize(
-                moving.groupBy("source", "stake", "at").agg(F.expr("sum(mass) AS mass"))
-            )
-            masses = materialize(
-                join_lookup(masses, traffic, ["at"], "inner").selectExpr(
-                    *masses.columns, "at != source AND mass * stake > exits AS moves"
-                )
+                pushed.selectExpr("source", "stake", "next state", "traffic", "mass * weight mass")
+                .unionByName(masses.where(f"NOT ({moves})"))
+                .groupBy("source", "stake", "state", "traffic")
+                .agg(F.expr("sum(mass) AS mass"))
             )
-            unsettled = masses.where("moves")
-            if unsettled.isEmpty():
-                break
-            pushed = outgoing.join(unsettled, "inner").rows()
-            moving = pushed.selectExpr("source", "stake", "next AS at", "mass * weight AS mass")
-            moving = moving.unionByName(masses.where("NOT moves").drop("moves"))
-
-        returned = masses.where("at = source").selectExpr("source AS state", "1 - mass AS escape")
-        exact = self._exact_escapes(unsettled.selectExpr("source AS state").distinct())
-        bounds = self.states.selectExpr("state", "1d AS escape").unionByName(returned)
-        for batch in exact:
-            bounds = bounds.unionByName(batch)
+
+        bounds = self.states.selectExpr("state", "1d AS escape")
+        bounds = bounds.union(masses.where("state = source").selectExpr("state", "1 - mass"))
+        for exact in self._exact_escapes(masses.where(moves).selectExpr("source AS state")):
+            bounds = bounds.union(exact)
         return bounds.groupBy("state").agg(F.expr("min(escape) AS escape"))
 
     def _exact_escapes(self, states: DataFrame) -> list[DataFrame]:
@@ -140,54 +146,54 @@ class LargeChain:
         """Improve ``x`` until its residual ``r`` is small. Systems that are done stand still."""
         shadow = "0.5d + pmod(xxhash64(state), 1024) / 1024"
         vectors = vectors.selectExpr("*", f"{shadow} AS shadow", "r AS p")
-        x, r, p, v, t = map(F.col, "xrpvt")
+        x, r, p, v, product = map(F.col, ("x", "r", "p", "v", "product"))
+        dot_products = ("shadow * r", "shadow * product", "r * product", "product * product")
+        sums = [f"sum({term})" for term in dot_products]
         for _ in range(MAX_ITERATIONS):
-            vectors = self._multiply(vectors, "p", "v")
-            error, rho, shadow_v = self._totals(
-                vectors, systems, "max(abs(r))", "sum(shadow * r)", "sum(shadow * v)"
+            vectors, (error, rho, shadow_v, _, _) = self._multiply(
+                vectors, "p", systems, "max(abs(r))", *sums
             )
-            alpha = _ratio(rho, shadow_v) * (error > tolerance / 2)
-            if (error <= tolerance / 2).all():
+            if not (active := error > tolerance).any():
                 break
-            step = _per_system(alpha)
-            vectors = vectors.withColumns({"x": x + step * p, "r": r - step * v})
+            alpha = _per_system(rho * active, shadow_v)
+            vectors = vectors.withColumns(
+                {"x": x + alpha * p, "r": r - alpha * product, "v": product}
+            )
 
-            vectors = self._multiply(vectors, "r", "t")
-            error, t_r, t_t, shadow_t = self._totals(
-                vectors, systems, "max(abs(r))", "sum(t * r)", "sum(t * t)", "sum(shadow * t)"
+            vectors, (error, _, shadow_t, r_t, t_t) = self._multiply(
+                vectors, "r", systems, "max(abs(r))", *sums
             )
-            if (error <= tolerance / 2).all():
+            if not (active := error > tolerance).any():
                 break
-            omega = _per_system(_ratio(t_r, t_t) * (error > tolerance / 2))
-            beta = _per_system(-_ratio(shadow_t, shadow_v) * (error > tolerance / 2))
-            residual = r - omega * t
+            omega, beta = _per_system(r_t * active, t_t), _per_system(-shadow_t * active, shadow_v)
+            residual = r - omega * product
             vectors = vectors.withColumns(
                 {"x": x + omega * r, "r": residual, "p": residual + beta * (p - omega * v)}
             )
         return vectors
 
-    def _multiply(self, vectors: DataFrame, column: str, product: str) -> DataFrame:
-        """Add the column ``product = column - links @ column``."""
-        ahead = vectors.selectExpr("state AS next", "system", f"{column} AS ahead")
-        sums = (
-            self._by_next.join(ahead, "inner", nulls_match=False)
-            .rows()
-            .groupBy("state", "system")
-            .agg(F.expr("sum(weight * ahead) AS ahead"))
+    def _multiply(
+        self, vectors: DataFrame, column: str, systems: int, *aggregates: str
+    ) -> tuple[DataFrame, np.ndarray]:
+        """Store the vectors with ``product = column - links @ column``; aggregate each system."""
+        vectors = vectors.withColumn("product", F.expr(column))
+        ahead = vectors.selectExpr("state AS next", "system", "product AS ahead")
+        pulled = self._by_next.join(ahead, "inner", nulls_match=False).rows()
+        terms = vectors.unionByName(
+            pulled.selectExpr("state", "system", "-weight * ahead AS product"),
+            allowMissingColumns=True,
         )
-        joined = vectors.join(sums, ["state", "system"], "left")
-        difference = F.expr(f"{column} - coalesce(ahead, 0)")
-        return materialize(joined.withColumn(product, difference).drop("ahead"))
-
-    @staticmethod
-    def _totals(vectors: DataFrame, systems: int, *aggregates: str) -> np.ndarray:
+        summed = terms.groupBy("state", "system").agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in vectors.columns[2:])
+        )
+        stored = materialize(summed.where("reward IS NOT NULL"))
         totals = np.zeros((len(aggregates), systems))
-        for system, *values in vectors.groupBy("system").agg(*map(F.expr, aggregates)).collect():
+        for system, *values in stored.groupBy("system").agg(*map(F.expr, aggregates)).collect():
             totals[:, system] = values
-        return totals
+        return stored, totals
 
 
-def in_batches(rows: DataFrame, column: str):
+def in_batches(rows: DataFrame, column: str) -> Iterator[list]:
     """The distinct values of a column in ascending order, as many at a time as one solve takes."""
     remaining = rows = materialize(rows.select(column).distinct())
     while batch := [row[0] for row in remaining.orderBy(column).take(SYSTEMS_PER_SOLVE)]:
@@ -195,10 +201,8 @@ def in_batches(rows: DataFrame, column: str):
         remaining = rows.where(F.col(column) > batch[-1])
 
 
-def _ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
+def _per_system(numerators: np.ndarray, denominators: np.ndarray) -> Column:
+    """Each row's own system's quotient, or 0 where that is undefined."""
     zeros = np.zeros_like(numerators)
-    return np.divide(numerators, denominators, out=zeros, where=denominators != 0)
-
-
-def _per_system(values: np.ndarray) -> Column:
-    return F.lit(values.tolist())[F.col("system")]
+    quotients = np.divide(numerators, denominators, out=zeros, where=denominators != 0)
+    return F.lit(quotients.tolist())[F.col("system")]

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.joins import join_on
 from pathcredit.functions.ordering import converts, first_touch, last_touch, outcome_rank
-from pathcredit.functions.states import MARKERS, stripped
+from pathcredit.functions.states import MARKERS, is_one_of
 from pathcredit.operators.skew import KeySplit, join_lookup, split_heavy
 from pathcredit.sources.scratch import materialize
 
 FAULTS = {
-    "no_uid": f"uid IS NULL OR {stripped('uid')} = ''",
+    "no_uid": f"uid IS NULL OR {is_one_of('uid', '')}",
     "no_time": "time IS NULL",
-    "no_channel": f"channel IS NULL OR {stripped('channel')} = ''",
-    "reserved_channel": f"contains(channel, '>') OR {stripped('channel')} IN {MARKERS}",
+    "no_channel": f"channel IS NULL OR {is_one_of('channel', '')}",
+    "reserved_channel": f"contains(channel, '>') OR {is_one_of('channel', *MARKERS)}",
     "bad_flag": "conversion IS NULL OR conversion NOT IN (0, 1)",
 }
 SPLIT_TOLERANCE = 0.001
@@ -21,28 +21,32 @@ SPLIT_TOLERANCE = 0.001
 
 def screen_touches(touches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a fault, and the others with their ``faults`` named."""
+    faulty = " OR ".join(FAULTS.values())
     names = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
-    checked = touches.selectExpr("*", f"concat_ws(',', {names}) AS faults")
-    return checked.where("faults = ''").drop("faults"), checked.where("faults != ''")
+    quarantined = touches.where(faulty).selectExpr("*", f"concat_ws(',', {names}) AS faults")
+    return touches.where(f"NOT ({faulty})"), quarantined
 
 
 def clean_touches(touches: DataFrame, max_touches: int = 100) -> KeySplit:
     """Drop exact repeats, rows without an id, and ids that still have too many rows for a person.
 
-    No heavy key is left, so the result goes into a timeline without being sampled again.
+    A heavy id whose rows fall into too many hash slots has too many different rows, so it is
+    dropped unshuffled. Any other one shrinks once its repeats are gone. No heavy key is left, and
+    the result goes into a timeline without being sampled again.
     """
     split = split_heavy(touches.where("uid != ''"), ["uid"])
+    candidates = split.light
+    if split.heavy is not None:
+        slots = split.heavy.selectExpr("uid", f"pmod(xxhash64(*), {16 * max_touches})").distinct()
+        robots = slots.groupBy("uid").count().where(f"count > {max_touches}").select("uid")
+        candidates = candidates.unionByName(split.join(robots, "left_anti").heavy.distinct())
     people = (
-        split.light.repartition("uid")
+        candidates.repartition("uid")
         .distinct()
         .selectExpr("*", "count(*) OVER (PARTITION BY uid) AS _rows")
         .where(f"_rows <= {max_touches}")
         .drop("_rows")
     )
-    if split.heavy is not None:
-        distinct = materialize(split.heavy.distinct())
-        repeaters = distinct.groupBy("uid").count().where(f"count <= {max_touches}").select("uid")
-        people = people.unionByName(join_lookup(distinct, repeaters, ["uid"], "left_semi"))
     return KeySplit(["uid"], people)
 
 

@@ -19,10 +19,10 @@ ATTRIBUTION = "gold_attribution"
 class JourneyStore:
     """The touch log, the journey table and the attribution table of one warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.log = warehouse.log(TOUCH_LOG)
-        self.journeys = warehouse.table(JOURNEYS)
-        self.attribution = warehouse.table(ATTRIBUTION)
+    def __init__(self, warehouse: Warehouse, feed: str | None = None):
+        self.log = warehouse.log(TOUCH_LOG, feed)
+        self.journeys = warehouse.table(JOURNEYS, feed=feed)
+        self.attribution = warehouse.table(ATTRIBUTION, feed=feed)
 
     def start(self, touches: DataFrame) -> "JourneyStore":
         """Store the opening log and its journeys, unless they are there already."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.shares import round_ratio, share_of_total
 from pathcredit.functions.states import CONVERSION, LOST, MARKERS, START
-from pathcredit.operators.chain import pack_chains, solve_chains, validated
+from pathcredit.operators.chain import in_shards, pack_chains, solve_chains, validated
 
 MARKOV_CHAIN = "markov_chain"
 EDGE_VISITS_PER_TASK = 20_000_000
@@ -57,14 +57,8 @@ def markov_attribution(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _scenarios(matrix: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A large chain is copied to as many tasks as its removals can keep busy."""
-    visits = "bigint(size(edges)) * size(array_distinct(edges.start_state))"
-    shards = (
-        pack_chains(matrix, by)
-        .selectExpr("*", f"int(ceil({visits} / {EDGE_VISITS_PER_TASK})) AS shards")
-        .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .repartition(*by, "shard")
-    )
+    load = f"states * size(edges) / {EDGE_VISITS_PER_TASK}"
+    shards = in_shards(pack_chains(matrix, by), load, by)
     schema = "removed_channel string, conversion_probability double, baseline double"
     return solve_chains(shards, _solve_removals, schema, by, ["shard", "shards"])
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import DAY, utc_date, utc_week
 from pathcredit.functions.ordering import MICROS, converts, first_touch, last_touch, outcome_rank
-from pathcredit.functions.states import CONVERSION, LOST, START
 from pathcredit.operators.journeys import channel_usage
 from pathcredit.operators.skew import join_lookup
 
@@ -43,22 +42,6 @@ def conversions_by_date(touches: DataFrame) -> DataFrame:
     )
 
 
-def top_conversion_paths(journeys: DataFrame, top: int = 100) -> DataFrame:
-    """The routes with the most converting journeys, from a table of user journeys."""
-    start = len(f"{START} > ")
-    end = f"IF(conversion = 1, {len(f' > {CONVERSION}')}, {len(f' > {LOST}')})"
-    route = F.expr(f"substring(path, {start + 1}, length(path) - {start} - {end}) AS route")
-    ranking = (F.desc("converting_journeys"), F.asc("route"))
-    return (
-        journeys.groupBy(route)
-        .agg(*_conversion_rate("conversion = 1"))
-        .where("converting_journeys > 0")
-        .orderBy(*ranking)
-        .limit(top)
-        .select(F.row_number().over(Window.orderBy(*ranking)).alias("rank"), "*")
-    )
-
-
 def conversion_by_journey_length(touches: DataFrame) -> DataFrame:
     """The conversion rate by a journey's number of ads and of different channels among them."""
     per_channel = touches.groupBy("uid", F.expr(f"IF({AD}, channel, NULL) AS channel")).agg(
@@ -96,7 +79,7 @@ def channel_assists(touches: DataFrame) -> DataFrame:
 
 
 def audiences(touches: DataFrame) -> DataFrame:
-    """For each set of channels ``seen`` in ads: its ``journeys`` and how many are ``converting``."""
+    """For each set of channels ``seen`` in ads: its ``journeys``, and those ``converting``."""
     return (
         channel_usage(touches, among=AD)
         .groupBy(F.expr("channels.channel AS seen"))

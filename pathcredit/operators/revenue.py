@@ -121,17 +121,18 @@ def _exposure_per_channel(touches: DataFrame, bookings: DataFrame, lookback_days
     channels = seen.groupBy("uid").agg(F.expr("collect_set(channel) AS channels"))
     opens = f"timestamp_micros(unix_micros(time) - {lookback_days * DAY})"
     marks = (
-        join_lookup(traceable, channels, ["uid"], "inner", nulls_match=False)
+        materialize(join_lookup(traceable, channels, ["uid"], "inner", nulls_match=False))
         .selectExpr("*", "explode(channels) AS channel")
-        .selectExpr(
-            "uid", "channel", "purchase_id", "revenue", f"stack(2, {opens}, -1, time, 1) (time, side)"
-        )
+        .selectExpr("* EXCEPT (time, channels)", f"stack(2, {opens}, -1, time, 1) AS (time, side)")
     )
     rows = seen.selectExpr("*", "struct(time, conversion) AS touch").unionByName(
         marks, allowMissingColumns=True
     )
     timeline = Timeline(
-        rows, ["uid", "channel"], ["time", "side", "conversion"], ["touch", "purchase_id", "revenue"]
+        rows,
+        keys=["uid", "channel"],
+        order=["time", "side", "conversion"],
+        extra=["touch", "purchase_id", "revenue"],
     )
     read = timeline.scan(
         passed=sum_before("int(side = 0)"), before=last_before("touch"), after=next_after("touch")

@@ -1,17 +1,48 @@
-"""Orders of channels that recur across converting journeys, with any gaps between them."""
+"""Orders of channels that recur across converting journeys: whole routes, and parts with gaps."""
 
 import math
 
 import pyarrow as pa
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.ordering import converts, outcome_rank
-from pathcredit.operators.timeline import LEG, Timeline
+from pathcredit.operators.skew import join_lookup
+from pathcredit.operators.timeline import LEG, RANGE, Timeline
 from pathcredit.sources.scratch import materialize
 
 LEGS_PER_MERGE = 32
+_STEP = " > "
+
+
+def top_conversion_paths(touches: DataFrame, top: int = 100) -> DataFrame:
+    """The routes with the most converting journeys, and their conversion rates.
+
+    A heavy journey's route is spelled out only if it can matter: if it is short enough to equal
+    another user's, or if so few journeys convert that even a route of its own could be ranked.
+    """
+    journeys, legs = _channel_lists(touches)
+    counts = _count_routes(_as_routes(journeys))
+    if legs is None:
+        return _ranked(counts, top)
+
+    counts = materialize(counts)
+    longest = counts.agg(F.max(F.length("route"))).first()[0] or 0
+    text = f"aggregate(channels, 0L, (sum, channel) -> sum + length(channel) + {len(_STEP)})"
+    legs = materialize(legs.selectExpr("*", f"{text} AS length"))
+    heavy = legs.groupBy("uid").agg(F.expr("sum(length) AS length"), F.expr("max(outcome) outcome"))
+    oversized = materialize(heavy.where(f"length > {longest + len(_STEP)}"))
+
+    def ranked_with(chosen: DataFrame) -> DataFrame:
+        routes = _as_routes(_join_legs(chosen.groupBy("uid")))
+        return _ranked(_count_routes(counts.unionByName(routes)), top)
+
+    ranking = materialize(ranked_with(join_lookup(legs, oversized, ["uid"], "left_anti")))
+    rivals = oversized.where(converts(F.col("outcome"))).count()
+    if rivals == 0 or ranking.where(f"converting_journeys > {rivals}").count() == top:
+        return ranking
+    return ranked_with(legs)
 
 
 def frequent_sequences(
@@ -22,10 +53,8 @@ def frequent_sequences(
     Spark's PrefixSpan does the mining. It needs each journey as one array, so heavy journeys are
     first condensed to short ones that contain exactly the same lists.
     """
-    timeline = Timeline(touches)
-    journeys = _channel_lists(timeline.whole.repartition("uid"), "uid")
-    if timeline.legs is not None:
-        legs = _channel_lists(timeline.legs, "uid", LEG)
+    journeys, legs = _channel_lists(touches)
+    if legs is not None:
         journeys = journeys.unionByName(_condense_legs(legs, max_length))
     converting = materialize(
         journeys.where(converts(F.col("outcome"))).selectExpr(
@@ -39,7 +68,9 @@ def frequent_sequences(
         miner.findFrequentSequentialPatterns(converting)
         .where(f"size(sequence) >= 2 AND freq >= {needed}")
         .selectExpr(
-            "flatten(sequence) AS channels", "freq AS converting_journeys", f"freq / {total} support"
+            "flatten(sequence) AS channels",
+            "freq AS converting_journeys",
+            f"freq / {total} AS support",
         )
     )
 
@@ -62,10 +93,44 @@ def condense(channels: list[str], max_length: int) -> list[str]:
     return kept
 
 
-def _channel_lists(touches: DataFrame, *keys: str) -> DataFrame:
+def _channel_lists(touches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordered ``channels`` and the ``outcome`` rank of each light journey and of each leg."""
     in_order = "sort_array(collect_list(struct(time, conversion, channel)))"
-    return touches.groupBy(*keys).agg(
-        F.expr(f"array_compact({in_order}.channel) AS channels"), outcome_rank().alias("outcome")
+    channels = F.expr(f"array_compact({in_order}.channel) AS channels")
+    listed = channels, outcome_rank().alias("outcome")
+    timeline = Timeline(touches)
+    journeys = timeline.whole.repartition("uid").groupBy("uid").agg(*listed)
+    if timeline.legs is None:
+        return journeys, None
+    return journeys, timeline.spread_legs().groupBy(RANGE, LEG, "uid").agg(*listed).drop(RANGE)
+
+
+def _join_legs(legs: GroupedData) -> DataFrame:
+    in_order = f"sort_array(collect_list(struct({LEG}, channels)))"
+    channels = F.expr(f"flatten({in_order}.channels) AS channels")
+    return legs.agg(channels, F.expr("max(outcome) AS outcome"))
+
+
+def _as_routes(journeys: DataFrame) -> DataFrame:
+    return journeys.select(
+        F.array_join("channels", _STEP).alias("route"),
+        F.expr("1L AS journeys"),
+        converts(F.col("outcome")).cast("bigint").alias("converting_journeys"),
+    )
+
+
+def _count_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("route").sum().toDF(*routes.columns)
+
+
+def _ranked(counts: DataFrame, top: int) -> DataFrame:
+    order = (F.desc("converting_journeys"), F.asc("route"))
+    return (
+        counts.where("converting_journeys > 0")
+        .orderBy(*order)
+        .limit(top)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+        .selectExpr("*", "converting_journeys / journeys AS conversion_rate")
     )
 
 
@@ -75,18 +140,14 @@ def _condense_legs(legs: DataFrame, max_length: int) -> DataFrame:
     @F.arrow_udf("array<string>")
     def condensed(lists: pa.Array) -> pa.Array:
         lists = lists.to_numpy(zero_copy_only=False)
-        return pa.array([condense(one.tolist(), max_length) for one in lists], pa.list_(pa.string()))
+        short = [condense(channels.tolist(), max_length) for channels in lists]
+        return pa.array(short, pa.list_(pa.string()))
 
     number = F.row_number().over(Window.partitionBy("uid").orderBy(LEG)) - 1
     legs = materialize(legs.withColumn("channels", condensed("channels")).withColumn(LEG, number))
     last_leg = legs.agg(F.max(LEG)).first()[0]
-    joined = F.expr(f"flatten(sort_array(collect_list(struct({LEG}, channels))).channels)")
     while last_leg:
-        legs = (
-            legs.groupBy("uid", F.expr(f"{LEG} div {LEGS_PER_MERGE} AS merged"))
-            .agg(joined.alias("channels"), F.expr("max(outcome) AS outcome"))
-            .withColumn("channels", condensed("channels"))
-            .withColumnRenamed("merged", LEG)
-        )
+        merged = _join_legs(legs.groupBy("uid", F.expr(f"{LEG} div {LEGS_PER_MERGE} AS merged")))
+        legs = merged.withColumn("channels", condensed("channels")).withColumnRenamed("merged", LEG)
         last_leg //= LEGS_PER_MERGE
     return legs.drop(LEG)

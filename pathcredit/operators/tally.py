@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import utc_week
-from pathcredit.functions.states import START, end_marker, path_steps, transition_array
+from pathcredit.functions.states import START, end_marker, path_states, path_steps
 from pathcredit.operators.skew import KeySplit, split_heavy
 from pathcredit.operators.timeline import (
+    Running,
     Timeline,
     first_before,
     is_last,
@@ -56,15 +57,13 @@ _ENDING_ENTRIES = f"""
         {path_steps(_ENDING, _STEP)},
         IF(converted, array({_entry(FIRST_TOUCH, "string(NULL)", "opener")},
                             {_entry(LAST_TOUCH, "string(NULL)", _LATEST)}), array())))"""
+_ALL_ENTRIES = f"inline(concat({_ARRIVAL_ENTRIES}, {_ENDING_ENTRIES}))"
 
 
 def tally(touches: DataFrame | KeySplit, by: Sequence[str] = ()) -> DataFrame:
     """The tally of a log. Each value of ``by`` is a separate log with journeys of its own."""
     steps = Timeline(touches, ["uid", *by]).scan(**_journey_so_far(), closes=is_last())
-    entries = _count_steps(steps, by, "closes").select(
-        *by, "total", F.expr(f"inline(concat({_ARRIVAL_ENTRIES}, {_ENDING_ENTRIES}))")
-    )
-    return add_up(entries, by)
+    return _tally_steps(steps, by)
 
 
 def add_up(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,22 +72,37 @@ def add_up(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sums.where("total != 0")
 
 
-def tally_change(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What has to be added to the tally of ``earlier`` once ``delivered`` has joined the log.
+def tallies_around(earlier: DataFrame, delivered: DataFrame, all_users: bool = True) -> DataFrame:
+    """The tallies of a log before and ``after`` a delivery joins it, from one ordered pass.
 
-    Only the delivery's users are looked at: their old journeys are withdrawn and their new ones
-    are counted, so a late touch replaces the step between its neighbours.
+    Without ``all_users`` both cover the delivery's users only.
     """
     columns = ("uid", "time", "conversion", "channel")
-    log = earlier.selectExpr(*columns, "array(-1, 1) AS signs").unionByName(
-        delivered.selectExpr(*columns, "array(1) AS signs")
-    )
-    versions = (
-        split_heavy(log, ["uid"])
-        .join(delivered.select("uid").distinct(), "left_semi")
-        .transform(lambda rows: rows.selectExpr(*columns, "explode(signs) AS sign"))
+    log = earlier.selectExpr(*columns, "true AS old").union(delivered.selectExpr(*columns, "NULL"))
+    split = split_heavy(log, ["uid"])
+    if not all_users:
+        split = split.join(delivered.select("uid").distinct(), "left_semi")
+    channel, conversion = "IF(old, channel, NULL)", "IF(old, conversion, NULL)"
+    before = {f"old_{name}": run for name, run in _journey_so_far(channel, conversion).items()}
+    steps = Timeline(split, extra=["old"]).scan(
+        **_journey_so_far(), **before, known=last_before("old"), closes=is_last()
     )
-    return tally(versions, ["sign"]).selectExpr(*TALLY_KEY, "sign * total AS total")
+    both = f"""stack(2,
+        true, channel, conversion, previous, opener, flag, closes,
+        false, {channel}, {conversion}, old_previous, old_opener, old_flag,
+            closes AND (old OR known)
+    ) AS (after, channel, conversion, previous, opener, flag, closes)"""
+    return _tally_steps(steps.selectExpr(both), ["after"])
+
+
+def tally_change(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What has to be added to the tally of ``earlier`` once ``delivered`` has joined the log.
+
+    The old journeys of the delivery's users are withdrawn and their new ones are counted, so a
+    late touch replaces the step between its neighbours.
+    """
+    both = tallies_around(earlier, delivered, all_users=False)
+    return both.selectExpr(*TALLY_KEY, "IF(after, total, -total) AS total")
 
 
 def weekly_tallies(touches: DataFrame) -> DataFrame:
@@ -100,9 +114,7 @@ def weekly_tallies(touches: DataFrame) -> DataFrame:
     timed = touches.where("time IS NOT NULL").withColumn("week", utc_week("time"))
     steps = Timeline(timed, extra=["week"]).scan(**_journey_so_far(), resumed=next_after("week"))
     counted = materialize(_count_steps(steps, ["week", "resumed"], "NOT resumed <=> week"))
-    added = counted.selectExpr(
-        "week", "total", f"inline(concat({_ARRIVAL_ENTRIES}, {_ENDING_ENTRIES}))"
-    )
+    added = counted.selectExpr("week", "total", _ALL_ENTRIES)
     withdrawn = counted.where("resumed > week").selectExpr(
         "resumed AS week", "-total AS total", f"inline({_ENDING_ENTRIES})"
     )
@@ -133,19 +145,30 @@ def state_transitions(touches: DataFrame) -> DataFrame:
     no_channel = f"IF({_LATEST} IS NULL, '>', '')"
     ending = f"IF(closes, concat({no_channel}, {end_marker(_CONVERTED)}), NULL)"
     piece = f"concat_ws('>', {_ARRIVAL}, {ending})"
-    return steps.selectExpr(
-        "uid", "taken", f"posexplode({transition_array(piece)}) AS (offset, transition)"
-    ).selectExpr("uid", "int(taken + offset + 1) AS step", "transition", "1 AS cnt")
+    return (
+        steps.selectExpr("uid", "taken", f"{path_states(piece)} AS states")
+        .selectExpr("*", "posexplode(slice(states, 2, size(states))) AS (offset, target)")
+        .selectExpr(
+            "uid",
+            "int(taken + offset + 1) AS step",
+            "concat(states[offset], ' > ', target) AS transition",
+            "1 AS cnt",
+        )
+    )
 
 
-def _journey_so_far() -> dict:
+def _journey_so_far(channel: str = "channel", conversion: str = "conversion") -> dict[str, Running]:
     return {
-        "previous": last_before("channel"),
-        "opener": first_before("channel"),
-        "flag": last_before("conversion"),
+        "previous": last_before(channel),
+        "opener": first_before(channel),
+        "flag": last_before(conversion),
     }
 
 
+def _tally_steps(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    return add_up(_count_steps(steps, by, "closes").selectExpr(*by, "total", _ALL_ENTRIES), by)
+
+
 def _count_steps(steps: DataFrame, by: Sequence[str], closes: str) -> DataFrame:
     """Count equal steps. ``converted`` and ``opener`` are kept only where a journey closes."""
     converted = f"CASE WHEN {closes} THEN {_CONVERTED} END"

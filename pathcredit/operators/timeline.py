@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pathcredit.functions.joins import join_on
 from pathcredit.functions.ordering import TOUCH_ORDER
 from pathcredit.operators.skew import KeySplit, heavy_key_rows, split_heavy
 from pathcredit.sources.scratch import materialize
 
+RANGE = "_range"
 LEG = "_leg"
 POSITION = "_position"
 MAX_BROADCAST_LEGS = 100_000
@@ -85,11 +87,14 @@ def sum_before(value: str) -> Running:
 
 
 def recent(column: str, count: int) -> Running:
-    """The latest ``count`` non-null values of ``column`` among earlier rows, newest first."""
+    """The latest ``count`` non-null values of ``column`` among earlier rows, newest first.
+
+    The array is filled up with nulls where there are fewer.
+    """
 
     def within(rows: WindowSpec) -> Column:
-        lags = (F.expr(f"lag({column}, {back}) IGNORE NULLS") for back in range(1, count + 1))
-        return F.array_compact(F.array(*(lag.over(rows) for lag in lags)))
+        lags = (F.expr(f"lag({column}, {back + 1}) IGNORE NULLS") for back in range(count))
+        return F.array(*(lag.over(rows) for lag in lags))
 
     def carry(summary: Column, legs: WindowSpec) -> Column:
         tails = [summary]
@@ -97,14 +102,14 @@ def recent(column: str, count: int) -> Running:
             tails.append(F.last(F.when(summary.isNotNull(), tails[-1]), True).over(_earlier(legs)))
         return F.flatten(F.array_compact(F.array(*tails[1:])))
 
+    def combine(within: Column, carry: Column) -> Column:
+        found = sum(within[back].isNotNull().cast("int") for back in range(count))
+        values = (F.ifnull(within[back], F.get(carry, back - found)) for back in range(count))
+        return F.array(*values)
+
     present = f"collect_list(IF({column} IS NULL, NULL, struct({POSITION}, {column})))"
     tail = f"slice(sort_array({present}, false).{column}, 1, {count})"
-    return Running(
-        within=within,
-        summary=f"IF(count({column}) = 0, NULL, {tail})",
-        carry=carry,
-        combine=lambda within, carry: F.slice(F.concat(within, carry), 1, count),
-    )
+    return Running(within, f"IF(count({column}) = 0, NULL, {tail})", carry, combine)
 
 
 def is_last() -> Running:
@@ -138,7 +143,7 @@ class Timeline:
     """Rows in ``order`` within each value of ``keys``, with ``extra`` columns riding along.
 
     ``whole`` holds the rows of light keys. ``legs`` holds the others, or is None if there are
-    none; its ``LEG`` and ``POSITION`` columns both ascend with the order.
+    none. Their ``RANGE``, ``LEG`` and ``POSITION`` ascend with the order, each finer than the last.
     """
 
     def __init__(
@@ -156,16 +161,17 @@ class Timeline:
         self.legs = None
         if split.heavy is not None:
             # The square root keeps both a leg and the list of a key's legs small.
-            leg_rows = max(heavy_key_rows(split.heavy.sparkSession), math.isqrt(split.heavy_rows))
+            spark = split.heavy.sparkSession
+            leg_rows = max(heavy_key_rows(spark), math.isqrt(split.heavy_rows))
+            legs = math.ceil(split.heavy_rows / leg_rows)
+            self._tasks = min(2 * legs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            self._few_legs = split.listed is not None and legs <= MAX_BROADCAST_LEGS
             self.legs = self._cut(split.heavy, leg_rows)
-            self._few_legs = (
-                split.listed is not None and split.heavy_rows <= MAX_BROADCAST_LEGS * leg_rows
-            )
 
     def scan(self, **columns: Running) -> DataFrame:
         """All rows, with one more column for each running value."""
         whole, legs = self.scan_parts(**columns)
-        return whole if legs is None else whole.unionByName(legs.drop(LEG, POSITION))
+        return whole if legs is None else whole.unionByName(legs.drop(RANGE, LEG, POSITION))
 
     def scan_parts(self, **columns: Running) -> tuple[DataFrame, DataFrame | None]:
         """Like :meth:`scan`, but with ``whole`` and ``legs`` still apart."""
@@ -173,6 +179,13 @@ class Timeline:
         whole = self.whole.withColumns({name: run.within(window) for name, run in columns.items()})
         return whole, None if self.legs is None else self._scan_legs(columns)
 
+    def spread_legs(self) -> DataFrame:
+        """The legs with a task for each ``RANGE``, ready for grouping by it and by ``LEG``.
+
+        Left alone, adaptive execution would merge them, since one key's rows compress so well.
+        """
+        return self.legs.repartitionById(self._tasks, RANGE)
+
     def _cut(self, rows: DataFrame, leg_rows: int) -> DataFrame:
         """Exact copies are told apart by the input partition they came from.
 
@@ -180,35 +193,27 @@ class Timeline:
         """
         sort_key = [*self.keys, *self.order]
         ranged = (
-            rows.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*sort_key, "_source")
+            rows.withColumn(RANGE, F.spark_partition_id())
+            .repartitionByRange(self._tasks, *sort_key, RANGE)
             .sortWithinPartitions(*sort_key)
-            .withColumn(POSITION, F.monotonically_increasing_id())
-            .drop("_source")
+            .withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
         )
-        return materialize(ranged).withColumn(LEG, F.expr(f"{POSITION} div {leg_rows}"))
+        return materialize(ranged).selectExpr("*", f"{POSITION} div {leg_rows} AS {LEG}")
 
     def _scan_legs(self, columns: dict[str, Running]) -> DataFrame:
-        rows = self.legs.withColumn("_key", F.struct(*self.keys))
-        summaries = rows.groupBy(LEG, "_key").agg(
-            *(F.expr(run.summary).alias(name) for name, run in columns.items())
+        leg = [LEG, *self.keys]
+        summaries = self.legs.groupBy(*leg).agg(
+            *(F.expr(f"{run.summary} AS {name}") for name, run in columns.items())
         )
-        across = Window.partitionBy("_key").orderBy(LEG)
-        carried = (run.carry(F.col(name), across).alias(name) for name, run in columns.items())
-        carries = summaries.select(LEG, "_key", F.struct(*carried).alias("_carry"))
+        across = Window.partitionBy(*self.keys).orderBy(LEG)
+        carried = {f"_{name}": run.carry(F.expr(name), across) for name, run in columns.items()}
+        carries = summaries.withColumns(carried).drop(*columns)
         carries = F.broadcast(carries) if self._few_legs else carries.hint("merge")
 
-        inside = Window.partitionBy(LEG, "_key").orderBy(POSITION)
-        return (
-            rows.drop(*self.keys)
-            .withColumns({name: run.within(inside) for name, run in columns.items()})
-            .join(carries, [LEG, "_key"])
-            .withColumns(
-                {
-                    name: run.combine(F.col(name), F.col(f"_carry.{name}"))
-                    for name, run in columns.items()
-                }
-            )
-            .select("_key.*", "*")
-            .drop("_key", "_carry")
-        )
+        inside = Window.partitionBy(RANGE, *leg).orderBy(POSITION)
+        within = {name: run.within(inside) for name, run in columns.items()}
+        combined = {
+            name: run.combine(F.expr(name), F.expr(f"_{name}")) for name, run in columns.items()
+        }
+        scanned = join_on(self.spread_legs().withColumns(within), carries, leg, "inner")
+        return scanned.withColumns(combined).drop(*carried)

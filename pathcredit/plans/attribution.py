@@ -9,9 +9,8 @@ from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
 from pathcredit.operators.tally import (
     FIRST_TOUCH,
     LAST_TOUCH,
-    add_up,
+    tallies_around,
     tally,
-    tally_change,
     weekly_tallies,
 )
 from pathcredit.sources.catalog import publish
@@ -44,7 +43,7 @@ def heuristic_attribution(
 def markov_attribution_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Validate the chain and merge its shares into the stored table, which then has three models."""
+    """Validate the chain and merge its shares into the stored table of all three models."""
     table = (warehouse or Warehouse.scratch(spark)).table(ATTRIBUTION)
     counts = materialize(tally(read_touches(spark, data_dir)))
     table.create(attribution.end_shares(counts))
@@ -93,15 +92,13 @@ def weekly_attribution_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 def attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the new deliveries move each share, and which channels enter or leave a model."""
-    touches = read_touches(spark, data_dir)
-    before = materialize(tally(touches))
-    change = tally_change(touches, read_dataset(spark, data_dir, "touch_batches"))
-    return attribution.attribution_shift(before, add_up(before.unionByName(change)))
+    delivered = read_dataset(spark, data_dir, "touch_batches")
+    return attribution.attribution_shift(tallies_around(read_touches(spark, data_dir), delivered))
 
 
 def cleaned_attribution(spark: SparkSession, data_dir: str, max_touches: int = 100) -> DataFrame:
     """Compare the shares with those of a log without repeats, missing ids and robots."""
     touches = read_touches(spark, data_dir)
-    cleaned = quality.clean_touches(touches, max_touches)
-    both = attribution.compare_logs(raw_percent=tally(touches), clean_percent=tally(cleaned))
-    return both.drop("logs")
+    raw, cleaned = tally(touches), tally(quality.clean_touches(touches, max_touches))
+    both = raw.selectExpr("*", "false AS after").union(cleaned.selectExpr("*", "true AS after"))
+    return attribution.compare_logs(both, "raw_percent", "clean_percent").drop("status")

@@ -3,7 +3,9 @@
 from pathcredit.plans.common_sql import END_SHARES, JOURNEYS, SHARES, TOUCHES, statement, utc
 from pathcredit.plans.journeys_sql import BEFORE_AND_AFTER
 
-HEURISTIC_ATTRIBUTION = statement(JOURNEYS, END_SHARES, result="SELECT * EXCLUDE (g) FROM end_shares")
+HEURISTIC_ATTRIBUTION = statement(
+    JOURNEYS, END_SHARES, result="SELECT * EXCLUDE (g) FROM end_shares"
+)
 FIRST_TOUCH_ATTRIBUTION = f"{HEURISTIC_ATTRIBUTION} WHERE attribution_model = 'first_touch'"
 LAST_TOUCH_ATTRIBUTION = f"{HEURISTIC_ATTRIBUTION} WHERE attribution_model = 'last_touch'"
 

@@ -4,8 +4,6 @@ The statements favour plainness over scale: they gather whole journeys and join
 a list of named steps over a ``log``, whose column ``g`` tells separate logs apart.
 """
 
-from pathcredit.functions.states import WHITE_SPACE
-
 IN_ORDER = "time NULLS FIRST, conversion NULLS FIRST, channel NULLS FIRST"
 DAY = 86_400_000_000
 
@@ -25,7 +23,8 @@ def utc(time: str) -> str:
 
 def stripped(text: str) -> str:
     """Text without surrounding Unicode white space."""
-    return f"trim({text}, '{WHITE_SPACE}')"
+    space = r"[\t-\r\x85\pZ]"
+    return f"regexp_replace({text}, '^{space}+|{space}+$', '', 'g')"
 
 
 def rounded(value: str, places: int = 2) -> str:
@@ -82,7 +81,8 @@ search(g, removed, trail, finished, worth) AS (
             ON search.g IS NOT DISTINCT FROM graph.g AND start_state = trail[-1])),
 chances AS (SELECT g, removed, worth[-1] AS chance FROM search WHERE len(trail) = 0),
 effects AS (
-    SELECT g, removed AS channel, (sign(lost) * floor(abs(lost) * 100 + 0.5 + 1e-7))::BIGINT AS cents
+    SELECT g, removed AS channel,
+        (sign(lost) * floor(abs(lost) * 100 + 0.5 + 1e-7))::BIGINT AS cents
     FROM (
         SELECT *, 1 - chance / nullif(max(chance) FILTER (removed IS NULL) OVER (PARTITION BY g), 0)
             AS lost

@@ -22,10 +22,12 @@ def csv_preview(spark: SparkSession, data_dir: str, records: int = 5) -> DataFra
     return preview_exports(spark, _exports(spark, data_dir), records)
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the CSV exports into the table bronze, refusing a folder that already holds data."""
+def csv_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, append: bool = False
+) -> DataFrame:
+    """Load the CSV exports into the table bronze, which must be empty unless asked to append."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.load("bronze", read_exports(spark, _exports(spark, data_dir)))
+    return warehouse.load("bronze", read_exports(spark, _exports(spark, data_dir)), append=append)
 
 
 def ad_spend_insert(

@@ -10,7 +10,8 @@ WITH records AS (
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) > 1)
 SELECT f[1] AS uid,
     CASE WHEN regexp_full_match(f[2], '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?.*')
-        THEN try_cast(f[2] || if(regexp_matches(f[2], '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)
+        THEN try_cast(
+            f[2] || if(regexp_matches(f[2], '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)
     END AS time,
     f[3] AS interaction, f[4] AS channel,
     CASE WHEN regexp_full_match(f[5], '[+-]?\d+') THEN try_cast(f[5] AS INT) END AS conversion
@@ -45,7 +46,8 @@ CAMPAIGN_BUDGET_AUDIT = statement(
             (isfinite(total_spend_in_dollars) AND total_spend_in_dollars >= 0
                 AND list_bool_and([(isfinite(v) AND v >= 0) IS TRUE
                                    FOR v IN map_values(channel_spend)])
-                AND abs(list_sum(map_values(channel_spend)) - 1) <= 0.001 + 1e-13) IS NOT TRUE AS bad,
+                AND abs(list_sum(map_values(channel_spend)) - 1) <= 0.001 + 1e-13
+            ) IS NOT TRUE AS bad,
             false AS early
         FROM ad_spend
         UNION ALL

@@ -19,15 +19,29 @@ def user_journeys(
 ) -> DataFrame:
     """Publish one ordered journey per user, store them if absent, and cluster them by user."""
     table = (warehouse or Warehouse.scratch(spark)).table(JOURNEYS)
-    table.create(publish(journeys.user_journeys(read_touches(spark, data_dir)), "user_journey_view"))
+    paths = journeys.user_journeys(read_touches(spark, data_dir))
+    table.create(publish(paths, "user_journey_view"))
     return table.cluster("uid")
 
 
+def journey_parts(spark: SparkSession, data_dir: str, part_touches: int = 1000) -> DataFrame:
+    """Spell out every journey in numbered parts of bounded size, however long it is."""
+    return journeys.journey_parts(read_touches(spark, data_dir), part_touches)
+
+
 def cluster_by_user(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Compact and cluster the journey table, and show which range of users each file holds."""
-    return describe_files(user_journeys(spark, data_dir, warehouse))
+    """Compact and cluster the journey table, and show which range of users each file holds.
+
+    A warehouse without the table first gets one, written by all tasks in no order of users.
+    """
+    table = (warehouse or Warehouse.scratch(spark)).table(JOURNEYS)
+    if not table.exists():
+        files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        paths = journeys.user_journeys(read_touches(spark, data_dir))
+        table.create(paths.repartition(files, "uid"))
+    return describe_files(table.cluster("uid"))
 
 
 def journey_upsert(

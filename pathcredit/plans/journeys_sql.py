@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in :mod:`pathcredit.plans.journeys` return."""
 
-from pathcredit.plans.common_sql import ALL_TOUCHES, JOURNEYS, TOUCHES, statement
+from pathcredit.plans.common_sql import ALL_TOUCHES, IN_ORDER, JOURNEYS, TOUCHES, statement
 
 _RANKED = """
     SELECT uid, channel, time, conversion,
@@ -20,6 +20,20 @@ TOUCH_ORDER = statement(result=_RANKED)
 USER_JOURNEYS = statement(JOURNEYS, result=_JOURNEY_TABLE)
 JOURNEY_UPSERT = statement(JOURNEYS, result=_JOURNEY_TABLE, log=ALL_TOUCHES)
 
+JOURNEY_PARTS = statement(
+    f"""placed AS (
+        SELECT *,
+            (row_number() OVER (PARTITION BY uid ORDER BY {IN_ORDER}) + 999) // 1000 AS part_no
+        FROM ({_RANKED}))""",
+    result=f"""
+    SELECT uid, part_no, string_agg(channel, ' > ' ORDER BY {IN_ORDER}) AS route,
+        first(channel ORDER BY {IN_ORDER}) FILTER (channel IS NOT NULL) AS first_interaction,
+        last(channel ORDER BY {IN_ORDER}) FILTER (channel IS NOT NULL) AS last_interaction,
+        last(conversion ORDER BY {IN_ORDER}) FILTER (conversion IS NOT NULL) AS conversion,
+        list(visit_order ORDER BY visit_order) AS visiting_order
+    FROM placed GROUP BY uid, part_no""",
+)
+
 TABLE_HISTORY = """
 WITH arrivals AS (
     SELECT batch_no, row_number() OVER (PARTITION BY uid ORDER BY batch_no NULLS FIRST) = 1 AS new

@@ -10,7 +10,7 @@ from pathcredit.sources.scratch import materialize
 
 
 def transition_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's path with its list of transitions, through the function that SQL can call."""
+    """Give each user's path with its list of transitions, by the function that SQL can call."""
     states.register_sql_functions(spark)
     paths = journeys.user_journeys(read_touches(spark, data_dir))
     return paths.selectExpr("uid", "path", "transition_array(path) AS transitions")

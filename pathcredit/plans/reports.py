@@ -26,7 +26,7 @@ def conversions_by_date(
 
 def top_conversion_paths(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Find the routes through the channels that produce the most converting journeys."""
-    return reports.top_conversion_paths(journeys.user_journeys(read_touches(spark, data_dir)), top)
+    return sequences.top_conversion_paths(read_touches(spark, data_dir), top)
 
 
 def conversion_by_journey_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,9 @@ CHANNEL_PAIR_LIFT = statement(
             WHERE channel_a < channel_b)
         GROUP BY ALL)""",
     result="""
-    SELECT *, if(rate_a_only + rate_b_only > 0, rate_both / greatest(rate_a_only, rate_b_only), NULL)
-        AS lift
+    SELECT *,
+        CASE WHEN rate_a_only + rate_b_only > 0
+            THEN rate_both / greatest(rate_a_only, rate_b_only) END AS lift
     FROM rates""",
 )
 
@@ -74,7 +75,7 @@ CHANNEL_ASSISTS = statement(
 EXPOSURE_FREQUENCY_RESPONSE = """
 WITH marked AS (
     SELECT *, coalesce(time, '-infinity') AS moment,
-        min(coalesce(time, '-infinity')) FILTER (conversion = 1) OVER (PARTITION BY uid) AS converted
+        min(moment) FILTER (conversion = 1) OVER (PARTITION BY uid) AS converted
     FROM touches),
 exposed AS (
     SELECT channel, converted, count(*) AS exposures FROM marked

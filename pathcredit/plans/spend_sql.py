@@ -19,7 +19,8 @@ def _plans(same_log: str) -> str:
     budgets AS (
         SELECT campaign_id, channel, 'current_spending' AS spending, dollar_spend AS budget
         FROM spend
-        UNION SELECT campaign_id, channel, 'proposed_spending', proposed_dollar_spend FROM proposals)
+        UNION
+        SELECT campaign_id, channel, 'proposed_spending', proposed_dollar_spend FROM proposals)
     """
 
 
@@ -71,7 +72,8 @@ CAMPAIGN_REVENUE_RETURN = statement(
     ELIGIBLE,
     f"""totals AS (
         SELECT campaign_id, channel, sum(purchase)::BIGINT AS purchases,
-            {rounded("sum(revenue)")} AS revenue_in_dollars, {rounded("sum(dollars)")} AS dollar_spend
+            {rounded("sum(revenue)")} AS revenue_in_dollars,
+            {rounded("sum(dollars)")} AS dollar_spend
         FROM (
             SELECT campaign_id, channel, 1 AS purchase, revenue, 0 AS dollars
             FROM eligible WHERE place = n

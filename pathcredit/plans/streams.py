@@ -5,16 +5,17 @@ call the functions of :mod:`pathcredit.streaming` with your own stream and wareh
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pathcredit.functions.clock import utc_week
 from pathcredit.operators.exports import lay_out_exports
 from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
 from pathcredit.operators.spend import spend_by_channel
-from pathcredit.sources.catalog import identifier
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.scratch import scratch_folder
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming import attribution, counters, ingest, journeys
-from pathcredit.streaming.runner import replay
+from pathcredit.streaming.runner import StreamJob, replay
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrives in ("hash(file_name) < 0", "hash(file_name) >= 0"):
         lay_out_exports(lines.where(arrives), landing)
         ingest.load_exports(landing, warehouse).awaitTermination()
-    bronze = identifier(warehouse.database, ingest.BRONZE)
+    bronze = warehouse.qualified(ingest.BRONZE)
     spark.catalog.refreshTable(bronze)
     return spark.table(bronze)
 
@@ -32,7 +33,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_touch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered touches that were never delivered before, and return those."""
     warehouse, stored = Warehouse.scratch(spark), read_touches(spark, data_dir)
-    _replay_deliveries(spark, data_dir, lambda rows: ingest.add_new_touches(rows, warehouse, stored))
+    _replay_deliveries(
+        spark, data_dir, lambda rows: ingest.add_new_touches(rows, warehouse, stored)
+    )
     return warehouse.log(ingest.ADDED_TOUCHES).read().drop("delivery")
 
 
@@ -105,9 +108,9 @@ def stream_expiring_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replay_touches(spark: SparkSession, data_dir: str, job) -> None:
-    replay(read_touches(spark, data_dir), "time", job)
+def _replay_touches(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
+    replay(read_touches(spark, data_dir), utc_week("time"), job)
 
 
-def _replay_deliveries(spark: SparkSession, data_dir: str, job) -> None:
-    replay(read_dataset(spark, data_dir, "touch_batches"), "batch_no", job)
+def _replay_deliveries(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
+    replay(read_dataset(spark, data_dir, "touch_batches"), F.col("batch_no"), job)

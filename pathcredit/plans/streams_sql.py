@@ -31,7 +31,8 @@ FROM (
 LEFT JOIN (FROM touches WHERE conversion = 0 AND channel IS NOT NULL) a
     ON a.uid = c.uid AND a.time <= c.time AND epoch_us(a.time) >= epoch_us(c.time) - 7 * {DAY}
 QUALIFY row_number() OVER (
-    PARTITION BY c.uid, c.time ORDER BY a.time DESC, channel DESC, campaign_id DESC NULLS LAST) = 1"""
+    PARTITION BY c.uid, c.time ORDER BY a.time DESC, channel DESC, campaign_id DESC NULLS LAST
+) = 1"""
 
 STREAM_EXPIRING_JOURNEYS = f"""
 WITH gaps AS (

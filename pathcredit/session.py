@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Let Spark delete its checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Refreshes and solvers repeat their plans, which outnumber the default of 100 cached classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

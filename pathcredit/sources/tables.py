@@ -1,6 +1,6 @@
 """Named Parquet tables that jobs can rewrite, merge into and append to without risk.
 
-A write never touches files that readers use. It goes to a new subfolder, then a note in
+A rewrite never touches files that readers use. It goes to a new subfolder, then a note in
 ``_history`` records it, then the catalog is pointed at it. A stop before the note leaves the
 previous table, and a retry after it finds its ``batch_no`` recorded and does nothing. Each
 table takes one writer at a time.
@@ -30,12 +30,16 @@ VERSIONS_KEPT = 3
 
 
 class _Audited:
-    """A table whose finished writes are listed, one note each, in its ``_history`` folder."""
+    """A table whose finished writes are listed, one note each, in its ``_history`` folder.
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    ``feed`` names whoever hands out the batch numbers, since two feeds may use the same ones.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, feed: str | None = None):
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, folder)
+        self.feed = feed
         self._known: list[dict] = []
         self._registered = 0
 
@@ -45,7 +49,7 @@ class _Audited:
 
     def has_batch(self, batch_no: int | None) -> bool:
         """Whether a write for this delivery has finished."""
-        return batch_no is not None and any(w["batch_no"] == batch_no for w in self._writes())
+        return batch_no is not None and self._version_of(batch_no) is not None
 
     def read(self) -> DataFrame:
         """The table as read back by name."""
@@ -64,6 +68,12 @@ class _Audited:
             self._known.append(json.loads(note))
         return self._known
 
+    def _version_of(self, batch_no: int | None) -> int | None:
+        for write in self._writes():
+            if write["batch_no"] == batch_no and (batch_no is None or write["feed"] == self.feed):
+                return write["version"]
+        return None
+
     def _next_note(self) -> str:
         return f"_history/{len(self._known):010d}.json"
 
@@ -85,6 +95,7 @@ class _Audited:
     def _record(self, schema: StructType, **write) -> None:
         write.update(
             version=len(self._known),
+            feed=self.feed,
             finished_at=datetime.now(UTC).isoformat(),
             schema=schema.toNullable().jsonValue(),
         )
@@ -216,9 +227,8 @@ class Log(_Audited):
 
         The delivery without a ``batch_no`` is the log's opening stock.
         """
-        for write in self._writes():
-            if write["batch_no"] == batch_no:
-                return write["version"]
+        if (version := self._version_of(batch_no)) is not None:
+            return version
         subfolder = self.folder.fresh_name(f"d{len(self._known)}")
         added = self._save(rows, subfolder)["all"]
         self._record(

@@ -30,13 +30,17 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, for a run that starts from nothing."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"pathcredit_{uuid.uuid4().hex[:12]}")
 
-    def table(self, name: str, folder: str | None = None) -> Table:
+    def qualified(self, name: str) -> str:
+        """The SQL name of one of its tables."""
+        return identifier(self.database, name)
+
+    def table(self, name: str, folder: str | None = None, feed: str | None = None) -> Table:
         """A table that is replaced or merged into, kept in ``folder`` or under its own name."""
-        return Table(self.spark, identifier(self.database, name), folder or self.folder / name)
+        return Table(self.spark, self.qualified(name), folder or self.folder / name, feed)
 
-    def log(self, name: str) -> Log:
+    def log(self, name: str, feed: str | None = None) -> Log:
         """A table that deliveries are appended to."""
-        return Log(self.spark, identifier(self.database, name), self.folder / name)
+        return Log(self.spark, self.qualified(name), self.folder / name, feed)
 
     def progress(self, stream: str) -> str:
         """Where a stream saves its progress."""
@@ -44,7 +48,7 @@ class Warehouse:
 
     def register(self, name: str, folder: str, schema: StructType) -> DataFrame:
         """Name an existing folder of Parquet files and read it by that name."""
-        table = identifier(self.database, name)
+        table = self.qualified(name)
         register_folder(self.spark, table, Folder(self.spark, folder).path, schema)
         return self.spark.table(table)
 

@@ -12,7 +12,7 @@ from pathcredit.operators.chain import transition_counts, transition_matrix
 from pathcredit.operators.refresh import ATTRIBUTION
 from pathcredit.operators.tally import add_up, tally, tally_change
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import writer
+from pathcredit.streaming.runner import STREAM, writer
 
 TRANSITIONS = "gold_transition_matrix"
 
@@ -65,7 +65,8 @@ def track_attribution(
 
     Every share depends on its model's total, so an update rewrites all keys and drops stale ones.
     """
-    running, shares = RunningTally(warehouse, ATTRIBUTION, archive), warehouse.table(ATTRIBUTION)
+    running = RunningTally(warehouse, ATTRIBUTION, archive)
+    shares = warehouse.table(ATTRIBUTION, feed=STREAM)
     if not shares.exists():
         shares.create(shares_of_stored(running.table.read()))
 

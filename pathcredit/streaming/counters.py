@@ -28,7 +28,8 @@ def count_conversions(
     """
     table = warehouse.table(CONVERSIONS_BY_DATE)
     totals = writer(conversions_by_date(stream), warehouse, CONVERSIONS_BY_DATE, interval)
-    return totals.outputMode("update").foreachBatch(lambda days, _: table.merge(days, ["date"])).start()
+    updates = totals.outputMode("update")
+    return updates.foreachBatch(lambda days, _: table.merge(days, ["date"])).start()
 
 
 def track_campaign_cost(

@@ -15,7 +15,7 @@ from pathcredit.operators.revenue import latest_touch
 from pathcredit.operators.skew import join_lookup
 from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import on_days_of, writer
+from pathcredit.streaming.runner import STREAM, on_days_of, writer
 
 EXPIRING_JOURNEYS = "expiring_journeys"
 CREDITED_CONVERSIONS = "credited_conversions"
@@ -28,7 +28,7 @@ def upsert_journeys(
     stream: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Treat each micro-batch as a delivery to the warehouse's touch log and journey table."""
-    store = JourneyStore(warehouse)
+    store = JourneyStore(warehouse, feed=STREAM)
     return writer(stream, warehouse, JOURNEYS, interval).foreachBatch(store.deliver).start()
 
 
@@ -94,7 +94,11 @@ def credit_conversions(
         credited = latest_touch(
             pending, materialize(candidates), ["channel", "campaign_id"], lookback_days
         ).selectExpr(
-            "uid", "time AS converted_at", "touch.channel", "touch.campaign_id", "touch.time ad_time"
+            "uid",
+            "time AS converted_at",
+            "touch.channel",
+            "touch.campaign_id",
+            "touch.time AS ad_time",
         )
         key = ["uid", "converted_at"]
         table.merge(credited, key, batch_no, scope=pending.toDF(*key))

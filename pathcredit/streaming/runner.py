@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,9 +10,12 @@ from pathcredit.functions.clock import DAY, period
 from pathcredit.sources.scratch import scratch_folder
 from pathcredit.sources.warehouse import Warehouse
 
-BACKLOG_SHARE = 0.8
+# The feed of micro-batch numbers, in tables that also take numbered deliveries.
+STREAM = "stream"
 MAX_LISTED_DAYS = 400
 
+StreamJob = Callable[[DataFrame], StreamingQuery]
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``."""
@@ -24,20 +27,19 @@ def writer(
 ) -> DataStreamWriter:
     """A writer that saves its progress in the warehouse under ``name``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", warehouse.progress(name)).trigger(**trigger)
+    progress = warehouse.progress(name)
+    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
 
 
-def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(rows: DataFrame, arrival: Column, job: StreamJob) -> None:
     """Feed every row of a stored table to a streaming job, as two scheduled runs would see them.
 
-    The backlog, meaning the earlier rows by the column ``arrival``, lands first and the job works
-    it off and stops. The remaining rows land during the stop and are picked up by its restart.
+    The backlog lands first, and the job works it off and stops. The rows whose ``arrival`` is the
+    latest, or unknown, land during the stop and are picked up by the restart.
     """
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing")
-    position = F.col(arrival).cast("bigint")
-    cut = rows.agg(F.percentile_approx(position, BACKLOG_SHARE, 100)).first()[0]
-    in_backlog = (position < F.lit(cut)).eqNullSafe(True)
+    in_backlog = (arrival < F.lit(rows.agg(F.max(arrival)).first()[0])).eqNullSafe(True)
     for delivery in (rows.where(in_backlog), rows.where(~in_backlog)):
         delivery.write.mode("append").parquet(landing)
         job(watch_folder(spark, landing, rows.schema.toDDL())).awaitTermination()

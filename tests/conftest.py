@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

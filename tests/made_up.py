@@ -29,10 +29,9 @@ _random = random.Random(7)
 
 
 def _odd_touch(uid: str | None, first_hour: int, last_hour: int) -> tuple:
-    hours = _random.choices(
-        [_random.randrange(first_hour, last_hour, 24), _random.uniform(first_hour, last_hour), None],
-        [10, 8, 1],
-    )[0]
+    on_the_day = _random.randrange(first_hour, last_hour, 24)
+    any_time = _random.uniform(first_hour, last_hour)
+    hours = _random.choices([on_the_day, any_time, None], [10, 8, 1])[0]
     plain = _random.random() < 0.75
     channel = _random.choice(["Mail", "Web", "App", "TV"] if plain else ODD_CHANNELS)
     flag = _random.choices([0, 1, None, 2, -1], [20, 10, 2, 1, 1])[0]
@@ -94,7 +93,8 @@ ODD_PURCHASES = [
     )
     for number in range(90)
 ]
-ODD_PURCHASES += [*ODD_PURCHASES[:9], (90, "border", at(720), 5.0), (91, "border", at(720.001), 7.0)]
+ODD_PURCHASES += ODD_PURCHASES[:9]
+ODD_PURCHASES += [(90, "border", at(720), 5.0), (91, "border", at(720.001), 7.0)]
 
 _EXPORTS = {
     "plain.csv": [

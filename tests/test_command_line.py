@@ -14,7 +14,8 @@ def test_help_describes_every_job(capsys):
 def test_a_job_takes_its_options_and_writes_its_result(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("pathcredit.__main__.build_session", lambda cores: spark)
     output, tables = tmp_path / "result", tmp_path / "tables"
-    main(["ad_spend_insert", empty_dir, "--budget=250", f"--warehouse={tables}", f"--output={output}"])
+    options = ["--budget=250", f"--warehouse={tables}", f"--output={output}"]
+    main(["ad_spend_insert", empty_dir, *options])
     assert {row[1] for row in spark.read.parquet(str(output)).collect()} == {250}
     assert spark.table("attribution.gold_ad_spend").count() == 1
     assert (tables / "gold_ad_spend").is_dir()

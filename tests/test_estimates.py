@@ -102,7 +102,8 @@ def test_a_single_journey_leaves_no_doubt(spark):
 
 
 def test_no_touches(spark, empty_dir):
-    assert tuples(estimates.channel_reach_estimate(spark, empty_dir)) == [("total", None, None, 0, 0)]
+    reach = estimates.channel_reach_estimate(spark, empty_dir)
+    assert tuples(reach) == [("total", None, None, 0, 0)]
     assert estimates.rolling_campaign_reach(spark, empty_dir).collect() == []
     assert estimates.time_to_conversion_quantiles(spark, empty_dir).collect() == []
     assert estimates.attribution_confidence_intervals(spark, empty_dir).collect() == []

@@ -1,34 +1,49 @@
-"""Every job that has a SQL statement returns exactly what that statement returns."""
+"""Every job that has a SQL statement returns exactly what that statement returns.
+
+The odd rows are run with every journey of more than five touches cut into legs. On inputs this
+small a job mostly waits for its plans, so several run at once, each in a session of its own.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pathcredit.__main__ import find_jobs
+from pathcredit.operators.skew import HEAVY_ROWS_SETTING
 from tests.support import assert_matches_sql
 
+JOBS = find_jobs()
+JOBS_AT_ONCE = 5
+
 
-def _cases() -> list:
-    cases = []
-    for name, job in find_jobs().items():
-        beside = f"{job.__module__}_sql"
-        if importlib.util.find_spec(beside):
-            if statement := getattr(importlib.import_module(beside), name.upper(), None):
-                cases.append(pytest.param(job, statement, id=name))
-    return cases
+def statement_of(name: str) -> str | None:
+    beside = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(beside) is None:
+        return None
+    return getattr(importlib.import_module(beside), name.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "statement"), _cases())
-def test_on_odd_rows_with_journeys_cut_into_legs(spark, odd_dir, short_legs, job, statement):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, small_dir, empty_dir):
+    """The selected cases, all started in the background."""
+    folders = {"odd": odd_dir, "sample": small_dir, "empty": empty_dir}
 
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(HEAVY_ROWS_SETTING, "5")
+        data_dir = folders[tables]
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, statement_of(name))
 
-@pytest.mark.parametrize(("job", "statement"), _cases())
-def test_on_the_sample_tables(spark, small_dir, job, statement):
-    assert_matches_sql(job(spark, small_dir), small_dir, statement)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "statement"), _cases())
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    comparisons[request.node.name].result()

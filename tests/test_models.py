@@ -114,7 +114,8 @@ def assert_good_clusters(result, rows: list[tuple]) -> None:
     assert len({(*mix, label) for mix, label in zip(mixes, cluster)}) == len(distinct)
     favourite = mixes.argmax(axis=1)
     largest = np.argsort(-np.bincount(favourite), kind="stable")[:7]
-    assert own.sum() <= distances(np.where(np.isin(favourite, largest), favourite, -1))[0].sum() + 1e-9
+    by_favourite, _ = distances(np.where(np.isin(favourite, largest), favourite, -1))
+    assert own.sum() <= by_favourite.sum() + 1e-9
 
 
 def test_clusters_on_the_sample_tables(spark, small_dir):
@@ -146,7 +147,7 @@ def simulated_hazards(truth: dict, users: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("dense_features", [MAX_DENSE_FEATURES, 0], ids=["Newton", "multiplicative"])
+@pytest.mark.parametrize("dense_features", [MAX_DENSE_FEATURES, 0], ids=["Newton", "EM"])
 def test_survival_model_recovers_strength_and_duration(spark, dense_features):
     truth = {"quick": (0.3, 0.2), "slow": (0.15, 4.0), "useless": (0.0, 1.0)}
     rows = simulated_hazards(truth, 10_000)
@@ -171,7 +172,10 @@ def test_survival_model_credits_every_first_conversion_of_odd_rows(spark, odd_di
 def test_response_curves_are_recovered_and_no_other_split_earns_more(spark):
     truth, rng = {"A": (2.0, 0.4), "B": (0.3, 0.7)}, np.random.default_rng(2)
     spent = [(f"c{n}", name, round(rng.lognormal(6, 1), 2)) for n in range(300) for name in truth]
-    earned = [(c, name, float(rng.poisson(truth[name][0] * s ** truth[name][1]))) for c, name, s in spent]
+    earned = [
+        (campaign, name, float(rng.poisson(truth[name][0] * dollars ** truth[name][1])))
+        for campaign, name, dollars in spent
+    ]
     plan = response.optimal_budgets(
         frame(spark, spent, "campaign_id string, channel string, dollar_spend double"),
         frame(spark, earned, "campaign_id string, channel string, conversions_attributed double"),

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations, permutations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -42,6 +43,14 @@ def test_condensing_bounds_a_long_journey():
     assert len(sequences.condense(list("ABC" * 100_000), 4)) == 12
 
 
+@pytest.mark.parametrize("top", [1, 3])
+def test_heavy_routes_are_ranked_where_they_belong(spark, short_legs, top):
+    rows = walk("a", "AB", True) + walk("b", "AB", True) + walk("c", "Z", True)
+    rows += walk("padded", ["A", *[None] * 20, "B"]) + walk("long", "x" * 20, True)
+    ranking = [(1, "A > B", 3, 2, 2 / 3), (2, "Z", 1, 1, 1), (3, " > ".join("x" * 20), 1, 1, 1)]
+    assert_same_rows(sequences.top_conversion_paths(frame(spark, rows), top), ranking[:top])
+
+
 def test_a_sequence_may_span_a_journey_of_many_legs(spark, short_legs, monkeypatch):
     monkeypatch.setattr(sequences, "LEGS_PER_MERGE", 3)
     rows = walk("long", "A" + "x" * 40 + "B" + "x" * 40 + "C", True) + walk("short", "ABC", True)

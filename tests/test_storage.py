@@ -70,7 +70,7 @@ def test_a_second_writer_of_one_version_is_turned_away(spark, tmp_path):
     assert Folder(spark, tmp_path).read_note("_history/0.json") == "first"
 
 
-def test_clustering_keeps_the_rows_and_separates_the_ranges(spark, warehouse, small_dir, monkeypatch):
+def test_clustering_keeps_the_rows_and_parts_the_ranges(spark, warehouse, small_dir, monkeypatch):
     monkeypatch.setattr(tables, "TARGET_FILE_BYTES", 16_000)
     table = warehouse.table("t")
     before = tuples(table.create(user_journeys(read_touches(spark, small_dir)).repartition(9)))

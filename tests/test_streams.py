@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pathcredit import schemas
-from pathcredit.plans import journeys_sql, streams_sql
+from pathcredit.operators.refresh import JourneyStore
+from pathcredit.plans import journeys_sql, markov_sql, streams_sql
 from pathcredit.sources.datasets import read_touches
 from pathcredit.sources.files import Folder
 from pathcredit.streaming import attribution, counters, ingest, journeys
@@ -29,7 +30,10 @@ def deliver(spark, tmp_path):
     """Land rows in a watched folder, and return the stream of that folder."""
 
     def land(rows: list[tuple], schema: str = schemas.TOUCHES):
-        pq.write_table(arrow_table(rows, schema), tmp_path / f"{len([*tmp_path.iterdir()])}.parquet")
+        number = len(list(tmp_path.iterdir()))
+        draft = tmp_path / f"_{number}.parquet"
+        pq.write_table(arrow_table(rows, schema), draft)
+        draft.rename(tmp_path / f"{number}.parquet")
         return watch_folder(spark, str(tmp_path), schema)
 
     return land
@@ -45,11 +49,11 @@ def shuffled_halves(rows: list[tuple]) -> tuple[list, list]:
     [
         (journeys.upsert_journeys, "gold_user_journey", journeys_sql.USER_JOURNEYS),
         (journeys.credit_conversions, "credited_conversions", streams_sql.STREAM_CONVERSION_CREDIT),
-        (attribution.track_transitions, attribution.TRANSITIONS, streams_sql.STREAM_TRANSITION_MATRIX),
+        (attribution.track_transitions, attribution.TRANSITIONS, markov_sql.TRANSITION_MATRIX),
     ],
     ids=["journeys", "credit", "transitions"],
 )
-def test_shuffled_and_stopped(spark, warehouse, odd_dir, deliver, monkeypatch, job, table, statement):
+def test_shuffled_and_stopped(warehouse, odd_dir, deliver, monkeypatch, job, table, statement):
     first, second = shuffled_halves(ODD_TOUCHES)
     job(deliver(first), warehouse).awaitTermination()
     stream = deliver(second)
@@ -57,12 +61,20 @@ def test_shuffled_and_stopped(spark, warehouse, odd_dir, deliver, monkeypatch, j
     assert_matches_sql(warehouse.table(table).read(), odd_dir, statement)
 
 
+def test_micro_batches_are_not_mistaken_for_numbered_deliveries(spark, warehouse, odd_dir, deliver):
+    first, second = shuffled_halves(ODD_TOUCHES)
+    JourneyStore(warehouse).deliver(frame(spark, first), batch_no=0)
+    journeys.upsert_journeys(deliver(second), warehouse).awaitTermination()
+    assert_matches_sql(spark.table("gold_user_journey"), odd_dir, journeys_sql.USER_JOURNEYS)
+
+
 def test_a_stopped_dedup_adds_each_new_touch_once(spark, warehouse, odd_dir, deliver, monkeypatch):
     stored = read_touches(spark, odd_dir)
     for half in shuffled_halves(ODD_BATCHES):
         stream = deliver(half, schemas.TOUCH_BATCHES)
         stop_at_every_write(
-            monkeypatch, lambda: ingest.add_new_touches(stream, warehouse, stored).awaitTermination()
+            monkeypatch,
+            lambda: ingest.add_new_touches(stream, warehouse, stored).awaitTermination(),
         )
     added = warehouse.log(ingest.ADDED_TOUCHES).read().drop("delivery")
     assert_matches_sql(added, odd_dir, streams_sql.STREAM_TOUCH_DEDUP)
@@ -132,7 +144,8 @@ def test_a_restart_loads_only_the_exports_that_arrived_meanwhile(spark, warehous
 
 
 def test_history_is_narrowed_to_the_days_of_a_batch(spark):
-    history = frame(spark, [touch(str(day), day and day * 24, "A") for day in [None, *range(1, 12)]])
+    days = [None, *range(1, 12)]
+    history = frame(spark, [touch(str(day), day and day * 24, "A") for day in days])
     batch = frame(spark, [touch("u", hours, "A") for hours in (95.9, 96, 216, None)])
     kept = {row.uid for row in on_days_of(history, batch, lookback_days=1).collect()}
     assert kept == {"None", "2", "3", "4", "8", "9"}

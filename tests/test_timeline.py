@@ -31,9 +31,10 @@ def running_values(rows: list[tuple]) -> list[tuple]:
             before = [value for _, _, value in own[:place] if value is not None]
             after = [value for _, _, value in own[place + 1 :] if value is not None]
             rank = len({time for _, time, _ in own[: place + 1]})
-            first, last, upcoming = (next(iter(side), None) for side in (before, before[::-1], after))
+            first, last, upcoming = ([*side, None][0] for side in (before, before[::-1], after))
             closes = place == len(own) - 1
-            expected.append((*row, first, last, upcoming, len(before), before[:-4:-1], closes, rank))
+            recent = [*before[::-1], None, None, None][:3]
+            expected.append((*row, first, last, upcoming, len(before), recent, closes, rank))
     return expected
 
 
@@ -75,6 +76,9 @@ def test_a_third_of_all_rows_being_copies_is_spread_over_bounded_legs(spark):
     assert max(sizes) <= skew.DEFAULT_HEAVY_ROWS
     numbered = cut.scan(number=timeline.sum_before("1")).where("uid = 'shared'")
     assert numbered.agg(F.count_distinct("number"), F.max("number")).first() == (300_000, 299_999)
+    task = F.spark_partition_id().alias("task")
+    tasks = numbered.groupBy(task).agg(F.count_if(F.col("number") >= 0))
+    assert max(size for _, size in tuples(tasks)) <= 100_000
 
 
 @pytest.mark.parametrize("nulls_match", [True, False])

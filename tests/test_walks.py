@@ -50,7 +50,8 @@ def test_exact_attribution(spark, dense_states):
     assert_same_rows(result.drop("probability_without"), slow.with_shares(effects))
 
 
-def test_pair_removal_effects(spark, odd_dir):
+def test_pair_removal_effects(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(absorbing, "PAIRS_PER_TASK", 30)
     single = {channel: slow.effect(STEPS, [channel]) for channel in slow.removable(STEPS)}
     joint = {pair: slow.effect(STEPS, pair) for pair in combinations(single, 2)}
     expected = [(a, b, both, single[a] + single[b] - both) for (a, b), both in joint.items()]
@@ -96,7 +97,8 @@ def test_large_chain_effects_keep_their_bound_with_a_hub_and_a_robot(spark, shor
         ["Start", *rng.choices(campaigns, k=rng.randint(1, 5)), rng.choice(slow.ENDS)]
         for _ in range(600)
     ]
-    steps = slow.count_steps([*paths, ["Start", *["#ping", "#pong"] * 50_000, "#hub", "Conversion"]])
+    robot = ["Start", *["#ping", "#pong"] * 50_000, "#hub", "Conversion"]
+    steps = slow.count_steps([*paths, robot])
     result = campaign_chain.campaign_removal_effects(counts_of(spark, steps), dense_states=0)
     rows = tuples(result)
     assert len(rows) == len(slow.removable(steps))
