@@ -73,18 +73,11 @@ def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
     """
     observed = materialize(observations(spend, credit))
     curves = materialize(response_curves(observed))
+    channel = F.struct("channel", "dollar_spend", "conversions_attributed", "scale", "elasticity")
     campaigns = (
         join_lookup(observed, curves, ["channel"], "inner", nulls_match=False)
         .groupBy("campaign_id")
-        .agg(
-            F.expr("sum(dollar_spend) AS budget"),
-            F.expr(
-                "sort_array(collect_list("
-                """sort_array(collect_list(
-                    struct(channel, dollar_spend, conversions_attributed, scale, elasticity)
-                )) AS channels"""
-            ),
-        )
+        .agg(F.expr("sum(dollar_spend) AS budget"), F.collect_list(channel).alias("channels"))
     )
 
     def total(term: str) -> str:

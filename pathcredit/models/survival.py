@@ -24,7 +24,8 @@ from pathcredit.operators.reports import AD
 from pathcredit.operators.skew import join_lookup
 from pathcredit.sources.scratch import materialize
 
-HALF_LIFE_DAYS = (0.02, 0.2, 1.0, 4.0, 16.0)
+# From three minutes to sixteen days, each about six times the last.
+HALF_LIFE_DAYS = (0.002, 0.012, 0.08, 0.5, 3.0, 16.0)
 # Every component starts with this fraction of a conversion, at the log's average rate per ad.
 PRIOR_CONVERSIONS = 0.01
 MAX_STEPS = 500

@@ -6,6 +6,7 @@ inside a task. A larger one goes to :class:`~pathcredit.operators.large_chain.La
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pathcredit.functions.shares import share_of_total
 from pathcredit.functions.states import CONVERSION, ENDS, LOST, MARKERS, START
 from pathcredit.operators.chain import in_shards, pack_chains, solve_chains, transition_matrix
 from pathcredit.operators.large_chain import LargeChain, in_batches
+from pathcredit.operators.skew import split_heavy
 from pathcredit.sources.scratch import materialize
 
 # The inverse of a chain of this many states takes 72 MB and a few seconds.
@@ -69,13 +71,40 @@ def pair_removal_effects(counts: DataFrame) -> DataFrame:
     return solve_chains(shards, _pair_removals, schema, arguments=["shard", "shards"])
 
 
-def conversion_horizon(counts: DataFrame, horizon: int = 20) -> DataFrame:
+def conversion_horizon(
+    counts: DataFrame, horizon: int = 20, dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """From each state, the share converted, lost and undecided after each further step."""
-    chains = pack_chains(transition_matrix(counts)).withColumn("horizon", F.lit(horizon))
+    matrix = materialize(transition_matrix(counts))
+    if not fits_one_task(matrix, dense_states):
+        return _large_horizon(matrix, horizon)
+    chains = pack_chains(matrix).withColumn("horizon", F.lit(horizon))
     schema = "state string, steps int, converted double, lost double, undecided double"
     return solve_chains(chains, _horizon, schema, arguments=["horizon"])
 
 
+def _large_horizon(matrix: DataFrame, horizon: int) -> DataFrame:
+    """Each step averages the shares of the step before over a state's successors."""
+    edges = matrix.where(~F.col("start_state").isin(*ENDS)).withColumnRenamed("end_state", "state")
+    by_successor = split_heavy(edges, ["state"])
+    at_once = {
+        "converted": f"state = '{CONVERSION}'",
+        "lost": f"state = '{LOST}'",
+        "undecided": "false",
+    }
+    averages = [
+        F.expr(f"sum(transition_probability * coalesce({name}, double({ended}))) AS {name}")
+        for name, ended in at_once.items()
+    ]
+    start = ("start_state AS state", "0 AS steps", "0d converted", "0d lost", "1d undecided")
+    shares = [edges.selectExpr(*start).distinct()]
+    for steps in range(1, horizon + 1):
+        ahead = by_successor.join(shares[-1], "left", nulls_match=False).rows()
+        stepped = ahead.groupBy("start_state", F.lit(steps).alias("taken")).agg(*averages)
+        shares.append(materialize(stepped.toDF(*shares[0].columns)))
+    return reduce(DataFrame.unionByName, shares).where("steps > 0")
+
+
 def _dense_removals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     chains = pack_chains(transition_matrix(counts, by), by, extra=["channel"])
     schema = "channel string, baseline double, lost double"

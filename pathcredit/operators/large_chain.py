@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pathcredit.functions.states import CONVERSION, ENDS
-from pathcredit.operators.skew import join_lookup, split_heavy
+from pathcredit.operators.skew import KeySplit, join_lookup, split_heavy
 from pathcredit.sources.scratch import materialize
 
 SYSTEMS_PER_SOLVE = 32
@@ -31,7 +31,7 @@ class LargeChain:
     ``states`` has one row per state that a walk can leave, with its counts of all steps
     (``outflow``), of steps to another state (``exits``) and of steps to Conversion
     (``conversions``). With ``backwards`` the links point from a state to its predecessors.
-    Use it as a context manager: it caches its links.
+    Use it as a context manager: it may cache its links.
     """
 
     def __init__(self, counts: DataFrame, backwards: bool = False):
@@ -53,14 +53,15 @@ class LargeChain:
                 "state", "next", "total / exits AS weight"
             )
         )
-        by_next = split_heavy(self.links, ["next"])
-        self._by_next = replace(by_next, light=by_next.light.repartition("next").persist())
+        self._size = self.states.count()
+        self._by_next: KeySplit | None = None
 
     def __enter__(self) -> "LargeChain":
         return self
 
     def __exit__(self, *error) -> None:
-        self._by_next.light.unpersist()
+        if self._by_next is not None:
+            self._by_next.light.unpersist()
 
     def solve(self, rewards: DataFrame, systems: int, tolerance: float = TOLERANCE) -> DataFrame:
         """The ``value`` that a walk from each state collects, for several systems at once.
@@ -76,7 +77,7 @@ class LargeChain:
         for _ in range(MAX_RESTARTS):
             vectors = self._iterate(vectors, systems, tolerance / 2)
             vectors, (error, size) = self._multiply(
-                vectors, "x", systems, "max(abs(reward - product))", "max(abs(x))"
+                vectors, "x", systems, ("max", "abs(reward - product)"), ("max", "abs(x)")
             )
             if (error <= tolerance + ROUNDING_NOISE * size).all():
                 return vectors.selectExpr("state", "system", "x AS value")
@@ -99,7 +100,7 @@ class LargeChain:
             "state AS source", f"exits * value / {tolerance} AS stake"
         )
         traffic = self.states.selectExpr("state AS next", "exits AS traffic")
-        links = materialize(self._by_next.join(traffic, "inner", nulls_match=False).rows())
+        links = materialize(self._links_with(traffic))
         outgoing = split_heavy(links, ["state"])
         masses = join_lookup(
             links.selectExpr("state AS source", "next AS state", "traffic", "weight AS mass"),
@@ -131,6 +132,15 @@ class LargeChain:
             bounds = bounds.union(exact)
         return bounds.groupBy("state").agg(F.expr("min(escape) AS escape"))
 
+    def _links_with(self, values: DataFrame, rows_per_state: int = 1) -> DataFrame:
+        """Join the links to the values of their ``next`` state, shuffling them once at most."""
+        if self._size * rows_per_state <= MAX_BROADCAST_ROWS:
+            return self.links.join(F.broadcast(values), "next")
+        if self._by_next is None:
+            split = split_heavy(self.links, ["next"])
+            self._by_next = replace(split, light=split.light.repartition("next").persist())
+        return self._by_next.join(values, "inner", nulls_match=False).rows()
+
     def _exact_escapes(self, states: DataFrame) -> list[DataFrame]:
         """A walk that starts in a state stays there 1 / escape times."""
         results = []
@@ -148,10 +158,10 @@ class LargeChain:
         vectors = vectors.selectExpr("*", f"{shadow} AS shadow", "r AS p")
         x, r, p, v, product = map(F.col, ("x", "r", "p", "v", "product"))
         dot_products = ("shadow * r", "shadow * product", "r * product", "product * product")
-        sums = [f"sum({term})" for term in dot_products]
+        sums = [("sum", term) for term in dot_products]
         for _ in range(MAX_ITERATIONS):
             vectors, (error, rho, shadow_v, _, _) = self._multiply(
-                vectors, "p", systems, "max(abs(r))", *sums
+                vectors, "p", systems, ("max", "abs(r)"), *sums
             )
             if not (active := error > tolerance).any():
                 break
@@ -161,7 +171,7 @@ class LargeChain:
             )
 
             vectors, (error, _, shadow_t, r_t, t_t) = self._multiply(
-                vectors, "r", systems, "max(abs(r))", *sums
+                vectors, "r", systems, ("max", "abs(r)"), *sums
             )
             if not (active := error > tolerance).any():
                 break
@@ -173,12 +183,15 @@ class LargeChain:
         return vectors
 
     def _multiply(
-        self, vectors: DataFrame, column: str, systems: int, *aggregates: str
+        self, vectors: DataFrame, column: str, systems: int, *aggregates: tuple[str, str]
     ) -> tuple[DataFrame, np.ndarray]:
-        """Store the vectors with ``product = column - links @ column``; aggregate each system."""
+        """Store the vectors with ``product = column - links @ column``.
+
+        The same job takes each of the ``(function, term)`` aggregates for each system.
+        """
         vectors = vectors.withColumn("product", F.expr(column))
         ahead = vectors.selectExpr("state AS next", "system", "product AS ahead")
-        pulled = self._by_next.join(ahead, "inner", nulls_match=False).rows()
+        pulled = self._links_with(ahead, systems)
         terms = vectors.unionByName(
             pulled.selectExpr("state", "system", "-weight * ahead AS product"),
             allowMissingColumns=True,
@@ -186,11 +199,14 @@ class LargeChain:
         summed = terms.groupBy("state", "system").agg(
             *(F.expr(f"sum({name}) AS {name}") for name in vectors.columns[2:])
         )
-        stored = materialize(summed.where("reward IS NOT NULL"))
-        totals = np.zeros((len(aggregates), systems))
-        for system, *values in stored.groupBy("system").agg(*map(F.expr, aggregates)).collect():
-            totals[:, system] = values
-        return stored, totals
+        totals = Observation()
+        wanted = [
+            F.expr(f"{function}(IF(system = {system}, {term}, 0))").alias(f"{place} {system}")
+            for place, (function, term) in enumerate(aggregates)
+            for system in range(systems)
+        ]
+        stored = materialize(summed.where("reward IS NOT NULL").observe(totals, *wanted))
+        return stored, np.array(list(totals.get.values())).reshape(len(aggregates), systems)
 
 
 def in_batches(rows: DataFrame, column: str) -> Iterator[list]:

@@ -19,7 +19,6 @@ SETS_PER_PRODUCT = 1024
 
 def base_conversion_rate(journeys: DataFrame) -> DataFrame:
     """Journeys per outcome, as counts and percentages. Any outcome but 0 is labelled Conversion."""
-    all_journeys = F.sum("count").over(Window.partitionBy())
     return (
         journeys.groupBy("conversion")
         .count()
@@ -27,11 +26,17 @@ def base_conversion_rate(journeys: DataFrame) -> DataFrame:
             "conversion",
             F.expr("IF(conversion = 0, 'Impression', 'Conversion') AS interaction_type"),
             "count",
-            F.round(F.expr("100 * count") / all_journeys, 1).alias("percent"),
+            _percent_of_journeys(),
         )
     )
 
 
+def conversion_share(rates: DataFrame) -> DataFrame:
+    """The base conversion rate with one percentage per label, as a pie chart shows it."""
+    labels = rates.groupBy("interaction_type").agg(F.expr("sum(count) AS count"))
+    return labels.select("interaction_type", _percent_of_journeys())
+
+
 def conversions_by_date(touches: DataFrame) -> DataFrame:
     """Conversion events per UTC date. Works on a stream too."""
     return (
@@ -161,6 +166,10 @@ def cohort_conversion_lag(touches: DataFrame) -> DataFrame:
     )
 
 
+def _percent_of_journeys() -> Column:
+    return F.expr("round(100 * count / sum(count) OVER (), 1) AS percent")
+
+
 def _conversion_rate(
     converted: str, total: str = "journeys", converting: str = "converting_journeys"
 ) -> list[Column]:

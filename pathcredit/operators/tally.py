@@ -124,13 +124,12 @@ def weekly_tallies(touches: DataFrame) -> DataFrame:
         "week",
         F.lead("week").over(over_time).alias("until"),
         F.sum("total").over(over_time).alias("total"),
-        counted.agg(F.collect_set("week")).scalar().alias("weeks"),
+        counted.agg(F.sort_array(F.collect_set("week"))).scalar().alias("weeks"),
     )
-    return (
-        spans.where("total > 0")
-        .selectExpr("*", "explode(weeks) AS week_start")
-        .where("week_start >= week AND (until IS NULL OR week_start < until)")
-        .select("week_start", *TALLY_KEY, "total")
+    first = "array_position(weeks, week)"
+    beyond = "coalesce(array_position(weeks, until), size(weeks) + 1)"
+    return spans.where("total > 0").selectExpr(
+        f"explode(slice(weeks, {first}, {beyond} - {first})) AS week_start", *TALLY_KEY, "total"
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs that load and screen raw data."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pathcredit.operators import quality, spend
 from pathcredit.operators.exports import lay_out_exports
 from pathcredit.sources.csv_exports import preview_exports, read_exports
 from pathcredit.sources.datasets import read_dataset, read_touches
-from pathcredit.sources.scratch import scratch_folder
+from pathcredit.sources.scratch import materialize, staging_folder
 from pathcredit.sources.warehouse import Warehouse
 
 # The campaign that is added when no other is given: an even split over five channels.
@@ -19,7 +20,8 @@ DEFAULT_START = datetime(2018, 7, 31, tzinfo=UTC)
 
 def csv_preview(spark: SparkSession, data_dir: str, records: int = 5) -> DataFrame:
     """Show a few raw records of the CSV exports, untyped, before loading them."""
-    return preview_exports(spark, _exports(spark, data_dir), records)
+    with _exports(spark, data_dir) as folder:
+        return materialize(preview_exports(spark, folder, records))
 
 
 def csv_ingest(
@@ -27,7 +29,8 @@ def csv_ingest(
 ) -> DataFrame:
     """Load the CSV exports into the table bronze, which must be empty unless asked to append."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.load("bronze", read_exports(spark, _exports(spark, data_dir)), append=append)
+    with _exports(spark, data_dir) as folder:
+        return warehouse.load("bronze", read_exports(spark, folder), append=append)
 
 
 def ad_spend_insert(
@@ -73,6 +76,7 @@ def conversion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conversion_reconciliation(read_touches(spark, data_dir), purchases)
 
 
-def _exports(spark: SparkSession, data_dir: str) -> str:
-    lines = read_dataset(spark, data_dir, "touch_lines")
-    return lay_out_exports(lines, scratch_folder(spark, "exports"))
+@contextmanager
+def _exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with staging_folder(spark, "exports") as folder:
+        yield lay_out_exports(read_dataset(spark, data_dir, "touch_lines"), folder)

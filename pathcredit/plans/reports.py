@@ -16,6 +16,12 @@ def base_conversion_rate(
     return table.replace(reports.base_conversion_rate(outcomes))
 
 
+def conversion_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the percentages of journeys that end as an impression and as a conversion."""
+    outcomes = journeys.journey_outcomes(read_touches(spark, data_dir))
+    return reports.conversion_share(reports.base_conversion_rate(outcomes))
+
+
 def conversions_by_date(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -10,6 +10,10 @@ BASE_CONVERSION_RATE = statement(
     FROM (SELECT outcome, count(*) AS n FROM journeys GROUP BY outcome)""",
 )
 
+CONVERSION_SHARE = f"""
+SELECT interaction_type, ((2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ())) / 10 AS percent
+FROM (SELECT interaction_type, sum(count) AS n FROM ({BASE_CONVERSION_RATE}) GROUP BY ALL)"""
+
 CONVERSIONS_BY_DATE = f"""
 SELECT count(*) AS count, 'Conversion' AS interaction_type, {utc("time")}::DATE AS date
 FROM touches WHERE conversion = 1 GROUP BY ALL ORDER BY date NULLS FIRST"""

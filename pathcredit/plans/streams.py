@@ -12,7 +12,7 @@ from pathcredit.operators.exports import lay_out_exports
 from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
 from pathcredit.operators.spend import spend_by_channel
 from pathcredit.sources.datasets import read_dataset, read_touches
-from pathcredit.sources.scratch import scratch_folder
+from pathcredit.sources.scratch import staging_folder
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming import attribution, counters, ingest, journeys
 from pathcredit.streaming.runner import StreamJob, replay
@@ -20,11 +20,11 @@ from pathcredit.streaming.runner import StreamJob, replay
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports as they land in a folder, each file exactly once."""
-    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "exports")
-    lines = read_dataset(spark, data_dir, "touch_lines")
-    for arrives in ("hash(file_name) < 0", "hash(file_name) >= 0"):
-        lay_out_exports(lines.where(arrives), landing)
-        ingest.load_exports(landing, warehouse).awaitTermination()
+    warehouse, lines = Warehouse.scratch(spark), read_dataset(spark, data_dir, "touch_lines")
+    comes_first = F.hash("file_name") < 0
+    with staging_folder(spark, "exports") as landing:
+        for files in (lines.where(comes_first), lines.where(~comes_first)):
+            ingest.load_exports(lay_out_exports(files, landing), warehouse).awaitTermination()
     bronze = warehouse.qualified(ingest.BRONZE)
     spark.catalog.refreshTable(bronze)
     return spark.table(bronze)

@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pathcredit.sources.files import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +32,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, removed again when the block is left."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.fresh_name(purpose)
+    try:
+        yield shared / name
+    finally:
+        shared.discard_if_own(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -8,17 +8,18 @@ table takes one writer at a time.
 
 import json
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcredit.functions.joins import join_on
 from pathcredit.sources.catalog import literal, register_folder
 from pathcredit.sources.files import Folder
-from pathcredit.sources.scratch import materialize
 
 HISTORY_SCHEMA = (
     "version bigint, finished_at timestamp, operation string, batch_no int, "
@@ -28,8 +29,28 @@ SMALL_FILE_BYTES = 1 << 20
 TARGET_FILE_BYTES = 128 << 20
 VERSIONS_KEPT = 3
 
+# During a rewrite, this column tells new rows from those that are carried over.
+_FRESH = "_fresh"
 
-class _Audited:
+
+@dataclass(frozen=True)
+class Write:
+    """The note on one finished write. ``rows_changed`` counts the stored rows it replaced."""
+
+    operation: str
+    batch_no: int | None
+    subfolder: str
+    rows_inserted: int
+    rows_changed: int
+    rows_total: int
+    column: str | None = None
+    version: int = 0
+    feed: str | None = None
+    finished_at: str | None = None
+    schema: dict | None = None
+
+
+class _Audited(ABC):
     """A table whose finished writes are listed, one note each, in its ``_history`` folder.
 
     ``feed`` names whoever hands out the batch numbers, since two feeds may use the same ones.
@@ -40,7 +61,7 @@ class _Audited:
         self.name = name
         self.folder = Folder(spark, folder)
         self.feed = feed
-        self._known: list[dict] = []
+        self._known: list[Write] = []
         self._registered = 0
 
     def exists(self) -> bool:
@@ -63,43 +84,48 @@ class _Audited:
         notes = self.spark.read.schema(HISTORY_SCHEMA).json(self.folder / "_history")
         return notes.orderBy(F.desc("version"))
 
-    def _writes(self) -> list[dict]:
+    def _writes(self) -> list[Write]:
         while (note := self.folder.read_note(self._next_note())) is not None:
-            self._known.append(json.loads(note))
+            self._known.append(Write(**json.loads(note)))
         return self._known
 
     def _version_of(self, batch_no: int | None) -> int | None:
         for write in self._writes():
-            if write["batch_no"] == batch_no and (batch_no is None or write["feed"] == self.feed):
-                return write["version"]
+            if write.batch_no == batch_no and (batch_no is None or write.feed == self.feed):
+                return write.version
         return None
 
     def _next_note(self) -> str:
         return f"_history/{len(self._known):010d}.json"
 
     def _rows_total(self) -> int:
-        return self._known[-1]["rows_total"] if self._known else 0
+        return self._known[-1].rows_total if self._known else 0
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._known[-1]["schema"])
+        return StructType.fromJson(self._known[-1].schema)
 
-    def _save(self, rows: DataFrame, subfolder: str, fresh: str | None = None) -> dict[str, int]:
-        """Write rows, counting all of them and those flagged in ``fresh`` in the same job."""
+    def _save(self, rows: DataFrame, subfolder: str) -> tuple[int, int]:
+        """Write rows. The same job counts all of them, and those that were not carried over."""
         counts = Observation()
-        flagged = F.count_if(fresh) if fresh else F.count("*")
-        counted = rows.observe(counts, F.count("*").alias("all"), flagged.alias("fresh"))
-        stored = counted.drop(fresh) if fresh else counted
-        stored.write.mode("append").parquet(self.folder / subfolder)
-        return counts.get
-
-    def _record(self, schema: StructType, **write) -> None:
-        write.update(
+        fresh = f"count_if({_FRESH})" if _FRESH in rows.columns else "count(*)"
+        counted = rows.observe(counts, F.expr("count(*) AS total"), F.expr(f"{fresh} AS fresh"))
+        counted.drop(_FRESH).write.mode("append").parquet(self.folder / subfolder)
+        return counts.get["total"], counts.get["fresh"]
+
+    def _add(self, rows: DataFrame, subfolder: str, batch_no: int | None = None) -> None:
+        added, _ = self._save(rows, subfolder)
+        write = Write("APPEND", batch_no, subfolder, added, 0, self._rows_total() + added)
+        self._record(write, rows)
+
+    def _record(self, write: Write, rows: DataFrame) -> None:
+        write = replace(
+            write,
             version=len(self._known),
             feed=self.feed,
             finished_at=datetime.now(UTC).isoformat(),
-            schema=schema.toNullable().jsonValue(),
+            schema=rows.drop(_FRESH).schema.toNullable().jsonValue(),
         )
-        self.folder.write_note(self._next_note(), json.dumps(write))
+        self.folder.write_note(self._next_note(), json.dumps(asdict(write)))
         self._known.append(write)
         self._update_catalog()
 
@@ -108,8 +134,9 @@ class _Audited:
             self._register(self._known[self._registered :])
             self._registered = len(self._known)
 
-    def _register(self, writes: list[dict]) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _register(self, writes: list[Write]) -> None:
+        """Make the catalog show these further writes."""
 
 
 class Table(_Audited):
@@ -130,17 +157,7 @@ class Table(_Audited):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows to the current files, like SQL's INSERT, and read the table back."""
         typed = rows.to(self.read().schema)
-        subfolder = self._known[-1]["subfolder"]
-        added = self._save(typed, subfolder)["all"]
-        self._record(
-            typed.schema,
-            operation="APPEND",
-            batch_no=None,
-            subfolder=subfolder,
-            rows_inserted=added,
-            rows_changed=0,
-            rows_total=self._rows_total() + added,
-        )
+        self._add(typed, self._known[-1].subfolder)
         return self.read()
 
     def merge(
@@ -153,22 +170,26 @@ class Table(_Audited):
         """Replace the stored rows whose key occurs in ``rows``, insert the others, keep the rest.
 
         Null keys match, so merging twice changes nothing. Two source rows with one key are an
-        error. A caller that already has the distinct keys passes them as ``scope``; that spares
-        a pass over the source and lets one key own several rows.
+        error. A caller that already has the distinct keys passes them as ``scope``. Then one key
+        may own several rows, and the stored rows are not shuffled if the keys are few.
         """
         if self.has_batch(batch_no):
             return self.read()
         if not self.exists():
             return self.replace(rows, batch_no)
+        stored, fresh = _flagged(self.read(), False), _flagged(rows, True)
         if scope is None:
-            rows = materialize(rows)
-            unique = "assert_true(count = 1, 'the rows to merge repeat a key') IS NULL"
-            scope = rows.groupBy(*key).count().where(unique)
-        kept = join_on(self.read(), scope.select(*key), key, "left_anti")
-        merged = kept.selectExpr("*", "false AS _fresh").unionByName(
-            rows.selectExpr("*", "true AS _fresh")
-        )
-        self._rewrite(merged, "MERGE", batch_no, fresh="_fresh")
+            sources = F.count_if(_FRESH).over(Window.partitionBy(*key))
+            merged = (
+                stored.unionByName(fresh)
+                .withColumn("_sources", sources)
+                .where("assert_true(_sources <= 1, 'the rows to merge repeat a key') IS NULL")
+                .where(f"{_FRESH} OR _sources = 0")
+                .drop("_sources")
+            )
+        else:
+            merged = join_on(stored, scope, key, "left_anti").unionByName(fresh)
+        self._rewrite(merged, "MERGE", batch_no)
         return self.read()
 
     def cluster(self, column: str) -> DataFrame:
@@ -178,44 +199,30 @@ class Table(_Audited):
         number of files follows the table's size and never grows.
         """
         rows = self.read()
-        if self._known[-1]["operation"] == "OPTIMIZE" and self._known[-1]["column"] == column:
+        if self._known[-1].operation == "OPTIMIZE" and self._known[-1].column == column:
             return rows
-        size = self.folder.size_of(self._known[-1]["subfolder"])
+        size = self.folder.size_of(self._known[-1].subfolder)
         one_per_core = min(self.spark.sparkContext.defaultParallelism, size // SMALL_FILE_BYTES)
         wanted = max(math.ceil(size / TARGET_FILE_BYTES), one_per_core)
         files = max(1, min(wanted, len(rows.inputFiles())))
         clustered = rows.repartitionByRange(files, column).sortWithinPartitions(column)
-        unchanged = clustered.selectExpr("*", "false AS _fresh")
-        self._rewrite(unchanged, "OPTIMIZE", fresh="_fresh", column=column)
+        self._rewrite(_flagged(clustered, False), "OPTIMIZE", column=column)
         return self.read()
 
     def _rewrite(
-        self,
-        rows: DataFrame,
-        operation: str,
-        batch_no: int | None = None,
-        fresh: str | None = None,
-        **details,
+        self, rows: DataFrame, operation: str, batch_no: int | None = None, **details: str
     ) -> None:
-        """Make ``rows`` the table. ``fresh`` flags the rows that were not just carried over."""
         subfolder = self.folder.fresh_name(f"v{len(self._known)}")
-        counts = self._save(rows, subfolder, fresh)
-        inserted = max(0, counts["all"] - self._rows_total()) if fresh else counts["all"]
-        self._record(
-            StructType([field for field in rows.schema if field.name != fresh]),
-            operation=operation,
-            batch_no=batch_no,
-            subfolder=subfolder,
-            rows_inserted=inserted,
-            rows_changed=counts["fresh"] - inserted,
-            rows_total=counts["all"],
-            **details,
-        )
-        for superseded in list(dict.fromkeys(w["subfolder"] for w in self._known))[:-VERSIONS_KEPT]:
+        total, fresh = self._save(rows, subfolder)
+        inserted = max(0, total - self._rows_total()) if _FRESH in rows.columns else total
+        write = Write(operation, batch_no, subfolder, inserted, fresh - inserted, total, **details)
+        self._record(write, rows)
+
+        for superseded in list(dict.fromkeys(w.subfolder for w in self._known))[:-VERSIONS_KEPT]:
             self.folder.discard_if_own(superseded)
 
-    def _register(self, writes: list[dict]) -> None:
-        latest = self.folder / writes[-1]["subfolder"]
+    def _register(self, writes: list[Write]) -> None:
+        latest = self.folder / writes[-1].subfolder
         register_folder(self.spark, self.name, latest, self._schema())
 
 
@@ -229,28 +236,22 @@ class Log(_Audited):
         """
         if (version := self._version_of(batch_no)) is not None:
             return version
-        subfolder = self.folder.fresh_name(f"d{len(self._known)}")
-        added = self._save(rows, subfolder)["all"]
-        self._record(
-            rows.schema,
-            operation="APPEND",
-            batch_no=batch_no,
-            subfolder=subfolder,
-            rows_inserted=added,
-            rows_changed=0,
-            rows_total=self._rows_total() + added,
-        )
-        return self._known[-1]["version"]
+        self._add(rows, self.folder.fresh_name(f"d{len(self._known)}"), batch_no)
+        return self._known[-1].version
 
-    def _register(self, writes: list[dict]) -> None:
+    def _register(self, writes: list[Write]) -> None:
         if not self._registered:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema().toDDL()}, delivery int) "
                 f"USING parquet PARTITIONED BY (delivery) LOCATION {literal(self.folder.path)}"
             )
         partitions = " ".join(
-            f"PARTITION (delivery = {write['version']}) "
-            f"LOCATION {literal(self.folder / write['subfolder'])}"
+            f"PARTITION (delivery = {write.version}) "
+            f"LOCATION {literal(self.folder / write.subfolder)}"
             for write in writes
         )
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+
+def _flagged(rows: DataFrame, fresh: bool) -> DataFrame:
+    return rows.withColumn(_FRESH, F.lit(fresh))

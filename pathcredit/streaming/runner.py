@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pathcredit.functions.clock import DAY, period
-from pathcredit.sources.scratch import scratch_folder
+from pathcredit.sources.scratch import staging_folder
 from pathcredit.sources.warehouse import Warehouse
 
 # The feed of micro-batch numbers, in tables that also take numbered deliveries.
@@ -38,11 +38,11 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob) -> None:
     latest, or unknown, land during the stop and are picked up by the restart.
     """
     spark = rows.sparkSession
-    landing = scratch_folder(spark, "landing")
     in_backlog = (arrival < F.lit(rows.agg(F.max(arrival)).first()[0])).eqNullSafe(True)
-    for delivery in (rows.where(in_backlog), rows.where(~in_backlog)):
-        delivery.write.mode("append").parquet(landing)
-        job(watch_folder(spark, landing, rows.schema.toDDL())).awaitTermination()
+    with staging_folder(spark, "landing") as landing:
+        for delivery in (rows.where(in_backlog), rows.where(~in_backlog)):
+            delivery.write.mode("append").parquet(landing)
+            job(watch_folder(spark, landing, rows.schema.toDDL())).awaitTermination()
 
 
 def on_days_of(history: DataFrame, batch: DataFrame, lookback_days: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from pathcredit.operators import absorbing, campaign_chain, higher_order
+from pathcredit.operators import absorbing, campaign_chain, higher_order, large_chain
 from pathcredit.operators.absorbing import MAX_DENSE_STATES
 from pathcredit.operators.chain import transition_counts
 from pathcredit.operators.tally import tally
@@ -58,6 +58,12 @@ def test_pair_removal_effects(spark, odd_dir, monkeypatch):
     assert_same_rows(walks.pair_removal_effects(spark, odd_dir), expected)
 
 
+def test_the_horizon_of_a_large_chain_is_the_same(spark, short_legs):
+    counts = counts_of(spark, STEPS)
+    by_joins = absorbing.conversion_horizon(counts, 3, dense_states=0)
+    assert_same_rows(by_joins, absorbing.conversion_horizon(counts, 3))
+
+
 def test_second_order_attribution(spark, odd_dir, short_legs):
     def pairs(states):
         named = {("Start", "Start"): "Start"}
@@ -90,6 +96,17 @@ def test_campaigns_named_like_markers_stay_campaigns(spark, odd_dir, short_legs)
     assert_same_rows(walks.campaign_removal_effects(spark, odd_dir), slow.with_shares(effects))
 
 
+def test_a_chain_too_large_to_broadcast_its_values(spark, short_legs, monkeypatch):
+    monkeypatch.setattr(large_chain, "MAX_BROADCAST_ROWS", 0)
+    paths = [["Start", "#hub", f"#{n}", "#hub", f"#{n % 2}", slow.ENDS[n % 2]] for n in range(8)]
+    counts = counts_of(spark, slow.count_steps(paths))
+    assert_same_rows(
+        campaign_chain.campaign_removal_effects(counts, dense_states=0),
+        campaign_chain.campaign_removal_effects(counts),
+        tolerance=0.04,
+    )
+
+
 def test_large_chain_effects_keep_their_bound_with_a_hub_and_a_robot(spark, short_legs):
     rng = random.Random(5)
     campaigns = [f"#{number}" for number in range(60)] + ["#hub"] * 30
