@@ -1,66 +1,6 @@
-"""Run one job from the command line: ``python -m pathcredit JOB DATA_DIR``."""
-
-import argparse
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
-
-from pathcredit import plans
-from pathcredit.session import build_session
-from pathcredit.sources.warehouse import Warehouse
-
-
-def find_jobs() -> dict[str, Callable]:
-    """Every public function of the plans that takes a session and a folder of tables."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_tables and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
-    return jobs
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pathcredit", description="Run one attribution job.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
-        summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--output", help="new folder for the result; otherwise it is shown")
-        command.add_argument("--cores", help="run on this many local cores")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if parameter.name == "warehouse":
-                command.add_argument(option, help="folder that keeps the stored tables")
-                command.add_argument("--database", default="attribution", help="their database")
-                command.add_argument("--reset", action="store_true", help="recreate the database")
-            elif default is False:
-                command.add_argument(option, action="store_true")
-            elif isinstance(default, int | float | str):
-                note = f"default: {default}"
-                command.add_argument(option, type=type(default), default=default, help=note)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line, run the job, and show or write its result."""
-    given = _parser().parse_args(arguments)
-    spark = build_session(given.cores)
-    accepted = inspect.signature(given.job).parameters
-    options = {name: value for name, value in vars(given).items() if name in accepted}
-    if options.get("warehouse"):
-        options["warehouse"] = Warehouse(spark, given.warehouse, given.database, given.reset)
-    result = given.job(spark, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(50, truncate=60)
+"""Entry point for ``python -m pathcredit`` and for spark-submit."""
 
+from pathcredit.cli import main
 
 if __name__ == "__main__":
     main()

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.models.examples import Batch, Examples, feature
-from pathcredit.operators.journeys import channel_usage
-from pathcredit.operators.weighted import JOURNEY_LENGTH
+from pathcredit.operators.journeys import JOURNEY_LENGTH, channel_usage
 
 MAX_ITERATIONS = 200
 SETTLED_SHARE = 0.99

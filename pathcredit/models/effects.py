@@ -10,9 +10,8 @@ from pathcredit.functions.clock import DAY, utc_date
 from pathcredit.functions.ordering import MICROS
 from pathcredit.models.examples import Batch, Examples, feature, fitted_table
 from pathcredit.models.regression import MAX_DENSE_FEATURES, fit, log_loss, sigmoid, squared_loss
-from pathcredit.operators.journeys import HELD_OUT, channel_usage
-from pathcredit.operators.reports import AD, audiences
-from pathcredit.operators.weighted import JOURNEY_LENGTH
+from pathcredit.operators.journeys import AD, HELD_OUT, JOURNEY_LENGTH, channel_usage
+from pathcredit.operators.reports import audiences
 
 # Features of a channel are named "kind:channel", so no channel can be taken for another feature.
 INTERCEPT = "intercept"
@@ -35,9 +34,8 @@ def logistic_channel_effects(
     are one example, so the fit costs little next to reading the log.
     """
     seen = f"transform(seen, channel -> {_of_channel(SEEN, 'channel', '1')})"
-    examples = Examples(
-        audiences(touches).selectExpr("journeys", "converting", f"{_INTERCEPT} || {seen} features")
-    )
+    features = f"{_INTERCEPT} || {seen} AS features"
+    examples = Examples(audiences(touches).selectExpr("journeys", "converting", features))
     schema = "channel string, journeys bigint, odds_ratio double"
     if not examples.names:
         return fitted_table(examples.spark, [], schema)

@@ -20,7 +20,7 @@ from pathcredit.functions.clock import DAY
 from pathcredit.functions.shares import share_of_total
 from pathcredit.models.examples import Batch, Examples, feature, fitted_table
 from pathcredit.models.regression import MAX_DENSE_FEATURES
-from pathcredit.operators.reports import AD
+from pathcredit.operators.journeys import AD
 from pathcredit.operators.skew import join_lookup
 from pathcredit.sources.scratch import materialize
 

@@ -96,8 +96,8 @@ def _large_horizon(matrix: DataFrame, horizon: int) -> DataFrame:
         F.expr(f"sum(transition_probability * coalesce({name}, double({ended}))) AS {name}")
         for name, ended in at_once.items()
     ]
-    start = ("start_state AS state", "0 AS steps", "0d converted", "0d lost", "1d undecided")
-    shares = [edges.selectExpr(*start).distinct()]
+    undecided = ("0 AS steps", "0d AS converted", "0d AS lost", "1d AS undecided")
+    shares = [edges.selectExpr("start_state AS state", *undecided).distinct()]
     for steps in range(1, horizon + 1):
         ahead = by_successor.join(shares[-1], "left", nulls_match=False).rows()
         stepped = ahead.groupBy("start_state", F.lit(steps).alias("taken")).agg(*averages)

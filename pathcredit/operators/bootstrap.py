@@ -31,13 +31,14 @@ def confidence_intervals(
     markov = exact_attribution_by(transition_counts(tallies, by), by).selectExpr(
         *by, f"'{MARKOV_EXACT}' AS attribution_model", "channel", "attribution_percent"
     )
+    resampled = "IF(resample > 0, attribution_percent, NULL)"
     shares = (
         end_shares(tallies, by, rounded=False)
         .unionByName(markov)
         .groupBy(*ATTRIBUTION_KEY)
         .agg(
             F.expr("max(IF(resample = 0, attribution_percent, NULL)) AS attribution_percent"),
-            F.expr("sort_array(collect_list(IF(resample > 0, attribution_percent, NULL))) drawn"),
+            F.expr(f"sort_array(collect_list({resampled})) AS drawn"),
         )
     )
     # Counted from the top, since resamples in which a share is missing stand for zeros.

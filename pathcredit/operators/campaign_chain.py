@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathcredit.functions.ordering import TOUCH_ORDER
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.absorbing import (
     MAX_DENSE_STATES,
@@ -11,7 +12,7 @@ from pathcredit.operators.absorbing import (
     fits_one_task,
 )
 from pathcredit.operators.large_chain import LargeChain
-from pathcredit.operators.timeline import TOUCH_ORDER, Timeline, is_last, last_before
+from pathcredit.operators.timeline import Timeline, is_last, last_before
 from pathcredit.sources.scratch import materialize
 
 # Campaign states carry this tag, so that no id can be taken for a marker.
@@ -68,14 +69,16 @@ def _bounded_effects(counts: DataFrame, tolerance: float) -> DataFrame:
     The share ``escape`` of those entries belong to different walks, and each of these goes on to
     convert with the state's conversion probability.
     """
+    # Only an upper bound is needed, so a rough solve is scaled up by its residual.
     slack = 0.1
     with LargeChain(counts, backwards=True) as past:
-        stays = past.solve(past.states.selectExpr("state", "0 system", "1d reward"), 1, slack)
+        one_per_stay = past.states.selectExpr("state", "0 AS system", "1d AS reward")
+        stays = past.solve(one_per_stay, systems=1, tolerance=slack)
     reach_back = stays.selectExpr("state", f"value / {1 - slack} - 1 AS value")
     with LargeChain(counts) as chain:
         escapes = chain.escape_chances(reach_back, tolerance)
-        rewards = chain.states.selectExpr("state", "0 system", "conversions / exits reward")
-        worth = chain.solve(rewards, 1)
+        rewards = chain.states.selectExpr("state", "0 AS system", "conversions / exits AS reward")
+        worth = chain.solve(rewards, systems=1)
     converting = chain.states.agg(F.sum("conversions")).scalar()
     effect = F.try_divide(F.expr("exits * escape * greatest(value, 0)"), converting)
     return (

@@ -28,11 +28,15 @@ def context_counts(touches: DataFrame, memory: int, extra: Sequence[str] = ()) -
     whole = f"concat_ws('>', {known}, coalesce(channel, {no_channel}), end)"
     return (
         counted.selectExpr(
-            *extra, "total", f"size(split({known}, '>')) AS known", f"{path_states(whole)} states"
+            *extra,
+            "total",
+            f"size(split({known}, '>')) AS known",
+            f"{path_states(whole)} AS states",
         )
         .selectExpr("*", "posexplode(states) AS (place, state)")
         .where("place >= known")
-        .groupBy(*extra, F.expr(f"slice(states, place + 1 - {memory}, {memory}) context"), "state")
+        .withColumn("context", F.expr(f"slice(states, place + 1 - {memory}, {memory})"))
+        .groupBy(*extra, "context", "state")
         .agg(F.expr("sum(total) AS total"))
     )
 
@@ -88,6 +92,6 @@ def order_selection(touches: DataFrame, max_order: int = 3, smoothing: float = 0
         F.expr("sum(tested) AS held_out_transitions"),
         F.expr(f"try_divide(sum(-tested * ln({chance})), sum(tested)) AS log_loss"),
     )
-    orders = touches.sparkSession.range(0, max_order + 1, 1, 1).selectExpr("int(id) chain_order")
+    orders = touches.sparkSession.range(0, max_order + 1, 1, 1).selectExpr("int(id) AS chain_order")
     every_order = orders.join(scores, "chain_order", "left")
     return every_order.fillna(0, ["contexts", "held_out_transitions"])

@@ -16,6 +16,11 @@ from pathcredit.operators.timeline import LEG, RANGE, Timeline, dense_rank, sum_
 
 # Ids end in a random hex digit, so this sets three sixteenths of the users aside for evaluation.
 HELD_OUT = "coalesce(right(uid, 1) IN ('d', 'e', 'f'), false)"
+# A touch that is an ad contact, and one that can be placed in some user's history.
+AD = "conversion = 0"
+TRACEABLE = "uid IS NOT NULL AND time IS NOT NULL"
+# The number of touches that a row of channel_usage lists.
+JOURNEY_LENGTH = "aggregate(channels, 0L, (sum, used) -> sum + used.touches)"
 
 
 def touch_order(touches: DataFrame) -> DataFrame:
@@ -52,16 +57,20 @@ def journey_parts(touches: DataFrame, part_touches: int = 1000) -> DataFrame:
     This is the journey table for logs in which one user's path is too long for a single row. The
     ``route`` of a part is null if none of its touches has a channel.
     """
-    ranked = Timeline(touches).scan(visit_order=dense_rank("time"), place=sum_before("1"))
-    parts = ranked.selectExpr("*", f"place div {part_touches} + 1 AS part_no")
-    return _spell_out(parts, ["uid", "part_no"])
+
+    def in_parts(ranked: DataFrame) -> DataFrame:
+        numbered = ranked.selectExpr("*", f"place div {part_touches} + 1 AS part_no")
+        return _spell_out(numbered, ["uid", "part_no"])
+
+    timeline = Timeline(touches)
+    return timeline.scan_and(in_parts, visit_order=dense_rank("time"), place=sum_before("1"))
 
 
 def _spell_out(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = F.expr("sort_array(collect_list(struct(visit_order, conversion, channel))) touches")
+    in_order = F.expr("sort_array(collect_list(struct(visit_order, conversion, channel)))")
     return (
         ranked.groupBy(*keys)
-        .agg(in_order)
+        .agg(in_order.alias("touches"))
         .selectExpr("*", "array_compact(touches.channel) AS channels")
         .selectExpr(
             *keys,

@@ -17,6 +17,7 @@ from pathcredit.operators.skew import KeySplit, join_lookup, split_heavy
 from pathcredit.sources.scratch import materialize
 
 SYSTEMS_PER_SOLVE = 32
+# A residual is accepted up to the tolerance plus this much noise per unit of the solution.
 TOLERANCE = 1e-12
 ROUNDING_NOISE = 1e-14
 MAX_ITERATIONS = 100
@@ -73,7 +74,8 @@ class LargeChain:
         iteration would need as many steps as the longest walk, and one robot can make that
         millions. The true residual is checked before the result is accepted.
         """
-        vectors = materialize(rewards.selectExpr("state", "system", "reward", "0d x", "reward r"))
+        guess = rewards.selectExpr("state", "system", "reward", "0d AS x", "reward AS r")
+        vectors = materialize(guess)
         for _ in range(MAX_RESTARTS):
             vectors = self._iterate(vectors, systems, tolerance / 2)
             vectors, (error, size) = self._multiply(
@@ -120,7 +122,8 @@ class LargeChain:
             else:
                 pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
             masses = materialize(
-                pushed.selectExpr("source", "stake", "next state", "traffic", "mass * weight mass")
+                pushed.withColumns({"state": F.col("next"), "mass": F.expr("mass * weight")})
+                .select(*masses.columns)
                 .unionByName(masses.where(f"NOT ({moves})"))
                 .groupBy("source", "stake", "state", "traffic")
                 .agg(F.expr("sum(mass) AS mass"))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import DAY, utc_date, utc_week
 from pathcredit.functions.ordering import MICROS, converts, first_touch, last_touch, outcome_rank
-from pathcredit.operators.journeys import channel_usage
+from pathcredit.operators.journeys import AD, channel_usage
 from pathcredit.operators.skew import join_lookup
 
-AD = "conversion = 0"
 SETS_PER_PRODUCT = 1024
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import DAY
+from pathcredit.operators.journeys import TRACEABLE
 from pathcredit.operators.skew import join_lookup
 from pathcredit.operators.tally import FIRST_TOUCH, LAST_TOUCH
 from pathcredit.operators.timeline import Timeline, last_before, next_after, sum_before
 from pathcredit.sources.scratch import materialize
 
 LINEAR = "linear"
-_TRACEABLE = "uid IS NOT NULL AND time IS NOT NULL"
 
 
 def latest_touch(
@@ -29,8 +29,9 @@ def latest_touch(
     or a time match nothing.
     """
     touch = f"struct(time, {', '.join(tie_break)})"
-    candidates = touches.where(_TRACEABLE).selectExpr("uid", "time", *tie_break, "false is_event")
-    rows = events.selectExpr("*", "true is_event").unionByName(candidates, allowMissingColumns=True)
+    candidates = touches.where(TRACEABLE).selectExpr("uid", "time", *tie_break, "false AS is_event")
+    marked = events.selectExpr("*", "true AS is_event")
+    rows = marked.unionByName(candidates, allowMissingColumns=True)
     extra = [column for column in events.columns if column not in ("uid", "time")]
     timeline = Timeline(rows, order=["time", "is_event", *tie_break], extra=extra)
     in_reach = f"unix_micros(time) - unix_micros(touch.time) <= {lookback_days * DAY}"
@@ -112,8 +113,8 @@ def _exposure_per_channel(touches: DataFrame, bookings: DataFrame, lookback_days
     Each buyer has one timeline per channel, with a mark where each window opens and closes. The
     running counts at the two marks differ by the touches between them.
     """
-    traceable = bookings.where(_TRACEABLE)
-    seen = touches.where(f"{_TRACEABLE} AND channel IS NOT NULL")
+    traceable = bookings.where(TRACEABLE)
+    seen = touches.where(f"{TRACEABLE} AND channel IS NOT NULL")
     seen = seen.selectExpr("uid", "channel", "time", "conversion", "0 AS side")
     buyers = traceable.select("uid").distinct()
     seen = materialize(join_lookup(seen, buyers, ["uid"], "left_semi", nulls_match=False))

@@ -1,8 +1,11 @@
-"""Place users in market and device segments by their latest profile."""
+"""Ways to divide one log into several that are credited separately: by profile and by recency."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathcredit.functions.clock import DAY
 from pathcredit.operators.skew import KeySplit, split_heavy
 
 SEGMENT = ("market", "device")
@@ -20,3 +23,15 @@ def with_segments(touches: DataFrame, visitors: DataFrame) -> KeySplit:
     The result stays split by uid, so a timeline built on it reuses the join's shuffle.
     """
     return split_heavy(touches, ["uid"]).join(latest_profiles(visitors), "left", nulls_match=False)
+
+
+def with_lookbacks(touches: DataFrame, windows: Sequence[int]) -> KeySplit:
+    """Each timed touch once per ``lookback_days`` that reaches it from its user's last one."""
+    timed = touches.where("time IS NOT NULL")
+    latest = timed.groupBy("uid").agg(F.expr("max(unix_micros(time)) AS latest"))
+
+    def in_reach(rows: DataFrame) -> DataFrame:
+        tried = rows.withColumn("lookback_days", F.explode(F.lit(sorted(set(windows)))))
+        return tried.where(f"latest - unix_micros(time) <= lookback_days * {DAY}")
+
+    return split_heavy(timed, ["uid"]).join(latest, "inner").transform(in_reach)

@@ -31,7 +31,9 @@ def top_conversion_paths(touches: DataFrame, top: int = 100) -> DataFrame:
     longest = counts.agg(F.max(F.length("route"))).first()[0] or 0
     text = f"aggregate(channels, 0L, (sum, channel) -> sum + length(channel) + {len(_STEP)})"
     legs = materialize(legs.selectExpr("*", f"{text} AS length"))
-    heavy = legs.groupBy("uid").agg(F.expr("sum(length) AS length"), F.expr("max(outcome) outcome"))
+    heavy = legs.groupBy("uid").agg(
+        F.expr("sum(length) AS length"), F.expr("max(outcome) AS outcome")
+    )
     oversized = materialize(heavy.where(f"length > {longest + len(_STEP)}"))
 
     def ranked_with(chosen: DataFrame) -> DataFrame:

@@ -170,8 +170,14 @@ class Timeline:
 
     def scan(self, **columns: Running) -> DataFrame:
         """All rows, with one more column for each running value."""
+        return self.scan_and(lambda rows: rows, **columns)
+
+    def scan_and(self, finish: Callable[[DataFrame], DataFrame], **columns: Running) -> DataFrame:
+        """:meth:`scan`, then a step that groups within keys and so reuses the window's shuffle."""
         whole, legs = self.scan_parts(**columns)
-        return whole if legs is None else whole.unionByName(legs.drop(RANGE, LEG, POSITION))
+        if legs is None:
+            return finish(whole)
+        return finish(whole).unionByName(finish(legs.drop(RANGE, LEG, POSITION)))
 
     def scan_parts(self, **columns: Running) -> tuple[DataFrame, DataFrame | None]:
         """Like :meth:`scan`, but with ``whole`` and ``legs`` still apart."""

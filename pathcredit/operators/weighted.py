@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pathcredit.functions.clock import DAY, period
 from pathcredit.functions.ordering import converts, first_touch, last_touch, outcome_rank
 from pathcredit.functions.shares import share_of_total
-from pathcredit.operators.journeys import channel_usage
+from pathcredit.operators.journeys import JOURNEY_LENGTH, channel_usage
 from pathcredit.operators.tally import FIRST_TOUCH, LAST_TOUCH
 from pathcredit.operators.timeline import Timeline, sum_before
 
 # Decay weights are summed within eras of this many half-lives, over which a double cannot overflow.
 ERA_HALF_LIVES = 256
 
-JOURNEY_LENGTH = "aggregate(channels, 0L, (sum, used) -> sum + used.touches)"
-
 
 def linear_attribution(touches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share each conversion equally among the journey's touches that have a channel."""
@@ -85,16 +83,15 @@ def shapley_attribution(touches: DataFrame) -> DataFrame:
 
 def episode_attribution(touches: DataFrame) -> DataFrame:
     """First and last touch for every conversion event, with journeys cut after each one."""
-    episodes = (
-        Timeline(touches)
-        .scan(episode=sum_before("int(conversion = 1)"))
-        .groupBy("uid", "episode")
-        .agg(
+
+    def ends(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("uid", "episode").agg(
             first_touch().alias("first"),
             last_touch().alias("last"),
             F.expr("bool_or(conversion = 1) AS converted"),
         )
-    )
+
+    episodes = Timeline(touches).scan_and(ends, episode=sum_before("int(conversion = 1)"))
     return (
         episodes.where("converted")
         .selectExpr(

@@ -1,5 +1,7 @@
 """Jobs that credit channels under the first-touch, last-touch and Markov models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.operators import attribution, quality, segments
@@ -85,6 +87,15 @@ def segment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute(tally(placed, segments.SEGMENT), segments.SEGMENT)
 
 
+def lookback_attribution(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """Show how the shares change when only the last days of each journey may earn credit."""
+    by = ["lookback_days"]
+    recent = segments.with_lookbacks(read_touches(spark, data_dir), windows)
+    return attribution.attribute(tally(recent, by), by)
+
+
 def weekly_attribution_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the shares as they stood at the end of each week."""
     return attribution.attribute(weekly_tallies(read_touches(spark, data_dir)), ["week_start"])

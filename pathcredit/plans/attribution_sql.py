@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in :mod:`pathcredit.plans.attribution` return."""
 
-from pathcredit.plans.common_sql import END_SHARES, JOURNEYS, SHARES, TOUCHES, statement, utc
+from pathcredit.plans.common_sql import DAY, END_SHARES, JOURNEYS, SHARES, TOUCHES, statement, utc
 from pathcredit.plans.journeys_sql import BEFORE_AND_AFTER
 
 HEURISTIC_ATTRIBUTION = statement(
@@ -45,6 +45,14 @@ SEGMENT_ATTRIBUTION = statement(
     result="SELECT g.market, g.device, * EXCLUDE (g) FROM shares",
 )
 
+LOOKBACK_ATTRIBUTION = statement(
+    SHARES,
+    log=f"""
+    FROM (SELECT unnest([1, 7, 30]) AS g, * FROM touches)
+    QUALIFY max(epoch_us(time)) OVER (PARTITION BY uid) - epoch_us(time) <= g * {DAY}""",
+    result="SELECT g AS lookback_days, * EXCLUDE (g) FROM shares",
+)
+
 WEEKLY_ATTRIBUTION_BACKFILL = statement(
     SHARES,
     log=f"""

@@ -39,8 +39,9 @@ SHAPLEY_ATTRIBUTION = statement(
 
 EPISODE_ATTRIBUTION = statement(
     f"""numbered AS (
-        SELECT *, count(*) FILTER (conversion = 1) OVER (PARTITION BY uid ORDER BY {IN_ORDER}
-            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS episodes_left
+        SELECT *, sum((conversion = 1)::INT) OVER (
+            PARTITION BY uid ORDER BY time DESC, conversion DESC, channel DESC
+            ROWS UNBOUNDED PRECEDING) AS episodes_left
         FROM log)""",
     f"""episodes AS (
         SELECT list(channel ORDER BY {IN_ORDER}) FILTER (channel IS NOT NULL) AS channels

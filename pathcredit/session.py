@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The default timestamp encoding has no statistics by which a time filter could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let Spark delete its checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Refreshes and solvers repeat their plans, which outnumber the default of 100 cached classes.

@@ -37,13 +37,26 @@ def use_database(spark: SparkSession, name: str, location: str, reset: bool = Fa
     spark.catalog.setCurrentDatabase(database)
 
 
+def is_registered(spark: SparkSession, table: str) -> bool:
+    """Whether an external table has this name. Any other kind of table under it is an error."""
+    if not spark.catalog.tableExists(table):
+        return False
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    return True
+
+
+def unregister(spark: SparkSession, table: str) -> None:
+    """Free the name of an external table, if there is one. Its files stay."""
+    if is_registered(spark, table):
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_folder(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
     """Let the external table ``table`` stand for the Parquet files in ``folder``."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        if spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
-            return
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+    columns = schema.simpleString()
+    if is_registered(spark, table) and spark.table(table).schema.simpleString() == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
+    else:
+        unregister(spark, table)
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)

@@ -1,4 +1,4 @@
-"""Named Parquet tables that jobs can rewrite, merge into and append to without risk.
+"""Named Parquet tables that jobs can rewrite, merge into and append to, and restart safely.
 
 A rewrite never touches files that readers use. It goes to a new subfolder, then a note in
 ``_history`` records it, then the catalog is pointed at it. A stop before the note leaves the
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcredit.functions.joins import join_on
-from pathcredit.sources.catalog import literal, register_folder
+from pathcredit.sources.catalog import literal, register_folder, unregister
 from pathcredit.sources.files import Folder
 
 HISTORY_SCHEMA = (
     "version bigint, finished_at timestamp, operation string, batch_no int, "
     "rows_inserted bigint, rows_changed bigint, rows_total bigint"
 )
+# Compaction aims at the larger size, but goes down to the smaller to keep all cores busy.
 SMALL_FILE_BYTES = 1 << 20
 TARGET_FILE_BYTES = 128 << 20
+# A reader may still be working on a version that was replaced a moment ago.
 VERSIONS_KEPT = 3
 
 # During a rewrite, this column tells new rows from those that are carried over.
@@ -241,8 +243,9 @@ class Log(_Audited):
 
     def _register(self, writes: list[Write]) -> None:
         if not self._registered:
+            unregister(self.spark, self.name)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema().toDDL()}, delivery int) "
+                f"CREATE TABLE {self.name} ({self._schema().toDDL()}, delivery int) "
                 f"USING parquet PARTITIONED BY (delivery) LOCATION {literal(self.folder.path)}"
             )
         partitions = " ".join(

@@ -23,7 +23,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.database = database
-        use_database(spark, database, self.folder / self.folder.fresh_name("_database"), reset)
+        use_database(spark, database, self.folder / f"_databases/{database}", reset)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

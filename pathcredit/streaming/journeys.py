@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.clock import DAY, period
 from pathcredit.functions.ordering import first_touch, last_touch
+from pathcredit.operators.journeys import AD, TRACEABLE
 from pathcredit.operators.refresh import JOURNEYS, JourneyStore
 from pathcredit.operators.revenue import latest_touch
 from pathcredit.operators.skew import join_lookup
@@ -21,8 +22,6 @@ EXPIRING_JOURNEYS = "expiring_journeys"
 CREDITED_CONVERSIONS = "credited_conversions"
 AD_LOG = "ad_log"
 
-_TRACEABLE = "uid IS NOT NULL AND time IS NOT NULL"
-
 
 def upsert_journeys(
     stream: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -45,7 +44,7 @@ def track_expiring_journeys(
     silence = silence_days * DAY
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        touches = batch.where(_TRACEABLE)
+        touches = batch.where(TRACEABLE)
         users = touches.select("uid").distinct()
         spans = touches.groupBy("uid", period("time", silence).alias("period")).agg(
             F.expr("min(time) AS started_at"),
@@ -78,14 +77,15 @@ def credit_conversions(
         periods = F.explode(F.array(current, current - offset)).alias("period")
         wanted = others.select("uid", periods).distinct()
         placed = rows.withColumn("period", current)
-        return join_lookup(placed, wanted, ["uid", "period"], "left_semi", False).drop("period")
+        found = join_lookup(placed, wanted, ["uid", "period"], "left_semi", nulls_match=False)
+        return found.drop("period")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if table.has_batch(batch_no):
             return
-        ads = batch.where(f"{_TRACEABLE} AND conversion = 0 AND channel IS NOT NULL")
+        ads = batch.where(f"{TRACEABLE} AND {AD} AND channel IS NOT NULL")
         ad_log.append(ads.select("uid", "time", "channel", "campaign_id"), batch_no)
-        pending = batch.where(f"{_TRACEABLE} AND conversion = 1").select("uid", "time")
+        pending = batch.where(f"{TRACEABLE} AND conversion = 1").select("uid", "time")
         if table.exists():
             settled = table.read().selectExpr("uid", "converted_at AS time")
             pending = pending.unionByName(near(settled, ads, -1))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pathcredit.__main__ import main
+from pathcredit.cli import main
 
 
 def test_help_describes_every_job(capsys):
@@ -12,7 +12,7 @@ def test_help_describes_every_job(capsys):
 
 
 def test_a_job_takes_its_options_and_writes_its_result(spark, empty_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("pathcredit.__main__.build_session", lambda cores: spark)
+    monkeypatch.setattr("pathcredit.cli.build_session", lambda cores: spark)
     output, tables = tmp_path / "result", tmp_path / "tables"
     options = ["--budget=250", f"--warehouse={tables}", f"--output={output}"]
     main(["ad_spend_insert", empty_dir, *options])

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from pathcredit.__main__ import find_jobs
+from pathcredit.cli import find_jobs
 from pathcredit.operators.skew import HEAVY_ROWS_SETTING
 from tests.support import assert_matches_sql
 

@@ -63,6 +63,13 @@ def test_only_versions_written_by_the_same_object_are_cleared_away(spark, wareho
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v3", "v4", "v5"]
 
 
+def test_a_log_does_not_inherit_the_deliveries_of_a_namesake(spark, tmp_path):
+    for folder, size in [("old", 5), ("new", 2)]:
+        log = Warehouse(spark, str(tmp_path / folder), "moved").log("touch_log")
+        assert [log.append(spark.range(size), batch_no) for batch_no in (7, 3, 7)] == [0, 1, 0]
+        assert spark.table("touch_log").count() == 2 * size
+
+
 def test_a_second_writer_of_one_version_is_turned_away(spark, tmp_path):
     Folder(spark, tmp_path).write_note("_history/0.json", "first")
     with pytest.raises(FileExistsError):
@@ -162,6 +169,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert Path(folder).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_staging_folder_is_removed_and_its_neighbours_are_not(spark):
+    neighbour = Folder(spark, scratch.scratch_folder(spark, "test"))
+    neighbour.write_note("note", "stays")
+    with scratch.staging_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(folder)
+    assert neighbour.holds_files() and not Folder(spark, folder).holds_files()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
