@@ -1,27 +1,33 @@
 """Exact answers about walks that follow the chain's cycles until they reach Conversion or Null.
 
 They come from the fundamental matrix ``N = (I - Q)^-1`` of the absorbing chain (Kemeny and Snell,
-Finite Markov Chains, 1960). A chain whose states have been counted and found few is inverted
-inside a task. A larger one goes to :class:`~pathcredit.operators.large_chain.LargeChain`.
+Finite Markov Chains, 1960). A chain whose size has been checked is solved inside tasks.
+A larger one goes to :class:`~pathcredit.operators.large_chain.LargeChain`.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.shares import share_of_total
 from pathcredit.functions.states import CONVERSION, ENDS, LOST, MARKERS, START
-from pathcredit.operators.chain import in_shards, pack_chains, solve_chains, transition_matrix
+from pathcredit.operators import walks
+from pathcredit.operators.chain import (
+    MAX_CHAIN_EDGES,
+    in_shards,
+    pack_chains,
+    solve_chains,
+    transition_matrix,
+)
 from pathcredit.operators.large_chain import LargeChain, in_batches
 from pathcredit.operators.skew import split_heavy
+from pathcredit.operators.walks import MAX_DENSE_STATES
 from pathcredit.sources.scratch import materialize
 
-# The inverse of a chain of this many states takes 72 MB and a few seconds.
-MAX_DENSE_STATES = 3000
 PAIRS_PER_TASK = 100_000
+SOLVED_EDGES_PER_TASK = 1_000_000
 
 
 def fits_one_task(counts: DataFrame, dense_states: int) -> bool:
@@ -34,7 +40,7 @@ def absorption_probabilities(counts: DataFrame, dense_states: int = MAX_DENSE_ST
     counts = materialize(counts)
     if fits_one_task(counts, dense_states):
         schema = "state string, conversion_probability double, expected_steps double"
-        return solve_chains(pack_chains(transition_matrix(counts)), _absorption, schema)
+        return solve_chains(pack_chains(transition_matrix(counts)), walks.absorption, schema)
     with LargeChain(counts) as chain:
         rewards = "posexplode(array(conversions / exits, outflow / exits)) AS (system, reward)"
         values = chain.solve(chain.states.selectExpr("state", rewards), systems=2)
@@ -45,22 +51,23 @@ def absorption_probabilities(counts: DataFrame, dense_states: int = MAX_DENSE_ST
 
 
 def exact_attribution(
-    counts: DataFrame, channel: str = "start_state", dense_states: int = MAX_DENSE_STATES
+    counts: DataFrame, channel: str = "start_state", max_edges: int = MAX_CHAIN_EDGES
 ) -> DataFrame:
     """Removal effects and shares with cycles followed, so that channel names play no part.
 
     ``channel`` is SQL for the channel that a start state belongs to. Removing a channel switches
-    off all its states.
+    off all its states. Up to ``max_edges`` the removals are spread over tasks that each get the
+    whole chain; beyond that the chain itself is spread.
     """
     counts = materialize(counts.withColumn("channel", F.expr(channel)))
-    if fits_one_task(counts, dense_states):
-        return _with_shares(_dense_removals(counts, ()), ())
+    if counts.count() <= max_edges:
+        return _with_shares(_packed_removals(counts, ()), ())
     return _with_shares(_large_removals(counts), ())
 
 
 def exact_attribution_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`exact_attribution` for many small chains at once, one per value of ``by``."""
-    return _with_shares(_dense_removals(counts.selectExpr("*", "start_state AS channel"), by), by)
+    return _with_shares(_packed_removals(counts.selectExpr("*", "start_state AS channel"), by), by)
 
 
 def pair_removal_effects(counts: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def pair_removal_effects(counts: DataFrame) -> DataFrame:
     schema = "channel_a string, channel_b string, joint_effect double, overlap double"
     chains = pack_chains(transition_matrix(counts))
     shards = in_shards(chains, f"states * states / {2 * PAIRS_PER_TASK}")
-    return solve_chains(shards, _pair_removals, schema, arguments=["shard", "shards"])
+    return solve_chains(shards, walks.pair_removals, schema, arguments=["shard", "shards"])
 
 
 def conversion_horizon(
@@ -80,7 +87,7 @@ def conversion_horizon(
         return _large_horizon(matrix, horizon)
     chains = pack_chains(matrix).withColumn("horizon", F.lit(horizon))
     schema = "state string, steps int, converted double, lost double, undecided double"
-    return solve_chains(chains, _horizon, schema, arguments=["horizon"])
+    return solve_chains(chains, walks.horizon, schema, arguments=["horizon"])
 
 
 def _large_horizon(matrix: DataFrame, horizon: int) -> DataFrame:
@@ -105,16 +112,20 @@ def _large_horizon(matrix: DataFrame, horizon: int) -> DataFrame:
     return reduce(DataFrame.unionByName, shares).where("steps > 0")
 
 
-def _dense_removals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    chains = pack_chains(transition_matrix(counts, by), by, extra=["channel"])
-    schema = "channel string, baseline double, lost double"
-    return solve_chains(chains, _removals, schema, by, ["edges.channel"])
+def _packed_removals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One inverse answers all removals, so only chains too large to invert are sharded."""
+    chains = pack_chains(transition_matrix(counts, by), by, extra=["total_transitions", "channel"])
+    solves = f"size(array_distinct(edges.channel)) * (size(edges) / {SOLVED_EDGES_PER_TASK})"
+    shards = in_shards(chains, f"IF(states <= {walks.MAX_DENSE_STATES}, 1, {solves})", by)
+    schema = "channel string, baseline double, remaining double"
+    arguments = ["edges.total_transitions", "edges.channel", "shard", "shards"]
+    return solve_chains(shards, walks.removals, schema, by, arguments)
 
 
 def _large_removals(counts: DataFrame) -> DataFrame:
     """One system per channel with its states left out. The last system is the full chain."""
     owners = counts.selectExpr("start_state AS state", "channel").distinct()
-    results = owners.limit(0).selectExpr("channel", "0d AS baseline", "0d AS lost")
+    results = owners.limit(0).selectExpr("channel", "0d AS baseline", "0d AS remaining")
     with LargeChain(counts) as chain:
         states = materialize(chain.states.join(owners, "state"))
         for batch in in_batches(states.where(~F.col("channel").isin(*MARKERS)), "channel"):
@@ -130,104 +141,17 @@ def _large_removals(counts: DataFrame) -> DataFrame:
                 starts.where(f"system < {len(batch)}").select(
                     removed[F.col("system")].alias("channel"),
                     baseline.alias("baseline"),
-                    (baseline - F.col("value")).alias("lost"),
+                    F.col("value").alias("remaining"),
                 )
             )
     return results
 
 
 def _with_shares(removals: DataFrame, by: Sequence[str]) -> DataFrame:
-    lost = "least(baseline, greatest(lost, 0))"
+    remaining = "least(baseline, greatest(remaining, 0))"
     return removals.selectExpr(
         *by,
         "channel",
-        f"baseline - {lost} AS probability_without",
-        f"try_divide({lost}, baseline) AS removal_effect",
+        f"{remaining} AS probability_without",
+        f"1 - try_divide({remaining}, baseline) AS removal_effect",
     ).withColumn("attribution_percent", share_of_total("removal_effect", by))
-
-
-class _Walks:
-    """One packed chain, numbered for numpy. The two ends come after the states a walk can leave."""
-
-    def __init__(self, origins: np.ndarray, targets: np.ndarray, chances: np.ndarray):
-        moving = ~np.isin(origins, ENDS)
-        self.states = sorted({START, *origins, *targets}.difference(ENDS))
-        self.number = {state: i for i, state in enumerate([*self.states, CONVERSION, LOST])}
-        self.origins = np.array([self.number[state] for state in origins[moving]], dtype=int)
-        self.targets = np.array([self.number[state] for state in targets[moving]], dtype=int)
-        self.chances = chances[moving]
-
-    def step_back(self, values: np.ndarray, ends: tuple[float, float]) -> np.ndarray:
-        """For each state, the expected value of the state that follows it."""
-        following = self.chances * np.append(values, ends)[self.targets]
-        return np.bincount(self.origins, following, len(self.states))
-
-    def invert(self) -> "_Walks":
-        """Work out ``visits``, the fundamental matrix, and each state's ``worth``."""
-        size = len(self.states)
-        if size > MAX_DENSE_STATES:
-            raise ValueError(f"a chain has {size} states; group its channels first")
-        moves = np.zeros((size, size + 2))
-        moves[self.origins, self.targets] = self.chances
-        self.visits = np.linalg.inv(np.eye(size) - moves[:, :size])
-        hopeful = np.zeros(size, dtype=bool)
-        while ((reached := self.step_back(hopeful, (1, 0)) > 0) != hopeful).any():
-            hopeful = reached
-        self.worth = np.where(hopeful, np.clip(self.visits @ moves[:, size], 0, 1), 0.0)
-        self.baseline = float(self.worth[self.number[START]])
-        return self
-
-    def lost_without(self, states: Sequence[str]) -> float:
-        """The chance that a walk from Start enters one of these states and converts."""
-        chosen = [self.number[state] for state in states]
-        gains = np.linalg.solve(self.visits[np.ix_(chosen, chosen)], self.worth[chosen])
-        return float(self.visits[self.number[START], chosen] @ gains)
-
-
-def _absorption(*edges: np.ndarray) -> list[tuple]:
-    walks = _Walks(*edges).invert()
-    return list(zip(walks.states, walks.worth.tolist(), walks.visits.sum(axis=1).tolist()))
-
-
-def _removals(
-    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, channels: np.ndarray
-) -> list[tuple]:
-    walks = _Walks(origins, targets, chances).invert()
-    owned: dict[str, list[str]] = {}
-    for state, channel in dict(zip(origins, channels)).items():
-        if channel not in MARKERS:
-            owned.setdefault(channel, []).append(state)
-    return [(channel, walks.baseline, walks.lost_without(own)) for channel, own in owned.items()]
-
-
-def _pair_removals(
-    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, shard: int, shards: int
-) -> list[tuple]:
-    walks = _Walks(origins, targets, chances).invert()
-    channels = [state for state in walks.states if state != START]
-    pairs = [(a, b) for a in channels[shard::shards] for b in channels if a < b]
-    if walks.baseline == 0:
-        return [(*pair, None, None) for pair in pairs]
-
-    def effect(*states: str) -> float:
-        return min(1.0, max(0.0, walks.lost_without(states) / walks.baseline))
-
-    single = {channel: effect(channel) for channel in channels}
-    joint = ((a, b, effect(a, b)) for a, b in pairs)
-    return [(a, b, both, max(0.0, single[a] + single[b] - both)) for a, b, both in joint]
-
-
-def _horizon(
-    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, horizon: int
-) -> list[tuple]:
-    walks = _Walks(origins, targets, chances)
-    converted = lost = np.zeros(len(walks.states))
-    undecided = np.ones(len(walks.states))
-    rows = []
-    for steps in range(1, horizon + 1):
-        converted = walks.step_back(converted, (1, 0))
-        lost = walks.step_back(lost, (0, 1))
-        undecided = walks.step_back(undecided, (0, 0))
-        shares = np.column_stack([converted, lost, undecided]).tolist()
-        rows += [(state, steps, *share) for state, share in zip(walks.states, shares)]
-    return rows

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pathcredit.functions.ordering import TOUCH_ORDER
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.absorbing import (
-    MAX_DENSE_STATES,
     absorption_probabilities,
     exact_attribution_by,
     fits_one_task,
 )
 from pathcredit.operators.large_chain import LargeChain
 from pathcredit.operators.timeline import Timeline, is_last, last_before
+from pathcredit.operators.walks import MAX_DENSE_STATES
 from pathcredit.sources.scratch import materialize
 
 # Campaign states carry this tag, so that no id can be taken for a marker.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.states import CONVERSION, LOST, START, end_marker, path_states
-from pathcredit.operators.absorbing import MAX_DENSE_STATES, exact_attribution
+from pathcredit.operators.absorbing import exact_attribution
+from pathcredit.operators.chain import MAX_CHAIN_EDGES
 from pathcredit.operators.journeys import HELD_OUT
 from pathcredit.operators.timeline import Timeline, is_last, last_before, recent
 from pathcredit.sources.scratch import materialize
@@ -41,7 +42,7 @@ def context_counts(touches: DataFrame, memory: int, extra: Sequence[str] = ()) -
     )
 
 
-def second_order_attribution(touches: DataFrame, dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def second_order_attribution(touches: DataFrame, max_edges: int = MAX_CHAIN_EDGES) -> DataFrame:
     """Exact removal effects in the chain whose states are pairs of consecutive states."""
 
     def pair(earlier: str, later: str) -> str:
@@ -58,7 +59,7 @@ def second_order_attribution(touches: DataFrame, dense_states: int = MAX_DENSE_S
             "total AS total_transitions",
         )
     )
-    effects = exact_attribution(counts, "substring_index(start_state, '>', -1)", dense_states)
+    effects = exact_attribution(counts, "substring_index(start_state, '>', -1)", max_edges)
     return effects.drop("probability_without")
 
 

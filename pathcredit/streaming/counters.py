@@ -60,7 +60,8 @@ def monitor_channel_activity(
     """
     hours = warehouse.table(CHANNEL_ACTIVITY)
     set_aside, clocks = warehouse.log(SET_ASIDE), warehouse.log(DELIVERY_CLOCKS)
-    earlier = Window.orderBy("batch_no").rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy(F.col("batch_no").cast("bigint"))
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
 
     def apply(batch: DataFrame, number: int) -> None:
         if hours.has_batch(number):

@@ -53,7 +53,7 @@ ODD_TOUCHES += [
 
 ODD_BATCHES = [
     (number, *_odd_touch(_random.choice([*_UIDS, "new"]), last_hour - 72, last_hour))
-    for number, last_hour in [(-1, 1224), (4, 1260), (9, 1272)]
+    for number, last_hour in [(-(2**31), 1224), (4, 1260), (9, 1272)]
     for _ in range(25)
 ]
 ODD_BATCHES += [(4, *row) for row in _random.sample(ODD_TOUCHES, 10)]

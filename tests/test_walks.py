@@ -7,9 +7,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from pathcredit.operators import absorbing, campaign_chain, higher_order, large_chain
-from pathcredit.operators.absorbing import MAX_DENSE_STATES
-from pathcredit.operators.chain import transition_counts
+from pathcredit.operators.chain import MAX_CHAIN_EDGES, transition_counts
 from pathcredit.operators.tally import tally
+from pathcredit.operators.walks import MAX_DENSE_STATES
 from pathcredit.plans import walks
 from tests import brute_force as slow
 from tests.made_up import ODD_TOUCHES, SEVEN_USERS
@@ -25,6 +25,15 @@ both_solvers = pytest.mark.parametrize(
 )
 
 
+@pytest.fixture(params=["inverse", "sparse in shards", "joins"])
+def max_edges(request, monkeypatch):
+    """Send removals down each of their three routes."""
+    if request.param == "sparse in shards":
+        monkeypatch.setattr("pathcredit.operators.walks.MAX_DENSE_STATES", 0)
+        monkeypatch.setattr(absorbing, "SOLVED_EDGES_PER_TASK", 500)
+    return 0 if request.param == "joins" else MAX_CHAIN_EDGES
+
+
 def counts_of(spark, steps: Counter):
     return frame(spark, [(*step, count) for step, count in steps.items()], COUNTS)
 
@@ -43,9 +52,8 @@ def test_absorption_probabilities(spark, dense_states):
     assert [chance for state, chance, _ in result if state in ("dead", "end")] == [0, 0]
 
 
-@both_solvers
-def test_exact_attribution(spark, dense_states):
-    result = absorbing.exact_attribution(counts_of(spark, STEPS), dense_states=dense_states)
+def test_exact_attribution(spark, max_edges):
+    result = absorbing.exact_attribution(counts_of(spark, STEPS), max_edges=max_edges)
     effects = {channel: slow.effect(STEPS, [channel]) for channel in slow.removable(STEPS)}
     assert_same_rows(result.drop("probability_without"), slow.with_shares(effects))
 
@@ -80,10 +88,9 @@ def test_second_order_attribution(spark, odd_dir, short_legs):
     assert_same_rows(result, slow.with_shares(effects))
 
 
-@both_solvers
-def test_memory_tells_apart_what_the_first_order_mixes_up(spark, dense_states):
+def test_memory_tells_apart_what_the_first_order_mixes_up(spark, max_edges):
     rows = walk("a", "AC", converts=True) + walk("b", "BC")
-    result = higher_order.second_order_attribution(frame(spark, rows), dense_states)
+    result = higher_order.second_order_attribution(frame(spark, rows), max_edges)
     assert_same_rows(result, [("A", 1, 0.5), ("B", 0, 0), ("C", 1, 0.5)])
 
 
@@ -132,13 +139,23 @@ def test_without_conversions_effects_are_null(spark, dense_states):
         campaign_chain.campaign_removal_effects(counts, dense_states=dense_states),
         [("a", None, None), ("b", None, None)],
     )
-    assert_same_rows(
-        absorbing.exact_attribution(counts, dense_states=dense_states),
-        [("#a", 0, None, None), ("#b", 0, None, None)],
-    )
     assert tuples(absorbing.pair_removal_effects(counts)) == [("#a", "#b", None, None)]
 
 
+def test_without_conversions_shares_are_null(spark, max_edges):
+    counts = counts_of(spark, slow.count_steps([["Start", "A", "B", "Null"]]))
+    result = absorbing.exact_attribution(counts, max_edges=max_edges)
+    assert_same_rows(result, [("A", 0, None, None), ("B", 0, None, None)])
+
+
+@pytest.mark.parametrize("max_edges", ["inverse", "sparse in shards"], indirect=True)
+def test_a_robot_that_circles_for_a_long_time_spoils_no_removal(spark, max_edges):
+    steps = STEPS + slow.count_steps([["Start", *["ping", "pong"] * 50_000, "Mail", "Conversion"]])
+    result = absorbing.exact_attribution(counts_of(spark, steps), max_edges=max_edges)
+    effects = {channel: slow.effect(steps, [channel]) for channel in slow.removable(steps)}
+    assert_same_rows(result.drop("probability_without"), slow.with_shares(effects))
+
+
 @pytest.mark.parametrize(
     "job",
     [
