@@ -46,9 +46,9 @@ def survival_attribution(
     """How strongly and for how long each channel's ads work, and the conversions that they earn.
 
     ``conversions_per_ad`` is one ad's whole boost, half of which falls within ``half_life_days``;
-    both are null for a channel that no converter saw.
-    Each first conversion is shared in proportion to the boosts at its moment; the null channel
-    takes the baseline's part. Touches without a time, or with an unset clock, are left out.
+    both are null for a channel that no converter saw. Each first conversion is shared in proportion
+    to the boosts at its moment, and the null channel takes the baseline's part. Touches without a
+    time, or with an unset clock, are left out.
     """
     timed = touches.where("unix_micros(time) > 0").selectExpr(
         "uid", "channel", "conversion", f"unix_micros(time) / {DAY} AS day"
@@ -56,8 +56,11 @@ def survival_attribution(
     converters = materialize(
         timed.where("conversion = 1").groupBy("uid").agg(F.expr("min(day) AS converted"))
     )
-    users = "hll_sketch_estimate(hll_sketch_agg(xxhash64(uid), 16))"
-    opened, closed, users = timed.selectExpr("min(day)", "coalesce(max(day), 0)", users).first()
+    opened, closed, users = timed.selectExpr(
+        "min(day)",
+        "coalesce(max(day), 0)",
+        "hll_sketch_estimate(hll_sketch_agg(xxhash64(uid), 16))",
+    ).first()
     boosts = materialize(_boosts(timed, converters, closed, half_lives))
     totals = materialize(
         boosts.groupBy("channel", "name").agg(

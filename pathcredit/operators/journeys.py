@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.ordering import converts, first_touch, last_flag, last_touch, outcome_rank
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.skew import KeySplit
-from pathcredit.operators.timeline import LEG, RANGE, Timeline, dense_rank, sum_before
+from pathcredit.operators.timeline import LEG, TURN, Timeline, dense_rank, sum_before
 
 # Ids end in a random hex digit, so this sets three sixteenths of the users aside for evaluation.
 HELD_OUT = "coalesce(right(uid, 1) IN ('d', 'e', 'f'), false)"
@@ -40,7 +40,7 @@ def user_journeys(touches: DataFrame | KeySplit) -> DataFrame:
     whole, legs = Timeline(touches).scan_parts(visit_order=dense_rank("time"))
     journeys = _spell_out(whole, ["uid"])
     if legs is not None:
-        journeys = journeys.unionByName(_join_legs(_spell_out(legs, [RANGE, LEG, "uid"])))
+        journeys = journeys.unionByName(_join_legs(_spell_out(legs, [TURN, LEG, "uid"])))
     return journeys.selectExpr(
         "uid",
         f"concat_ws(' > ', '{START}', coalesce(route, ''), {end_marker('conversion = 1')}) AS path",
@@ -84,7 +84,7 @@ def _spell_out(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _join_legs(pieces: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*pieces.drop("uid").columns)))
+    in_order = F.sort_array(F.collect_list(F.struct(LEG, *pieces.drop(TURN, LEG, "uid").columns)))
     return (
         pieces.groupBy("uid")
         .agg(in_order.alias("legs"))

@@ -25,6 +25,9 @@ MAX_RESTARTS = 10
 MAX_PUSHES = 16
 MAX_BROADCAST_ROWS = 500_000
 
+# Mass that has not come home, and is too large a share of the traffic where it lies to ignore.
+_MOVES = "state != source AND mass * stake > traffic"
+
 
 class LargeChain:
     """An absorbing chain given by ``start_state``, ``end_state`` and ``total_transitions``.
@@ -102,36 +105,19 @@ class LargeChain:
             "state AS source", f"exits * value / {tolerance} AS stake"
         )
         traffic = self.states.selectExpr("state AS next", "exits AS traffic")
-        links = materialize(self._links_with(traffic))
-        outgoing = split_heavy(links, ["state"])
-        masses = join_lookup(
-            links.selectExpr("state AS source", "next AS state", "traffic", "weight AS mass"),
-            stakes,
-            ["source"],
-            "inner",
+        outgoing = split_heavy(materialize(self._links_with(traffic)), ["state"])
+        departed = outgoing.rows().selectExpr(
+            "state AS source", "next AS state", "traffic", "weight AS mass"
         )
-        moves = "state != source AND mass * stake > traffic"
-        masses = materialize(masses)
+        masses = materialize(join_lookup(departed, stakes, ["source"], "inner"))
         for _ in range(MAX_PUSHES):
-            moving = masses.where(moves).drop("traffic")
-            if moving.isEmpty():
+            if masses.where(_MOVES).isEmpty():
                 break
-            at_hubs = outgoing.listed
-            if at_hubs is None or moving.where(at_hubs).count() > MAX_BROADCAST_ROWS:
-                pushed = links.join(moving, "state")
-            else:
-                pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
-            masses = materialize(
-                pushed.withColumns({"state": F.col("next"), "mass": F.expr("mass * weight")})
-                .select(*masses.columns)
-                .unionByName(masses.where(f"NOT ({moves})"))
-                .groupBy("source", "stake", "state", "traffic")
-                .agg(F.expr("sum(mass) AS mass"))
-            )
+            masses = materialize(_push(masses, outgoing))
 
         bounds = self.states.selectExpr("state", "1d AS escape")
         bounds = bounds.union(masses.where("state = source").selectExpr("state", "1 - mass"))
-        for exact in self._exact_escapes(masses.where(moves).selectExpr("source AS state")):
+        for exact in self._exact_escapes(masses.where(_MOVES).selectExpr("source AS state")):
             bounds = bounds.union(exact)
         return bounds.groupBy("state").agg(F.expr("min(escape) AS escape"))
 
@@ -220,6 +206,31 @@ def in_batches(rows: DataFrame, column: str) -> Iterator[list]:
         remaining = rows.where(F.col(column) > batch[-1])
 
 
+def _push(masses: DataFrame, outgoing: KeySplit) -> DataFrame:
+    """Move mass one link on. Of a source that has settled, only what came home is kept."""
+    moving = masses.where(_MOVES).drop("traffic")
+    if outgoing.listed is None or moving.where(outgoing.listed).count() > MAX_BROADCAST_ROWS:
+        pushed = outgoing.rows().join(moving, "state")
+    else:
+        pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
+    arrived = pushed.withColumns({"state": F.col("next"), "mass": F.expr("mass * weight")})
+    resting = masses.where(f"state != source AND NOT ({_MOVES})")
+    unsettled = moving.select("source").distinct()
+    return (
+        arrived.select(*masses.columns)
+        .unionByName(masses.where("state = source"))
+        .unionByName(_of_sources(resting, materialize(unsettled)))
+        .groupBy("source", "stake", "state", "traffic")
+        .agg(F.expr("sum(mass) AS mass"))
+    )
+
+
+def _of_sources(masses: DataFrame, sources: DataFrame) -> DataFrame:
+    if sources.count() <= MAX_BROADCAST_ROWS:
+        return masses.join(F.broadcast(sources), "source", "left_semi")
+    return join_lookup(masses, sources, ["source"], "left_semi", nulls_match=False)
+
+
 def _per_system(numerators: np.ndarray, denominators: np.ndarray) -> Column:
     """Each row's own system's quotient, or 0 where that is undefined."""
     zeros = np.zeros_like(numerators)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.ordering import converts, outcome_rank
 from pathcredit.operators.skew import join_lookup
-from pathcredit.operators.timeline import LEG, RANGE, Timeline
+from pathcredit.operators.timeline import LEG, TURN, Timeline
 from pathcredit.sources.scratch import materialize
 
 LEGS_PER_MERGE = 32
@@ -104,7 +104,7 @@ def _channel_lists(touches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     journeys = timeline.whole.repartition("uid").groupBy("uid").agg(*listed)
     if timeline.legs is None:
         return journeys, None
-    return journeys, timeline.spread_legs().groupBy(RANGE, LEG, "uid").agg(*listed).drop(RANGE)
+    return journeys, timeline.spread_legs().groupBy(TURN, LEG, "uid").agg(*listed).drop(TURN)
 
 
 def _join_legs(legs: GroupedData) -> DataFrame:

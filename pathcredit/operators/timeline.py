@@ -18,9 +18,9 @@ from pathcredit.functions.ordering import TOUCH_ORDER
 from pathcredit.operators.skew import KeySplit, heavy_key_rows, split_heavy
 from pathcredit.sources.scratch import materialize
 
-RANGE = "_range"
 LEG = "_leg"
 POSITION = "_position"
+TURN = "_turn"
 MAX_BROADCAST_LEGS = 100_000
 
 
@@ -143,7 +143,7 @@ class Timeline:
     """Rows in ``order`` within each value of ``keys``, with ``extra`` columns riding along.
 
     ``whole`` holds the rows of light keys. ``legs`` holds the others, or is None if there are
-    none. Their ``RANGE``, ``LEG`` and ``POSITION`` ascend with the order, each finer than the last.
+    none. Their ``LEG`` and ``POSITION`` ascend with the order.
     """
 
     def __init__(
@@ -177,7 +177,7 @@ class Timeline:
         whole, legs = self.scan_parts(**columns)
         if legs is None:
             return finish(whole)
-        return finish(whole).unionByName(finish(legs.drop(RANGE, LEG, POSITION)))
+        return finish(whole).unionByName(finish(legs.drop(TURN, LEG, POSITION)))
 
     def scan_parts(self, **columns: Running) -> tuple[DataFrame, DataFrame | None]:
         """Like :meth:`scan`, but with ``whole`` and ``legs`` still apart."""
@@ -186,11 +186,11 @@ class Timeline:
         return whole, None if self.legs is None else self._scan_legs(columns)
 
     def spread_legs(self) -> DataFrame:
-        """The legs with a task for each ``RANGE``, ready for grouping by it and by ``LEG``.
+        """The legs dealt out to tasks in turn, ready for grouping by ``TURN`` and ``LEG``.
 
         Left alone, adaptive execution would merge them, since one key's rows compress so well.
         """
-        return self.legs.repartitionById(self._tasks, RANGE)
+        return self.legs.repartitionById(self._tasks, TURN)
 
     def _cut(self, rows: DataFrame, leg_rows: int) -> DataFrame:
         """Exact copies are told apart by the input partition they came from.
@@ -199,12 +199,20 @@ class Timeline:
         """
         sort_key = [*self.keys, *self.order]
         ranged = (
-            rows.withColumn(RANGE, F.spark_partition_id())
-            .repartitionByRange(self._tasks, *sort_key, RANGE)
+            rows.withColumn("_source", F.spark_partition_id())
+            .repartitionByRange(self._tasks, *sort_key, "_source")
             .sortWithinPartitions(*sort_key)
-            .withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+            .withColumn(POSITION, F.monotonically_increasing_id())
+            .drop("_source")
+        )
+        # A position holds the number of its range above the 33 bits that number the range's rows.
+        in_range = f"({POSITION} % {2**33})"
+        leg = f"{in_range} div {leg_rows}"
+        return materialize(ranged).selectExpr(
+            "*",
+            f"{POSITION} - {in_range} + {leg} AS {LEG}",
+            f"int({POSITION} div {2**33} + {leg}) AS {TURN}",
         )
-        return materialize(ranged).selectExpr("*", f"{POSITION} div {leg_rows} AS {LEG}")
 
     def _scan_legs(self, columns: dict[str, Running]) -> DataFrame:
         leg = [LEG, *self.keys]
@@ -216,7 +224,7 @@ class Timeline:
         carries = summaries.withColumns(carried).drop(*columns)
         carries = F.broadcast(carries) if self._few_legs else carries.hint("merge")
 
-        inside = Window.partitionBy(RANGE, *leg).orderBy(POSITION)
+        inside = Window.partitionBy(TURN, *leg).orderBy(POSITION)
         within = {name: run.within(inside) for name, run in columns.items()}
         combined = {
             name: run.combine(F.expr(name), F.expr(f"_{name}")) for name, run in columns.items()

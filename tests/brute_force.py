@@ -67,15 +67,17 @@ def solve(steps: Counter, removed=()) -> dict:
     """For each state: its chance of converting and its expected steps, from one plain solve."""
     states = list(dict.fromkeys(origin for origin, _ in steps if origin not in ENDS))
     number = {state: i for i, state in enumerate(states)}
-    system, rewards = np.zeros((len(states), len(states))), np.zeros((len(states), 2))
+    system, rewards = [[0] * len(states) for _ in states], [[0, 0] for _ in states]
     for (origin, target), count in steps.items():
         if origin in ENDS:
             continue
-        system[number[origin], number[origin]] += count
+        row = number[origin]
+        system[row][row] += count
         if origin not in removed:
-            rewards[number[origin]] += (count * (target == "Conversion"), count)
+            rewards[row][0] += count * (target == "Conversion")
+            rewards[row][1] += count
             if target not in ENDS:
-                system[number[origin], number[target]] -= count
+                system[row][number[target]] -= count
     return dict(zip(states, np.linalg.solve(system, rewards).tolist()))
 
 

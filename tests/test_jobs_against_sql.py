@@ -32,6 +32,7 @@ def comparisons(request, spark, odd_dir, small_dir, empty_dir):
 
     def compare(name: str, tables: str) -> None:
         session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "3")
         if tables == "odd":
             session.conf.set(HEAVY_ROWS_SETTING, "5")
         data_dir = folders[tables]

@@ -66,8 +66,9 @@ def test_with_too_many_heavy_keys_to_list_every_row_is_cut(spark, short_legs, mo
     assert_same_rows(scan(split), running_values(rows))
 
 
-def test_a_third_of_all_rows_being_copies_is_spread_over_bounded_legs(spark):
-    rows = spark.range(0, 900_000, 1, 8).selectExpr(
+@pytest.mark.parametrize("input_partitions", [1, 8])
+def test_a_third_of_all_rows_being_copies_is_spread_over_bounded_legs(spark, input_partitions):
+    rows = spark.range(0, 900_000, 1, input_partitions).selectExpr(
         "IF(id % 3 = 0, 'shared', string(id)) AS uid", "0 AS time", "'a' AS value"
     )
     cut = Timeline(rows, order=["time", "value"])
