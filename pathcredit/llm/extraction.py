@@ -42,10 +42,11 @@ SAMPLE_PAGES = 2000
 
 # Log-odds that the markup adds to the classifier's.
 _MARKUP_ODDS = {UNMARKED: 0.0, MAIN: 1.0, ARTICLE: 4.0, BOILERPLATE: -20.0}
-_OUTSIDE_THE_ARTICLE = -3.0
-# Log-odds that it costs to part adjacent siblings, and like siblings with others between them.
-_ADJACENCY, _PROXIMITY = 2.0, 0.75
+_OUTSIDE_THE_ARTICLE = -2.0
+# Log-odds that it costs to part adjacent siblings, and successive siblings of one kind.
+_ADJACENCY, _PROXIMITY = 2.0, 1.0
 _FARTHEST_KIN = 10
+_TITLE_BOOST = 3
 _PRIOR_STRENGTH = 0.05
 _CAPACITY_SCALE = 1000
 _NOTICE = re.compile(
@@ -108,13 +109,17 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 def main_text(html: str, weights: Sequence[float]) -> str:
     """The blocks of one page that the minimum cut leaves on the side of content."""
     blocks, elements = parse_page(html)
-    has_article = any(block.element.mark == ARTICLE for block in blocks)
+    top = densest = _densest_element(blocks, elements)
+    while top.parent.mark == ARTICLE:
+        top = top.parent
+    # Teasers and comments may be marked up as articles too; only that with the main text counts.
+    article = {element for element in _subtree(top, elements) if element.mark == ARTICLE}
     terminals = []
-    for block, features in zip(blocks, _features(blocks, elements)):
-        odds = math.sumprod(weights, features) + _MARKUP_ODDS[block.element.mark]
-        if has_article and block.element.mark != ARTICLE:
-            odds += _OUTSIDE_THE_ARTICLE
-        terminals.append(round(_CAPACITY_SCALE * odds))
+    for block, features in zip(blocks, _features(blocks, _subtree(densest, elements))):
+        markup = _MARKUP_ODDS[block.element.mark]
+        if block.element not in article and (article or block.element.mark == ARTICLE):
+            markup = min(markup, _OUTSIDE_THE_ARTICLE)
+        terminals.append(round(_CAPACITY_SCALE * (math.sumprod(weights, features) + markup)))
     edges = [(a, b, round(_CAPACITY_SCALE * cost)) for a, b, cost in _smoothness(blocks)]
     content = source_side(terminals, edges)
     return "\n\n".join(block.text for block, kept in zip(blocks, content) if kept)
@@ -122,20 +127,17 @@ def main_text(html: str, weights: Sequence[float]) -> str:
 
 def _examples(htmls: pa.Array) -> pa.Array:
     """For each page, the features of its self-labelled blocks with the label appended."""
-    pages = [
-        [
-            [*features, float(block.element.mark == ARTICLE)]
-            for block, features in zip(blocks, _features(blocks, elements))
-            if block.element.mark in (ARTICLE, BOILERPLATE)
-        ]
-        for blocks, elements in map(parse_page, htmls.to_pylist())
-    ]
+    pages = []
+    for blocks, elements in map(parse_page, htmls.to_pylist()):
+        densest = _subtree(_densest_element(blocks, elements), elements)
+        labelled = [block for block in blocks if block.element.mark in (ARTICLE, BOILERPLATE)]
+        labels = (float(block.element.mark == ARTICLE) for block in labelled)
+        pages.append([[*row, label] for row, label in zip(_features(labelled, densest), labels)])
     return pa.array(pages, pa.list_(pa.list_(pa.float64())))
 
 
-def _features(blocks: list[Block], elements: list[Element]) -> Iterator[list[float]]:
+def _features(blocks: list[Block], densest: set[Element]) -> Iterator[list[float]]:
     """Each block's features, in the order of ``PRIOR_WEIGHTS``."""
-    densest = _densest_subtree(blocks, elements)
     for text, link_share, element in blocks:
         yield [
             1.0,
@@ -149,19 +151,22 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[list[flo
         ]
 
 
-def _densest_subtree(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The element with the most unlinked text close below it, and all that it holds."""
+def _densest_element(blocks: list[Block], elements: list[Element]) -> Element:
+    """The element with the most unlinked text close below it."""
     density: Counter[Element] = Counter()
     for text, link_share, element in blocks:
         if element.mark != BOILERPLATE:
             parent = element.box.parent
             for holder, closeness in {parent.parent: 0.5, parent: 1.0}.items():
                 density[holder] += closeness * len(text) * (1 - link_share)
-    if not density:
-        return set()
     # The element right around the title is the article more often than a longer thread is.
-    titled = {element.parent for element in elements if element.tag == "h1"}
-    inside = {max(density, key=lambda holder: density[holder] * (3 if holder in titled else 1))}
+    for holder in {element.parent for element in elements if element.tag == "h1"}:
+        density[holder] *= _TITLE_BOOST
+    return max(density, key=density.get, default=elements[0])
+
+
+def _subtree(top: Element, elements: list[Element]) -> set[Element]:
+    inside = {top}
     for element in elements:
         if element.parent in inside:
             inside.add(element)
@@ -176,8 +181,7 @@ def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
         if number:
             steps = _tree_distance(blocks[number - 1].element.box, box)
             yield number - 1, number, _ADJACENCY / 2 ** max(steps - 2, 0)
-        sibling = last_of_kind.get((box.parent, box.tag), number)
-        if sibling < number - 1:
+        if (sibling := last_of_kind.get((box.parent, box.tag))) is not None:
             yield sibling, number, _PROXIMITY
         last_of_kind[box.parent, box.tag] = number
 
