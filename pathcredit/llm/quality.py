@@ -21,6 +21,8 @@ FEATURE_BITS = 18
 SAMPLE_ROWS = 8000
 SAMPLE_ENTRIES = 6_000_000
 RIDGE = 0.3
+# A few words say little, so a text is scored as if it had this many typical words as well.
+PRIOR_WORDS = 16
 
 # The kind of each byte: 1 for a capital, 2 for a digit, otherwise 0.
 _BYTE_KINDS = np.array([bytes([b]).isupper() + 2 * bytes([b]).isdigit() for b in range(256)])
@@ -28,26 +30,28 @@ _BYTE_KINDS = np.array([bytes([b]).isupper() + 2 * bytes([b]).isdigit() for b in
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each hashed feature, and the ascending thresholds between the grades."""
+    """A weight per hashed feature, the ascending thresholds, and the sample's median score."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    typical: float = 0.0
 
     def tails(self, texts: pa.Array) -> pa.ListArray:
         """Each text's probabilities of reaching grade 1, 2 and so on; all 0 if it is blank."""
-        rows = hashed_features(texts)
-        tails = logistic(rows.dot(self.weights)[:, None] - self.thresholds)
-        tails[np.diff(rows.bounds) == 0] = 0
+        words = Words(texts)
+        sizes, own = np.diff(words.bounds), hashed_features(words).dot(self.weights)
+        scores = (sizes * own + PRIOR_WORDS * self.typical) / (sizes + PRIOR_WORDS)
+        tails = logistic(scores[:, None] - self.thresholds)
+        tails[sizes == 0] = 0
         return lists(np.arange(len(texts) + 1) * len(self.thresholds), tails.ravel())
 
 
-def hashed_features(texts: pa.Array) -> SparseRows:
+def hashed_features(words: Words) -> SparseRows:
     """The square roots of the frequencies of words, word shapes and the marks between words.
 
     A shape is a word's length, the kinds of its first and last character, and whether it repeats
     the word before. A text without words has no features.
     """
-    words = Words(texts)
     text = owners(words.bounds)
     repeats = np.zeros(len(text), np.int64)
     repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
@@ -65,7 +69,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     keys, counts = np.unique(keys, return_counts=True)
     row, columns = np.divmod(keys, 1 << FEATURE_BITS)
     values = np.sqrt(counts / np.bincount(text)[row])
-    return SparseRows(np.searchsorted(row, np.arange(len(texts) + 1)), columns, values)
+    return SparseRows(np.searchsorted(row, np.arange(len(words.bounds))), columns, values)
 
 
 def train_quality(
@@ -107,7 +111,8 @@ def train_quality(
         pc.list_flatten(sample["values"]).to_numpy(),
     )
     grades = sample["grade"].to_numpy()
-    return QualityModel(*fit_ordinal(rows, grades, n_grades, 1 << FEATURE_BITS, ridge))
+    weights, thresholds = fit_ordinal(rows, grades, n_grades, 1 << FEATURE_BITS, ridge)
+    return QualityModel(weights, thresholds, float(np.median(rows.dot(weights))))
 
 
 def grade_documents(
@@ -146,7 +151,7 @@ def _tail(tails: Column, model: QualityModel, grade: int) -> Column:
 
 
 def _feature_lists(texts: pa.Array) -> pa.StructArray:
-    bounds, columns, values = hashed_features(texts)
+    bounds, columns, values = hashed_features(Words(texts))
     return struct_of(
         columns=lists(bounds, columns.astype(np.int32)),
         values=lists(bounds, values.astype(np.float32)),
