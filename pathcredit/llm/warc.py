@@ -257,7 +257,7 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         if not text:
             break
         if line.startswith((b" ", b"\t")) and name:
-            fields[name] += f" {text}"
+            fields[name] = f"{fields[name]} {text}".lstrip(" ")
         else:
             name, _, value = text.partition(":")
             fields[name := name.lower()] = value.lstrip(" \t")
