@@ -24,6 +24,8 @@ from pathcredit.llm.words import Words
 from tests.llm.support import AWKWARD_TEXTS, edit_distance, edited, prose, split_words
 
 SNIPPETS = [*"'stremvld aZ9!.\n\t  é中🙂", "  ", "'ll", "the", "<|endoftext|>"]
+# Characters that normalisation composes, reorders or expands.
+SNIPPETS += [*"\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u212b\u0130\u2000"]
 TEXTS = st.lists(st.lists(st.sampled_from(SNIPPETS)).map("".join) | st.text(), min_size=1)
 quickly = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
