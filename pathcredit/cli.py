@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import typing
 from collections.abc import Callable, Sequence
 
 from pathcredit import plans
@@ -41,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--reset", action="store_true", help="recreate the database")
             elif default is False:
                 command.add_argument(option, action="store_true")
+            elif default is None:
+                command.add_argument(option, type=typing.get_args(parameter.annotation)[0])
             elif isinstance(default, int | float | str):
                 note = f"default: {default}"
                 command.add_argument(option, type=type(default), default=default, help=note)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
+# The day of a missing time, which sorts before all others.
+NO_DAY = -(10**9)
 
 
 def period(time: str, micros: int) -> Column:
@@ -13,6 +15,11 @@ def period(time: str, micros: int) -> Column:
     return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {micros})) div {micros}")
 
 
+def day_number(time: str) -> Column:
+    """Number of the UTC day, or ``NO_DAY`` for a missing time."""
+    return F.coalesce(period(time, DAY).cast("int"), F.lit(NO_DAY))
+
+
 def utc_hour(time: str) -> Column:
     """First instant of the UTC clock hour."""
     return F.timestamp_micros(period(time, HOUR) * HOUR)

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from pathcredit.sources.scratch import materialize
 
+# Every task holds the whole model, so its width is checked against this setting first.
+FEATURES_SETTING = "spark.pathcredit.maxFeatures"
 MAX_FEATURES = 1_000_000
 SUMS_FETCHED = 32
 
@@ -63,9 +65,10 @@ class Examples:
         self.spark = rows.sparkSession
         self._other_columns = rows.drop("features").schema.toDDL()
         self._blocks = materialize(rows.mapInArrow(_packed, "names array<string>, block binary"))
-        found = self._blocks.selectExpr("explode(names)").distinct().take(MAX_FEATURES + 1)
-        if len(found) > MAX_FEATURES:
-            raise ValueError(f"there are more than {MAX_FEATURES} features; group channels first")
+        limit = int(self.spark.conf.get(FEATURES_SETTING, str(MAX_FEATURES)))
+        found = self._blocks.selectExpr("explode(names)").distinct().take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(f"there are more than {limit} features; raise {FEATURES_SETTING}")
         self.names = sorted(row[0] for row in found)
 
     def total(self, summands: Callable[[Batch], Sequence]) -> list[np.ndarray]:

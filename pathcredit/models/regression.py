@@ -62,7 +62,7 @@ def fit(
             step = np.linalg.solve(hessian, downhill)
         else:
             product = _hessian_product(examples, loss, weights, ridge)
-            step = _conjugate_gradients(product, downhill, curvature + 2 * ridge)
+            step = conjugate_gradients(product, downhill, curvature + 2 * ridge)
         if np.abs(step).max() < STEP_TOLERANCE:
             return weights + step
     raise ArithmeticError("the regression did not converge")
@@ -90,9 +90,10 @@ def _hessian_product(
     return product
 
 
-def _conjugate_gradients(
+def conjugate_gradients(
     product: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
+    """Solve a positive definite system, given its diagonal and its product with any vector."""
     solution = np.zeros_like(residual)
     direction = residual / diagonal
     size = initial = residual @ direction

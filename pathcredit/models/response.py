@@ -21,12 +21,19 @@ NEWTON_STEPS = 20
 
 
 def observations(spend: DataFrame, credit: DataFrame) -> DataFrame:
-    """Dollars and attributed conversions of each campaign and channel with a positive budget."""
-    funded = total_spend(spend.where("campaign_id IS NOT NULL")).where(
-        "dollar_spend > 0 AND dollar_spend < double('infinity')"
-    )
+    """Net dollars and attributed conversions of each campaign and channel.
+
+    Amounts that are not finite count as unknown. Budgets without an id are one campaign, whose
+    conversions are unknown.
+    """
+    known = F.expr("IF(abs(dollar_spend) < double('infinity'), dollar_spend, NULL)")
     earned = credit.select("campaign_id", "channel", "conversions_attributed")
-    return funded.join(earned, ["campaign_id", "channel"], "left").fillna(0.0)
+    conversions = F.expr("IF(campaign_id IS NULL, NULL, coalesce(conversions_attributed, 0))")
+    return (
+        total_spend(spend.withColumn("dollar_spend", known))
+        .join(earned, ["campaign_id", "channel"], "left")
+        .withColumn("conversions_attributed", conversions)
+    )
 
 
 def response_curves(observed: DataFrame) -> DataFrame:
@@ -44,9 +51,11 @@ def response_curves(observed: DataFrame) -> DataFrame:
             F.expr("sum(conversions_attributed * ln(dollar_spend)) AS moment"),
             F.expr("sum(pow(dollar_spend, elasticity)) AS effort"),
         )
+        .fillna(0.0)
     )
     pooled = Window.partitionBy("elasticity")
-    common_scale = (F.sum("earned").over(pooled) + PRIOR_CONVERSIONS) / F.sum("effort").over(pooled)
+    all_effort = F.greatest(F.sum("effort").over(pooled), F.lit(1.0))
+    common_scale = (F.sum("earned").over(pooled) + PRIOR_CONVERSIONS) / all_effort
     common_fit = F.expr("sum(elasticity * moment + earned * ln(common_scale))").over(pooled)
     common = F.expr("max(struct(common_fit, elasticity))").over(Window.partitionBy())["elasticity"]
     prior = f"{PRIOR_CONVERSIONS}d"
@@ -66,18 +75,40 @@ def response_curves(observed: DataFrame) -> DataFrame:
 
 
 def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
-    """Split each campaign's dollars over its funded channels so as to earn the most conversions.
+    """Split each campaign's net budget over its funded channels to earn the most conversions.
+
+    Every campaign and channel gets a row, whose ``status`` is ``planned``; or ``unfunded``, with a
+    proposal of 0, if the channel has no positive amount; or ``no_budget``, with no proposal, if
+    the campaign's net is not positive. ``spend_ratio`` is the proposal over the present amount,
+    and ``extrapolated`` warns that no campaign has tried an amount as small, or as large.
 
     At the optimum one more dollar earns the same on every channel. The logarithm of that common
     return is found for each campaign by Newton's method, inside one SQL expression.
     """
-    observed = materialize(observations(spend, credit))
-    curves = materialize(response_curves(observed))
-    channel = F.struct("channel", "dollar_spend", "conversions_attributed", "scale", "elasticity")
-    campaigns = (
-        join_lookup(observed, curves, ["channel"], "inner", nulls_match=False)
-        .groupBy("campaign_id")
-        .agg(F.expr("sum(dollar_spend) AS budget"), F.collect_list(channel).alias("channels"))
+    net = F.round(F.sum("dollar_spend").over(Window.partitionBy("campaign_id")), 2)
+    observed = materialize(observations(spend, credit).withColumn("budget", net))
+    evidence = observed.where("dollar_spend > 0 AND campaign_id IS NOT NULL")
+    tried = evidence.groupBy("channel").agg(
+        F.min("dollar_spend").alias("least"), F.max("dollar_spend").alias("most")
+    )
+    plannable = F.expr("(budget > 0 AND dollar_spend > 0) <=> true")
+    # A channel that only budgets without an id fund has no evidence, and gets the common curve.
+    unseen = observed.where(plannable).select("channel").distinct()
+    curves = response_curves(evidence.unionByName(unseen, allowMissingColumns=True))
+    curves = materialize(curves.join(tried, "channel", "left"))
+    planned = join_lookup(observed.where(plannable), curves, ["channel"], "inner")
+    others = observed.where(~plannable).selectExpr(
+        "* EXCEPT (budget)",
+        "IF(budget > 0, 0d, NULL) AS proposed_dollar_spend",
+        "IF(budget > 0, 'unfunded', 'no_budget') AS status",
+    )
+    return _split_budgets(planned).unionByName(others, allowMissingColumns=True)
+
+
+def _split_budgets(funded: DataFrame) -> DataFrame:
+    channel = F.struct(*funded.drop("campaign_id", "budget").columns)
+    campaigns = funded.groupBy("campaign_id").agg(
+        F.max("budget").alias("budget"), F.collect_list(channel).alias("channels")
     )
 
     def total(term: str) -> str:
@@ -106,5 +137,8 @@ def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
             "scale * pow(dollar_spend, elasticity) AS expected_conversions",
             "proposed_dollar_spend",
             "scale * pow(proposed_dollar_spend, elasticity) AS proposed_conversions",
+            "proposed_dollar_spend / dollar_spend AS spend_ratio",
+            "NOT (round(proposed_dollar_spend, 2) BETWEEN least AND most) <=> true AS extrapolated",
+            "'planned' AS status",
         )
     )

@@ -11,15 +11,18 @@ concave, and reduces any user's history, however long, to a few sums per channel
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.functions.clock import DAY
+from pathcredit.functions.clock import DAY, SECOND, period
+from pathcredit.functions.joins import join_on
 from pathcredit.functions.shares import share_of_total
 from pathcredit.models.examples import Batch, Examples, feature, fitted_table
-from pathcredit.models.regression import MAX_DENSE_FEATURES
+from pathcredit.models.regression import MAX_DENSE_FEATURES, conjugate_gradients
 from pathcredit.operators.journeys import AD
 from pathcredit.operators.skew import join_lookup
 from pathcredit.sources.scratch import materialize
@@ -29,6 +32,9 @@ HALF_LIFE_DAYS = (0.002, 0.012, 0.08, 0.5, 3.0, 16.0)
 # Every component starts with this fraction of a conversion, at the log's average rate per ad.
 PRIOR_CONVERSIONS = 0.01
 MAX_STEPS = 500
+TOLERANCE = 1e-4
+# A day with one touch, or with less than this share of the busiest day's, may be a wrong clock.
+LEAST_DAILY_SHARE = 0.01
 
 # Features are named "component:channel", where the component is the number of a half-life.
 _BASELINE = "baseline"
@@ -42,25 +48,28 @@ def survival_attribution(
     touches: DataFrame,
     half_lives: Sequence[float] = HALF_LIFE_DAYS,
     dense_features: int = MAX_DENSE_FEATURES,
+    window: tuple[datetime, datetime] | None = None,
 ) -> DataFrame:
     """How strongly and for how long each channel's ads work, and the conversions that they earn.
 
     ``conversions_per_ad`` is one ad's whole boost, half of which falls within ``half_life_days``;
     both are null for a channel that no converter saw. Each first conversion is shared in proportion
-    to the boosts at its moment, and the null channel takes the baseline's part. Touches without a
-    time, or with an unset clock, are left out.
+    to the boosts at its moment, and the null channel takes the baseline's part.
+
+    All users are at risk throughout the observation ``window``, by default that of
+    :func:`observed_days`. Touches outside it, or without a time, are not modelled; the null
+    channel's ``untimed_conversions`` counts the users who converted only by such a touch.
     """
-    timed = touches.where("unix_micros(time) > 0").selectExpr(
-        "uid", "channel", "conversion", f"unix_micros(time) / {DAY} AS day"
-    )
-    converters = materialize(
-        timed.where("conversion = 1").groupBy("uid").agg(F.expr("min(day) AS converted"))
-    )
-    opened, closed, users = timed.selectExpr(
-        "min(day)",
-        "coalesce(max(day), 0)",
-        "hll_sketch_estimate(hll_sketch_agg(xxhash64(uid), 16))",
-    ).first()
+    if window is None:
+        opened, closed = observed_days(touches)
+    else:
+        opened, closed = (moment.timestamp() * SECOND / DAY for moment in window)
+    dated = touches.selectExpr("uid", "channel", "conversion", f"unix_micros(time) / {DAY} AS day")
+    observed = (F.col("day") >= opened) & (F.col("day") < closed)
+    timed = dated.where(observed)
+    first = F.min(F.when(observed, F.col("day"))).alias("converted")
+    buyers = materialize(dated.where("conversion = 1").groupBy("uid").agg(first))
+    converters = buyers.where("converted IS NOT NULL")
     boosts = materialize(_boosts(timed, converters, closed, half_lives))
     totals = materialize(
         boosts.groupBy("channel", "name").agg(
@@ -74,7 +83,8 @@ def survival_attribution(
     fitted = []
     if examples.names:
         events, mean_day = converters.agg(F.count("*"), F.avg("converted")).first()
-        days_at_risk = max(users - events, 0) * (closed - opened) + events * (mean_day - opened)
+        users = timed.select("uid").distinct().count()
+        days_at_risk = (users - events) * (closed - opened) + events * (mean_day - opened)
         spent = dict(totals.where("is_feature").select("name", "spent").collect())
         prior_ads = PRIOR_CONVERSIONS * max(1.0, sum(spent.values()) / events)
         exposure = {name: total + prior_ads for name, total in spent.items()}
@@ -83,13 +93,28 @@ def survival_attribution(
         fitted = _per_channel(examples.names, weights, earned, np.array(half_lives))
 
     served = totals.select("channel", "ad_touches").distinct()
+    channels = served.join(fitted_table(touches.sparkSession, fitted, _FITTED), "channel", "full")
+    untimed = buyers.where("converted IS NULL").groupBy(F.expr("string(NULL) AS channel")).count()
     return (
-        served.join(fitted_table(touches.sparkSession, fitted, _FITTED), "channel", "full")
+        join_on(channels, untimed, ["channel"], "full")
         .withColumn("conversions_attributed", F.zeroifnull("conversions_attributed"))
         .withColumn("attribution_percent", share_of_total("conversions_attributed"))
+        .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS untimed_conversions")
     )
 
 
+def observed_days(touches: DataFrame) -> tuple[float, float]:
+    """The start of the first and the end of the last well-filled day, in days from 1970.
+
+    The first day of 1970, where unset clocks start, never counts.
+    """
+    days = touches.groupBy(period("time", DAY).alias("day")).count().where("day > 0").collect()
+    busiest = max((count for _, count in days), default=0)
+    least = min(busiest, max(2, LEAST_DAILY_SHARE * busiest))
+    filled = [day for day, count in days if count >= least]
+    return (float(min(filled)), max(filled) + 1.0) if filled else (0.0, 0.0)
+
+
 def _boosts(
     timed: DataFrame, converters: DataFrame, closed: float, half_lives: Sequence[float]
 ) -> DataFrame:
@@ -131,7 +156,7 @@ def _fit(
     """Maximise ``sum(log(X @ w)) - exposure @ w + prior * sum(log(w))``; also credit each ``w``.
 
     Primal-dual Newton steps keep the weights positive. A model too wide for its Hessian to be
-    summed takes the slower multiplicative steps of expectation maximisation instead.
+    summed takes the same steps and stops by the same rule, but finds them by conjugate gradients.
     """
     exposure = np.array([exposures[name] for name in examples.names])
     weights = np.full(len(exposure), events / exposure.sum())
@@ -140,19 +165,21 @@ def _fit(
 
         def summands(batch: Batch, weights: np.ndarray = weights) -> tuple:
             inverse = 1 / batch.times(weights)
-            return batch.column_sums(inverse), batch.gram(inverse**2) if dense else 0
+            bend = batch.gram(inverse**2) if dense else batch.column_sums(inverse**2, power=2)
+            return batch.column_sums(inverse), bend
 
         pull, curvature = examples.total(summands)
         earned = weights * pull
         imbalance = earned + PRIOR_CONVERSIONS - weights * exposure
-        if np.abs(imbalance / np.sqrt(1 + earned)).max() < (1e-4 if dense else 1e-2):
+        if np.abs(imbalance / np.sqrt(1 + earned)).max() < TOLERANCE:
             break
-        if not dense:
-            weights = (earned + PRIOR_CONVERSIONS) / exposure
-            continue
         barrier = max(PRIOR_CONVERSIONS, 0.1 * (weights * slack).mean())
-        system = curvature.reshape(len(weights), -1) + np.diag(slack / weights)
-        step = np.linalg.solve(system, pull - exposure + barrier / weights)
+        uphill, damping = pull - exposure + barrier / weights, slack / weights
+        if dense:
+            step = np.linalg.solve(curvature.reshape(len(weights), -1) + np.diag(damping), uphill)
+        else:
+            product = partial(_curvature_times, examples, weights, damping)
+            step = conjugate_gradients(product, uphill, curvature + damping)
         slack = _stay_positive(slack, (barrier - slack * step) / weights - slack)
         weights = _stay_positive(weights, step)
     else:
@@ -160,6 +187,15 @@ def _fit(
     return weights, earned
 
 
+def _curvature_times(
+    examples: Examples, weights: np.ndarray, damping: np.ndarray, vector: np.ndarray
+) -> np.ndarray:
+    def summands(batch: Batch) -> list:
+        return [batch.column_sums(batch.times(vector) / batch.times(weights) ** 2)]
+
+    return examples.total(summands)[0] + damping * vector
+
+
 def _stay_positive(values: np.ndarray, step: np.ndarray) -> np.ndarray:
     return values + step / max(1.0, (-step / values).max() / 0.99)
 

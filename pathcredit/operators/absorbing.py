@@ -15,8 +15,8 @@ from pathcredit.functions.shares import share_of_total
 from pathcredit.functions.states import CONVERSION, ENDS, LOST, MARKERS, START
 from pathcredit.operators import walks
 from pathcredit.operators.chain import (
-    MAX_CHAIN_EDGES,
     in_shards,
+    max_chain_edges,
     pack_chains,
     solve_chains,
     transition_matrix,
@@ -31,8 +31,10 @@ SOLVED_EDGES_PER_TASK = 1_000_000
 
 
 def fits_one_task(counts: DataFrame, dense_states: int) -> bool:
-    """Whether a chain has few enough states to be inverted in one piece."""
-    return counts.select("start_state").distinct().count() <= min(dense_states, MAX_DENSE_STATES)
+    """Whether a chain has few enough states and edges to be inverted in one piece."""
+    states, edges = counts.agg(F.count_distinct("start_state"), F.count("*")).first()
+    few_states = states <= min(dense_states, MAX_DENSE_STATES)
+    return few_states and edges <= max_chain_edges(counts.sparkSession)
 
 
 def absorption_probabilities(counts: DataFrame, dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -41,6 +43,11 @@ def absorption_probabilities(counts: DataFrame, dense_states: int = MAX_DENSE_ST
     if fits_one_task(counts, dense_states):
         schema = "state string, conversion_probability double, expected_steps double"
         return solve_chains(pack_chains(transition_matrix(counts)), walks.absorption, schema)
+    return absorption_by_joins(counts)
+
+
+def absorption_by_joins(counts: DataFrame) -> DataFrame:
+    """:func:`absorption_probabilities` of stored counts, with no task holding the whole chain."""
     with LargeChain(counts) as chain:
         rewards = "posexplode(array(conversions / exits, outflow / exits)) AS (system, reward)"
         values = chain.solve(chain.states.selectExpr("state", rewards), systems=2)
@@ -51,7 +58,7 @@ def absorption_probabilities(counts: DataFrame, dense_states: int = MAX_DENSE_ST
 
 
 def exact_attribution(
-    counts: DataFrame, channel: str = "start_state", max_edges: int = MAX_CHAIN_EDGES
+    counts: DataFrame, channel: str = "start_state", max_edges: int | None = None
 ) -> DataFrame:
     """Removal effects and shares with cycles followed, so that channel names play no part.
 
@@ -60,6 +67,8 @@ def exact_attribution(
     whole chain; beyond that the chain itself is spread.
     """
     counts = materialize(counts.withColumn("channel", F.expr(channel)))
+    if max_edges is None:
+        max_edges = max_chain_edges(counts.sparkSession)
     if counts.count() <= max_edges:
         return _with_shares(_packed_removals(counts, ()), ())
     return _with_shares(_large_removals(counts), ())
@@ -71,11 +80,36 @@ def exact_attribution_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def pair_removal_effects(counts: DataFrame) -> DataFrame:
-    """For two channels, the share of converting walks that enter either, and that enter both."""
-    schema = "channel_a string, channel_b string, joint_effect double, overlap double"
-    chains = pack_chains(transition_matrix(counts))
-    shards = in_shards(chains, f"states * states / {2 * PAIRS_PER_TASK}")
-    return solve_chains(shards, walks.pair_removals, schema, arguments=["shard", "shards"])
+    """For two channels, the share of converting walks that enter either, and that enter both.
+
+    One solve per channel gives the chance of getting to it from every state. A walk reaches a
+    channel either before the other or by way of it, which settles a pair without a further solve.
+    """
+    schema = "source string, goal string, hit double, reach double, worth double, baseline double"
+    chains = pack_chains(transition_matrix(counts), extra=["total_transitions"])
+    shards = in_shards(chains, f"least(states, states * states / {2 * PAIRS_PER_TASK})")
+    arguments = ["edges.total_transitions", "shard", "shards"]
+    side = "struct(hit, reach, worth)"
+    pairs = (
+        solve_chains(shards, walks.hitting_chances, schema, arguments=arguments)
+        .groupBy(
+            F.least("source", "goal").alias("channel_a"),
+            F.greatest("source", "goal").alias("channel_b"),
+        )
+        .agg(
+            F.expr(f"max(IF(goal < source, {side}, NULL)) AS a"),
+            F.expr(f"max(IF(goal > source, {side}, NULL)) AS b"),
+            F.expr("nullif(max(baseline), 0) AS baseline"),
+        )
+    )
+    first_entries = "(a.reach - b.reach * a.hit) * a.worth + (b.reach - a.reach * b.hit) * b.worth"
+    either = f"least(baseline, greatest(0, ({first_entries}) / (1 - a.hit * b.hit)))"
+    return pairs.selectExpr(
+        "channel_a",
+        "channel_b",
+        f"{either} / baseline AS joint_effect",
+        f"greatest(0, a.reach * a.worth + b.reach * b.worth - {either}) / baseline AS overlap",
+    )
 
 
 def conversion_horizon(

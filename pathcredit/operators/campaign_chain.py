@@ -1,18 +1,16 @@
-"""One Markov chain whose states are campaigns. Unlike the channels, they grow with the data."""
+"""One Markov chain whose states are campaigns.
+
+Unlike the channels they grow with the data, so the chain is solved with joins at every size.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.ordering import TOUCH_ORDER
 from pathcredit.functions.states import START, end_marker
-from pathcredit.operators.absorbing import (
-    absorption_probabilities,
-    exact_attribution_by,
-    fits_one_task,
-)
+from pathcredit.operators.absorbing import absorption_by_joins
 from pathcredit.operators.large_chain import LargeChain
 from pathcredit.operators.timeline import Timeline, is_last, last_before
-from pathcredit.operators.walks import MAX_DENSE_STATES
 from pathcredit.sources.scratch import materialize
 
 # Campaign states carry this tag, so that no id can be taken for a marker.
@@ -39,27 +37,20 @@ def campaign_transitions(touches: DataFrame) -> DataFrame:
     )
 
 
-def campaign_values(counts: DataFrame, dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def campaign_values(counts: DataFrame) -> DataFrame:
     """How likely a conversion is after each campaign, and how many steps remain."""
-    values = absorption_probabilities(counts, dense_states).where(F.col("state") != START)
+    values = absorption_by_joins(materialize(counts)).where(F.col("state") != START)
     return values.selectExpr(_CAMPAIGN_ID, "conversion_probability", "expected_steps")
 
 
-def campaign_removal_effects(
-    counts: DataFrame, tolerance: float = 0.04, dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def campaign_removal_effects(counts: DataFrame, tolerance: float = 0.04) -> DataFrame:
     """The share of conversions lost without each campaign, without one solve per campaign.
 
-    Effects are exact on a small chain, and too high by at most the fraction ``tolerance`` on a
-    large one.
+    An effect is never too low, and too high by at most the fraction ``tolerance``.
     """
-    counts = materialize(counts)
-    if fits_one_task(counts, dense_states):
-        effects = exact_attribution_by(counts, ()).withColumnRenamed("channel", "state")
-    else:
-        effects = materialize(_bounded_effects(counts, tolerance))
-        total = effects.agg(F.sum("removal_effect")).scalar()
-        effects = effects.withColumn("attribution_percent", F.try_divide("removal_effect", total))
+    effects = materialize(_bounded_effects(materialize(counts), tolerance))
+    total = effects.agg(F.sum("removal_effect")).scalar()
+    effects = effects.withColumn("attribution_percent", F.try_divide("removal_effect", total))
     return effects.selectExpr(_CAMPAIGN_ID, "removal_effect", "attribution_percent")
 
 

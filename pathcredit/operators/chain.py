@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -14,9 +14,15 @@ from pathcredit.operators.tally import TRANSITION
 # A chain is a summary whose size depends on the channels and not on the log. This many edges
 # are two thousand channels that all follow one another.
 MAX_CHAIN_EDGES = 4_000_000
+CHAIN_EDGES_SETTING = "spark.pathcredit.maxChainEdges"
 ROW_SUM_TOLERANCE = 1e-9
 
 
+def max_chain_edges(spark: SparkSession) -> int:
+    """How many edges of one chain a task is asked to hold."""
+    return int(spark.conf.get(CHAIN_EDGES_SETTING, str(MAX_CHAIN_EDGES)))
+
+
 def transition_counts(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each state follows another, steps from a state to itself included."""
     steps = tally.where(f"measure = '{TRANSITION}'").select(*by, "origin", "target", "total")
@@ -101,11 +107,12 @@ def pack_chains(matrix: DataFrame, by: Sequence[str] = (), extra: Sequence[str]
 
     The size of each chain is checked before its edges are gathered.
     """
-    message = f"'a chain has more than {MAX_CHAIN_EDGES} edges; group its channels first'"
+    limit = max_chain_edges(matrix.sparkSession)
+    message = f"'a chain has more than {limit} edges; raise {CHAIN_EDGES_SETTING}'"
     fields = ", ".join(["start_state", "end_state", "transition_probability", *extra])
     return (
         matrix.withColumn("_edges", F.count("*").over(Window.partitionBy(*by)))
-        .where(f"assert_true(_edges <= {MAX_CHAIN_EDGES}, {message}) IS NULL")
+        .where(f"assert_true(_edges <= {limit}, {message}) IS NULL")
         .groupBy(*by)
         .agg(F.expr(f"sort_array(collect_list(struct({fields})), false) AS edges"))
         .where("size(edges) > 0")

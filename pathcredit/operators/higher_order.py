@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.states import CONVERSION, LOST, START, end_marker, path_states
 from pathcredit.operators.absorbing import exact_attribution
-from pathcredit.operators.chain import MAX_CHAIN_EDGES
 from pathcredit.operators.journeys import HELD_OUT
 from pathcredit.operators.timeline import Timeline, is_last, last_before, recent
 from pathcredit.sources.scratch import materialize
@@ -42,7 +41,7 @@ def context_counts(touches: DataFrame, memory: int, extra: Sequence[str] = ()) -
     )
 
 
-def second_order_attribution(touches: DataFrame, max_edges: int = MAX_CHAIN_EDGES) -> DataFrame:
+def second_order_attribution(touches: DataFrame, max_edges: int | None = None) -> DataFrame:
     """Exact removal effects in the chain whose states are pairs of consecutive states."""
 
     def pair(earlier: str, later: str) -> str:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathcredit.functions.clock import day_number
+from pathcredit.functions.joins import join_on
 from pathcredit.functions.ordering import converts, first_touch, last_flag, last_touch, outcome_rank
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.skew import KeySplit
@@ -22,6 +24,8 @@ TRACEABLE = "uid IS NOT NULL AND time IS NOT NULL"
 # The number of touches that a row of channel_usage lists.
 JOURNEY_LENGTH = "aggregate(channels, 0L, (sum, used) -> sum + used.touches)"
 
+_ENDS = ("first_interaction", "last_interaction", "conversion")
+
 
 def touch_order(touches: DataFrame) -> DataFrame:
     """Every touch with ``visit_order``, the rank of its time among the user's distinct times."""
@@ -41,6 +45,10 @@ def user_journeys(touches: DataFrame | KeySplit) -> DataFrame:
     journeys = _spell_out(whole, ["uid"])
     if legs is not None:
         journeys = journeys.unionByName(_join_legs(_spell_out(legs, [TURN, LEG, "uid"])))
+    return _with_path(journeys)
+
+
+def _with_path(journeys: DataFrame) -> DataFrame:
     return journeys.selectExpr(
         "uid",
         f"concat_ws(' > ', '{START}', coalesce(route, ''), {end_marker('conversion = 1')}) AS path",
@@ -51,7 +59,7 @@ def user_journeys(touches: DataFrame | KeySplit) -> DataFrame:
     )
 
 
-def journey_parts(touches: DataFrame, part_touches: int = 1000) -> DataFrame:
+def journey_parts(touches: DataFrame | KeySplit, part_touches: int = 1000) -> DataFrame:
     """Each journey as numbered parts of at most ``part_touches`` touches, so that no row is large.
 
     This is the journey table for logs in which one user's path is too long for a single row. The
@@ -66,6 +74,57 @@ def journey_parts(touches: DataFrame, part_touches: int = 1000) -> DataFrame:
     return timeline.scan_and(in_parts, visit_order=dense_rank("time"), place=sum_before("1"))
 
 
+def daily_pieces(touches: DataFrame) -> DataFrame:
+    """Journeys in bounded pieces per ``day``, with ranks that start anew each day.
+
+    A piece depends on its own day alone, so a delivery leaves those of other days valid.
+    """
+    key = ["uid", "day"]
+    timeline = Timeline(touches.withColumn("day", day_number("time")), key)
+    whole, legs = timeline.scan_parts(visit_order=dense_rank("time"))
+    pieces = _spell_out(whole, key).selectExpr("*", f"0L AS {LEG}")
+    if legs is not None:
+        pieces = pieces.unionByName(_spell_out(legs, [TURN, LEG, *key]).drop(TURN))
+    return pieces.withColumnRenamed(LEG, "piece")
+
+
+def parts_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Number :func:`daily_pieces` and their ranks through, as :func:`journey_parts` does."""
+    key = ["uid", "day", "piece"]
+    in_order = "PARTITION BY uid ORDER BY day, piece"
+    closes_day = f"NOT lead(day) OVER ({in_order}) <=> day"
+    places = (
+        pieces.selectExpr(*key, "try_element_at(visiting_order, -1) AS top")
+        .selectExpr(*key, f"IF({closes_day}, top, 0) AS ranks")
+        .selectExpr(
+            *key,
+            f"count(*) OVER ({in_order}) AS part_no",
+            f"int(sum(ranks) OVER ({in_order}) - ranks) AS before",
+        )
+    )
+    return join_on(pieces, places, key, "inner").selectExpr(
+        "uid",
+        "part_no",
+        "route",
+        *_ENDS,
+        "transform(visiting_order, rank -> rank + before) AS visiting_order",
+    )
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """The rows of :func:`user_journeys` from journeys in parts."""
+    return _with_path(_join_legs(parts.withColumnRenamed("part_no", LEG)))
+
+
+def ends_of_parts(parts: DataFrame) -> DataFrame:
+    """Each user's first and last channel, last flag and number of ``touches``, from the parts."""
+    ends = (
+        F.expr(f"{pick}({name}, IF({name} IS NULL, NULL, part_no)) AS {name}")
+        for pick, name in zip(("min_by", "max_by", "max_by"), _ENDS)
+    )
+    return parts.groupBy("uid").agg(*ends, F.expr("sum(size(visiting_order)) AS touches"))
+
+
 def _spell_out(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = F.expr("sort_array(collect_list(struct(visit_order, conversion, channel)))")
     return (

@@ -57,7 +57,7 @@ class LargeChain:
                 "state", "next", "total / exits AS weight"
             )
         )
-        self._size = self.states.count()
+        self._vector_rows = 0
         self._by_next: KeySplit | None = None
 
     def __enter__(self) -> "LargeChain":
@@ -73,20 +73,24 @@ class LargeChain:
         ``rewards`` has a ``reward`` per ``state`` and ``system``, numbered from 0, which is earned
         on every stay in the state. A state without a row is switched off in that system.
 
+        With a column ``source``, a system has one set of rewards per source, any number of them.
+        They share their step sizes, and a state without a row earns 0 and is stored once reached.
+
         This solves ``value = reward + links @ value`` by BiCGSTAB (van der Vorst, 1992). Plain
         iteration would need as many steps as the longest walk, and one robot can make that
         millions. The true residual is checked before the result is accepted.
         """
-        guess = rewards.selectExpr("state", "system", "reward", "0d AS x", "reward AS r")
-        vectors = materialize(guess)
+        key = _key_of(rewards)
+        vectors = materialize(rewards.selectExpr(*key, "reward", "0d AS x", "reward AS r"))
+        self._vector_rows = vectors.count()
         for _ in range(MAX_RESTARTS):
             vectors = self._iterate(vectors, systems, tolerance / 2)
             vectors, (error, size) = self._multiply(
                 vectors, "x", systems, ("max", "abs(reward - product)"), ("max", "abs(x)")
             )
             if (error <= tolerance + ROUNDING_NOISE * size).all():
-                return vectors.selectExpr("state", "system", "x AS value")
-            vectors = vectors.selectExpr("state", "system", "reward", "x", "reward - product AS r")
+                return vectors.selectExpr(*key, "x AS value")
+            vectors = vectors.selectExpr(*key, "reward", "x", "reward - product AS r")
         raise ArithmeticError("the chain's linear system did not converge")
 
     def escape_chances(self, reach_back: DataFrame, tolerance: float) -> DataFrame:
@@ -99,13 +103,14 @@ class LargeChain:
         What resting mass could still bring back is bounded by its share of the traffic where it
         rests, so only mass above the tolerated share moves on. Few sources can hold such a share
         of one state, which keeps the work proportional to the links, even at hubs. Sources that
-        do not settle are solved exactly.
+        do not settle are solved exactly, all at once.
         """
         stakes = self.states.join(reach_back, "state").selectExpr(
             "state AS source", f"exits * value / {tolerance} AS stake"
         )
         traffic = self.states.selectExpr("state AS next", "exits AS traffic")
-        outgoing = split_heavy(materialize(self._links_with(traffic)), ["state"])
+        links = materialize(self._links_with(traffic, traffic.count()))
+        outgoing = split_heavy(links, ["state"])
         departed = outgoing.rows().selectExpr(
             "state AS source", "next AS state", "traffic", "weight AS mass"
         )
@@ -117,36 +122,32 @@ class LargeChain:
 
         bounds = self.states.selectExpr("state", "1d AS escape")
         bounds = bounds.union(masses.where("state = source").selectExpr("state", "1 - mass"))
-        for exact in self._exact_escapes(masses.where(_MOVES).selectExpr("source AS state")):
-            bounds = bounds.union(exact)
+        unsettled = masses.where(_MOVES).select("source")
+        if not unsettled.isEmpty():
+            bounds = bounds.union(self._exact_escapes(unsettled.distinct()))
         return bounds.groupBy("state").agg(F.expr("min(escape) AS escape"))
 
-    def _links_with(self, values: DataFrame, rows_per_state: int = 1) -> DataFrame:
+    def _links_with(self, values: DataFrame, rows: int) -> DataFrame:
         """Join the links to the values of their ``next`` state, shuffling them once at most."""
-        if self._size * rows_per_state <= MAX_BROADCAST_ROWS:
+        if rows <= MAX_BROADCAST_ROWS:
             return self.links.join(F.broadcast(values), "next")
         if self._by_next is None:
             split = split_heavy(self.links, ["next"])
             self._by_next = replace(split, light=split.light.repartition("next").persist())
         return self._by_next.join(values, "inner", nulls_match=False).rows()
 
-    def _exact_escapes(self, states: DataFrame) -> list[DataFrame]:
+    def _exact_escapes(self, sources: DataFrame) -> DataFrame:
         """A walk that starts in a state stays there 1 / escape times."""
-        results = []
-        for batch in in_batches(states, "state"):
-            rewards = self.states.select("state", F.posexplode(F.lit(batch)).alias("system", "own"))
-            rewards = rewards.selectExpr("state", "system", "double(state = own) AS reward")
-            stays = self.solve(rewards, len(batch))
-            own = stays.where(F.col("state") == F.lit(batch)[F.col("system")])
-            results.append(own.selectExpr("state", "1 / value AS escape"))
-        return results
+        rewards = sources.selectExpr("source AS state", "0 AS system", "source", "1d AS reward")
+        stays = self.solve(rewards, systems=1).where("state = source")
+        return stays.selectExpr("state", "1 / value AS escape")
 
     def _iterate(self, vectors: DataFrame, systems: int, tolerance: float) -> DataFrame:
         """Improve ``x`` until its residual ``r`` is small. Systems that are done stand still."""
-        shadow = "0.5d + pmod(xxhash64(state), 1024) / 1024"
-        vectors = vectors.selectExpr("*", f"{shadow} AS shadow", "r AS p")
+        shadow = f"(0.5d + pmod(xxhash64({', '.join(_key_of(vectors))}), 1024) / 1024)"
+        vectors = vectors.selectExpr("*", "r AS p")
         x, r, p, v, product = map(F.col, ("x", "r", "p", "v", "product"))
-        dot_products = ("shadow * r", "shadow * product", "r * product", "product * product")
+        dot_products = (f"{shadow} * r", f"{shadow} * product", "r * product", "product * product")
         sums = [("sum", term) for term in dot_products]
         for _ in range(MAX_ITERATIONS):
             vectors, (error, rho, shadow_v, _, _) = self._multiply(
@@ -179,23 +180,25 @@ class LargeChain:
         The same job takes each of the ``(function, term)`` aggregates for each system.
         """
         vectors = vectors.withColumn("product", F.expr(column))
-        ahead = vectors.selectExpr("state AS next", "system", "product AS ahead")
-        pulled = self._links_with(ahead, systems)
+        key = _key_of(vectors)
+        ahead = vectors.selectExpr("state AS next", *key[1:], "product AS ahead")
+        pulled = self._links_with(ahead, self._vector_rows)
         terms = vectors.unionByName(
-            pulled.selectExpr("state", "system", "-weight * ahead AS product"),
-            allowMissingColumns=True,
+            pulled.selectExpr(*key, "-weight * ahead AS product"), allowMissingColumns=True
         )
-        summed = terms.groupBy("state", "system").agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in vectors.columns[2:])
+        summed = terms.groupBy(*key).agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in vectors.columns[len(key) :])
         )
+        summed = summed.fillna(0.0) if "source" in key else summed.where("reward IS NOT NULL")
         totals = Observation()
         wanted = [
             F.expr(f"{function}(IF(system = {system}, {term}, 0))").alias(f"{place} {system}")
             for place, (function, term) in enumerate(aggregates)
             for system in range(systems)
         ]
-        stored = materialize(summed.where("reward IS NOT NULL").observe(totals, *wanted))
-        return stored, np.array(list(totals.get.values())).reshape(len(aggregates), systems)
+        stored = materialize(summed.observe(totals, F.count("*").alias("rows"), *wanted))
+        self._vector_rows, *values = totals.get.values()
+        return stored, np.array([value or 0.0 for value in values]).reshape(-1, systems)
 
 
 def in_batches(rows: DataFrame, column: str) -> Iterator[list]:
@@ -206,13 +209,19 @@ def in_batches(rows: DataFrame, column: str) -> Iterator[list]:
         remaining = rows.where(F.col(column) > batch[-1])
 
 
+def _key_of(vectors: DataFrame) -> list[str]:
+    return [name for name in ("state", "system", "source") if name in vectors.columns]
+
+
 def _push(masses: DataFrame, outgoing: KeySplit) -> DataFrame:
-    """Move mass one link on. Of a source that has settled, only what came home is kept."""
+    """Move mass one link on. Of a source that has settled, only what came home is kept.
+
+    Hubs get their mass by broadcast while it is small, and are salted otherwise.
+    """
     moving = masses.where(_MOVES).drop("traffic")
-    if outgoing.listed is None or moving.where(outgoing.listed).count() > MAX_BROADCAST_ROWS:
-        pushed = outgoing.rows().join(moving, "state")
-    else:
-        pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
+    if outgoing.listed is not None and moving.where(outgoing.listed).count() > MAX_BROADCAST_ROWS:
+        outgoing = replace(outgoing, listed=None)
+    pushed = outgoing.join(moving, "inner", nulls_match=False).rows()
     arrived = pushed.withColumns({"state": F.col("next"), "mass": F.expr("mass * weight")})
     resting = masses.where(f"state != source AND NOT ({_MOVES})")
     unsettled = moving.select("source").distinct()

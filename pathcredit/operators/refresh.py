@@ -3,49 +3,180 @@
 Every step records its delivery, so a run that was stopped anywhere can simply be started again.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.operators.attribution import ATTRIBUTION_KEY, heuristic_attribution
-from pathcredit.operators.journeys import user_journeys
-from pathcredit.operators.skew import split_heavy
+from pathcredit.functions.clock import day_number
+from pathcredit.functions.joins import join_on
+from pathcredit.functions.ordering import TOUCH_ORDER
+from pathcredit.operators import journeys, skew
+from pathcredit.operators.attribution import (
+    ATTRIBUTION_KEY,
+    heuristic_attribution,
+    shares_of_stored,
+)
+from pathcredit.operators.running_tally import RunningTally
+from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
 
 TOUCH_LOG = "touch_log"
 JOURNEYS = "gold_user_journey"
+JOURNEY_PARTS = "gold_journey_parts"
 ATTRIBUTION = "gold_attribution"
 
+_COLUMNS = ("uid", *TOUCH_ORDER)
+
 
 class JourneyStore:
-    """The touch log, the journey table and the attribution table of one warehouse."""
+    """The touch log, the journey table and the attribution table of one warehouse.
+
+    A delivery scans the log once, for the history of its own users. Heavy users' journeys are
+    also kept day by day, and only the days that a delivery touches are sorted again. With
+    ``in_parts`` the journey table has the bounded rows of ``journey_parts``.
+    """
 
-    def __init__(self, warehouse: Warehouse, feed: str | None = None):
+    def __init__(self, warehouse: Warehouse, feed: str | None = None, in_parts: bool = False):
+        name = JOURNEY_PARTS if in_parts else JOURNEYS
         self.log = warehouse.log(TOUCH_LOG, feed)
-        self.journeys = warehouse.table(JOURNEYS, feed=feed)
+        self.journeys = warehouse.table(name, feed=feed)
         self.attribution = warehouse.table(ATTRIBUTION, feed=feed)
+        self.days = warehouse.table(f"{name}_days", feed=feed)
+        self._in_parts = in_parts
 
-    def start(self, touches: DataFrame) -> "JourneyStore":
+    def start(self, touches: DataFrame) -> Self:
         """Store the opening log and its journeys, unless they are there already."""
         self.log.append(touches)
+        log = self.log.read().select(*_COLUMNS)
+        if not self.days.exists():
+            heavy = log.where(skew.is_among("uid", skew.heaviest_values(log, "uid")))
+            self.days.create(journeys.daily_pieces(materialize(heavy)))
         if not self.journeys.exists():
-            self.journeys.create(user_journeys(self.log.read()))
+            self.journeys.create(self._spell_out(log, self._heavy_users(), self.days.read()))
         return self
 
     def deliver(self, touches: DataFrame, batch_no: int) -> None:
         """Append a delivery to the log, and rebuild and merge the journeys of its users only."""
-        if self.journeys.has_batch(batch_no):
-            return
-        delivery = self.log.append(touches.drop("batch_no"), batch_no)
-        log = self.log.read()
-        users = log.where(f"delivery = {delivery}").select("uid").distinct()
-        rebuilt = user_journeys(split_heavy(log, ["uid"]).join(users, "left_semi"))
-        self.journeys.merge(rebuilt, ["uid"], batch_no, scope=users)
+        if not self.journeys.has_batch(batch_no):
+            is_new = F.col("delivery") == self.log.append(touches.drop("batch_no"), batch_no)
+            log = self.log.read()
+            self._rebuild(log.where(is_new), log.where(~is_new), batch_no, withdrawn=False)
+
+    def withdraw(self, batch_no: int) -> DataFrame:
+        """Take a delivery out of the log, rebuild or delete its users' journeys, and return it."""
+        rows = self.log.withdraw(batch_no)
+        if not self.journeys.has_batch(batch_no, withdrawn=True):
+            self._rebuild(rows, self.log.read(), batch_no, withdrawn=True)
+        return rows
 
     def refresh_shares(self, batch_no: int | None = None) -> DataFrame:
         """Merge the first-touch and last-touch shares of the stored journeys, deleting nothing."""
-        shares = heuristic_attribution(self.journeys.read())
+        stored = self.journeys.read()
+        shares = heuristic_attribution(journeys.ends_of_parts(stored) if self._in_parts else stored)
         return self.attribution.merge(shares, ATTRIBUTION_KEY, batch_no)
 
+    def _rebuild(self, rows: DataFrame, others: DataFrame, batch_no: int, withdrawn: bool) -> None:
+        """Redo the journeys of the users in ``rows``, which have joined or left the ``others``."""
+        heavy = self._heavy_users()
+        affected = _history_of(rows, others, skew.is_among("uid", heavy))
+        affected = materialize(affected if withdrawn else affected.union(rows.select(*_COLUMNS)))
+        heavy = list(dict.fromkeys(heavy + skew.heaviest_values(affected, "uid")))
+        del heavy[skew.MAX_LISTED_KEYS :]
+
+        users, pieces = rows.select("uid").distinct(), None
+        if heavy:
+            is_heavy = skew.is_among("uid", heavy)
+            days = rows.where(is_heavy).select("uid", day_number("time").alias("day")).distinct()
+            redone = journeys.daily_pieces(affected.where(is_heavy))
+            pieces = self.days.merge(redone, ["uid", "day"], batch_no, days, withdrawn)
+            pieces = join_on(pieces, F.broadcast(users.where(is_heavy)), ["uid"], "left_semi")
+        rebuilt = self._spell_out(affected, heavy, pieces)
+        self.journeys.merge(rebuilt, ["uid"], batch_no, users, withdrawn)
+
+    def _heavy_users(self) -> list[str | None]:
+        """The users that are kept by day, of which there are never more than a filter may list."""
+        if self.days.is_empty():
+            return []
+        return [row.uid for row in self.days.read().select("uid").distinct().collect()]
+
+    def _spell_out(
+        self, touches: DataFrame, heavy: list[str | None], pieces: DataFrame | None
+    ) -> DataFrame:
+        """Rows for the journey table: the heavy users' from their pieces, others' from touches."""
+        others = touches.where(~skew.is_among("uid", heavy))
+        if len(heavy) < skew.MAX_LISTED_KEYS:
+            others = skew.KeySplit(["uid"], others)
+        rows = journeys.journey_parts(others) if self._in_parts else journeys.user_journeys(others)
+        if not heavy:
+            return rows
+        parts = journeys.parts_of_pieces(pieces)
+        return rows.unionByName(parts if self._in_parts else journeys.join_parts(parts))
+
+
+class ModelStore(JourneyStore):
+    """A store of journeys in parts that also keeps the shares of all three models current."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, in_parts=True)
+        self.tally = RunningTally(warehouse, TOUCH_LOG)
+        # A feed of its own, since a delivery may have been merged for two models only before.
+        self.attribution = warehouse.table(ATTRIBUTION, feed="all models")
+
+    def start(self, touches: DataFrame) -> Self:
+        """Store the opening log, its journeys and its shares, unless they are there already."""
+        super().start(touches)
+        self.tally.start(self.log.read().where(F.col("delivery") == self.log.append(touches)))
+        self.attribution.create(self.current_shares())
+        return self
+
+    def deliver(self, touches: DataFrame, batch_no: int) -> None:
+        """Merge a delivery into the journeys, and then into the shares, deleting nothing."""
+        super().deliver(touches, batch_no)
+        number, log = self.log.append(touches, batch_no), self.log.read()
+        delivered, earlier = log.where(log.delivery == number), log.where(log.delivery < number)
+        self.tally.add(delivered, earlier, batch_no)
+        self.attribution.merge(self.current_shares(), ATTRIBUTION_KEY, batch_no)
+
+    def withdraw(self, batch_no: int) -> DataFrame:
+        """Leave the log, the journeys and the shares as if a delivery had never come."""
+        rows = super().withdraw(batch_no)
+        self.tally.withdraw(rows, self.log.read(), batch_no)
+        self.attribution.replace(self.current_shares(), batch_no, withdrawn=True)
+        return rows
+
+    def current_shares(self) -> DataFrame:
+        """The three models on the log as it stands, without keys that only earlier merges had."""
+        return shares_of_stored(self.tally.table.read())
+
+
+def withdrawal_report(withdrawn: DataFrame, parts: DataFrame) -> DataFrame:
+    """What became of each user of a withdrawn delivery, going by the repaired journey parts."""
+    users = withdrawn.groupBy("uid").agg(F.count("*").alias("removed_touches"))
+    return join_on(users, journeys.ends_of_parts(parts), ["uid"], "left").selectExpr(
+        "uid",
+        "IF(touches IS NULL, 'deleted', 'rebuilt') AS action",
+        "removed_touches",
+        "coalesce(touches, 0) AS remaining_touches",
+        "first_interaction",
+        "last_interaction",
+        "conversion",
+    )
+
+
+def _history_of(rows: DataFrame, log: DataFrame, is_heavy: Column) -> DataFrame:
+    """In one scan, the log's touches of the users in ``rows``; of heavy ones, on their days only.
+
+    Heavy users' touches are salted, and each of their days is asked for under every salt.
+    """
+    day = F.when(is_heavy, day_number("time")).alias("day")
+    salts = F.when(is_heavy, skew.SALTS).otherwise(1)
+    wanted = rows.select("uid", day).distinct()
+    wanted = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.hash(*TOUCH_ORDER, F.spark_partition_id()), salts).alias("salt")
+    found = join_on(log.select(*_COLUMNS, day, salt), wanted, wanted.columns, "left_semi")
+    return found.select(*_COLUMNS)
+
 
 def describe_files(journeys: DataFrame) -> DataFrame:
     """The range of uids and the number of journeys in each data file of a stored table."""

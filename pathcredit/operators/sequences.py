@@ -137,7 +137,16 @@ def _ranked(counts: DataFrame, top: int) -> DataFrame:
 
 
 def _condense_legs(legs: DataFrame, max_length: int) -> DataFrame:
-    """Condense each leg, then merge neighbours and condense again until each user has one."""
+    """Condense each leg, then merge neighbours and condense again until each user has one.
+
+    Only converting journeys reach Python, with runs of one channel already cut to ``max_length``.
+    """
+    legs = materialize(legs)
+    outcomes = legs.groupBy("uid").agg(converts(F.max("outcome")).alias("converted"))
+    one_run = f"size(array_distinct(slice(channels, i - {max_length - 1}, {max_length + 1}))) = 1"
+    shortened = F.expr(f"filter(channels, (channel, i) -> i < {max_length} OR NOT ({one_run}))")
+    legs = join_lookup(legs, outcomes.where("converted"), ["uid"], "left_semi")
+    legs = legs.withColumn("channels", shortened)
 
     @F.arrow_udf("array<string>")
     def condensed(lists: pa.Array) -> pa.Array:

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.joins import join_on
+from pathcredit.sources.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.pathcredit.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
 # A key at the limit is sampled about this often, so one twice as large is all but never missed.
 SAMPLED_AT_LIMIT = 100
-# Only the heaviest keys are listed. If even those left out exceed the limit this many times
-# over, the list is given up and every row takes the heavy route.
+# Heavy keys are named in a filter while they are few, and else broadcast as a table. If they are
+# too many even for that, every row takes the heavy route.
 MAX_LISTED_KEYS = 4096
-MAX_OVERSIZE = 100
+MAX_BROADCAST_KEYS = 1_000_000
+SALTS = 256
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -48,17 +50,25 @@ class KeySplit:
         """Join a table that has one row, or a fixed few, per key. ``how`` is inner or a left join.
 
         The rows of listed keys are not shuffled at all: their few partners are broadcast to them.
+        Heavy keys that are too many to list are salted, and their partners copied to each salt.
         """
 
-        def matched(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        def matched(rows: DataFrame, partners: DataFrame, how: str, *further: str) -> DataFrame:
             if nulls_match:
-                return join_on(rows, partners, self.keys, how)
-            return rows.join(partners, list(self.keys), how)
-
-        if self.listed is None:
-            return self.transform(lambda rows: matched(rows, lookup))
-        few = F.broadcast(lookup.where(self.listed))
-        return replace(self, light=matched(self.light, lookup), heavy=matched(self.heavy, few))
+                return join_on(rows, partners, [*self.keys, *further], how)
+            return rows.join(partners, [*self.keys, *further], how)
+
+        if self.heavy is None:
+            heavy = None
+        elif self.listed is not None:
+            heavy = matched(self.heavy, F.broadcast(lookup.where(self.listed)), how)
+        else:
+            # Stored, so that both of its readers see the same salts.
+            salt = F.monotonically_increasing_id() % SALTS
+            salted = materialize(self.heavy.withColumn("_salt", salt))
+            copies = matched(lookup, salted.select(*self.keys, "_salt").distinct(), "inner")
+            heavy = matched(salted, copies, how, "_salt").drop("_salt")
+        return replace(self, light=matched(self.light, lookup, how), heavy=heavy)
 
     def rows(self) -> DataFrame:
         """Both parts together again."""
@@ -67,19 +77,51 @@ class KeySplit:
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Divide ``rows`` by the weight of their key. Runs one job that scans the key columns."""
-    fraction = min(1.0, SAMPLED_AT_LIMIT / heavy_key_rows(rows.sparkSession))
-    limit = heavy_key_rows(rows.sparkSession) * fraction
-    fingerprint = F.xxhash64(*keys)
-    sample = rows.sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
-    sizes = sample.groupBy("fingerprint").count().where(f"count > {limit}")
-    heaviest = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
+    sizes = _heavy_key_sizes(rows, keys)
+    heaviest = sizes.orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 1)
     if not heaviest:
         return KeySplit(keys, rows)
-    if len(heaviest) == MAX_LISTED_KEYS and heaviest[-1]["count"] > MAX_OVERSIZE * limit:
-        return KeySplit(keys, rows.where("false"), rows, int(sample.count() / fraction))
-    listed = fingerprint.isin([key["fingerprint"] for key in heaviest])
-    heavy_rows = int(sum(key["count"] for key in heaviest) / fraction)
-    return KeySplit(keys, rows.where(~listed), rows.where(listed), heavy_rows, listed)
+    if len(heaviest) <= MAX_LISTED_KEYS:
+        listed = F.xxhash64(*keys).isin([key.fingerprint for key in heaviest])
+        if dict(rows.dtypes)[keys[0]] == "string":
+            # Unlike a hash, the values themselves reach the Parquet reader.
+            by_value = is_among(keys[0], [key.leading for key in heaviest])
+            listed = by_value if len(keys) == 1 else by_value & listed
+        heavy_rows = sum(key.size for key in heaviest)
+        return KeySplit(keys, rows.where(~listed), rows.where(listed), heavy_rows, listed)
+
+    sizes = materialize(sizes.drop("leading"))
+    count, heavy_rows = sizes.agg(F.count("*"), F.sum("size")).first()
+    if count > MAX_BROADCAST_KEYS:
+        return KeySplit(keys, rows.where("false"), rows, rows.count())
+    table = F.broadcast(sizes.selectExpr("fingerprint AS _heavy"))
+    is_heavy = F.xxhash64(*keys) == F.col("_heavy")
+    light, heavy = (rows.join(table, is_heavy, how) for how in ("left_anti", "left_semi"))
+    return KeySplit(keys, light, heavy, heavy_rows)
+
+
+def heaviest_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The heavy values of a text column, heaviest first, as many as a filter may list."""
+    sizes = _heavy_key_sizes(rows, [column]).orderBy(F.desc("size"))
+    return [key.leading for key in sizes.take(MAX_LISTED_KEYS)]
+
+
+def is_among(column: str, values: Sequence[str | None]) -> Column:
+    """Whether a text column has one of the values, of which null may be one. Never null."""
+    named = F.col(column).isin(sorted({value for value in values if value is not None}))
+    return F.isnull(column) | named if None in values else F.isnotnull(column) & named
+
+
+def _heavy_key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each heavy key's ``fingerprint``, ``leading`` column and estimated ``size``."""
+    limit = heavy_key_rows(rows.sparkSession)
+    fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
+    return (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("fingerprint"), F.col(keys[0]).alias("leading"))
+        .agg(F.expr(f"bigint(count(*) / {fraction!r}d) AS size"))
+        .where(f"size > {limit}")
+    )
 
 
 def join_lookup(

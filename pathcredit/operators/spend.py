@@ -61,10 +61,13 @@ def attributed_conversions(attribution: DataFrame, journeys: DataFrame) -> DataF
     return attribution.withColumn("conversions_attributed", conversions)
 
 
-def cost_per_acquisition(spend: DataFrame, credit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cost_per_acquisition(
+    spend: DataFrame, credit: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """Each budget row's dollars per conversion that its channel earned under each model.
 
-    ``by`` names further columns on which the two sides must agree, such as ``campaign_id``.
+    ``by`` names further columns on which the two sides must agree, such as ``campaign_id``, and
+    ``carry`` further columns of ``spend`` to return.
     """
     return _with_credit(spend, credit, by, "inner").selectExpr(
         "campaign_id",
@@ -73,6 +76,7 @@ def cost_per_acquisition(spend: DataFrame, credit: DataFrame, by: Sequence[str]
         "attribution_model",
         "conversions_attributed",
         "round(try_divide(dollar_spend, conversions_attributed), 2) AS cpa_in_dollars",
+        *carry,
     )
 
 

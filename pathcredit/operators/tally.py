@@ -10,12 +10,13 @@ Its size depends on the number of channels only, and tallies of different users
 the weekly backfill and the bootstrap all build on that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.functions.clock import utc_week
+from pathcredit.functions.clock import day_number, utc_week
+from pathcredit.functions.ordering import first_touch, last_touch
 from pathcredit.functions.states import START, end_marker, path_states, path_steps
 from pathcredit.operators.skew import KeySplit, split_heavy
 from pathcredit.operators.timeline import (
@@ -105,6 +106,19 @@ def tally_change(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
     return both.selectExpr(*TALLY_KEY, "IF(after, total, -total) AS total")
 
 
+def day_borders(touches: DataFrame) -> DataFrame:
+    """For each user and ``day``, the three touches at most that other days can depend on.
+
+    They are the first and the last with a channel, and the last with a flag. Where a delivery
+    leaves a day alone, they can stand in for it in :func:`tally_change`.
+    """
+    touch = "struct(time, conversion, channel)"
+    last_flagged = F.expr(f"max(struct(conversion IS NOT NULL, {touch} AS touch)).touch")
+    borders = F.array_distinct(F.array_compact(F.array(first_touch(), last_touch(), last_flagged)))
+    days = touches.groupBy("uid", day_number("time").alias("day")).agg(borders.alias("borders"))
+    return days.select("uid", "day", F.inline("borders"))
+
+
 def weekly_tallies(touches: DataFrame) -> DataFrame:
     """For each ``week_start`` with a touch, the tally of all timed touches up to that week's end.
 
@@ -135,24 +149,44 @@ def weekly_tallies(touches: DataFrame) -> DataFrame:
 
 def state_transitions(touches: DataFrame) -> DataFrame:
     """Every step of every journey, numbered from 1, without ever building a whole path."""
-    steps = Timeline(touches).scan(
-        previous=last_before("channel"),
-        flag=last_before("conversion"),
-        taken=sum_before("array_size(split(channel, '>'))"),
-        closes=is_last(),
-    )
+    listed = "uid", "step", "concat(origin, ' > ', target) AS transition", "1 AS cnt"
+    return _numbered_steps(touches, lambda steps: steps.selectExpr(*listed))
+
+
+def path_parts(touches: DataFrame, part_steps: int = 1000) -> DataFrame:
+    """Every journey's states as numbered pieces of ``path`` text of at most ``part_steps`` steps.
+
+    A piece starts with the state that the one before it ends in, so no step falls between two.
+    """
+
+    def spelled(steps: DataFrame) -> DataFrame:
+        part = F.expr(f"(step - 1) div {part_steps} + 1 AS part_no")
+        in_order = F.expr("sort_array(collect_list(struct(step, origin, target))) AS steps")
+        path = "concat_ws(' > ', steps[0].origin, steps.target) AS path"
+        return steps.groupBy("uid", part).agg(in_order).selectExpr("uid", "part_no", path)
+
+    return _numbered_steps(touches, spelled)
+
+
+def _numbered_steps(touches: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``finish`` makes of the rows (``uid``, ``step``, ``origin``, ``target``)."""
     no_channel = f"IF({_LATEST} IS NULL, '>', '')"
     ending = f"IF(closes, concat({no_channel}, {end_marker(_CONVERTED)}), NULL)"
     piece = f"concat_ws('>', {_ARRIVAL}, {ending})"
-    return (
-        steps.selectExpr("uid", "taken", f"{path_states(piece)} AS states")
-        .selectExpr("*", "posexplode(slice(states, 2, size(states))) AS (offset, target)")
-        .selectExpr(
-            "uid",
-            "int(taken + offset + 1) AS step",
-            "concat(states[offset], ' > ', target) AS transition",
-            "1 AS cnt",
+
+    def in_steps(rows: DataFrame) -> DataFrame:
+        return finish(
+            rows.selectExpr("uid", "taken", f"{path_states(piece)} AS states")
+            .selectExpr("*", "posexplode(slice(states, 2, size(states))) AS (offset, target)")
+            .selectExpr("uid", "taken + offset + 1 AS step", "states[offset] AS origin", "target")
         )
+
+    return Timeline(touches).scan_and(
+        in_steps,
+        previous=last_before("channel"),
+        flag=last_before("conversion"),
+        taken=sum_before("array_size(split(channel, '>'))"),
+        closes=is_last(),
     )
 
 

@@ -43,8 +43,6 @@ class _Inverted(_Walks):
     def __init__(self, *edges: np.ndarray):
         super().__init__(*edges)
         size = len(self.states)
-        if size > MAX_DENSE_STATES:
-            raise ValueError(f"a chain has {size} states; group its channels first")
         moves = np.zeros((size, size + 2))
         moves[self.origins, self.targets] = self.chances
         self.visits = np.linalg.inv(np.eye(size) - moves[:, :size])
@@ -54,6 +52,10 @@ class _Inverted(_Walks):
             hopeful = reached
         self.worth = np.where(hopeful, np.clip(self.visits @ moves[:, size], 0, 1), 0.0)
 
+    def collected(self, rewards: np.ndarray) -> np.ndarray:
+        """What a walk from each state collects if every stay in a state earns its reward."""
+        return self.visits @ rewards
+
     def chance_without(self, states: Sequence[str]) -> float:
         """The chance that a walk from Start converts and never enters one of these states."""
         chosen = self.numbers(states)
@@ -76,12 +78,16 @@ class _Sparse(_Walks):
         """The chance that a walk from Start converts and never enters one of these states."""
         allowed = np.ones(len(self.states))
         allowed[self.numbers(states)] = 0
-        chance, tried = 0.0, []
-        residual = allowed * self.step_back(0 * allowed, (1, 0))
+        converts_now = allowed * self.step_back(0 * allowed, (1, 0))
+        return float(self.collected(converts_now, allowed)[self.start])
+
+    def collected(self, rewards: np.ndarray, allowed: np.ndarray | int = 1) -> np.ndarray:
+        """What a walk from each state collects until it leaves the ``allowed`` states."""
+        values, residual, tried = np.zeros(len(rewards)), rewards, []
         for _ in range(MAX_ITERATIONS):
             if np.abs(residual).max() <= TOLERANCE:
-                return chance
-            direction = residual[self.start]
+                return values
+            direction = residual.copy()
             effect = residual - allowed * self.step_back(residual, (0, 0))
             for earlier_direction, earlier_effect in tried:
                 overlap = (self.traffic * effect) @ earlier_effect
@@ -90,10 +96,15 @@ class _Sparse(_Walks):
             length = np.sqrt((self.traffic * effect) @ effect)
             tried = [*tried[-DIRECTIONS_KEPT:], (direction / length, effect / length)]
             step = (self.traffic * residual) @ effect / length**2
-            chance, residual = chance + float(step * direction), residual - step * effect
+            values, residual = values + step * direction, residual - step * effect
         raise ArithmeticError("the chain's linear system did not converge")
 
 
+def _solver(*edges: np.ndarray, counts: np.ndarray) -> _Inverted | _Sparse:
+    small = len(set(edges[0])) <= MAX_DENSE_STATES
+    return _Inverted(*edges) if small else _Sparse(*edges, counts=counts)
+
+
 def absorption(*edges: np.ndarray) -> list[tuple]:
     """Each state with its chance of converting and its expected steps."""
     walks = _Inverted(*edges)
@@ -111,8 +122,7 @@ def removals(
 ) -> list[tuple]:
     """Each channel with the chance of converting in the full chain and without its states."""
     owners = dict(zip(origins, channels))
-    edges = origins, targets, chances
-    walks = _Inverted(*edges) if len(owners) <= MAX_DENSE_STATES else _Sparse(*edges, counts=counts)
+    walks = _solver(origins, targets, chances, counts=counts)
     owned: dict[str, list[str]] = {}
     for state, channel in owners.items():
         if channel not in MARKERS:
@@ -122,23 +132,30 @@ def removals(
     return [(channel, baseline, walks.chance_without(owned[channel])) for channel in mine]
 
 
-def pair_removals(
-    origins: np.ndarray, targets: np.ndarray, chances: np.ndarray, shard: int, shards: int
+def hitting_chances(
+    origins: np.ndarray,
+    targets: np.ndarray,
+    chances: np.ndarray,
+    counts: np.ndarray,
+    shard: int,
+    shards: int,
 ) -> list[tuple]:
-    """Each pair of channels with their joint effect and their overlap."""
-    walks = _Inverted(origins, targets, chances)
-    baseline = walks.chance_without([])
-    channels = [state for state in walks.states if state != START]
-    pairs = [(a, b) for a in channels[shard::shards] for b in channels if a < b]
-    if baseline == 0:
-        return [(*pair, None, None) for pair in pairs]
-
-    def effect(*states: str) -> float:
-        return min(1.0, max(0.0, 1 - walks.chance_without(states) / baseline))
+    """Each ordered pair of channels with the chance of ever getting from the first to the second.
 
-    single = {channel: effect(channel) for channel in channels}
-    joint = ((a, b, effect(a, b)) for a, b in pairs)
-    return [(a, b, both, max(0.0, single[a] + single[b] - both)) for a, b, both in joint]
+    Then follow the second's chance of being reached from Start, its chance of converting, and
+    that of Start.
+    """
+    walks = _solver(origins, targets, chances, counts=counts)
+    numbers = np.arange(len(walks.states))
+    worth = walks.collected(walks.step_back(0 * numbers, (1, 0))).tolist()
+    channels = [(state, at) for at, state in enumerate(walks.states) if state != START]
+    rows = []
+    for goal, at in channels[shard::shards]:
+        stays = walks.collected((numbers == at).astype(float))
+        hits = (stays / stays[at]).tolist()
+        about_goal = hits[walks.start], worth[at], worth[walks.start]
+        rows += [(source, goal, hits[own], *about_goal) for source, own in channels if own != at]
+    return rows
 
 
 def horizon(

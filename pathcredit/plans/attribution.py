@@ -8,6 +8,7 @@ from pathcredit.operators import attribution, quality, segments
 from pathcredit.operators.attribution import ATTRIBUTION_KEY
 from pathcredit.operators.journeys import journey_ends
 from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
+from pathcredit.operators.spend_reports import CONVERSIONS
 from pathcredit.operators.tally import (
     FIRST_TOUCH,
     LAST_TOUCH,
@@ -15,6 +16,7 @@ from pathcredit.operators.tally import (
     tally,
     weekly_tallies,
 )
+from pathcredit.plans import stored
 from pathcredit.sources.catalog import publish
 from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches
 from pathcredit.sources.scratch import materialize
@@ -69,9 +71,8 @@ def attributed_conversions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each model's channel shares as whole numbers of conversions."""
-    table = (warehouse or Warehouse.scratch(spark)).table("attribution_by_model_type")
-    credit = attribution.credit(tally(read_touches(spark, data_dir)))
-    return table.replace(credit.drop("attribution_percent"))
+    table = (warehouse or Warehouse.scratch(spark)).table(CONVERSIONS)
+    return table.replace(stored.credit(warehouse, spark, data_dir).drop("attribution_percent"))
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,16 @@ ATTRIBUTED_CONVERSIONS = statement(
     SHARES, result="SELECT attribution_model, channel, conversions_attributed FROM credit"
 )
 
-ATTRIBUTION_REFRESH = statement(
-    JOURNEYS,
-    END_SHARES,
-    log="""
+LOG_AFTER_EACH_DELIVERY = """
     SELECT g, t.* EXCLUDE (batch_no)
     FROM (SELECT NULL AS g UNION SELECT batch_no FROM touch_batches)
     JOIN (SELECT NULL AS batch_no, * FROM touches UNION ALL FROM touch_batches) t
-        ON batch_no IS NULL OR batch_no <= g""",
+        ON batch_no IS NULL OR batch_no <= g"""
+
+ATTRIBUTION_REFRESH = statement(
+    JOURNEYS,
+    END_SHARES,
+    log=LOG_AFTER_EACH_DELIVERY,
     result="""
     SELECT attribution_model, channel,
         last(attribution_percent ORDER BY g NULLS FIRST) AS attribution_percent

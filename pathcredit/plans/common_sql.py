@@ -45,7 +45,7 @@ journeys AS (
 
 CHAIN = f"""{JOURNEYS},
 visits AS (
-    SELECT g, uid, unnest(pieces) AS piece, generate_subscripts(pieces, 1)::INT AS step
+    SELECT g, uid, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS step
     FROM (SELECT g, uid, string_split(path, '>') AS pieces FROM journeys)),
 steps AS (
     SELECT g, uid, step, {stripped("piece")} AS start_state,

@@ -8,42 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.operators import quality, spend
 from pathcredit.operators.exports import lay_out_exports
+from pathcredit.plans.stored import AD_SPEND, BRONZE
 from pathcredit.sources.csv_exports import preview_exports, read_exports
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.scratch import materialize, staging_folder
 from pathcredit.sources.warehouse import Warehouse
 
 # The campaign that is added when no other is given: an even split over five channels.
+DEFAULT_CAMPAIGN = "new_campaign"
+DEFAULT_BUDGET = 10_000.0
 EVEN_SPLIT = dict.fromkeys(["Social Feed", "Photo Stories", "Banner", "Search Ads", "Video"], 0.2)
 DEFAULT_START = datetime(2018, 7, 31, tzinfo=UTC)
 
 
-def csv_preview(spark: SparkSession, data_dir: str, records: int = 5) -> DataFrame:
+def csv_preview(
+    spark: SparkSession, data_dir: str, records: int = 5, exports: str | None = None
+) -> DataFrame:
     """Show a few raw records of the CSV exports, untyped, before loading them."""
-    with _exports(spark, data_dir) as folder:
+    with export_folder(exports, spark, data_dir) as folder:
         return materialize(preview_exports(spark, folder, records))
 
 
 def csv_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, append: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    append: bool = False,
+    exports: str | None = None,
 ) -> DataFrame:
     """Load the CSV exports into the table bronze, which must be empty unless asked to append."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    with _exports(spark, data_dir) as folder:
-        return warehouse.load("bronze", read_exports(spark, folder), append=append)
+    with export_folder(exports, spark, data_dir) as folder:
+        return warehouse.load(BRONZE, read_exports(spark, folder), append=append)
 
 
 def ad_spend_insert(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    campaign_id: str = "new_campaign",
-    budget: float = 10_000.0,
+    campaign_id: str = DEFAULT_CAMPAIGN,
+    budget: float = DEFAULT_BUDGET,
     channel_shares: Mapping[str, float] = EVEN_SPLIT,
     start: datetime = DEFAULT_START,
 ) -> DataFrame:
     """Store the known budgets, add one campaign, and list the table by budget row and channel."""
-    table = (warehouse or Warehouse.scratch(spark)).table("gold_ad_spend")
+    table = (warehouse or Warehouse.scratch(spark)).table(AD_SPEND)
     table.replace(read_dataset(spark, data_dir, "ad_spend"))
     stored = table.append(spend.campaign_budget(spark, campaign_id, budget, channel_shares, start))
     return stored.selectExpr(
@@ -77,6 +86,10 @@ def conversion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _exports(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def export_folder(exports: str | None, spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The given folder of CSV files or, without one, the archived lines laid out for a while."""
+    if exports:
+        yield exports
+        return
     with staging_folder(spark, "exports") as folder:
         yield lay_out_exports(read_dataset(spark, data_dir, "touch_lines"), folder)

@@ -37,8 +37,10 @@ def response_curve_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each channel's diminishing returns and split every budget to earn the most.
 
     Conversions are credited linearly within each campaign, since that model is neither rounded
-    nor ever negative.
+    nor ever negative. A budget that names no channel is listed under the null channel.
     """
-    dollars = spend_by_channel(read_dataset(spark, data_dir, "ad_spend"))
+    budgets = read_dataset(spark, data_dir, "ad_spend")
+    unsplit = budgets.where("channel_spend IS NULL OR cardinality(channel_spend) = 0")
+    dollars = spend_by_channel(budgets).unionByName(unsplit.select("campaign_id"), True)
     credit = linear_attribution(read_touches(spark, data_dir), ["campaign_id"])
     return response.optimal_budgets(dollars, credit)

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.functions import states
-from pathcredit.operators import chain, journeys, removal, tally
+from pathcredit.operators import chain, removal, tally
 from pathcredit.sources.catalog import publish
 from pathcredit.sources.datasets import read_touches
 from pathcredit.sources.scratch import materialize
 
 
-def transition_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's path with its list of transitions, by the function that SQL can call."""
+def transition_array(spark: SparkSession, data_dir: str, part_steps: int = 1000) -> DataFrame:
+    """Give each path, in bounded parts, with its transitions by the function that SQL can call."""
     states.register_sql_functions(spark)
-    paths = journeys.user_journeys(read_touches(spark, data_dir))
-    return paths.selectExpr("uid", "path", "transition_array(path) AS transitions")
+    paths = tally.path_parts(read_touches(spark, data_dir), part_steps)
+    return paths.selectExpr("*", "transition_array(path) AS transitions")
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pathcredit.plans.common_sql import CHAIN, REMOVALS, SHARES, statement
 TRANSITION_ARRAY = statement(
     CHAIN,
     result="""
-    SELECT j.uid, path, transitions
-    FROM journeys j JOIN (
-        SELECT uid, list(start_state || ' > ' || end_state ORDER BY step) AS transitions
-        FROM steps GROUP BY uid) s ON j.uid IS NOT DISTINCT FROM s.uid""",
+    SELECT uid, (step - 1) // 1000 + 1 AS part_no,
+        first(start_state ORDER BY step) || ' > ' || string_agg(end_state, ' > ' ORDER BY step)
+            AS path,
+        list(start_state || ' > ' || end_state ORDER BY step) AS transitions
+    FROM steps GROUP BY uid, part_no""",
 )
 
 STATE_TRANSITIONS = statement(

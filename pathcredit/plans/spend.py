@@ -1,9 +1,14 @@
-"""Jobs that set budgets against credit and propose new ones."""
+"""Jobs that set budgets against credit and propose new ones.
+
+Given a warehouse, a job works from the budgets, shares and journeys that are stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.operators import attribution, revenue, spend
+from pathcredit.operators.spend_reports import COSTS, DOLLARS, PLAN, PROPOSALS
 from pathcredit.operators.tally import tally
+from pathcredit.plans import stored
 from pathcredit.plans.attribution import attributed_conversions
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.scratch import materialize
@@ -16,8 +21,8 @@ def spend_by_channel(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Split each campaign budget into dollars per channel, and store them."""
-    table = (warehouse or Warehouse.scratch(spark)).table("exploded_gold_ad_spend")
-    return table.replace(_spend(spark, data_dir))
+    table = (warehouse or Warehouse.scratch(spark)).table(DOLLARS)
+    return table.replace(_spend(spark, data_dir, warehouse))
 
 
 def cost_per_acquisition(
@@ -29,24 +34,24 @@ def cost_per_acquisition(
         spend_by_channel(spark, data_dir, warehouse),
         attributed_conversions(spark, data_dir, warehouse),
     )
-    return warehouse.table("cpa_summary").replace(costs)
+    return warehouse.table(COSTS).replace(costs)
 
 
 def spend_optimization(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each funded channel's return on ad spend and the budget its Markov credit suggests."""
-    table = (warehouse or Warehouse.scratch(spark)).table("spend_optimization_view")
-    return table.replace(_proposals(spark, data_dir))
+    table = (warehouse or Warehouse.scratch(spark)).table(PROPOSALS)
+    return table.replace(_proposals(spark, data_dir, warehouse))
 
 
 def budget_comparison(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the spending plan: current and proposed dollars for each funded channel."""
-    table = (warehouse or Warehouse.scratch(spark)).table("spend_optimization_final")
-    plan = spend.budget_comparison(_spend(spark, data_dir), _proposals(spark, data_dir))
-    return table.replace(plan)
+    table = (warehouse or Warehouse.scratch(spark)).table(PLAN)
+    dollars, proposals = _spend(spark, data_dir, warehouse), _proposals(spark, data_dir, warehouse)
+    return table.replace(spend.budget_comparison(dollars, proposals))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +90,13 @@ def campaign_revenue_return(
     return revenue.campaign_revenue_return(touches, purchases, dollars, lookback_days)
 
 
-def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.spend_by_channel(read_dataset(spark, data_dir, "ad_spend"))
+def _spend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return spend.spend_by_channel(stored.budgets(warehouse, spark, data_dir))
 
 
-def _proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    shares = attribution.markov_shares(tally(read_touches(spark, data_dir)))
-    return spend.spend_optimization(_spend(spark, data_dir), shares)
+def _proposals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    shares = stored.markov_shares(warehouse, spark, data_dir)
+    return spend.spend_optimization(_spend(spark, data_dir, warehouse), shares)
 
 
 def _campaign_touches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,116 +1,141 @@
 """Jobs that replay the stored tables through the streaming jobs and return the final tables.
 
-Each one stops its stream part-way and restarts it from the saved progress. To follow a live feed,
-call the functions of :mod:`pathcredit.streaming` with your own stream and warehouse.
+Each one stops its stream part-way and restarts it from the saved progress. Given the same
+warehouse again, a job that was cut short resumes where it was. To follow a live feed, call the
+functions of :mod:`pathcredit.streaming` with your own stream and warehouse.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import utc_week
 from pathcredit.operators.exports import lay_out_exports
-from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
+from pathcredit.operators.refresh import ATTRIBUTION, JOURNEYS, JourneyStore
 from pathcredit.operators.spend import spend_by_channel
+from pathcredit.plans.stored import budgets
 from pathcredit.sources.datasets import read_dataset, read_touches
-from pathcredit.sources.scratch import staging_folder
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming import attribution, counters, ingest, journeys
-from pathcredit.streaming.runner import StreamJob, replay
+from pathcredit.streaming.runner import StreamJob, land_once, replay
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the CSV exports as they land in a folder, each file exactly once."""
-    warehouse, lines = Warehouse.scratch(spark), read_dataset(spark, data_dir, "touch_lines")
-    comes_first = F.hash("file_name") < 0
-    with staging_folder(spark, "exports") as landing:
-        for files in (lines.where(comes_first), lines.where(~comes_first)):
-            ingest.load_exports(lay_out_exports(files, landing), warehouse).awaitTermination()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines, comes_first = read_dataset(spark, data_dir, "touch_lines"), F.hash("file_name") < 0
+    for name, files in ("first", lines.where(comes_first)), ("rest", lines.where(~comes_first)):
+        lay_out = partial(lay_out_exports, files)
+        landed = land_once(spark, warehouse.landing(ingest.BRONZE), name, lay_out)
+        ingest.load_exports(landed, warehouse).awaitTermination()
     bronze = warehouse.qualified(ingest.BRONZE)
     spark.catalog.refreshTable(bronze)
     return spark.table(bronze)
 
 
-def stream_touch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_touch_dedup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Add the delivered touches that were never delivered before, and return those."""
-    warehouse, stored = Warehouse.scratch(spark), read_touches(spark, data_dir)
-    _replay_deliveries(
-        spark, data_dir, lambda rows: ingest.add_new_touches(rows, warehouse, stored)
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(ingest.add_new_touches, warehouse=warehouse, stored=read_touches(spark, data_dir))
+    _replay_deliveries(spark, data_dir, job, warehouse.landing(ingest.ADDED_TOUCHES))
     return warehouse.log(ingest.ADDED_TOUCHES).read().drop("delivery")
 
 
-def stream_journey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_journey_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the stored journeys current from a stream, putting late touches in their place."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     store = JourneyStore(warehouse).start(read_touches(spark, data_dir))
-    _replay_deliveries(spark, data_dir, lambda rows: journeys.upsert_journeys(rows, warehouse))
+    job = partial(journeys.upsert_journeys, warehouse=warehouse)
+    _replay_deliveries(spark, data_dir, job, warehouse.landing(JOURNEYS))
     return store.journeys.read()
 
 
-def stream_attribution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attribution_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the stored shares of all three models current from a stream."""
-    warehouse, archive = Warehouse.scratch(spark), read_touches(spark, data_dir)
-    _replay_deliveries(
-        spark, data_dir, lambda rows: attribution.track_attribution(rows, warehouse, archive)
-    )
+    warehouse, archive = warehouse or Warehouse.scratch(spark), read_touches(spark, data_dir)
+    job = partial(attribution.track_attribution, warehouse=warehouse, archive=archive)
+    _replay_deliveries(spark, data_dir, job, warehouse.landing(ATTRIBUTION))
     return warehouse.table(ATTRIBUTION).read()
 
 
-def stream_channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_activity(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count touches per channel and hour, closing each hour after a day."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_deliveries(
-        spark, data_dir, lambda rows: counters.monitor_channel_activity(rows, warehouse)
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(counters.monitor_channel_activity, warehouse=warehouse)
+    _replay_deliveries(spark, data_dir, job, warehouse.landing(counters.CHANNEL_ACTIVITY))
     return warehouse.table(counters.CHANNEL_ACTIVITY).read()
 
 
-def stream_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transition_matrix(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the chain current from a stream, withdrawing transitions that new touches break up."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_touches(spark, data_dir, lambda rows: attribution.track_transitions(rows, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(attribution.track_transitions, warehouse=warehouse)
+    _replay_touches(spark, data_dir, job, warehouse.landing(attribution.TRANSITIONS))
     return warehouse.table(attribution.TRANSITIONS).read()
 
 
-def stream_conversions_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversions_by_date(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the daily conversion counts current from a stream, correcting past days."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_touches(spark, data_dir, lambda rows: counters.count_conversions(rows, warehouse))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(counters.count_conversions, warehouse=warehouse)
+    _replay_touches(spark, data_dir, job, warehouse.landing(counters.CONVERSIONS_BY_DATE))
     return warehouse.table(counters.CONVERSIONS_BY_DATE).read().orderBy("date")
 
 
-def stream_campaign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_cost(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep a running cost per conversion event for each campaign and channel."""
-    warehouse = Warehouse.scratch(spark)
-    spend = spend_by_channel(read_dataset(spark, data_dir, "ad_spend"))
-    _replay_touches(
-        spark, data_dir, lambda rows: counters.track_campaign_cost(rows, warehouse, spend)
-    )
+    spend = spend_by_channel(budgets(warehouse, spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(counters.track_campaign_cost, warehouse=warehouse, spend=spend)
+    _replay_touches(spark, data_dir, job, warehouse.landing(counters.CAMPAIGN_COST))
     return warehouse.table(counters.CAMPAIGN_COST).read()
 
 
-def stream_conversion_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversion_credit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Match each streamed conversion with the user's latest ad of the previous seven days."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_touches(spark, data_dir, lambda rows: journeys.credit_conversions(rows, warehouse))
-    return warehouse.table(journeys.CREDITED_CONVERSIONS).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(journeys.credit_conversions, warehouse=warehouse)
+    _replay_touches(spark, data_dir, job, warehouse.landing(journeys.CREDITED_CONVERSIONS))
+    return warehouse.dated(journeys.CREDITED_CONVERSIONS).read().drop("day")
 
 
-def stream_expiring_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expiring_journeys(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Group streamed touches into journeys that end after seven days of silence."""
-    warehouse = Warehouse.scratch(spark)
-    _replay_touches(spark, data_dir, lambda rows: journeys.track_expiring_journeys(rows, warehouse))
-    stored = warehouse.table(journeys.EXPIRING_JOURNEYS).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    job = partial(journeys.track_expiring_journeys, warehouse=warehouse)
+    _replay_touches(spark, data_dir, job, warehouse.landing(journeys.EXPIRING_JOURNEYS))
+    stored = warehouse.dated(journeys.EXPIRING_JOURNEYS).read()
     return stored.selectExpr(
-        "* EXCEPT (first_touch, last_touch)",
+        "* EXCEPT (first_touch, last_touch, day)",
         "first_touch.channel AS first_interaction",
         "last_touch.channel AS last_interaction",
     )
 
 
-def _replay_touches(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay(read_touches(spark, data_dir), utc_week("time"), job)
+def _replay_touches(spark: SparkSession, data_dir: str, job: StreamJob, landing: str) -> None:
+    replay(read_touches(spark, data_dir), utc_week("time"), job, landing)
 
 
-def _replay_deliveries(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay(read_dataset(spark, data_dir, "touch_batches"), F.col("batch_no"), job)
+def _replay_deliveries(spark: SparkSession, data_dir: str, job: StreamJob, landing: str) -> None:
+    replay(read_dataset(spark, data_dir, "touch_batches"), F.col("batch_no"), job, landing)

@@ -1,55 +1,154 @@
-"""The whole way from CSV exports and budgets to a spending plan, with every table stored."""
+"""The whole way from touches and budgets to a spending plan, with every table stored.
+
+These jobs keep journeys in bounded parts, so no row grows with a heavy user. Each can be run
+again in the same warehouse, also after a stop.
+"""
+
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathcredit.functions.states import register_sql_functions
 from pathcredit.operators import attribution, chain, journeys, removal, reports, spend, tally
-from pathcredit.operators.refresh import ATTRIBUTION, JOURNEYS
-from pathcredit.plans.ingest import csv_ingest
+from pathcredit.operators.refresh import (
+    ATTRIBUTION,
+    JOURNEY_PARTS,
+    JourneyStore,
+    ModelStore,
+    withdrawal_report,
+)
+from pathcredit.operators.spend_reports import store_spend_reports
+from pathcredit.plans import ingest, stored
 from pathcredit.sources.catalog import publish
-from pathcredit.sources.datasets import read_dataset
+from pathcredit.sources.csv_exports import read_exports
+from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches
+from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
 
+REPORT_HISTORY = "spend_report_history"
+
+_HISTORY_COLUMNS = (
+    "batch_no int, campaign_id string, channel string, dollar_spend double, "
+    "attribution_model string, conversions_attributed double, cpa_in_dollars double, "
+    "proposed_dollar_spend double, stale boolean"
+)
+
 
 def attribution_workflow(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    exports: str | None = None,
+    keep_bronze: bool = False,
+) -> DataFrame:
+    """Load the CSV exports, build every table and view from them, and compare the models.
+
+    ``exports`` is a folder of CSV files; without it the archived lines are used. They replace the
+    table bronze, unless ``keep_bronze`` is set and a load has finished. Stored budgets are kept.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    bronze = _load_bronze(warehouse, data_dir, exports, keep_bronze)
+    return build_tables(bronze, stored.budgets(warehouse, spark, data_dir), warehouse)
+
+
+def new_campaign_plan(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    exports: str | None = None,
+    keep_bronze: bool = False,
+    campaign_id: str = ingest.DEFAULT_CAMPAIGN,
+    budget: float = ingest.DEFAULT_BUDGET,
+    channel_shares: Mapping[str, float] = ingest.EVEN_SPLIT,
+    start: datetime = ingest.DEFAULT_START,
+) -> DataFrame:
+    """Load the CSV exports, add a campaign, and give every budget row its costs and proposal."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    credit = _store_models(_load_bronze(warehouse, data_dir, exports, keep_bronze), warehouse)
+    ingest.ad_spend_insert(spark, data_dir, warehouse, campaign_id, budget, channel_shares, start)
+    budgets = warehouse.table(stored.AD_SPEND).read()
+    return store_spend_reports(credit, budgets, warehouse).by_budget_row()
+
+
+def spend_report_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the CSV exports, build every table and view from them, and compare the models."""
+    """Carry each delivery through to the spend reports, and list the costs as each left them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze = csv_ingest(spark, data_dir, warehouse)
-    return build_tables(bronze, read_dataset(spark, data_dir, "ad_spend"), warehouse)
+    store = ModelStore(warehouse).start(read_touches(spark, data_dir))
+    budgets = warehouse.table(stored.AD_SPEND).create(read_dataset(spark, data_dir, "ad_spend"))
+    history = warehouse.log(REPORT_HISTORY)
+    for batch_no, delivery in read_deliveries(spark, data_dir).items():
+        if not history.has_batch(batch_no):
+            store.deliver(delivery, batch_no)
+            credit = _credit(store.attribution.read(), store.journeys.read())
+            costs = store_spend_reports(credit, budgets, warehouse, batch_no)
+            rows = costs.by_model(store.current_shares())
+            history.append(rows.select(F.lit(batch_no).alias("batch_no"), "*"), batch_no)
+    if not history.exists():
+        history.append(spark.createDataFrame([], _HISTORY_COLUMNS))
+    return history.read().drop("delivery")
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batch_no: int | None = None,
+) -> DataFrame:
+    """Withdraw a merged delivery, by default the first, and show what became of its users."""
+    warehouse, deliveries = warehouse or Warehouse.scratch(spark), read_deliveries(spark, data_dir)
+    store = ModelStore(warehouse).start(read_touches(spark, data_dir))
+    for number, delivery in deliveries.items():
+        store.deliver(delivery, number)
+    batch_no = min(deliveries, default=None) if batch_no is None else batch_no
+    withdrawn = store.log.read().limit(0) if batch_no is None else store.withdraw(batch_no)
+    if (whole := JourneyStore(warehouse)).journeys.has_batch(batch_no):
+        whole.withdraw(batch_no)
+    return withdrawal_report(withdrawn, store.journeys.read())
 
 
 def build_tables(touches: DataFrame, ad_spend: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store journeys, shares, conversion reports and spend reports, and publish their views.
+    """Replace journeys, shares, conversion reports and spend reports, and publish their views.
 
-    Journeys and shares are merged into existing tables, so this also serves as a full refresh.
     The result puts the models and the spending plans side by side for each channel.
     """
+    credit = _store_models(touches, warehouse)
+    outcomes = journeys.ends_of_parts(warehouse.table(JOURNEY_PARTS).read())
+    warehouse.table("base_conversion_rate").replace(reports.base_conversion_rate(outcomes))
+    warehouse.table("conversions_by_date").replace(reports.conversions_by_date(touches))
+    register_sql_functions(warehouse.spark)
+    publish(tally.state_transitions(touches), "markov_state_transitions")
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.table(name).replace(rows)
+    budgets = warehouse.table(stored.AD_SPEND).replace(ad_spend)
+    spending = store_spend_reports(credit, budgets, warehouse)
+    return spend.model_comparison(credit, spending.costs, spending.plan)
 
-    register_sql_functions(warehouse.spark)
-    journey_table, share_table = warehouse.table(JOURNEYS), warehouse.table(ATTRIBUTION)
-    journey_table.merge(publish(journeys.user_journeys(touches), "user_journey_view"), ["uid"])
-    paths = journey_table.cluster("uid")
 
-    publish(tally.state_transitions(touches), "markov_state_transitions")
-    matrix = chain.transition_matrix(chain.transition_counts(tally.tally(touches)))
-    matrix = publish(store("gold_transition_matrix", matrix), "transition_matrix")
-    ends = publish(attribution.heuristic_attribution(paths), "attribution_view")
+def _load_bronze(warehouse: Warehouse, data_dir: str, exports: str | None, keep: bool) -> DataFrame:
+    table = warehouse.table(stored.BRONZE)
+    if keep and table.exists():
+        return table.read()
+    with ingest.export_folder(exports, warehouse.spark, data_dir) as folder:
+        return table.replace(read_exports(warehouse.spark, folder))
+
+
+def _store_models(touches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the journeys, the chain and all shares, and return the shares with their conversions.
+
+    Whole paths are only a view, so they are spelled out only for whoever asks for them.
+    """
+    parts = warehouse.table(JOURNEY_PARTS).replace(journeys.journey_parts(touches))
+    publish(journeys.join_parts(parts), "user_journey_view")
+    counts = materialize(tally.tally(touches))
+    matrix = chain.transition_matrix(chain.transition_counts(counts))
+    matrix = publish(warehouse.table("gold_transition_matrix").replace(matrix), "transition_matrix")
+    ends = publish(attribution.end_shares(counts), "attribution_view")
     markov = publish(removal.markov_attribution(matrix), "markov_chain_attribution_update")
-    shares = share_table.merge(ends.unionByName(markov), attribution.ATTRIBUTION_KEY)
-
-    store("base_conversion_rate", reports.base_conversion_rate(paths))
-    store("conversions_by_date", reports.conversions_by_date(touches))
-    credit = spend.attributed_conversions(shares, paths)
-    earned = store("attribution_by_model_type", credit.drop("attribution_percent"))
-
-    dollars = spend.spend_by_channel(store("gold_ad_spend", ad_spend))
-    dollars = store("exploded_gold_ad_spend", dollars)
-    costs = store("cpa_summary", spend.cost_per_acquisition(dollars, earned))
-    proposals = store("spend_optimization_view", spend.spend_optimization(dollars, shares))
-    budgets = store("spend_optimization_final", spend.budget_comparison(dollars, proposals))
-    return spend.model_comparison(credit, costs, budgets)
+    return _credit(warehouse.table(ATTRIBUTION).replace(ends.unionByName(markov)), parts)
+
+
+def _credit(shares: DataFrame, parts: DataFrame) -> DataFrame:
+    return materialize(spend.attributed_conversions(shares, journeys.ends_of_parts(parts)))

@@ -1,9 +1,76 @@
-"""DuckDB statement of what the job in :mod:`pathcredit.plans.workflow` returns."""
+"""DuckDB statements of what the jobs in :mod:`pathcredit.plans.workflow` return."""
 
-from pathcredit.plans.common_sql import statement
-from pathcredit.plans.ingest_sql import CSV_INGEST
+from pathcredit.plans.attribution_sql import LOG_AFTER_EACH_DELIVERY
+from pathcredit.plans.common_sql import JOURNEYS, SHARES, SPEND, rounded, statement
+from pathcredit.plans.ingest_sql import AD_SPEND_INSERT, CSV_INGEST
 from pathcredit.plans.spend_sql import POOLED_PLANS, SIDE_BY_SIDE
 
-ATTRIBUTION_WORKFLOW = statement(
-    POOLED_PLANS, log=f"SELECT 0 AS g, * FROM ({CSV_INGEST})", result=SIDE_BY_SIDE
+_EXPORTS = f"SELECT 0 AS g, * FROM ({CSV_INGEST})"
+_FIRST_BATCH = "(SELECT min(batch_no) FROM touch_batches)"
+
+
+def _cost(conversions: str) -> str:
+    return rounded(f"dollar_spend / nullif({conversions}, 0)")
+
+
+ATTRIBUTION_WORKFLOW = statement(POOLED_PLANS, log=_EXPORTS, result=SIDE_BY_SIDE)
+
+NEW_CAMPAIGN_PLAN = statement(
+    SHARES,
+    f"""spend AS (
+        SELECT campaign_id, channel, pct_spend,
+            {rounded("total_spend_in_dollars * pct_spend")} AS dollar_spend
+        FROM ({AD_SPEND_INSERT}) WHERE channel IS NOT NULL)""",
+    """earned AS (
+        SELECT channel,
+            max(conversions_attributed) FILTER (attribution_model = 'first_touch') AS opened,
+            max(conversions_attributed) FILTER (attribution_model = 'last_touch') AS closed,
+            max(conversions_attributed) FILTER (attribution_model = 'markov_chain') AS carried,
+            max(attribution_percent) FILTER (attribution_model = 'markov_chain') AS markov_share
+        FROM credit GROUP BY channel)""",
+    log=_EXPORTS,
+    result=f"""
+    SELECT spend.*, {_cost("opened")} AS first_touch_cpa, {_cost("closed")} AS last_touch_cpa,
+        {_cost("carried")} AS markov_chain_cpa, markov_share / nullif(pct_spend, 0) AS roas,
+        {rounded("roas * dollar_spend")} AS proposed_dollar_spend
+    FROM spend LEFT JOIN earned USING (channel)""",
+)
+
+SPEND_REPORT_REFRESH = statement(
+    SHARES,
+    SPEND,
+    """merged AS (
+        SELECT batch_no, attribution_model, channel, any_value(converting) AS n,
+            last(attribution_percent ORDER BY g NULLS FIRST) AS latest,
+            max(g) IS DISTINCT FROM batch_no AS stale
+        FROM (
+            SELECT g AS batch_no, count(*) FILTER (converts) AS converting
+            FROM journeys WHERE g IS NOT NULL GROUP BY g)
+        JOIN shares ON g IS NULL OR g <= batch_no
+        GROUP BY batch_no, attribution_model, channel)""",
+    log=LOG_AFTER_EACH_DELIVERY,
+    result=f"""
+    SELECT batch_no, campaign_id, channel, dollar_spend, attribution_model,
+        {rounded("latest * n", 0)} AS conversions_attributed,
+        {_cost("conversions_attributed")} AS cpa_in_dollars,
+        if(attribution_model = 'markov_chain',
+            {rounded("latest / nullif(pct_spend, 0) * dollar_spend")}, NULL)
+            AS proposed_dollar_spend,
+        stale
+    FROM spend JOIN merged USING (channel)""",
+)
+
+DELIVERY_ROLLBACK = statement(
+    JOURNEYS,
+    f"""removed AS (
+        SELECT uid, count(*) AS removed_touches
+        FROM touch_batches WHERE batch_no = {_FIRST_BATCH} GROUP BY uid)""",
+    log=f"""
+    SELECT 0 AS g, * FROM touches
+    UNION ALL SELECT 0, * EXCLUDE (batch_no) FROM touch_batches WHERE batch_no > {_FIRST_BATCH}""",
+    result="""
+    SELECT r.uid, if(g IS NULL, 'deleted', 'rebuilt') AS action, removed_touches,
+        (SELECT count(*) FROM log WHERE log.uid IS NOT DISTINCT FROM r.uid) AS remaining_touches,
+        channels[1] AS first_interaction, channels[-1] AS last_interaction, outcome AS conversion
+    FROM removed r LEFT JOIN journeys j ON r.uid IS NOT DISTINCT FROM j.uid""",
 )

@@ -1,5 +1,7 @@
 """Give folders and results names that SQL users can query."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,14 @@ def is_registered(spark: SparkSession, table: str) -> bool:
     return True
 
 
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table, which is empty text for a view and None for an unknown name."""
+    if not spark.catalog.tableExists(table):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0]
+    return json.loads(details).get("location", "")
+
+
 def unregister(spark: SparkSession, table: str) -> None:
     """Free the name of an external table, if there is one. Its files stay."""
     if is_registered(spark, table):

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The subfolders that this run of the program has named. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder on storage that the whole cluster can reach."""
@@ -14,7 +17,6 @@ class Folder:
         location = self._path_type(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(location).toString()
-        self._made_here: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -28,6 +30,13 @@ class Folder:
         location = self._path_type(self.path)
         return self._fs.exists(location) and self._fs.listFiles(location, True).hasNext()
 
+    def entries(self) -> list[str]:
+        """The names directly in the folder, without those that Spark's readers skip."""
+        location = self._path_type(self.path)
+        listed = self._fs.listStatus(location) if self._fs.exists(location) else []
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def size_of(self, name: str) -> int:
         """Bytes stored under a subfolder."""
         return self._fs.getContentSummary(self._path_type(self / name)).getLength()
@@ -59,11 +68,16 @@ class Folder:
     def fresh_name(self, prefix: str) -> str:
         """A name for a subfolder that no other write, earlier or later, will use."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._made_here.add(name)
+        _MADE_IN_THIS_RUN.add(self / name)
         return name
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished subfolder its final name."""
+        if not self._fs.rename(self._path_type(self / draft), self._path_type(self / name)):
+            raise OSError(f"{self / draft} could not become {self / name}")
+
     def discard_if_own(self, name: str) -> None:
-        """Remove a subfolder, but only one that this very object named with ``fresh_name``."""
-        if name in self._made_here:
-            self._made_here.remove(name)
+        """Remove a subfolder, but only one that this very run named with ``fresh_name``."""
+        if self / name in _MADE_IN_THIS_RUN:
+            _MADE_IN_THIS_RUN.remove(self / name)
             self._fs.delete(self._path_type(self / name), True)

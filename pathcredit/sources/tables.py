@@ -8,8 +8,9 @@ table takes one writer at a time.
 
 import json
 import math
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pathcredit.functions.joins import join_on
-from pathcredit.sources.catalog import literal, register_folder, unregister
+from pathcredit.sources.catalog import literal, location_of, register_folder, unregister
 from pathcredit.sources.files import Folder
 
 HISTORY_SCHEMA = (
@@ -33,6 +34,9 @@ VERSIONS_KEPT = 3
 
 # During a rewrite, this column tells new rows from those that are carried over.
 _FRESH = "_fresh"
+_VERSION_FOLDER = re.compile(r"(.*/)?v\d+-[0-9a-f]{32}")
+
+WITHDRAW = "WITHDRAW"
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class Write:
     rows_changed: int
     rows_total: int
     column: str | None = None
+    days: list[int] | None = None
     version: int = 0
     feed: str | None = None
     finished_at: str | None = None
@@ -65,14 +70,23 @@ class _Audited(ABC):
         self.feed = feed
         self._known: list[Write] = []
         self._registered = 0
+        self._shown: set[int] = set()
 
     def exists(self) -> bool:
+        """Whether there is a table to read."""
+        return self.has_history()
+
+    def has_history(self) -> bool:
         """Whether any write has finished."""
         return bool(self._writes())
 
-    def has_batch(self, batch_no: int | None) -> bool:
-        """Whether a write for this delivery has finished."""
-        return batch_no is not None and self._version_of(batch_no) is not None
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, going by its history."""
+        return not self._writes() or not self._rows_total()
+
+    def has_batch(self, batch_no: int | None, withdrawn: bool = False) -> bool:
+        """Whether a write for this delivery, or for its withdrawal, has finished."""
+        return batch_no is not None and self._version_of(batch_no, withdrawn) is not None
 
     def read(self) -> DataFrame:
         """The table as read back by name."""
@@ -86,14 +100,27 @@ class _Audited(ABC):
         notes = self.spark.read.schema(HISTORY_SCHEMA).json(self.folder / "_history")
         return notes.orderBy(F.desc("version"))
 
+    def unused_folders(self) -> list[str]:
+        """Subfolders that none of the last versions needs, for a retention job to remove.
+
+        A run clears away only what it wrote itself; these are left over from other runs.
+        """
+        unused = {write.subfolder for write in self._writes()} - self._needed_subfolders()
+        return [self.folder / name for name in self.folder.entries() if name in unused]
+
+    def _needed_subfolders(self) -> set[str]:
+        counts = range(max(len(self._known) - VERSIONS_KEPT, 0), len(self._known))
+        return {name for count in counts for name in self._subfolders(self._known[: count + 1])}
+
     def _writes(self) -> list[Write]:
         while (note := self.folder.read_note(self._next_note())) is not None:
             self._known.append(Write(**json.loads(note)))
         return self._known
 
-    def _version_of(self, batch_no: int | None) -> int | None:
+    def _version_of(self, batch_no: int | None, withdrawn: bool = False) -> int | None:
         for write in self._writes():
-            if write.batch_no == batch_no and (batch_no is None or write.feed == self.feed):
+            same = write.batch_no == batch_no and (batch_no is None or write.feed == self.feed)
+            if same and (write.operation == WITHDRAW) == withdrawn:
                 return write.version
         return None
 
@@ -106,19 +133,14 @@ class _Audited(ABC):
     def _schema(self) -> StructType:
         return StructType.fromJson(self._known[-1].schema)
 
-    def _save(self, rows: DataFrame, subfolder: str) -> tuple[int, int]:
+    def _save(self, rows: DataFrame, subfolder: str, *partitions: str) -> tuple[int, int]:
         """Write rows. The same job counts all of them, and those that were not carried over."""
         counts = Observation()
         fresh = f"count_if({_FRESH})" if _FRESH in rows.columns else "count(*)"
         counted = rows.observe(counts, F.expr("count(*) AS total"), F.expr(f"{fresh} AS fresh"))
-        counted.drop(_FRESH).write.mode("append").parquet(self.folder / subfolder)
+        counted.drop(_FRESH).write.partitionBy(list(partitions)).parquet(self.folder / subfolder)
         return counts.get["total"], counts.get["fresh"]
 
-    def _add(self, rows: DataFrame, subfolder: str, batch_no: int | None = None) -> None:
-        added, _ = self._save(rows, subfolder)
-        write = Write("APPEND", batch_no, subfolder, added, 0, self._rows_total() + added)
-        self._record(write, rows)
-
     def _record(self, write: Write, rows: DataFrame) -> None:
         write = replace(
             write,
@@ -130,19 +152,66 @@ class _Audited(ABC):
         self.folder.write_note(self._next_note(), json.dumps(asdict(write)))
         self._known.append(write)
         self._update_catalog()
+        for unused in {known.subfolder for known in self._known} - self._needed_subfolders():
+            self.folder.discard_if_own(unused)
 
     def _update_catalog(self) -> None:
         if self._registered < len(self._known):
             self._register(self._known[self._registered :])
             self._registered = len(self._known)
 
+    def _register_partitions(self, column: str, locations: Mapping[int, str | None]) -> None:
+        """Point partitions at subfolders, or drop those that have none. No file is removed."""
+        if not self._registered:
+            unregister(self.spark, self.name)
+            fields = StructType([field for field in self._schema() if field.name != column])
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({fields.toDDL()}, {column} int) "
+                f"USING parquet PARTITIONED BY ({column}) LOCATION {literal(self.folder.path)}"
+            )
+        elif outdated := [f"PARTITION ({column} = '{n}')" for n in locations if n in self._shown]:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(outdated)}")
+        added = [
+            f"PARTITION ({column} = '{value}') LOCATION {literal(self.folder / subfolder)}"
+            for value, subfolder in locations.items()
+            if subfolder
+        ]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
+        self._shown.update(locations)
+
     @abstractmethod
     def _register(self, writes: list[Write]) -> None:
         """Make the catalog show these further writes."""
 
+    @abstractmethod
+    def _subfolders(self, writes: list[Write]) -> Collection[str]:
+        """The subfolders that the table needs after these writes."""
+
 
 class Table(_Audited):
-    """A table whose current rows are those of its latest write."""
+    """A table whose current rows are those of its latest write.
+
+    A table that was stored by other means, under its name or in its folder, counts as existing.
+    It can be read and is never rewritten.
+    """
+
+    def exists(self) -> bool:
+        """Whether any write has finished, or the table was stored by other means."""
+        return self.has_history() or self._is_foreign()
+
+    def read(self) -> DataFrame:
+        """The table as read back by name."""
+        if not self._is_foreign():
+            return super().read()
+        if not self._name_is_foreign():
+            unregister(self.spark, self.name)
+            self.spark.sql(
+                f"CREATE TABLE {self.name} USING parquet LOCATION {literal(self.folder.path)}"
+            )
+            if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
+                self.spark.catalog.recoverPartitions(self.name)
+        return self.spark.table(self.name)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the table exists, and read it back."""
@@ -150,16 +219,21 @@ class Table(_Audited):
             self._rewrite(rows, "CREATE")
         return self.read()
 
-    def replace(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, batch_no: int | None = None, withdrawn: bool = False
+    ) -> DataFrame:
         """Store ``rows`` in place of the current ones, and read the table back."""
-        if not self.has_batch(batch_no):
-            self._rewrite(rows, "REPLACE" if self.exists() else "CREATE", batch_no)
+        if not self.has_batch(batch_no, withdrawn):
+            operation = WITHDRAW if withdrawn else "REPLACE" if self._known else "CREATE"
+            self._rewrite(rows, operation, batch_no)
         return self.read()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows to the current files, like SQL's INSERT, and read the table back."""
-        typed = rows.to(self.read().schema)
-        self._add(typed, self._known[-1].subfolder)
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Add rows, like SQL's INSERT, and read the table back. Large tables are better a Log."""
+        if not self.has_batch(batch_no):
+            stored = self.read()
+            both = _flagged(stored, False).union(_flagged(rows.to(stored.schema), True))
+            self._rewrite(both, "APPEND", batch_no)
         return self.read()
 
     def merge(
@@ -168,17 +242,19 @@ class Table(_Audited):
         key: Sequence[str],
         batch_no: int | None = None,
         scope: DataFrame | None = None,
+        withdrawn: bool = False,
     ) -> DataFrame:
         """Replace the stored rows whose key occurs in ``rows``, insert the others, keep the rest.
 
         Null keys match, so merging twice changes nothing. Two source rows with one key are an
         error. A caller that already has the distinct keys passes them as ``scope``. Then one key
-        may own several rows, and the stored rows are not shuffled if the keys are few.
+        may own several rows or none, and the stored rows are not shuffled if the keys are few.
+        ``withdrawn`` records the write as the undoing of its delivery.
         """
-        if self.has_batch(batch_no):
+        if self.has_batch(batch_no, withdrawn):
             return self.read()
-        if not self.exists():
-            return self.replace(rows, batch_no)
+        if not self._writes():
+            return self.replace(rows, batch_no, withdrawn)
         stored, fresh = _flagged(self.read(), False), _flagged(rows, True)
         if scope is None:
             sources = F.count_if(_FRESH).over(Window.partitionBy(*key))
@@ -191,17 +267,17 @@ class Table(_Audited):
             )
         else:
             merged = join_on(stored, scope, key, "left_anti").unionByName(fresh)
-        self._rewrite(merged, "MERGE", batch_no)
+        self._rewrite(merged, WITHDRAW if withdrawn else "MERGE", batch_no)
         return self.read()
 
     def cluster(self, column: str) -> DataFrame:
         """Compact the table into sorted files whose ranges of ``column`` do not overlap.
 
         A lookup by that column then skips all files but one on their Parquet statistics. The
-        number of files follows the table's size and never grows.
+        number of files follows the table's size and never grows. A foreign table stays as it is.
         """
         rows = self.read()
-        if self._known[-1].operation == "OPTIMIZE" and self._known[-1].column == column:
+        if not self._known or self._known[-1].column == column:
             return rows
         size = self.folder.size_of(self._known[-1].subfolder)
         one_per_core = min(self.spark.sparkContext.defaultParallelism, size // SMALL_FILE_BYTES)
@@ -214,22 +290,56 @@ class Table(_Audited):
     def _rewrite(
         self, rows: DataFrame, operation: str, batch_no: int | None = None, **details: str
     ) -> None:
+        if self._is_foreign():
+            raise FileExistsError(f"{self.name} was stored by other means and is not rewritten")
         subfolder = self.folder.fresh_name(f"v{len(self._known)}")
         total, fresh = self._save(rows, subfolder)
         inserted = max(0, total - self._rows_total()) if _FRESH in rows.columns else total
         write = Write(operation, batch_no, subfolder, inserted, fresh - inserted, total, **details)
         self._record(write, rows)
 
-        for superseded in list(dict.fromkeys(w.subfolder for w in self._known))[:-VERSIONS_KEPT]:
-            self.folder.discard_if_own(superseded)
+    def _is_foreign(self) -> bool:
+        if self._writes():
+            return False
+        own_files = all(map(_VERSION_FOLDER.fullmatch, self.folder.entries()))
+        return not own_files or self._name_is_foreign()
+
+    def _name_is_foreign(self) -> bool:
+        location = location_of(self.spark, self.name)
+        return location is not None and not _VERSION_FOLDER.fullmatch(location)
 
     def _register(self, writes: list[Write]) -> None:
         latest = self.folder / writes[-1].subfolder
         register_folder(self.spark, self.name, latest, self._schema())
 
+    def _subfolders(self, writes: list[Write]) -> Collection[str]:
+        return [writes[-1].subfolder]
+
+
+class DatedTable(_Audited):
+    """A table partitioned by ``day``, the number of a UTC day. A write replaces whole days."""
+
+    def replace_days(self, rows: DataFrame, days: Sequence[int], batch_no: int) -> None:
+        """Store ``rows``, which all lie on ``days``, in place of what those days held."""
+        if self.has_batch(batch_no):
+            return
+        replaced = self.read().where(F.col("day").isin(days)).count() if self.exists() else 0
+        subfolder = self.folder.fresh_name(f"v{len(self._known)}")
+        written, _ = self._save(rows.hint("rebalance", "day"), subfolder, "day")
+        inserted, total = max(0, written - replaced), self._rows_total() + written - replaced
+        counts = inserted, written - inserted, total
+        self._record(Write("MERGE", batch_no, subfolder, *counts, days=list(days)), rows)
+
+    def _register(self, writes: list[Write]) -> None:
+        days = {day: f"{write.subfolder}/day={day}" for write in writes for day in write.days}
+        self._register_partitions("day", days)
+
+    def _subfolders(self, writes: list[Write]) -> Collection[str]:
+        return {day: write.subfolder for write in writes for day in write.days}.values()
+
 
 class Log(_Audited):
-    """An append-only table. Each append is one partition, numbered in the column ``delivery``."""
+    """A table of deliveries. Each is one partition, numbered in the column ``delivery``."""
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> int:
         """Add a delivery unless it was added before, and return its ``delivery`` number.
@@ -238,22 +348,33 @@ class Log(_Audited):
         """
         if (version := self._version_of(batch_no)) is not None:
             return version
-        self._add(rows, self.folder.fresh_name(f"d{len(self._known)}"), batch_no)
+        subfolder = self.folder.fresh_name(f"d{len(self._known)}")
+        added, _ = self._save(rows, subfolder)
+        write = Write("APPEND", batch_no, subfolder, added, 0, self._rows_total() + added)
+        self._record(write, rows)
         return self._known[-1].version
 
+    def withdraw(self, batch_no: int) -> DataFrame:
+        """Take a delivery out of the table, once, and return its rows, whose files stay."""
+        if not self.has_batch(batch_no):
+            raise LookupError(f"{self.name} has no delivery {batch_no}")
+        added = self._known[self._version_of(batch_no)]
+        rows = self.spark.read.schema(self._schema()).parquet(self.folder / added.subfolder)
+        if not self.has_batch(batch_no, withdrawn=True):
+            counts = 0, added.rows_inserted, self._rows_total() - added.rows_inserted
+            self._record(Write(WITHDRAW, batch_no, added.subfolder, *counts), rows)
+        return rows
+
     def _register(self, writes: list[Write]) -> None:
-        if not self._registered:
-            unregister(self.spark, self.name)
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({self._schema().toDDL()}, delivery int) "
-                f"USING parquet PARTITIONED BY (delivery) LOCATION {literal(self.folder.path)}"
-            )
-        partitions = " ".join(
-            f"PARTITION (delivery = {write.version}) "
-            f"LOCATION {literal(self.folder / write.subfolder)}"
+        numbers = {write.subfolder: write.version for write in reversed(self._known)}
+        deliveries = {
+            numbers[write.subfolder]: None if write.operation == WITHDRAW else write.subfolder
             for write in writes
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        }
+        self._register_partitions("delivery", deliveries)
+
+    def _subfolders(self, writes: list[Write]) -> Collection[str]:
+        return [write.subfolder for write in writes]
 
 
 def _flagged(rows: DataFrame, fresh: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from pathcredit.sources.catalog import identifier, register_folder, use_database
 from pathcredit.sources.files import Folder
 from pathcredit.sources.scratch import scratch_folder
-from pathcredit.sources.tables import Log, Table
+from pathcredit.sources.tables import DatedTable, Log, Table
 
 
 class Warehouse:
@@ -38,6 +38,10 @@ class Warehouse:
         """A table that is replaced or merged into, kept in ``folder`` or under its own name."""
         return Table(self.spark, self.qualified(name), folder or self.folder / name, feed)
 
+    def dated(self, name: str) -> DatedTable:
+        """A table of which each write replaces some days."""
+        return DatedTable(self.spark, self.qualified(name), self.folder / name)
+
     def log(self, name: str, feed: str | None = None) -> Log:
         """A table that deliveries are appended to."""
         return Log(self.spark, self.qualified(name), self.folder / name, feed)
@@ -46,6 +50,10 @@ class Warehouse:
         """Where a stream saves its progress."""
         return self.folder / f"_progress/{stream}"
 
+    def landing(self, stream: str) -> str:
+        """Where stored rows are laid out for a stream that replays them."""
+        return self.folder / f"landing/{stream}"
+
     def register(self, name: str, folder: str, schema: StructType) -> DataFrame:
         """Name an existing folder of Parquet files and read it by that name."""
         table = self.qualified(name)
@@ -57,10 +65,13 @@ class Warehouse:
     ) -> DataFrame:
         """Write rows to a plain Parquet folder, register it and read it back by name.
 
-        A folder that already holds data is refused unless ``append`` is set.
+        A folder that already holds data is refused unless ``append`` is set. A table with
+        versions gets a new one.
         """
         target = Folder(self.spark, folder or self.folder / name)
         if not append and target.holds_files():
             raise FileExistsError(f"{target.path} already holds data")
+        if (table := self.table(name, folder)).has_history():
+            return table.append(rows)
         rows.write.mode("append").parquet(target.path)
         return self.register(name, target.path, rows.schema)

@@ -1,16 +1,17 @@
 """Streams that keep the tally current, and with it the chain and the shares of all models.
 
-A micro-batch withdraws what its users' journeys counted so far and adds what they count now. The
-journeys of all other users are neither shuffled nor sorted.
+A micro-batch recounts only the days that it touches in its own users' journeys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.operators.attribution import shares_of_stored
 from pathcredit.operators.chain import transition_counts, transition_matrix
 from pathcredit.operators.refresh import ATTRIBUTION
-from pathcredit.operators.tally import add_up, tally, tally_change
+from pathcredit.operators.running_tally import RunningTally
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming.runner import STREAM, writer
 
@@ -19,41 +20,14 @@ TRANSITIONS = "gold_transition_matrix"
 _COLUMNS = ("uid", "time", "conversion", "channel")
 
 
-class RunningTally:
-    """A stored tally of ``archive``, a log that is never copied, plus all deliveries since."""
-
-    def __init__(self, warehouse: Warehouse, name: str, archive: DataFrame | None = None):
-        self.table = warehouse.table(f"{name}_tally")
-        self._log = warehouse.log(f"{name}_touches")
-        self._archive = None if archive is None else archive.select(*_COLUMNS)
-        if archive is not None and not self.table.exists():
-            self.table.create(tally(archive))
-
-    def add(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Count a delivery, once, and return the tally."""
-        if self.table.has_batch(batch_no):
-            return self.table.read()
-        delivery = self._log.append(batch.select(*_COLUMNS), batch_no)
-        log = self._log.read()
-        delivered = log.where(f"delivery = {delivery}")
-        if not self.table.exists():
-            return self.table.replace(tally(delivered), batch_no)
-        earlier = log.where(f"delivery < {delivery}").drop("delivery")
-        if self._archive is not None:
-            earlier = earlier.unionByName(self._archive)
-        updated = add_up(self.table.read().unionByName(tally_change(earlier, delivered)))
-        return self.table.replace(updated, batch_no)
-
-
 def track_transitions(
     stream: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the stored transition matrix equal to that of all touches so far."""
-    running, matrix = RunningTally(warehouse, TRANSITIONS), warehouse.table(TRANSITIONS)
+    count, matrix = _counter(warehouse, TRANSITIONS), warehouse.table(TRANSITIONS)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        counts = transition_counts(running.add(batch, batch_no))
-        matrix.replace(transition_matrix(counts), batch_no)
+        matrix.replace(transition_matrix(transition_counts(count(batch, batch_no))), batch_no)
 
     return writer(stream, warehouse, TRANSITIONS, interval).foreachBatch(apply).start()
 
@@ -65,12 +39,27 @@ def track_attribution(
 
     Every share depends on its model's total, so an update rewrites all keys and drops stale ones.
     """
-    running = RunningTally(warehouse, ATTRIBUTION, archive)
     shares = warehouse.table(ATTRIBUTION, feed=STREAM)
-    if not shares.exists():
-        shares.create(shares_of_stored(running.table.read()))
+    shares.create(shares_of_stored(RunningTally(warehouse, ATTRIBUTION).start(archive)))
+    count = _counter(warehouse, ATTRIBUTION, archive)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        shares.replace(shares_of_stored(running.add(batch, batch_no)), batch_no)
+        shares.replace(shares_of_stored(count(batch, batch_no)), batch_no)
 
     return writer(stream, warehouse, ATTRIBUTION, interval).foreachBatch(apply).start()
+
+
+def _counter(
+    warehouse: Warehouse, name: str, archive: DataFrame | None = None
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that logs a micro-batch and returns the tally. ``archive`` is never copied."""
+    running, log = RunningTally(warehouse, name), warehouse.log(f"{name}_touches")
+
+    def count(batch: DataFrame, batch_no: int) -> DataFrame:
+        delivery = log.append(batch.select(*_COLUMNS), batch_no)
+        earlier = log.read().where(f"delivery < {delivery}").select(*_COLUMNS)
+        if archive is not None:
+            earlier = earlier.union(archive.select(*_COLUMNS))
+        return running.add(log.read().where(f"delivery = {delivery}"), earlier, batch_no)
+
+    return count

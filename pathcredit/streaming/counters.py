@@ -38,11 +38,14 @@ def track_campaign_cost(
     """Keep each campaign and channel's touches, conversion events and cost per event current."""
     table, key = warehouse.table(CAMPAIGN_COST), ["campaign_id", "channel"]
 
-    def apply(counts: DataFrame, _: int) -> None:
+    def apply(counts: DataFrame, batch_no: int) -> None:
         costs = counts.join(total_spend(spend), key, "left").selectExpr(
             "*", "try_divide(dollar_spend, conversion_events) AS cost_per_conversion"
         )
-        table.merge(costs, key)
+        if table.has_batch(batch_no):
+            # Spark commits the running totals only once a micro-batch has been read.
+            counts.write.format("noop").mode("append").save()
+        table.merge(costs, key, batch_no)
 
     totals = stream.groupBy(*key).agg(*map(F.expr, _COUNTS))
     updates = writer(totals, warehouse, CAMPAIGN_COST, interval).outputMode("update")

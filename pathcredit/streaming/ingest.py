@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.joins import join_on
+from pathcredit.operators.days import on_days_of
 from pathcredit.operators.skew import join_lookup
 from pathcredit.schemas import TOUCH_COLUMNS
 from pathcredit.sources.csv_exports import watch_exports
 from pathcredit.sources.files import Folder
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import on_days_of, writer
+from pathcredit.streaming.runner import writer
 
 BRONZE = "bronze"
 ADDED_TOUCHES = "added_touches"

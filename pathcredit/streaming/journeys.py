@@ -4,19 +4,23 @@ Their memory is the stored tables and not keyed streaming state, which would hav
 user's whole history in one value, forever.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pathcredit.functions.clock import DAY, period
+from pathcredit.functions.clock import DAY, day_number, period
 from pathcredit.functions.ordering import first_touch, last_touch
+from pathcredit.operators.days import days_of, on_days_of
 from pathcredit.operators.journeys import AD, TRACEABLE
 from pathcredit.operators.refresh import JOURNEYS, JourneyStore
 from pathcredit.operators.revenue import latest_touch
 from pathcredit.operators.skew import join_lookup
 from pathcredit.sources.scratch import materialize
+from pathcredit.sources.tables import DatedTable
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import STREAM, on_days_of, writer
+from pathcredit.streaming.runner import STREAM, writer
 
 EXPIRING_JOURNEYS = "expiring_journeys"
 CREDITED_CONVERSIONS = "credited_conversions"
@@ -38,14 +42,16 @@ def track_expiring_journeys(
 
     Touches within one period of that length always belong together, so they are summed up first.
     Those spans and the user's stored journeys are then joined wherever no long gap parts them.
-    No touch has to be kept, and a user never has more spans than periods.
+    No touch has to be kept, and a user never has more spans than periods. The table is
+    partitioned by the day on which journeys end, and only days whose rows change are rewritten.
     """
-    table = warehouse.table(EXPIRING_JOURNEYS)
+    table = warehouse.dated(EXPIRING_JOURNEYS)
     silence = silence_days * DAY
 
     def apply(batch: DataFrame, batch_no: int) -> None:
+        if table.has_batch(batch_no):
+            return
         touches = batch.where(TRACEABLE)
-        users = touches.select("uid").distinct()
         spans = touches.groupBy("uid", period("time", silence).alias("period")).agg(
             F.expr("min(time) AS started_at"),
             F.expr("max(time) AS ended_at"),
@@ -54,10 +60,16 @@ def track_expiring_journeys(
             first_touch().alias("first_touch"),
             last_touch().alias("last_touch"),
         )
-        spans = spans.drop("period")
+        spans = materialize(spans.drop("period"))
+        users, known = spans.select("uid").distinct(), spans.limit(0)
         if table.exists():
-            spans = spans.unionByName(table.read().join(users, "uid", "left_semi"))
-        table.merge(_join_spans(spans, silence), ["uid"], batch_no, scope=users)
+            first_day = spans.agg(F.min(day_number("started_at"))).first()[0]
+            recent = table.read().where(F.col("day") >= F.lit(first_day) - silence_days)
+            known = materialize(recent.join(users, "uid", "left_semi").drop("day"))
+        joined = materialize(_join_spans(spans.unionByName(known), silence))
+        versions = joined.unionByName(known).groupBy("uid", "ended_at", "touches").count()
+        days = days_of(versions.where("count = 1"), "ended_at")
+        _merge_days(table, joined.withColumn("day", day_number("ended_at")), users, days, batch_no)
 
     return writer(stream, warehouse, EXPIRING_JOURNEYS, interval).foreachBatch(apply).start()
 
@@ -68,8 +80,9 @@ def credit_conversions(
     """Keep a table that matches each conversion with the user's latest ad of the days before.
 
     A micro-batch settles its own conversions and those stored ones that its ads could still win.
+    The table is partitioned by the day of the conversion, and only their days are rewritten.
     """
-    table, ad_log = warehouse.table(CREDITED_CONVERSIONS), warehouse.log(AD_LOG)
+    table, ad_log = warehouse.dated(CREDITED_CONVERSIONS), warehouse.log(AD_LOG)
     current = period("time", lookback_days * DAY)
 
     def near(rows: DataFrame, others: DataFrame, offset: int) -> DataFrame:
@@ -87,7 +100,9 @@ def credit_conversions(
         ad_log.append(ads.select("uid", "time", "channel", "campaign_id"), batch_no)
         pending = batch.where(f"{TRACEABLE} AND conversion = 1").select("uid", "time")
         if table.exists():
-            settled = table.read().selectExpr("uid", "converted_at AS time")
+            in_reach = {day + ahead for day in days_of(ads) for ahead in range(lookback_days + 1)}
+            settled = table.read().where(F.col("day").isin(in_reach))
+            settled = settled.selectExpr("uid", "converted_at AS time")
             pending = pending.unionByName(near(settled, ads, -1))
         pending = materialize(pending.distinct())
         candidates = near(on_days_of(ad_log.read(), pending, lookback_days), pending, 1)
@@ -100,12 +115,21 @@ def credit_conversions(
             "touch.campaign_id",
             "touch.time AS ad_time",
         )
-        key = ["uid", "converted_at"]
-        table.merge(credited, key, batch_no, scope=pending.toDF(*key))
+        dated = credited.withColumn("day", day_number("converted_at"))
+        _merge_days(table, dated, pending.toDF("uid", "converted_at"), days_of(pending), batch_no)
 
     return writer(stream, warehouse, CREDITED_CONVERSIONS, interval).foreachBatch(apply).start()
 
 
+def _merge_days(
+    table: DatedTable, rows: DataFrame, keys: DataFrame, days: Sequence[int], batch_no: int
+) -> None:
+    """On these days, put ``rows`` in place of the stored rows that have one of the ``keys``."""
+    if table.exists():
+        rows = rows.unionByName(table.read().join(keys, keys.columns, "left_anti"))
+    table.replace_days(rows.where(F.col("day").isin(days)), days, batch_no)
+
+
 def _join_spans(spans: DataFrame, silence: int) -> DataFrame:
     in_order = Window.partitionBy("uid").orderBy("started_at")
     heard_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

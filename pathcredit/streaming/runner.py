@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pathcredit.functions.clock import DAY, period
-from pathcredit.sources.scratch import staging_folder
+from pathcredit.sources.files import Folder
 from pathcredit.sources.warehouse import Warehouse
 
 # The feed of micro-batch numbers, in tables that also take numbered deliveries.
 STREAM = "stream"
-MAX_LISTED_DAYS = 400
+# A backlog is worked off in micro-batches of about this many bytes of files.
+BATCH_BYTES = 64 << 30
 
 StreamJob = Callable[[DataFrame], StreamingQuery]
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``."""
-    return spark.readStream.schema(schema).parquet(folder)
+def watch_folder(
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that land in ``folder``, about ``batch_bytes`` at a time."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def writer(
@@ -31,37 +33,26 @@ def writer(
     return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
 
 
-def replay(rows: DataFrame, arrival: Column, job: StreamJob) -> None:
+def replay(rows: DataFrame, arrival: Column, job: StreamJob, landing: str) -> None:
     """Feed every row of a stored table to a streaming job, as two scheduled runs would see them.
 
     The backlog lands first, and the job works it off and stops. The rows whose ``arrival`` is the
-    latest, or unknown, land during the stop and are picked up by the restart.
+    latest, or unknown, land during the stop and are picked up by the restart. A replay that is
+    started again with the same ``landing`` folder lands nothing twice.
     """
     spark = rows.sparkSession
     in_backlog = (arrival < F.lit(rows.agg(F.max(arrival)).first()[0])).eqNullSafe(True)
-    with staging_folder(spark, "landing") as landing:
-        for delivery in (rows.where(in_backlog), rows.where(~in_backlog)):
-            delivery.write.mode("append").parquet(landing)
-            job(watch_folder(spark, landing, rows.schema.toDDL())).awaitTermination()
-
-
-def on_days_of(history: DataFrame, batch: DataFrame, lookback_days: int = 0) -> DataFrame:
-    """The rows of ``history`` that are untimed or fall on, or shortly before, a day of ``batch``.
-
-    The filter is a list of time ranges, which Parquet statistics can skip files by. A batch that
-    spans too many days to list leaves ``history`` whole.
-    """
-    found = batch.select(period("time", DAY)).dropna().distinct().take(MAX_LISTED_DAYS + 1)
-    if len(found) > MAX_LISTED_DAYS:
-        return history
-    ranges: list[list[int]] = []
-    for day in sorted(row[0] for row in found):
-        if ranges and day - lookback_days <= ranges[-1][1]:
-            ranges[-1][1] = day + 1
-        else:
-            ranges.append([day - lookback_days, day + 1])
-    tests = (
-        f"time >= timestamp_micros({start * DAY}) AND time < timestamp_micros({end * DAY})"
-        for start, end in ranges
-    )
-    return history.where(" OR ".join(["time IS NULL", *tests]))
+    for name, delivery in ("backlog", rows.where(in_backlog)), ("rest", rows.where(~in_backlog)):
+        landed = land_once(spark, landing, name, delivery.write.parquet)
+        job(watch_folder(spark, f"{landed}/*", rows.schema.toDDL())).awaitTermination()
+
+
+def land_once(spark: SparkSession, landing: str, name: str, write: Callable[[str], object]) -> str:
+    """Let the files that ``write`` makes appear all together, and return the folder to watch."""
+    folder, landed = Folder(spark, landing), Folder(spark, f"{landing}/landed")
+    if name not in landed.entries():
+        draft = folder.fresh_name("draft")
+        write(folder / draft)
+        landed.create()
+        folder.publish(draft, f"landed/{name}")
+    return landed.path

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -93,7 +94,7 @@ def stop_at_every_write(monkeypatch, job: Callable):
 
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "write_note", interrupted)
-        for _ in range(30):
+        for _ in range(60):
             try:
                 result = job()
             except Exception as error:
@@ -105,6 +106,21 @@ def stop_at_every_write(monkeypatch, job: Callable):
     raise AssertionError("the job keeps repeating its writes")
 
 
+def rows_read(spark: SparkSession, action: Callable) -> int:
+    """The rows that all tasks of an action read from files, checkpoints included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: tuple) -> list:
     def key(value):
         if value is None:

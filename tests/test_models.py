@@ -147,7 +147,7 @@ def simulated_hazards(truth: dict, users: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("dense_features", [MAX_DENSE_FEATURES, 0], ids=["Newton", "EM"])
+@pytest.mark.parametrize("dense_features", [MAX_DENSE_FEATURES, 0], ids=["narrow", "wide"])
 def test_survival_model_recovers_strength_and_duration(spark, dense_features):
     truth = {"quick": (0.3, 0.2), "slow": (0.15, 4.0), "useless": (0.0, 1.0)}
     rows = simulated_hazards(truth, 10_000)
@@ -162,11 +162,20 @@ def test_survival_model_recovers_strength_and_duration(spark, dense_features):
 
 
 def test_survival_model_credits_every_first_conversion_of_odd_rows(spark, odd_dir, short_legs):
-    timed = [t for t in map(slow.Touch._make, ODD_TOUCHES) if t.time and t.time.timestamp() > 0]
+    events = [t for t in map(slow.Touch._make, ODD_TOUCHES) if t.conversion == 1]
     result = learning.survival_attribution(spark, odd_dir).collect()
-    converters = {t.uid for t in timed if t.conversion == 1}
+    converters = {t.uid for t in events if t.time and t.time.timestamp() > 0}
     assert sum(row.conversions_attributed for row in result) == pytest.approx(len(converters))
     assert sum(row.attribution_percent for row in result) == pytest.approx(1)
+    untimed = {row.channel: row.untimed_conversions for row in result if row.untimed_conversions}
+    assert untimed == {None: len({t.uid for t in events} - converters)}
+
+
+def test_stray_timestamps_do_not_change_the_time_at_risk(spark):
+    rows = simulated_hazards({"A": (0.3, 1.0)}, 500)
+    strays = [touch("0", hours, "A") for hours in (-483_599.99, -100_000, 2000, 500_000)]
+    clean, dirty = (survival.survival_attribution(frame(spark, r)) for r in (rows, rows + strays))
+    assert_same_rows(dirty, clean, tolerance=1e-6)
 
 
 def test_response_curves_are_recovered_and_no_other_split_earns_more(spark):
@@ -193,10 +202,29 @@ def test_response_curves_are_recovered_and_no_other_split_earns_more(spark):
         assert best - 1e-9 <= a.proposed_conversions + b.proposed_conversions <= best * 1.0001
 
 
-def test_response_plan_skips_budgets_that_cannot_be_spent(spark, odd_dir):
+def test_response_plan_lists_every_budget_and_splits_the_net(spark, odd_dir):
     plan = learning.response_curve_budget(spark, odd_dir)
-    budgets = plan.groupBy("campaign_id").agg(F.sum("proposed_dollar_spend"))
-    assert_same_rows(budgets, [("c1", 2000.3), ("c2", 37.5), ("C2", 10)])
+    budgets = plan.groupBy("campaign_id", "status").agg(F.sum("proposed_dollar_spend"))
+    assert_same_rows(
+        budgets,
+        [
+            *[("c1", "planned", 2000.3), ("c1", "unfunded", 0), (None, "planned", 80.64)],
+            *[("C2", "planned", 10), ("C2", "unfunded", 0)],
+            *[(campaign, "no_budget", None) for campaign in ("c2", "unserved", "", "Start")],
+        ],
+    )
+
+
+def test_a_refund_shrinks_the_budget_that_is_split(spark):
+    spent = [("c", "A", 100.0), ("c", "B", -30.0), (None, "new", 5.0)]
+    plan = response.optimal_budgets(
+        frame(spark, spent, "campaign_id string, channel string, dollar_spend double"),
+        frame(spark, [], "campaign_id string, channel string, conversions_attributed double"),
+    )
+    assert_same_rows(
+        plan.select("channel", "proposed_dollar_spend", "spend_ratio", "extrapolated"),
+        [("A", 70, 0.7, True), ("B", 0, None, None), ("new", 5, 1, True)],
+    )
 
 
 @pytest.mark.parametrize(

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from pathcredit.operators import journeys, reports, weighted
+from pathcredit.operators.days import on_days_of
+from pathcredit.operators.skew import HEAVY_ROWS_SETTING, split_heavy
 from pathcredit.operators.tally import state_transitions, tally
 from pathcredit.sources.datasets import read_touches
-from pathcredit.streaming.runner import on_days_of
+from tests.support import rows_read
 
 
 @pytest.fixture
@@ -47,6 +49,16 @@ def test_touches_are_summed_up_before_their_first_shuffle(plan_of, operator):
     assert "collect_list" not in below_first_shuffle
 
 
+def test_the_heavy_route_filters_by_value_and_scans_little(spark, medium_dir, plan_of, short_legs):
+    spark.conf.set(HEAVY_ROWS_SETTING, "250")
+    heavy = plan_of(lambda touches: split_heavy(touches, ["uid"]).heavy)
+    assert re.search(r"PushedFilters: \[[^]]*\(uid,", heavy)
+    spark.conf.set(HEAVY_ROWS_SETTING, "1000")
+    touches = read_touches(spark, medium_dir)
+    # One scan each for the sample, the ordinary users, the heavy users' borders and their legs.
+    assert rows_read(spark, lambda: tally(touches).collect()) < 4.5 * touches.count()
+
+
 def test_filters_reach_the_files(plan_of):
     assert "EqualTo(conversion,1)" in plan_of(reports.conversions_by_date)
     narrowed = plan_of(lambda touches: on_days_of(touches, touches.dropna().limit(1)))

@@ -55,12 +55,38 @@ def test_a_failed_write_leaves_the_previous_table_readable(spark, warehouse):
     assert table.history().count() == 1
 
 
-def test_only_versions_written_by_the_same_object_are_cleared_away(spark, warehouse, tmp_path):
-    warehouse.table("t", str(tmp_path)).replace(spark.range(1))
-    table = warehouse.table("t", str(tmp_path))
+def test_a_run_clears_away_its_own_old_versions_and_lists_the_others(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr("pathcredit.sources.files._MADE_IN_THIS_RUN", set())
+        warehouse.table("t", str(tmp_path)).replace(spark.range(1))
     for size in range(2, 7):
-        table.replace(spark.range(size))
+        warehouse.table("t", str(tmp_path)).replace(spark.range(size))
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v3", "v4", "v5"]
+    unused = warehouse.table("t", str(tmp_path)).unused_folders()
+    assert [Path(folder).name[:2] for folder in unused] == ["v0"]
+
+
+@pytest.mark.parametrize("stored_as", ["table in its folder", "table elsewhere", "files only"])
+def test_a_table_stored_by_other_means_stays_untouched(spark, warehouse, odd_dir, stored_as):
+    own, folder = frame(spark, [("mine", 1)], PAIRS).write, warehouse.folder / "gold_attribution"
+    if stored_as == "files only":
+        own.partitionBy("value").parquet(folder)
+    else:
+        path = folder if stored_as == "table in its folder" else f"{folder}_elsewhere"
+        own.option("path", path).saveAsTable("gold_attribution")
+    assert tuples(attribution.heuristic_attribution(spark, odd_dir, warehouse)) == [("mine", 1)]
+    with pytest.raises(FileExistsError, match="other means"):
+        warehouse.table("gold_attribution").merge(frame(spark, [("new", 2)], PAIRS), ["key"])
+    assert tuples(spark.table("gold_attribution")) == [("mine", 1)]
+
+
+def test_a_retried_append_adds_nothing_twice(spark, warehouse, monkeypatch):
+    warehouse.table("t").create(frame(spark, [("a", 1)], PAIRS))
+    added = frame(spark, [("b", 2)], PAIRS)
+    result = stop_at_every_write(monkeypatch, lambda: warehouse.table("t").append(added, 1))
+    assert_same_rows(result, [("a", 1), ("b", 2)])
 
 
 def test_a_log_does_not_inherit_the_deliveries_of_a_namesake(spark, tmp_path):
@@ -157,7 +183,7 @@ def test_a_refresh_that_is_stopped_at_every_write_ends_the_same(spark, tmp_path,
 
 def test_the_workflow_leaves_every_table_and_view_for_sql(spark, warehouse, odd_dir):
     workflow.attribution_workflow(spark, odd_dir, warehouse)
-    names = """bronze user_journey_view gold_user_journey attribution_view gold_attribution
+    names = """bronze user_journey_view gold_journey_parts attribution_view gold_attribution
         markov_state_transitions transition_matrix markov_chain_attribution_update gold_ad_spend
         exploded_gold_ad_spend base_conversion_rate conversions_by_date attribution_by_model_type
         cpa_summary spend_optimization_view spend_optimization_final"""

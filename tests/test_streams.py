@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from pathcredit import schemas
+from pathcredit.operators.days import on_days_of
 from pathcredit.operators.refresh import JourneyStore
-from pathcredit.plans import journeys_sql, markov_sql, streams_sql
+from pathcredit.plans import journeys_sql, markov_sql, streams, streams_sql
 from pathcredit.sources.datasets import read_touches
 from pathcredit.sources.files import Folder
 from pathcredit.streaming import attribution, counters, ingest, journeys
-from pathcredit.streaming.runner import on_days_of, watch_folder
+from pathcredit.streaming.runner import watch_folder
 from tests.made_up import ODD_BATCHES, ODD_TOUCHES
 from tests.support import (
     arrow_table,
@@ -58,7 +59,63 @@ def test_shuffled_and_stopped(warehouse, odd_dir, deliver, monkeypatch, job, tab
     job(deliver(first), warehouse).awaitTermination()
     stream = deliver(second)
     stop_at_every_write(monkeypatch, lambda: job(stream, warehouse).awaitTermination())
-    assert_matches_sql(warehouse.table(table).read(), odd_dir, statement)
+    opened = warehouse.dated if job is journeys.credit_conversions else warehouse.table
+    assert_matches_sql(opened(table).read().drop("day"), odd_dir, statement)
+
+
+@pytest.mark.parametrize("name", ["stream_attribution_refresh", "stream_campaign_cost"])
+def test_a_replay_resumes_in_its_warehouse(spark, warehouse, odd_dir, monkeypatch, name):
+    job = getattr(streams, name)
+    result = stop_at_every_write(monkeypatch, lambda: job(spark, odd_dir, warehouse))
+    assert_matches_sql(result, odd_dir, getattr(streams_sql, name.upper()))
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(
+    spark, warehouse, odd_dir, deliver, tmp_path
+):
+    rows = random.Random(5).sample(ODD_TOUCHES, len(ODD_TOUCHES))
+    for part in range(5):
+        deliver(rows[part::5])
+    stream = watch_folder(spark, str(tmp_path), schemas.TOUCHES, batch_bytes=1)
+    attribution.track_transitions(stream, warehouse).awaitTermination()
+    matrix = warehouse.table(attribution.TRANSITIONS)
+    assert matrix.history().count() == 5
+    assert_matches_sql(matrix.read(), odd_dir, markov_sql.TRANSITION_MATRIX)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "columns", "expected"),
+    [
+        (
+            journeys.credit_conversions,
+            journeys.CREDITED_CONVERSIONS,
+            ["uid", "converted_at", "channel"],
+            [("u", at(1), "A"), ("u", at(700), "late"), ("u", at(1000), None), ("v", at(701), "V")],
+        ),
+        (
+            journeys.track_expiring_journeys,
+            journeys.EXPIRING_JOURNEYS,
+            ["uid", "ended_at", "touches"],
+            [("u", at(1), 2), ("u", at(700), 3), ("u", at(1000), 1), ("v", at(701), 2)],
+        ),
+    ],
+    ids=["credit", "expiring"],
+)
+def test_untouched_dates_are_not_rewritten(warehouse, deliver, job, table, columns, expected):
+    arrivals = [
+        [touch("u", 0, "A"), touch("u", 1, "B", 1)],
+        [touch("u", 500, "C"), touch("v", 690, "V")],
+        [touch("u", 700, "D", 1), touch("v", 701, "D", 1)],
+        [touch(None, 3, "ignored")],
+        [touch("u", 1000, "E", 1)],
+        [touch("u", 600, "late")],
+    ]
+    for rows in arrivals:
+        job(deliver(rows), warehouse).awaitTermination()
+    stored = warehouse.dated(table).read()
+    assert_same_rows(stored.select(*columns), expected)
+    writes = stored.selectExpr("day", r"regexp_extract(_metadata.file_path, r'/(v\d+)-')")
+    assert [write for _, write in sorted(set(tuples(writes)))] == ["v0", "v5", "v4"]
 
 
 def test_micro_batches_are_not_mistaken_for_numbered_deliveries(spark, warehouse, odd_dir, deliver):

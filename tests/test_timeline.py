@@ -57,15 +57,33 @@ def test_running_values_do_not_depend_on_the_cut(spark, short_legs, heavy_rows):
     assert_same_rows(scan(frame(spark, rows, SCHEMA)), running_values(rows))
 
 
-def test_with_too_many_heavy_keys_to_list_every_row_is_cut(spark, short_legs, monkeypatch):
+@pytest.mark.parametrize("broadcast_keys", [1000, 2])
+def test_heavy_keys_that_are_too_many_to_list_are_all_cut(
+    spark, short_legs, monkeypatch, broadcast_keys
+):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
-    monkeypatch.setattr(skew, "MAX_OVERSIZE", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     rows = made_up_rows()
     split = skew.split_heavy(frame(spark, rows, SCHEMA), ["uid"])
-    assert split.light.isEmpty()
+    assert split.light.groupBy("uid").count().where("count > 5").isEmpty()
+    assert split.light.isEmpty() == (broadcast_keys == 2)
     assert_same_rows(scan(split), running_values(rows))
 
 
+def test_a_join_spreads_the_hottest_of_too_many_heavy_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    session = spark.newSession()
+    session.conf.set(skew.HEAVY_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 30_000, 1, 1).selectExpr("IF(id % 3 = 0, NULL, id % 50) AS uid")
+    partners = rows.distinct().selectExpr("uid", "coalesce(uid, -1) AS partner")
+    joined = skew.join_lookup(rows, partners, ["uid"], "left")
+    tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(partner = -1)")))
+    assert sum(size for _, size in tasks) == 10_000 and max(size for _, size in tasks) < 2500
+    assert joined.where("partner = coalesce(uid, -1)").count() == 30_000
+
+
 @pytest.mark.parametrize("input_partitions", [1, 8])
 def test_a_third_of_all_rows_being_copies_is_spread_over_bounded_legs(spark, input_partitions):
     rows = spark.range(0, 900_000, 1, input_partitions).selectExpr(

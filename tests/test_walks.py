@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from pathcredit.operators import absorbing, campaign_chain, higher_order, large_chain
-from pathcredit.operators.chain import MAX_CHAIN_EDGES, transition_counts
+from pathcredit.operators.chain import CHAIN_EDGES_SETTING, MAX_CHAIN_EDGES, transition_counts
 from pathcredit.operators.tally import tally
 from pathcredit.operators.walks import MAX_DENSE_STATES
 from pathcredit.plans import walks
@@ -38,6 +38,20 @@ def counts_of(spark, steps: Counter):
     return frame(spark, [(*step, count) for step, count in steps.items()], COUNTS)
 
 
+def assert_within_bound(effects, truth: dict):
+    """Estimated effects are never too low and at most 4% too high, and their shares sum to 1."""
+    rows = tuples(effects)
+    assert sorted(campaign for campaign, _, _ in rows) == sorted(truth)
+    total = sum(estimate for _, estimate, _ in rows)
+    for campaign, estimate, share in rows:
+        assert truth[campaign] - 1e-9 <= estimate <= 1.04 * truth[campaign] + 1e-9
+        assert share == pytest.approx(estimate / total)
+
+
+def true_effects(steps: Counter) -> dict:
+    return {state[1:]: slow.effect(steps, [state]) for state in slow.removable(steps)}
+
+
 def test_worked_example(spark):
     counts = transition_counts(tally(frame(spark, SEVEN_USERS)))
     without = absorbing.exact_attribution(counts).select("channel", "probability_without")
@@ -58,7 +72,8 @@ def test_exact_attribution(spark, max_edges):
     assert_same_rows(result.drop("probability_without"), slow.with_shares(effects))
 
 
-def test_pair_removal_effects(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("max_edges", ["inverse", "sparse in shards"], indirect=True)
+def test_pair_removal_effects(spark, odd_dir, monkeypatch, max_edges):
     monkeypatch.setattr(absorbing, "PAIRS_PER_TASK", 30)
     single = {channel: slow.effect(STEPS, [channel]) for channel in slow.removable(STEPS)}
     joint = {pair: slow.effect(STEPS, pair) for pair in combinations(single, 2)}
@@ -100,18 +115,41 @@ def test_campaigns_named_like_markers_stay_campaigns(spark, odd_dir, short_legs)
     expected = [(*campaign, *values[campaign]) for campaign in campaigns]
     assert_same_rows(walks.campaign_chain_values(spark, odd_dir), expected)
     effects = {campaign[0]: slow.effect(CAMPAIGN_STEPS, [campaign]) for campaign in campaigns}
-    assert_same_rows(walks.campaign_removal_effects(spark, odd_dir), slow.with_shares(effects))
+    assert_within_bound(walks.campaign_removal_effects(spark, odd_dir), effects)
 
 
 def test_a_chain_too_large_to_broadcast_its_values(spark, short_legs, monkeypatch):
     monkeypatch.setattr(large_chain, "MAX_BROADCAST_ROWS", 0)
     paths = [["Start", "#hub", f"#{n}", "#hub", f"#{n % 2}", slow.ENDS[n % 2]] for n in range(8)]
-    counts = counts_of(spark, slow.count_steps(paths))
-    assert_same_rows(
-        campaign_chain.campaign_removal_effects(counts, dense_states=0),
-        campaign_chain.campaign_removal_effects(counts),
-        tolerance=0.04,
+    steps = slow.count_steps(paths)
+    result = campaign_chain.campaign_removal_effects(counts_of(spark, steps))
+    assert_within_bound(result, true_effects(steps))
+
+
+def test_a_dense_chain_of_millions_of_edges(spark):
+    # Every campaign follows every other once; a quarter of the walks convert and a quarter end.
+    size = 2100
+    moves = spark.range(size * size, numPartitions=8).selectExpr(
+        f"concat('#', id div {size}) AS start_state",
+        f"concat('#', id % {size}) AS end_state",
+        "1L AS total_transitions",
     )
+    ends = spark.range(size).selectExpr(
+        f"stack(3, 'Start', concat('#', id), {size}L, concat('#', id), 'Conversion', {size // 2}L,"
+        f" concat('#', id), 'Null', {size // 2}L)"
+    )
+    counts, campaigns = moves.union(ends), list(map(str, range(size)))
+    assert_same_rows(campaign_chain.campaign_values(counts), [(c, 0.5, 2) for c in campaigns])
+    effects = campaign_chain.campaign_removal_effects(counts)
+    assert_within_bound(effects, dict.fromkeys(campaigns, 2 / (size + 1)))
+
+
+def test_too_many_edges_for_one_task_are_solved_by_joins(spark):
+    session = spark.newSession()
+    session.conf.set(CHAIN_EDGES_SETTING, "2")
+    steps = slow.count_steps([["Start", "A", "B", "A", "Conversion"], ["Start", "B", "Null"]])
+    result = absorbing.absorption_probabilities(counts_of(session, steps))
+    assert_same_rows(result, [(state, *values) for state, values in slow.solve(steps).items()])
 
 
 def test_large_chain_effects_keep_their_bound_with_a_hub_and_a_robot(spark, short_legs):
@@ -123,20 +161,14 @@ def test_large_chain_effects_keep_their_bound_with_a_hub_and_a_robot(spark, shor
     ]
     robot = ["Start", *["#ping", "#pong"] * 50_000, "#hub", "Conversion"]
     steps = slow.count_steps([*paths, robot])
-    result = campaign_chain.campaign_removal_effects(counts_of(spark, steps), dense_states=0)
-    rows = tuples(result)
-    assert len(rows) == len(slow.removable(steps))
-    assert sum(share for _, _, share in rows) == pytest.approx(1)
-    for campaign, estimate, _ in rows:
-        truth = slow.effect(steps, [f"#{campaign}"])
-        assert truth - 1e-9 <= estimate <= 1.04 * truth + 1e-9
+    result = campaign_chain.campaign_removal_effects(counts_of(spark, steps))
+    assert_within_bound(result, true_effects(steps))
 
 
-@both_solvers
-def test_without_conversions_effects_are_null(spark, dense_states):
+def test_without_conversions_effects_are_null(spark):
     counts = counts_of(spark, slow.count_steps([["Start", "#a", "#b", "Null"]]))
     assert_same_rows(
-        campaign_chain.campaign_removal_effects(counts, dense_states=dense_states),
+        campaign_chain.campaign_removal_effects(counts),
         [("a", None, None), ("b", None, None)],
     )
     assert tuples(absorbing.pair_removal_effects(counts)) == [("#a", "#b", None, None)]
