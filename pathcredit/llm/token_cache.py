@@ -1,8 +1,10 @@
 """Encode each distinct word once per task, and hand out token ids without a loop over words."""
 
+import json
 import os
+import string
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +12,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pathcredit.llm.batches import lists
+from pathcredit.llm.batches import byte_strings, flat_bytes, lists, offsets_of
 
 CACHED_WORDS = 1 << 20
 CACHED_BYTES = 1 << 26
 
-_SPACING_PROBE = " It's  one\ttest,\n\n12 Words\r\n(déjà) 'twas . "
+_WORDS_PER_LINE = 512
+_PROBE = " It's  one\ttest,\n\n12 Words\r\n(Déjà) 'twas . OK!"
+_LETTER, _BLANK, _MARK = 1, 2, 3
+_BYTE_KINDS = bytes(
+    _LETTER * (c in string.ascii_letters)
+    + _BLANK * (c in string.whitespace)
+    + _MARK * (c in string.punctuation)
+    for c in map(chr, range(256))
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,37 +47,68 @@ class WordCache:
         while len(self._words) > CACHED_WORDS or self._words.nbytes > CACHED_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        known, words = len(self._words), words.cast(pa.large_binary())
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if len(numbered.dictionary) > known:
-            self._ids = pa.concat_arrays([self._ids, encode_new(numbered.dictionary[known:])])
-            self._words = numbered.dictionary
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = words.cast(pa.large_binary()).dictionary_encode()
+        # The hash table is built on these few words and probed with the many known ones.
+        matches = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(numbered.dictionary), -1)
+        slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(new := numbered.dictionary.filter(slots < 0)):
+            slots[slots < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, encode_new(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        ids = self._ids.take(slots).take(numbered.indices)
         return lists(ids.offsets.to_numpy()[bounds], ids.values)
 
 
 class LibraryEncoder:
     """Encodes texts with the ``tokenizers`` library, adding no special tokens.
 
-    ``by_word`` sends each distinct word to the library only once. It suits tokenizers that drop
-    the white space between words, and is refused for those that are seen to keep it.
+    ``by_word`` sends each distinct word to the library only once. It suits tokenizers that
+    lower-case, drop white space and part letters from punctuation, and is refused for those that
+    are seen to do otherwise.
     """
 
     def __init__(self, path: str, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cache = WordCache() if by_word else None
+        added = json.loads(self._definition)["added_tokens"]
+        self._specials = [token["content"].encode().lower() for token in added]
         if by_word:
-            encode = Tokenizer.from_str(self._definition).encode
-            apart = encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-            if apart.ids != encode(_SPACING_PROBE, add_special_tokens=False).ids:
+            probe = pa.array([_PROBE])
+            if self(probe) != self._encode_texts(probe):
                 raise ValueError(f"{path} does not encode words independently of white space")
+            # Each task loads its own from the definition.
+            del self._tokenizer
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return pa.array([text.ids for text in encoded], pa.list_(pa.int32()))
-        words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.values, words.offsets.to_numpy(), self._encode_words)
+            return self._encode_texts(texts)
+        return self._cache.encode(*self._split(texts), self._encode_words)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut before white space, and leave fewer spellings of a word where that is safe.
+
+        An ASCII letter before another ASCII character takes no accent, so it can be lower-cased
+        and parted from a mark after it; but not while a special token could be made or broken.
+        """
+        data, offsets = flat_bytes(texts)
+        raw = data.tobytes()
+        kinds = np.frombuffer(raw.translate(_BYTE_KINDS), np.uint8)
+        cuts = np.append(kinds == _BLANK, True)
+        cuts[offsets] = True
+        lowered = raw.lower()
+        if not any(special in lowered for special in self._specials):
+            cuts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+            accented = np.flatnonzero(data[1:] >= 0x80)
+            plain = np.frombuffer(bytearray(lowered.replace(b"\n", b" ")), np.uint8)
+            plain[accented] = data[accented]
+            data = plain
+        starts = np.flatnonzero(cuts)
+        return byte_strings(data, starts), np.searchsorted(starts, offsets)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,10 +118,13 @@ class LibraryEncoder:
         return tokenizer
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one line, which is cheaper, and part the ids by their offsets."""
         parts = []
-        for at in range(0, len(words), 1024):
-            some = words[at : at + 1024].cast(pa.large_string()).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(np.array(encoded.word_ids), np.arange(len(some) + 1))
+        for at in range(0, len(words), _WORDS_PER_LINE):
+            some = pc.ascii_trim_whitespace(words[at : at + _WORDS_PER_LINE].cast("large_string"))
+            line = " ".join(some.to_numpy(zero_copy_only=False))
+            encoded = self._tokenizer.encode(line, add_special_tokens=False)
+            word_starts = offsets_of(pc.utf8_length(some).to_numpy() + 1)
+            bounds = np.searchsorted([end for _, end in encoded.offsets], word_starts, "right")
             parts.append(lists(bounds, np.array(encoded.ids, np.int32)))
         return pa.concat_arrays(parts)
