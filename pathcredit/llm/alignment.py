@@ -1,10 +1,10 @@
-"""Edit distance inside a diagonal band, one bit per cell (Myers, 1999; Hyyrö, 2003)."""
+"""Alignment inside a diagonal band, one bit per cell (Allison and Dix, 1986; Hyyrö, 2004)."""
 
 import numpy as np
 
 
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
-    """The Levenshtein distance of two integer sequences, or ``limit + 1`` if it is greater.
+    """The fewest insertions and deletions that turn ``a`` into ``b``, or ``limit + 1`` if more.
 
     An alignment of at most ``limit`` edits never leaves a band of ``limit + 1`` diagonals, so
     only that band of the table is computed, a column at a time.
@@ -31,22 +31,20 @@ def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
     for row in range(min(width, len(rows))):
         enter(row, 0)
 
-    # ``rise`` and ``fall`` mark where the column grows or shrinks by one, below the ``corner``.
-    rise, fall, corner, top = band, 0, len(b), 0
+    # ``level`` has a 0 for each row of the band at which the common subsequence grows by one.
+    level, common_above, top = band, 0, 0
     for column, symbol in enumerate(b.tolist()):
         if column > slack:
-            corner += (rise & 1) - (fall & 1)
-            rise, fall, top = rise >> 1 | lowest, fall >> 1, top + 1
+            common_above += ~level & 1
+            level, top = level >> 1 | lowest, top + 1
             if top + width <= len(rows):
                 enter(top + width - 1, top)
         first, bits = places.get(symbol, (top, 0))
-        equal = bits << first - top if first >= top else bits >> top - first
-        level = ((equal & rise) + rise ^ rise) | equal | fall
-        gain = (fall | band ^ (level | rise)) << 1 | 1
-        rise, fall = ((rise & level) << 1 | band ^ (level | gain)) & band, gain & level & band
+        matched = level & (bits << first - top if first >= top else bits >> top - first)
+        level = (level + matched | level - matched) & band
 
-    remaining = (1 << len(rows) - top) - 1
-    return min(corner + (rise & remaining).bit_count() - (fall & remaining).bit_count(), limit + 1)
+    common = common_above + width - level.bit_count()
+    return min(len(a) + len(b) - 2 * common, limit + 1)
 
 
 def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

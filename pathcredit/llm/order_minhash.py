@@ -1,7 +1,8 @@
 """Order MinHash sketches (Marçais et al., 2019), and the comparison that they stand in for.
 
-A text is the sequence of its k-mers: all runs of k words. Two texts are near copies if their
-edit similarity, 1 - distance / greater length, over those sequences reaches a threshold.
+A text is the sequence of its k-mers: all runs of k words. The similarity of two texts is the
+share of matches among the columns of their best alignment. For copies that keep their order it
+equals the Jaccard similarity of their k-mers, repeats counted; moving passages lowers it.
 """
 
 import hashlib
@@ -25,13 +26,13 @@ class OrderMinHash:
     """``sketches`` hashes per text, each of its ``picks`` smallest k-mers in text order.
 
     With the defaults, two long texts right at the threshold share a sketch with a probability
-    of 0.9998, and texts with the same k-mers in another order mostly do not.
+    of 0.99999, and texts with the same k-mers in another order far less often.
     """
 
     kmer_words: int = 5
     similarity: float = 0.8
     picks: int = 3
-    sketches: int = 24
+    sketches: int = 16
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or min(self.kmer_words, self.picks, self.sketches) < 1:
@@ -92,8 +93,8 @@ class OrderMinHash:
             held = np.zeros(len(distinct), np.int32)
             held[numbers[bounds[probe] : bounds[probe + 1]]] = 1
             shared = np.add.reduceat(held[numbers], bounds[:-1])
-            longer = np.maximum(lengths, lengths[probe])
-            for other in np.flatnonzero(others & (longer - shared <= self._edits(longer))):
+            both = lengths + lengths[probe]
+            for other in np.flatnonzero(others & (both - 2 * shared <= self._edits(both))):
                 a, b = classes[probe], classes[other]
                 if a != b and self._align(sequences[probe], sequences[other], int(shared[other])):
                     links.append((a, b))
@@ -128,13 +129,14 @@ class OrderMinHash:
             buckets = buckets * GOLDEN + kmers
         return buckets
 
-    def _edits(self, length: np.ndarray | int) -> np.ndarray:
-        return np.floor((1 - self.similarity) * length + ROUNDING)
+    def _edits(self, both: np.ndarray | int) -> np.ndarray:
+        """How many k-mers of two near copies, with ``both`` k-mers in all, may stay unmatched."""
+        return np.floor((1 - self.similarity) / (1 + self.similarity) * both + ROUNDING)
 
     def _align(self, a: np.ndarray, b: np.ndarray, shared: int) -> bool:
         """Every k-mer that is not shared costs an edit, so a band near that many is tried first."""
-        longer = max(len(a), len(b))
-        fewest, allowed = longer - shared, int(self._edits(longer))
+        both = len(a) + len(b)
+        fewest, allowed = both - 2 * shared, int(self._edits(both))
         limits = sorted({min(2 * fewest + 16, allowed), allowed}) if fewest <= allowed else []
         return any(banded_distance(a, b, limit) <= limit for limit in limits)
 

@@ -46,12 +46,11 @@ def split_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
 
 
-def edit_distance(a, b):
-    steps = np.arange(len(b) + 1)
-    row, b = steps, np.array(b)
-    for number, symbol in enumerate(a, 1):
-        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (b != symbol)))
-        row = np.minimum.accumulate(row - steps) + steps
+def common_length(a, b):
+    """The length of the longest common subsequence."""
+    row, b = np.zeros(len(b) + 1, int), np.array(b)
+    for symbol in a:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == symbol)))
     return int(row[-1])
 
 

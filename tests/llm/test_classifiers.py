@@ -92,7 +92,7 @@ def test_grades_of_odd_rows(spark):
     graded = quality.grade_documents(docs, model, 2)
     assert_same_rows(
         graded.selectExpr("doc_id", "round(expected_grade)", "kept"),
-        [*((n, 0, False) for n in range(1, 5)), (5, 1, False), (None, 2, True), *[(7, 2, True)] * 2],
+        [*((n, n // 5, False) for n in range(1, 6)), (None, 2, True), *[(7, 2, True)] * 2],
     )
     assert_same_rows(quality.keep_quality(docs, model, 1), tuples(docs)[4:])
 

@@ -15,7 +15,7 @@ from pathcredit.llm.near_dedup import drop_near_duplicates, near_duplicate_class
 from pathcredit.sources.scratch import materialize
 from tests.llm.support import (
     DOCS,
-    edit_distance,
+    common_length,
     edited,
     prose,
     smallest_reachable,
@@ -29,13 +29,13 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 def near_copies(a, b):
     a, b = ([hash(tuple(w[at : at + 5])) for at in range(len(w) - 4)] for w in (a, b))
-    longer = max(len(a), len(b))
-    return 2 * len(set(a) & set(b)) >= len(set(a)) and 5 * edit_distance(a, b) <= longer
+    matches = 0 if set(a).isdisjoint(b) else common_length(a, b)
+    return 5 * matches >= 4 * (len(a) + len(b) - matches)
 
 
 def test_classes_are_those_of_aligning_all_pairs(spark):
     base, passage = prose("base", 120), prose("passage", 80)
-    texts = [edited(base, seed, 1 + seed % 6) for seed in range(60)]
+    texts = [edited(base, seed, 1 + seed % 4) for seed in range(60)]
     texts += [f"{passage} {prose(seed, 25 + seed)}" for seed in range(25)]
     texts += [edited(text, 1, 1) for text in texts[-5:]] + [prose("alone", 90)]
     drifting = prose("drift", 600).split()

@@ -21,7 +21,7 @@ from pathcredit.llm.pretokenize import WordSplitter
 from pathcredit.llm.token_cache import LibraryEncoder, WordCache, tokenizer_path
 from pathcredit.llm.wavelet import WaveletMatrix
 from pathcredit.llm.words import Words
-from tests.llm.support import AWKWARD_TEXTS, edit_distance, edited, prose, split_words
+from tests.llm.support import AWKWARD_TEXTS, common_length, edited, prose, split_words
 
 SNIPPETS = [*"'stremvld aZ9!.\n\t  é中🙂", "  ", "'ll", "the", "<|endoftext|>"]
 # Characters that normalisation composes, reorders or expands.
@@ -69,10 +69,8 @@ def test_banded_distance_is_exact_up_to_its_limit():
         symbols = range(draw.choice([2, 3, 20]))
         a = draw.choices(symbols, k=draw.randint(0, 40))
         b = [s for x in a for s in draw.choice([[x]] * 5 + [[], draw.choices(symbols, k=2)])]
-        limit = draw.randint(0, 25)
-        assert banded_distance(np.array(a), np.array(b), limit) == min(
-            edit_distance(a, b), limit + 1
-        )
+        limit, distance = draw.randint(0, 25), len(a) + len(b) - 2 * common_length(a, b)
+        assert banded_distance(np.array(a), np.array(b), limit) == min(distance, limit + 1)
 
 
 def test_the_cut_is_the_cheapest_labelling():
