@@ -95,6 +95,18 @@ def test_intervals_agree_with_resampling_journeys_one_by_one(spark, odd_dir):
     assert_same_rows(confidence_intervals(frame(spark, ODD_TOUCHES[::-1])), rows)
 
 
+def test_intervals_have_the_binomial_width_with_many_journeys_per_bucket(spark):
+    touches = spark.range(100_000).selectExpr(
+        "string(id) AS uid",
+        "timestamp_seconds(0) AS time",
+        "IF(id % 5 = 0, 'A', 'B') AS channel",
+        "1 AS conversion",
+    )
+    for _, channel, share, lower, upper in tuples(confidence_intervals(touches)):
+        assert lower < share < upper and share == pytest.approx({"A": 0.2, "B": 0.8}[channel])
+        assert upper - lower == pytest.approx(2 * 1.96 * (0.2 * 0.8 / 100_000) ** 0.5, rel=0.15)
+
+
 def test_a_single_journey_leaves_no_doubt(spark):
     result = confidence_intervals(frame(spark, walk("only", "A", converts=True)), resamples=50)
     models = ("first_touch", "last_touch", "markov_exact")
