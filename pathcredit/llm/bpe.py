@@ -1,11 +1,19 @@
 """Encode texts to byte-level BPE token ids, and decode ids back to texts."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pathcredit.llm.batches import byte_strings, flat_bytes, offsets_of, sliced_udf, text_of
+from pathcredit.llm.batches import (
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    sliced_udf,
+    slices,
+    text_of,
+)
 from pathcredit.llm.merges import Merges
 from pathcredit.llm.pretokenize import WordSplitter
 from pathcredit.llm.token_cache import WordCache
@@ -17,61 +25,72 @@ class BytePairCodec:
     """Gives the ids and texts that the ``tokenizers`` library gives for the file at ``path``."""
 
     def __init__(self, path: str):
-        self.merges = Merges(path)
+        self._merges = Merges(path)
+        self._splitter = WordSplitter(self._merges.specials)
+        self._cache = WordCache()
+        unknown = pa.array([b""], pa.large_binary())
+        self._spellings = pa.concat_arrays([self._merges.spellings, unknown])
 
     def encode(self, text: str) -> Column:
         """The ids of the whole of a text column; none for null or empty text.
 
         No special token is added, but one that a text spells out becomes its id.
         """
-        merges, splitter, cache = self.merges, WordSplitter(self.merges.specials), WordCache()
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return cache.encode(*splitter.split(texts), merges.encode_words)
-
-        return sliced_udf(encode_texts, "array<int>", _SLICE_BYTES)(text_of(text))
+        # Marked so that the optimizer does not encode again for every use of the ids.
+        encode = sliced_udf(self.encode_texts, "array<int>", _SLICE_BYTES).asNondeterministic()
+        return encode(text_of(text))
 
     def decode(self, ids: str) -> Column:
         """The text of a column of ids, with special tokens spelled out; empty for null.
 
         Ids that are null or unknown are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
-        spellings = pa.concat_arrays([self.merges.spellings, pa.array([b""], pa.large_binary())])
-
-        def decode_lists(rows: pa.Array) -> pa.Array:
-            tokens, bounds = _flat_ids(rows)
-            data, offsets = flat_bytes(spellings.take(np.minimum(tokens, len(spellings) - 1)))
-            spelled = byte_strings(data, offsets[bounds]).cast(pa.binary())
-            try:
-                return spelled.cast(pa.string())
-            except pa.ArrowInvalid:
-                return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()])
+        return sliced_udf(self.decode_lists, "string")(ids)
 
-        return sliced_udf(decode_lists, "string")(ids)
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """What :meth:`encode` does inside a task."""
+        return self._cache.encode(*self._splitter.split(texts), self._merges.encode_words)
 
-
-def packed_ids(ids: str) -> Column:
-    """A column of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(rows: pa.Array) -> pa.Array:
+    def decode_lists(self, rows: pa.ListArray) -> pa.Array:
+        """What :meth:`decode` does inside a task."""
         tokens, bounds = _flat_ids(rows)
-        return byte_strings(tokens.view(np.uint8), 4 * bounds).cast(pa.binary())
-
-    return sliced_udf(pack, "binary")(ids)
+        data, offsets = flat_bytes(self._spellings.take(np.minimum(tokens, self._merges.size)))
+        spelled = byte_strings(data, offsets[bounds]).cast(pa.binary())
+        try:
+            return spelled.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()])
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Give each row's ``doc_id``, ``token_ids``, ``n_tokens`` and the ``decoded`` text.
 
-    Null text is empty. Of equally ranked merges the leftmost goes first. Null ids and repeated
-    rows pass through. Nothing is shuffled.
+    ``packed_ids`` has the same ids as little-endian unsigned 32-bit integers. Texts are encoded
+    whole, and null is empty. Of equally ranked merges the leftmost goes first. Null ids and
+    repeated rows pass through. Nothing is shuffled.
     """
-    encoded = docs.select("doc_id", codec.encode("text").alias("token_ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "decoded": codec.decode("token_ids")}
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                ids = codec.encode_texts(batch["text"][part])
+                tokens, bounds = _flat_ids(ids)
+                columns = {
+                    "doc_id": batch["doc_id"][part],
+                    "token_ids": ids,
+                    "n_tokens": np.diff(bounds),
+                    "decoded": codec.decode_lists(ids),
+                    "packed_ids": byte_strings(tokens.view(np.uint8), 4 * bounds).cast(pa.binary()),
+                }
+                yield pa.record_batch(columns)
+
+    texts = docs.select(docs["doc_id"].cast("bigint"), text_of("text").alias("text"))
+    return texts.mapInArrow(
+        round_trip,
+        "doc_id bigint, token_ids array<int>, n_tokens bigint, decoded string, packed_ids binary",
     )
 
 
-def _flat_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     tokens = rows.flatten().fill_null(-1).to_numpy().astype("<u4")
     return tokens, offsets_of(rows.value_lengths().fill_null(0).to_numpy())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.llm import warc
-from pathcredit.llm.bpe import BytePairCodec, encode_and_decode, packed_ids
+from pathcredit.llm.bpe import BytePairCodec, encode_and_decode
 from pathcredit.llm.decontamination import find_contamination
 from pathcredit.llm.embedding_dedup import embedding_duplicates
 from pathcredit.llm.extraction import extract_main_text
@@ -96,9 +96,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_token_digests(encoded: DataFrame) -> DataFrame:
-    """Replace the ``decoded`` text by its SHA-256, and add that of the ``token_ids``."""
-    digests = {
-        "ids_sha256": F.sha2(packed_ids("token_ids"), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return encoded.withColumns(digests).drop("decoded")
+    """Replace ``packed_ids`` and the ``decoded`` text by their SHA-256."""
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(digests).drop("packed_ids", "decoded")

@@ -40,7 +40,10 @@ def odd_docs(spark):
 
 def test_odd_texts_encode_like_the_library_and_come_back(odd_docs, codec):
     encode = library(jobs.BYTE_TOKENIZER).encode
-    expected = [(n, ids := encode(text or "").ids, len(ids), text or "") for n, text in ODD_DOCS]
+    expected = [
+        (doc_id, ids := encode(text or "").ids, len(ids), text or "", packed(ids))
+        for doc_id, text in ODD_DOCS
+    ]
     assert_same_rows(encode_and_decode(odd_docs, codec), expected)
 
 
