@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes like has-sidebar or tag-cookies describe an element and do not say what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,7 +74,9 @@ def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements with parents before children."""
     parser = _BlockParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    parser.close()
+    # As in a browser, a tag or comment that the page ends in is no text.
+    if not _UNFINISHED_MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     _inherit_marks(parser.elements)
     return parser.blocks, parser.elements
@@ -89,7 +94,8 @@ def _own_mark(tag: str, attributes: dict[str, str | None]) -> int:
         return BOILERPLATE
     if attributes and tag not in HEADINGS:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names))):
+        words = _NAME_WORD.findall(_DESCRIPTION.sub("", names))
+        if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
             return BOILERPLATE
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
@@ -110,7 +116,8 @@ def _inherit_marks(elements: list[Element]) -> None:
         wraps_page = element.holds_title and 2 * element.chars > elements[0].chars
         if element.mark == BOILERPLATE and wraps_page and element.tag != "header":
             element.mark = ARTICLE if element.tag == "article" else UNMARKED
-        if element.tag in HEADINGS and parent.tag == "header" and parent.parent.mark == ARTICLE:
+        in_header = parent.tag == "header" or (parent.tag, element.tag) == ("div", "h1")
+        if element.tag in HEADINGS and in_header and parent.parent.mark == ARTICLE:
             element.mark = ARTICLE
         else:
             element.mark = max(element.mark, parent.mark)

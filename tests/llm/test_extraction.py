@@ -35,6 +35,10 @@ LAYOUTS = {
         <div><h3>3 replies</h3>{f"<div><b>Ann</b><p>{OTHER}</div>" * 3}</div><div>© Site</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<br>{LINKS}<tr><td>Imprint</table>",
     "in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
+    "blog": f"""<article class="post tag-cookies has-comments"><div class=entry-header>
+        {BODY.replace("</h1>", "</h1><p>Posted on Monday</p></div>")}</article>
+        <ol class=comment-list><li>{OTHER * 9}</ol>""",
+    "cut off": f"<nav>{LINKS}</nav><article>{BODY}{'<a hr' * 50_000}",
     "teasers": f"""<article>{BODY}</article><div><article><h3><a href=/c>Next story</a></h3>
         </article></div><div><div><article><p>Nice post, thanks.</article></div></div>""",
 }
