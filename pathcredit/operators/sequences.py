@@ -20,7 +20,7 @@ def top_conversion_paths(touches: DataFrame, top: int = 100) -> DataFrame:
     """The routes with the most converting journeys, and their conversion rates.
 
     A heavy journey's route is spelled out only if it can matter: if it is short enough to equal
-    another user's, or if so few journeys convert that even a route of its own could be ranked.
+    an ordinary user's, or if it is as long as a converting one that could be ranked on its own.
     """
     journeys, legs = _channel_lists(touches)
     counts = _count_routes(_as_routes(journeys))
@@ -44,7 +44,9 @@ def top_conversion_paths(touches: DataFrame, top: int = 100) -> DataFrame:
     rivals = oversized.where(converts(F.col("outcome"))).count()
     if rivals == 0 or ranking.where(f"converting_journeys > {rivals}").count() == top:
         return ranking
-    return ranked_with(legs)
+    lengths = oversized.where(converts(F.col("outcome"))).select("length")
+    irrelevant = oversized.join(lengths, "length", "left_anti")
+    return ranked_with(join_lookup(legs, irrelevant, ["uid"], "left_anti"))
 
 
 def frequent_sequences(
