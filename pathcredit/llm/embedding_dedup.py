@@ -41,15 +41,17 @@ class GraphSearch:
     """The cosine from which vectors link, and how hard links are looked for.
 
     A vector lies in ``overlap`` shards of at most about ``shard_rows`` rows, which a k-means
-    tree of ``fanout`` children a node makes. ``degree``, ``alpha`` and ``beam`` shape the graph
-    and its search. The audit compares ``audit_rows`` vectors with all rows. Until it reaches
-    ``min_recall``, overlap and beam are doubled, for ``attempts`` searches at most.
+    tree makes; each of its nodes fits ``fanout`` children on about ``sample_rows`` vectors.
+    ``degree``, ``alpha`` and ``beam`` shape the graph and its search. The audit compares
+    ``audit_rows`` vectors with all rows. Until it reaches ``min_recall``, overlap and beam are
+    doubled, for ``attempts`` searches at most.
     """
 
     threshold: float = 0.9
     overlap: int = 4
     shard_rows: int = 1536
     fanout: int = 512
+    sample_rows: int = 8192
     degree: int = 16
     alpha: float = 1.2
     beam: int = 16
@@ -169,19 +171,20 @@ def _audited_search(
 
 
 def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
-    shards = store(
-        overlapping_shards(
-            distinct, search.overlap, search.shard_rows, search.fanout, search.threshold, store
-        )
-    )
+    vectors = distinct.select("id", "vector")
+    sizes = search.overlap, search.shard_rows, search.fanout, search.sample_rows
+    shards = store(overlapping_shards(vectors, *sizes, search.threshold, store))
     graph = (
-        shards.groupBy("cell", "block")
+        shards.select("id", "cell", "block")
+        .join(vectors, "id")
+        .groupBy("cell", "block")
         .applyInArrow(lambda shard: search.build(shard), "id bigint, neighbours array<bigint>")
         .groupBy("id")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
     )
+    nodes = distinct.drop("digest").join(graph, "id")
     return (
-        tiles(shards.join(graph, "id"), F.col("blocks"), F.col("blocks"))
+        tiles(shards.join(nodes, "id"), F.col("blocks"), F.col("blocks"))
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda tile: search.search(tile), "id bigint, links bigint, root bigint")
     )

@@ -16,9 +16,6 @@ from pathcredit.llm.flat_graph import cluster_centres
 from pathcredit.llm.spread import with_totals
 from pathcredit.llm.storage import Store
 
-# A cell's centres are fitted on about this many of its rows, and route as many at a time.
-SAMPLE_ROWS = 8192
-
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, finite, non-zero vectors as a matrix of doubles with rows of length 1."""
@@ -28,13 +25,19 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def overlapping_shards(
-    vectors: DataFrame, overlap: int, shard_rows: int, fanout: int, apart: float, store: Store
+    vectors: DataFrame,
+    overlap: int,
+    shard_rows: int,
+    fanout: int,
+    sample_rows: int,
+    apart: float,
+    store: Store,
 ) -> DataFrame:
-    """Copy each row (``id``, ``weight``, ``vector``) to its ``overlap`` nearest cells.
+    """Place each row (``id``, ``vector``) in its ``overlap`` nearest cells, without its vector.
 
-    A copy names its ``cell`` and all ``cells`` of its vector. Cells aim at half of ``shard_rows``.
+    A place names its ``cell`` and all ``cells`` of its id. Cells aim at half of ``shard_rows``.
     One that outgrows it is cut by hash into ``blocks``, and each ``block`` is a shard. Vectors of
-    different lengths never share a cell.
+    different lengths never share a cell. Centres are fitted on about ``sample_rows`` of a cell.
     """
     wanted = max(2 * overlap * vectors.count() / shard_rows, 1)
     depth = max(math.ceil(math.log(wanted, fanout)), 1)
@@ -53,14 +56,13 @@ def overlapping_shards(
             cosines = points @ centres.reshape(-1, points.shape[1]).T
         nearest = np.argsort(-cosines, axis=1)[:, :overlap]
         row, child = np.repeat(np.arange(len(rows)), nearest.shape[1]), nearest.ravel()
-        copies = rows.select(["id", "weight", "vector", "cell"]).take(row)
+        copies = rows.select(["id", "cell"]).take(row)
         return copies.append_column("child", [child]).append_column("fit", [cosines[row, child]])
 
-    placed = vectors.select("id", "weight", "vector", F.expr("bigint(size(vector)) AS cell"))
-    routed_schema = f"{placed.schema.toNullable().toDDL()}, child bigint, fit double"
+    placed = vectors.select("id", F.expr("bigint(size(vector)) AS cell"))
     by_fit = Window.partitionBy("id").orderBy(F.desc("fit"), "cell")
     for _ in range(depth):
-        blocks = _in_blocks(placed.drop("cells"), SAMPLE_ROWS)
+        blocks = _in_blocks(placed.drop("cells"), sample_rows).join(vectors, "id")
         centres = (
             blocks.where("block = 0")
             .groupBy("cell")
@@ -70,7 +72,7 @@ def overlapping_shards(
         placed = store(
             blocks.groupBy("cell", "block")
             .cogroup(centres.groupBy("cell", "block"))
-            .applyInArrow(route, routed_schema)
+            .applyInArrow(route, "id bigint, cell bigint, child bigint, fit double")
             .withColumn("cell", F.xxhash64("cell", "child"))
             .withColumn("rank", F.row_number().over(by_fit))
             .where(F.col("rank") <= overlap)
