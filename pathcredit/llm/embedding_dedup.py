@@ -3,8 +3,9 @@
 Equal vectors collapse to one. A graph is built on each of many overlapping cluster shards, and
 the adjacency lists that a vector got in its shards are united. Every vector then runs a range
 search through that graph within each of its shards, and what it finds is verified in double
-precision. Tasks return counts and spanning edges, never the pairs of a group. Last, brute force
-on a sample audits the recall, and a wider search follows if it falls short.
+precision. Tasks return counts and spanning edges, never the pairs of a group, and a crowd of near
+copies that provably all link is counted without comparing. Last, brute force on a sample audits
+the recall, and a wider search follows if it falls short.
 """
 
 import warnings
@@ -27,9 +28,9 @@ from pathcredit.llm.flat_graph import (
     pair_cosines,
     range_search,
 )
-from pathcredit.llm.spread import lookup, tiles
+from pathcredit.llm.spread import in_blocks, lookup, tiles, with_totals
 from pathcredit.llm.storage import Store, workspace
-from pathcredit.llm.vector_shards import overlapping_shards, unit_vectors
+from pathcredit.llm.vector_shards import overlapping_shards, tight_balls, unit_vectors
 from pathcredit.sources.scratch import materialize
 
 # The search goes on through points this much less similar than a link, to get round gaps.
@@ -72,7 +73,8 @@ class GraphSearch:
     def search(self, tile: pa.Table) -> pa.Table:
         """Count the verified links between a tile's two blocks, and name a ``root`` for each end.
 
-        A pair that shares several cells is counted in the least of them only.
+        A pair that shares several cells is counted in the least of them only, and one that
+        shares a ball not at all.
         """
         tile = tile.sort_by("id")
         ids, weights, block = (tile[name].to_numpy() for name in ("id", "weight", "block"))
@@ -83,6 +85,8 @@ class GraphSearch:
         radius = self.threshold - _SEARCH_SLACK
         found = range_search(points, _induced_graph(tile), entries, self.beam, radius)
         np.fill_diagonal(found, False)
+        balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        found &= (balls[:, None] != balls) | (balls < 0)
         if tile["low"][0] != tile["high"][0]:
             found &= block[:, None] != block
 
@@ -183,11 +187,17 @@ def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> DataFrame
         .agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
     )
     nodes = distinct.drop("digest").join(graph, "id")
-    return (
-        tiles(shards.join(nodes, "id"), F.col("blocks"), F.col("blocks"))
+    balls = store(tight_balls(shards, vectors, search.threshold))
+    placed = store(shards.select("id", "cell", "cells").join(balls, "id", "left"))
+    searched = (
+        tiles(in_blocks(placed, "cell", "ball", F.lit(1), search.shard_rows).join(nodes, "id"))
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda tile: search.search(tile), "id bigint, links bigint, root bigint")
     )
+    crowds = balls.join(distinct.select("id", "weight"), "id")
+    totals = F.sum("weight").alias("crowd"), F.min("id").alias("root")
+    counted = with_totals(crowds, "ball", "id", *totals)
+    return searched.union(counted.selectExpr("id", "crowd - weight AS links", "root"))
 
 
 def _with_link_counts(distinct: DataFrame, found: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pathcredit.llm.batches import sliced_udf, text_of
 from pathcredit.llm.components import component_roots
 from pathcredit.llm.order_minhash import ROUNDING, OrderMinHash
-from pathcredit.llm.spread import lookup, sieve, tiles, with_totals
+from pathcredit.llm.spread import in_blocks, lookup, sieve, tiles, with_totals
 from pathcredit.llm.storage import workspace
 from pathcredit.sources.scratch import materialize
 
@@ -52,7 +52,8 @@ def near_duplicate_classes(
         first = component_roots(_links_to_pivots(members, encoded, method), store)
         crowded = members.where("bucket_size > 2 AND id != pivot").select("bucket", "id")
         linkable = store(_may_link_further(crowded, encoded, first, method))
-        tiled = _tiles(store(crowded.join(linkable, "id")), block_kmers)
+        remaining = store(crowded.join(linkable, "id"))
+        tiled = tiles(in_blocks(remaining, "bucket", "class_id", F.col("length"), block_kmers))
         links = (
             tiled.join(encoded.select("id", "words"), "id")
             .groupBy("bucket", "low", "high")
@@ -76,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     gone = affected.where("NOT kept").select("doc_id")
     rows = doubtful.selectExpr("doc_id", "xxhash64(text) AS version", "struct(*) AS row")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version", F.to_json("row")))
-    named = rows.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti")
-    survivors = named.withColumn("place", place).where("place = 1").select("row.*")
+    named = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1")
+    survivors = named.join(gone, "doc_id", "left_anti").select("row.*")
     return safe.union(survivors).union(doubtful.where(F.col("doc_id").isNull()))
 
 
@@ -91,7 +92,8 @@ def _collapse_equal_words(sketched: DataFrame) -> DataFrame:
 
 def _shared_buckets(sketched: DataFrame, copies: DataFrame) -> DataFrame:
     """The members of all buckets with several different texts; ``pivot`` is the first of them."""
-    distinct = sketched.join(copies.where("id = first"), ["id", "version"], "left_semi")
+    key = ["id", "version"]
+    distinct = sketched.dropDuplicates(key).join(copies.where("id = first").select(*key), key)
     members = distinct.select("id", F.explode("sketch.buckets").alias("bucket"))
     totals = F.min("id").alias("pivot"), F.count("*").alias("bucket_size")
     return with_totals(members, "bucket", "id", *totals, having="bucket_size > 1")
@@ -153,27 +155,6 @@ def _may_link_further(
     return texts.drop("words").join(private, "id", "left").where(enough).drop("private")
 
 
-def _tiles(members: DataFrame, block_kmers: int) -> DataFrame:
-    """Tile the buckets that hold several classes. The largest class never meets itself."""
-    layout = (
-        members.groupBy("bucket", "class_id")
-        .agg(F.sum("length").alias("kmers"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("kmers", "class_id")).alias("top"), F.sum("kmers").alias("total"))
-        .where("total > top.kmers")
-        .selectExpr(
-            "bucket",
-            "top.class_id AS largest",
-            f"ceil(top.kmers / {block_kmers}) AS settled",
-            f"ceil((total - top.kmers) / {block_kmers}) AS active",
-        )
-    )
-    block = "if(class_id = largest, active + pmod(hash(id), settled), pmod(hash(id), active))"
-    blocks = lookup(members, layout, "bucket", "id").withColumn("block", F.expr(block))
-    tiled = tiles(blocks, F.col("active"), F.expr("active + settled"))
-    return tiled.select("bucket", "low", "high", "block", "id", "class_id")
-
-
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each node's root after ``second`` has merged some of the roots of ``first``."""
     merged = second.selectExpr("node AS root", "root AS merged")

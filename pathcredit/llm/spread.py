@@ -49,16 +49,43 @@ def sieve(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, Data
     return tested.where(hit).select("row.*"), tested.where(~hit).select("row.*")
 
 
-def tiles(rows: DataFrame, active: Column, blocks: Column) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, label: str, size: Column, limit: int) -> DataFrame:
+    """Deal each group's rows, by their ``id``, into ``blocks`` whose sizes sum to about ``limit``.
+
+    Rows that share a ``label`` other than null need no comparing with each other. Those of a
+    group's largest label get blocks of their own, numbered after the ``active`` ones of the rest.
+    """
+    layout = (
+        rows.groupBy(group, F.col(label).alias("label"))
+        .agg(F.sum(size).alias("size"))
+        .groupBy(group)
+        .agg(
+            F.expr("max(struct(nvl2(label, size, 0) AS size, label)) AS top"),
+            F.sum("size").alias("total"),
+        )
+        .selectExpr(
+            group,
+            "top.label AS largest",
+            f"ceil(top.size / {limit}) AS settled",
+            f"ceil((total - top.size) / {limit}) AS active",
+        )
+    )
+    draw = f"xxhash64(id, {group})"
+    block = f"if({label} = largest, active + pmod({draw}, settled), pmod({draw}, active)) AS block"
+    placed = lookup(rows, layout, group, "id")
+    return placed.selectExpr("* EXCEPT (largest, settled)", block, "active + settled AS blocks")
+
+
+def tiles(blocks: DataFrame) -> DataFrame:
     """Copy each row to the tiles (``low``, ``high``) in which its ``block`` meets another.
 
-    A group has ``blocks`` blocks. Each of the first ``active`` ones meets every block, itself
-    included; the others need not meet each other. A task then holds two blocks at a time.
+    Every active block meets every block of its group, itself included; the others do not meet
+    each other. A task then holds two blocks at a time.
     """
-    partners = F.when(F.col("block") < active, blocks).otherwise(active)
-    paired = rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1)))
+    partner = F.expr("explode(sequence(0L, if(block < active, blocks, active) - 1))")
+    paired = blocks.where("active > 0").withColumn("_other", partner)
     corners = {"low": F.least("block", "_other"), "high": F.greatest("block", "_other")}
-    return paired.withColumns(corners).drop("_other")
+    return paired.withColumns(corners).drop("_other", "active", "blocks")
 
 
 def _salted(rows: DataFrame, spread: str) -> DataFrame:

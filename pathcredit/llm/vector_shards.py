@@ -5,17 +5,23 @@ with its nearest few cells only, so its number of copies does not grow with the
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pathcredit.llm.flat_graph import cluster_centres
 from pathcredit.llm.spread import with_totals
 from pathcredit.llm.storage import Store
 
+# Keeps rounding from admitting a vector that lies just outside a ball.
+_MARGIN = 1e-9
+
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, finite, non-zero vectors as a matrix of doubles with rows of length 1."""
@@ -43,17 +49,12 @@ def overlapping_shards(
     depth = max(math.ceil(math.log(wanted, fanout)), 1)
     children = math.ceil(wanted ** (1 / depth))
 
-    def fit(sample: pa.Table) -> pa.Table:
-        points = unit_vectors(sample.sort_by("id")["vector"]).astype(np.float32)
-        centres = pa.array([cluster_centres(points, children, apart).tobytes()])
-        return sample.select(["cell", "blocks"])[:1].append_column("centres", centres)
-
-    def route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        cosines = np.ones((len(rows), 1))
-        if len(rows) and len(fitted):
-            points = unit_vectors(rows["vector"])
-            centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32)
-            cosines = points @ centres.reshape(-1, points.shape[1]).T
+    def fit(sample: pa.Table) -> np.ndarray:
+        return cluster_centres(unit_vectors(sample["vector"]).astype(np.float32), children, apart)
+
+    def route(rows: pa.Table, centres: np.ndarray) -> pa.Table:
+        points = unit_vectors(rows["vector"])
+        cosines = points @ centres.reshape(-1, points.shape[1]).T
         nearest = np.argsort(-cosines, axis=1)[:, :overlap]
         row, child = np.repeat(np.arange(len(rows)), nearest.shape[1]), nearest.ravel()
         copies = rows.select(["id", "cell"]).take(row)
@@ -62,26 +63,72 @@ def overlapping_shards(
     placed = vectors.select("id", F.expr("bigint(size(vector)) AS cell"))
     by_fit = Window.partitionBy("id").orderBy(F.desc("fit"), "cell")
     for _ in range(depth):
-        blocks = _in_blocks(placed.drop("cells"), sample_rows).join(vectors, "id")
-        centres = (
-            blocks.where("block = 0")
-            .groupBy("cell")
-            .applyInArrow(fit, "cell bigint, blocks bigint, centres binary")
-            .selectExpr("cell", "explode(sequence(0L, blocks - 1)) AS block", "centres")
-        )
+        blocks = _by_hash(placed.drop("cells"), sample_rows).join(vectors, "id")
         placed = store(
-            blocks.groupBy("cell", "block")
-            .cogroup(centres.groupBy("cell", "block"))
-            .applyInArrow(route, "id bigint, cell bigint, child bigint, fit double")
+            _fit_and_apply(blocks, fit, route, "id bigint, cell bigint, child bigint, fit double")
             .withColumn("cell", F.xxhash64("cell", "child"))
             .withColumn("rank", F.row_number().over(by_fit))
             .where(F.col("rank") <= overlap)
             .withColumn("cells", F.collect_list("cell").over(Window.partitionBy("id")))
             .drop("child", "fit", "rank")
         )
-    return _in_blocks(placed, shard_rows)
+    return _by_hash(placed, shard_rows)
+
+
+def tight_balls(shards: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """A ``ball`` for each ``id`` in the crowd of near copies that makes a cell outgrow a shard.
+
+    A ball's members lie within half the threshold's angle of one centre, so by the triangle
+    inequality they all link. A vector in the balls of several cells joins the largest cell's.
+    """
+    inside = math.cos(math.acos(threshold) / 2) + _MARGIN
+
+    def densest(sample: pa.Table) -> np.ndarray:
+        points = unit_vectors(sample["vector"])
+        near = points @ points.T >= threshold
+        return points[near[near.sum(axis=1).argmax()]].sum(axis=0)
+
+    def members(rows: pa.Table, centre: np.ndarray) -> pa.Table:
+        close = unit_vectors(rows["vector"]) @ centre > inside * np.linalg.norm(centre)
+        return rows.select(["id", "cell", "blocks"]).filter(close)
+
+    crowded = shards.where("blocks > 1").drop("cells").join(vectors, "id")
+    claims = _fit_and_apply(crowded, densest, members, "id bigint, cell bigint, blocks bigint")
+    return claims.groupBy("id").agg(F.max(F.struct("blocks", "cell"))["cell"].alias("ball"))
+
+
+def _fit_and_apply(
+    blocks: DataFrame,
+    fit: Callable[[pa.Table], np.ndarray],
+    apply: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Fit numbers on each cell's first block, a uniform sample, and hand them to all its blocks.
+
+    They arrive flattened, and as one zero vector if the first block happens to be empty.
+    """
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def fit_cell(sample: pa.Table) -> pa.Table:
+        numbers = fit(sample.sort_by("id")).astype(np.float32).tobytes()
+        return sample.select(["cell", "blocks"])[:1].append_column("numbers", [[numbers]])
+
+    def apply_block(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(rows):
+            return nothing
+        numbers = fitted["numbers"][0].as_py() if len(fitted) else bytes(4 * len(rows["vector"][0]))
+        return apply(rows, np.frombuffer(numbers, np.float32).astype(np.float64))
+
+    fits = (
+        blocks.where("block = 0")
+        .groupBy("cell")
+        .applyInArrow(fit_cell, "cell bigint, blocks bigint, numbers binary")
+        .selectExpr("cell", "explode(sequence(0L, blocks - 1)) AS block", "numbers")
+    )
+    both = blocks.groupBy("cell", "block").cogroup(fits.groupBy("cell", "block"))
+    return both.applyInArrow(apply_block, schema)
 
 
-def _in_blocks(placed: DataFrame, rows: int) -> DataFrame:
+def _by_hash(placed: DataFrame, rows: int) -> DataFrame:
     sized = with_totals(placed, "cell", "id", F.ceil(F.count("*") / rows).alias("blocks"))
     return sized.withColumn("block", F.pmod(F.xxhash64("id", "cell"), F.col("blocks")))

@@ -111,6 +111,23 @@ def test_vector_links_against_all_pairs(spark, search):
     assert (kept == (components == ids)).all()
 
 
+def test_a_crowd_of_near_copies_is_counted_in_linear_work(spark, monkeypatch):
+    draw, copies = np.random.default_rng(5), []
+    crowd = draw.normal(size=32) + 0.05 * draw.normal(size=(3000, 32))
+    rows = list(enumerate(np.vstack([crowd, draw.normal(size=(600, 32))]).tolist()))
+
+    def counted_tiles(blocks):
+        copies.append(spread.tiles(blocks).count())
+        return spread.tiles(blocks)
+
+    monkeypatch.setattr("pathcredit.llm.embedding_dedup.tiles", counted_tiles)
+    search = GraphSearch(overlap=2, shard_rows=100)
+    result = embedding_duplicates(frame(spark, rows, VECTORS), search)
+    expected = [(n, 2999, 0) if n < 3000 else (n, 0, n) for n in range(len(rows))]
+    assert_same_rows(result.select("vec_id", "n_links", "component_id"), expected)
+    assert sum(copies) < 2 * search.overlap * len(rows)
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = frame(spark, planted_vectors(300, 300, 0)[0], VECTORS)
     feeble = GraphSearch(overlap=1, shard_rows=300, degree=4, beam=1, attempts=4)
