@@ -46,7 +46,7 @@ _OUTSIDE_THE_ARTICLE = -2.0
 # Log-odds that it costs to part adjacent siblings, and successive siblings of one kind.
 _ADJACENCY, _PROXIMITY = 2.0, 1.0
 _FARTHEST_KIN = 10
-_TITLE_BOOST = 3
+_TITLE_BOOST, _TITLED_TEXT_BOOST = 3, 20
 _PRIOR_STRENGTH = 0.05
 _CAPACITY_SCALE = 1000
 _NOTICE = re.compile(
@@ -157,14 +157,21 @@ def _densest_element(blocks: list[Block], elements: list[Element]) -> Element:
     for text, link_share, element in blocks:
         if element.mark != BOILERPLATE:
             parent = element.box.parent
-            for holder, closeness in {parent.parent: 0.5, parent: 1.0}.items():
+            passed_up = 0.95 if _is_section(parent) else 0.5
+            for holder, closeness in {parent.parent: passed_up, parent: 1.0}.items():
                 density[holder] += closeness * len(text) * (1 - link_share)
     # The element right around the title is the article more often than a longer thread is.
-    for holder in {element.parent for element in elements if element.tag == "h1"}:
-        density[holder] *= _TITLE_BOOST
+    titled = (element.parent for element in elements if element.tag == "h1")
+    for holder in {part.parent if _is_section(part) else part for part in titled}:
+        density[holder] *= _TITLED_TEXT_BOOST if density[holder] > _NOTICE_CHARS else _TITLE_BOOST
     return max(density, key=density.get, default=elements[0])
 
 
+def _is_section(element: Element) -> bool:
+    """Whether an element is by its nature only a part of the text that its parent holds."""
+    return element.tag == "section" and element.parent.tag not in ("body", "html")
+
+
 def _subtree(top: Element, elements: list[Element]) -> set[Element]:
     inside = {top}
     for element in elements:

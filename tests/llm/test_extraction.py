@@ -38,6 +38,9 @@ LAYOUTS = {
     "blog": f"""<article class="post tag-cookies has-comments"><div class=entry-header>
         {BODY.replace("</h1>", "</h1><p>Posted on Monday</p></div>")}</article>
         <ol class=comment-list><li>{OTHER * 9}</ol>""",
+    "sections": f"""<div>{LINKS}</div>
+        <div><section>{BODY.replace("<h2>", "</section><section><h2>")}</section></div>""",
+    "long thread": f"<div>{BODY}</div><div>{f'<div><b>Ann</b><p>{OTHER}</div>' * 40}</div>",
     "cut off": f"<nav>{LINKS}</nav><article>{BODY}{'<a hr' * 50_000}",
     "teasers": f"""<article>{BODY}</article><div><article><h3><a href=/c>Next story</a></h3>
         </article></div><div><div><article><p>Nice post, thanks.</article></div></div>""",
