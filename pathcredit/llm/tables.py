@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcredit.sources.files import Folder
+
 # The grades that the labels table implies, in ascending order.
 JUNK, OFFENSIVE, CLEAN = GRADES = range(3)
 
+_WORTH_DEALING_OUT = range(4 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Scan ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``.
+
+    A lone file of modest size is usually one row group, and so one task; it is dealt to all cores.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if len(table.inputFiles()) == 1:
+        if Folder(spark, data_dir).size_of(f"{name}.parquet") in _WORTH_DEALING_OUT:
+            return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
