@@ -5,7 +5,7 @@ Every step records its delivery, so a run that was stopped anywhere can simply b
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import day_number
@@ -49,11 +49,12 @@ class JourneyStore:
         """Store the opening log and its journeys, unless they are there already."""
         self.log.append(touches)
         log = self.log.read().select(*_COLUMNS)
-        if not self.days.exists():
-            heavy = log.where(skew.is_among("uid", skew.heaviest_values(log, "uid")))
-            self.days.create(journeys.daily_pieces(materialize(heavy)))
+        if not self.days.exists() and (heavy := skew.heaviest_values(log, "uid")):
+            their_touches = materialize(log.where(skew.is_among("uid", heavy)))
+            self.days.create(journeys.daily_pieces(their_touches))
         if not self.journeys.exists():
-            self.journeys.create(self._spell_out(log, self._heavy_users(), self.days.read()))
+            heavy = self._heavy_users()
+            self.journeys.create(self._spell_out(log, heavy, self.days.read() if heavy else None))
         return self
 
     def deliver(self, touches: DataFrame, batch_no: int) -> None:
@@ -79,7 +80,7 @@ class JourneyStore:
     def _rebuild(self, rows: DataFrame, others: DataFrame, batch_no: int, withdrawn: bool) -> None:
         """Redo the journeys of the users in ``rows``, which have joined or left the ``others``."""
         heavy = self._heavy_users()
-        affected = _history_of(rows, others, skew.is_among("uid", heavy))
+        affected = _history_of(rows, others, heavy)
         affected = materialize(affected if withdrawn else affected.union(rows.select(*_COLUMNS)))
         heavy = list(dict.fromkeys(heavy + skew.heaviest_values(affected, "uid")))
         del heavy[skew.MAX_LISTED_KEYS :]
@@ -164,11 +165,14 @@ def withdrawal_report(withdrawn: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def _history_of(rows: DataFrame, log: DataFrame, is_heavy: Column) -> DataFrame:
+def _history_of(rows: DataFrame, log: DataFrame, heavy: list[str | None]) -> DataFrame:
     """In one scan, the log's touches of the users in ``rows``; of heavy ones, on their days only.
 
     Heavy users' touches are salted, and each of their days is asked for under every salt.
     """
+    if not heavy:
+        return join_on(log.select(*_COLUMNS), rows.select("uid").distinct(), ["uid"], "left_semi")
+    is_heavy = skew.is_among("uid", heavy)
     day = F.when(is_heavy, day_number("time")).alias("day")
     salts = F.when(is_heavy, skew.SALTS).otherwise(1)
     wanted = rows.select("uid", day).distinct()
