@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pathcredit.llm.batches import offsets_of
+
 # Keeps the thresholds of grades that the sample lacks finite.
 _THRESHOLD_RIDGE = 1e-3
 # A correlation counts only beyond this many standard errors, and half if this few rows show it.
-_CHANCE_ERRORS, _HALF_SUPPORT = 2, 5
+_CHANCE_ERRORS, _HALF_SUPPORT = 3, 5
 _MAX_STEPS = 200
 _TOLERANCE = 1e-5
 
@@ -40,6 +42,29 @@ class SparseRows(NamedTuple):
         columns = (np.cumsum(wanted) - 1)[self.columns[kept]]
         return SparseRows(np.searchsorted(kept, self.bounds), columns, self.values[kept])
 
+    def where(self, wanted: np.ndarray) -> "SparseRows":
+        """The rows for which ``wanted`` is true."""
+        sizes = np.diff(self.bounds)
+        kept = np.repeat(wanted, sizes)
+        return SparseRows(offsets_of(sizes[wanted]), self.columns[kept], self.values[kept])
+
+
+class OrdinalModel(NamedTuple):
+    """Shared weights and ascending thresholds, with the link that calibration found.
+
+    Log-odds grow with the inverse hyperbolic sine of a score's distance from ``origin``, so the
+    few rows that score far on the wrong side do not flatten the probabilities of all others.
+    """
+
+    weights: np.ndarray
+    thresholds: np.ndarray
+    origin: float = 0.0
+    slope: float = 1.0
+
+    def tails(self, scores: np.ndarray) -> np.ndarray:
+        """For each score, the probabilities of reaching grade 1, 2 and so on."""
+        return logistic(self.slope * np.arcsinh(scores - self.origin)[:, None] - self.thresholds)
+
 
 def logistic(odds: np.ndarray) -> np.ndarray:
     """The probability for these log-odds."""
@@ -61,6 +86,33 @@ def fit_ordinal(
     return weights, thresholds
 
 
+def fit_calibrated(
+    rows: SparseRows, grades: np.ndarray, n_grades: int, width: int, ridge: float, folds: int
+) -> OrdinalModel:
+    """Like :func:`fit_ordinal`, with probabilities that hold for rows outside the sample.
+
+    With far more features than rows, a fit separates its own rows better than it will new ones,
+    and its thresholds let too much of a rare grade pass. So every fold is scored by a fit on the
+    others. Those scores set the link and the thresholds for the mean of the fits' weights.
+    """
+    if folds < 2:
+        raise ValueError("calibration needs at least two folds")
+    weights, origin, scores = np.zeros(width), 0.0, np.zeros(len(grades))
+    for fold in range(folds):
+        unseen = np.arange(len(grades)) % folds == fold
+        if not unseen.all():
+            fitted, cuts = fit_ordinal(rows.where(~unseen), grades[~unseen], n_grades, width, ridge)
+            scores[unseen] = rows.where(unseen).dot(fitted) - cuts[-1]
+            weights += fitted / folds
+            origin += cuts[-1] / folds
+    scored = SparseRows(np.arange(len(scores) + 1), np.zeros(len(scores), int), np.arcsinh(scores))
+    (slope,), thresholds = _fit(scored, grades, n_grades, np.ones(1), _THRESHOLD_RIDGE)
+    if slope < 0:
+        # The scores tell nothing, so only the grades' shares are left to go by.
+        (slope,), thresholds = _fit(scored, grades, n_grades, np.zeros(1), _THRESHOLD_RIDGE)
+    return OrdinalModel(weights.astype(np.float32), thresholds, origin, slope)
+
+
 def _fit(
     rows: SparseRows, grades: np.ndarray, n_grades: int, scales: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.llm.batches import lists, offsets_of, owners, sliced_udf, struct_of, text_of
-from pathcredit.llm.ordinal import SparseRows, fit_ordinal, logistic
+from pathcredit.llm.ordinal import OrdinalModel, SparseRows, fit_calibrated
 from pathcredit.llm.storage import workspace
 from pathcredit.llm.words import Words, hash_runs, mix, runs
 
-FEATURE_BITS = 18
+FEATURE_BITS = 20
+# Words that begin with this many equal bytes share a feature, so unseen forms of a word count.
+STEM_BYTES = (4, 5, 6)
 SAMPLE_ROWS = 8000
 SAMPLE_ENTRIES = 6_000_000
 RIDGE = 0.3
+FOLDS = 5
 # A few words say little, so a text is scored as if it had this many typical words as well.
 PRIOR_WORDS = 16
 
@@ -30,24 +33,23 @@ _BYTE_KINDS = np.array([bytes([b]).isupper() + 2 * bytes([b]).isdigit() for b in
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight per hashed feature, the ascending thresholds, and the sample's median score."""
+    """An ordinal model over hashed features, and the median score of its sample."""
 
-    weights: np.ndarray
-    thresholds: np.ndarray
+    ordinal: OrdinalModel
     typical: float = 0.0
 
     def tails(self, texts: pa.Array) -> pa.ListArray:
         """Each text's probabilities of reaching grade 1, 2 and so on; all 0 if it is blank."""
         words = Words(texts)
-        sizes, own = np.diff(words.bounds), hashed_features(words).dot(self.weights)
+        sizes, own = np.diff(words.bounds), hashed_features(words).dot(self.ordinal.weights)
         scores = (sizes * own + PRIOR_WORDS * self.typical) / (sizes + PRIOR_WORDS)
-        tails = logistic(scores[:, None] - self.thresholds)
+        tails = self.ordinal.tails(scores)
         tails[sizes == 0] = 0
-        return lists(np.arange(len(texts) + 1) * len(self.thresholds), tails.ravel())
+        return lists(np.arange(len(texts) + 1) * tails.shape[1], tails.ravel())
 
 
 def hashed_features(words: Words) -> SparseRows:
-    """The square roots of the frequencies of words, word shapes and the marks between words.
+    """The square roots of the frequencies of words, their stems and shapes, and the marks between.
 
     A shape is a word's length, the kinds of its first and last character, and whether it repeats
     the word before. A text without words has no features.
@@ -63,8 +65,12 @@ def hashed_features(words: Words) -> SparseRows:
     worded = np.diff(words.bounds)[marked] > 0
     marks = hash_runs(words.data, starts[worded], ends[worded])
 
-    hashes = np.concatenate([words.hashes, mix(~shapes), marks])
-    text = np.concatenate([text, text, marked[worded]])
+    features = [(words.hashes, text), (mix(~shapes), text), (marks, marked[worded])]
+    for size in STEM_BYTES:
+        long = words.ends - words.starts >= size
+        stems = hash_runs(words.folded, words.starts[long], words.starts[long] + size)
+        features.append((mix(stems), text[long]))
+    hashes, text = map(np.concatenate, zip(*features))
     keys = text << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
     row, columns = np.divmod(keys, 1 << FEATURE_BITS)
@@ -79,13 +85,16 @@ def train_quality(
     sample_rows: int = SAMPLE_ROWS,
     sample_entries: int = SAMPLE_ENTRIES,
     ridge: float = RIDGE,
+    folds: int = FOLDS,
 ) -> QualityModel:
     """Learn from ``ratings`` (``doc_id``, ``grade`` from 0 to ``n_grades - 1``) of some ``docs``.
 
     The fit takes whole rated texts in the order of their hashed ids, up to ``sample_rows`` texts
-    and ``sample_entries`` non-zero features. A document rated twice has its lower grade. Null
-    ids, grades that are null or out of range, and texts without words teach nothing. With
-    nothing to learn from, the model gives every text with words the top grade.
+    and ``sample_entries`` non-zero features. Its thresholds are calibrated across ``folds``.
+
+    A document rated twice has its lower grade. Null ids, grades that are null or out of range,
+    and texts without words teach nothing. With nothing to learn from, the model gives every text
+    with words the top grade.
     """
     if n_grades < 2:
         raise ValueError("an ordinal model needs at least two grades")
@@ -104,15 +113,16 @@ def train_quality(
         examples = store(rated.select("draw", "grade", featurize(text_of("text")).alias("row")))
         sample = _fetch_sample(examples, sample_rows, sample_entries)
     if not len(sample):
-        return QualityModel(np.zeros(1 << FEATURE_BITS), np.full(n_grades - 1, -np.inf))
+        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        return QualityModel(OrdinalModel(weights, np.full(n_grades - 1, -np.inf)))
     rows = SparseRows(
         offsets_of(pc.list_value_length(sample["columns"]).to_numpy()),
-        pc.list_flatten(sample["columns"]).to_numpy().astype(np.intp),
+        pc.list_flatten(sample["columns"]).to_numpy(),
         pc.list_flatten(sample["values"]).to_numpy(),
     )
     grades = sample["grade"].to_numpy()
-    weights, thresholds = fit_ordinal(rows, grades, n_grades, 1 << FEATURE_BITS, ridge)
-    return QualityModel(weights, thresholds, float(np.median(rows.dot(weights))))
+    ordinal = fit_calibrated(rows, grades, n_grades, 1 << FEATURE_BITS, ridge, folds)
+    return QualityModel(ordinal, float(np.median(rows.dot(ordinal.weights))))
 
 
 def grade_documents(
@@ -145,8 +155,8 @@ def _tails(model: QualityModel) -> Column:
 
 
 def _tail(tails: Column, model: QualityModel, grade: int) -> Column:
-    if not 1 <= grade <= len(model.thresholds):
-        raise ValueError(f"min_grade must be from 1 to {len(model.thresholds)}")
+    if not 1 <= grade <= (top := len(model.ordinal.thresholds)):
+        raise ValueError(f"min_grade must be from 1 to {top}")
     return tails[grade - 1]
 
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from pathcredit.llm import jobs, language, quality
-from pathcredit.llm.ordinal import SparseRows, fit_ordinal
+from pathcredit.llm.ordinal import SparseRows, fit_calibrated, fit_ordinal
 from pathcredit.llm.tables import CLEAN, JUNK, read_ratings, read_table
-from tests.llm.support import DOCS, prose, with_clashing_columns
+from tests.llm.support import DOCS, invented_words, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 ALPHABETS = {"aa": "aeilmnst", "bb": "aeiknort", "cy": "абвгдежз"}
@@ -67,6 +67,38 @@ def test_the_ordinal_fit_recovers_a_known_model():
     assert thresholds == pytest.approx([-1, 0.5, 2], abs=0.1)
 
 
+def test_calibration_is_not_fooled_by_memorised_noise():
+    draw = np.random.default_rng(2)
+
+    def noise(count):
+        columns = draw.integers(2000, size=100 * count)
+        return SparseRows(100 * np.arange(count + 1), columns, np.ones(len(columns)))
+
+    model = fit_calibrated(noise(600), (draw.random(600) < 0.9).astype(int), 2, 2000, 0.01, 5)
+    assert model.tails(noise(500).dot(model.weights)) == pytest.approx(0.9, abs=0.1)
+
+
+@pytest.mark.parametrize("grades", [[2], [0, 2], [2, 2, 2]])
+def test_calibration_on_fewer_rows_than_folds(grades):
+    count = len(grades)
+    rows = SparseRows(np.arange(count + 1), np.arange(count), np.ones(count))
+    model = fit_calibrated(rows, np.array(grades), 3, count, 0.3, 5)
+    assert model.tails(np.zeros(1)).sum() == pytest.approx(np.mean(grades), abs=0.1)
+
+
+def test_unseen_forms_of_a_telling_word_count(spark):
+    def text(seed):
+        # A made-up insult, in forms that no two texts share.
+        insults = [f"grawl{ending}{seed}" for ending in invented_words(seed, 3 * (seed % 7 == 0))]
+        filler = [f"{word}{seed}" for word in invented_words(-seed, 60)]
+        return " ".join(filler + insults)
+
+    docs = frame(spark, [(n, text(n)) for n in range(600)], DOCS)
+    ratings = docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 7 > 0) AS grade")
+    kept = quality.keep_quality(docs, quality.train_quality(docs, ratings, 2), 1)
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(600) if n % 7])
+
+
 def test_held_out_junk_goes_and_clean_documents_stay(spark, medium_dir):
     docs, ratings = read_table(spark, medium_dir, "documents"), read_ratings(spark, medium_dir)
     model = quality.train_quality(docs, ratings.where("doc_id % 3 > 0"), 3)
