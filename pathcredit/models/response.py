@@ -5,7 +5,7 @@ is fitted by Poisson likelihood to what the campaigns spent and earned on that c
 campaigns which earned nothing count too.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.operators.skew import join_lookup
@@ -74,13 +74,41 @@ def response_curves(observed: DataFrame) -> DataFrame:
     )
 
 
+def held_out_skill(evidence: DataFrame) -> DataFrame:
+    """How much better each channel's curve predicts unseen campaigns than a fixed cost does.
+
+    Curves are fitted on either half of the campaigns and judged on the other half, against
+    conversions in proportion to dollars. ``held_out_skill`` is the share of that rule's Poisson
+    deviance which the curve removes: at 0 or below, the data show no diminishing returns that a
+    plan could rely on. A channel that only one half funds gets no row.
+    """
+    half = F.pmod(F.xxhash64("campaign_id"), 2).alias("half")
+
+    def fitted_without(number: int) -> DataFrame:
+        seen = evidence.where(half != number)
+        rate = (F.sum("conversions_attributed") + PRIOR_CONVERSIONS) / F.sum("dollar_spend")
+        rates = seen.groupBy("channel").agg(rate.alias("rate"))
+        return response_curves(seen).join(rates, "channel").withColumn("half", F.expr(f"{number}L"))
+
+    def deviance(expected: str) -> Column:
+        earned = "conversions_attributed"
+        surprise = f"IF({earned} > 0, {earned} * ln({earned} / ({expected})), 0)"
+        return F.expr(f"2 * sum({surprise} - {earned} + {expected})")
+
+    fits = materialize(fitted_without(0).union(fitted_without(1)))
+    judged = join_lookup(evidence.select("*", half), fits, ["channel", "half"], "inner")
+    curve, line = deviance("scale * pow(dollar_spend, elasticity)"), deviance("rate * dollar_spend")
+    return judged.groupBy("channel").agg((1 - F.try_divide(curve, line)).alias("held_out_skill"))
+
+
 def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
     """Split each campaign's net budget over its funded channels to earn the most conversions.
 
     Every campaign and channel gets a row, whose ``status`` is ``planned``; or ``unfunded``, with a
     proposal of 0, if the channel has no positive amount; or ``no_budget``, with no proposal, if
     the campaign's net is not positive. ``spend_ratio`` is the proposal over the present amount,
-    and ``extrapolated`` warns that no campaign has tried an amount as small, or as large.
+    and ``extrapolated`` warns that no campaign has tried an amount as small, or as large. The
+    channel's :func:`held_out_skill` tells how far its curve can be trusted.
 
     At the optimum one more dollar earns the same on every channel. The logarithm of that common
     return is found for each campaign by Newton's method, inside one SQL expression.
@@ -95,6 +123,7 @@ def optimal_budgets(spend: DataFrame, credit: DataFrame) -> DataFrame:
     # A channel that only budgets without an id fund has no evidence, and gets the common curve.
     unseen = observed.where(plannable).select("channel").distinct()
     curves = response_curves(evidence.unionByName(unseen, allowMissingColumns=True))
+    tried = tried.join(held_out_skill(evidence), "channel", "left")
     curves = materialize(curves.join(tried, "channel", "left"))
     planned = join_lookup(observed.where(plannable), curves, ["channel"], "inner")
     others = observed.where(~plannable).selectExpr(
@@ -139,6 +168,7 @@ def _split_budgets(funded: DataFrame) -> DataFrame:
             "scale * pow(proposed_dollar_spend, elasticity) AS proposed_conversions",
             "proposed_dollar_spend / dollar_spend AS spend_ratio",
             "NOT (round(proposed_dollar_spend, 2) BETWEEN least AND most) <=> true AS extrapolated",
+            "held_out_skill",
             "'planned' AS status",
         )
     )

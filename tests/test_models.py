@@ -202,6 +202,23 @@ def test_response_curves_are_recovered_and_no_other_split_earns_more(spark):
         assert best - 1e-9 <= a.proposed_conversions + b.proposed_conversions <= best * 1.0001
 
 
+def test_response_curves_show_skill_only_where_returns_diminish(spark):
+    truth, rng = {"bent": (2.0, 0.4), "straight": (0.05, 1.0)}, np.random.default_rng(3)
+    spent = [(f"c{n}", name, rng.lognormal(6, 1)) for n in range(200) for name in truth]
+    rows = [
+        (campaign, name, dollars, float(rng.poisson(truth[name][0] * dollars ** truth[name][1])))
+        for campaign, name, dollars in spent
+    ]
+    evidence = frame(
+        spark,
+        [*rows, ("c0", "once", 10.0, 1.0)],
+        "campaign_id string, channel string, dollar_spend double, conversions_attributed double",
+    )
+    skill = dict(response.held_out_skill(evidence).collect())
+    assert skill.keys() == truth.keys()
+    assert skill["bent"] > 0.8 and skill["straight"] <= 0
+
+
 def test_response_plan_lists_every_budget_and_splits_the_net(spark, odd_dir):
     plan = learning.response_curve_budget(spark, odd_dir)
     budgets = plan.groupBy("campaign_id", "status").agg(F.sum("proposed_dollar_spend"))
