@@ -17,6 +17,8 @@ _THRESHOLD_RIDGE = 1e-3
 _CHANCE_ERRORS, _HALF_SUPPORT = 3, 5
 _MAX_STEPS = 200
 _TOLERANCE = 1e-5
+# The last steps of a fit mostly scale its weights up, which calibration does anyway.
+_ROUGH_TOLERANCE = 1e-3
 
 
 class SparseRows(NamedTuple):
@@ -72,7 +74,12 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    rows: SparseRows, grades: np.ndarray, n_grades: int, width: int, ridge: float
+    rows: SparseRows,
+    grades: np.ndarray,
+    n_grades: int,
+    width: int,
+    ridge: float,
+    tolerance: float = _TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds of greatest penalised likelihood.
 
@@ -82,8 +89,8 @@ def fit_ordinal(
     scales = _relevance(rows, grades, width)
     used = scales > 0
     weights = np.zeros(width)
-    weights[used], thresholds = _fit(rows.only(used), grades, n_grades, scales[used], ridge)
-    return weights, thresholds
+    weights[used], cuts = _fit(rows.only(used), grades, n_grades, scales[used], ridge, tolerance)
+    return weights, cuts
 
 
 def fit_calibrated(
@@ -93,18 +100,22 @@ def fit_calibrated(
 
     With far more features than rows, a fit separates its own rows better than it will new ones,
     and its thresholds let too much of a rare grade pass. So every fold is scored by a fit on the
-    others. Those scores set the link and the thresholds for the mean of the fits' weights.
+    others. Those scores set the link and the thresholds for the weights that all rows give.
     """
     if folds < 2:
         raise ValueError("calibration needs at least two folds")
-    weights, origin, scores = np.zeros(width), 0.0, np.zeros(len(grades))
+
+    def fit(seen: SparseRows, known: np.ndarray) -> tuple[np.ndarray, float]:
+        weights, cuts = fit_ordinal(seen, known, n_grades, width, ridge, _ROUGH_TOLERANCE)
+        return weights, cuts[-1]
+
+    scores = np.zeros(len(grades))
     for fold in range(folds):
         unseen = np.arange(len(grades)) % folds == fold
         if not unseen.all():
-            fitted, cuts = fit_ordinal(rows.where(~unseen), grades[~unseen], n_grades, width, ridge)
-            scores[unseen] = rows.where(unseen).dot(fitted) - cuts[-1]
-            weights += fitted / folds
-            origin += cuts[-1] / folds
+            weights, origin = fit(rows.where(~unseen), grades[~unseen])
+            scores[unseen] = rows.where(unseen).dot(weights) - origin
+    weights, origin = fit(rows, grades)
     scored = SparseRows(np.arange(len(scores) + 1), np.zeros(len(scores), int), np.arcsinh(scores))
     (slope,), thresholds = _fit(scored, grades, n_grades, np.ones(1), _THRESHOLD_RIDGE)
     if slope < 0:
@@ -114,7 +125,12 @@ def fit_calibrated(
 
 
 def _fit(
-    rows: SparseRows, grades: np.ndarray, n_grades: int, scales: np.ndarray, ridge: float
+    rows: SparseRows,
+    grades: np.ndarray,
+    n_grades: int,
+    scales: np.ndarray,
+    ridge: float,
+    tolerance: float = _TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds are a start plus exponentiated gaps, which keeps them ordered."""
     width = len(scales)
@@ -139,7 +155,7 @@ def _fit(
         return loss + penalty @ point**2 / 2, slope + penalty * point
 
     penalty = np.append(np.full(width, ridge), np.full(n_grades - 1, _THRESHOLD_RIDGE))
-    weights, steps = unpack(_minimize(objective, np.zeros(len(penalty))))
+    weights, steps = unpack(_minimize(objective, np.zeros(len(penalty)), tolerance))
     return weights, np.cumsum(steps)
 
 
@@ -160,7 +176,7 @@ def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
@@ -185,6 +201,6 @@ def _minimize(
             history.append((direction, turned, curvature))
             scale = curvature / (turned @ turned)
         point, loss, slope = point + direction, next_loss, next_slope
-        if gain <= _TOLERANCE * max(loss, 1):
+        if gain <= tolerance * max(loss, 1):
             break
     return point

@@ -23,7 +23,7 @@ STEM_BYTES = (4, 5, 6)
 SAMPLE_ROWS = 8000
 SAMPLE_ENTRIES = 6_000_000
 RIDGE = 0.3
-FOLDS = 5
+FOLDS = 3
 # A few words say little, so a text is scored as if it had this many typical words as well.
 PRIOR_WORDS = 16
 
