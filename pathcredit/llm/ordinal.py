@@ -4,7 +4,7 @@ P(grade >= g) is the logistic function of ``weights . features - thresholds[g -
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pathcredit.llm.batches import offsets_of
 _THRESHOLD_RIDGE = 1e-3
 # A correlation counts only beyond this many standard errors, and half if this few rows show it.
 _CHANCE_ERRORS, _HALF_SUPPORT = 3, 5
+_ROWS_AT_ONCE = 1024
 _MAX_STEPS = 200
 _TOLERANCE = 1e-5
 # The last steps of a fit mostly scale its weights up, which calibration does anyway.
@@ -30,13 +31,18 @@ class SparseRows(NamedTuple):
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has one number per column."""
-        products = np.append(self.values * weights[self.columns], 0)
-        return np.add.reduceat(products, self.bounds[:-1]) * (np.diff(self.bounds) > 0)
-
-    def column_sums(self, factors: np.ndarray, width: int) -> np.ndarray:
-        """The product with a vector that has one number per row."""
-        products = self.values * np.repeat(factors, np.diff(self.bounds))
-        return np.bincount(self.columns, products, width)
+        sums = np.zeros(len(self.bounds) - 1)
+        for rows, (bounds, columns, values) in self._parts():
+            sums[rows] = np.add.reduceat(np.append(values * weights[columns], 0), bounds[:-1])
+        return sums * (np.diff(self.bounds) > 0)
+
+    def column_sums(self, factors: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        """The product of the entries, raised to ``power``, with one number per row."""
+        sums = np.zeros(width)
+        for rows, (bounds, columns, values) in self._parts():
+            products = values**power * np.repeat(factors[rows], np.diff(bounds))
+            sums += np.bincount(columns, products, width)
+        return sums
 
     def only(self, wanted: np.ndarray) -> "SparseRows":
         """The columns for which ``wanted`` is true, numbered from 0."""
@@ -50,6 +56,14 @@ class SparseRows(NamedTuple):
         kept = np.repeat(wanted, sizes)
         return SparseRows(offsets_of(sizes[wanted]), self.columns[kept], self.values[kept])
 
+    def _parts(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Views of a few rows each, which keep temporary arrays small."""
+        for at in range(0, len(self.bounds) - 1, _ROWS_AT_ONCE):
+            bounds = self.bounds[at : at + _ROWS_AT_ONCE + 1]
+            entries = slice(bounds[0], bounds[-1])
+            part = SparseRows(bounds - bounds[0], self.columns[entries], self.values[entries])
+            yield slice(at, at + _ROWS_AT_ONCE), part
+
 
 class OrdinalModel(NamedTuple):
     """Shared weights and ascending thresholds, with the link that calibration found.
@@ -163,7 +177,7 @@ def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
     """Each feature's greatest correlation with passing a threshold, over its own spread."""
     share = np.full(len(grades), 1 / len(grades))
     mean = rows.column_sums(share, width)
-    variance = rows._replace(values=rows.values**2).column_sums(share, width) - mean**2
+    variance = rows.column_sums(share, width, power=2) - mean**2
     variance = variance.clip(0) + 1e-6
     explained = np.zeros(width)
     for grade in np.unique(grades)[1:]:
@@ -171,7 +185,7 @@ def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
         covariance = rows.column_sums(share * (passed - passed.mean()), width)
         explained = np.maximum(explained, covariance**2 / (variance * passed.var()))
     beyond_chance = (explained - _CHANCE_ERRORS**2 / len(grades)).clip(0)
-    support = np.bincount(rows.columns, minlength=width)
+    support = rows.column_sums(np.ones(len(grades)), width, power=0)
     return np.sqrt(beyond_chance / variance) * support / (support + _HALF_SUPPORT)
 
 

@@ -27,6 +27,10 @@ FOLDS = 3
 # A few words say little, so a text is scored as if it had this many typical words as well.
 PRIOR_WORDS = 16
 
+_FITTED = (
+    "columns array<bigint>, weights array<double>, thresholds array<double>, "
+    "origin double, slope double, typical double"
+)
 # The kind of each byte: 1 for a capital, 2 for a digit, otherwise 0.
 _BYTE_KINDS = np.array([bytes([b]).isupper() + 2 * bytes([b]).isdigit() for b in range(256)])
 
@@ -111,18 +115,19 @@ def train_quality(
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with workspace(docs.sparkSession, "quality") as store:
         examples = store(rated.select("draw", "grade", featurize(text_of("text")).alias("row")))
-        sample = _fetch_sample(examples, sample_rows, sample_entries)
-    if not len(sample):
-        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        fits = (
+            _bounded_sample(examples, sample_rows, sample_entries)
+            .groupBy()
+            .applyInArrow(lambda sample: _fit(sample, n_grades, ridge, folds), _FITTED)
+            .collect()
+        )
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    if not fits:
         return QualityModel(OrdinalModel(weights, np.full(n_grades - 1, -np.inf)))
-    rows = SparseRows(
-        offsets_of(pc.list_value_length(sample["columns"]).to_numpy()),
-        pc.list_flatten(sample["columns"]).to_numpy(),
-        pc.list_flatten(sample["values"]).to_numpy(),
-    )
-    grades = sample["grade"].to_numpy()
-    ordinal = fit_calibrated(rows, grades, n_grades, 1 << FEATURE_BITS, ridge, folds)
-    return QualityModel(ordinal, float(np.median(rows.dot(ordinal.weights))))
+    (fit,) = fits
+    weights[fit.columns] = fit.weights
+    ordinal = OrdinalModel(weights, np.array(fit.thresholds), fit.origin, fit.slope)
+    return QualityModel(ordinal, fit.typical)
 
 
 def grade_documents(
@@ -168,11 +173,33 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _fetch_sample(examples: DataFrame, max_rows: int, max_entries: int) -> pa.Table:
+def _bounded_sample(examples: DataFrame, max_rows: int, max_entries: int) -> DataFrame:
     """The first examples by ``draw`` that fit both bounds. Their sizes are fetched first."""
     examples = examples.select("draw", "grade", "row.*").where(F.size("columns") > 0)
     sizes = examples.groupBy("draw").agg(F.count("*"), F.sum(F.size("columns"))).collect()
     draws, rows, entries = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
     fitting = draws[(np.cumsum(rows) <= max_rows) & (np.cumsum(entries) <= max_entries)]
     last = F.lit(int(fitting[-1]) if len(fitting) else None)
-    return examples.where(F.col("draw") <= last).toArrow().sort_by("draw")
+    return examples.where(F.col("draw") <= last)
+
+
+def _fit(sample: pa.Table, n_grades: int, ridge: float, folds: int) -> pa.Table:
+    """Fit the bounded sample inside a task, which sends back only the non-zero weights."""
+    sample = sample.sort_by("draw")
+    rows = SparseRows(
+        offsets_of(pc.list_value_length(sample["columns"]).to_numpy()),
+        pc.list_flatten(sample["columns"]).to_numpy(),
+        pc.list_flatten(sample["values"]).to_numpy(),
+    )
+    grades = sample["grade"].to_numpy()
+    model = fit_calibrated(rows, grades, n_grades, 1 << FEATURE_BITS, ridge, folds)
+    used = np.flatnonzero(model.weights)
+    fitted = {
+        "columns": used,
+        "weights": model.weights[used].astype(np.float64),
+        "thresholds": model.thresholds,
+        "origin": model.origin,
+        "slope": model.slope,
+        "typical": np.median(rows.dot(model.weights)),
+    }
+    return pa.table({name: [value] for name, value in fitted.items()})
