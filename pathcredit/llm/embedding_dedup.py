@@ -3,9 +3,10 @@
 Equal vectors collapse to one. A graph is built on each of many overlapping cluster shards, and
 the adjacency lists that a vector got in its shards are united. Every vector then runs a range
 search through that graph within each of its shards, and what it finds is verified in double
-precision. Tasks return counts and spanning edges, never the pairs of a group, and a crowd of near
-copies that provably all link is counted without comparing. Last, brute force on a sample audits
-the recall, and a wider search follows if it falls short.
+precision. Where the graph offers no way, as between two shards of one crowded cell, an exact
+product of the shards takes its place. Tasks return counts and spanning edges, never the pairs of
+a group, and a crowd of near copies that provably all link is counted without comparing. Last,
+brute force on a sample audits the recall, and a wider search follows if it falls short.
 """
 
 import warnings
@@ -23,6 +24,7 @@ from pathcredit.llm.components import component_roots
 from pathcredit.llm.flat_graph import (
     NONE,
     build_graph,
+    is_connected,
     medoids,
     padded_rows,
     pair_cosines,
@@ -45,7 +47,8 @@ class GraphSearch:
     tree makes; each of its nodes fits ``fanout`` children on about ``sample_rows`` vectors.
     ``degree``, ``alpha`` and ``beam`` shape the graph and its search. The audit compares
     ``audit_rows`` vectors with all rows. Until it reaches ``min_recall``, overlap and beam are
-    doubled, for ``attempts`` searches at most.
+    doubled, for ``attempts`` searches at most. If the last one falls short too, it is repeated
+    as an ``exhaustive`` one, which compares all vectors that share a cell.
     """
 
     threshold: float = 0.9
@@ -59,6 +62,7 @@ class GraphSearch:
     audit_rows: int = 2048
     min_recall: float = 0.95
     attempts: int = 3
+    exhaustive: bool = False
 
     def build(self, shard: pa.Table) -> pa.Table:
         """The adjacency list of every vector of one shard."""
@@ -77,18 +81,12 @@ class GraphSearch:
         shares a ball not at all.
         """
         tile = tile.sort_by("id")
-        ids, weights, block = (tile[name].to_numpy() for name in ("id", "weight", "block"))
+        ids, weights = tile["id"].to_numpy(), tile["weight"].to_numpy()
         exact = unit_vectors(tile["vector"])
-        points = exact.astype(np.float32)
-        sides = [np.flatnonzero(block == number) for number in np.unique(block)]
-        entries = [side[medoids(points[side], self.threshold)] for side in sides]
-        radius = self.threshold - _SEARCH_SLACK
-        found = range_search(points, _induced_graph(tile), entries, self.beam, radius)
+        found = self._candidates(tile, exact.astype(np.float32))
         np.fill_diagonal(found, False)
         balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
         found &= (balls[:, None] != balls) | (balls < 0)
-        if tile["low"][0] != tile["high"][0]:
-            found &= block[:, None] != block
 
         earlier = _earlier_cells(tile)
         counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -103,6 +101,22 @@ class GraphSearch:
                 roots[np.isin(roots, joined)] = joined[0]
         return pa.table({"id": ids, "links": counts, "root": ids[roots]}).filter(counts > 0)
 
+    def _candidates(self, tile: pa.Table, points: np.ndarray) -> np.ndarray:
+        """A symmetric matrix of the pairs worth verifying, with one end in each block.
+
+        Graphs are built block by block, so none can be trusted to lead from one to another.
+        """
+        radius = self.threshold - _SEARCH_SLACK
+        if tile["low"][0] == tile["high"][0] and not self.exhaustive:
+            graph = _induced_graph(tile)
+            if is_connected(graph):
+                entries = [medoids(points, self.threshold)]
+                return range_search(points, graph, entries, self.beam, radius)
+        low, high = (tile["block"].to_numpy() == tile[end].to_numpy() for end in ("low", "high"))
+        found = np.zeros((len(points), len(points)), bool)
+        found[np.ix_(low, high)] = points[low] @ points[high].T >= radius
+        return found | found.T
+
 
 def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """Give each row (``vec_id``, ``embedding``) its ``n_links``, ``component_id`` and ``kept``.
@@ -170,6 +184,8 @@ def _audited_search(
         if search.attempts > 1:
             wider = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
             return _audited_search(distinct, replace(wider, attempts=search.attempts - 1), store)
+        if not search.exhaustive:
+            return _audited_search(distinct, replace(search, exhaustive=True), store)
         warnings.warn(f"the audited recall is only {recall:.3f}", RuntimeWarning, stacklevel=2)
     return found, recall
 
@@ -178,19 +194,21 @@ def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> DataFrame
     vectors = distinct.select("id", "vector")
     sizes = search.overlap, search.shard_rows, search.fanout, search.sample_rows
     shards = store(overlapping_shards(vectors, *sizes, search.threshold, store))
+    balls = store(tight_balls(shards, vectors, search.threshold))
+    placed = store(shards.select("id", "cell", "cells").join(balls, "id", "left"))
+    blocks = store(in_blocks(placed, "cell", "ball", F.lit(1), search.shard_rows))
     graph = (
-        shards.select("id", "cell", "block")
+        blocks.where(F.expr("block < active") & F.lit(not search.exhaustive))
+        .select("id", "cell", "block")
         .join(vectors, "id")
         .groupBy("cell", "block")
         .applyInArrow(lambda shard: search.build(shard), "id bigint, neighbours array<bigint>")
         .groupBy("id")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
     )
-    nodes = distinct.drop("digest").join(graph, "id")
-    balls = store(tight_balls(shards, vectors, search.threshold))
-    placed = store(shards.select("id", "cell", "cells").join(balls, "id", "left"))
+    nodes = distinct.drop("digest").join(graph, "id", "left")
     searched = (
-        tiles(in_blocks(placed, "cell", "ball", F.lit(1), search.shard_rows).join(nodes, "id"))
+        tiles(blocks.join(nodes, "id"))
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda tile: search.search(tile), "id bigint, links bigint, root bigint")
     )

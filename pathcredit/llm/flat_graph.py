@@ -46,6 +46,16 @@ def padded_rows(sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndar
     return graph
 
 
+def is_connected(graph: np.ndarray) -> bool:
+    """Whether edges, followed in either direction, lead from any point to any other."""
+    adjacent = _adjacency(graph)
+    seen = reached = np.arange(len(graph)) == 0
+    while reached.any():
+        reached = adjacent[reached].any(axis=0) & ~seen
+        seen = seen | reached
+    return bool(seen.all())
+
+
 def build_graph(
     points: np.ndarray, entries: np.ndarray, degree: int, beam: int, alpha: float
 ) -> np.ndarray:
@@ -131,10 +141,7 @@ def range_search(
     Every point searches greedily from each set of ``entries``. Its beam then grows by every
     point in range, itself included, and follows their edges until no new point is in range.
     """
-    count = len(points)
-    adjacent = np.zeros((count + 1, count + 1), bool)
-    adjacent[np.arange(count)[:, None], graph] = True
-    adjacent = (adjacent | adjacent.T)[:count, :count]
+    count, adjacent = len(points), _adjacency(graph)
     found = np.zeros((count, count), bool)
     for at in range(0, count, _QUERIES_AT_ONCE):
         queries = np.arange(at, min(at + _QUERIES_AT_ONCE, count))
@@ -165,5 +172,12 @@ def pair_cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarr
     return cosines
 
 
+def _adjacency(graph: np.ndarray) -> np.ndarray:
+    count = len(graph)
+    adjacent = np.zeros((count + 1, count + 1), bool)
+    adjacent[np.arange(count)[:, None], graph] = True
+    return (adjacent | adjacent.T)[:count, :count]
+
+
 def _cosines(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return (candidates @ queries[:, :, None])[:, :, 0]

@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,41 @@ def test_a_crowd_of_near_copies_is_counted_in_linear_work(spark, monkeypatch):
     assert sum(copies) < 2 * search.overlap * len(rows)
 
 
+def around(centre, cosine, count, draw):
+    aside = draw.normal(size=(count, len(centre)))
+    aside -= np.outer(aside @ centre, centre)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * centre + np.sqrt(1 - cosine**2) * aside
+
+
+@pytest.mark.parametrize("fringe", [40, 400])
+def test_a_crowd_with_a_tight_core_and_a_fringe_keeps_every_link(spark, fringe):
+    draw, centre = np.random.default_rng(6), np.eye(64)[0]
+    crowd = [around(centre, 0.999, 1500, draw), around(centre, 0.96, fringe, draw)]
+    points = np.vstack([*crowd, draw.normal(size=(200, 64))]).astype(np.float32).astype(float)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true_links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    vectors = frame(spark, list(enumerate(points.tolist())), VECTORS)
+    result = sorted(tuples(embedding_duplicates(vectors, GraphSearch(shard_rows=200))))
+    assert sum(row[1] for row in result) == true_links.sum()
+    expected = [(n, links, 0 if links else n) for n, links in enumerate(true_links)]
+    assert [row[:3] for row in result] == expected
+
+
+def test_a_block_whose_graph_falls_apart_is_compared_exactly():
+    same = {"weight": 1, "cell": 0, "cells": [0], "block": 0, "low": 0, "high": 0}
+    rows = [{"id": n, "vector": [1.0, n / 100], "neighbours": [n ^ 1], **same} for n in range(6)]
+    tile = pa.Table.from_pylist(rows).append_column("ball", pa.nulls(6, pa.int64()))
+    assert GraphSearch().search(tile)["links"].to_pylist() == [5] * 6
+
+
+def test_a_search_that_fails_its_last_audit_is_finished_exactly(spark):
+    rows, linked = planted_vectors(300, 300, 0)
+    feeble = GraphSearch(overlap=1, degree=4, beam=1, attempts=1)
+    result = sorted(tuples(embedding_duplicates(frame(spark, rows, VECTORS), feeble)))
+    assert [row[1] for row in result] == linked.sum(axis=1).tolist()
+
+
 def test_a_failed_audit_widens_the_search(spark):
     vectors = frame(spark, planted_vectors(300, 300, 0)[0], VECTORS)
     feeble = GraphSearch(overlap=1, shard_rows=300, degree=4, beam=1, attempts=4)
