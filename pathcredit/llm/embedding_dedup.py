@@ -46,9 +46,10 @@ class GraphSearch:
     A vector lies in ``overlap`` shards of at most about ``shard_rows`` rows, which a k-means
     tree makes; each of its nodes fits ``fanout`` children on about ``sample_rows`` vectors.
     ``degree``, ``alpha`` and ``beam`` shape the graph and its search. The audit compares
-    ``audit_rows`` vectors with all rows. Until it reaches ``min_recall``, overlap and beam are
-    doubled, for ``attempts`` searches at most. If the last one falls short too, it is repeated
-    as an ``exhaustive`` one, which compares all vectors that share a cell.
+    ``audit_rows`` vectors at a time with all rows, until ``audit_linked`` of them have links or
+    none is left. Until it reaches ``min_recall``, overlap and beam are doubled, for ``attempts``
+    searches at most. If the last one falls short too, it is repeated as an ``exhaustive`` one,
+    which compares all vectors that share a cell.
     """
 
     threshold: float = 0.9
@@ -63,6 +64,7 @@ class GraphSearch:
     min_recall: float = 0.95
     attempts: int = 3
     exhaustive: bool = False
+    audit_linked: int = 100
 
     def build(self, shard: pa.Table) -> pa.Table:
         """The adjacency list of every vector of one shard."""
@@ -123,7 +125,9 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
     ``n_links`` counts the other rows found with a cosine at or above the threshold, and the
     component is named by the smallest id that links reach, which is the one that is kept.
-    ``audited_recall`` is the mean share of true links that the audited vectors got.
+    ``audited_recall`` is the mean share of true links that the audited vectors got. Crowds that
+    are counted without a search are not audited, and it is null if no other vector has a link
+    to a different one.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing.
     Neither does a row with a null id, whose component is null and which is kept. Vectors link
@@ -154,7 +158,7 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
             "coalesce(root, vec_id) AS component_id",
             "vec_id <=> coalesce(root, vec_id) AS kept",
         )
-        return materialize(report.withColumn("audited_recall", F.lit(recall)))
+        return materialize(report.withColumn("audited_recall", F.lit(recall).cast("double")))
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
@@ -177,10 +181,10 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
 
 def _audited_search(
     distinct: DataFrame, search: GraphSearch, store: Store
-) -> tuple[DataFrame, float]:
-    found = store(_search(distinct, search, store))
-    recall = _audit(distinct, found, search)
-    if recall < search.min_recall:
+) -> tuple[DataFrame, float | None]:
+    found, balls = _search(distinct, search, store)
+    recall = _audit(distinct, found, balls, search, store)
+    if recall is not None and recall < search.min_recall:
         if search.attempts > 1:
             wider = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
             return _audited_search(distinct, replace(wider, attempts=search.attempts - 1), store)
@@ -190,7 +194,8 @@ def _audited_search(
     return found, recall
 
 
-def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
+def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The links found, and the members of balls, whose links with each other needed no search."""
     vectors = distinct.select("id", "vector")
     sizes = search.overlap, search.shard_rows, search.fanout, search.sample_rows
     shards = store(overlapping_shards(vectors, *sizes, search.threshold, store))
@@ -215,7 +220,7 @@ def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> DataFrame
     crowds = balls.join(distinct.select("id", "weight"), "id")
     totals = F.sum("weight").alias("crowd"), F.min("id").alias("root")
     counted = with_totals(crowds, "ball", "id", *totals)
-    return searched.union(counted.selectExpr("id", "crowd - weight AS links", "root"))
+    return store(searched.union(counted.selectExpr("id", "crowd - weight AS links", "root"))), balls
 
 
 def _with_link_counts(distinct: DataFrame, found: DataFrame) -> DataFrame:
@@ -223,18 +228,35 @@ def _with_link_counts(distinct: DataFrame, found: DataFrame) -> DataFrame:
     return distinct.join(counts, "id", "left").fillna({"links": 0})
 
 
-def _audit(distinct: DataFrame, found: DataFrame, search: GraphSearch) -> float:
-    """The mean recall of those sampled vectors that truly have links; 1 if none has.
+def _audit(
+    distinct: DataFrame, found: DataFrame, balls: DataFrame, search: GraphSearch, store: Store
+) -> float | None:
+    """The mean recall of sampled vectors outside the balls that truly have links, if any has.
 
-    Found links are verified, so it is enough to compare their number with the true one.
+    The rarer links are, the more blocks of probes it takes, and each costs a scan of all vectors.
     """
     draw = F.xxhash64("id").alias("draw")
-    last = distinct.select(draw).orderBy("draw").limit(search.audit_rows).agg(F.max("draw"))
-    sampled = distinct.where(draw <= F.lit(last.first()[0]))
-    sample = _with_link_counts(sampled, found).select("id", "vector", "links").toArrow()
+    draws = waiting = store(distinct.join(balls, "id", "left_anti").select("id", draw))
+    recalls = []
+    while len(recalls) < search.audit_linked:
+        block = waiting.orderBy("draw").limit(search.audit_rows)
+        last = block.agg(F.max("draw")).first()[0]
+        if last is None:
+            break
+        sampled = distinct.join(F.broadcast(block), "id", "left_semi")
+        sample = _with_link_counts(sampled, found).select("id", "vector", "links").toArrow()
+        recalls += _recalls(distinct, sample.sort_by("id"), search.threshold)
+        waiting = draws.where(F.col("draw") > last)
+    return float(np.mean(recalls)) if recalls else None
+
+
+def _recalls(distinct: DataFrame, sample: pa.Table, threshold: float) -> list[float]:
+    """The share of its true links that each sampled vector got, for those that have any.
+
+    Found links are verified, so it is enough to compare their number with the true one.
+    """
     sample_ids = sample["id"].to_numpy()
     probes = {size: (at, unit_vectors(sample["vector"].take(at))) for size, at in _by_size(sample)}
-    threshold = search.threshold
 
     def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         true = np.zeros(len(sample_ids), np.int64)
@@ -250,7 +272,7 @@ def _audit(distinct: DataFrame, found: DataFrame, search: GraphSearch) -> float:
     counted = distinct.drop("digest").mapInArrow(count_true_links, "probe bigint, links bigint")
     truth = counted.groupBy("probe").sum("links").collect()
     got = sample["links"].to_numpy()
-    return float(np.mean([got[probe] / links for probe, links in sorted(truth)] or [1]))
+    return [got[probe] / links for probe, links in sorted(truth)]
 
 
 def _by_size(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:

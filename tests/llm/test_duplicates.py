@@ -173,6 +173,29 @@ def test_a_failed_audit_widens_the_search(spark):
     assert narrow.first().audited_recall < 0.95 <= widened.first().audited_recall
 
 
+class BlindSearch(GraphSearch):
+    def search(self, tile):
+        return super().search(tile)[:0]
+
+
+@pytest.mark.parametrize(("crowd", "audit_rows"), [(0, 32), (600, 2048)], ids=["rare", "crowded"])
+def test_the_audit_notices_a_single_missed_pair(spark, crowd, audit_rows):
+    draw, axes = np.random.default_rng(7), np.eye(64)
+    pair = around(axes[1], 0.99, 2, draw)
+    points = np.vstack([pair, draw.normal(size=(150, 64)), around(axes[0], 0.999, crowd, draw)])
+    blind = BlindSearch(shard_rows=200, audit_rows=audit_rows, min_recall=0)
+    last_drawn_first = spark.range(len(points)).orderBy(F.xxhash64("id").desc()).collect()
+    rows = [(row.id, point) for row, point in zip(last_drawn_first, points.tolist())]
+    assert embedding_duplicates(frame(spark, rows, VECTORS), blind).first().audited_recall == 0
+
+
+def test_recall_is_unknown_without_any_link(spark):
+    vectors = frame(spark, list(enumerate(np.eye(8).tolist())), VECTORS)
+    result = embedding_duplicates(vectors).select("n_links", "audited_recall")
+    assert tuples(result) == [(0, None)] * 8
+    assert dict(result.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (11, [3e38, 1e37]), (12, [1e-40, 0.0])]
