@@ -21,7 +21,7 @@ from pathcredit.sources.scratch import materialize
 
 
 class Template(NamedTuple):
-    """A notice. Those of one ``family`` are worded alike, so only the best names a block."""
+    """A notice. Those of one ``family`` are worded alike, so one may be part of another."""
 
     label: str
     family: str
@@ -95,19 +95,26 @@ def scan_licenses(
     templates. ``score`` is 1 with a phrase, else the best containment, else 0.
 
     Null and empty texts have no words and no labels. Long texts are read whole. Every input row
-    gets its own result, even if its id is null or repeated. Within a family, ties in containment
-    go to the longer template and then to the greater label.
+    gets its own result, even if its id is null or repeated. A matching template is left out only
+    if its words are a strict subset of those of another of its family, which the same block
+    matches at least as well: CC BY-SA alone does not also state CC BY.
     """
+    subsumed = (
+        "exists(matches, other -> other.containment >= own.containment "
+        "AND size(other.wanted) > size(own.wanted) "
+        "AND size(array_except(own.wanted, other.wanted)) = 0)"
+    )
     with workspace(docs.sparkSession, "licenses") as store:
         parsed = store(_parse(docs, templates, phrases))
-        best = (
+        stated = (
             _join_templates(parsed, templates, threshold)
             .groupBy("doc", "block_no", "family")
-            .agg(F.max(F.struct("containment", "overlap", "label")).alias("best"))
+            .agg(F.collect_list(F.struct("label", "containment", "wanted")).alias("matches"))
+            .selectExpr("doc", f"inline(filter(matches, own -> NOT {subsumed}))")
             .groupBy("doc")
-            .agg(F.collect_set("best.label").alias("found"), F.max("best.containment").alias("top"))
+            .agg(F.collect_set("label").alias("found"), F.max("containment").alias("top"))
         )
-        labelled = parsed.join(best, "doc", "left").selectExpr(
+        labelled = parsed.join(stated, "doc", "left").selectExpr(
             "doc.doc_id",
             "bigint(n_words) AS n_words",
             "bigint(size(places)) AS n_base",
@@ -198,7 +205,7 @@ def _join_templates(
         .withColumn("overlap", F.size(F.array_intersect("ranks", "wanted")))
         .where("overlap >= needed")
         .withColumn("containment", F.expr("overlap / size(wanted)"))
-        .select("doc", "block_no", "template_no", "family", "label", "overlap", "containment")
+        .select("doc", "block_no", "template_no", "family", "label", "wanted", "containment")
         .distinct()
     )
 

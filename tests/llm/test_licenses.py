@@ -59,3 +59,18 @@ def test_phrases_notices_and_odd_rows(spark):
             (None, 3, 0, None, None, "", "all-rights-reserved", 1),
         ],
     )
+
+
+def test_a_block_keeps_every_licence_that_is_not_part_of_another(spark):
+    # These notices are made up for the test.
+    gpl = "under the GNU General Public License, version 2"
+    cases = [
+        ("Licensed under CC BY-SA 4.0 and Licensed under CC BY-ND 4.0", "cc-by-nd,cc-by-sa"),
+        (f"These 3 files are {gpl}", "gpl-2,gpl-3"),
+        (f"Part 1 is {gpl}", "gpl-2,lgpl-2.1"),
+        ("under the GNU Lesser General Public License, version 3", "lgpl-3"),
+        ("Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0", "cc-by,cc-by-sa"),
+    ]
+    texts, labels = zip(*cases)
+    found = scan_licenses(frame(spark, list(enumerate(texts)), DOCS))
+    assert tuple(row.labels for row in found.orderBy("doc_id").collect()) == labels
