@@ -33,8 +33,10 @@ HALF_LIFE_DAYS = (0.002, 0.012, 0.08, 0.5, 3.0, 16.0)
 PRIOR_CONVERSIONS = 0.01
 MAX_STEPS = 500
 TOLERANCE = 1e-4
-# A day with one touch, or with less than this share of the busiest day's, may be a wrong clock.
-LEAST_DAILY_SHARE = 0.01
+# Touches that more than this many empty days part from the rest may come from a wrong clock.
+LONG_GAP_DAYS = 28
+# Reset clocks put many touches on one date, so a single day vouches for no longer gap than this.
+DAILY_REACH_DAYS = 365
 
 # Features are named "component:channel", where the component is the number of a half-life.
 _BASELINE = "baseline"
@@ -104,15 +106,31 @@ def survival_attribution(
 
 
 def observed_days(touches: DataFrame) -> tuple[float, float]:
-    """The start of the first and the end of the last well-filled day, in days from 1970.
+    """The start of the first and the end of the last plausibly timed day, in days from 1970.
 
-    The first day of 1970, where unset clocks start, never counts.
+    Long gaps cut the calendar into stretches, which count whole or not at all. The window grows
+    from the main stretch to each one that reaches it, where every touch vouches for one long gap.
+    Wrong clocks are the exception, so if that leaves out half of the touches, all days count.
+    The first day of 1970, where unset clocks start, never does.
     """
     days = touches.groupBy(period("time", DAY).alias("day")).count().where("day > 0").collect()
-    busiest = max((count for _, count in days), default=0)
-    least = min(busiest, max(2, LEAST_DAILY_SHARE * busiest))
-    filled = [day for day, count in days if count >= least]
-    return (float(min(filled)), max(filled) + 1.0) if filled else (0.0, 0.0)
+    if not days:
+        return 0.0, 0.0
+    day, count = np.array(sorted(days)).T
+    firsts = np.flatnonzero(np.diff(day, prepend=-np.inf) - 1 > LONG_GAP_DAYS)
+    starts, ends = day[firsts], np.maximum.reduceat(day, firsts) + 1
+    reach = np.add.reduceat(np.minimum(count * LONG_GAP_DAYS, DAILY_REACH_DAYS), firsts)
+
+    first = last = reach.argmax()
+    for later in range(last + 1, len(reach)):
+        if starts[later] - ends[last] <= reach[later]:
+            last = later
+    for earlier in reversed(range(first)):
+        if starts[first] - ends[earlier] <= reach[earlier]:
+            first = earlier
+    if 2 * count[(day >= starts[first]) & (day < ends[last])].sum() <= count.sum():
+        first, last = 0, -1
+    return float(starts[first]), float(ends[last])
 
 
 def _boosts(

@@ -178,6 +178,32 @@ def test_stray_timestamps_do_not_change_the_time_at_risk(spark):
     assert_same_rows(dirty, clean, tolerance=1e-6)
 
 
+def test_a_burst_day_does_not_hide_the_ordinary_days(spark):
+    rows = [touch(f"u{day}", day * 24, "A") for day in range(210)]
+    rows += [touch(f"u{day}", day * 24 + 1, None, 1) for day in range(210)]
+    rows += [touch(f"burst{n}", 100 * 24, "B") for n in range(300)]
+    result = survival.survival_attribution(frame(spark, rows)).collect()
+    assert sum(row.untimed_conversions for row in result) == 0
+    assert {row.channel: row.ad_touches for row in result if row.channel} == {"A": 210, "B": 300}
+    assert sum(row.conversions_attributed for row in result) == pytest.approx(210)
+
+
+@pytest.mark.parametrize(
+    ("daily_touches", "length"),
+    [
+        ({0: 1, 20: 500, 40: 1}, 41),
+        ({0: 3, 1: 3, 150: 500, 151: 500, 300: 8}, 301),
+        ({-7000: 300, 0: 200, 1: 200}, 2),
+        ({0: 1, 50: 1, 100: 1}, 101),
+    ],
+    ids=["thin ends", "paused campaign", "reset clocks", "sparse log"],
+)
+def test_the_window_follows_gaps_in_the_calendar(spark, daily_touches, length):
+    rows = [touch("u", day * 24, "A") for day in Counter(daily_touches).elements()]
+    opened, closed = survival.observed_days(frame(spark, rows))
+    assert closed - opened == length
+
+
 def test_response_curves_are_recovered_and_no_other_split_earns_more(spark):
     truth, rng = {"A": (2.0, 0.4), "B": (0.3, 0.7)}, np.random.default_rng(2)
     spent = [(f"c{n}", name, round(rng.lognormal(6, 1), 2)) for n in range(300) for name in truth]
