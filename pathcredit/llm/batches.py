@@ -52,14 +52,14 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(values: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Runs of texts or lists of about ``size`` bytes or items. A longer row is a run of its own."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     offsets = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-        end = min(max(fitting, start + 1), start + SLICE_ROWS)
+        end = min(max(fitting, start + 1), start + rows)
         yield slice(start, end)
         start = end
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.llm import warc
 from pathcredit.llm.bpe import BytePairCodec, encode_and_decode
+from pathcredit.llm.collocations import frequent_phrases, rank_collocations
 from pathcredit.llm.decontamination import find_contamination
 from pathcredit.llm.embedding_dedup import embedding_duplicates
 from pathcredit.llm.extraction import extract_main_text
@@ -12,6 +13,7 @@ from pathcredit.llm.language import identify_languages, train_languages
 from pathcredit.llm.licenses import scan_licenses
 from pathcredit.llm.near_dedup import near_duplicate_classes
 from pathcredit.llm.quality import grade_documents, train_quality
+from pathcredit.llm.repeats import find_repeats
 from pathcredit.llm.tables import CLEAN, GRADES, read_ratings, read_table
 from pathcredit.llm.token_cache import LibraryEncoder, tokenizer_path
 from pathcredit.llm.token_shards import read_token_shards, write_token_shards
@@ -95,6 +97,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words belong together."""
+    return rank_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document what has occurred before, and give a digest of the rest."""
+    return find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def with_token_digests(encoded: DataFrame) -> DataFrame:
     """Replace ``packed_ids`` and the ``decoded`` text by their SHA-256."""
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}

@@ -69,6 +69,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         jobs.token_shard_round_trip,
         jobs.bpe_round_trip,
         jobs.benchmark_contamination,
+        jobs.phrase_collocations,
+        jobs.repeated_passages,
     ]
     with ThreadPoolExecutor(4) as pool:
         results = list(pool.map(lambda job: job(spark, data_dir).collect(), everything))
