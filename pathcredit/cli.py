@@ -3,9 +3,11 @@
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pathcredit import plans
 from pathcredit.session import build_session
@@ -24,6 +26,11 @@ def find_jobs() -> dict[str, Callable]:
     return jobs
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pathcredit", description="Run one attribution job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -44,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             elif default is None:
                 command.add_argument(option, type=typing.get_args(parameter.annotation)[0])
+            elif isinstance(default, Mapping):
+                command.add_argument(option, type=json.loads, default=default, help="a JSON object")
+            elif isinstance(default, datetime):
+                command.add_argument(option, type=_instant, default=default, help="an ISO time")
             elif isinstance(default, int | float | str):
                 note = f"default: {default}"
                 command.add_argument(option, type=type(default), default=default, help=note)

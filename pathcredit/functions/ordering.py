@@ -30,8 +30,11 @@ def last_touch(among: str = "true") -> Column:
 
 
 def last_flag() -> Column:
-    """Aggregate: the last conversion flag that is not null."""
-    return F.expr("max(IF(conversion IS NULL, NULL, struct(time, conversion))).conversion")
+    """Aggregate: the last conversion flag that is not null.
+
+    Time and flag are ordered as one decimal, whose fixed width keeps the aggregation hashed.
+    """
+    return F.expr(f"max_by(conversion, {MICROS} * {2**32}BD + conversion)")
 
 
 def outcome_rank(among: str = "true") -> Column:

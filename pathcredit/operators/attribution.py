@@ -15,14 +15,15 @@ from pathcredit.operators.removal import MARKOV_CHAIN, markov_attribution
 from pathcredit.operators.tally import FIRST_TOUCH, LAST_TOUCH
 from pathcredit.sources.scratch import materialize
 
-MODELS = (FIRST_TOUCH, LAST_TOUCH, MARKOV_CHAIN)
+END_MODELS = (FIRST_TOUCH, LAST_TOUCH)
+MODELS = (*END_MODELS, MARKOV_CHAIN)
 ATTRIBUTION_KEY = ("attribution_model", "channel")
 
 _CREDITED = {FIRST_TOUCH: "first_interaction", LAST_TOUCH: "last_interaction"}
 
 
 def heuristic_attribution(
-    journeys: DataFrame, by: Sequence[str] = (), models: Sequence[str] = (FIRST_TOUCH, LAST_TOUCH)
+    journeys: DataFrame, by: Sequence[str] = (), models: Sequence[str] = END_MODELS
 ) -> DataFrame:
     """The share of converting journeys that each channel opens and closes, in one scan."""
     credits = ", ".join(f"'{model}', {_CREDITED[model]}" for model in models)

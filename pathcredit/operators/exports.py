@@ -1,13 +1,41 @@
 """Restore CSV exports that were archived as a table of lines."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.operators.timeline import LEG, Timeline
+from pathcredit.sources.csv_exports import Export, ExportFolder
+from pathcredit.sources.files import Folder
 
 HEADER = "uid,time,interaction,channel,conversion"
 
 
+class RestoredExports(ExportFolder):
+    """Archived lines, laid out as files below ``path`` that go by their archived names."""
+
+    def __init__(self, lines: DataFrame, path: str):
+        super().__init__(lines.sparkSession, lay_out_exports(lines, path))
+        size = F.sum(F.octet_length("line") + 1).alias("size")
+        self._names = lines.groupBy("file_name").agg(size).withColumn("digest", F.md5("file_name"))
+
+    def files(self) -> list[Export]:
+        """All exports in the order of their names, even those without a line to lay out."""
+        folder, parts = Folder(self.spark, self.path), defaultdict(list)
+        for entry in folder.entries():
+            parts[entry.removeprefix("export=").partition("-")[0]].append(folder / entry)
+        listed = self._names.collect()
+        return sorted(Export(name, size, parts[digest]) for name, size, digest in listed)
+
+    def malformed_lines(self, files: Sequence[Export]) -> DataFrame:
+        """As for any folder. The names are no more than the files that Spark has listed."""
+        digest = F.regexp_extract("file_name", r"^export=(\w+)", 1).alias("digest")
+        found = super().malformed_lines(files).select(digest, "line", "faults")
+        return found.join(F.broadcast(self._names), "digest").select("file_name", "line", "faults")
+
+
 def lay_out_exports(lines: DataFrame, folder: str) -> str:
     """Write ``(line_id, file_name, line)`` rows as CSV files below ``folder`` and return it.
 

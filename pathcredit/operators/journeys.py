@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import day_number
 from pathcredit.functions.joins import join_on
-from pathcredit.functions.ordering import converts, first_touch, last_flag, last_touch, outcome_rank
+from pathcredit.functions.ordering import converts, last_flag, outcome_rank
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.skew import KeySplit
 from pathcredit.operators.timeline import LEG, TURN, Timeline, dense_rank, sum_before
+from pathcredit.operators.touch_codes import end_channels
 
 # Ids end in a random hex digit, so this sets three sixteenths of the users aside for evaluation.
 HELD_OUT = "coalesce(right(uid, 1) IN ('d', 'e', 'f'), false)"
@@ -23,6 +24,8 @@ AD = "conversion = 0"
 TRACEABLE = "uid IS NOT NULL AND time IS NOT NULL"
 # The number of touches that a row of channel_usage lists.
 JOURNEY_LENGTH = "aggregate(channels, 0L, (sum, used) -> sum + used.touches)"
+# A part of a journey holds at most this many touches.
+PART_TOUCHES = 1000
 
 _ENDS = ("first_interaction", "last_interaction", "conversion")
 
@@ -59,7 +62,7 @@ def _with_path(journeys: DataFrame) -> DataFrame:
     )
 
 
-def journey_parts(touches: DataFrame | KeySplit, part_touches: int = 1000) -> DataFrame:
+def journey_parts(touches: DataFrame | KeySplit, part_touches: int = PART_TOUCHES) -> DataFrame:
     """Each journey as numbered parts of at most ``part_touches`` touches, so that no row is large.
 
     This is the journey table for logs in which one user's path is too long for a single row. The
@@ -160,9 +163,10 @@ def _join_legs(pieces: DataFrame) -> DataFrame:
 
 def journey_ends(touches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First and last channel of each journey, with ``conversion`` 1 if it converts, else 0."""
+    first, last = end_channels(touches)
     return touches.groupBy("uid", *by).agg(
-        first_touch()["channel"].alias("first_interaction"),
-        last_touch()["channel"].alias("last_interaction"),
+        first.alias("first_interaction"),
+        last.alias("last_interaction"),
         converts(outcome_rank()).cast("int").alias("conversion"),
     )
 

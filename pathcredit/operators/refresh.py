@@ -1,155 +1,197 @@
 """Keep the stored journeys and their shares current as deliveries of touches arrive.
 
-Every step records its delivery, so a run that was stopped anywhere can simply be started again.
+Every table follows the log on its own and records how far it has come. So a run that was stopped
+anywhere can simply be started again, and a table that is added later catches up by itself.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.functions.clock import day_number
 from pathcredit.functions.joins import join_on
-from pathcredit.functions.ordering import TOUCH_ORDER
-from pathcredit.operators import journeys, skew
+from pathcredit.operators import gold, journeys, skew, spend
 from pathcredit.operators.attribution import (
-    ATTRIBUTION_KEY,
+    END_MODELS,
+    MODELS,
     heuristic_attribution,
     shares_of_stored,
 )
 from pathcredit.operators.running_tally import RunningTally
-from pathcredit.sources.scratch import materialize
+from pathcredit.operators.tally import FIRST_TOUCH
+from pathcredit.operators.touch_log import Change, TouchLog
+from pathcredit.sources.audit import Cause, ProvenanceError
 from pathcredit.sources.warehouse import Warehouse
 
-TOUCH_LOG = "touch_log"
-JOURNEYS = "gold_user_journey"
-JOURNEY_PARTS = "gold_journey_parts"
-ATTRIBUTION = "gold_attribution"
-
-_COLUMNS = ("uid", *TOUCH_ORDER)
-
 
 class JourneyStore:
-    """The touch log, the journey table and the attribution table of one warehouse.
+    """A log of touches, by default ``touch_log``, with its journeys and their shares.
 
-    A delivery scans the log once, for the history of its own users. Heavy users' journeys are
-    also kept day by day, and only the days that a delivery touches are sorted again. With
-    ``in_parts`` the journey table has the bounded rows of ``journey_parts``.
+    A delivery looks up the history of its own users and writes only their journeys. Heavy users'
+    journeys are also kept day by day, and only the days that a delivery touches are sorted again.
+    With ``in_parts`` the journey table has the bounded rows of ``journey_parts``. ``feed`` names
+    whoever hands out the batch numbers, since two feeds may use the same ones.
     """
 
-    def __init__(self, warehouse: Warehouse, feed: str | None = None, in_parts: bool = False):
-        name = JOURNEY_PARTS if in_parts else JOURNEYS
-        self.log = warehouse.log(TOUCH_LOG, feed)
-        self.journeys = warehouse.table(name, feed=feed)
-        self.attribution = warehouse.table(ATTRIBUTION, feed=feed)
-        self.days = warehouse.table(f"{name}_days", feed=feed)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        feed: str | None = None,
+        in_parts: bool = False,
+        log: TouchLog | None = None,
+    ):
+        self.warehouse = warehouse
+        self.feed = feed
+        self.log = log or gold.touch_log(warehouse)
+        self.journeys = gold.journey_table(warehouse, in_parts)
+        self.attribution = gold.shares(warehouse)
+        self.days = warehouse.keyed(f"{self.journeys.name}_days", ["uid", "day", "piece"])
         self._in_parts = in_parts
 
-    def start(self, touches: DataFrame) -> Self:
-        """Store the opening log and its journeys, unless they are there already."""
-        self.log.append(touches)
-        log = self.log.read().select(*_COLUMNS)
-        if not self.days.exists() and (heavy := skew.heaviest_values(log, "uid")):
-            their_touches = materialize(log.where(skew.is_among("uid", heavy)))
-            self.days.create(journeys.daily_pieces(their_touches))
-        if not self.journeys.exists():
-            heavy = self._heavy_users()
-            self.journeys.create(self._spell_out(log, heavy, self.days.read() if heavy else None))
+    def start(self, touches: DataFrame, source: str | None = None) -> Self:
+        """Store the opening log and its journeys, unless they are there already.
+
+        ``source`` names the touches. A warehouse with the tables of another log is refused.
+        """
+        gold.require_source(self.warehouse, source or self.log.source)
+        self.follow(self.log.start(touches, source))
         return self
 
-    def deliver(self, touches: DataFrame, batch_no: int) -> None:
-        """Append a delivery to the log, and rebuild and merge the journeys of its users only."""
-        if not self.journeys.has_batch(batch_no):
-            is_new = F.col("delivery") == self.log.append(touches.drop("batch_no"), batch_no)
-            log = self.log.read()
-            self._rebuild(log.where(is_new), log.where(~is_new), batch_no, withdrawn=False)
+    def deliver(self, touches: DataFrame, batch_no: int) -> int:
+        """Append a delivery to the log, merge its users' journeys, and return its version."""
+        version = self.log.append(touches.drop("batch_no"), Cause(batch_no, self.feed))
+        self.follow(version)
+        return version
 
     def withdraw(self, batch_no: int) -> DataFrame:
         """Take a delivery out of the log, rebuild or delete its users' journeys, and return it."""
-        rows = self.log.withdraw(batch_no)
-        if not self.journeys.has_batch(batch_no, withdrawn=True):
-            self._rebuild(rows, self.log.read(), batch_no, withdrawn=True)
-        return rows
-
-    def refresh_shares(self, batch_no: int | None = None) -> DataFrame:
-        """Merge the first-touch and last-touch shares of the stored journeys, deleting nothing."""
-        stored = self.journeys.read()
-        shares = heuristic_attribution(journeys.ends_of_parts(stored) if self._in_parts else stored)
-        return self.attribution.merge(shares, ATTRIBUTION_KEY, batch_no)
-
-    def _rebuild(self, rows: DataFrame, others: DataFrame, batch_no: int, withdrawn: bool) -> None:
-        """Redo the journeys of the users in ``rows``, which have joined or left the ``others``."""
-        heavy = self._heavy_users()
-        affected = _history_of(rows, others, heavy)
-        affected = materialize(affected if withdrawn else affected.union(rows.select(*_COLUMNS)))
-        heavy = list(dict.fromkeys(heavy + skew.heaviest_values(affected, "uid")))
-        del heavy[skew.MAX_LISTED_KEYS :]
-
-        users, pieces = rows.select("uid").distinct(), None
-        if heavy:
-            is_heavy = skew.is_among("uid", heavy)
-            days = rows.where(is_heavy).select("uid", day_number("time").alias("day")).distinct()
-            redone = journeys.daily_pieces(affected.where(is_heavy))
-            pieces = self.days.merge(redone, ["uid", "day"], batch_no, days, withdrawn)
-            pieces = join_on(pieces, F.broadcast(users.where(is_heavy)), ["uid"], "left_semi")
-        rebuilt = self._spell_out(affected, heavy, pieces)
-        self.journeys.merge(rebuilt, ["uid"], batch_no, users, withdrawn)
-
-    def _heavy_users(self) -> list[str | None]:
-        """The users that are kept by day, of which there are never more than a filter may list."""
-        if self.days.is_empty():
-            return []
-        return [row.uid for row in self.days.read().select("uid").distinct().collect()]
-
-    def _spell_out(
-        self, touches: DataFrame, heavy: list[str | None], pieces: DataFrame | None
-    ) -> DataFrame:
-        """Rows for the journey table: the heavy users' from their pieces, others' from touches."""
-        others = touches.where(~skew.is_among("uid", heavy))
-        if len(heavy) < skew.MAX_LISTED_KEYS:
-            others = skew.KeySplit(["uid"], others)
-        rows = journeys.journey_parts(others) if self._in_parts else journeys.user_journeys(others)
-        if not heavy:
-            return rows
-        parts = journeys.parts_of_pieces(pieces)
-        return rows.unionByName(parts if self._in_parts else journeys.join_parts(parts))
+        version = self.log.withdraw(Cause(batch_no, self.feed))
+        self.follow()
+        return self.log.delivery(self.log.audit.at(version)).drop("date")
+
+    def follow(self, version: int | None = None) -> None:
+        """Take in every change to the log that is still missing, up to a version or to the last."""
+        for change in self.log.changes(min(self._positions()), version):
+            self._apply(change)
+
+    def refresh_shares(self, version: int | None = None) -> DataFrame:
+        """Merge the first-touch and last-touch shares after each change that they still lack.
+
+        Where another job has taken the journeys further, the log as it was stands in for them.
+        """
+        for change in self.log.changes(self._shares_position(END_MODELS), version):
+            if self.log.position_of(self.journeys) == change.version:
+                ends = gold.outcomes(self.journeys.read())
+            else:
+                ends = journeys.journey_ends(self.log.as_of(change.version))
+            self._store_shares(heuristic_attribution(ends), change, END_MODELS)
+        return self.attribution.read()
+
+    def _positions(self) -> list[int]:
+        has_heavy_users = Change(self.log, self.log.latest()).heavy
+        tables = [self.journeys, self.days] if has_heavy_users else [self.journeys]
+        return list(map(self.log.position_of, tables))
+
+    def _apply(self, change: Change) -> None:
+        if change.heavy and change.is_due(self.days):
+            self._redo_days(change)
+        if change.is_due(self.journeys):
+            self._redo_journeys(change)
+
+    def _redo_days(self, change: Change) -> None:
+        pieces = journeys.daily_pieces(change.touches.where(change.is_heavy))
+        if change.by_day:
+            earlier = join_on(self.days.read(), change.heavy_days, ["uid", "day"], "left_semi")
+            self.days.upsert(pieces, earlier, change.cause)
+            self.days.compact_if_wasteful()
+        else:
+            self.days.load(pieces, change.cause)
+
+    def _redo_journeys(self, change: Change) -> None:
+        """Spell out the heavy users' journeys from their pieces, and the others' from touches."""
+        light = change.touches.where(~change.is_heavy)
+        if len(change.heavy) < skew.MAX_LISTED_KEYS:
+            light = skew.KeySplit(["uid"], light)
+        rows = journeys.journey_parts(light) if self._in_parts else journeys.user_journeys(light)
+        if change.heavy:
+            pieces = self.days.read()
+            if change.by_day:
+                pieces = pieces.where(change.is_affected | ~skew.is_among("uid", change.by_day))
+            parts = journeys.parts_of_pieces(pieces)
+            rows = rows.unionByName(parts if self._in_parts else journeys.join_parts(parts))
+        if change.opens:
+            return self.journeys.load(rows, change.cause)
+        self.journeys.upsert(rows, self._stored_keys(change), change.cause)
+        if self._in_parts:
+            self.journeys.compact_if_wasteful()
+
+    def _stored_keys(self, change: Change) -> DataFrame:
+        """The keys that the affected users have so far. Light users' follow from their touches."""
+        sizes = change.touches_before.where(~change.is_heavy).groupBy("uid").count()
+        if self._in_parts:
+            last = f"(count - 1) div {journeys.PART_TOUCHES} + 1"
+            sizes = sizes.selectExpr("uid", f"explode(sequence(1L, {last})) AS part_no")
+        keys = sizes.select(self.journeys.key)
+        if not change.by_day:
+            return keys
+        return keys.union(self.journeys.read().where(change.is_affected).select(keys.columns))
+
+    def _shares_position(self, models: Sequence[str]) -> int:
+        """The last version after which these models' shares need no merge any more."""
+        position = self.log.position_of(self.attribution)
+        if position < self.log.opening or set(models) <= set(self.attribution.latest().models):
+            return position
+        return position - 1
+
+    def _store_shares(self, rows: DataFrame, change: Change, models: Sequence[str]) -> None:
+        if change.cause.withdrawn or self.log.position_of(self.attribution) < self.log.opening:
+            self.attribution.replace(rows, replace(change.cause, models=sorted(models)))
+        else:
+            gold.merge_shares(self.attribution, rows, change.cause, models)
 
 
 class ModelStore(JourneyStore):
-    """A store of journeys in parts that also keeps the shares of all three models current."""
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, in_parts=True)
-        self.tally = RunningTally(warehouse, TOUCH_LOG)
-        # A feed of its own, since a delivery may have been merged for two models only before.
-        self.attribution = warehouse.table(ATTRIBUTION, feed="all models")
-
-    def start(self, touches: DataFrame) -> Self:
-        """Store the opening log, its journeys and its shares, unless they are there already."""
-        super().start(touches)
-        self.tally.start(self.log.read().where(F.col("delivery") == self.log.append(touches)))
-        self.attribution.create(self.current_shares())
-        return self
+    """A store of journeys in parts that also keeps the shares of all three models current.
 
-    def deliver(self, touches: DataFrame, batch_no: int) -> None:
-        """Merge a delivery into the journeys, and then into the shares, deleting nothing."""
-        super().deliver(touches, batch_no)
-        number, log = self.log.append(touches, batch_no), self.log.read()
-        delivered, earlier = log.where(log.delivery == number), log.where(log.delivery < number)
-        self.tally.add(delivered, earlier, batch_no)
-        self.attribution.merge(self.current_shares(), ATTRIBUTION_KEY, batch_no)
+    A delivery's shares are merged, deleting nothing. A withdrawal leaves the journeys and the
+    shares as if the delivery had never come.
+    """
 
-    def withdraw(self, batch_no: int) -> DataFrame:
-        """Leave the log, the journeys and the shares as if a delivery had never come."""
-        rows = super().withdraw(batch_no)
-        self.tally.withdraw(rows, self.log.read(), batch_no)
-        self.attribution.replace(self.current_shares(), batch_no, withdrawn=True)
-        return rows
+    def __init__(self, warehouse: Warehouse, feed: str | None = None, log: TouchLog | None = None):
+        super().__init__(warehouse, feed, in_parts=True, log=log)
+        self.tally = RunningTally(warehouse, self.log)
 
     def current_shares(self) -> DataFrame:
         """The three models on the log as it stands, without keys that only earlier merges had."""
         return shares_of_stored(self.tally.table.read())
 
+    def credit_after(self, version: int) -> DataFrame:
+        """Follow the log to a version, and give the stored shares then with their conversions.
+
+        Shares that another job has taken further cannot be wound back, and are refused.
+        """
+        merged = self.log.position_of(self.attribution)
+        if merged > min(version, max(self.log.position_of(self.tally.table), self.log.opening)):
+            raise ProvenanceError(
+                f"another job has refreshed {self.attribution.name} to version {merged} of "
+                f"{self.log.name}, so the reports for version {version} need a new warehouse"
+            )
+        self.follow(version)
+        opened = self.tally.table.read().where(F.col("measure") == FIRST_TOUCH)
+        return spend.with_conversions(self.attribution.read(), opened.agg(F.sum("total")))
+
+    def _positions(self) -> list[int]:
+        counted = self.log.position_of(self.tally.table)
+        return [*super()._positions(), counted, self._shares_position(MODELS)]
+
+    def _apply(self, change: Change) -> None:
+        super()._apply(change)
+        self.tally.apply(change)
+        if self._shares_position(MODELS) < change.version == self.log.position_of(self.tally.table):
+            self._store_shares(self.current_shares(), change, MODELS)
+
 
 def withdrawal_report(withdrawn: DataFrame, parts: DataFrame) -> DataFrame:
     """What became of each user of a withdrawn delivery, going by the repaired journey parts."""
@@ -165,23 +207,6 @@ def withdrawal_report(withdrawn: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def _history_of(rows: DataFrame, log: DataFrame, heavy: list[str | None]) -> DataFrame:
-    """In one scan, the log's touches of the users in ``rows``; of heavy ones, on their days only.
-
-    Heavy users' touches are salted, and each of their days is asked for under every salt.
-    """
-    if not heavy:
-        return join_on(log.select(*_COLUMNS), rows.select("uid").distinct(), ["uid"], "left_semi")
-    is_heavy = skew.is_among("uid", heavy)
-    day = F.when(is_heavy, day_number("time")).alias("day")
-    salts = F.when(is_heavy, skew.SALTS).otherwise(1)
-    wanted = rows.select("uid", day).distinct()
-    wanted = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salt = F.pmod(F.hash(*TOUCH_ORDER, F.spark_partition_id()), salts).alias("salt")
-    found = join_on(log.select(*_COLUMNS, day, salt), wanted, wanted.columns, "left_semi")
-    return found.select(*_COLUMNS)
-
-
 def describe_files(journeys: DataFrame) -> DataFrame:
     """The range of uids and the number of journeys in each data file of a stored table."""
     files = journeys.groupBy("_metadata.file_path").agg(

@@ -2,64 +2,54 @@
 
 from pyspark.sql import DataFrame
 
-from pathcredit.functions.clock import day_number
 from pathcredit.functions.joins import join_on
-from pathcredit.functions.ordering import TOUCH_ORDER
-from pathcredit.operators.days import on_days_of
-from pathcredit.operators.skew import join_lookup
 from pathcredit.operators.tally import TALLY_KEY, add_up, day_borders, tally, tally_change
-from pathcredit.sources.scratch import materialize
+from pathcredit.operators.touch_log import COLUMNS, Change, TouchLog
 from pathcredit.sources.warehouse import Warehouse
 
-_USER_DAY = ("uid", "day")
-
 
 class RunningTally:
-    """The tally of a log, and the borders of each user's days in it.
+    """The tally of a log, and the borders of each heavy user's days in it.
 
-    A delivery withdraws what its users' journeys counted so far and adds what they count now.
-    Only the days that it touches are read from the log and sorted; the users' other days take
-    part through their borders, however many touches they hold.
+    A delivery withdraws what its users' journeys counted so far and adds what they count now. Of a
+    heavy user only the days that it touches are read and sorted; the other days take part through
+    their borders, however many touches they hold.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_tally")
-        self._borders = warehouse.log(f"{name}_day_borders")
-
-    def start(self, touches: DataFrame) -> DataFrame:
-        """Count the opening log, once, and return the tally."""
-        if not self.table.exists():
-            self._borders.append(day_borders(touches))
-            self.table.create(tally(touches))
-        return self.table.read()
-
-    def add(self, delivered: DataFrame, earlier: DataFrame, batch_no: int) -> DataFrame:
-        """Count a delivery that joins the ``earlier`` touches, once, and return the tally."""
-        if self.table.has_batch(batch_no):
-            return self.table.read()
-        number = self._borders.append(day_borders(delivered), batch_no)
-        if not self.table.exists():
-            return self.table.replace(tally(delivered), batch_no)
-        borders = self._borders.read().where(f"delivery < {number}")
-        change = tally_change(surroundings(delivered, earlier, borders), delivered)
-        return self.table.replace(add_up(self.table.read().unionByName(change)), batch_no)
-
-    def withdraw(self, rows: DataFrame, remaining: DataFrame, batch_no: int) -> DataFrame:
-        """Take a delivery's ``rows`` out again, once, and return the tally of the ``remaining``."""
-        if self.table.has_batch(batch_no, withdrawn=True):
-            return self.table.read()
-        self._borders.withdraw(batch_no)
-        change = tally_change(surroundings(rows, remaining, self._borders.read()), rows)
-        undone = self.table.read().unionByName(change.selectExpr(*TALLY_KEY, "-total AS total"))
-        return self.table.replace(add_up(undone), batch_no, withdrawn=True)
-
-
-def surroundings(rows: DataFrame, log: DataFrame, borders: DataFrame) -> DataFrame:
-    """For the users in ``rows``: all touches of the days that they lie on, borders of the rest."""
-    day = day_number("time").alias("day")
-    touched = rows.select("uid", day).distinct()
-    nearby = on_days_of(log, rows).select("uid", day, *TOUCH_ORDER)
-    in_full = join_lookup(nearby, touched, _USER_DAY, "left_semi")
-    own_borders = join_on(borders, rows.select("uid").distinct(), ["uid"], "left_semi")
-    outlined = join_on(own_borders, touched, _USER_DAY, "left_anti").select(*in_full.columns)
-    return materialize(in_full.union(outlined))
+    def __init__(self, warehouse: Warehouse, log: TouchLog):
+        self.log = log
+        self.table = warehouse.table(f"{log.name}_tally")
+        self._borders = warehouse.table(f"{log.name}_day_borders")
+
+    def follow(self, version: int | None = None) -> None:
+        """Count every change to the log that is still missing, up to a version or to the last."""
+        for change in self.log.changes(self.log.position_of(self.table), version):
+            self.apply(change)
+
+    def apply(self, change: Change) -> None:
+        """Count the next change, unless it has been counted."""
+        if not change.is_due(self.table):
+            return
+        if change.heavy and change.is_due(self._borders):
+            borders = day_borders(change.touches.where(change.is_heavy))
+            if change.by_day:
+                borders = borders.unionByName(self._untouched_borders(change))
+            self._borders.replace(borders, change.cause)
+        if change.opens:
+            counts = tally(change.rows)
+        else:
+            step = tally_change(self.surroundings(change), change.rows)
+            if change.cause.withdrawn:
+                step = step.selectExpr(*TALLY_KEY, "-total AS total")
+            counts = add_up(self.table.read().unionByName(step))
+        self.table.replace(counts, change.cause)
+
+    def surroundings(self, change: Change) -> DataFrame:
+        """All that the steps of a change's touches can depend on, besides each other."""
+        if not change.by_day:
+            return change.history
+        outlined = self._untouched_borders(change).where(change.is_affected)
+        return change.history.union(outlined.select(*COLUMNS))
+
+    def _untouched_borders(self, change: Change) -> DataFrame:
+        return join_on(self._borders.read(), change.heavy_days, ["uid", "day"], "left_anti")

@@ -100,10 +100,10 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     return KeySplit(keys, light, heavy, heavy_rows)
 
 
-def heaviest_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The heavy values of a text column, heaviest first, as many as a filter may list."""
-    sizes = _heavy_key_sizes(rows, [column]).orderBy(F.desc("size"))
-    return [key.leading for key in sizes.take(MAX_LISTED_KEYS)]
+def frequent_values(rows: DataFrame, column: str) -> dict[str | None, int]:
+    """The estimated rows of each value that a sample sees repeatedly, as many as may be listed."""
+    sizes = _heavy_key_sizes(rows, [column], 2 / SAMPLED_AT_LIMIT).orderBy(F.desc("size"))
+    return {key.leading: key.size for key in sizes.take(MAX_LISTED_KEYS)}
 
 
 def is_among(column: str, values: Sequence[str | None]) -> Column:
@@ -112,15 +112,15 @@ def is_among(column: str, values: Sequence[str | None]) -> Column:
     return F.isnull(column) | named if None in values else F.isnotnull(column) & named
 
 
-def _heavy_key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each heavy key's ``fingerprint``, ``leading`` column and estimated ``size``."""
+def _heavy_key_sizes(rows: DataFrame, keys: Sequence[str], share: float = 1) -> DataFrame:
+    """The ``fingerprint``, ``leading`` column and ``size`` of keys above a share of the limit."""
     limit = heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
     return (
         rows.sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("fingerprint"), F.col(keys[0]).alias("leading"))
         .agg(F.expr(f"bigint(count(*) / {fraction!r}d) AS size"))
-        .where(f"size > {limit}")
+        .where(f"size > {int(share * limit)}")
     )
 
 

@@ -38,13 +38,14 @@ def campaign_budget(
     )
 
 
-def spend_by_channel(ad_spend: DataFrame) -> DataFrame:
-    """One row per budget row and channel, with its fraction and its dollars."""
+def spend_by_channel(ad_spend: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per budget row and channel, with its fraction, its dollars and carried columns."""
     return ad_spend.selectExpr("*", "explode(channel_spend) AS (channel, pct_spend)").selectExpr(
         "campaign_id",
         "channel",
         "pct_spend",
         "round(total_spend_in_dollars * pct_spend, 2) AS dollar_spend",
+        *carry,
     )
 
 
@@ -56,8 +57,12 @@ def total_spend(spend: DataFrame) -> DataFrame:
 
 def attributed_conversions(attribution: DataFrame, journeys: DataFrame) -> DataFrame:
     """Add to stored shares the whole number of converting journeys that each stands for."""
-    converting = journeys.agg(F.expr("count_if(conversion = 1)")).scalar()
-    conversions = F.round(F.col("attribution_percent") * converting)
+    return with_conversions(attribution, journeys.agg(F.expr("count_if(conversion = 1)")))
+
+
+def with_conversions(attribution: DataFrame, converting: DataFrame) -> DataFrame:
+    """Like :func:`attributed_conversions`, given one row with the number of converting journeys."""
+    conversions = F.round(F.col("attribution_percent") * F.zeroifnull(converting.scalar()))
     return attribution.withColumn("conversions_attributed", conversions)
 
 
@@ -126,6 +131,12 @@ def model_comparison(credit: DataFrame, costs: DataFrame, budgets: DataFrame) ->
     return side_by_side(earned.union(paid).union(planned), [*series, CURRENT, PROPOSED])
 
 
+def compare_models(credit: DataFrame, spend: DataFrame) -> DataFrame:
+    """:func:`model_comparison` from the dollars per channel and credit that is cheap to reread."""
+    budgets = budget_comparison(spend, spend_optimization(spend, credit))
+    return model_comparison(credit, cost_per_acquisition(spend, credit), budgets)
+
+
 def portfolio_plan(spend: DataFrame, credit: DataFrame, model: str = MARKOV_CHAIN) -> DataFrame:
     """Pool all budgets and reallocate the total by credit, keeping channels that lack either."""
     funded = spend.groupBy("channel").agg(F.expr("coalesce(sum(dollar_spend), 0) AS dollars"))

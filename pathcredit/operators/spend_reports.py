@@ -1,14 +1,16 @@
 """The stored spend reports, which are rebuilt together whenever credit or budgets change."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.operators import spend
+from pathcredit.operators import gold, spend
 from pathcredit.operators.attribution import ATTRIBUTION_KEY, MODELS
 from pathcredit.operators.removal import MARKOV_CHAIN
 from pathcredit.operators.skew import join_lookup
+from pathcredit.sources.audit import Cause
 from pathcredit.sources.warehouse import Warehouse
 
 CONVERSIONS = "attribution_by_model_type"
@@ -53,17 +55,48 @@ class SpendReports(NamedTuple):
         return join_lookup(costs, current, ATTRIBUTION_KEY, "left").fillna({"stale": True})
 
 
-def store_spend_reports(
-    credit: DataFrame, ad_spend: DataFrame, warehouse: Warehouse, batch_no: int | None = None
-) -> SpendReports:
-    """Replace the reports. With a ``batch_no``, a retry skips those that are already written."""
+def store_spend_reports(credit: DataFrame, warehouse: Warehouse, cause: Cause) -> SpendReports:
+    """Replace the reports, from the stored budgets and credit of the given provenance."""
+    dollars, proposals, plan = store_spending_plan(credit, warehouse, cause)
+    cause = _with_inputs(cause, warehouse)
+    conversions = warehouse.table(CONVERSIONS).replace(credit.drop("attribution_percent"), cause)
+    costs = warehouse.table(COSTS).replace(spend.cost_per_acquisition(dollars, conversions), cause)
+    return SpendReports(conversions, dollars, costs, proposals, plan)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.table(name).replace(rows, batch_no)
 
-    conversions = store(CONVERSIONS, credit.drop("attribution_percent"))
-    dollars = store(DOLLARS, spend.spend_by_channel(ad_spend))
-    costs = store(COSTS, spend.cost_per_acquisition(dollars, conversions))
-    proposals = store(PROPOSALS, spend.spend_optimization(dollars, credit))
-    plan = store(PLAN, spend.budget_comparison(dollars, proposals))
-    return SpendReports(conversions, dollars, costs, proposals, plan)
+def store_spending_plan(
+    shares: DataFrame, warehouse: Warehouse, cause: Cause
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replace the dollars per channel, the proposals and the plan, which need no journeys."""
+    cause, budgets = _with_inputs(cause, warehouse), gold.budgets(warehouse).read()
+    dollars = warehouse.table(DOLLARS).replace(spend.spend_by_channel(budgets), cause)
+    proposals = warehouse.table(PROPOSALS).replace(spend.spend_optimization(dollars, shares), cause)
+    plan = warehouse.table(PLAN).replace(spend.budget_comparison(dollars, proposals), cause)
+    return dollars, proposals, plan
+
+
+def append_campaign(warehouse: Warehouse, request_id: str, budget: DataFrame) -> DataFrame:
+    """Add budget rows unless their request is known, and bring the spending plan up to date.
+
+    Only the new rows are written to the budgets, and only gold tables are read. The result has
+    every budget row and channel with its request and the dollars that the plan proposes.
+    """
+    budgets, shares = gold.budgets(warehouse), gold.shares(warehouse)
+    current = shares.read()
+    budgets.append(budget.to(budgets.read().schema), Cause(request_id=request_id))
+    source, version = latest.provenance if (latest := shares.latest()) else (None, None)
+    cause = Cause(source=source, log_version=version)
+    dollars, proposals, _ = store_spending_plan(current, warehouse, cause)
+    rows = spend.spend_by_channel(budgets.with_requests(), ["request_id", "campaign_start_date"])
+    proposed = proposals.select(*dollars.columns, "proposed_dollar_spend").distinct()
+    return join_lookup(rows, proposed, dollars.columns, "left").select(
+        "request_id", "campaign_id", "campaign_start_date", *proposed.columns[1:]
+    )
+
+
+def _with_inputs(cause: Cause, warehouse: Warehouse) -> Cause:
+    """Name a report after the writes that it is made from, so that a retry finds it finished."""
+    writes = gold.shares(warehouse).latest(), gold.budgets(warehouse).latest()
+    if not all(writes):
+        return cause
+    return replace(cause, request_id=f"shares {writes[0].version}, budgets {writes[1].version}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.clock import day_number, utc_week
 from pathcredit.functions.ordering import first_touch, last_touch
 from pathcredit.functions.states import START, end_marker, path_states, path_steps
-from pathcredit.operators.skew import KeySplit, split_heavy
+from pathcredit.operators.skew import KeySplit
 from pathcredit.operators.timeline import (
     Running,
     Timeline,
@@ -73,19 +73,13 @@ def add_up(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sums.where("total != 0")
 
 
-def tallies_around(earlier: DataFrame, delivered: DataFrame, all_users: bool = True) -> DataFrame:
-    """The tallies of a log before and ``after`` a delivery joins it, from one ordered pass.
-
-    Without ``all_users`` both cover the delivery's users only.
-    """
+def tallies_around(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The tallies of a log before and ``after`` a delivery joins it, from one ordered pass."""
     columns = ("uid", "time", "conversion", "channel")
     log = earlier.selectExpr(*columns, "true AS old").union(delivered.selectExpr(*columns, "NULL"))
-    split = split_heavy(log, ["uid"])
-    if not all_users:
-        split = split.join(delivered.select("uid").distinct(), "left_semi")
     channel, conversion = "IF(old, channel, NULL)", "IF(old, conversion, NULL)"
     before = {f"old_{name}": run for name, run in _journey_so_far(channel, conversion).items()}
-    steps = Timeline(split, extra=["old"]).scan(
+    steps = Timeline(log, extra=["old"]).scan(
         **_journey_so_far(), **before, known=last_before("old"), closes=is_last()
     )
     both = f"""stack(2,
@@ -100,9 +94,10 @@ def tally_change(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
     """What has to be added to the tally of ``earlier`` once ``delivered`` has joined the log.
 
     The old journeys of the delivery's users are withdrawn and their new ones are counted, so a
-    late touch replaces the step between its neighbours.
+    late touch replaces the step between its neighbours. Other users cancel out, and are best left
+    out of ``earlier``.
     """
-    both = tallies_around(earlier, delivered, all_users=False)
+    both = tallies_around(earlier, delivered)
     return both.selectExpr(*TALLY_KEY, "IF(after, total, -total) AS total")
 
 

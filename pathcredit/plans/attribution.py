@@ -1,13 +1,16 @@
 """Jobs that credit channels under the first-touch, last-touch and Markov models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathcredit.operators import attribution, quality, segments
-from pathcredit.operators.attribution import ATTRIBUTION_KEY
+from pathcredit.operators import attribution, gold, quality, segments
+from pathcredit.operators.attribution import END_MODELS
 from pathcredit.operators.journeys import journey_ends
-from pathcredit.operators.refresh import ATTRIBUTION, JourneyStore
+from pathcredit.operators.refresh import JourneyStore
+from pathcredit.operators.removal import MARKOV_CHAIN
 from pathcredit.operators.spend_reports import CONVERSIONS
 from pathcredit.operators.tally import (
     FIRST_TOUCH,
@@ -17,6 +20,7 @@ from pathcredit.operators.tally import (
     weekly_tallies,
 )
 from pathcredit.plans import stored
+from pathcredit.sources.audit import ProvenanceError
 from pathcredit.sources.catalog import publish
 from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches
 from pathcredit.sources.scratch import materialize
@@ -39,32 +43,44 @@ def heuristic_attribution(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the first-touch and last-touch shares, and store them unless a table exists."""
-    table = (warehouse or Warehouse.scratch(spark)).table(ATTRIBUTION)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    cause = replace(stored.opening(warehouse, spark, data_dir), models=list(END_MODELS))
     shares = attribution.heuristic_attribution(journey_ends(read_touches(spark, data_dir)))
-    return table.create(publish(shares, "attribution_view"))
+    return gold.shares(warehouse).create(publish(shares, "attribution_view"), cause)
 
 
 def markov_attribution_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Validate the chain and merge its shares into the stored table of all three models."""
-    table = (warehouse or Warehouse.scratch(spark)).table(ATTRIBUTION)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table, cause = gold.shares(warehouse), stored.opening(warehouse, spark, data_dir)
+    if (latest := table.latest()) and latest.provenance != cause.provenance:
+        raise ProvenanceError(
+            f"{table.name} reflects later deliveries; stored_model_report fits the chain to those"
+        )
     counts = materialize(tally(read_touches(spark, data_dir)))
-    table.create(attribution.end_shares(counts))
+    table.create(attribution.end_shares(counts), replace(cause, models=list(END_MODELS)))
     update = publish(attribution.markov_shares(counts), "markov_chain_attribution_update")
-    return table.merge(update, ATTRIBUTION_KEY)
+    return gold.merge_shares(table, update, cause, [MARKOV_CHAIN])
 
 
 def attribution_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Carry each delivery through the stored journeys into the stored first and last touch."""
-    store = JourneyStore(warehouse or Warehouse.scratch(spark)).start(read_touches(spark, data_dir))
-    store.attribution.create(attribution.heuristic_attribution(store.journeys.read()))
+    store = JourneyStore(warehouse or Warehouse.scratch(spark))
+    shares = refresh_end_shares(store, spark, data_dir)
+    return shares.where(F.col("attribution_model").isin(*END_MODELS))
+
+
+def refresh_end_shares(store: JourneyStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the journeys and then the shares after each delivery, and read the shares back."""
+    stored.started(store, spark, data_dir).refresh_shares(store.log.opening)
     for batch_no, delivery in read_deliveries(spark, data_dir).items():
-        store.deliver(delivery, batch_no)
-        store.refresh_shares(batch_no)
-    return store.attribution.read()
+        store.refresh_shares(store.deliver(delivery, batch_no))
+    store.follow()
+    return store.refresh_shares()
 
 
 def attributed_conversions(

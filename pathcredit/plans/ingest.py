@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathcredit.operators import quality, spend
-from pathcredit.operators.exports import lay_out_exports
-from pathcredit.plans.stored import AD_SPEND, BRONZE
-from pathcredit.sources.csv_exports import preview_exports, read_exports
+from pathcredit.operators import channel_names, gold, quality, spend
+from pathcredit.operators.exports import RestoredExports
+from pathcredit.sources.audit import Cause
+from pathcredit.sources.csv_exports import ExportFolder, preview_exports
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.scratch import materialize, staging_folder
 from pathcredit.sources.warehouse import Warehouse
@@ -19,6 +19,10 @@ DEFAULT_CAMPAIGN = "new_campaign"
 DEFAULT_BUDGET = 10_000.0
 EVEN_SPLIT = dict.fromkeys(["Social Feed", "Photo Stories", "Banner", "Search Ads", "Video"], 0.2)
 DEFAULT_START = datetime(2018, 7, 31, tzinfo=UTC)
+# The write that adds it to the known budgets.
+FIRST_CAMPAIGN = Cause(batch_no=1)
+
+REJECTS = "bronze_rejects"
 
 
 def csv_preview(
@@ -26,7 +30,7 @@ def csv_preview(
 ) -> DataFrame:
     """Show a few raw records of the CSV exports, untyped, before loading them."""
     with export_folder(exports, spark, data_dir) as folder:
-        return materialize(preview_exports(spark, folder, records))
+        return materialize(preview_exports(spark, folder.path, records))
 
 
 def csv_ingest(
@@ -36,10 +40,63 @@ def csv_ingest(
     append: bool = False,
     exports: str | None = None,
 ) -> DataFrame:
-    """Load the CSV exports into the table bronze, which must be empty unless asked to append."""
+    """Load the CSV exports into the table bronze, which must be empty unless asked to append.
+
+    Bronze is partitioned by UTC ``date``. Appending adds the files that it does not have yet.
+    """
+    bronze = gold.bronze(warehouse or Warehouse.scratch(spark))
+    if bronze.exists() and not append:
+        raise FileExistsError(f"{bronze.folder.path} already holds data")
+    with export_folder(exports, spark, data_dir) as folder:
+        folder.append_new(bronze, folder.files(), folder.touches)
+        return bronze.create(folder.touches([])).drop("date")
+
+
+def csv_reject_capture(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    exports: str | None = None,
+) -> DataFrame:
+    """Load the CSV exports, and store their malformed lines beside bronze with file and faults.
+
+    Bronze still gets a row for each of them. Both tables take every file once.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
+    bronze, rejects = gold.bronze(warehouse), warehouse.log(REJECTS)
     with export_folder(exports, spark, data_dir) as folder:
-        return warehouse.load(BRONZE, read_exports(spark, folder), append=append)
+        files = folder.files()
+        for table, read in (bronze, folder.touches), (rejects, folder.malformed_lines):
+            folder.append_new(table, files, read)
+            table.create(read([]))
+    return rejects.read()
+
+
+def channel_name_unification(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    unified_dir: str | None = None,
+) -> DataFrame:
+    """Give each channel one name in the log and the budgets, store both, and list the spellings.
+
+    ``unified_dir`` is a new folder, by default in the warehouse, that other jobs can then take as
+    their ``data_dir``. Its tables are also registered, with ``unified_`` before their names.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    unified_dir = unified_dir or warehouse.folder / warehouse.folder.fresh_name("unified")
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{unified_dir}/{name}.parquet")
+        return warehouse.register(f"unified_{name}", f"{unified_dir}/{name}.parquet", rows.schema)
+
+    touches, ad_spend = read_touches(spark, data_dir), read_dataset(spark, data_dir, "ad_spend")
+    names = store("spellings", channel_names.spellings(touches, ad_spend))
+    uses = channel_names.channel_uses(
+        store("touches", channel_names.unify_touches(touches, names)),
+        store("ad_spend", channel_names.unify_budgets(ad_spend, names)),
+    ).toDF("channel", "channel_touches", "channel_budget_entries")
+    return names.join(uses, "channel").select(*names.columns, *uses.columns[1:])
 
 
 def ad_spend_insert(
@@ -51,11 +108,15 @@ def ad_spend_insert(
     channel_shares: Mapping[str, float] = EVEN_SPLIT,
     start: datetime = DEFAULT_START,
 ) -> DataFrame:
-    """Store the known budgets, add one campaign, and list the table by budget row and channel."""
-    table = (warehouse or Warehouse.scratch(spark)).table(AD_SPEND)
+    """Store the known budgets, add one campaign, and list the table by budget row and channel.
+
+    This begins the table anew. ``campaign_append`` adds further campaigns to it.
+    """
+    table = gold.budgets(warehouse or Warehouse.scratch(spark))
     table.replace(read_dataset(spark, data_dir, "ad_spend"))
-    stored = table.append(spend.campaign_budget(spark, campaign_id, budget, channel_shares, start))
-    return stored.selectExpr(
+    campaign = spend.campaign_budget(spark, campaign_id, budget, channel_shares, start)
+    table.append(campaign, FIRST_CAMPAIGN)
+    return table.read().selectExpr(
         "campaign_id",
         "total_spend_in_dollars",
         "campaign_start_date",
@@ -86,10 +147,12 @@ def conversion_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def export_folder(exports: str | None, spark: SparkSession, data_dir: str) -> Iterator[str]:
+def export_folder(
+    exports: str | None, spark: SparkSession, data_dir: str
+) -> Iterator[ExportFolder]:
     """The given folder of CSV files or, without one, the archived lines laid out for a while."""
     if exports:
-        yield exports
+        yield ExportFolder(spark, exports)
         return
     with staging_folder(spark, "exports") as folder:
-        yield lay_out_exports(read_dataset(spark, data_dir, "touch_lines"), folder)
+        yield RestoredExports(read_dataset(spark, data_dir, "touch_lines"), folder)

@@ -2,13 +2,14 @@
 
 from pathcredit.plans.common_sql import JOURNEYS, SPEND, statement, stripped
 
-CSV_INGEST = r"""
+PARSED_LINES = r"""
 WITH records AS (
-    SELECT [nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
-            FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS f
+    SELECT file_name, line,
+        [nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
+         FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS f
     FROM touch_lines WHERE trim(line) != ''
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) > 1)
-SELECT f[1] AS uid,
+SELECT *, f[1] AS uid,
     CASE WHEN regexp_full_match(f[2], '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?.*')
         THEN try_cast(
             f[2] || if(regexp_matches(f[2], '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)
@@ -17,6 +18,16 @@ SELECT f[1] AS uid,
     CASE WHEN regexp_full_match(f[5], '[+-]?\d+') THEN try_cast(f[5] AS INT) END AS conversion
 FROM records"""
 
+CSV_INGEST = f"SELECT uid, time, interaction, channel, conversion FROM ({PARSED_LINES})"
+
+CSV_REJECT_CAPTURE = f"""
+SELECT file_name, line, concat_ws(',',
+    if(len(f) < 5, 'missing_fields', NULL),
+    if(len(f) > 5, 'extra_fields', NULL),
+    if(f[2] IS NOT NULL AND time IS NULL, 'bad_time', NULL),
+    if(f[5] IS NOT NULL AND conversion IS NULL, 'bad_conversion', NULL)) AS faults
+FROM ({PARSED_LINES}) WHERE faults != ''"""
+
 AD_SPEND_INSERT = """
 SELECT campaign_id, total_spend_in_dollars, campaign_start_date,
     unnest(if(cardinality(channel_spend) > 0, map_keys(channel_spend), [NULL])) AS channel,

@@ -1,13 +1,17 @@
 """Jobs that build the journey table and keep it current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathcredit.operators import journeys, quality
-from pathcredit.operators.refresh import JOURNEYS, JourneyStore, describe_files
+from pathcredit.operators import gold, journeys, quality
+from pathcredit.operators.refresh import JourneyStore, describe_files
+from pathcredit.plans import stored
 from pathcredit.sources.catalog import publish
 from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches
 from pathcredit.sources.warehouse import Warehouse
 
+_WRITE = ("version", "operation", "batch_no", "rows_inserted", "rows_changed")
+
 
 def touch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each user's touches in time order; touches at one instant share a number."""
@@ -18,9 +22,10 @@ def user_journeys(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish one ordered journey per user, store them if absent, and cluster them by user."""
-    table = (warehouse or Warehouse.scratch(spark)).table(JOURNEYS)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table, cause = gold.journey_table(warehouse), stored.opening(warehouse, spark, data_dir)
     paths = journeys.user_journeys(read_touches(spark, data_dir))
-    table.create(publish(paths, "user_journey_view"))
+    table.create(publish(paths, "user_journey_view"), cause)
     return table.cluster("uid")
 
 
@@ -36,11 +41,12 @@ def cluster_by_user(
 
     A warehouse without the table first gets one, written by all tasks in no order of users.
     """
-    table = (warehouse or Warehouse.scratch(spark)).table(JOURNEYS)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = gold.journey_table(warehouse)
     if not table.exists():
         files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
         paths = journeys.user_journeys(read_touches(spark, data_dir))
-        table.create(paths.repartition(files, "uid"))
+        table.create(paths.repartition(files, "uid"), stored.opening(warehouse, spark, data_dir))
     return describe_files(table.cluster("uid"))
 
 
@@ -48,9 +54,10 @@ def journey_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Bring the stored journeys up to date with each delivery that they have not seen yet."""
-    store = JourneyStore(warehouse or Warehouse.scratch(spark)).start(read_touches(spark, data_dir))
+    store = stored.started(JourneyStore(warehouse or Warehouse.scratch(spark)), spark, data_dir)
     for batch_no, delivery in read_deliveries(spark, data_dir).items():
         store.deliver(delivery, batch_no)
+    store.follow()
     return store.journeys.read()
 
 
@@ -58,13 +65,32 @@ def table_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create, compact and refresh the journey table, then list its writes for an audit."""
-    store = JourneyStore(warehouse or Warehouse.scratch(spark)).start(read_touches(spark, data_dir))
-    deliveries = read_deliveries(spark, data_dir)
-    if not any(map(store.journeys.has_batch, deliveries)):
+    store = stored.started(JourneyStore(warehouse or Warehouse.scratch(spark)), spark, data_dir)
+    if store.journeys.latest().version == 0:
         store.journeys.cluster("uid")
-    for batch_no, delivery in deliveries.items():
-        store.deliver(delivery, batch_no)
-    return store.journeys.history().drop("finished_at")
+    journey_upsert(spark, data_dir, store.warehouse)
+    return store.journeys.history().select(*_WRITE, "rows_total")
+
+
+def withdrawal_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batch_no: int | None = None,
+) -> DataFrame:
+    """Withdraw a merged delivery, and account for every row of the log and of the journeys.
+
+    Each write to either table is listed with the rows that it inserted, changed and deleted, and
+    with the ``deliveries`` that the table reflected afterwards. The default is the first delivery.
+    """
+    store = stored.started(JourneyStore(warehouse or Warehouse.scratch(spark)), spark, data_dir)
+    stored.deliver_and_withdraw(store, spark, data_dir, batch_no)
+    logged, merged = (
+        store.log.provenance_of(table).withColumn("table_name", F.lit(table.name))
+        for table in (store.log, store.journeys)
+    )
+    writes = logged.union(merged)
+    return writes.select("table_name", *_WRITE, "rows_deleted", "rows_total", "deliveries")
 
 
 def journey_changes(spark: SparkSession, data_dir: str) -> DataFrame:

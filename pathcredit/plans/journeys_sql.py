@@ -50,6 +50,40 @@ writes AS (
 SELECT *, sum(rows_inserted) OVER (ORDER BY version)::BIGINT AS rows_total
 FROM writes ORDER BY version DESC"""
 
+WITHDRAWAL_AUDIT = """
+WITH log AS (
+    SELECT NULL::INT AS came, uid FROM touches UNION ALL SELECT batch_no, uid FROM touch_batches),
+writes AS (
+    SELECT row_number() OVER (ORDER BY withdrawn, batch_no NULLS FIRST) - 1 AS version, *
+    FROM (
+        SELECT NULL::INT AS batch_no, false AS withdrawn
+        UNION SELECT batch_no, false FROM touch_batches
+        UNION SELECT min(batch_no), true FROM touch_batches HAVING count(*) > 0)),
+placed AS (
+    SELECT version, came, uid, came IS NOT DISTINCT FROM batch_no AS moved,
+        if(withdrawn, NOT moved, came IS NULL OR came <= batch_no) IS TRUE AS held,
+        held != moved AS held_before
+    FROM writes, log),
+items AS (
+    SELECT 'touch_log' AS table_name, version, moved, held, held_before FROM placed
+    UNION ALL
+    SELECT 'gold_user_journey', version, bool_or(moved), bool_or(held), bool_or(held_before)
+    FROM placed GROUP BY version, uid)
+SELECT table_name, version,
+    if(version = 0, 'CREATE', if(withdrawn, 'WITHDRAW', adding)) AS operation, batch_no,
+    count(*) FILTER (held AND NOT held_before) AS rows_inserted,
+    count(*) FILTER (held AND held_before AND moved) AS rows_changed,
+    count(*) FILTER (held_before AND NOT held) AS rows_deleted,
+    count(*) FILTER (held) AS rows_total,
+    ARRAY(
+        SELECT DISTINCT came FROM placed
+        WHERE placed.version = writes.version AND held AND came IS NOT NULL ORDER BY came)
+        AS deliveries
+FROM writes
+CROSS JOIN (VALUES ('touch_log', 'APPEND'), ('gold_user_journey', 'MERGE')) AS t(table_name, adding)
+LEFT JOIN items USING (table_name, version)
+GROUP BY table_name, writes.version, withdrawn, adding, batch_no"""
+
 JOURNEY_CHANGES = statement(
     JOURNEYS,
     """delivered AS (

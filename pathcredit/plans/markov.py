@@ -1,12 +1,17 @@
-"""Jobs that estimate the Markov chain over channels and take it apart."""
+"""Jobs that estimate the Markov chain over channels and take it apart.
+
+Given a warehouse, a job fits the chain to the journeys that are stored there, deliveries included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.functions import states
 from pathcredit.operators import chain, removal, tally
+from pathcredit.plans import stored
 from pathcredit.sources.catalog import publish
 from pathcredit.sources.datasets import read_touches
 from pathcredit.sources.scratch import materialize
+from pathcredit.sources.warehouse import Warehouse
 
 
 def transition_array(spark: SparkSession, data_dir: str, part_steps: int = 1000) -> DataFrame:
@@ -16,62 +21,84 @@ def transition_array(spark: SparkSession, data_dir: str, part_steps: int = 1000)
     return paths.selectExpr("*", "transition_array(path) AS transitions")
 
 
-def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_transitions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List every step of every journey, and publish the rows and their rule for SQL."""
     states.register_sql_functions(spark)
-    steps = tally.state_transitions(read_touches(spark, data_dir))
+    steps = stored.state_transitions(warehouse, spark, data_dir)
     return publish(steps, "markov_state_transitions")
 
 
-def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count how often each state follows another."""
-    return chain.transition_counts(tally.tally(read_touches(spark, data_dir)))
+    return stored.transition_counts(warehouse, spark, data_dir)
 
 
-def state_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_outflow(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count the transitions that leave each state."""
-    return chain.state_outflow(transition_counts(spark, data_dir))
+    return chain.state_outflow(transition_counts(spark, data_dir, warehouse))
 
 
-def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_matrix(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimate how likely each state is to follow another, and publish the matrix for SQL."""
-    return publish(_matrix(spark, data_dir), "transition_matrix")
+    return publish(_matrix(spark, data_dir, warehouse), "transition_matrix")
 
 
-def transition_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_row_sums(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Confirm that the probabilities of the transitions out of each state sum to 1."""
-    return chain.transition_row_sums(_matrix(spark, data_dir))
+    return chain.transition_row_sums(_matrix(spark, data_dir, warehouse))
 
 
-def transition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_pivot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Lay the transition probabilities out as the full grid of a heat map."""
-    return chain.transition_pivot(materialize(_matrix(spark, data_dir)))
+    return chain.transition_pivot(materialize(_matrix(spark, data_dir, warehouse)))
 
 
-def transition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_graph(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each state its successors and their probabilities."""
-    return chain.transition_graph(_matrix(spark, data_dir))
+    return chain.transition_graph(_matrix(spark, data_dir, warehouse))
 
 
-def removal_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def removal_graph(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build, for every channel, the chain in which it is switched off and its traffic is lost."""
-    return chain.removal_graph(materialize(_matrix(spark, data_dir)))
+    return chain.removal_graph(materialize(_matrix(spark, data_dir, warehouse)))
 
 
-def conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_probability(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Work out the chance of converting with cycles cut, with all channels and without each."""
-    return removal.conversion_probability(_matrix(spark, data_dir))
+    return removal.conversion_probability(_matrix(spark, data_dir, warehouse))
 
 
-def removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def removal_effects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Measure the share of the conversion probability that is lost without each channel."""
-    return removal.removal_effects(_matrix(spark, data_dir))
+    return removal.removal_effects(_matrix(spark, data_dir, warehouse))
 
 
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_attribution(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Credit each channel in proportion to its removal effect."""
-    return removal.markov_attribution(_matrix(spark, data_dir))
+    return removal.markov_attribution(_matrix(spark, data_dir, warehouse))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.transition_matrix(transition_counts(spark, data_dir))
+def _matrix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    return chain.transition_matrix(transition_counts(spark, data_dir, warehouse))

@@ -3,17 +3,27 @@
 Given a warehouse, a job works from the budgets, shares and journeys that are stored there.
 """
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pathcredit.operators import attribution, revenue, spend
-from pathcredit.operators.spend_reports import COSTS, DOLLARS, PLAN, PROPOSALS
+from pathcredit.operators import attribution, gold, revenue, spend
+from pathcredit.operators.spend_reports import COSTS, DOLLARS, PLAN, PROPOSALS, append_campaign
 from pathcredit.operators.tally import tally
-from pathcredit.plans import stored
-from pathcredit.plans.attribution import attributed_conversions
+from pathcredit.plans import ingest, stored
+from pathcredit.plans.attribution import attributed_conversions, markov_attribution_merge
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
 
+# The campaign that is appended when no other is given, and its requests: a top-up and a retry.
+SECOND_CAMPAIGN = "second_campaign"
+SECOND_BUDGET = 5000.0
+SECOND_SPLIT = {"Email": 0.5, "Smart TV": 0.5}
+SECOND_START = datetime(2025, 4, 28, tzinfo=UTC)
+DEFAULT_REQUESTS = ("r1", "r2", "r1")
+
 _CAMPAIGN = ("campaign_id",)
 
 
@@ -54,12 +64,43 @@ def budget_comparison(
     return table.replace(spend.budget_comparison(dollars, proposals))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Put the three models and the two spending plans side by side for each channel."""
-    dollars = _spend(spark, data_dir)
-    credit = materialize(attribution.credit(tally(read_touches(spark, data_dir))))
-    budgets = spend.budget_comparison(dollars, spend.spend_optimization(dollars, credit))
-    return spend.model_comparison(credit, spend.cost_per_acquisition(dollars, credit), budgets)
+    credit = materialize(stored.credit(warehouse, spark, data_dir))
+    return spend.compare_models(credit, _spend(spark, data_dir, warehouse))
+
+
+def campaign_append(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    request_id: str | None = None,
+    campaign_id: str = SECOND_CAMPAIGN,
+    budget: float = SECOND_BUDGET,
+    channel_shares: Mapping[str, float] = SECOND_SPLIT,
+    start: datetime = SECOND_START,
+) -> DataFrame:
+    """Add a campaign to the stored budgets, once per request, and extend the spending plan.
+
+    Earlier budgets stay, and a ``request_id`` that is known changes nothing. Without one, the
+    table first gets the default campaign of ``ad_spend_insert``, and then the default requests.
+    The input tables are read only to store budgets and shares in a warehouse that lacks them.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not stored.has_all_models(warehouse):
+        markov_attribution_merge(spark, data_dir, warehouse)
+    budgets = gold.budgets(warehouse)
+    budgets.create(stored.budgets(warehouse, spark, data_dir))
+    if request_id is None:
+        first = ingest.DEFAULT_CAMPAIGN, ingest.DEFAULT_BUDGET, ingest.EVEN_SPLIT
+        opener = spend.campaign_budget(spark, *first, ingest.DEFAULT_START)
+        budgets.append(opener, ingest.FIRST_CAMPAIGN)
+    campaign = spend.campaign_budget(spark, campaign_id, budget, channel_shares, start)
+    for request in DEFAULT_REQUESTS if request_id is None else [request_id]:
+        plan = append_campaign(warehouse, request, campaign)
+    return plan
 
 
 def portfolio_spend_plan(spark: SparkSession, data_dir: str) -> DataFrame:

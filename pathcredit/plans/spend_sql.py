@@ -2,11 +2,14 @@
 
 from pathcredit.plans.attribution_sql import CAMPAIGN_LOGS
 from pathcredit.plans.common_sql import ELIGIBLE, SHARES, SPEND, rounded, statement
+from pathcredit.plans.ingest_sql import AD_SPEND_INSERT
 
 
-def _plans(same_log: str) -> str:
-    return f"""{SHARES}, {SPEND},
-    matched AS (FROM spend JOIN credit USING (channel) WHERE {same_log}),
+def plans(same_log: str = "true", steps: str = SHARES, credit: str = "credit") -> str:
+    """The steps from budgets, and a step of ``steps`` that holds credit, to the spending plan."""
+    return f"""{steps}, {SPEND},
+    compared AS (FROM {credit}),
+    matched AS (FROM spend JOIN compared USING (channel) WHERE {same_log}),
     costs AS (
         SELECT campaign_id, channel, dollar_spend, attribution_model, conversions_attributed,
             {rounded("dollar_spend / nullif(conversions_attributed, 0)")} AS cpa_in_dollars
@@ -24,14 +27,14 @@ def _plans(same_log: str) -> str:
     """
 
 
-POOLED_PLANS = _plans("true")
-_CAMPAIGN_PLANS = _plans("g = campaign_id")
+POOLED_PLANS = plans()
+_CAMPAIGN_PLANS = plans("g = campaign_id")
 
 SIDE_BY_SIDE = """
     PIVOT (
-        SELECT channel, attribution_model AS series, attribution_percent AS value FROM credit
+        SELECT channel, attribution_model AS series, attribution_percent AS value FROM compared
         UNION ALL SELECT channel, attribution_model || '_conversions', conversions_attributed
-        FROM credit
+        FROM compared
         UNION ALL SELECT channel, attribution_model || '_cpa', cpa_in_dollars FROM costs
         UNION ALL SELECT channel, spending, budget FROM budgets)
     ON series IN (
@@ -46,6 +49,24 @@ SPEND_OPTIMIZATION = statement(POOLED_PLANS, result="SELECT * FROM proposals")
 BUDGET_COMPARISON = statement(POOLED_PLANS, result="SELECT * FROM budgets")
 MODEL_COMPARISON = statement(POOLED_PLANS, result=SIDE_BY_SIDE)
 
+CAMPAIGN_APPEND = statement(
+    SHARES,
+    f"""spend AS (
+        SELECT request_id, campaign_id, campaign_start_date, channel, pct_spend,
+            {rounded("total_spend_in_dollars * pct_spend")} AS dollar_spend
+        FROM (
+            SELECT NULL AS request_id, * FROM ({AD_SPEND_INSERT}) WHERE channel IS NOT NULL
+            UNION ALL
+            SELECT request_id, 'second_campaign', 5000, TIMESTAMPTZ '2025-04-28 00:00:00Z',
+                unnest(['Email', 'Smart TV']), 0.5
+            FROM (VALUES ('r1'), ('r2')) AS requests(request_id)))""",
+    result=f"""
+    SELECT spend.*,
+        {rounded("attribution_percent / nullif(pct_spend, 0) * dollar_spend")}
+            AS proposed_dollar_spend
+    FROM spend LEFT JOIN (FROM shares WHERE attribution_model = 'markov_chain') USING (channel)""",
+)
+
 CAMPAIGN_COST_PER_ACQUISITION = statement(
     _CAMPAIGN_PLANS, log=CAMPAIGN_LOGS, result="SELECT * FROM costs"
 )

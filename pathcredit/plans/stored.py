@@ -1,54 +1,116 @@
-"""Where reports get their inputs: from a warehouse's stored tables if it has them, else raw."""
+"""How jobs share a warehouse.
+
+Jobs that load or refresh tables work on one log, and refuse a warehouse that holds another one's.
+Reports describe whatever the warehouse holds, and fall back on the input tables for what it lacks.
+They never combine tables that reflect different touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pathcredit.operators import attribution, journeys, spend
-from pathcredit.operators.refresh import ATTRIBUTION, JOURNEY_PARTS, JOURNEYS, TOUCH_LOG
-from pathcredit.operators.removal import MARKOV_CHAIN
-from pathcredit.operators.tally import tally
-from pathcredit.sources.datasets import read_dataset, read_touches
+from pathcredit.operators import attribution, chain, gold, journeys, spend, stored_paths, tally
+from pathcredit.operators.refresh import JourneyStore
+from pathcredit.operators.touch_log import TouchLog
+from pathcredit.sources.audit import Cause, ProvenanceError
+from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches, touches_source
 from pathcredit.sources.warehouse import Warehouse
+from pathcredit.streaming.attribution import STREAMED_TOUCHES
+
+
+def opening(warehouse: Warehouse, spark: SparkSession, data_dir: str) -> Cause:
+    """The provenance of tables computed from ``touches``, in a warehouse that may take them."""
+    source = touches_source(spark, data_dir)
+    gold.require_source(warehouse, source)
+    return Cause(source=source, log_version=0)
+
+
+def started[S: JourneyStore](store: S, spark: SparkSession, data_dir: str) -> S:
+    """Start a store from ``touches``, ready to take ``touch_batches`` from its own feed alone."""
+    store.log.require_feed(store.feed)
+    return store.start(read_touches(spark, data_dir), touches_source(spark, data_dir))
 
-BRONZE = "bronze"
-AD_SPEND = "gold_ad_spend"
+
+def deliver_and_withdraw(
+    store: JourneyStore, spark: SparkSession, data_dir: str, batch_no: int | None
+) -> DataFrame:
+    """Merge all new deliveries, then withdraw one, by default the first, and return its rows."""
+    deliveries = read_deliveries(spark, data_dir)
+    for number, delivery in deliveries.items():
+        if not store.log.has(Cause(number)):
+            store.deliver(delivery, number)
+    batch_no = min(deliveries, default=None) if batch_no is None else batch_no
+    return store.log.read().limit(0) if batch_no is None else store.withdraw(batch_no)
 
 
 def budgets(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored budgets, inserted campaigns included, or else the input table."""
-    if warehouse and (table := warehouse.table(AD_SPEND)).exists():
+    if warehouse and (table := gold.budgets(warehouse)).exists():
         return table.read()
     return read_dataset(spark, data_dir, "ad_spend")
 
 
 def touches(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log with its deliveries, or else the loaded exports, or else the input table."""
-    for table in (warehouse.log(TOUCH_LOG), warehouse.table(BRONZE)) if warehouse else ():
-        if table.exists():
-            return table.read()
+    """The log of the stored journeys or shares, or else any stored log, or else the input table."""
+    if warehouse is None:
+        return read_touches(spark, data_dir)
+    derived = _newest_journeys(warehouse) or gold.shares(warehouse).latest()
+    for log in _logs(warehouse):
+        if log.exists() and (derived is None or log.source == derived.source):
+            return log.read()
     return read_touches(spark, data_dir)
 
 
+def state_transitions(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of the newest stored journeys, or else of the touches."""
+    if warehouse and (newest := _newest_journeys(warehouse)):
+        return stored_paths.state_transitions(gold.journeys_like(warehouse, newest))
+    return tally.state_transitions(touches(warehouse, spark, data_dir))
+
+
+def transition_counts(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of :func:`state_transitions`."""
+    if warehouse and (newest := _newest_journeys(warehouse)):
+        return stored_paths.transition_counts(gold.journeys_like(warehouse, newest))
+    return chain.transition_counts(tally.tally(touches(warehouse, spark, data_dir)))
+
+
+def has_all_models(warehouse: Warehouse | None) -> bool:
+    """Whether shares are stored, and those of all three models reflect the same touches."""
+    latest = warehouse and gold.shares(warehouse).latest()
+    return bool(latest) and set(latest.models or ()) == set(attribution.MODELS)
+
+
 def markov_shares(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored shares if they include the Markov model's, or else those, freshly computed."""
-    shares = _all_shares(warehouse)
-    if shares is None:
-        return attribution.markov_shares(tally(touches(warehouse, spark, data_dir)))
-    return shares
+    """The stored shares if the Markov model's are current, or else those, freshly computed."""
+    if has_all_models(warehouse):
+        return gold.shares(warehouse).read()
+    return attribution.markov_shares(tally.tally(touches(warehouse, spark, data_dir)))
 
 
 def credit(warehouse: Warehouse | None, spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models' shares and conversions, from the stored shares and journeys if there are both."""
-    if (shares := _all_shares(warehouse)) is not None:
-        if (parts := warehouse.table(JOURNEY_PARTS)).exists():
-            return spend.attributed_conversions(shares, journeys.ends_of_parts(parts.read()))
-        if (whole := warehouse.table(JOURNEYS)).exists():
-            return spend.attributed_conversions(shares, whole.read())
-    return attribution.credit(tally(touches(warehouse, spark, data_dir)))
-
-
-def _all_shares(warehouse: Warehouse | None) -> DataFrame | None:
-    if not warehouse or not (table := warehouse.table(ATTRIBUTION)).exists():
-        return None
-    shares = table.read()
-    return None if shares.where(F.col("attribution_model") == MARKOV_CHAIN).isEmpty() else shares
+    """All models' shares, with the conversions of the very touches that they were computed from."""
+    if not has_all_models(warehouse):
+        return attribution.credit(tally.tally(touches(warehouse, spark, data_dir)))
+    shares = gold.shares(warehouse)
+    stored = gold.journeys_like(warehouse, shares.latest())
+    if stored is None:
+        stored = journeys.journey_outcomes(_touches_behind(shares.latest(), warehouse, data_dir))
+    return spend.attributed_conversions(shares.read(), gold.outcomes(stored))
+
+
+def _logs(warehouse: Warehouse) -> list[TouchLog]:
+    streamed = gold.touch_log(warehouse, STREAMED_TOUCHES)
+    return [gold.touch_log(warehouse), gold.bronze(warehouse), streamed]
+
+
+def _newest_journeys(warehouse: Warehouse) -> Cause | None:
+    writes = (gold.journey_table(warehouse, in_parts).latest() for in_parts in (True, False))
+    return max(filter(None, writes), key=lambda write: write.log_version or 0, default=None)
+
+
+def _touches_behind(cause: Cause, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    for log in _logs(warehouse):
+        if log.latest() and log.source == cause.source:
+            return log.as_of(cause.log_version)
+    if cause.provenance != (touches_source(warehouse.spark, data_dir), 0):
+        raise ProvenanceError(f"the stored shares come from {cause.source}, which is not at hand")
+    return read_touches(warehouse.spark, data_dir)

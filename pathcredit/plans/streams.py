@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from pathcredit.functions.clock import utc_week
 from pathcredit.operators.exports import lay_out_exports
-from pathcredit.operators.refresh import ATTRIBUTION, JOURNEYS, JourneyStore
+from pathcredit.operators.gold import ATTRIBUTION, JOURNEYS
+from pathcredit.operators.refresh import JourneyStore
 from pathcredit.operators.spend import spend_by_channel
-from pathcredit.plans.stored import budgets
+from pathcredit.plans.stored import budgets, started
 from pathcredit.sources.datasets import read_dataset, read_touches
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming import attribution, counters, ingest, journeys
-from pathcredit.streaming.runner import StreamJob, land_once, replay
+from pathcredit.streaming.runner import STREAM, StreamJob, land_once, replay
 
 
 def stream_csv_ingest(
@@ -43,7 +44,7 @@ def stream_touch_dedup(
     warehouse = warehouse or Warehouse.scratch(spark)
     job = partial(ingest.add_new_touches, warehouse=warehouse, stored=read_touches(spark, data_dir))
     _replay_deliveries(spark, data_dir, job, warehouse.landing(ingest.ADDED_TOUCHES))
-    return warehouse.log(ingest.ADDED_TOUCHES).read().drop("delivery")
+    return warehouse.log(ingest.ADDED_TOUCHES).read()
 
 
 def stream_journey_upsert(
@@ -51,7 +52,7 @@ def stream_journey_upsert(
 ) -> DataFrame:
     """Keep the stored journeys current from a stream, putting late touches in their place."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    store = JourneyStore(warehouse).start(read_touches(spark, data_dir))
+    store = started(JourneyStore(warehouse, STREAM), spark, data_dir)
     job = partial(journeys.upsert_journeys, warehouse=warehouse)
     _replay_deliveries(spark, data_dir, job, warehouse.landing(JOURNEYS))
     return store.journeys.read()
@@ -115,7 +116,7 @@ def stream_conversion_credit(
     warehouse = warehouse or Warehouse.scratch(spark)
     job = partial(journeys.credit_conversions, warehouse=warehouse)
     _replay_touches(spark, data_dir, job, warehouse.landing(journeys.CREDITED_CONVERSIONS))
-    return warehouse.dated(journeys.CREDITED_CONVERSIONS).read().drop("day")
+    return journeys.credited_conversions(warehouse).read().drop("day")
 
 
 def stream_expiring_journeys(
@@ -125,7 +126,7 @@ def stream_expiring_journeys(
     warehouse = warehouse or Warehouse.scratch(spark)
     job = partial(journeys.track_expiring_journeys, warehouse=warehouse)
     _replay_touches(spark, data_dir, job, warehouse.landing(journeys.EXPIRING_JOURNEYS))
-    stored = warehouse.dated(journeys.EXPIRING_JOURNEYS).read()
+    stored = journeys.expiring_journeys(warehouse).read()
     return stored.selectExpr(
         "* EXCEPT (first_touch, last_touch, day)",
         "first_touch.channel AS first_interaction",

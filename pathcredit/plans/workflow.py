@@ -4,26 +4,24 @@ These jobs keep journeys in bounded parts, so no row grows with a heavy user. Ea
 again in the same warehouse, also after a stop.
 """
 
+import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.states import register_sql_functions
-from pathcredit.operators import attribution, chain, journeys, removal, reports, spend, tally
-from pathcredit.operators.refresh import (
-    ATTRIBUTION,
-    JOURNEY_PARTS,
-    JourneyStore,
-    ModelStore,
-    withdrawal_report,
-)
+from pathcredit.operators import attribution, chain, gold, journeys, removal, reports, spend, tally
+from pathcredit.operators.refresh import JourneyStore, ModelStore, withdrawal_report
 from pathcredit.operators.spend_reports import store_spend_reports
+from pathcredit.operators.stored_reports import BASE_RATE, BY_DATE, ExportRefresh, compare_stored
 from pathcredit.plans import ingest, stored
+from pathcredit.plans.attribution import refresh_end_shares
+from pathcredit.sources.audit import Cause, ProvenanceError
 from pathcredit.sources.catalog import publish
-from pathcredit.sources.csv_exports import read_exports
-from pathcredit.sources.datasets import read_dataset, read_deliveries, read_touches
+from pathcredit.sources.datasets import read_dataset, read_deliveries
 from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
 
@@ -49,8 +47,8 @@ def attribution_workflow(
     table bronze, unless ``keep_bronze`` is set and a load has finished. Stored budgets are kept.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze = _load_bronze(warehouse, data_dir, exports, keep_bronze)
-    return build_tables(bronze, stored.budgets(warehouse, spark, data_dir), warehouse)
+    bronze, cause = _load_bronze(warehouse, data_dir, exports, keep_bronze)
+    return build_tables(bronze, stored.budgets(warehouse, spark, data_dir), warehouse, cause)
 
 
 def new_campaign_plan(
@@ -66,10 +64,37 @@ def new_campaign_plan(
 ) -> DataFrame:
     """Load the CSV exports, add a campaign, and give every budget row its costs and proposal."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    credit = _store_models(_load_bronze(warehouse, data_dir, exports, keep_bronze), warehouse)
+    bronze, cause = _load_bronze(warehouse, data_dir, exports, keep_bronze)
+    credit = _store_models(bronze, warehouse, cause)
     ingest.ad_spend_insert(spark, data_dir, warehouse, campaign_id, budget, channel_shares, start)
-    budgets = warehouse.table(stored.AD_SPEND).read()
-    return store_spend_reports(credit, budgets, warehouse).by_budget_row()
+    return store_spend_reports(credit, warehouse, cause).by_budget_row()
+
+
+def csv_export_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    exports: str | None = None,
+    deliveries: int = 3,
+) -> DataFrame:
+    """Deliver new CSV exports into bronze, and carry each delivery through to the spending plan.
+
+    The files in ``exports`` that bronze does not have yet are one delivery. Without that folder
+    the archived exports are dealt, in the order of their names, to so many ``deliveries``. The
+    result lists the stored shares after every delivery so far, with their conversions and costs.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    refresh = ExportRefresh(warehouse)
+    gold.budgets(warehouse).create(stored.budgets(warehouse, spark, data_dir))
+    with ingest.export_folder(exports, spark, data_dir) as folder:
+        files = folder.files()
+        if exports:
+            refresh.deliver(folder, files)
+            return refresh.results()
+        for turn in range(min(deliveries, len(files))):
+            if refresh.deliver(folder, files[turn::deliveries]) != {turn + 1}:
+                raise ProvenanceError("bronze has taken the archived exports in other deliveries")
+    return refresh.results()
 
 
 def spend_report_refresh(
@@ -77,19 +102,36 @@ def spend_report_refresh(
 ) -> DataFrame:
     """Carry each delivery through to the spend reports, and list the costs as each left them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    store = ModelStore(warehouse).start(read_touches(spark, data_dir))
-    budgets = warehouse.table(stored.AD_SPEND).create(read_dataset(spark, data_dir, "ad_spend"))
+    store = stored.started(ModelStore(warehouse), spark, data_dir)
+    gold.budgets(warehouse).create(read_dataset(spark, data_dir, "ad_spend"))
     history = warehouse.log(REPORT_HISTORY)
     for batch_no, delivery in read_deliveries(spark, data_dir).items():
-        if not history.has_batch(batch_no):
-            store.deliver(delivery, batch_no)
-            credit = _credit(store.attribution.read(), store.journeys.read())
-            costs = store_spend_reports(credit, budgets, warehouse, batch_no)
+        if not history.has(Cause(batch_no)):
+            version = store.log.append(delivery.drop("batch_no"), Cause(batch_no))
+            cause = Cause(batch_no, source=store.log.source, log_version=version)
+            costs = store_spend_reports(materialize(store.credit_after(version)), warehouse, cause)
             rows = costs.by_model(store.current_shares())
-            history.append(rows.select(F.lit(batch_no).alias("batch_no"), "*"), batch_no)
-    if not history.exists():
-        history.append(spark.createDataFrame([], _HISTORY_COLUMNS))
-    return history.read().drop("delivery")
+            history.append(rows.select(F.lit(batch_no).alias("batch_no"), "*"), cause)
+    return history.create(spark.createDataFrame([], _HISTORY_COLUMNS))
+
+
+def stored_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    report_only: bool = False,
+) -> DataFrame:
+    """Refresh the gold tables, then fit the chain and compare the models from those tables alone.
+
+    The report opens the warehouse anew and knows only its place. A later session asks for
+    ``report_only``: then no input table is read, and the gold tables must be there.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not report_only:
+        in_parts = not gold.journey_table(warehouse).exists()
+        refresh_end_shares(JourneyStore(warehouse, in_parts=in_parts), spark, data_dir)
+        gold.budgets(warehouse).create(read_dataset(spark, data_dir, "ad_spend"))
+    return compare_stored(Warehouse(spark, warehouse.folder.path, warehouse.database))
 
 
 def delivery_rollback(
@@ -99,56 +141,62 @@ def delivery_rollback(
     batch_no: int | None = None,
 ) -> DataFrame:
     """Withdraw a merged delivery, by default the first, and show what became of its users."""
-    warehouse, deliveries = warehouse or Warehouse.scratch(spark), read_deliveries(spark, data_dir)
-    store = ModelStore(warehouse).start(read_touches(spark, data_dir))
-    for number, delivery in deliveries.items():
-        store.deliver(delivery, number)
-    batch_no = min(deliveries, default=None) if batch_no is None else batch_no
-    withdrawn = store.log.read().limit(0) if batch_no is None else store.withdraw(batch_no)
-    if (whole := JourneyStore(warehouse)).journeys.has_batch(batch_no):
-        whole.withdraw(batch_no)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store = stored.started(ModelStore(warehouse), spark, data_dir)
+    withdrawn = stored.deliver_and_withdraw(store, spark, data_dir, batch_no)
+    if (whole := JourneyStore(warehouse)).journeys.latest():
+        whole.follow()
     return withdrawal_report(withdrawn, store.journeys.read())
 
 
-def build_tables(touches: DataFrame, ad_spend: DataFrame, warehouse: Warehouse) -> DataFrame:
+def build_tables(
+    touches: DataFrame, ad_spend: DataFrame, warehouse: Warehouse, cause: Cause | None = None
+) -> DataFrame:
     """Replace journeys, shares, conversion reports and spend reports, and publish their views.
 
-    The result puts the models and the spending plans side by side for each channel.
+    ``cause`` says which log the touches are, so that its deliveries can follow. ``ad_spend`` is
+    stored unless there are budgets. The result puts the models and the spending plans side by
+    side for each channel.
     """
-    credit = _store_models(touches, warehouse)
-    outcomes = journeys.ends_of_parts(warehouse.table(JOURNEY_PARTS).read())
-    warehouse.table("base_conversion_rate").replace(reports.base_conversion_rate(outcomes))
-    warehouse.table("conversions_by_date").replace(reports.conversions_by_date(touches))
+    cause = cause or Cause(source=f"touches {uuid.uuid4().hex[:12]}", log_version=0)
+    credit = _store_models(touches, warehouse, cause)
+    outcomes = journeys.ends_of_parts(gold.journey_table(warehouse, in_parts=True).read())
+    warehouse.table(BASE_RATE).replace(reports.base_conversion_rate(outcomes), cause)
+    warehouse.table(BY_DATE).replace(reports.conversions_by_date(touches), cause)
     register_sql_functions(warehouse.spark)
     publish(tally.state_transitions(touches), "markov_state_transitions")
 
-    budgets = warehouse.table(stored.AD_SPEND).replace(ad_spend)
-    spending = store_spend_reports(credit, budgets, warehouse)
+    gold.budgets(warehouse).create(ad_spend)
+    spending = store_spend_reports(credit, warehouse, cause)
     return spend.model_comparison(credit, spending.costs, spending.plan)
 
 
-def _load_bronze(warehouse: Warehouse, data_dir: str, exports: str | None, keep: bool) -> DataFrame:
-    table = warehouse.table(stored.BRONZE)
-    if keep and table.exists():
-        return table.read()
-    with ingest.export_folder(exports, warehouse.spark, data_dir) as folder:
-        return table.replace(read_exports(warehouse.spark, folder))
+def _load_bronze(
+    warehouse: Warehouse, data_dir: str, exports: str | None, keep: bool
+) -> tuple[DataFrame, Cause]:
+    """The touches of bronze and their provenance. One stored by other means goes by its folder."""
+    table = gold.bronze(warehouse)
+    gold.require_source(warehouse, table.source or table.folder.path)
+    if not (keep and table.exists()):
+        with ingest.export_folder(exports, warehouse.spark, data_dir) as folder:
+            folder.load_anew(table)
+    source, version = table.latest().provenance if table.latest() else (table.folder.path, 0)
+    return table.read(), Cause(source=source, log_version=version)
 
 
-def _store_models(touches: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _store_models(touches: DataFrame, warehouse: Warehouse, cause: Cause) -> DataFrame:
     """Store the journeys, the chain and all shares, and return the shares with their conversions.
 
     Whole paths are only a view, so they are spelled out only for whoever asks for them.
     """
-    parts = warehouse.table(JOURNEY_PARTS).replace(journeys.journey_parts(touches))
-    publish(journeys.join_parts(parts), "user_journey_view")
+    table = gold.journey_table(warehouse, in_parts=True)
+    table.load(journeys.journey_parts(touches), cause)
+    publish(journeys.join_parts(table.read()), "user_journey_view")
     counts = materialize(tally.tally(touches))
     matrix = chain.transition_matrix(chain.transition_counts(counts))
-    matrix = publish(warehouse.table("gold_transition_matrix").replace(matrix), "transition_matrix")
+    matrix = warehouse.table("gold_transition_matrix").replace(matrix, cause)
     ends = publish(attribution.end_shares(counts), "attribution_view")
-    markov = publish(removal.markov_attribution(matrix), "markov_chain_attribution_update")
-    return _credit(warehouse.table(ATTRIBUTION).replace(ends.unionByName(markov)), parts)
-
-
-def _credit(shares: DataFrame, parts: DataFrame) -> DataFrame:
-    return materialize(spend.attributed_conversions(shares, journeys.ends_of_parts(parts)))
+    markov = removal.markov_attribution(publish(matrix, "transition_matrix"))
+    shares = ends.unionByName(publish(markov, "markov_chain_attribution_update"))
+    shares = gold.shares(warehouse).replace(shares, replace(cause, models=list(attribution.MODELS)))
+    return materialize(spend.attributed_conversions(shares, journeys.ends_of_parts(table.read())))

@@ -2,8 +2,8 @@
 
 from pathcredit.plans.attribution_sql import LOG_AFTER_EACH_DELIVERY
 from pathcredit.plans.common_sql import JOURNEYS, SHARES, SPEND, rounded, statement
-from pathcredit.plans.ingest_sql import AD_SPEND_INSERT, CSV_INGEST
-from pathcredit.plans.spend_sql import POOLED_PLANS, SIDE_BY_SIDE
+from pathcredit.plans.ingest_sql import AD_SPEND_INSERT, CSV_INGEST, PARSED_LINES
+from pathcredit.plans.spend_sql import POOLED_PLANS, SIDE_BY_SIDE, plans
 
 _EXPORTS = f"SELECT 0 AS g, * FROM ({CSV_INGEST})"
 _FIRST_BATCH = "(SELECT min(batch_no) FROM touch_batches)"
@@ -60,6 +60,57 @@ SPEND_REPORT_REFRESH = statement(
     FROM spend JOIN merged USING (channel)""",
 )
 
+_DEALT = """(
+    SELECT file_name, ((row_number() OVER (ORDER BY file_name) - 1) % 3 + 1)::INT AS turn
+    FROM (SELECT DISTINCT file_name FROM touch_lines))"""
+
+CSV_EXPORT_REFRESH = statement(
+    SHARES,
+    SPEND,
+    f"""merged AS (
+        SELECT turn AS delivery_no, attribution_model, channel,
+            last(attribution_percent ORDER BY g) AS latest,
+            (SELECT count(*) FROM journeys WHERE converts AND journeys.g = turn) AS n
+        FROM (SELECT DISTINCT turn FROM {_DEALT}) JOIN shares ON g <= turn
+        GROUP BY turn, attribution_model, channel)""",
+    f"""earned AS (SELECT *, {rounded("latest * n", 0)} AS conversions FROM merged)""",
+    log=f"""
+    SELECT g, uid, time, channel, conversion FROM ({PARSED_LINES}) JOIN {_DEALT} USING (file_name)
+    JOIN (SELECT DISTINCT turn AS g FROM {_DEALT}) ON turn <= g""",
+    result=f"""
+    SELECT delivery_no, attribution_model, channel, latest AS attribution_percent,
+        conversions AS conversions_attributed, avg({_cost("conversions")}) AS mean_cpa,
+        (SELECT count(*) FROM log WHERE g = delivery_no) AS touches,
+        (SELECT count(*) FROM journeys WHERE g = delivery_no) AS journeys
+    FROM earned LEFT JOIN spend USING (channel)
+    GROUP BY delivery_no, attribution_model, channel, latest, conversions""",
+)
+
+_IS_LAST = "g IS NOT DISTINCT FROM (SELECT max(batch_no) FROM touch_batches)"
+_REFRESHED = f"""{SHARES},
+refreshed AS (
+    SELECT *, {rounded("attribution_percent * n", 0)} AS conversions_attributed
+    FROM (
+        SELECT attribution_model, channel,
+            last(attribution_percent ORDER BY g NULLS FIRST) AS attribution_percent,
+            (SELECT count(*) FROM journeys WHERE converts AND {_IS_LAST}) AS n
+        FROM shares WHERE attribution_model != 'markov_chain' OR {_IS_LAST}
+        GROUP BY attribution_model, channel))"""
+
+STORED_MODEL_REPORT = statement(
+    plans(steps=_REFRESHED, credit="refreshed"),
+    f"""fitted AS (
+        SELECT channel, sum(total_transitions)::BIGINT AS total_transitions,
+            any_value(cents) / 100 AS removal_effect
+        FROM (FROM effects WHERE {_IS_LAST}) JOIN (FROM matrix WHERE {_IS_LAST})
+            ON start_state = channel
+        GROUP BY channel)""",
+    log=LOG_AFTER_EACH_DELIVERY,
+    result=f"""
+    SELECT channel, total_transitions, removal_effect, sides.* EXCLUDE (channel)
+    FROM ({SIDE_BY_SIDE}) AS sides LEFT JOIN fitted USING (channel)""",
+)
+
 DELIVERY_ROLLBACK = statement(
     JOURNEYS,
     f"""removed AS (

@@ -1,12 +1,13 @@
 """Give folders and results names that SQL users can query."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pathcredit.sources.files import Folder
 
+# Tells the catalog entries of audited tables from those that were made by other means.
+_OWN = "Kept by pathcredit"
+
 
 def identifier(*parts: str) -> str:
     """A quoted, possibly qualified SQL name."""
@@ -39,34 +40,54 @@ def use_database(spark: SparkSession, name: str, location: str, reset: bool = Fa
     spark.catalog.setCurrentDatabase(database)
 
 
-def is_registered(spark: SparkSession, table: str) -> bool:
-    """Whether an external table has this name. Any other kind of table under it is an error."""
-    if not spark.catalog.tableExists(table):
-        return False
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} exists and is not an external table")
-    return True
-
-
-def location_of(spark: SparkSession, table: str) -> str | None:
-    """The folder of a table, which is empty text for a view and None for an unknown name."""
-    if not spark.catalog.tableExists(table):
-        return None
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0]
-    return json.loads(details).get("location", "")
-
+def is_foreign(spark: SparkSession, table: str) -> bool:
+    """Whether this name belongs to anything but an audited table."""
+    return spark.catalog.tableExists(table) and spark.catalog.getTable(table).description != _OWN
 
-def unregister(spark: SparkSession, table: str) -> None:
-    """Free the name of an external table, if there is one. Its files stay."""
-    if is_registered(spark, table):
-        spark.sql(f"DROP TABLE {table}")
 
+def register_folder(
+    spark: SparkSession, table: str, folder: str, columns: str, layout: str = ""
+) -> None:
+    """Let the external table ``table`` stand for the Parquet files that a write left in ``folder``.
 
-def register_folder(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
-    """Let the external table ``table`` stand for the Parquet files in ``folder``."""
-    columns = schema.simpleString()
-    if is_registered(spark, table) and spark.table(table).schema.simpleString() == columns:
+    ``layout`` holds the clauses for its partitions, buckets and options.
+    """
+    kind = _kind(spark, table)
+    if kind == "TABLE" and not layout and spark.table(table).schema.toDDL() == columns:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
-    else:
-        unregister(spark, table)
-        spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet {layout} "
+        f"LOCATION {literal(folder)} COMMENT '{_OWN}'"
+    )
+
+
+def register_view(spark: SparkSession, view: str, query: str) -> None:
+    """Let a name in the catalog stand for a query."""
+    if _kind(spark, view) == "TABLE":
+        spark.sql(f"DROP TABLE {view}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_OWN}' AS {query}")
+
+
+def adopt_folder(
+    spark: SparkSession, table: str, folder: str, schema: StructType | None = None
+) -> None:
+    """Name Parquet files that were written by other means, with any partitions that they have."""
+    if kind := _kind(spark, table):
+        spark.sql(f"DROP {kind} {table}")
+    columns = f"({schema.toNullable().toDDL()})" if schema else ""
+    spark.sql(f"CREATE TABLE {table} {columns} USING parquet LOCATION {literal(folder)}")
+    if not schema and any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """TABLE or VIEW, if the name is taken. Whatever would be lost by dropping it is an error."""
+    if not spark.catalog.tableExists(name):
+        return None
+    entry = spark.catalog.getTable(name)
+    if entry.tableType != "EXTERNAL" and entry.description != _OWN:
+        raise ValueError(f"{name} exists and is not an external table")
+    return "VIEW" if entry.tableType == "VIEW" else "TABLE"

@@ -4,9 +4,18 @@ Fields bind by position, whatever the header says. A field that is empty, missin
 parse becomes null and leaves the rest of its row alone. Times without a zone are UTC.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathcredit import schemas
+from pathcredit.sources.audit import Cause, ProvenanceError
+from pathcredit.sources.files import Folder
+from pathcredit.sources.logs import Log
 
 CSV_OPTIONS = {
     "header": "true",
@@ -16,8 +25,94 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+_FIELDS = 5
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+class Export(NamedTuple):
+    """One exported file, which may have been laid out in several parts."""
+
+    name: str
+    size: int
+    paths: list[str]
+
+
+class ExportFolder:
+    """The exports below a folder. Each is known by its path from there on, and by its size."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = Folder(spark, path).path
+
+    def files(self) -> list[Export]:
+        """All exports in the order of their names. None is opened."""
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        rows = listed.select(self._file_name(), "length", F.array("path")).collect()
+        return sorted(map(Export._make, rows))
+
+    def touches(self, files: Sequence[Export]) -> DataFrame:
+        """The typed rows of these exports."""
+        return read_exports(self.spark, _paths(files))
+
+    def malformed_lines(self, files: Sequence[Export]) -> DataFrame:
+        """The ``file_name``, the unchanged ``line`` and the ``faults`` of each line that has any.
+
+        A line may have ``missing_fields`` or ``extra_fields``. A ``bad_time`` or ``bad_conversion``
+        is a field that holds something and yet is null in the typed row.
+        """
+        # With a separator that no line holds, the reader skips headers as usual and splits nothing.
+        unsplit = CSV_OPTIONS | {"sep": f"\x1f{uuid.uuid4().hex}", "quote": ""}
+        lines = self.spark.read.schema("line string").options(**unsplit).csv(_paths(files))
+        parsed = lines.select(
+            self._file_name().alias("file_name"),
+            "line",
+            F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ",")).alias("fields"),
+            F.from_csv("line", schemas.TOUCH_EXPORT_TEXT, CSV_OPTIONS).alias("text"),
+            F.from_csv("line", schemas.TOUCH_EXPORT, CSV_OPTIONS).alias("typed"),
+        )
+        faults = f"""concat_ws(',',
+            IF(fields < {_FIELDS}, 'missing_fields', NULL),
+            IF(fields > {_FIELDS}, 'extra_fields', NULL),
+            IF(text.time != '' AND typed.time IS NULL, 'bad_time', NULL),
+            IF(text.conversion != '' AND typed.conversion IS NULL, 'bad_conversion', NULL))"""
+        # A plain filter would be pushed below the parsing, which would then run several times.
+        judged = parsed.selectExpr("file_name", "line", f"explode(array({faults})) AS faults")
+        return judged.where("faults != ''")
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    def load_anew(self, log: Log) -> None:
+        """Replace a log's touches by those of all exports, as its first delivery."""
+        files = self.files()
+        log.replace(self.touches(files), _delivery(1, files))
+
+    def append_new(
+        self, log: Log, files: Sequence[Export], read: Callable[[Sequence[Export]], DataFrame]
+    ) -> set[int]:
+        """Append, as one delivery, what ``read`` makes of the files that the log does not have.
+
+        The files are recorded with their rows, so a stop neither loses nor doubles one. A known
+        name with another size is refused. Returns the deliveries that now hold the files.
+        """
+        known = _delivered_files(log)
+        for file in files:
+            if file.name in known and known[file.name][0] != file.size:
+                raise ProvenanceError(f"{file.name} has changed since {log.name} took it")
+        numbers = {known[file.name][1] for file in files if file.name in known}
+        if new := [file for file in files if file.name not in known]:
+            number = latest.version - log.opening + 2 if (latest := log.latest()) else 1
+            log.append(read(new), _delivery(number, new))
+            numbers.add(number)
+        return numbers
+
+    def _file_name(self) -> Column:
+        depth = re.sub(_SCHEME_AND_HOST, "", self.path).rstrip("/").count("/") + 1
+        steps = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
+        below = F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps))
+        return F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
+
+
+def read_exports(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """All exports below ``folder`` as typed touches."""
     return spark.read.schema(schemas.TOUCH_EXPORT).options(**CSV_OPTIONS).csv(folder)
 
@@ -31,3 +126,21 @@ def preview_exports(spark: SparkSession, folder: str, records: int = 5) -> DataF
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of typed touches from the exports that land below ``folder``."""
     return spark.readStream.schema(schemas.TOUCH_EXPORT).options(**CSV_OPTIONS).csv(folder)
+
+
+def _paths(files: Sequence[Export]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for file in files for path in file.paths]
+
+
+def _delivery(number: int, files: Sequence[Export]) -> Cause:
+    return Cause(number, files=[{"name": file.name, "size": file.size} for file in files])
+
+
+def _delivered_files(log: Log) -> dict[str, tuple[int, int]]:
+    """The size and the delivery of each file in a log. A withdrawn one may come again."""
+    if log.latest() is None:
+        return {}
+    writes = log.audit.rows().where(F.col("version") >= log.opening)
+    held = writes.join(writes.where("withdrawn").select("write_id"), "write_id", "left_anti")
+    listed = held.selectExpr("inline(files)", "batch_no").collect()
+    return {name: (size, number) for name, size, number in listed}

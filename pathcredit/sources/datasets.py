@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit import schemas
+from pathcredit.sources.files import Folder
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,12 @@ def read_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "touches")
 
 
+def touches_source(spark: SparkSession, data_dir: str) -> str:
+    """The name under which stored tables know this touch log: its place and its size."""
+    folder = Folder(spark, data_dir)
+    return f"{folder / 'touches.parquet'} of {folder.size_of('touches.parquet')} bytes"
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """Each delivery's rows by ascending ``batch_no``. Only the numbers are fetched."""
     batches = read_dataset(spark, data_dir, "touch_batches")

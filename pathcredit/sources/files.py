@@ -25,6 +25,10 @@ class Folder:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._path_type(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder has this name."""
+        return self._fs.exists(self._path_type(self / name))
+
     def holds_files(self) -> bool:
         """Whether there is any file in the folder or below it."""
         location = self._path_type(self.path)
@@ -41,30 +45,6 @@ class Folder:
         """Bytes stored under a subfolder."""
         return self._fs.getContentSummary(self._path_type(self / name)).getLength()
 
-    def read_note(self, name: str) -> str | None:
-        """The text of a small file, or None if there is no such file."""
-        location = self._path_type(self / name)
-        if not self._fs.exists(location):
-            return None
-        stream = self._fs.open(location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._path_type(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        location = self._path_type(self / name)
-        self._fs.mkdirs(location.getParent())
-        if self._fs.exists(location) or not self._fs.rename(draft, location):
-            raise FileExistsError(f"{self / name} was written by someone else")
-
     def fresh_name(self, prefix: str) -> str:
         """A name for a subfolder that no other write, earlier or later, will use."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -72,7 +52,9 @@ class Folder:
         return name
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished subfolder its final name."""
+        """Give a finished subfolder its final name, which must still be free."""
+        if self.has(name):
+            raise FileExistsError(f"{self / name} was written by someone else")
         if not self._fs.rename(self._path_type(self / draft), self._path_type(self / name)):
             raise OSError(f"{self / draft} could not become {self / name}")
 

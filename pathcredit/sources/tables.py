@@ -1,273 +1,147 @@
-"""Named Parquet tables that jobs can rewrite, merge into and append to, and restart safely.
+"""Named Parquet tables that jobs write to, and can restart on after a stop.
 
-A rewrite never touches files that readers use. It goes to a new subfolder, then a note in
-``_history`` records it, then the catalog is pointed at it. A stop before the note leaves the
-previous table, and a retry after it finds its ``batch_no`` recorded and does nothing. Each
-table takes one writer at a time.
+No write touches a file that readers use. Each goes to a folder of its own and is then recorded in
+the table's :mod:`~pathcredit.sources.audit`. A table takes one writer at a time.
+
+A :class:`Table` is written whole, which suits reports. Large tables only grow: see
+:class:`~pathcredit.sources.logs.Log` and :class:`~pathcredit.sources.keyed.KeyedTable`.
 """
 
-import json
 import math
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pathcredit.functions.joins import join_on
-from pathcredit.sources.catalog import literal, location_of, register_folder, unregister
+from pathcredit.sources import catalog
+from pathcredit.sources.audit import HISTORY, Audit, Cause, ProvenanceError, Write
 from pathcredit.sources.files import Folder
 
-HISTORY_SCHEMA = (
-    "version bigint, finished_at timestamp, operation string, batch_no int, "
-    "rows_inserted bigint, rows_changed bigint, rows_total bigint"
-)
 # Compaction aims at the larger size, but goes down to the smaller to keep all cores busy.
 SMALL_FILE_BYTES = 1 << 20
 TARGET_FILE_BYTES = 128 << 20
 # A reader may still be working on a version that was replaced a moment ago.
 VERSIONS_KEPT = 3
+# The subfolder for the partitions of a table that grows.
+APPENDED = "appended"
 
-# During a rewrite, this column tells new rows from those that are carried over.
-_FRESH = "_fresh"
-_VERSION_FOLDER = re.compile(r"(.*/)?v\d+-[0-9a-f]{32}")
+_WRITE_ID = re.compile(r"v(\d{10})-[0-9a-f]{32}")
 
-WITHDRAW = "WITHDRAW"
 
+def version_of(write_id: str) -> int:
+    """The version that a write's id, or the name of its folder, was made for."""
+    return int(_WRITE_ID.search(write_id)[1])
 
-@dataclass(frozen=True)
-class Write:
-    """The note on one finished write. ``rows_changed`` counts the stored rows it replaced."""
 
-    operation: str
-    batch_no: int | None
-    subfolder: str
-    rows_inserted: int
-    rows_changed: int
-    rows_total: int
-    column: str | None = None
-    days: list[int] | None = None
-    version: int = 0
-    feed: str | None = None
-    finished_at: str | None = None
-    schema: dict | None = None
+def counted(rows: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
+    """Let the job that writes the rows also count those that meet each condition."""
+    counts = Observation()
+    sums = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    return rows.observe(counts, *sums), counts
 
 
-class _Audited(ABC):
-    """A table whose finished writes are listed, one note each, in its ``_history`` folder.
+class Table:
+    """A table whose current rows are those of its latest write.
 
-    ``feed`` names whoever hands out the batch numbers, since two feeds may use the same ones.
+    One that was stored by other means, under its name or in its folder, counts as existing. It can
+    be read and is never written to.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, feed: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, name: str, folder: str):
         self.spark = spark
+        self.database = database
         self.name = name
         self.folder = Folder(spark, folder)
-        self.feed = feed
-        self._known: list[Write] = []
-        self._registered = 0
-        self._shown: set[int] = set()
+        self.audit = Audit(spark, self.folder / "_audit/writes")
+        self._shown: Write | None = None
 
-    def exists(self) -> bool:
-        """Whether there is a table to read."""
-        return self.has_history()
+    def sql_name(self, suffix: str = "") -> str:
+        """The quoted name of the table, or of one that serves it."""
+        return catalog.identifier(self.database, self.name + suffix)
 
-    def has_history(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._writes())
+    def latest(self) -> Write | None:
+        """The last finished write."""
+        write = self.audit.latest()
+        if write and write.kind != type(self).__name__:
+            raise TypeError(f"{self.name} is stored as a {write.kind}, not a {type(self).__name__}")
+        return write
 
-    def is_empty(self) -> bool:
-        """Whether the table has no rows, going by its history."""
-        return not self._writes() or not self._rows_total()
-
-    def has_batch(self, batch_no: int | None, withdrawn: bool = False) -> bool:
-        """Whether a write for this delivery, or for its withdrawal, has finished."""
-        return batch_no is not None and self._version_of(batch_no, withdrawn) is not None
+    def exists(self) -> bool:
+        """Whether any write has finished, or the table was stored by other means."""
+        return self.latest() is not None or self._is_foreign()
+
+    def has(self, cause: Cause) -> bool:
+        """Whether the last write was for this very batch or request."""
+        return cause.is_named and (latest := self.latest()) is not None and latest.cause == cause
+
+    def require_source(self, source: str | None) -> None:
+        """Refuse a table that was computed from any other log than this one."""
+        if (latest := self.latest()) and (source is None or latest.source != source):
+            raise ProvenanceError(
+                f"{self.name} was built from another log ({latest.source or 'not recorded'}); "
+                f"keep the tables of {source or 'a new log'} in a warehouse of their own"
+            )
 
     def read(self) -> DataFrame:
         """The table as read back by name."""
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        self._update_catalog()
-        return self.spark.table(self.name)
+        if latest := self.latest():
+            if not self.spark.catalog.tableExists(self.sql_name()):
+                self._forget()
+            self._show(latest)
+        elif not self._is_foreign():
+            raise FileNotFoundError(f"{self.name} has not been stored in {self.folder.path}")
+        elif not catalog.is_foreign(self.spark, self.sql_name()):
+            catalog.adopt_folder(self.spark, self.sql_name(), self.folder.path)
+        return self.spark.table(self.sql_name())
 
     def history(self) -> DataFrame:
-        """Every finished write with its clock time and row counts, newest first."""
-        notes = self.spark.read.schema(HISTORY_SCHEMA).json(self.folder / "_history")
-        return notes.orderBy(F.desc("version"))
+        """Every finished write with its clock time, row counts and provenance, newest first."""
+        writes = self.audit.rows().select(StructType.fromDDL(HISTORY).names)
+        return writes.orderBy(F.desc("version"))
 
     def unused_folders(self) -> list[str]:
-        """Subfolders that none of the last versions needs, for a retention job to remove.
+        """The folders that none of the last versions needs, for a retention job to remove.
 
         A run clears away only what it wrote itself; these are left over from other runs.
         """
-        unused = {write.subfolder for write in self._writes()} - self._needed_subfolders()
-        return [self.folder / name for name in self.folder.entries() if name in unused]
-
-    def _needed_subfolders(self) -> set[str]:
-        counts = range(max(len(self._known) - VERSIONS_KEPT, 0), len(self._known))
-        return {name for count in counts for name in self._subfolders(self._known[: count + 1])}
-
-    def _writes(self) -> list[Write]:
-        while (note := self.folder.read_note(self._next_note())) is not None:
-            self._known.append(Write(**json.loads(note)))
-        return self._known
-
-    def _version_of(self, batch_no: int | None, withdrawn: bool = False) -> int | None:
-        for write in self._writes():
-            same = write.batch_no == batch_no and (batch_no is None or write.feed == self.feed)
-            if same and (write.operation == WITHDRAW) == withdrawn:
-                return write.version
-        return None
-
-    def _next_note(self) -> str:
-        return f"_history/{len(self._known):010d}.json"
-
-    def _rows_total(self) -> int:
-        return self._known[-1].rows_total if self._known else 0
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._known[-1].schema)
-
-    def _save(self, rows: DataFrame, subfolder: str, *partitions: str) -> tuple[int, int]:
-        """Write rows. The same job counts all of them, and those that were not carried over."""
-        counts = Observation()
-        fresh = f"count_if({_FRESH})" if _FRESH in rows.columns else "count(*)"
-        counted = rows.observe(counts, F.expr("count(*) AS total"), F.expr(f"{fresh} AS fresh"))
-        counted.drop(_FRESH).write.partitionBy(list(partitions)).parquet(self.folder / subfolder)
-        return counts.get["total"], counts.get["fresh"]
-
-    def _record(self, write: Write, rows: DataFrame) -> None:
-        write = replace(
-            write,
-            version=len(self._known),
-            feed=self.feed,
-            finished_at=datetime.now(UTC).isoformat(),
-            schema=rows.drop(_FRESH).schema.toNullable().jsonValue(),
-        )
-        self.folder.write_note(self._next_note(), json.dumps(asdict(write)))
-        self._known.append(write)
-        self._update_catalog()
-        for unused in {known.subfolder for known in self._known} - self._needed_subfolders():
-            self.folder.discard_if_own(unused)
-
-    def _update_catalog(self) -> None:
-        if self._registered < len(self._known):
-            self._register(self._known[self._registered :])
-            self._registered = len(self._known)
-
-    def _register_partitions(self, column: str, locations: Mapping[int, str | None]) -> None:
-        """Point partitions at subfolders, or drop those that have none. No file is removed."""
-        if not self._registered:
-            unregister(self.spark, self.name)
-            fields = StructType([field for field in self._schema() if field.name != column])
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({fields.toDDL()}, {column} int) "
-                f"USING parquet PARTITIONED BY ({column}) LOCATION {literal(self.folder.path)}"
-            )
-        elif outdated := [f"PARTITION ({column} = '{n}')" for n in locations if n in self._shown]:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(outdated)}")
-        added = [
-            f"PARTITION ({column} = '{value}') LOCATION {literal(self.folder / subfolder)}"
-            for value, subfolder in locations.items()
-            if subfolder
-        ]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
-        self._shown.update(locations)
-
-    @abstractmethod
-    def _register(self, writes: list[Write]) -> None:
-        """Make the catalog show these further writes."""
-
-    @abstractmethod
-    def _subfolders(self, writes: list[Write]) -> Collection[str]:
-        """The subfolders that the table needs after these writes."""
-
-
-class Table(_Audited):
-    """A table whose current rows are those of its latest write.
-
-    A table that was stored by other means, under its name or in its folder, counts as existing.
-    It can be read and is never rewritten.
-    """
-
-    def exists(self) -> bool:
-        """Whether any write has finished, or the table was stored by other means."""
-        return self.has_history() or self._is_foreign()
+        return [self.folder / name for name in self._superseded()]
 
-    def read(self) -> DataFrame:
-        """The table as read back by name."""
-        if not self._is_foreign():
-            return super().read()
-        if not self._name_is_foreign():
-            unregister(self.spark, self.name)
-            self.spark.sql(
-                f"CREATE TABLE {self.name} USING parquet LOCATION {literal(self.folder.path)}"
-            )
-            if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
-                self.spark.catalog.recoverPartitions(self.name)
-        return self.spark.table(self.name)
-
-    def create(self, rows: DataFrame) -> DataFrame:
+    def create(self, rows: DataFrame, cause: Cause = Cause()) -> DataFrame:
         """Store ``rows`` unless the table exists, and read it back."""
-        if not self.exists():
-            self._rewrite(rows, "CREATE")
-        return self.read()
+        return self.read() if self.exists() else self.replace(rows, cause)
 
-    def replace(
-        self, rows: DataFrame, batch_no: int | None = None, withdrawn: bool = False
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, cause: Cause = Cause()) -> DataFrame:
         """Store ``rows`` in place of the current ones, and read the table back."""
-        if not self.has_batch(batch_no, withdrawn):
-            operation = WITHDRAW if withdrawn else "REPLACE" if self._known else "CREATE"
-            self._rewrite(rows, operation, batch_no)
+        if not self.has(cause):
+            rows, counts = counted(rows, total="true")
+            self._begin_anew(self._save(rows), rows, cause, counts.get["total"])
         return self.read()
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Add rows, like SQL's INSERT, and read the table back. Large tables are better a Log."""
-        if not self.has_batch(batch_no):
-            stored = self.read()
-            both = _flagged(stored, False).union(_flagged(rows.to(stored.schema), True))
-            self._rewrite(both, "APPEND", batch_no)
-        return self.read()
-
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        batch_no: int | None = None,
-        scope: DataFrame | None = None,
-        withdrawn: bool = False,
-    ) -> DataFrame:
+    def merge(self, rows: DataFrame, key: Sequence[str], cause: Cause = Cause()) -> DataFrame:
         """Replace the stored rows whose key occurs in ``rows``, insert the others, keep the rest.
 
-        Null keys match, so merging twice changes nothing. Two source rows with one key are an
-        error. A caller that already has the distinct keys passes them as ``scope``. Then one key
-        may own several rows or none, and the stored rows are not shuffled if the keys are few.
-        ``withdrawn`` records the write as the undoing of its delivery.
+        Null keys match, so merging twice changes nothing. Two rows with one key are an error.
         """
-        if self.has_batch(batch_no, withdrawn):
-            return self.read()
-        if not self._writes():
-            return self.replace(rows, batch_no, withdrawn)
-        stored, fresh = _flagged(self.read(), False), _flagged(rows, True)
-        if scope is None:
-            sources = F.count_if(_FRESH).over(Window.partitionBy(*key))
-            merged = (
-                stored.unionByName(fresh)
-                .withColumn("_sources", sources)
-                .where("assert_true(_sources <= 1, 'the rows to merge repeat a key') IS NULL")
-                .where(f"{_FRESH} OR _sources = 0")
-                .drop("_sources")
-            )
-        else:
-            merged = join_on(stored, scope, key, "left_anti").unionByName(fresh)
-        self._rewrite(merged, WITHDRAW if withdrawn else "MERGE", batch_no)
+        if self.has(cause) or not self.latest():
+            return self.replace(rows, cause)
+        merged, counts = counted(
+            self.read()
+            .withColumn("_fresh", F.lit(False))
+            .unionByName(rows.withColumn("_fresh", F.lit(True)))
+            .withColumn("_sources", F.count_if("_fresh").over(Window.partitionBy(*key)))
+            .where("assert_true(_sources <= 1, 'the rows to merge repeat a key') IS NULL")
+            .where("_fresh OR _sources = 0"),
+            total="true",
+            fresh="_fresh",
+        )
+        merged = merged.drop("_fresh", "_sources")
+        write_id = self._save(merged)
+        inserted = counts.get["total"] - self.latest().rows_total
+        changed = counts.get["fresh"] - inserted
+        self._record("MERGE", cause, write_id, (inserted, changed, 0), anew=merged.schema)
         return self.read()
 
     def cluster(self, column: str) -> DataFrame:
@@ -276,106 +150,106 @@ class Table(_Audited):
         A lookup by that column then skips all files but one on their Parquet statistics. The
         number of files follows the table's size and never grows. A foreign table stays as it is.
         """
-        rows = self.read()
-        if not self._known or self._known[-1].column == column:
+        rows, latest, request = self.read(), self.latest(), f"cluster by {column}"
+        if latest is None or latest.request_id == request:
             return rows
-        size = self.folder.size_of(self._known[-1].subfolder)
+        size, files = self._usage()
         one_per_core = min(self.spark.sparkContext.defaultParallelism, size // SMALL_FILE_BYTES)
-        wanted = max(math.ceil(size / TARGET_FILE_BYTES), one_per_core)
-        files = max(1, min(wanted, len(rows.inputFiles())))
-        clustered = rows.repartitionByRange(files, column).sortWithinPartitions(column)
-        self._rewrite(_flagged(clustered, False), "OPTIMIZE", column=column)
+        files = max(1, min(files, max(math.ceil(size / TARGET_FILE_BYTES), one_per_core)))
+        write_id = self._save(rows.repartitionByRange(files, column).sortWithinPartitions(column))
+        self._record("OPTIMIZE", self._upkeep(request), write_id, (0, 0, 0), anew=rows.schema)
         return self.read()
 
-    def _rewrite(
-        self, rows: DataFrame, operation: str, batch_no: int | None = None, **details: str
-    ) -> None:
-        if self._is_foreign():
-            raise FileExistsError(f"{self.name} was stored by other means and is not rewritten")
-        subfolder = self.folder.fresh_name(f"v{len(self._known)}")
-        total, fresh = self._save(rows, subfolder)
-        inserted = max(0, total - self._rows_total()) if _FRESH in rows.columns else total
-        write = Write(operation, batch_no, subfolder, inserted, fresh - inserted, total, **details)
-        self._record(write, rows)
+    def _upkeep(self, request: str) -> Cause:
+        """The cause of a write that changes no row."""
+        (source, version), models = self.latest().provenance, self.latest().models
+        return Cause(request_id=request, source=source, log_version=version, models=models)
 
-    def _is_foreign(self) -> bool:
-        if self._writes():
-            return False
-        own_files = all(map(_VERSION_FOLDER.fullmatch, self.folder.entries()))
-        return not own_files or self._name_is_foreign()
+    def _new_write_id(self, prefix: str = "") -> str:
+        if self._is_foreign():
+            raise FileExistsError(f"{self.name} was stored by other means and is not written to")
+        version = latest.version + 1 if (latest := self.latest()) else 0
+        return self.folder.fresh_name(f"{prefix}v{version:010d}").removeprefix(prefix)
 
-    def _name_is_foreign(self) -> bool:
-        location = location_of(self.spark, self.name)
-        return location is not None and not _VERSION_FOLDER.fullmatch(location)
+    def _save(self, rows: DataFrame) -> str:
+        write_id = self._new_write_id()
+        rows.write.parquet(self.folder / write_id)
+        return write_id
 
-    def _register(self, writes: list[Write]) -> None:
-        latest = self.folder / writes[-1].subfolder
-        register_folder(self.spark, self.name, latest, self._schema())
+    def _begin_anew(self, write_id: str, rows: DataFrame, cause: Cause, total: int) -> None:
+        before = self.latest()
+        counts = total, 0, before.rows_total if before else 0
+        self._record("REPLACE" if before else "CREATE", cause, write_id, counts, anew=rows.schema)
 
-    def _subfolders(self, writes: list[Write]) -> Collection[str]:
-        return [writes[-1].subfolder]
+    def _record(
+        self,
+        operation: str,
+        cause: Cause,
+        write_id: str,
+        counts: tuple[int, int, int],
+        anew: StructType | None = None,
+        size: int = 0,
+    ) -> None:
+        """Make a write count. ``anew`` has the columns of one that holds the whole table."""
+        before, (inserted, changed, deleted) = self.latest(), counts
+        write = Write(
+            **vars(cause),
+            version=before.version + 1 if before else 0,
+            finished_at=datetime.now(UTC),
+            operation="WITHDRAW" if cause.withdrawn else operation,
+            rows_inserted=inserted,
+            rows_changed=changed,
+            rows_deleted=deleted,
+            rows_total=(before.rows_total if before else 0) + inserted - deleted,
+            kind=type(self).__name__,
+            columns=anew.toNullable().toDDL() if anew else before.columns,
+            buckets=self._buckets(),
+            write_id=write_id,
+            base_id=write_id if anew else before.base_id,
+            bytes_added=0 if anew else before.bytes_added + size,
+        )
+        self.audit.append(write)
+        self._show(write)
+        for name in self._superseded() if anew else ():
+            self.folder.discard_if_own(name)
 
+    def _buckets(self) -> int | None:
+        return None
 
-class DatedTable(_Audited):
-    """A table partitioned by ``day``, the number of a UTC day. A write replaces whole days."""
+    def _write_folders(self) -> list[str]:
+        return list(filter(_WRITE_ID.fullmatch, self.folder.entries()))
 
-    def replace_days(self, rows: DataFrame, days: Sequence[int], batch_no: int) -> None:
-        """Store ``rows``, which all lie on ``days``, in place of what those days held."""
-        if self.has_batch(batch_no):
-            return
-        replaced = self.read().where(F.col("day").isin(days)).count() if self.exists() else 0
-        subfolder = self.folder.fresh_name(f"v{len(self._known)}")
-        written, _ = self._save(rows.hint("rebalance", "day"), subfolder, "day")
-        inserted, total = max(0, written - replaced), self._rows_total() + written - replaced
-        counts = inserted, written - inserted, total
-        self._record(Write("MERGE", batch_no, subfolder, *counts, days=list(days)), rows)
+    def _usage(self) -> tuple[int, int]:
+        """The bytes and the data files in the folders of the current rows."""
+        since = version_of(self.latest().base_id)
+        current = [name for name in self._write_folders() if version_of(name) >= since]
+        paths = [self.folder / name for name in current]
+        scan = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return sum(map(self.folder.size_of, current)), len(scan.inputFiles())
 
-    def _register(self, writes: list[Write]) -> None:
-        days = {day: f"{write.subfolder}/day={day}" for write in writes for day in write.days}
-        self._register_partitions("day", days)
+    def _superseded(self) -> list[str]:
+        if (latest := self.latest()) is None or latest.version < VERSIONS_KEPT:
+            return []
+        oldest = self._base_version(latest.version - VERSIONS_KEPT + 1)
+        return [name for name in self._write_folders() if version_of(name) < oldest]
 
-    def _subfolders(self, writes: list[Write]) -> Collection[str]:
-        return {day: write.subfolder for write in writes for day in write.days}.values()
+    def _base_version(self, version: int) -> int:
+        return version
 
+    def _is_foreign(self) -> bool:
+        if self.latest():
+            return False
+        own = (name == APPENDED or _WRITE_ID.fullmatch(name) for name in self.folder.entries())
+        return not all(own) or catalog.is_foreign(self.spark, self.sql_name())
 
-class Log(_Audited):
-    """A table of deliveries. Each is one partition, numbered in the column ``delivery``."""
+    def _show(self, write: Write) -> None:
+        if self._shown is not write:
+            self._register(write)
+            self._shown = write
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> int:
-        """Add a delivery unless it was added before, and return its ``delivery`` number.
+    def _forget(self) -> None:
+        self._shown = None
 
-        The delivery without a ``batch_no`` is the log's opening stock.
-        """
-        if (version := self._version_of(batch_no)) is not None:
-            return version
-        subfolder = self.folder.fresh_name(f"d{len(self._known)}")
-        added, _ = self._save(rows, subfolder)
-        write = Write("APPEND", batch_no, subfolder, added, 0, self._rows_total() + added)
-        self._record(write, rows)
-        return self._known[-1].version
-
-    def withdraw(self, batch_no: int) -> DataFrame:
-        """Take a delivery out of the table, once, and return its rows, whose files stay."""
-        if not self.has_batch(batch_no):
-            raise LookupError(f"{self.name} has no delivery {batch_no}")
-        added = self._known[self._version_of(batch_no)]
-        rows = self.spark.read.schema(self._schema()).parquet(self.folder / added.subfolder)
-        if not self.has_batch(batch_no, withdrawn=True):
-            counts = 0, added.rows_inserted, self._rows_total() - added.rows_inserted
-            self._record(Write(WITHDRAW, batch_no, added.subfolder, *counts), rows)
-        return rows
-
-    def _register(self, writes: list[Write]) -> None:
-        numbers = {write.subfolder: write.version for write in reversed(self._known)}
-        deliveries = {
-            numbers[write.subfolder]: None if write.operation == WITHDRAW else write.subfolder
-            for write in writes
-        }
-        self._register_partitions("delivery", deliveries)
-
-    def _subfolders(self, writes: list[Write]) -> Collection[str]:
-        return [write.subfolder for write in writes]
-
-
-def _flagged(rows: DataFrame, fresh: bool) -> DataFrame:
-    return rows.withColumn(_FRESH, F.lit(fresh))
+    def _register(self, write: Write) -> None:
+        folder = self.folder / write.write_id
+        catalog.register_folder(self.spark, self.sql_name(), folder, write.columns)

@@ -1,14 +1,18 @@
 """One folder and one database that hold the tables of a deployment."""
 
+import atexit
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pathcredit.sources.catalog import identifier, register_folder, use_database
+from pathcredit.sources.catalog import adopt_folder, identifier, use_database
 from pathcredit.sources.files import Folder
+from pathcredit.sources.keyed import KeyedTable
+from pathcredit.sources.logs import Log
 from pathcredit.sources.scratch import scratch_folder
-from pathcredit.sources.tables import DatedTable, Log, Table
+from pathcredit.sources.tables import Table
 
 
 class Warehouse:
@@ -23,28 +27,38 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.database = database
+        self._opened: dict[tuple, Table] = {}
         use_database(spark, database, self.folder / f"_databases/{database}", reset)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, for a run that starts from nothing."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"pathcredit_{uuid.uuid4().hex[:12]}")
+        """An empty warehouse in the shared scratch folder, whose database ends with the program."""
+        made = cls(spark, scratch_folder(spark, "warehouse"), f"pathcredit_{uuid.uuid4().hex[:12]}")
+        atexit.register(_drop_database, spark, made.database)
+        return made
 
     def qualified(self, name: str) -> str:
         """The SQL name of one of its tables."""
         return identifier(self.database, name)
 
-    def table(self, name: str, folder: str | None = None, feed: str | None = None) -> Table:
-        """A table that is replaced or merged into, kept in ``folder`` or under its own name."""
-        return Table(self.spark, self.qualified(name), folder or self.folder / name, feed)
+    def open[T: Table](self, kind: type[T], name: str, *layout, folder: str | None = None) -> T:
+        """A table of any kind, kept in ``folder`` or under its own name."""
+        place = name, folder or self.folder / name
+        if (kind, *place) not in self._opened:
+            self._opened[kind, *place] = kind(self.spark, self.database, *place, *layout)
+        return self._opened[kind, *place]
 
-    def dated(self, name: str) -> DatedTable:
-        """A table of which each write replaces some days."""
-        return DatedTable(self.spark, self.qualified(name), self.folder / name)
+    def table(self, name: str, folder: str | None = None) -> Table:
+        """A table that is written whole."""
+        return self.open(Table, name, folder=folder)
 
-    def log(self, name: str, feed: str | None = None) -> Log:
+    def keyed(self, name: str, key: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+        """A table with one row per key, of which only the changed ones are written."""
+        return self.open(KeyedTable, name, key, bucket_by)
+
+    def log(self, name: str) -> Log:
         """A table that deliveries are appended to."""
-        return Log(self.spark, self.qualified(name), self.folder / name, feed)
+        return self.open(Log, name)
 
     def progress(self, stream: str) -> str:
         """Where a stream saves its progress."""
@@ -54,24 +68,16 @@ class Warehouse:
         """Where stored rows are laid out for a stream that replays them."""
         return self.folder / f"landing/{stream}"
 
-    def register(self, name: str, folder: str, schema: StructType) -> DataFrame:
-        """Name an existing folder of Parquet files and read it by that name."""
-        table = self.qualified(name)
-        register_folder(self.spark, table, Folder(self.spark, folder).path, schema)
-        return self.spark.table(table)
-
-    def load(
-        self, name: str, rows: DataFrame, folder: str | None = None, append: bool = False
-    ) -> DataFrame:
-        """Write rows to a plain Parquet folder, register it and read it back by name.
+    def register(self, name: str, folder: str, schema: StructType | None = None) -> DataFrame:
+        """Name an existing folder of Parquet files and read it by that name.
 
-        A folder that already holds data is refused unless ``append`` is set. A table with
-        versions gets a new one.
+        Without a schema, its columns and partitions are discovered.
         """
-        target = Folder(self.spark, folder or self.folder / name)
-        if not append and target.holds_files():
-            raise FileExistsError(f"{target.path} already holds data")
-        if (table := self.table(name, folder)).has_history():
-            return table.append(rows)
-        rows.write.mode("append").parquet(target.path)
-        return self.register(name, target.path, rows.schema)
+        adopt_folder(self.spark, self.qualified(name), Folder(self.spark, folder).path, schema)
+        return self.spark.table(self.qualified(name))
+
+
+def _drop_database(spark: SparkSession, name: str) -> None:
+    running = SparkSession.getActiveSession()
+    if running is not None and running.sparkContext is spark.sparkContext:
+        spark.sql(f"DROP DATABASE IF EXISTS {identifier(name)} CASCADE")

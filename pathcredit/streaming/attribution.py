@@ -1,34 +1,37 @@
 """Streams that keep the tally current, and with it the chain and the shares of all models.
 
-A micro-batch recounts only the days that it touches in its own users' journeys.
+A micro-batch recounts only its own users' journeys, which it looks up in a log bucketed by user.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pathcredit.operators.attribution import shares_of_stored
+from pathcredit.operators import gold
+from pathcredit.operators.attribution import MODELS, shares_of_stored
 from pathcredit.operators.chain import transition_counts, transition_matrix
-from pathcredit.operators.refresh import ATTRIBUTION
 from pathcredit.operators.running_tally import RunningTally
+from pathcredit.operators.touch_log import COLUMNS
+from pathcredit.sources.audit import Cause
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming.runner import STREAM, writer
 
 TRANSITIONS = "gold_transition_matrix"
-
-_COLUMNS = ("uid", "time", "conversion", "channel")
+STREAMED_TOUCHES = f"{gold.ATTRIBUTION}_touches"
 
 
 def track_transitions(
     stream: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the stored transition matrix equal to that of all touches so far."""
-    count, matrix = _counter(warehouse, TRANSITIONS), warehouse.table(TRANSITIONS)
+    running = RunningTally(warehouse, gold.touch_log(warehouse, f"{TRANSITIONS}_touches"))
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        matrix.replace(transition_matrix(transition_counts(count(batch, batch_no))), batch_no)
+    def store(counts: DataFrame, cause: Cause) -> None:
+        warehouse.table(TRANSITIONS).replace(transition_matrix(transition_counts(counts)), cause)
 
+    apply = _counter(running, store)
     return writer(stream, warehouse, TRANSITIONS, interval).foreachBatch(apply).start()
 
 
@@ -38,28 +41,31 @@ def track_attribution(
     """Keep the stored shares of all three models equal to those of ``archive`` plus the stream.
 
     Every share depends on its model's total, so an update rewrites all keys and drops stale ones.
+    The archive is bucketed once, at the first start. Shares of another log are refused.
     """
-    shares = warehouse.table(ATTRIBUTION, feed=STREAM)
-    shares.create(shares_of_stored(RunningTally(warehouse, ATTRIBUTION).start(archive)))
-    count = _counter(warehouse, ATTRIBUTION, archive)
+    running = RunningTally(warehouse, gold.touch_log(warehouse, STREAMED_TOUCHES))
+    gold.require_source(warehouse, running.log.source)
+    running.follow(running.log.start(archive.select(*COLUMNS)))
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        shares.replace(shares_of_stored(count(batch, batch_no)), batch_no)
+    def store(counts: DataFrame, cause: Cause) -> None:
+        gold.shares(warehouse).replace(shares_of_stored(counts), replace(cause, models=[*MODELS]))
 
-    return writer(stream, warehouse, ATTRIBUTION, interval).foreachBatch(apply).start()
+    apply = _counter(running, store)
+    return writer(stream, warehouse, gold.ATTRIBUTION, interval).foreachBatch(apply).start()
 
 
 def _counter(
-    warehouse: Warehouse, name: str, archive: DataFrame | None = None
-) -> Callable[[DataFrame, int], DataFrame]:
-    """A function that logs a micro-batch and returns the tally. ``archive`` is never copied."""
-    running, log = RunningTally(warehouse, name), warehouse.log(f"{name}_touches")
-
-    def count(batch: DataFrame, batch_no: int) -> DataFrame:
-        delivery = log.append(batch.select(*_COLUMNS), batch_no)
-        earlier = log.read().where(f"delivery < {delivery}").select(*_COLUMNS)
-        if archive is not None:
-            earlier = earlier.union(archive.select(*_COLUMNS))
-        return running.add(log.read().where(f"delivery = {delivery}"), earlier, batch_no)
-
-    return count
+    running: RunningTally, store: Callable[[DataFrame, Cause], None]
+) -> Callable[[DataFrame, int], None]:
+    """Store the result of the tally so far, and return what does so after each micro-batch."""
+
+    def publish() -> None:
+        if latest := running.table.latest():
+            store(running.table.read(), latest.cause)
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        running.follow(running.log.append(batch.select(*COLUMNS), Cause(batch_no, STREAM)))
+        publish()
+
+    publish()
+    return apply

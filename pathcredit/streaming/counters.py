@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pathcredit.functions.clock import HOUR, period, utc_hour
 from pathcredit.operators.reports import conversions_by_date
 from pathcredit.operators.spend import total_spend
+from pathcredit.sources.audit import Cause
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import writer
+from pathcredit.streaming.runner import STREAM, writer
 
 CONVERSIONS_BY_DATE = "conversions_by_date"
 CAMPAIGN_COST = "campaign_cost"
@@ -26,10 +27,11 @@ def count_conversions(
 
     The state is one count per date, so it needs no watermark. Merging totals is safe to repeat.
     """
-    table = warehouse.table(CONVERSIONS_BY_DATE)
+    table, cause = warehouse.table(CONVERSIONS_BY_DATE), Cause(source=f"the {STREAM} of touches")
+    table.require_source(cause.source)
     totals = writer(conversions_by_date(stream), warehouse, CONVERSIONS_BY_DATE, interval)
     updates = totals.outputMode("update")
-    return updates.foreachBatch(lambda days, _: table.merge(days, ["date"])).start()
+    return updates.foreachBatch(lambda days, _: table.merge(days, ["date"], cause)).start()
 
 
 def track_campaign_cost(
@@ -42,10 +44,10 @@ def track_campaign_cost(
         costs = counts.join(total_spend(spend), key, "left").selectExpr(
             "*", "try_divide(dollar_spend, conversion_events) AS cost_per_conversion"
         )
-        if table.has_batch(batch_no):
+        if table.has(Cause(batch_no, STREAM)):
             # Spark commits the running totals only once a micro-batch has been read.
             counts.write.format("noop").mode("append").save()
-        table.merge(costs, key, batch_no)
+        table.merge(costs, key, Cause(batch_no, STREAM))
 
     totals = stream.groupBy(*key).agg(*map(F.expr, _COUNTS))
     updates = writer(totals, warehouse, CAMPAIGN_COST, interval).outputMode("update")
@@ -67,20 +69,20 @@ def monitor_channel_activity(
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if hours.has_batch(number):
+        if hours.has(cause := Cause(number, STREAM)):
             return
         latest = batch.groupBy("batch_no").agg(F.expr("max(unix_micros(time)) AS latest"))
-        delivery = clocks.append(latest, number)
+        clocks.append(latest.withColumn("micro_batch", F.lit(number)), cause)
         cutoffs = (
             clocks.read()
             .withColumn("cutoff", F.max("latest").over(earlier) - grace_hours * HOUR)
-            .where(f"delivery = {delivery}")
+            .where(F.col("micro_batch") == number)
             .agg(F.expr("map_from_entries(collect_list(struct(batch_no, cutoff)))"))
         )
         cutoff = F.try_element_at(cutoffs.scalar(), F.col("batch_no"))
         closed = ((period("time", HOUR) + 1) * HOUR <= cutoff).eqNullSafe(True)
         rejected = F.col("time").isNull() | closed
-        set_aside.append(batch.where(rejected), number)
+        set_aside.append(batch.where(rejected), cause)
 
         counts = (
             batch.where(~rejected)
@@ -90,6 +92,6 @@ def monitor_channel_activity(
         if hours.exists():
             both = counts.unionByName(hours.read())
             counts = both.groupBy("hour_start", "channel").sum().toDF(*both.columns)
-        hours.replace(counts, number)
+        hours.replace(counts, cause)
 
     return writer(stream, warehouse, CHANNEL_ACTIVITY, interval).foreachBatch(apply).start()

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.joins import join_on
+from pathcredit.operators import gold
 from pathcredit.operators.days import on_days_of
 from pathcredit.operators.skew import join_lookup
 from pathcredit.schemas import TOUCH_COLUMNS
+from pathcredit.sources.audit import Cause
 from pathcredit.sources.csv_exports import watch_exports
 from pathcredit.sources.files import Folder
 from pathcredit.sources.warehouse import Warehouse
-from pathcredit.streaming.runner import writer
+from pathcredit.streaming.runner import STREAM, writer
 
-BRONZE = "bronze"
+BRONZE = gold.BRONZE
 ADDED_TOUCHES = "added_touches"
 
 
@@ -21,6 +23,8 @@ def load_exports(folder: str, warehouse: Warehouse, interval: str | None = None)
 
     Spark's file sink lists its finished files itself. Readers see new ones after REFRESH TABLE.
     """
+    if gold.bronze(warehouse).latest():
+        raise FileExistsError(f"{BRONZE} is loaded by a batch job, whose files would count twice")
     stream = watch_exports(warehouse.spark, folder)
     target = Folder(warehouse.spark, warehouse.folder / BRONZE)
     target.create()
@@ -39,13 +43,13 @@ def add_new_touches(
     added = warehouse.log(ADDED_TOUCHES)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if added.has_batch(batch_no):
+        if added.has(cause := Cause(batch_no, STREAM)):
             return
         known = stored.select(*TOUCH_COLUMNS)
         if added.exists():
             known = known.unionByName(added.read().select(*TOUCH_COLUMNS))
         offered = batch.select(*TOUCH_COLUMNS).distinct()
         repeats = join_lookup(on_days_of(known, batch), offered, TOUCH_COLUMNS, "left_semi")
-        added.append(join_on(offered, repeats.distinct(), TOUCH_COLUMNS, "left_anti"), batch_no)
+        added.append(join_on(offered, repeats.distinct(), TOUCH_COLUMNS, "left_anti"), cause)
 
     return writer(stream, warehouse, ADDED_TOUCHES, interval).foreachBatch(apply).start()

@@ -4,21 +4,21 @@ Their memory is the stored tables and not keyed streaming state, which would hav
 user's whole history in one value, forever.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.clock import DAY, day_number, period
 from pathcredit.functions.ordering import first_touch, last_touch
+from pathcredit.operators import gold
 from pathcredit.operators.days import days_of, on_days_of
 from pathcredit.operators.journeys import AD, TRACEABLE
-from pathcredit.operators.refresh import JOURNEYS, JourneyStore
+from pathcredit.operators.refresh import JourneyStore
 from pathcredit.operators.revenue import latest_touch
 from pathcredit.operators.skew import join_lookup
+from pathcredit.sources.audit import Cause
+from pathcredit.sources.keyed import KeyedTable
 from pathcredit.sources.scratch import materialize
-from pathcredit.sources.tables import DatedTable
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming.runner import STREAM, writer
 
@@ -27,12 +27,28 @@ CREDITED_CONVERSIONS = "credited_conversions"
 AD_LOG = "ad_log"
 
 
+def expiring_journeys(warehouse: Warehouse) -> KeyedTable:
+    """The table of :func:`track_expiring_journeys`, sorted by the ``day`` on which they end."""
+    return warehouse.keyed(EXPIRING_JOURNEYS, ["day", "uid", "ended_at"], bucket_by=["uid"])
+
+
+def credited_conversions(warehouse: Warehouse) -> KeyedTable:
+    """The table of :func:`credit_conversions`, sorted by the ``day`` of the conversion."""
+    return warehouse.keyed(CREDITED_CONVERSIONS, ["day", "uid", "converted_at"])
+
+
 def upsert_journeys(
     stream: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Treat each micro-batch as a delivery to the warehouse's touch log and journey table."""
     store = JourneyStore(warehouse, feed=STREAM)
-    return writer(stream, warehouse, JOURNEYS, interval).foreachBatch(store.deliver).start()
+    gold.require_source(warehouse, store.log.source)
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        store.deliver(batch, batch_no)
+        store.journeys.compact_if_wasteful()
+
+    return writer(stream, warehouse, gold.JOURNEYS, interval).foreachBatch(apply).start()
 
 
 def track_expiring_journeys(
@@ -42,15 +58,16 @@ def track_expiring_journeys(
 
     Touches within one period of that length always belong together, so they are summed up first.
     Those spans and the user's stored journeys are then joined wherever no long gap parts them.
-    No touch has to be kept, and a user never has more spans than periods. The table is
-    partitioned by the day on which journeys end, and only days whose rows change are rewritten.
+    No touch has to be kept, and a user never has more spans than periods. Only recent journeys
+    are read, and only those that change are written.
     """
-    table = warehouse.dated(EXPIRING_JOURNEYS)
+    table = expiring_journeys(warehouse)
     silence = silence_days * DAY
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if table.has_batch(batch_no):
+        if table.has(cause := Cause(batch_no, STREAM)):
             return
+        table.compact_if_wasteful()
         touches = batch.where(TRACEABLE)
         spans = touches.groupBy("uid", period("time", silence).alias("period")).agg(
             F.expr("min(time) AS started_at"),
@@ -60,16 +77,16 @@ def track_expiring_journeys(
             first_touch().alias("first_touch"),
             last_touch().alias("last_touch"),
         )
-        spans = materialize(spans.drop("period"))
-        users, known = spans.select("uid").distinct(), spans.limit(0)
+        spans = materialize(spans.drop("period").withColumn("stored", F.lit(False)))
         if table.exists():
             first_day = spans.agg(F.min(day_number("started_at"))).first()[0]
             recent = table.read().where(F.col("day") >= F.lit(first_day) - silence_days)
-            known = materialize(recent.join(users, "uid", "left_semi").drop("day"))
-        joined = materialize(_join_spans(spans.unionByName(known), silence))
-        versions = joined.unionByName(known).groupBy("uid", "ended_at", "touches").count()
-        days = days_of(versions.where("count = 1"), "ended_at")
-        _merge_days(table, joined.withColumn("day", day_number("ended_at")), users, days, batch_no)
+            theirs = recent.join(spans.select("uid").distinct(), "uid", "left_semi").drop("day")
+            spans = materialize(spans.unionByName(theirs.withColumn("stored", F.lit(True))))
+        joined, known = materialize(_join_spans(spans)), spans.where("stored")
+        same, day = ["uid", "ended_at", "touches"], day_number("ended_at").alias("day")
+        changed = joined.join(known, same, "left_anti").select(*joined.columns, day)
+        table.upsert(changed, known.join(joined, same, "left_anti").select("*", day), cause)
 
     return writer(stream, warehouse, EXPIRING_JOURNEYS, interval).foreachBatch(apply).start()
 
@@ -80,9 +97,9 @@ def credit_conversions(
     """Keep a table that matches each conversion with the user's latest ad of the days before.
 
     A micro-batch settles its own conversions and those stored ones that its ads could still win.
-    The table is partitioned by the day of the conversion, and only their days are rewritten.
+    Only their days are read, and only their rows are written.
     """
-    table, ad_log = warehouse.dated(CREDITED_CONVERSIONS), warehouse.log(AD_LOG)
+    table, ad_log = credited_conversions(warehouse), warehouse.log(AD_LOG)
     current = period("time", lookback_days * DAY)
 
     def near(rows: DataFrame, others: DataFrame, offset: int) -> DataFrame:
@@ -94,10 +111,11 @@ def credit_conversions(
         return found.drop("period")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if table.has_batch(batch_no):
+        if table.has(cause := Cause(batch_no, STREAM)):
             return
+        table.compact_if_wasteful()
         ads = batch.where(f"{TRACEABLE} AND {AD} AND channel IS NOT NULL")
-        ad_log.append(ads.select("uid", "time", "channel", "campaign_id"), batch_no)
+        ad_log.append(ads.select("uid", "time", "channel", "campaign_id"), cause)
         pending = batch.where(f"{TRACEABLE} AND conversion = 1").select("uid", "time")
         if table.exists():
             in_reach = {day + ahead for day in days_of(ads) for ahead in range(lookback_days + 1)}
@@ -116,20 +134,14 @@ def credit_conversions(
             "touch.time AS ad_time",
         )
         dated = credited.withColumn("day", day_number("converted_at"))
-        _merge_days(table, dated, pending.toDF("uid", "converted_at"), days_of(pending), batch_no)
+        stored = table.read() if table.exists() else dated.limit(0)
+        keys = pending.select(day_number("time"), "uid", "time").toDF(*table.key)
+        known = stored.where(F.col("day").isin(days_of(pending))).join(keys, table.key, "left_semi")
+        table.upsert(dated, known, cause)
 
     return writer(stream, warehouse, CREDITED_CONVERSIONS, interval).foreachBatch(apply).start()
 
 
-def _merge_days(
-    table: DatedTable, rows: DataFrame, keys: DataFrame, days: Sequence[int], batch_no: int
-) -> None:
-    """On these days, put ``rows`` in place of the stored rows that have one of the ``keys``."""
-    if table.exists():
-        rows = rows.unionByName(table.read().join(keys, keys.columns, "left_anti"))
-    table.replace_days(rows.where(F.col("day").isin(days)), days, batch_no)
-
-
 def _join_spans(spans: DataFrame, silence: int) -> DataFrame:
     in_order = Window.partitionBy("uid").orderBy("started_at")
     heard_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

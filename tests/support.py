@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import importlib
+import importlib.util
 import math
 import uuid
 from collections.abc import Callable
@@ -14,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pathcredit import schemas
-from pathcredit.sources.files import Folder
+from pathcredit.cli import find_jobs
+from pathcredit.sources.audit import Audit, Write
 
+JOBS = find_jobs()
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
 
@@ -51,6 +55,14 @@ def write_datasets(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def statement_of(name: str) -> str | None:
+    """The DuckDB statement that stands beside a job, if it has one."""
+    beside = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(beside) is None:
+        return None
+    return getattr(importlib.import_module(beside), name.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables."""
     with duckdb.connect() as database:
@@ -84,16 +96,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def stop_at_every_write(monkeypatch, job: Callable):
     """Run ``job`` again and again, stopping it just before and just after each recorded write."""
-    write_note, stopped = Folder.write_note, set()
+    append, stopped = Audit.append, set()
 
-    def interrupted(folder: Folder, name: str, text: str) -> None:
-        if folder / name in stopped:
-            write_note(folder, name, text)
-        stopped.add(folder / name)
+    def interrupted(audit: Audit, write: Write) -> None:
+        if (audit.folder.path, write.version) in stopped:
+            append(audit, write)
+        stopped.add((audit.folder.path, write.version))
         raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "write_note", interrupted)
+        patch.setattr(Audit, "append", interrupted)
         for _ in range(60):
             try:
                 result = job()
@@ -108,6 +120,11 @@ def stop_at_every_write(monkeypatch, job: Callable):
 
 def rows_read(spark: SparkSession, action: Callable) -> int:
     """The rows that all tasks of an action read from files, checkpoints included."""
+    return task_totals(spark, action, "inputRecords")[0]
+
+
+def task_totals(spark: SparkSession, action: Callable, *names: str) -> list[int]:
+    """Some of Spark's stage metrics, each summed over all stages of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counted by a test")
     try:
@@ -118,7 +135,8 @@ def rows_read(spark: SparkSession, action: Callable) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    attempts = list(map(metrics.lastStageAttempt, stages))
+    return [sum(getattr(attempt, name)() for attempt in attempts) for name in names]
 
 
 def _sort_key(row: tuple) -> list:

@@ -4,27 +4,16 @@ The odd rows are run with every journey of more than five touches cut into legs.
 small a job mostly waits for its plans, so several run at once, each in a session of its own.
 """
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from pathcredit.cli import find_jobs
 from pathcredit.operators.skew import HEAVY_ROWS_SETTING
-from tests.support import assert_matches_sql
+from tests.support import JOBS, assert_matches_sql, statement_of
 
-JOBS = find_jobs()
 JOBS_AT_ONCE = 5
 
 
-def statement_of(name: str) -> str | None:
-    beside = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(beside) is None:
-        return None
-    return getattr(importlib.import_module(beside), name.upper(), None)
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, small_dir, empty_dir):
     """The selected cases, all started in the background."""

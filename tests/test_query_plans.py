@@ -9,7 +9,8 @@ from pathcredit.operators.days import on_days_of
 from pathcredit.operators.skew import HEAVY_ROWS_SETTING, split_heavy
 from pathcredit.operators.tally import state_transitions, tally
 from pathcredit.sources.datasets import read_touches
-from tests.support import rows_read
+from tests.made_up import ODD_TOUCHES
+from tests.support import assert_same_rows, frame, rows_read, touch
 
 
 @pytest.fixture
@@ -49,6 +50,23 @@ def test_touches_are_summed_up_before_their_first_shuffle(plan_of, operator):
     assert "collect_list" not in below_first_shuffle
 
 
+@pytest.mark.parametrize("operator", [journeys.journey_ends, journeys.journey_outcomes])
+def test_the_ends_of_journeys_are_found_without_sorting(plan_of, operator):
+    plan = plan_of(operator)
+    assert "Sort" not in plan and "ObjectHashAggregate" not in plan
+
+
+@pytest.mark.parametrize("last_hour", [0, 60_000_000], ids=["codes", "too long for codes"])
+def test_hashed_ends_break_ties_like_sorted_journeys(spark, last_hour):
+    extremes = [touch("flags", last_hour, "A", flag) for flag in (-(2**31), 2**31 - 1)]
+    touches = frame(spark, [*ODD_TOUCHES, *extremes])
+    ordered = journeys.user_journeys(touches)
+    converts = "int(conversion <=> 1)"
+    ends = ordered.selectExpr("uid", "first_interaction", "last_interaction", converts)
+    assert_same_rows(journeys.journey_ends(touches), ends)
+    assert_same_rows(journeys.journey_outcomes(touches), ordered.select("uid", "conversion"))
+
+
 def test_the_heavy_route_filters_by_value_and_scans_little(spark, medium_dir, plan_of, short_legs):
     spark.conf.set(HEAVY_ROWS_SETTING, "250")
     heavy = plan_of(lambda touches: split_heavy(touches, ["uid"]).heavy)

@@ -7,14 +7,14 @@ import pytest
 
 from pathcredit import schemas
 from pathcredit.cli import main
-from pathcredit.operators import journeys
+from pathcredit.operators import gold, journeys
 from pathcredit.operators.attribution import attribute
 from pathcredit.operators.audiences import campaign_audience_overlap
 from pathcredit.operators.refresh import JourneyStore, ModelStore
-from pathcredit.operators.running_tally import surroundings
-from pathcredit.operators.tally import day_borders, path_parts, tally
+from pathcredit.operators.running_tally import RunningTally
+from pathcredit.operators.tally import path_parts, tally
 from pathcredit.plans import ingest, spend, workflow, workflow_sql
-from pathcredit.sources.files import Folder
+from pathcredit.sources.audit import Audit, Cause
 from pathcredit.sources.warehouse import Warehouse
 from tests.made_up import DELIVERY, ODD_TOUCHES, SEVEN_USERS
 from tests.support import (
@@ -45,7 +45,7 @@ def busy_log(spark, rows=300_000):
     )
 
 
-def test_a_delivery_reads_the_log_once_and_sorts_only_its_own_days(spark, warehouse, monkeypatch):
+def test_a_delivery_reads_and_sorts_only_its_own_days(spark, warehouse, monkeypatch):
     log = busy_log(spark)
     delivery = frame(spark, [touch("shared", 100, "late"), touch("1", 800, "new")])
     store, sorted_rows = JourneyStore(warehouse).start(log), []
@@ -56,14 +56,17 @@ def test_a_delivery_reads_the_log_once_and_sorts_only_its_own_days(spark, wareho
         return daily_pieces(touches)
 
     monkeypatch.setattr(journeys, "daily_pieces", counted_pieces)
-    assert 300_000 < rows_read(spark, lambda: store.deliver(delivery, 1)) < 400_000
+    assert rows_read(spark, lambda: store.deliver(delivery, 1)) < 100_000
     assert sorted_rows == [100_000 // 30 + 1]
     assert_same_rows(store.journeys.read(), journeys.user_journeys(log.union(delivery)))
 
 
-def test_a_recount_sees_only_the_borders_of_untouched_days(spark):
-    log, delivery = busy_log(spark), frame(spark, [touch("shared", 100, "late")])
-    assert surroundings(delivery, log, day_borders(log)).count() == 100_000 // 30 + 2 * 29
+def test_a_recount_sees_only_the_borders_of_untouched_days(spark, warehouse):
+    running = RunningTally(warehouse, gold.touch_log(warehouse))
+    running.follow(running.log.start(busy_log(spark)))
+    running.log.append(frame(spark, [touch("shared", 100, "late")]), Cause(1))
+    (change,) = running.log.changes(after=0)
+    assert running.surroundings(change).count() == 100_000 // 30 + 2 * 29
 
 
 def test_no_stored_or_listed_row_grows_with_a_shared_id(spark, warehouse):
@@ -89,7 +92,7 @@ def test_a_withdrawal_leaves_everything_as_if_the_delivery_had_never_come(
         assert_same_rows(ModelStore(warehouse).withdraw(5), faulty)
 
     remaining = frame(spark, opening + later)
-    assert_same_rows(store.log.read().drop("delivery"), remaining)
+    assert_same_rows(store.log.read().drop("date"), remaining)
     assert_same_rows(journeys.join_parts(store.journeys.read()), journeys.user_journeys(remaining))
     assert_same_rows(store.attribution.read(), attribute(tally(remaining)))
     writes = tuples(store.journeys.history().select("operation", "batch_no"))
@@ -112,19 +115,19 @@ def test_a_job_that_is_stopped_at_every_write_ends_the_same(spark, tmp_path, mon
 
 
 def test_the_workflow_finishes_after_stops_and_can_be_rerun(spark, warehouse, odd_dir, monkeypatch):
-    write_note = Folder.write_note
+    append = Audit.append
     for stop in (0, 1, 3, 9):
         writes = count()
 
-        def interrupted(folder, name, text):
+        def interrupted(audit, write):
             if next(writes) == stop:
                 raise InterruptedError
-            write_note(folder, name, text)
+            append(audit, write)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Folder, "write_note", interrupted)
+            patch.setattr(Audit, "append", interrupted)
             workflow.attribution_workflow(spark, odd_dir, warehouse, keep_bronze=True)
-    assert warehouse.table("bronze").history().count() == 1
+    assert gold.bronze(warehouse).history().count() == 1
     result = workflow.attribution_workflow(spark, odd_dir, warehouse)
     assert_matches_sql(result, odd_dir, workflow_sql.ATTRIBUTION_WORKFLOW)
 

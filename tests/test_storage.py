@@ -1,14 +1,17 @@
 """Stored tables: what each kind of write does, and what a stop in the middle leaves behind."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from pathcredit.operators import gold
 from pathcredit.operators.journeys import user_journeys
 from pathcredit.operators.refresh import describe_files
 from pathcredit.plans import attribution, ingest, journeys, journeys_sql, workflow
-from pathcredit.sources import scratch, tables
+from pathcredit.sources import keyed, scratch, tables
+from pathcredit.sources.audit import Audit, Cause, ProvenanceError
 from pathcredit.sources.datasets import read_touches
 from pathcredit.sources.files import Folder
 from pathcredit.sources.warehouse import Warehouse
@@ -63,9 +66,9 @@ def test_a_run_clears_away_its_own_old_versions_and_lists_the_others(
         warehouse.table("t", str(tmp_path)).replace(spark.range(1))
     for size in range(2, 7):
         warehouse.table("t", str(tmp_path)).replace(spark.range(size))
-    assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v3", "v4", "v5"]
+    assert sorted(tables.version_of(folder.name) for folder in tmp_path.glob("v*")) == [0, 3, 4, 5]
     unused = warehouse.table("t", str(tmp_path)).unused_folders()
-    assert [Path(folder).name[:2] for folder in unused] == ["v0"]
+    assert list(map(tables.version_of, unused)) == [0]
 
 
 @pytest.mark.parametrize("stored_as", ["table in its folder", "table elsewhere", "files only"])
@@ -83,24 +86,74 @@ def test_a_table_stored_by_other_means_stays_untouched(spark, warehouse, odd_dir
 
 
 def test_a_retried_append_adds_nothing_twice(spark, warehouse, monkeypatch):
-    warehouse.table("t").create(frame(spark, [("a", 1)], PAIRS))
+    warehouse.log("t").create(frame(spark, [("a", 1)], PAIRS))
     added = frame(spark, [("b", 2)], PAIRS)
-    result = stop_at_every_write(monkeypatch, lambda: warehouse.table("t").append(added, 1))
-    assert_same_rows(result, [("a", 1), ("b", 2)])
+    stop_at_every_write(monkeypatch, lambda: warehouse.log("t").append(added, Cause(1)))
+    assert_same_rows(warehouse.log("t").read(), [("a", 1), ("b", 2)])
+    assert spark.table("t_files").count() == 3
+
+
+def test_the_audit_accounts_for_every_row_of_a_log(spark, warehouse):
+    log = warehouse.log("t")
+    for batch_no in (1, 2, 3):
+        log.append(spark.range(10 * batch_no, 11 * batch_no), Cause(batch_no))
+    assert log.withdraw(Cause(1)) == log.withdraw(Cause(1)) == 3
+    assert_same_rows(spark.table("t"), [(20,), (21,), (30,), (31,), (32,)])
+    assert_same_rows(log.as_of(1).select("id"), [(10,), (20,), (21,)])
+    with pytest.raises(ProvenanceError, match="withdrawn"):
+        log.append(spark.range(1), Cause(1))
+    log.replace(spark.range(2))
+    log.append(spark.range(5, 6), Cause(2))
+    assert_same_rows(spark.table("t"), [(0,), (1,), (5,)])
+    writes = "SELECT operation, rows_inserted, rows_deleted, rows_total FROM t_audit"
+    assert tuples(spark.sql(f"{writes} ORDER BY version")) == [
+        *[("CREATE", 1, 0, 1), ("APPEND", 2, 0, 3), ("APPEND", 3, 0, 6)],
+        *[("WITHDRAW", 0, 1, 5), ("REPLACE", 2, 5, 2), ("APPEND", 1, 0, 3)],
+    ]
+    with pytest.raises(TypeError, match="stored as a Log"):
+        warehouse.table("t").read()
+
+
+@pytest.mark.parametrize("begin", ["load", "create"], ids=["bucketed", "whole"])
+def test_a_keyed_table_shows_the_latest_rows(spark, warehouse, monkeypatch, begin):
+    table = warehouse.keyed("t", ["key"])
+    getattr(table, begin)(frame(spark, [("kept", 1), ("gone", 1), ("back", 1), (None, 1)], PAIRS))
+
+    def upsert(rows, superseded, batch_no):
+        keys = frame(spark, [(key,) for key in superseded], "key string")
+        table.upsert(frame(spark, rows, PAIRS), keys, Cause(batch_no))
+
+    stop_at_every_write(monkeypatch, lambda: upsert([(None, 2)], [None, "gone", "back"], 1))
+    upsert([("back", 3)], [], 2)
+    with pytest.raises(Exception, match="repeat a key"):
+        upsert([("twice", 1), ("twice", 2)], [], 3)
+    expected = [("kept", 1), ("back", 3), (None, 2)]
+    for max_writes in (3, 2):
+        monkeypatch.setattr(keyed, "MAX_WRITES", max_writes)
+        table.compact_if_wasteful()
+        assert_same_rows(spark.table("t"), expected)
+    upsert([], [None], 3)
+    assert_same_rows(table.cluster("key"), expected[:2])
+    counts = "operation", "rows_inserted", "rows_changed", "rows_deleted", "rows_total"
+    assert tuples(table.history().select(*counts))[::-1] == [
+        *[("CREATE", 4, 0, 0, 4), ("MERGE", 0, 1, 2, 2), ("MERGE", 1, 0, 0, 3)],
+        *[("OPTIMIZE", 0, 0, 0, 3), ("MERGE", 0, 0, 1, 2), ("OPTIMIZE", 0, 0, 0, 2)],
+    ]
 
 
 def test_a_log_does_not_inherit_the_deliveries_of_a_namesake(spark, tmp_path):
     for folder, size in [("old", 5), ("new", 2)]:
         log = Warehouse(spark, str(tmp_path / folder), "moved").log("touch_log")
-        assert [log.append(spark.range(size), batch_no) for batch_no in (7, 3, 7)] == [0, 1, 0]
+        assert [log.append(spark.range(size), Cause(number)) for number in (7, 3, 7)] == [0, 1, 0]
         assert spark.table("touch_log").count() == 2 * size
 
 
-def test_a_second_writer_of_one_version_is_turned_away(spark, tmp_path):
-    Folder(spark, tmp_path).write_note("_history/0.json", "first")
+def test_a_second_writer_of_one_version_is_turned_away(spark, warehouse):
+    table = warehouse.table("t")
+    table.create(spark.range(1), Cause(request_id="first"))
     with pytest.raises(FileExistsError):
-        Folder(spark, tmp_path).write_note("_history/0.json", "second")
-    assert Folder(spark, tmp_path).read_note("_history/0.json") == "first"
+        Audit(spark, table.audit.folder.path).append(replace(table.latest(), request_id="second"))
+    assert tuples(table.history().select("request_id")) == [("first",)]
 
 
 def test_clustering_keeps_the_rows_and_parts_the_ranges(spark, warehouse, small_dir, monkeypatch):
@@ -128,7 +181,9 @@ def test_ingest_refuses_a_filled_folder_and_a_reset_keeps_its_files(spark, odd_d
     assert not spark.catalog.tableExists("bronze")
     with pytest.raises(FileExistsError):
         ingest.csv_ingest(spark, odd_dir, fresh)
-    assert_same_rows(fresh.register("bronze", f"{folder}/bronze", loaded.schema), rows)
+    files = fresh.register("files", f"{folder}/bronze/appended")
+    assert_same_rows(files.select(loaded.columns), rows)
+    loaded = gold.bronze(fresh).read().drop("date")
     assert_same_rows(fresh.table("copy").create(loaded), rows)
     assert_same_rows(fresh.table("copy").replace(loaded.limit(0)), [])
 
@@ -173,10 +228,10 @@ def test_a_refresh_that_is_stopped_at_every_write_ends_the_same(spark, tmp_path,
     )
     again = journeys.journey_upsert(spark, data_dir, reopened())
     assert_matches_sql(again, data_dir, journeys_sql.JOURNEY_UPSERT)
-    history = reopened().table("gold_user_journey").history()
-    assert tuples(history.drop("finished_at")) == [
-        (1, "MERGE", 1, 1, 2, 8),
-        (0, "CREATE", None, 7, 0, 7),
+    history = gold.journey_table(reopened()).history()
+    assert [row[:7] for row in tuples(history.drop("finished_at"))] == [
+        (1, "MERGE", 1, 1, 2, 0, 8),
+        (0, "CREATE", None, 7, 0, 0, 7),
     ]
     assert history.where("finished_at IS NULL").isEmpty()
 
@@ -197,7 +252,7 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
 
 def test_a_staging_folder_is_removed_and_its_neighbours_are_not(spark):
     neighbour = Folder(spark, scratch.scratch_folder(spark, "test"))
-    neighbour.write_note("note", "stays")
+    spark.range(1).write.parquet(neighbour.path)
     with scratch.staging_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)
     assert neighbour.holds_files() and not Folder(spark, folder).holds_files()

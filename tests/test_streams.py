@@ -1,16 +1,19 @@
 """Streams end with the same tables whatever the order of arrival and wherever they are stopped."""
 
 import random
+from operator import methodcaller
 
 import pyarrow.parquet as pq
 import pytest
 
 from pathcredit import schemas
+from pathcredit.operators import gold
 from pathcredit.operators.days import on_days_of
 from pathcredit.operators.refresh import JourneyStore
 from pathcredit.plans import journeys_sql, markov_sql, streams, streams_sql
+from pathcredit.sources.audit import Audit
 from pathcredit.sources.datasets import read_touches
-from pathcredit.sources.files import Folder
+from pathcredit.sources.tables import version_of
 from pathcredit.streaming import attribution, counters, ingest, journeys
 from pathcredit.streaming.runner import watch_folder
 from tests.made_up import ODD_BATCHES, ODD_TOUCHES
@@ -48,9 +51,17 @@ def shuffled_halves(rows: list[tuple]) -> tuple[list, list]:
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
-        (journeys.upsert_journeys, "gold_user_journey", journeys_sql.USER_JOURNEYS),
-        (journeys.credit_conversions, "credited_conversions", streams_sql.STREAM_CONVERSION_CREDIT),
-        (attribution.track_transitions, attribution.TRANSITIONS, markov_sql.TRANSITION_MATRIX),
+        (journeys.upsert_journeys, gold.journey_table, journeys_sql.USER_JOURNEYS),
+        (
+            journeys.credit_conversions,
+            journeys.credited_conversions,
+            streams_sql.STREAM_CONVERSION_CREDIT,
+        ),
+        (
+            attribution.track_transitions,
+            methodcaller("table", attribution.TRANSITIONS),
+            markov_sql.TRANSITION_MATRIX,
+        ),
     ],
     ids=["journeys", "credit", "transitions"],
 )
@@ -59,8 +70,7 @@ def test_shuffled_and_stopped(warehouse, odd_dir, deliver, monkeypatch, job, tab
     job(deliver(first), warehouse).awaitTermination()
     stream = deliver(second)
     stop_at_every_write(monkeypatch, lambda: job(stream, warehouse).awaitTermination())
-    opened = warehouse.dated if job is journeys.credit_conversions else warehouse.table
-    assert_matches_sql(opened(table).read().drop("day"), odd_dir, statement)
+    assert_matches_sql(table(warehouse).read().drop("day"), odd_dir, statement)
 
 
 @pytest.mark.parametrize("name", ["stream_attribution_refresh", "stream_campaign_cost"])
@@ -88,13 +98,13 @@ def test_a_backlog_is_worked_off_in_bounded_micro_batches(
     [
         (
             journeys.credit_conversions,
-            journeys.CREDITED_CONVERSIONS,
+            journeys.credited_conversions,
             ["uid", "converted_at", "channel"],
             [("u", at(1), "A"), ("u", at(700), "late"), ("u", at(1000), None), ("v", at(701), "V")],
         ),
         (
             journeys.track_expiring_journeys,
-            journeys.EXPIRING_JOURNEYS,
+            journeys.expiring_journeys,
             ["uid", "ended_at", "touches"],
             [("u", at(1), 2), ("u", at(700), 3), ("u", at(1000), 1), ("v", at(701), 2)],
         ),
@@ -112,10 +122,11 @@ def test_untouched_dates_are_not_rewritten(warehouse, deliver, job, table, colum
     ]
     for rows in arrivals:
         job(deliver(rows), warehouse).awaitTermination()
-    stored = warehouse.dated(table).read()
+    stored, files = table(warehouse).read(), table(warehouse).sql_name("_files")
     assert_same_rows(stored.select(*columns), expected)
-    writes = stored.selectExpr("day", r"regexp_extract(_metadata.file_path, r'/(v\d+)-')")
-    assert [write for _, write in sorted(set(tuples(writes)))] == ["v0", "v5", "v4"]
+    written = warehouse.spark.table(files).join(stored, "day", "left_semi")
+    last_writes = sorted(tuples(written.groupBy("day").agg({"write_id": "max"})))
+    assert [version_of(write) for _, write in last_writes] == [0, 5, 4]
 
 
 def test_micro_batches_are_not_mistaken_for_numbered_deliveries(spark, warehouse, odd_dir, deliver):
@@ -133,22 +144,22 @@ def test_a_stopped_dedup_adds_each_new_touch_once(spark, warehouse, odd_dir, del
             monkeypatch,
             lambda: ingest.add_new_touches(stream, warehouse, stored).awaitTermination(),
         )
-    added = warehouse.log(ingest.ADDED_TOUCHES).read().drop("delivery")
+    added = warehouse.log(ingest.ADDED_TOUCHES).read()
     assert_matches_sql(added, odd_dir, streams_sql.STREAM_TOUCH_DEDUP)
 
 
 def test_daily_counts_survive_a_replayed_batch(spark, warehouse, odd_dir, deliver, monkeypatch):
-    write_note = Folder.write_note
+    append = Audit.append
 
     def write_then_stop(*arguments):
-        write_note(*arguments)
+        append(*arguments)
         raise InterruptedError("stopped by the test")
 
     first, second = shuffled_halves(ODD_TOUCHES)
     counters.count_conversions(deliver(first), warehouse).awaitTermination()
     stream = deliver(second)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Folder, "write_note", write_then_stop)
+        patch.setattr(Audit, "append", write_then_stop)
         counters.count_conversions(stream, warehouse).awaitTermination()
     counters.count_conversions(stream, warehouse).awaitTermination()
     counts = spark.table("conversions_by_date")
@@ -185,7 +196,7 @@ def test_a_closed_hour_never_changes(spark, warehouse, deliver, monkeypatch):
         warehouse.table(counters.CHANNEL_ACTIVITY).read(),
         [(at(0), "A", 1, 1), (at(1), "A", 1, 0), (at(25), "A", 1, 0)],
     )
-    assert_same_rows(warehouse.log(counters.SET_ASIDE).read().drop("delivery"), [late, untimed])
+    assert_same_rows(warehouse.log(counters.SET_ASIDE).read(), [late, untimed])
 
 
 def test_a_restart_loads_only_the_exports_that_arrived_meanwhile(spark, warehouse, tmp_path):
