@@ -3,10 +3,11 @@
 Equal vectors collapse to one. A graph is built on each of many overlapping cluster shards, and
 the adjacency lists that a vector got in its shards are united. Every vector then runs a range
 search through that graph within each of its shards, and what it finds is verified in double
-precision. Where the graph offers no way, as between two shards of one crowded cell, an exact
-product of the shards takes its place. Tasks return counts and spanning edges, never the pairs of
-a group, and a crowd of near copies that provably all link is counted without comparing. Last,
-brute force on a sample audits the recall, and a wider search follows if it falls short.
+precision. A crowded cell is cut into several shards, whose vectors search each other's graphs too.
+Tasks return counts and spanning edges, never the pairs of a group, and a crowd of near copies that
+provably all link is counted without comparing. Last, brute force on a fixed number of vectors
+audits the recall, and a wider search follows if it falls short. An exact product of two shards
+serves only as a repair, where a graph has fallen apart or the last audit has failed.
 """
 
 import warnings
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.llm.batches import lists, offsets_of, slices
+from pathcredit.llm.batches import lists, offsets_of, sliced_udf, slices
 from pathcredit.llm.components import component_roots
 from pathcredit.llm.flat_graph import (
     NONE,
@@ -37,6 +38,9 @@ from pathcredit.sources.scratch import materialize
 
 # The search goes on through points this much less similar than a link, to get round gaps.
 _SEARCH_SLACK = 0.05
+# The audit looks for linked vectors among so many neighbours in the order of their sign codes.
+_SCOUTED_ROWS = 512
+_SIGN_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,10 @@ class GraphSearch:
 
     A vector lies in ``overlap`` shards of at most about ``shard_rows`` rows, which a k-means
     tree makes; each of its nodes fits ``fanout`` children on about ``sample_rows`` vectors.
-    ``degree``, ``alpha`` and ``beam`` shape the graph and its search. The audit compares
-    ``audit_rows`` vectors at a time with all rows, until ``audit_linked`` of them have links or
-    none is left. Until it reaches ``min_recall``, overlap and beam are doubled, for ``attempts``
-    searches at most. If the last one falls short too, it is repeated as an ``exhaustive`` one,
-    which compares all vectors that share a cell.
+    ``degree``, ``alpha`` and ``beam`` shape the graph and its search. The audit compares at most
+    ``audit_rows`` vectors with all rows, in one scan. Until it reaches ``min_recall``, overlap and
+    beam are doubled, for ``attempts`` searches at most. If the last one falls short too, it is
+    repeated as an ``exhaustive`` one, which compares all vectors that share a cell.
     """
 
     threshold: float = 0.9
@@ -64,7 +67,6 @@ class GraphSearch:
     min_recall: float = 0.95
     attempts: int = 3
     exhaustive: bool = False
-    audit_linked: int = 100
 
     def build(self, shard: pa.Table) -> pa.Table:
         """The adjacency list of every vector of one shard."""
@@ -106,17 +108,22 @@ class GraphSearch:
     def _candidates(self, tile: pa.Table, points: np.ndarray) -> np.ndarray:
         """A symmetric matrix of the pairs worth verifying, with one end in each block.
 
-        Graphs are built block by block, so none can be trusted to lead from one to another.
+        The lower block always has a graph. The other has none if it holds the members of a ball.
         """
         radius = self.threshold - _SEARCH_SLACK
-        if tile["low"][0] == tile["high"][0] and not self.exhaustive:
-            graph = _induced_graph(tile)
-            if is_connected(graph):
-                entries = [medoids(points, self.threshold)]
-                return range_search(points, graph, entries, self.beam, radius)
         low, high = (tile["block"].to_numpy() == tile[end].to_numpy() for end in ("low", "high"))
+        is_one_block = tile["low"][0] == tile["high"][0]
         found = np.zeros((len(points), len(points)), bool)
-        found[np.ix_(low, high)] = points[low] @ points[high].T >= radius
+        for hosts, guests in [(low, high)] if is_one_block else [(low, high), (high, low)]:
+            graph, own = _induced_graph(tile.filter(hosts)), points[hosts]
+            if is_connected(graph) and not self.exhaustive:
+                entries = [medoids(own, self.threshold)]
+                visitors = None if is_one_block else points[guests]
+                reached = range_search(own, graph, entries, self.beam, radius, visitors)
+                found[np.ix_(guests, hosts)] = reached
+            elif hosts is low:
+                found[np.ix_(guests, hosts)] = points[guests] @ own.T >= radius
+                break
         return found | found.T
 
 
@@ -125,14 +132,15 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
     ``n_links`` counts the other rows found with a cosine at or above the threshold, and the
     component is named by the smallest id that links reach, which is the one that is kept.
-    ``audited_recall`` is the mean share of true links that the audited vectors got. Crowds that
-    are counted without a search are not audited, and it is null if no other vector has a link
-    to a different one.
+    ``audited_vectors`` is the number of audited vectors that truly link to a different one, and
+    ``audited_recall`` the mean share of those links that they got, or null without any. Crowds
+    that are counted without a search are not audited.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing.
     Neither does a row with a null id, whose component is null and which is kept. Vectors link
     only with those of the same length. Equal vectors always link, so repeated rows link with
     each other. Of different vectors under one id, only the one with the smallest hash takes part.
+    Other columns are not read, and an empty table gives no rows.
     """
     with workspace(embeddings.sparkSession, "embedding-dedup") as store:
         rows = store(_with_digests(embeddings))
@@ -145,7 +153,7 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
                 F.first("vector").alias("vector"),
             )
         )
-        found, recall = _audited_search(distinct, search, store)
+        found, recalls = _audited_search(distinct, search, store)
         roots = component_roots(found.selectExpr("id AS a", "root AS b").distinct(), store)
         results = (
             _with_link_counts(distinct, found)
@@ -158,7 +166,9 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
             "coalesce(root, vec_id) AS component_id",
             "vec_id <=> coalesce(root, vec_id) AS kept",
         )
-        return materialize(report.withColumn("audited_recall", F.lit(recall).cast("double")))
+        recall = F.lit(float(np.mean(recalls)) if recalls else None).cast("double")
+        audit = {"audited_recall": recall, "audited_vectors": F.lit(len(recalls))}
+        return materialize(report.withColumns(audit))
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
@@ -181,17 +191,17 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
 
 def _audited_search(
     distinct: DataFrame, search: GraphSearch, store: Store
-) -> tuple[DataFrame, float | None]:
+) -> tuple[DataFrame, list[float]]:
     found, balls = _search(distinct, search, store)
-    recall = _audit(distinct, found, balls, search, store)
-    if recall is not None and recall < search.min_recall:
+    recalls = _audit(distinct, found, balls, search)
+    if recalls and (recall := np.mean(recalls)) < search.min_recall:
         if search.attempts > 1:
             wider = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
             return _audited_search(distinct, replace(wider, attempts=search.attempts - 1), store)
         if not search.exhaustive:
             return _audited_search(distinct, replace(search, exhaustive=True), store)
         warnings.warn(f"the audited recall is only {recall:.3f}", RuntimeWarning, stacklevel=2)
-    return found, recall
+    return found, recalls
 
 
 def _search(distinct: DataFrame, search: GraphSearch, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -229,25 +239,45 @@ def _with_link_counts(distinct: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _audit(
-    distinct: DataFrame, found: DataFrame, balls: DataFrame, search: GraphSearch, store: Store
-) -> float | None:
-    """The mean recall of sampled vectors outside the balls that truly have links, if any has.
+    distinct: DataFrame, found: DataFrame, balls: DataFrame, search: GraphSearch
+) -> list[float]:
+    """The recall of each probe that truly has links. Probes lie outside the balls.
 
-    The rarer links are, the more blocks of probes it takes, and each costs a scan of all vectors.
+    Half of them are drawn from all vectors. Where links are rare those would have none, so the
+    other half is drawn from the vectors that a second, independent sharding finds linked.
     """
-    draw = F.xxhash64("id").alias("draw")
-    draws = waiting = store(distinct.join(balls, "id", "left_anti").select("id", draw))
-    recalls = []
-    while len(recalls) < search.audit_linked:
-        block = waiting.orderBy("draw").limit(search.audit_rows)
-        last = block.agg(F.max("draw")).first()[0]
-        if last is None:
-            break
-        sampled = distinct.join(F.broadcast(block), "id", "left_semi")
-        sample = _with_link_counts(sampled, found).select("id", "vector", "links").toArrow()
-        recalls += _recalls(distinct, sample.sort_by("id"), search.threshold)
-        waiting = draws.where(F.col("draw") > last)
-    return float(np.mean(recalls)) if recalls else None
+    searched = distinct.select("id", "vector").join(balls, "id", "left_anti")
+    any_ones, linked_ones = (
+        pool.select("id").orderBy(F.xxhash64("id", F.lit(seed))).limit(search.audit_rows // 2)
+        for seed, pool in enumerate([searched, _scouted(searched, search.threshold)])
+    )
+    probes = distinct.join(F.broadcast(any_ones.union(linked_ones)), "id", "left_semi")
+    sample = _with_link_counts(probes, found).select("id", "vector", "links").toArrow()
+    return _recalls(distinct, sample.sort_by("id"), search.threshold)
+
+
+def _scouted(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The ids that link within a short run, once sorted by their sides of random hyperplanes."""
+
+    def sign_codes(column: pa.Array) -> pa.Array:
+        codes = np.zeros(len(column), np.int64)
+        for size, rows in _by_size(pa.table({"vector": column})):
+            planes = np.random.default_rng(size).normal(size=(size, _SIGN_BITS))
+            sides = unit_vectors(column.take(rows)) @ planes > 0
+            codes[rows] = sides @ (1 << np.arange(_SIGN_BITS))
+        return pa.array(codes)
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in (batch[rows] for rows in slices(batch["vector"], rows=_SCOUTED_ROWS)):
+                for _, rows in _by_size(run):
+                    points = unit_vectors(run["vector"].take(rows))
+                    has_partner = (points @ points.T >= threshold).sum(axis=1) > 1
+                    yield run.select(["id"]).take(rows[has_partner])
+
+    coded = vectors.withColumn("code", sliced_udf(sign_codes, "bigint")("vector"))
+    in_order = coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id")
+    return in_order.mapInArrow(linked, "id bigint")
 
 
 def _recalls(distinct: DataFrame, sample: pa.Table, threshold: float) -> list[float]:

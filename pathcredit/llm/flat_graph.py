@@ -134,32 +134,41 @@ def greedy_search(
 
 
 def range_search(
-    points: np.ndarray, graph: np.ndarray, entries: list[np.ndarray], beam: int, radius: float
+    points: np.ndarray,
+    graph: np.ndarray,
+    entries: list[np.ndarray],
+    beam: int,
+    radius: float,
+    visitors: np.ndarray | None = None,
 ) -> np.ndarray:
-    """A symmetric matrix of the pairs found with a cosine of at least ``radius``.
+    """For each query, a row that marks the points found with a cosine of at least ``radius``.
 
-    Every point searches greedily from each set of ``entries``. Its beam then grows by every
-    point in range, itself included, and follows their edges until no new point is in range.
+    Every query searches greedily from each set of ``entries``. Its beam then grows by every
+    point in range, and follows their edges until no new point is in range. The queries are the
+    ``visitors`` or else the points, which also start from themselves and give a symmetric matrix.
     """
     count, adjacent = len(points), _adjacency(graph)
-    found = np.zeros((count, count), bool)
-    for at in range(0, count, _QUERIES_AT_ONCE):
-        queries = np.arange(at, min(at + _QUERIES_AT_ONCE, count))
-        trails = [greedy_search(points, graph, points[queries], start, beam) for start in entries]
+    asking = points if visitors is None else visitors
+    found = np.zeros((len(asking), count), bool)
+    for at in range(0, len(asking), _QUERIES_AT_ONCE):
+        queries = np.arange(at, min(at + _QUERIES_AT_ONCE, len(asking)))
+        trails = [greedy_search(points, graph, asking[queries], start, beam) for start in entries]
+        if visitors is None:
+            trails.append(queries[:, None])
         reached = np.zeros((len(queries), count + 1), bool)
-        np.put_along_axis(reached, np.hstack([queries[:, None], *trails]), True, axis=1)
+        np.put_along_axis(reached, np.hstack(trails), True, axis=1)
         seen = reached = reached[:, :count]
         while reached.any():
             row, point = np.nonzero(reached)
             inside = np.zeros_like(reached)
-            inside[row, point] = pair_cosines(points, queries[row], points, point) >= radius
+            inside[row, point] = pair_cosines(asking, queries[row], points, point) >= radius
             found[queries] |= inside
             rows, through = np.flatnonzero(inside.any(axis=1)), np.flatnonzero(inside.any(axis=0))
             steps = inside[np.ix_(rows, through)].astype(np.float32) @ adjacent[through]
             reached = np.zeros_like(reached)
             reached[rows] = (steps > 0) & ~seen[rows]
             seen = seen | reached
-    return found | found.T
+    return found | found.T if visitors is None else found
 
 
 def pair_cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from pathcredit.llm.batches import sliced_udf, text_of
 from pathcredit.llm.components import component_roots
-from pathcredit.llm.order_minhash import ROUNDING, OrderMinHash
+from pathcredit.llm.order_minhash import OrderMinHash
 from pathcredit.llm.spread import in_blocks, lookup, sieve, tiles, with_totals
-from pathcredit.llm.storage import workspace
+from pathcredit.llm.storage import Store, workspace
 from pathcredit.sources.scratch import materialize
 
 BLOCK_KMERS = 1 << 16
@@ -35,7 +35,8 @@ def near_duplicate_classes(
     Long texts are compared whole. A text of fewer words than a k-mer is a single k-mer. Texts
     without words are copies only if they are equal, null being empty. Rows that repeat an id are
     one document, with the text of smallest hash, and ``n_rows`` counts them. Rows with a null id
-    cannot be named in a class and are left out.
+    cannot be named in a class and are left out. Other columns are not read, and an empty table
+    gives no rows.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("id"),
@@ -46,7 +47,7 @@ def near_duplicate_classes(
     with workspace(docs.sparkSession, "near-dedup") as store:
         sketched = store(texts.select("id", "version", sketch("text").alias("sketch")))
         copies = store(_collapse_equal_words(sketched))
-        members = store(_shared_buckets(sketched, copies))
+        members = store(_shared_buckets(sketched, copies, store))
         encoded = store(_encode(texts, members, method))
 
         first = component_roots(_links_to_pivots(members, encoded, method), store)
@@ -90,13 +91,15 @@ def _collapse_equal_words(sketched: DataFrame) -> DataFrame:
     return with_totals(named, "digest", "id", F.min("id").alias("first")).drop("digest")
 
 
-def _shared_buckets(sketched: DataFrame, copies: DataFrame) -> DataFrame:
+def _shared_buckets(sketched: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
     """The members of all buckets with several different texts; ``pivot`` is the first of them."""
     key = ["id", "version"]
-    distinct = sketched.dropDuplicates(key).join(copies.where("id = first").select(*key), key)
-    members = distinct.select("id", F.explode("sketch.buckets").alias("bucket"))
+    distinct = sketched.join(copies.where("id = first").select(*key), key).dropDuplicates(key)
+    members = store(distinct.select("id", "sketch.buckets"))
+    members = members.select("id", F.explode("buckets").alias("bucket"))
     totals = F.min("id").alias("pivot"), F.count("*").alias("bucket_size")
-    return with_totals(members, "bucket", "id", *totals, having="bucket_size > 1")
+    shared = store(members.groupBy("bucket").agg(*totals).where("bucket_size > 1"))
+    return lookup(sieve(members, shared, "bucket")[0], shared, "bucket", "id")
 
 
 def _encode(texts: DataFrame, members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -150,8 +153,7 @@ def _may_link_further(
         .groupBy("id")
         .agg(F.sum("count").alias("private"))
     )
-    shareable = F.col("length") - F.coalesce("private", F.lit(0))
-    enough = shareable >= F.col("length") * (method.similarity - ROUNDING)
+    enough = F.zeroifnull("private") <= (F.col("length") + method.kmer_words - 1) * method.breakable
     return texts.drop("words").join(private, "id", "left").where(enough).drop("private")
 
 

@@ -1,8 +1,10 @@
 """Order MinHash sketches (Marçais et al., 2019), and the comparison that they stand in for.
 
-A text is the sequence of its k-mers: all runs of k words. The similarity of two texts is the
-share of matches among the columns of their best alignment. For copies that keep their order it
-equals the Jaccard similarity of their k-mers, repeats counted; moving passages lowers it.
+Sketches are drawn from a text's k-mers: all runs of k words. The similarity of two texts is that
+of their words under editing: the share of matches among the columns of their best alignment, where
+a replaced word takes two columns. So 0.8 allows one word in nine to be replaced, or a fifth to be
+cut. Moving passages lowers it. Near copies also have k-mers in common: their edits may break no
+more of them than replaced words alone could.
 """
 
 import hashlib
@@ -25,14 +27,14 @@ _CELLS_AT_ONCE = 1 << 22
 class OrderMinHash:
     """``sketches`` hashes per text, each of its ``picks`` smallest k-mers in text order.
 
-    With the defaults, two long texts right at the threshold share a sketch with a probability
-    of 0.99999, and texts with the same k-mers in another order far less often.
+    With the defaults, a long text shares a sketch with a copy that has 5% of its words replaced
+    all but always, and at 10% with a probability of 0.97. Reordered texts do so far less often.
     """
 
     kmer_words: int = 5
     similarity: float = 0.8
     picks: int = 3
-    sketches: int = 16
+    sketches: int = 48
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or min(self.kmer_words, self.picks, self.sketches) < 1:
@@ -60,25 +62,28 @@ class OrderMinHash:
 
     def labelled_kmers(self, encoded: pa.Array) -> pa.ListArray:
         """The occurrence-labelled k-mers of encoded texts."""
-        return _as_lists([_labelled(kmers) for kmers in self._decode(encoded)])
+        return _as_lists([_labelled(self._kmers(words)) for words in _decode(encoded)])
+
+    @property
+    def breakable(self) -> float:
+        """How many of a text's k-mers, per word of it, a near copy may lack."""
+        replaced = (1 - self.similarity) / (1 + self.similarity)
+        return max(self.kmer_words * replaced, 1 - self.similarity) + ROUNDING
 
     def verify(self, left: pa.Array, right: pa.Array) -> pa.BooleanArray:
         """Which pairs of encoded texts are near copies."""
-        verdicts = []
-        for a, b in zip(self._decode(left), self._decode(right)):
-            shared = len(np.intersect1d(_labelled(a), _labelled(b), assume_unique=True))
-            verdicts.append(self._align(a, b, shared))
-        return pa.array(verdicts, pa.bool_())
+        pairs = zip(_decode(left), _decode(right))
+        return pa.array([self._align(a, b, _shared(a, b)) for a, b in pairs], pa.bool_())
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links (``a``, ``b``) that join all classes with near copies across a tile's two blocks.
 
         Classes that are joined already are not compared, so there are fewer links than classes.
         """
-        sequences = self._decode(tile["words"])
-        lengths = np.array([len(kmers) for kmers in sequences])
+        sequences = _decode(tile["words"])
+        lengths = np.array([len(words) for words in sequences])
         bounds = offsets_of(lengths)
-        labelled = np.concatenate([_labelled(kmers) for kmers in sequences])
+        labelled = np.concatenate([_labelled(words) for words in sequences])
         distinct, numbers = np.unique(labelled, return_inverse=True)
         classes = tile["class_id"].to_numpy().copy()
         block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
@@ -110,9 +115,6 @@ class OrderMinHash:
     def _kmers(self, words: np.ndarray) -> np.ndarray:
         return window_hashes(words, min(self.kmer_words, max(len(words), 1)))
 
-    def _decode(self, encoded: pa.Array) -> list[np.ndarray]:
-        return [self._kmers(np.frombuffer(words, "<u4")) for words in encoded.to_pylist()]
-
     def _buckets(self, labelled: np.ndarray) -> np.ndarray:
         if not len(labelled):
             return labelled
@@ -130,19 +132,34 @@ class OrderMinHash:
         return buckets
 
     def _edits(self, both: np.ndarray | int) -> np.ndarray:
-        """How many k-mers of two near copies, with ``both`` k-mers in all, may stay unmatched."""
+        """How many words of two near copies, with ``both`` words in all, may stay unmatched."""
         return np.floor((1 - self.similarity) / (1 + self.similarity) * both + ROUNDING)
 
     def _align(self, a: np.ndarray, b: np.ndarray, shared: int) -> bool:
-        """Every k-mer that is not shared costs an edit, so a band near that many is tried first."""
+        """Every word that is not shared costs an edit, so a band near that many is tried first."""
         both = len(a) + len(b)
         fewest, allowed = both - 2 * shared, int(self._edits(both))
-        limits = sorted({min(2 * fewest + 16, allowed), allowed}) if fewest <= allowed else []
+        if fewest > allowed:
+            return False
+        kmers = self._kmers(a), self._kmers(b)
+        kept = _shared(*kmers)
+        if any(len(own) - kept > self.breakable * len(words) for own, words in zip(kmers, (a, b))):
+            return False
+        limits = sorted({min(2 * fewest + 16, allowed), allowed})
         return any(banded_distance(a, b, limit) <= limit for limit in limits)
 
 
+def _decode(encoded: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(words, "<u4").astype(np.uint64) for words in encoded.to_pylist()]
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words or k-mers two texts have in common, repeats counted."""
+    return len(np.intersect1d(_labelled(a), _labelled(b), assume_unique=True))
+
+
 def _labelled(kmers: np.ndarray) -> np.ndarray:
-    """Hash each k-mer with the number of its earlier occurrences, which makes them distinct."""
+    """Hash each k-mer or word with the number of its earlier occurrences, making them distinct."""
     ordered = np.sort(kmers)
     if not (ordered[1:] == ordered[:-1]).any():
         return mix(kmers)

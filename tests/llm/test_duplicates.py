@@ -1,6 +1,7 @@
 """Near-duplicate texts and vectors, against comparing all pairs."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pathcredit.llm import spread
+from pathcredit.llm import embedding_dedup, spread
 from pathcredit.llm.components import component_roots
 from pathcredit.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from pathcredit.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -29,14 +30,14 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 
 def near_copies(a, b):
-    a, b = ([hash(tuple(w[at : at + 5])) for at in range(len(w) - 4)] for w in (a, b))
-    matches = 0 if set(a).isdisjoint(b) else common_length(a, b)
+    a, b = list(map(hash, a)), list(map(hash, b))
+    matches = common_length(a, b) if 2 * len(set(a) & set(b)) > len(set(a)) else 0
     return 5 * matches >= 4 * (len(a) + len(b) - matches)
 
 
 def test_classes_are_those_of_aligning_all_pairs(spark):
     base, passage = prose("base", 120), prose("passage", 80)
-    texts = [edited(base, seed, 1 + seed % 4) for seed in range(60)]
+    texts = [edited(base, seed, 1 + seed % 8) for seed in range(60)]
     texts += [f"{passage} {prose(seed, 25 + seed)}" for seed in range(25)]
     texts += [edited(text, 1, 1) for text in texts[-5:]] + [prose("alone", 90)]
     drifting = prose("drift", 600).split()
@@ -53,6 +54,22 @@ def test_classes_are_those_of_aligning_all_pairs(spark):
     assert_same_rows(classes, [(node, root, node == root, 1) for node, root in roots.items()])
 
 
+def test_copies_with_replaced_words_are_found_as_plain_edit_distance_finds_them(spark):
+    draw, common, docs = random.Random(1), prose("common", 300).split(), []
+    for percent in (1, 3, 5, 10, 15):
+        for number in range(60):
+            words = draw.choices(common, [1 / rank for rank in range(1, 301)], k=300)
+            copy = list(words)
+            for at in draw.sample(range(300), 3 * percent):
+                copy[at] = f"other{at}"
+            assert near_copies(words, copy) == (percent <= 10)
+            docs += enumerate(map(" ".join, (words, copy)), 1000 * percent + 2 * number)
+    gone = tuples(near_duplicate_classes(frame(spark, docs, DOCS)).where("NOT kept"))
+    assert all(class_id == doc_id - 1 and doc_id % 2 for doc_id, class_id, *_ in gone)
+    found = Counter(doc_id // 1000 for doc_id, *_ in gone)
+    assert [found[percent] for percent in (1, 3, 5, 15)] == [60, 60, 60, 0] and found[10] >= 54
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark, monkeypatch):
     monkeypatch.setattr(spread, "BITMAP_ROWS", 1)
     long, opening = prose("long", 60_000), prose("opening", 3000)
@@ -102,7 +119,7 @@ def planted_vectors(singles, twins, group):
 def test_vector_links_against_all_pairs(spark, search):
     rows, linked = planted_vectors(700, 150, 400)
     result = embedding_duplicates(frame(spark, rows, VECTORS), search)
-    ids, links, components, kept, audited = map(np.array, zip(*sorted(tuples(result))))
+    ids, links, components, kept, audited, _ = map(np.array, zip(*sorted(tuples(result))))
     true_links = linked.sum(axis=1)
     recall = np.mean(links[true_links > 0] / true_links[true_links > 0])
     assert (links <= true_links).all() and recall >= 0.97
@@ -189,6 +206,35 @@ def test_the_audit_notices_a_single_missed_pair(spark, crowd, audit_rows):
     assert embedding_duplicates(frame(spark, rows, VECTORS), blind).first().audited_recall == 0
 
 
+def test_the_audit_of_nearly_unlinked_vectors_is_one_scan(spark, monkeypatch):
+    points, probes = np.random.default_rng(8).normal(size=(50_000, 64)).astype(np.float32), []
+    points[:20] = points[20:40] + 0.25 * points[40:60]
+    vectors = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
+    recalls = embedding_dedup._recalls
+
+    def counted(distinct, sample, threshold):
+        probes.append(len(sample))
+        return recalls(distinct, sample, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_recalls", counted)
+    linked = embedding_duplicates(spark.createDataFrame(vectors)).where("n_links > 0").collect()
+    assert len(probes) == 1 and probes[0] <= GraphSearch().audit_rows
+    assert sorted(row.vec_id for row in linked) == list(range(40))
+    assert linked[0].audited_recall == 1 and linked[0].audited_vectors >= 10
+
+
+def test_two_blocks_of_a_crowded_cell_meet_through_their_graphs(monkeypatch):
+    same = {"weight": 1, "cell": 0, "cells": [0], "low": 0, "high": 1}
+    rows = [
+        {"id": n, "vector": [1.0, n / 100], "block": n % 2, "neighbours": [n + 2], **same}
+        for n in range(8)
+    ]
+    tile = pa.Table.from_pylist(rows).append_column("ball", pa.nulls(8, pa.int64()))
+    assert GraphSearch().search(tile)["links"].to_pylist() == [4] * 8
+    monkeypatch.setattr(embedding_dedup, "range_search", lambda *arguments: False)
+    assert not len(GraphSearch().search(tile))
+
+
 def test_recall_is_unknown_without_any_link(spark):
     vectors = frame(spark, list(enumerate(np.eye(8).tolist())), VECTORS)
     result = embedding_duplicates(vectors).select("n_links", "audited_recall")
@@ -202,7 +248,7 @@ def test_odd_vectors(spark):
     rows += [(13, [1.0, 0.0, 0.0]), *[(14, [0.0, 1.0])] * 2, (None, [1.0, 0.0]), (15, [-1.0, 0.0])]
     result = embedding_duplicates(with_clashing_columns(frame(spark, rows, VECTORS)))
     assert_same_rows(
-        result.drop("audited_recall"),
+        result.drop("audited_recall", "audited_vectors"),
         [
             *((number, 0, number, True) for number in [*range(len(unusable)), 13, 15, None]),
             *[(10, 2, 10, True), (11, 2, 10, False), (12, 2, 10, False)],
