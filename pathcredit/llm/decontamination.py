@@ -2,20 +2,25 @@
 
 A window is ``n`` consecutive words of a benchmark item, or the whole of a shorter item. Every
 window of a text is hashed and looked up, and a hit counts only if the words themselves agree.
-Texts are never shuffled. A benchmark too large for one broadcast is split by hash into parts,
-and the texts pass each part in turn.
+
+The broadcast holds each item's words once, and eight bytes per window: a hash and an offset into
+those words. So one scan, without a shuffle, serves about a hundred megabytes of benchmark. A larger
+one is split into parts by item; each costs a further scan that stores only its thin rows of hits.
 """
 
 import math
-from functools import cached_property
+from collections import defaultdict
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.llm.batches import (
+    byte_strings,
+    flat_bytes,
     lists,
     offsets_of,
     owners,
@@ -25,77 +30,93 @@ from pathcredit.llm.batches import (
     struct_of,
     text_of,
 )
-from pathcredit.llm.storage import workspace
+from pathcredit.llm.spread import lookup, sieve
 from pathcredit.llm.words import Words, runs, window_hashes, words_of
 from pathcredit.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 256 << 20
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
-_FILTER_BITS = 22
+_OFFSET = np.uint64(2**32 - 1)
+_FILTER_BITS = range(16, 28)
 
 
 class WindowSet:
-    """Distinct windows with their items, sorted by hash, behind a small filter on hash prefixes."""
-
-    def __init__(self, windows: pa.Table):
-        hashes, widths = np.zeros((2, len(windows)), np.uint64)
-        texts = windows["window"].combine_chunks()
-        for part in slices(texts):
-            words = Words(texts[part])
-            widths[part] = np.diff(words.bounds)
-            for width in np.unique(widths[part]).tolist():
-                chosen = np.flatnonzero(widths[part] == width)
-                hashes[part][chosen] = window_hashes(words.hashes, width)[words.bounds[chosen]]
-        order = np.argsort(hashes)
-        self.widths = np.unique(widths).tolist()
-        self.hashes = hashes[order]
-        self.windows = texts.take(order).cast(pa.large_binary())
-        self.items = windows["items"].combine_chunks().take(order)
+    """The windows of some items (``item_id``, ``text``), sorted by hash, behind a small filter."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        texts, entries = items["text"].combine_chunks(), defaultdict(list)
+        spelled, starts, size = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], 0
+        for words in (Words(texts[part]) for part in slices(texts)):
+            places, counts = size + offsets_of(words.ends - words.starts + 1), np.diff(words.bounds)
+            widths = np.minimum(counts, window_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                own = widths == width
+                first = ranges(words.bounds[:-1][own], counts[own] - width + 1)
+                hashes = window_hashes(words.hashes, width)[first] & ~_OFFSET
+                kept = _first_in_their_item(words, first, width)
+                entries[width].append((hashes | places[first].view(np.uint64))[kept])
+            every = np.arange(len(words.starts))
+            spelled.append(flat_bytes(_spaced(words, every, 1))[0])
+            starts.append(places[words.bounds[:-1]])
+            size = places[-1]
+        self.entries = {width: np.sort(np.concatenate(parts)) for width, parts in entries.items()}
+        self.spelled, self.item_starts = np.concatenate(spelled), np.concatenate(starts)
+        self.item_ids = items["item_id"].combine_chunks()
 
     @cached_property
     def _filter(self) -> np.ndarray:
-        prefixes = np.zeros(1 << _FILTER_BITS, bool)
-        prefixes[_prefixes(self.hashes)] = True
+        wanted = (8 * sum(map(len, self.entries.values()))).bit_length()
+        prefixes = np.zeros(1 << min(max(wanted, _FILTER_BITS[0]), _FILTER_BITS[-1]), bool)
+        for entries in self.entries.values():
+            prefixes[_prefixes(entries, len(prefixes))] = True
         return prefixes
 
     def scan(self, texts: pa.Array, known: pa.Array) -> pa.StructArray:
         """Each text's word count, its hit spans united with the ``known`` ones, and the items."""
-        words = Words(texts)
-        first, widths, text, window = self._hits(words)
-        text_of_pair, window = np.divmod(np.unique(text << 32 | window), 1 << 32)
-        items = self.items.take(window)
-        item_bounds = offsets_of(items.value_lengths().to_numpy())
-        item_bounds = item_bounds[np.searchsorted(text_of_pair, np.arange(len(texts) + 1))]
-
-        earlier = known.flatten()
+        words, earlier = Words(texts), known.flatten()
         base = words.bounds[owners(offsets_of(known.value_lengths().to_numpy()))]
-        first = np.concatenate([first, base + earlier.field("first_word").to_numpy()])
-        widths = np.concatenate([widths, earlier.field("n_words").to_numpy()])
+        firsts = [base + earlier.field("first_word").to_numpy()]
+        widths, quoted = [earlier.field("n_words").to_numpy()], [np.zeros(0, np.int64)]
+        for width in self.entries:
+            first, pairs = self._hits(words, width)
+            firsts.append(first)
+            widths.append(np.full(len(first), width))
+            quoted.append(pairs)
+        text, item = np.divmod(np.unique(np.concatenate(quoted)), 1 << 32)
         return struct_of(
             n_words=np.diff(words.bounds),
-            spans=_covered_spans(words, first, widths),
-            items=lists(item_bounds, items.flatten()),
+            spans=_covered_spans(words, np.concatenate(firsts), np.concatenate(widths)),
+            items=lists(np.searchsorted(text, np.arange(len(texts) + 1)), self.item_ids.take(item)),
         )
 
-    def _hits(self, words: Words) -> np.ndarray:
-        """The first word, width, text and window number of every verified occurrence."""
-        hits = [np.zeros((4, 0), np.int64)]
-        for width in self.widths:
-            hashes = window_hashes(words.hashes, width)
-            first = np.flatnonzero(self._filter[_prefixes(hashes)])
-            low = self.hashes.searchsorted(hashes[first])
-            high = self.hashes.searchsorted(hashes[first], "right")
-            text = np.searchsorted(words.bounds, first, "right") - 1
-            possible = (low < high) & (first + width <= words.bounds[text + 1])
-            first, text, widths = first[possible], text[possible], np.full(possible.sum(), width)
-
-            suspects = np.unique(ranges(low[possible], (high - low)[possible]))
-            match = pc.index_in(words.phrases(first, widths), self.windows.take(suspects))
-            match = match.fill_null(-1).to_numpy()
-            hits.append(np.array([first, widths, text, suspects[match]])[:, match >= 0])
-        return np.hstack(hits)
+    def _hits(self, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every verified occurrence, and each hit text above each item in it."""
+        entries, hashes = self.entries[width], window_hashes(words.hashes, width)
+        first = np.flatnonzero(self._filter[_prefixes(hashes, len(self._filter))])
+        low = entries.searchsorted(hashes[first] & ~_OFFSET)
+        counts = entries.searchsorted(hashes[first] | _OFFSET, "right") - low
+        text = np.searchsorted(words.bounds, first, "right") - 1
+        possible = (counts > 0) & (first + width <= words.bounds[text + 1])
+        first, text, low, counts = (values[possible] for values in (first, text, low, counts))
+
+        # Each different phrase is compared once with every window that has its hash.
+        phrases = _spaced(words, first, width).dictionary_encode()
+        phrase = phrases.indices.to_numpy()
+        example = np.unique(phrase, return_index=True)[1]
+        asked = np.repeat(phrase[example], counts[example])
+        places = (entries[ranges(low[example], counts[example])] & _OFFSET).view(np.int64)
+        sizes = pc.binary_length(phrases.dictionary).to_numpy()[asked]
+        there = self.spelled.take(ranges(places, sizes), mode="clip")
+        agrees = pc.equal(byte_strings(there, offsets_of(sizes)), phrases.dictionary.take(asked))
+        agrees = agrees.to_numpy(zero_copy_only=False)
+
+        items = np.searchsorted(self.item_starts, places[agrees], "right") - 1
+        matches = np.bincount(asked[agrees], minlength=len(example))
+        text, quote = np.divmod(np.unique(text << 32 | phrase), 1 << 32)
+        items = items[ranges(offsets_of(matches)[quote], matches[quote])]
+        return first[matches[phrase] > 0], np.repeat(text, matches[quote]) << 32 | items
 
 
 def find_contamination(
@@ -112,7 +133,8 @@ def find_contamination(
 
     Texts are scanned whole. Null and empty texts and items have no words. Repeated items count
     once, a window of several items names them all, and an item with a null id hits but is not
-    named. Null document ids and repeated rows pass through.
+    named. Null document ids and repeated rows pass through. Other columns are not read, an empty
+    benchmark hits nothing, and an empty table of documents gives no rows.
     """
     scanned = _scan(docs.select("doc_id", "text"), benchmark, window_words, broadcast_bytes)
     n_hit = "aggregate(spans, 0L, (total, span) -> total + span.n_words) AS n_hit"
@@ -144,53 +166,58 @@ def remove_contaminated_spans(
 
 def _scan(docs: DataFrame, benchmark: DataFrame, width: int, limit: int) -> DataFrame:
     """Each ``row`` as a struct, with its ``n_words``, ``spans`` and ``items``."""
-    scanned = docs.select(
-        F.struct("*").alias("row"),
-        F.array().cast(_SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    with workspace(docs.sparkSession, "benchmark") as store:
-        windows = store(_windows(benchmark, width))
-        size = "octet_length(window) + octet_length(array_join(items, '')) + 4 * size(items) + 24"
-        parts = max(math.ceil((windows.agg(F.expr(f"sum({size})")).first()[0] or 0) / limit), 1)
-        for part in range(parts):
-            fetched = windows.where(F.pmod(F.xxhash64("window"), parts) == part).toArrow()
-            scanned = _scan_part(materialize(scanned) if part else scanned, WindowSet(fetched))
-    return scanned
-
-
-def _scan_part(scanned: DataFrame, windows: WindowSet) -> DataFrame:
+    if width < 1:
+        raise ValueError("a window needs at least one word")
+    items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
+    ids = F.zeroifnull(F.octet_length("item_id"))
+    size = F.octet_length("text") + 8 * F.size(words_of(F.col("text"))).cast("bigint") + ids + 12
+    count = max(math.ceil((items.agg(F.sum(size)).first()[0] or 0) / limit), 1)
+    parts = [items.where(F.pmod(F.xxhash64(*items.columns), count) == n) for n in range(count)]
+
+    rows = docs.select(F.struct("*").alias("row"))
+    nothing = {"spans": F.array().cast(_SPANS), "items": F.array().cast("array<string>")}
+    unscanned = rows.withColumns(nothing)
+    if count == 1:
+        return _scan_part(unscanned, parts[0], width)
+
+    names = {"key": F.xxhash64("row.text"), "digest": F.sha2(text_of("row.text"), 256)}
+    scans = (_scan_part(unscanned, part, width).where("size(spans) > 0") for part in parts[1:])
+    thin = (scan.withColumns(names).select(*names, *nothing).distinct() for scan in scans)
+    hits = reduce(DataFrame.union, map(materialize, thin))
+    joined = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    doubtful, clean = sieve(rows.withColumn("key", names["key"]), hits, "key")
+    doubtful = doubtful.withColumns({**names, "spread": F.hash(F.to_json("row"))})
+    known = lookup(doubtful, hits.groupBy("digest").agg(*joined), "digest", "spread", "left")
+    known = known.select("row", *(F.coalesce(name, nothing[name]).alias(name) for name in nothing))
+    return _scan_part(known.union(clean.select("row").withColumns(nothing)), parts[0], width)
+
+
+def _scan_part(scanned: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Spark broadcasts the set with the function that holds it."""
+    windows = WindowSet(items.toArrow(), width)
     returns = f"n_words bigint, spans {_SPANS}, items array<string>"
     # Marked so that the optimizer does not copy the scan into a later filter.
     scan = sliced_udf(windows.scan, returns).asNondeterministic()
-    return scanned.withColumn("found", scan(text_of("row.text"), "spans")).selectExpr(
-        "row", "found.n_words", "found.spans", "array_union(items, found.items) AS items"
-    )
+    united = "array_compact(array_union(items, found.items)) AS items"
+    found = scanned.withColumn("found", scan(text_of("row.text"), "spans"))
+    return found.selectExpr("row", "found.n_words", "found.spans", united)
 
 
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Every distinct ``window``, spelled with single spaces, and its ``items``."""
-    if width < 1:
-        raise ValueError("a window needs at least one word")
-    items = benchmark.select(
-        F.col("item_id").cast("string"), words_of(text_of("text")).alias("words")
-    )
+def _spaced(words: Words, first: np.ndarray, width: int) -> pa.Array:
+    """Phrases with a space after every word, so that none is the start of a different one."""
+    space, nothing = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
+    phrases = words.phrases(first, np.full(len(first), width))
+    return pc.binary_join_element_wise(phrases, nothing, space)
 
-    def window_at(start: Column) -> Column:
-        return F.array_join(F.slice("words", start, width), " ")
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    return (
-        items.select("item_id", F.explode(F.transform(starts, window_at)).alias("window"))
-        .where("window != ''")
-        .groupBy("window")
-        .agg(F.collect_set("item_id").alias("items"))
-    )
+def _first_in_their_item(words: Words, first: np.ndarray, width: int) -> np.ndarray:
+    phrase = _spaced(words, first, width).dictionary_encode().indices.to_numpy()
+    item = np.searchsorted(words.bounds, first, "right")
+    return np.unique(item << 32 | phrase, return_index=True)[1]
 
 
-def _prefixes(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - _FILTER_BITS).view(np.int64)
+def _prefixes(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return (hashes >> 65 - slots.bit_length()).view(np.int64)
 
 
 def _covered_spans(words: Words, first: np.ndarray, widths: np.ndarray) -> pa.ListArray:

@@ -30,7 +30,7 @@ def overlaps(docs, items, width):
         yield doc_id, len(words), len(hit), sorted(map(str, named - {None}))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1500], ids=["one part", "several parts"])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 800], ids=["one part", "several parts"])
 def test_hits_on_odd_rows(spark, broadcast_bytes):
     draw = random.Random(1)
 
@@ -52,12 +52,27 @@ def test_a_colliding_hash_is_no_hit(monkeypatch):
         return np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
 
     monkeypatch.setattr(decontamination, "window_hashes", constant)
-    table = pa.table({"window": ["a b", "c d"], "items": [["1"], ["2"]]})
+    table = pa.table({"item_id": ["1", "2", "3"], "text": ["a b", "c d", "a dx"]})
     nothing = pa.array([[], []], pa.list_(pa.struct({"first_word": "int64", "n_words": "int64"})))
-    found = decontamination.WindowSet(table).scan(pa.array(["a d c b", "x C d"]), nothing)
+    found = decontamination.WindowSet(table, 2).scan(pa.array(["a d c b", "x C d"]), nothing)
     assert found.field("items").to_pylist() == [[], ["2"]]
 
 
+def test_a_benchmark_in_parts_stores_no_text(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(rows.columns)
+        return rows
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(number, prose(number, 20)) for number in range(6)]
+    docs = frame(spark, [(1, "clean"), (2, " ".join(text for _, text in items))], DOCS)
+    found = decontamination.find_contamination(docs, frame(spark, items, ITEMS), 10, 1000)
+    assert_same_rows(found.select("n_hit", "item_ids"), [(0, []), (120, list("012345"))])
+    assert stored == [["key", "digest", "spans", "items"]]
+
+
 def test_spans_or_documents_are_removed(spark):
     rows = [(1, "Déjà vu: TO BE, or not — to be"), (2, "To bee."), (3, None)]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
