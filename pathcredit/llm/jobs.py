@@ -52,7 +52,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document, and keep those that are more likely clean than not."""
     docs = read_table(spark, data_dir, "documents")
     model = train_quality(docs, read_ratings(spark, data_dir), len(GRADES))
-    return grade_documents(docs, model, CLEAN)
+    converged = F.lit(model.ordinal.converged)
+    return grade_documents(docs, model, CLEAN).withColumn("fit_converged", converged)
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

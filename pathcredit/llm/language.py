@@ -102,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the
     model knows no language. Ties go to the first language by name. Null and repeated ids pass
-    through.
+    through. Other columns are not read, and an empty table gives no rows.
     """
     return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 

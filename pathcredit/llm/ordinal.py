@@ -16,9 +16,9 @@ _THRESHOLD_RIDGE = 1e-3
 # A correlation counts only beyond this many standard errors, and half if this few rows show it.
 _CHANCE_ERRORS, _HALF_SUPPORT = 3, 5
 _ROWS_AT_ONCE = 1024
-_MAX_STEPS = 200
+_MAX_STEPS = 1000
 _TOLERANCE = 1e-5
-# The last steps of a fit mostly scale its weights up, which calibration does anyway.
+# Enough for the fits that only score a fold: their last steps mostly scale the weights up.
 _ROUGH_TOLERANCE = 1e-3
 
 
@@ -76,6 +76,7 @@ class OrdinalModel(NamedTuple):
     thresholds: np.ndarray
     origin: float = 0.0
     slope: float = 1.0
+    converged: bool = True
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """For each score, the probabilities of reaching grade 1, 2 and so on."""
@@ -94,8 +95,8 @@ def fit_ordinal(
     width: int,
     ridge: float,
     tolerance: float = _TOLERANCE,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and ascending thresholds of greatest penalised likelihood.
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The weights and ascending thresholds of greatest penalised likelihood, and if it was reached.
 
     A feature is penalised less the more it correlates with the grade, so that a few telling
     words outweigh thousands of chance ones even in a small sample.
@@ -103,8 +104,9 @@ def fit_ordinal(
     scales = _relevance(rows, grades, width)
     used = scales > 0
     weights = np.zeros(width)
-    weights[used], cuts = _fit(rows.only(used), grades, n_grades, scales[used], ridge, tolerance)
-    return weights, cuts
+    fitted = _fit(rows.only(used), grades, n_grades, scales[used], ridge, tolerance)
+    weights[used], cuts, converged = fitted
+    return weights, cuts, converged
 
 
 def fit_calibrated(
@@ -119,23 +121,23 @@ def fit_calibrated(
     if folds < 2:
         raise ValueError("calibration needs at least two folds")
 
-    def fit(seen: SparseRows, known: np.ndarray) -> tuple[np.ndarray, float]:
-        weights, cuts = fit_ordinal(seen, known, n_grades, width, ridge, _ROUGH_TOLERANCE)
-        return weights, cuts[-1]
-
     scores = np.zeros(len(grades))
     for fold in range(folds):
         unseen = np.arange(len(grades)) % folds == fold
         if not unseen.all():
-            weights, origin = fit(rows.where(~unseen), grades[~unseen])
-            scores[unseen] = rows.where(unseen).dot(weights) - origin
-    weights, origin = fit(rows, grades)
+            weights, cuts, _ = fit_ordinal(
+                rows.where(~unseen), grades[~unseen], n_grades, width, ridge, _ROUGH_TOLERANCE
+            )
+            scores[unseen] = rows.where(unseen).dot(weights) - cuts[-1]
+    weights, cuts, converged = fit_ordinal(rows, grades, n_grades, width, ridge)
     scored = SparseRows(np.arange(len(scores) + 1), np.zeros(len(scores), int), np.arcsinh(scores))
-    (slope,), thresholds = _fit(scored, grades, n_grades, np.ones(1), _THRESHOLD_RIDGE)
+    (slope,), thresholds, settled = _fit(scored, grades, n_grades, np.ones(1), _THRESHOLD_RIDGE)
     if slope < 0:
         # The scores tell nothing, so only the grades' shares are left to go by.
-        (slope,), thresholds = _fit(scored, grades, n_grades, np.zeros(1), _THRESHOLD_RIDGE)
-    return OrdinalModel(weights.astype(np.float32), thresholds, origin, slope)
+        flat = _fit(scored, grades, n_grades, np.zeros(1), _THRESHOLD_RIDGE)
+        (slope,), thresholds, settled = flat
+    weights = weights.astype(np.float32)
+    return OrdinalModel(weights, thresholds, cuts[-1], slope, converged and settled)
 
 
 def _fit(
@@ -145,7 +147,7 @@ def _fit(
     scales: np.ndarray,
     ridge: float,
     tolerance: float = _TOLERANCE,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """Thresholds are a start plus exponentiated gaps, which keeps them ordered."""
     width = len(scales)
 
@@ -169,8 +171,9 @@ def _fit(
         return loss + penalty @ point**2 / 2, slope + penalty * point
 
     penalty = np.append(np.full(width, ridge), np.full(n_grades - 1, _THRESHOLD_RIDGE))
-    weights, steps = unpack(_minimize(objective, np.zeros(len(penalty)), tolerance))
-    return weights, np.cumsum(steps)
+    point, converged = _minimize(objective, np.zeros(len(penalty)), tolerance)
+    weights, steps = unpack(point)
+    return weights, np.cumsum(steps), converged
 
 
 def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
@@ -191,8 +194,8 @@ def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
 
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+) -> tuple[np.ndarray, bool]:
+    """Limited-memory BFGS with a backtracking line search, and whether it met the tolerance."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
     loss, slope = objective(point)
     scale = 1 / max(np.linalg.norm(slope), 1)
@@ -216,5 +219,5 @@ def _minimize(
             scale = curvature / (turned @ turned)
         point, loss, slope = point + direction, next_loss, next_slope
         if gain <= tolerance * max(loss, 1):
-            break
-    return point
+            return point, True
+    return point, False

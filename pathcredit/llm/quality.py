@@ -4,6 +4,7 @@ One weight vector scores a text. Ordered thresholds turn the score into the prob
 reaching each grade, so any cut-off can be chosen after training.
 """
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +24,13 @@ STEM_BYTES = (4, 5, 6)
 SAMPLE_ROWS = 8000
 SAMPLE_ENTRIES = 6_000_000
 RIDGE = 0.3
-FOLDS = 3
+FOLDS = 5
 # A few words say little, so a text is scored as if it had this many typical words as well.
 PRIOR_WORDS = 16
 
 _FITTED = (
     "columns array<bigint>, weights array<double>, thresholds array<double>, "
-    "origin double, slope double, typical double"
+    "origin double, slope double, typical double, converged boolean"
 )
 # The kind of each byte: 1 for a capital, 2 for a digit, otherwise 0.
 _BYTE_KINDS = np.array([bytes([b]).isupper() + 2 * bytes([b]).isdigit() for b in range(256)])
@@ -94,7 +95,8 @@ def train_quality(
     """Learn from ``ratings`` (``doc_id``, ``grade`` from 0 to ``n_grades - 1``) of some ``docs``.
 
     The fit takes whole rated texts in the order of their hashed ids, up to ``sample_rows`` texts
-    and ``sample_entries`` non-zero features. Its thresholds are calibrated across ``folds``.
+    and ``sample_entries`` non-zero features. Its thresholds are calibrated across ``folds``. A
+    fit that runs out of steps gives a warning, and its model says that it has not ``converged``.
 
     A document rated twice has its lower grade. Null ids, grades that are null or out of range,
     and texts without words teach nothing. With nothing to learn from, the model gives every text
@@ -126,7 +128,9 @@ def train_quality(
         return QualityModel(OrdinalModel(weights, np.full(n_grades - 1, -np.inf)))
     (fit,) = fits
     weights[fit.columns] = fit.weights
-    ordinal = OrdinalModel(weights, np.array(fit.thresholds), fit.origin, fit.slope)
+    if not fit.converged:
+        warnings.warn("the quality model did not converge", RuntimeWarning, stacklevel=2)
+    ordinal = OrdinalModel(weights, np.array(fit.thresholds), fit.origin, fit.slope, fit.converged)
     return QualityModel(ordinal, fit.typical)
 
 
@@ -137,7 +141,8 @@ def grade_documents(
 
     The tail probability is that of reaching ``min_grade``; a row is kept if it is at least
     ``min_probability``, ties included. Texts are read whole. One that is null or has no words
-    gets grade 0 for certain. Null ids and repeated rows pass through.
+    gets grade 0 for certain. Null ids and repeated rows pass through. Other columns are not read,
+    and an empty table gives no rows.
     """
     tail = _tail(F.col("tails"), model, min_grade)
     return docs.select("doc_id", _tails(model).alias("tails")).select(
@@ -201,5 +206,6 @@ def _fit(sample: pa.Table, n_grades: int, ridge: float, folds: int) -> pa.Table:
         "origin": model.origin,
         "slope": model.slope,
         "typical": np.median(rows.dot(model.weights)),
+        "converged": model.converged,
     }
     return pa.table({name: [value] for name, value in fitted.items()})

@@ -1,15 +1,19 @@
 """Language identification and quality grades, by held-out accuracy and on odd rows."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pathcredit.llm import jobs, language, quality
+from pathcredit.llm import jobs, language, ordinal, quality
 from pathcredit.llm.ordinal import SparseRows, fit_calibrated, fit_ordinal
 from pathcredit.llm.tables import CLEAN, JUNK, read_ratings, read_table
+from pathcredit.llm.words import mix
 from tests.llm.support import DOCS, invented_words, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -57,12 +61,65 @@ def test_letter_order_matters_and_ties_go_to_the_first_name(spark):
         language.train_languages(training, max_languages=2)
 
 
+def test_scores_are_those_of_binding_and_bundling_plainly(spark):
+    def signs(letter, place):
+        octets = mix(ord(letter) << 32 | np.arange(4)).view(np.uint8)
+        return 1 - 2 * np.roll(np.unpackbits(octets), 8 * place).astype(int)
+
+    def profile(text, weigh):
+        spaced = f" {' '.join(re.findall('[a-zé]+', text.lower()))} "
+        counts = Counter(zip(spaced, spaced[1:], spaced[2:]))
+        return sum(
+            weigh(count, counts.total()) * signs(a, 2) * signs(b, 1) * signs(c, 0)
+            for (a, b, c), count in counts.items()
+        )
+
+    labelled = [(prose(n, 30, ALPHABETS[name]), name) for name in ("aa", "bb") for n in range(3)]
+    prototypes = dict.fromkeys(("aa", "bb"), 0)
+    for text, name in labelled:
+        prototypes[name] += profile(text, lambda count, total: round(4096 * (count / total) ** 0.5))
+    model = language.train_languages(frame(spark, labelled, "text string, lang string"), 256)
+    texts = [prose(9, 50, ALPHABETS["aa"]), f"É, 12 {prose(8, 20, ALPHABETS['bb']).title()}!"]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        own = profile(text, lambda count, _: round(4 * count**0.5))
+        score, name = max(
+            (own @ other / np.linalg.norm(own) / np.linalg.norm(other), name)
+            for name, other in prototypes.items()
+        )
+        assert found == {"lang_pred": name, "score": pytest.approx(score)}
+
+
+def test_the_fit_maximises_the_plain_likelihood_or_says_that_it_does_not(monkeypatch):
+    draw = np.random.default_rng(3)
+    values = draw.normal(size=400)
+    grades = np.searchsorted([-1, 1], 2 * values + draw.logistic(size=400))
+    rows = SparseRows(np.arange(401), np.zeros(400, int), values)
+
+    def tails(odds, cuts):
+        return [1 / (1 + math.exp(cut - odds)) for cut in cuts]
+
+    def likelihood(weight, *cuts):
+        chances = ([1, *tails(weight * value, cuts), 0] for value in values)
+        return sum(math.log(tail[grade] - tail[grade + 1]) for tail, grade in zip(chances, grades))
+
+    best = np.concatenate(fit_ordinal(rows, grades, 3, 1, ridge=1e-6)[:2])
+    nearby = best + 0.03 * np.vstack([np.eye(3), -np.eye(3)])
+    assert all(likelihood(*point) < likelihood(*best) for point in nearby)
+    model = fit_calibrated(rows, grades, 3, 1, 1e-6, 2)
+    expected = tails(model.slope * math.asinh(0.7 - model.origin), model.thresholds)
+    assert model.converged and model.tails(np.array([0.7]))[0] == pytest.approx(expected)
+    monkeypatch.setattr(ordinal, "_MAX_STEPS", 2)
+    assert not fit_calibrated(rows, grades, 3, 1, 1e-6, 2).converged
+
+
 def test_the_ordinal_fit_recovers_a_known_model():
     draw = np.random.default_rng(1)
     features = draw.normal(size=(20_000, 2))
     grades = np.searchsorted([-1, 0.5, 2], features @ [2, -1] + draw.logistic(size=20_000))
     rows = SparseRows(2 * np.arange(20_001), np.tile([0, 1], 20_000), features.ravel())
-    weights, thresholds = fit_ordinal(rows, grades, 4, 3, ridge=0.01)
+    weights, thresholds, converged = fit_ordinal(rows, grades, 4, 3, ridge=0.01)
+    assert converged
+    assert fit_calibrated(rows, grades, 4, 3, 0.01, 2).weights == pytest.approx(weights)
     assert weights == pytest.approx([2, -1, 0], abs=0.1)
     assert thresholds == pytest.approx([-1, 0.5, 2], abs=0.1)
 
