@@ -3,8 +3,12 @@
 A block of text matches a template if it holds a given share of the template's distinct words.
 Words are ordered by how many blocks of the corpus hold them, rarest first. Prefix, length and
 positional filters (Xiao et al., 2008) then discard nearly all pairs and never a match.
+
+A block may hold a template's words by chance, scattered over other sentences. So a match gives its
+label only if the words also stand together.
 """
 
+import json
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -13,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pathcredit.llm.batches import text_of
 from pathcredit.llm.storage import workspace
@@ -21,11 +26,15 @@ from pathcredit.sources.scratch import materialize
 
 
 class Template(NamedTuple):
-    """A notice. Those of one ``family`` are worded alike, so one may be part of another."""
+    """A notice. Those of one ``family`` are worded alike, so one may be part of another.
+
+    A long notice may lack some of its words, but none of those ``naming`` its licence or version.
+    """
 
     label: str
     family: str
     text: str
+    naming: str = ""
 
 
 # Phrases that name a licence wherever their words stand together.
@@ -35,9 +44,27 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# The names of the GNU licences, and of the conditions of the Creative Commons licences.
+_GNU = {
+    "gpl-2": ("", "2"),
+    "gpl-3": ("", "3"),
+    "lgpl-2.1": ("Lesser", "2.1"),
+    "lgpl-3": ("Lesser", "3"),
+    "agpl-3": ("Affero", "3"),
+}
+_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # The customary notices and opening clauses of common licences.
 TEMPLATES = (
     Template("mit", "mit", "Released under the MIT License"),
+    Template("mit", "mit", "under the terms of the MIT License"),
     Template("mit", "mit", "SPDX-License-Identifier: MIT"),
     Template(
         "mit",
@@ -47,26 +74,39 @@ TEMPLATES = (
     ),
     Template("apache-2", "apache", "Licensed under the Apache License, Version 2.0"),
     Template("apache-2", "apache", "SPDX-License-Identifier: Apache-2.0"),
+    Template(
+        "apache-2",
+        "apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License",
+        "Apache 2",
+    ),
     Template(
         "bsd",
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    Template("gpl-2", "gnu", "under the GNU General Public License, version 2"),
-    Template("gpl-3", "gnu", "under the GNU General Public License, version 3"),
-    Template("lgpl-2.1", "gnu", "under the GNU Lesser General Public License, version 2.1"),
-    Template("lgpl-3", "gnu", "under the GNU Lesser General Public License, version 3"),
-    Template("agpl-3", "gnu", "under the GNU Affero General Public License, version 3"),
-    Template("mpl-2", "mozilla", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by", "cc", "Licensed under CC BY 4.0"),
-    Template("cc-by-sa", "cc", "Licensed under CC BY-SA 4.0"),
-    Template("cc-by-nd", "cc", "Licensed under CC BY-ND 4.0"),
-    Template("cc-by-nc", "cc", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by", "cc", "Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-sa", "cc", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    *(
+        Template(label, "gnu", text, f"{kind} {version}")
+        for label, (kind, version) in _GNU.items()
+        for text in (
+            f"GNU {kind} General Public License, version {version}",
+            f"you can redistribute it and/or modify it under the terms of the GNU {kind} General "
+            "Public License as published by the Free Software Foundation, either version "
+            f"{version} of the License",
+        )
+    ),
     Template(
-        "cc-by-nc", "cc", "Creative Commons Attribution-NonCommercial 4.0 International License"
+        "mpl-2",
+        "mozilla",
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla 2",
+    ),
+    *(
+        Template(f"cc-{short}", "cc", text)
+        for short, long in _COMMONS.items()
+        for text in (f"CC {short.upper()} 4.0", f"Creative Commons {long} 4.0 International")
     ),
     Template(
         "unlicense",
@@ -81,6 +121,12 @@ THRESHOLD = 0.9
 # A block ends at a blank line or at a line that ends a sentence, so wrapped lines stay together.
 BLOCK_END = r"[.!?\n][ \t\r]*+\n"
 
+_TEMPLATE = (
+    "template_no int, label string, family string, wanted array<bigint>, needed int, "
+    "spelled array<string>, naming array<string>"
+)
+_MATCH = ("doc", "block_no", "template_no", "family", "label", "wanted", "containment")
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -92,12 +138,14 @@ def scan_licenses(
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are the first
     and last of them, and ``base_labels`` their labels. ``labels`` adds those of the matching
-    templates. ``score`` is 1 with a phrase, else the best containment, else 0.
+    templates whose words stand together. ``score`` is 1 with a phrase, else the best containment
+    of those, else 0.
 
     Null and empty texts have no words and no labels. Long texts are read whole. Every input row
     gets its own result, even if its id is null or repeated. A matching template is left out only
     if its words are a strict subset of those of another of its family, which the same block
-    matches at least as well: CC BY-SA alone does not also state CC BY.
+    matches at least as well: CC BY-SA alone does not also state CC BY. Other columns are not read,
+    and an empty table gives no rows.
     """
     subsumed = (
         "exists(matches, other -> other.containment >= own.containment "
@@ -108,6 +156,7 @@ def scan_licenses(
         parsed = store(_parse(docs, templates, phrases))
         stated = (
             _join_templates(parsed, templates, threshold)
+            .where("together")
             .groupBy("doc", "block_no", "family")
             .agg(F.collect_list(F.struct("label", "containment", "wanted")).alias("matches"))
             .selectExpr("doc", f"inline(filter(matches, own -> NOT {subsumed}))")
@@ -147,8 +196,15 @@ def _vocabulary(templates: Sequence[Template]) -> list[str]:
 
 
 def _parse(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str]) -> DataFrame:
-    """The only pass over the texts. Blocks keep just the words that some template has."""
+    """The only pass over the texts. Blocks keep just the ``words`` that some template has.
+
+    Their ``outline`` has those words in their places, and only a space for any other.
+    """
     vocabulary = _vocabulary(templates)
+
+    def outline(block: Column) -> Column:
+        return F.array_join(F.transform(block, lambda w: F.when(w.isin(vocabulary), w)), " ", "")
+
     blocks = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"),
         F.transform(F.split(text_of("text"), BLOCK_END), words_of).alias("blocks"),
@@ -161,7 +217,8 @@ def _parse(docs: DataFrame, templates: Sequence[Template], phrases: Mapping[str,
         F.concat(nowhere, *places).alias("places"),
         F.transform(
             "blocks", lambda block: F.array_distinct(F.filter(block, lambda w: w.isin(vocabulary)))
-        ).alias("blocks"),
+        ).alias("words"),
+        F.transform("blocks", outline).alias("outline"),
     )
 
 
@@ -185,15 +242,17 @@ def _join_templates(
     """The similarity join. What it fetches and broadcasts is bounded by the templates' words."""
     if not 0 < threshold <= 1 or not templates:
         raise ValueError("a scan needs templates and a threshold above 0 and up to 1")
-    blocks = parsed.select("doc", F.posexplode("blocks").alias("block_no", "words"))
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    blocks = parsed.selectExpr("doc", "posexplode(arrays_zip(words, outline)) AS (block_no, block)")
+    blocks = blocks.select("doc", "block_no", "block.*")
+    uses = parsed.selectExpr("explode(flatten(words)) AS word")
+    counts = dict(uses.groupBy("word").count().collect())
     by_rarity = sorted(_vocabulary(templates), key=lambda word: counts.get(word, 0))
     prefixes, fewest = _template_prefixes(parsed.sparkSession, templates, by_rarity, threshold)
 
     ranks = F.sort_array(F.transform("words", lambda w: F.array_position(F.lit(by_rarity), w)))
     probes = (
         blocks.where(F.size("words") >= fewest)
-        .select("doc", "block_no", ranks.alias("ranks"))
+        .select("doc", "block_no", "outline", ranks.alias("ranks"))
         .selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (at, rank)")
     )
     long_enough = F.expr("size(ranks) >= needed")
@@ -205,25 +264,37 @@ def _join_templates(
         .withColumn("overlap", F.size(F.array_intersect("ranks", "wanted")))
         .where("overlap >= needed")
         .withColumn("containment", F.expr("overlap / size(wanted)"))
-        .select("doc", "block_no", "template_no", "family", "label", "wanted", "containment")
+        .withColumn("together", _stand_together())
+        .select(*_MATCH, "together")
         .distinct()
     )
 
 
+def _stand_together() -> Column:
+    """Whether enough of a template's words lie in a stretch of its own length, or a little more."""
+    stretch = "slice(placed, at + 1, size(spelled) + 2 * (size(wanted) - needed))"
+    enough = f"size(array_intersect(spelled, {stretch})) >= needed"
+    named = f"size(array_except(naming, {stretch})) = 0"
+    starts = f"filter(placed, (word, at) -> array_contains(spelled, word) AND {enough} AND {named})"
+    # The guard keeps the optimizer from trying this on pairs that the join goes on to discard.
+    matched = "size(array_intersect(ranks, wanted)) >= needed"
+    return F.expr(f"{matched} AND exists(array(split(outline, ' ')), placed -> size({starts}) > 0)")
+
+
 def _template_prefixes(
     spark: SparkSession, templates: Sequence[Template], by_rarity: list[str], threshold: float
 ) -> tuple[DataFrame, int]:
     """A row for each word of which a match must hold one, and the least overlap any needs."""
     rank_of = {word: rank for rank, word in enumerate(by_rarity, 1)}
     rows, overlaps = [], []
-    for number, (label, family, text) in enumerate(templates):
+    for number, (label, family, text, naming) in enumerate(templates):
         wanted = sorted({rank_of[word] for word in _split(text)})
         if not wanted:
             raise ValueError(f"template {number} has no words")
         overlaps.append(math.ceil(Fraction(str(threshold)) * len(wanted)))
-        rows.append(F.struct(*map(F.lit, (number, label, family, wanted, overlaps[-1]))))
-    table = spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*rows)).alias("template_no", "label", "family", "wanted", "needed")
-    )
+        values = number, label, family, wanted, overlaps[-1], _split(text), _split(naming)
+        rows.append(dict(zip(StructType.fromDDL(_TEMPLATE).names, values)))
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_TEMPLATE}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(listed))
     prefix = "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)"
     return table.selectExpr("*", prefix), min(overlaps)

@@ -66,10 +66,20 @@ def test_a_block_keeps_every_licence_that_is_not_part_of_another(spark):
     gpl = "under the GNU General Public License, version 2"
     cases = [
         ("Licensed under CC BY-SA 4.0 and Licensed under CC BY-ND 4.0", "cc-by-nd,cc-by-sa"),
-        (f"These 3 files are {gpl}", "gpl-2,gpl-3"),
-        (f"Part 1 is {gpl}", "gpl-2,lgpl-2.1"),
+        (f"These 3 files are {gpl}", "gpl-2"),
+        (f"Part 1 is {gpl}", "gpl-2"),
         ("under the GNU Lesser General Public License, version 3", "lgpl-3"),
         ("Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0", "cc-by,cc-by-sa"),
+        ("We reserved a table for all of the civil rights lawyers.", ""),
+        ("A robot built at MIT was released under the bridge by a student without a license.", ""),
+        ("A Creative Commons Attribution-NoDerivatives 4.0 International License.", "cc-by-nd"),
+        ("A Creative Commons Attribution-Unheard-Of 4.0 International License.", ""),
+        ("Licensed under CC BY-NC-SA 4.0", "cc-by-nc,cc-by-nc-sa"),
+        (
+            "You can redistribute it or modify it under the terms of the GNU Lesser General Public "
+            "License as\npublished by the Free Software Foundation; either version 3, or later",
+            "lgpl-3",
+        ),
     ]
     texts, labels = zip(*cases)
     found = scan_licenses(frame(spark, list(enumerate(texts)), DOCS))
