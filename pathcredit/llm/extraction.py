@@ -3,6 +3,9 @@
 A logistic classifier gives each block its log-odds of being content, which become its capacity
 from the source or to the sink. Neighbouring blocks, and like children of one element, are tied
 by edges. So a lone link inside an article stays, and a stray sentence inside a menu goes.
+
+Tags and class names are features of the classifier with bounded weights, like any other. Those of
+the elements around the densest text do not count, since layouts name their wrappers freely.
 """
 
 import math
@@ -18,9 +21,12 @@ from pyspark.sql import functions as F
 from pathcredit.llm.batches import sliced_udf, text_of
 from pathcredit.llm.mincut import source_side
 from pathcredit.llm.page_blocks import (
+    AMBIGUOUS,
     ARTICLE,
-    BOILERPLATE,
+    FURNITURE,
+    HEADINGS,
     MAIN,
+    PLAIN,
     UNMARKED,
     Block,
     Element,
@@ -37,16 +43,21 @@ PRIOR_WEIGHTS = {
     "is the title": 3.0,
     "lies in the densest element": 4.0,
     "reads like a notice": -2.5,
+    "is marked as furniture": -13.0,
+    "is marked ambiguously": -1.5,
+    "is a scrap that is marked ambiguously": -10.0,
 }
 SAMPLE_PAGES = 2000
 
 # Log-odds that the markup adds to the classifier's.
-_MARKUP_ODDS = {UNMARKED: 0.0, MAIN: 1.0, ARTICLE: 4.0, BOILERPLATE: -20.0}
+_MARKUP_ODDS = {UNMARKED: 0.0, MAIN: 1.0, ARTICLE: 4.0}
 _OUTSIDE_THE_ARTICLE = -2.0
 # Log-odds that it costs to part adjacent siblings, and successive siblings of one kind.
 _ADJACENCY, _PROXIMITY = 2.0, 1.0
 _FARTHEST_KIN = 10
 _TITLE_BOOST, _TITLED_TEXT_BOOST = 3, 20
+# In the search for the densest element, text counts this much for each mark of furniture around it.
+_DOUBT = 0.1
 _PRIOR_STRENGTH = 0.05
 _CAPACITY_SCALE = 1000
 _NOTICE = re.compile(
@@ -54,7 +65,7 @@ _NOTICE = re.compile(
     r"newsletter|sign (in|up)|log in|advertisement|sponsored|share this)\b",
     re.IGNORECASE,
 )
-_NOTICE_CHARS = 300
+_NOTICE_CHARS, _SCRAP_CHARS = 300, 80
 
 
 def train_block_classifier(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[float]:
@@ -95,7 +106,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 
     Null or empty html, or a page of nothing but boilerplate, gives empty text. Broken markup is
     read as far as it goes. A block whose two labels cost the same is boilerplate. Null ids and
-    urls and repeated rows pass through.
+    urls and repeated rows pass through. Other columns are not read, and an empty table gives no
+    rows.
     """
     weights = train_block_classifier(pages) if weights is None else list(weights)
 
@@ -108,62 +120,103 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 
 def main_text(html: str, weights: Sequence[float]) -> str:
     """The blocks of one page that the minimum cut leaves on the side of content."""
-    blocks, elements = parse_page(html)
-    top = densest = _densest_element(blocks, elements)
-    while top.parent.mark == ARTICLE:
-        top = top.parent
-    # Teasers and comments may be marked up as articles too; only that with the main text counts.
-    article = {element for element in _subtree(top, elements) if element.mark == ARTICLE}
-    terminals = []
-    for block, features in zip(blocks, _features(blocks, _subtree(densest, elements))):
-        markup = _MARKUP_ODDS[block.element.mark]
-        if block.element not in article and (article or block.element.mark == ARTICLE):
-            markup = min(markup, _OUTSIDE_THE_ARTICLE)
-        terminals.append(round(_CAPACITY_SCALE * (math.sumprod(weights, features) + markup)))
+    page = _Page(html)
+    blocks, terminals = page.blocks, []
+    for block in blocks:
+        features = page.features(block, page.furniture[block.element])
+        odds = math.sumprod(weights, features) + page.markup_odds(block.element)
+        terminals.append(round(_CAPACITY_SCALE * odds))
     edges = [(a, b, round(_CAPACITY_SCALE * cost)) for a, b, cost in _smoothness(blocks)]
     content = source_side(terminals, edges)
     return "\n\n".join(block.text for block, kept in zip(blocks, content) if kept)
 
 
-def _examples(htmls: pa.Array) -> pa.Array:
-    """For each page, the features of its self-labelled blocks with the label appended."""
-    pages = []
-    for blocks, elements in map(parse_page, htmls.to_pylist()):
-        densest = _subtree(_densest_element(blocks, elements), elements)
-        labelled = [block for block in blocks if block.element.mark in (ARTICLE, BOILERPLATE)]
-        labels = (float(block.element.mark == ARTICLE) for block in labelled)
-        pages.append([[*row, label] for row, label in zip(_features(labelled, densest), labels)])
-    return pa.array(pages, pa.list_(pa.list_(pa.float64())))
-
-
-def _features(blocks: list[Block], densest: set[Element]) -> Iterator[list[float]]:
-    """Each block's features, in the order of ``PRIOR_WEIGHTS``."""
-    for text, link_share, element in blocks:
-        yield [
+class _Page:
+    """A page's blocks, and where each lies with respect to its main text."""
+
+    def __init__(self, html: str):
+        self.blocks, elements = parse_page(html)
+        top = densest = _densest_element(self.blocks, elements)
+        while top.parent.mark == ARTICLE:
+            top = top.parent
+        self.densest, self.main = _subtree(densest, elements), _subtree(top, elements)
+        self.furniture = {densest: PLAIN}
+        while densest.parent not in self.furniture:
+            densest = densest.parent
+            self.furniture[densest] = PLAIN
+        for element in elements:
+            if element not in self.furniture:
+                own = element.furniture(element in self.main)
+                self.furniture[element] = max(own, self.furniture[element.parent])
+        # Teasers and comments may be marked up as articles too; only the main text's one counts.
+        unmarked = (element for element in self.main if self.furniture[element] != FURNITURE)
+        self.has_article = any(element.mark == ARTICLE for element in unmarked)
+
+    def markup_odds(self, element: Element) -> float:
+        """The log-odds that lying in or outside the page's article adds."""
+        in_an_article = element.mark == ARTICLE
+        if (in_an_article or self.has_article) and not (in_an_article and element in self.main):
+            return _OUTSIDE_THE_ARTICLE
+        return _MARKUP_ODDS[element.mark]
+
+    def features(self, block: Block, marked: int) -> list[float]:
+        """A block's features, in the order of ``PRIOR_WEIGHTS``."""
+        text, link_share, element = block
+        ends_a_sentence, is_short = text[-1] in ".!?…。\"”", len(text) < _NOTICE_CHARS
+        is_scrap = not (ends_a_sentence or len(text) > _SCRAP_CHARS or element.box.tag in HEADINGS)
+        return [
             1.0,
             round(2 * math.log(len(text))) / 2,
             round(link_share, 1),
-            float(text[-1] in ".!?…。\"”"),
+            float(ends_a_sentence),
             float(element.box.tag in ("p", "pre", "blockquote")),
             float(element.box.tag == "h1"),
-            float(element in densest),
-            float(len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text))),
+            float(element in self.densest),
+            float(is_short and bool(_NOTICE.search(text))),
+            float(marked == FURNITURE),
+            float(marked == AMBIGUOUS),
+            float(marked == AMBIGUOUS and is_scrap),
         ]
 
+    def examples(self) -> Iterator[list[float]]:
+        """The features of the blocks that label themselves, with the label appended.
+
+        The marks of furniture give the label away, so they are blanked and keep their weights.
+        """
+        for block in self.blocks:
+            marked = self.furniture[block.element]
+            if marked == FURNITURE or (marked == PLAIN and block.element.mark == ARTICLE):
+                yield [*self.features(block, PLAIN), float(marked == PLAIN)]
+
+
+def _examples(htmls: pa.Array) -> pa.Array:
+    pages = [list(_Page(html).examples()) for html in htmls.to_pylist()]
+    return pa.array(pages, pa.list_(pa.list_(pa.float64())))
+
 
 def _densest_element(blocks: list[Block], elements: list[Element]) -> Element:
     """The element with the most unlinked text close below it."""
+    trust = {elements[0]: 1.0}
+    for element in elements[1:]:
+        trust[element] = trust[element.parent]
+        if element.furniture():
+            trust[element] *= _DOUBT * element.may_wrap_the_page(_NOTICE_CHARS)
+        if element.tag in ("article", "main") and element.heading and trust[element]:
+            trust[element] = max(trust[element], _DOUBT * _TITLE_BOOST)
     density: Counter[Element] = Counter()
     for text, link_share, element in blocks:
-        if element.mark != BOILERPLATE:
-            parent = element.box.parent
+        if weight := trust[element] * len(text) * (1 - link_share):
+            # Text right inside a marked element speaks for that element, and not for its parent.
+            parent = element if element.furniture() else element.box.parent
             passed_up = 0.95 if _is_section(parent) else 0.5
             for holder, closeness in {parent.parent: passed_up, parent: 1.0}.items():
-                density[holder] += closeness * len(text) * (1 - link_share)
+                if holder is parent or parent.furniture(in_main_text=True) != FURNITURE:
+                    density[holder] += closeness * weight
     # The element right around the title is the article more often than a longer thread is.
     titled = (element.parent for element in elements if element.tag == "h1")
-    for holder in {part.parent if _is_section(part) else part for part in titled}:
-        density[holder] *= _TITLED_TEXT_BOOST if density[holder] > _NOTICE_CHARS else _TITLE_BOOST
+    for holder in {part.parent if _is_section(part) else part for part in titled} & density.keys():
+        is_long = density[holder] > _NOTICE_CHARS * trust[holder]
+        density[holder] *= _TITLED_TEXT_BOOST if is_long else _TITLE_BOOST
     return max(density, key=density.get, default=elements[0])
 
 

@@ -6,7 +6,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # What the markup says about an element and all that it holds.
-UNMARKED, MAIN, ARTICLE, BOILERPLATE = range(4)
+UNMARKED, MAIN, ARTICLE = range(3)
+# How plainly an element's tag or names call it a part of the page's furniture.
+PLAIN, AMBIGUOUS, FURNITURE = range(3)
 
 # HTML elements by their effect on the text.
 _BOXES = frozenset(
@@ -32,19 +34,28 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words of classes, ids and ARIA roles, that customarily mark a page's furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _COMMENT_WORDS,
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter pager pagination "
+    "popup share sharing sidebar signup subscribe toolbar topbar widget".split(),
+)
+# Words that mark furniture around an article, but may name a part of the article inside it.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert dialog discussion foot header notice recommended related side social".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes like has-sidebar or tag-cookies describe an element and do not say what it is.
 _DESCRIPTION = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# An advert inside a line of text is no longer than this.
+_INLINE_ADVERT_CHARS = 300
 
 
 class Element:
@@ -57,9 +68,43 @@ class Element:
         self.box = parent.box if parent and tag not in _BOXES else self
         self.linked = tag == "a" and "href" in attributes or bool(parent and parent.linked)
         self.unseen = _is_unseen(tag, attributes) or bool(parent and parent.unseen)
-        self.mark = _own_mark(tag, attributes)
+        self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
+        self.mark = max(_own_mark(tag, attributes), parent.mark if parent else UNMARKED)
+
+        named = attributes and not self.in_code and tag not in ("html", "body", *HEADINGS)
+        self.class_words = _words(attributes, "class", "role") if named else frozenset()
+        self.id_words = _words(attributes, "id") if named else frozenset()
+        is_advert = not _ADVERT_WORDS.isdisjoint(self.class_words | self.id_words)
+        self.inline_advert = self.box is not self and (is_advert or parent.inline_advert)
+
+        # These three cover all that the element holds.
         self.chars = 0
-        self.holds_title = tag in ("h1", "main")
+        self.heading: str | None = None
+        self.holds_article = tag in ("h1", "main", "article")
+
+    def furniture(self, in_main_text: bool = False) -> int:
+        """What its own tag and names say. Within the main text, some of them say less."""
+        words = self.class_words | self.id_words
+        if in_main_text and self._id_is_anchor():
+            words = self.class_words
+        is_header = self.tag == "header" or "header" in words
+        if self.tag in _FURNITURE_TAGS - {"header"} or not words.isdisjoint(_FURNITURE_WORDS):
+            return FURNITURE
+        if not is_header and words.isdisjoint(_AMBIGUOUS_WORDS):
+            return PLAIN
+        return AMBIGUOUS if in_main_text and (self.mark == ARTICLE or not is_header) else FURNITURE
+
+    def may_wrap_the_page(self, least_chars: int) -> bool:
+        """Whether the main text could lie inside, although the element is marked as furniture."""
+        if self.holds_article or (self.tag in _FURNITURE_TAGS and self.tag != "form"):
+            return self.holds_article and self.tag != "header"
+        return self.chars >= least_chars or self.heading is not None
+
+    def _id_is_anchor(self) -> bool:
+        """Sections take their ids from their headings, whatever those are about."""
+        if self.heading is None or not self.id_words.isdisjoint(_COMMENT_WORDS):
+            return False
+        return all(word in self.heading.lower() for word in self.id_words & _FURNITURE_WORDS)
 
 
 class Block(NamedTuple):
@@ -73,56 +118,39 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements with parents before children."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    parser.feed(_LONG_REFERENCE.sub(_shortened, html.removeprefix("\N{BYTE ORDER MARK}")))
     # As in a browser, a tag or comment that the page ends in is no text.
     if not _UNFINISHED_MARKUP.match(parser.rawdata):
         parser.close()
     parser.end_block()
-    _inherit_marks(parser.elements)
+    for element in reversed(parser.elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.heading = element.heading or element.parent.heading
+        element.parent.holds_article |= element.holds_article
     return parser.blocks, parser.elements
 
 
+def _shortened(reference: re.Match) -> str:
+    """Python refuses very long numbers. Eight digits still show that one is no character."""
+    return "&#0" + reference[1].lstrip("0")[:8]
+
+
+def _words(attributes: dict[str, str | None], *names: str) -> frozenset[str]:
+    text = " ".join(attributes.get(name) or "" for name in names)
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", text))))
+
+
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
     style = attributes.get("style")
     return tag in _UNSEEN or "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
 def _own_mark(tag: str, attributes: dict[str, str | None]) -> int:
-    if tag in ("html", "body"):
-        return UNMARKED
-    if tag in _FURNITURE_TAGS:
-        return BOILERPLATE
-    if attributes and tag not in HEADINGS:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = _NAME_WORD.findall(_DESCRIPTION.sub("", names))
-        if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
-            return BOILERPLATE
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
     return MAIN if tag == "main" or attributes.get("role") == "main" else UNMARKED
 
 
-def _inherit_marks(elements: list[Element]) -> None:
-    """Hand the strongest mark down the tree.
-
-    An element with the title and most of the text is a wrapper, whatever it is called, and a
-    heading in an article's own header belongs to the article.
-    """
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.holds_title |= element.holds_title
-    for element in elements[1:]:
-        parent = element.parent
-        wraps_page = element.holds_title and 2 * element.chars > elements[0].chars
-        if element.mark == BOILERPLATE and wraps_page and element.tag != "header":
-            element.mark = ARTICLE if element.tag == "article" else UNMARKED
-        in_header = parent.tag == "header" or (parent.tag, element.tag) == ("div", "h1")
-        if element.tag in HEADINGS and in_header and parent.parent.mark == ARTICLE:
-            element.mark = ARTICLE
-        else:
-            element.mark = max(element.mark, parent.mark)
-
-
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -168,9 +196,15 @@ class _BlockParser(HTMLParser):
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
+        adverts = sum(len(data) for data, where in pieces if where.inline_advert)
+        if 0 < adverts <= _INLINE_ADVERT_CHARS:
+            around = [(data, where) for data, where in pieces if not where.inline_advert]
+            pieces = around if any(data.strip() for data, _ in around) else pieces
         if text := " ".join("".join(data for data, _ in pieces).split()):
             filled = [(size, where) for data, where in pieces if (size := len(data.strip()))]
             linked = sum(size for size, where in filled if where.linked)
             holder = filled[0][1] if len(filled) == 1 else filled[0][1].box
             holder.chars += len(text)
+            if holder.box.tag in HEADINGS:
+                holder.box.heading = text
             self.blocks.append(Block(text, linked / sum(size for size, _ in filled), holder))

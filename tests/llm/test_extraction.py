@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pathcredit.llm import jobs
+from pathcredit.llm import jobs, page_blocks
 from pathcredit.llm.extraction import (
     PRIOR_WEIGHTS,
     extract_main_text,
@@ -23,6 +23,8 @@ FIRST, SECOND, OTHER = (prose(seed, 60) + "." for seed in range(3))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><ul><li>one<li>two</ul><p>{SECOND}<p>End."
 ARTICLE = "\n\n".join(["Title", FIRST, "Part", "one", "two", SECOND, "End."])
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News of the day</a></ul>"
+SCRAPS = '< > </ <! <![ <!-- &# ; p li a td tr svg x " = / ] <h1> <form> <article>'.split()
+SCRAPS += ["7" * 5000, "&#" + "7" * 5000, " class=ad>"]
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><header><h1>Site</h1></header><nav>{LINKS}</nav>
@@ -44,6 +46,18 @@ LAYOUTS = {
     "cut off": f"<nav>{LINKS}</nav><article>{BODY}{'<a hr' * 50_000}",
     "teasers": f"""<article>{BODY}</article><div><article><h3><a href=/c>Next story</a></h3>
         </article></div><div><div><article><p>Nice post, thanks.</article></div></div>""",
+    **{
+        wrapper: f"<{wrapper}><article>{BODY.replace('h1', 'h2')}</article><div>{LINKS}</div>"
+        for wrapper in ("form id=aspnetForm", "div class=content-sidebar-wrap")
+    },
+    **{
+        name: f"<article>{BODY.replace('<h2>', f'<section id={name}><h2>')}</section></article>"
+        for name in ("discussion", "related-work", "side-effects")
+    },
+    "lead": f"<article><header>{BODY.replace('<h2>', '</header><h2>')}</article>",
+    "code": f"<article>{BODY.replace('<p>End.', '<pre><span class="token comment">End.')}",
+    "inline advert": f"<article>{BODY}<span class=ad> Buy <b>now</b></span>",
+    "comments inside": f"<article>{BODY}<section id=comments><h2>Comments</h2><p>{OTHER * 9}",
 }
 
 
@@ -59,6 +73,17 @@ def test_the_article_is_found_in_any_layout(layout, learned):
     assert main_text(LAYOUTS[layout], learned) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<div class='layout {0}-right'><article>", "<article class={0}>", "<div id={0}>"],
+)
+def test_no_class_word_removes_the_article(wrapper):
+    for word in page_blocks._FURNITURE_WORDS | page_blocks._AMBIGUOUS_WORDS:
+        start = f"<nav>{LINKS}</nav><div><div>Weather: fair</div></div><div>{wrapper.format(word)}"
+        assert main_text(start + BODY.replace("h1", "h2"), PRIOR) == ARTICLE
+        assert main_text(start + FIRST, PRIOR) == FIRST
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     link = "<p><a href=/source>the source</a></p>"
     assert main_text(f"<div>{link}</div>", PRIOR) == ""
@@ -70,10 +95,12 @@ def test_text_is_decoded_and_collapsed():
     page = """<article><p> a &amp;lt; <b>b</b>c&#233;&nbsp;\n<br>d<!-- e --><script>"</p>"</script>
         <span hidden>f</span> 1 < 2</p><p> </p><div style="display: none">g</div>h &amp"""
     assert main_text(page, PRIOR) == "a &lt; bcé d 1 < 2\n\nh &"
+    references = f"&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};"
+    assert main_text(f"<article title='{references}'>{references}", PRIOR) == "\ufffd A \ufffd"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- &# ; p li a td tr svg x \" = / ]".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("".join(pieces), PRIOR), str)
 
