@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter by language and quality, deduplicate, decontaminate.
 
 Each stage works on all that the stage before it kept, and all but the last return their input's
-columns unchanged, further ones included. An empty input gives an empty output.
+columns unchanged, further ones included, whatever their names. Every stage reads texts whole,
+however long they are. An empty input gives an empty output.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.llm.bpe import BytePairCodec, encode_and_decode
@@ -18,32 +21,48 @@ from pathcredit.llm.token_cache import tokenizer_path
 from pathcredit.sources.scratch import scratch_folder
 
 
-def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
+def filter_by_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or are in none of ``languages``.
 
-    A row with a null ``lang`` teaches nothing and is judged by its text like any other.
+    By default those are all that the corpus has, of which more than 4,096 are an error. A row with
+    a null ``lang`` teaches nothing and is judged by its whole text like any other. A tie goes to
+    the first language by name, and repeated rows stay or go together.
     """
-    return keep_languages(docs, train_languages(docs))
+    return keep_languages(docs, train_languages(docs), languages)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no words, or are more likely junk or toxic than clean."""
+    """Drop texts that are null, have no words, or are more likely junk or toxic than clean.
+
+    Long texts are judged whole, a text at even odds stays, and repeated rows stay or go together.
+    """
     model = train_quality(docs, read_ratings(spark, sf_dir), len(GRADES))
     return keep_quality(docs, model, CLEAN)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies; and rows without an id."""
+    """Keep one row, that with the smallest id, of each group of copies; and rows without an id.
+
+    Long texts are aligned whole, null text is empty, and one of several rows with one id stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that quote ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop texts that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Long texts are scanned whole, null and empty ones stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, with digests of them and of their decoding. Null text is empty."""
+    """Give each row's token ids, with digests of them and of their decoding. Null text is empty.
+
+    Long texts are encoded whole, and repeated rows each get their own result.
+    """
     codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
     return with_token_digests(encode_and_decode(docs, codec))
 
@@ -57,10 +76,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's table in ``folder`` or in scratch."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    folder: str | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """Apply the stages to ``documents``, keeping each one's table in ``folder`` or in scratch.
+
+    ``languages`` are those to keep, by the language that a text is found to be in.
+    """
     folder = folder or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        options = {"languages": languages} if stage is filter_by_language else {}
+        docs = write_and_reread(stage(spark, docs, sf_dir, **options), f"{folder}/{name}")
     return docs
