@@ -67,7 +67,8 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     ``packed_ids`` has the same ids as little-endian unsigned 32-bit integers. Texts are encoded
     whole, and null is empty. Of equally ranked merges the leftmost goes first. Null ids and
-    repeated rows pass through. Nothing is shuffled.
+    repeated rows pass through. Other columns are not read, and an empty table gives no rows.
+    Nothing is shuffled.
     """
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

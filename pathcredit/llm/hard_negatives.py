@@ -89,7 +89,7 @@ class Mining:
         return _as_pairs(found)
 
     def best_negatives(self, tile: pa.Table) -> pa.Table:
-        """For each anchor of a tile, the rows that lead a window of one of its positives there."""
+        """For each anchor of a tile, the rows there that lead the window of a positive."""
         found = []
         for anchor, ids, scores, alike in self._scores(tile):
             tops = set(anchor["positive_scores"])
@@ -101,7 +101,7 @@ class Mining:
         return _as_pairs(found)
 
     def triplets(self, pairs: Iterable[Pair]) -> Iterator[tuple[int, ...]]:
-        """Walk down the sorted pairs, and give each negative to the windows that are open for it."""
+        """Walk down the sorted pairs, and give each negative to the windows open for it."""
         for anchor, own in groupby(pairs, attrgetter("anchor")):
             taken: dict[Pair, int] = {}
             for score, tied in groupby(own, attrgetter("score")):

@@ -8,7 +8,7 @@ so the windows are dealt into bounded shards such that equal ones always meet:
 2. A window whose anchor nothing else has cannot be repeated. Every other anchor chooses one of
    its pieces as its *home*, and each piece sends there the excerpt with those windows. The anchors
    of a copied passage choose alike, so the passage travels once and in one piece.
-3. A shard's suffix array and its common prefixes show which windows are not the first of their kind.
+3. A shard's suffix array and common prefixes show which windows are not the first of their kind.
 
 A home that outgrows a shard, as when a third of all texts share a passage, is split. Windows
 that come first in one of its parts go through the same steps again, as their own anchors.

@@ -89,6 +89,7 @@ def write_token_shards(
     A task takes a range of ids with about ``task_bytes`` of text, and closes a shard with the
     document that fills it to ``shard_tokens``; so a very long text makes a larger shard. A null
     or empty text is just its end id. Every row is stored: null ids first, equal ids by text.
+    Other columns are not read, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     folder = Folder(spark, folder).path

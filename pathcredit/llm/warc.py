@@ -80,6 +80,7 @@ def write_pages(
 
     Null html is an empty payload and a null url is ``about:blank``. Spaces and control characters
     in a url are percent-encoded. Rows that repeat exactly give the same record once for each.
+    Other columns are not read, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     folder = Folder(spark, folder).path

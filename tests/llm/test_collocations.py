@@ -41,7 +41,8 @@ def ranked(rows, min_count, top):
         scored = []
         for words in candidates - covered:
             cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            score, _, *parts = min((1000 * f[words] * f[()] // (x * y), k, x, y) for k, x, y in cuts)
+            lift = 1000 * f[words] * f[()]
+            score, _, *parts = min((lift // (x * y), k, x, y) for k, x, y in cuts)
             scored.append((" ".join(words), f[words], *parts, f[()], score))
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         yield from ((lang, rank, *row) for rank, row in enumerate(scored[:top], 1))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import chain, count, islice
+from itertools import chain, count, islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,10 +52,10 @@ def test_odd_rows_with_many_ties(spark, mining):
     rows += [(n, [0.5, 0.5, 0.5], n % 2) for n in range(200, 290)] + [rows[30]] * 2
     unusable = [None, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 1.0, 1.0]]
     rows += [(300 + 3 * n, vector, 0) for n, vector in enumerate(unusable)]
-    rows += [(330, vector(), None), (None, vector(), 0), (333, vector(), 7), (2**62 + 2, vector(), 1)]
+    rows += [(330, vector(), None), (None, vector(), 0), (333, vector(), 7)]
     rows += [(336, [1e12, 1.0, -3.0], 1), (337, [9e11, 0.0, 5.0], 2), (338, [3e38, 0.0, 0.0], 1)]
     rows += [(339, [], 0), (340, [], 0), (341, [], 1), (342, [1.0], 5), (343, [-1.0], 5)]
-    rows += [(344, [-1.0], 6)]
+    rows += [(344, [-1.0], 6), (2**62 + 2, vector(), 1)]
     vectors = frame(spark, rows, VECTORS)
     mined = mine_hard_negatives(with_clashing_columns(vectors), F.col("vec_id") % 3 == 0, mining)
     assert_same_rows(mined, list(triplets_by_sorting(tuples(vectors), 3)))
@@ -77,7 +77,7 @@ def test_no_rows_or_no_anchors_give_no_triplets(spark):
 
 def test_keys_sort_by_anchor_then_falling_score_then_id():
     extremes = [-(2**63), -1, 0, 255, 256, 2**63 - 1]
-    pairs = [Pair(a, score, b, False) for a in extremes for score in extremes[::-1] for b in extremes]
+    pairs = [Pair(*key, False) for key in product(extremes, extremes[::-1], extremes)]
     assert list(map(Pair.unpacked, sorted(pair.packed() for pair in pairs[::-1]))) == pairs
 
 

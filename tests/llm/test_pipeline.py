@@ -31,8 +31,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         return prose(seed, words, "aeilmnst")
 
     clean = [(n, text(n)) for n in range(60)] + [(60, text(60, 50_000)), (None, text(61))]
+    foreign = [(n, prose(n, 80, "абвгдежз")) for n in range(103, 108)]
+    languages = {5: None, 103: None, **dict.fromkeys(range(104, 108), "cy")}
     removed = {
-        "language_id": [(100, None), (101, ""), (102, "12345 !!!")],
+        "language_id": [(100, None), (101, ""), (102, "12345 !!!"), *foreign],
         "quality": [(n, text(n).upper().replace(" ", "$$$ ")) for n in range(200, 230)],
         "near_dedup": [(300, text(1)), (301, edited(text(2), 1, 1)), clean[3]],
         "decontamination": [(400, f"{text(400)} {text('question', 10)} {text(401)}")],
@@ -40,11 +42,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     remaining = clean + [row for rows in removed.values() for row in rows]
     data_dir = write_corpus(
         tmp_path,
-        documents=[(n, body, None if n == 5 else "aa", "a", None, "c") for n, body in remaining],
+        documents=[(n, body, languages.get(n, "aa"), "a", None, "c") for n, body in remaining],
         labels=[*((n, 1, 0) for n in range(40)), *((n, 0, None) for n in range(200, 220))],
         benchmark=[(1, text("question", 30))],
     )
-    result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"))
+    result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"), languages=["aa"])
     for stage, rows in removed.items():
         for row in rows:
             remaining.remove(row)

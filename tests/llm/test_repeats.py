@@ -61,7 +61,8 @@ def test_suffixes_come_in_order_with_their_common_prefixes(text, depth):
 
 def test_odd_rows(spark):
     passage, long = prose("passage", 40), prose("long", 150_000)
-    docs = [*enumerate(AWKWARD_TEXTS), (20, None), (21, "x" * 100), (22, "y" * 101), (23, "xy" * 51)]
+    docs = [*enumerate(AWKWARD_TEXTS), (20, None), (21, "x" * 100)]
+    docs += [(22, "y" * 101), (23, "xy" * 51)]
     docs += [(30, passage), (-4, f"first {passage}"), (None, passage + "!"), (31, passage[:99])]
     docs += [(40, passage[:60]), (41, passage[60:120]), *[(42, prose("twice", 50))] * 3]
     docs += [(50, long + long[5000:9000]), (2**62, edited(long, 1, 30)), (51, "z" * 700_000)]
@@ -93,7 +94,7 @@ def test_no_shard_grows_with_a_group_of_copies(spark):
 
 
 def test_cut_texts_keep_their_characters_whole(spark):
-    rows = [(1, "é0123456789à"), (2, "<ǩ0123456789á>"), (3, None), (4, "0123456789"), (5, "short")]
+    rows = [(1, "é0123456789à"), (2, "<ǩ0123456789á>"), (3, None), (4, "0123456789"), (5, "ok")]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
     cut = remove_repeats(docs, RepeatSearch(window=10))
     assert cut.columns == docs.columns
