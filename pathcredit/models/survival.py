@@ -59,8 +59,12 @@ def survival_attribution(
     to the boosts at its moment, and the null channel takes the baseline's part.
 
     All users are at risk throughout the observation ``window``, by default that of
-    :func:`observed_days`. Touches outside it, or without a time, are not modelled; the null
-    channel's ``untimed_conversions`` counts the users who converted only by such a touch.
+    :func:`observed_days`, which is returned as ``observed_from`` and ``observed_until``. Touches
+    outside it, or without a time, are not modelled; the null channel's ``untimed_conversions``
+    counts the users who converted only by such a touch.
+
+    Every ad of the log is in one of three counts: ``ad_touches`` are modelled, ``untimed_ads`` lie
+    outside the window, and ``idle_ads`` have no channel or follow their user's first conversion.
     """
     if window is None:
         opened, closed = observed_days(touches)
@@ -97,11 +101,21 @@ def survival_attribution(
     served = totals.select("channel", "ad_touches").distinct()
     channels = served.join(fitted_table(touches.sparkSession, fitted, _FITTED), "channel", "full")
     untimed = buyers.where("converted IS NULL").groupBy(F.expr("string(NULL) AS channel")).count()
+    ads = dated.where(AD).groupBy("channel")
+    ads = ads.agg(F.count("*").alias("ads"), F.count_if(observed).alias("timed_ads"))
     return (
-        join_on(channels, untimed, ["channel"], "full")
+        join_on(join_on(channels, untimed, ["channel"], "full"), ads, ["channel"], "full")
+        .fillna(0, ["count", "ad_touches", "ads", "timed_ads"])
         .withColumn("conversions_attributed", F.zeroifnull("conversions_attributed"))
         .withColumn("attribution_percent", share_of_total("conversions_attributed"))
-        .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS untimed_conversions")
+        .selectExpr(
+            "* EXCEPT (count, ads, timed_ads)",
+            "count AS untimed_conversions",
+            "ads - timed_ads AS untimed_ads",
+            "timed_ads - ad_touches AS idle_ads",
+            f"timestamp_micros({round(opened * DAY)}) AS observed_from",
+            f"timestamp_micros({round(closed * DAY)}) AS observed_until",
+        )
     )
 
 

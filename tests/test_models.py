@@ -169,13 +169,16 @@ def test_survival_model_credits_every_first_conversion_of_odd_rows(spark, odd_di
     assert sum(row.attribution_percent for row in result) == pytest.approx(1)
     untimed = {row.channel: row.untimed_conversions for row in result if row.untimed_conversions}
     assert untimed == {None: len({t.uid for t in events} - converters)}
+    ads = Counter({row.channel: row.ad_touches + row.untimed_ads + row.idle_ads for row in result})
+    assert ads == Counter(row[3] for row in ODD_TOUCHES if row[4] == 0)
 
 
 def test_stray_timestamps_do_not_change_the_time_at_risk(spark):
     rows = simulated_hazards({"A": (0.3, 1.0)}, 500)
     strays = [touch("0", hours, "A") for hours in (-483_599.99, -100_000, 2000, 500_000)]
     clean, dirty = (survival.survival_attribution(frame(spark, r)) for r in (rows, rows + strays))
-    assert_same_rows(dirty, clean, tolerance=1e-6)
+    assert_same_rows(dirty.drop("untimed_ads"), clean.drop("untimed_ads"), tolerance=1e-6)
+    assert dirty.where("channel = 'A'").first().untimed_ads == len(strays)
 
 
 def test_a_burst_day_does_not_hide_the_ordinary_days(spark):
