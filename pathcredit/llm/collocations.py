@@ -7,6 +7,8 @@ times the text. Two passes avoid that:
    slice at a time, and each partition merges those summaries into a Misra-Gries summary with more
    counters than its mass divided by the threshold. So no frequent phrase can drop out of it.
 2. The texts are read again, and the phrases whose fingerprints survived are counted by spelling.
+   Tasks know the survivors from a Bloom filter of bounded size. The fuller that is, the more rare
+   phrases are counted in vain; the counts stay exact.
 
 :mod:`pathcredit.llm.phrases` says what a word and a phrase are.
 """
@@ -36,16 +38,14 @@ MAX_WORDS = 5
 TOP = 2000
 # Partitions are made so many that a summary needs no more counters than this.
 COUNTERS = 1 << 20
-# The filter that spares tasks the spelling of hopeless phrases has at most 2 ** this many bytes.
-FILTER_BITS = 25
+# The filter of the survivors has at most 2 ** this many bytes.
+FILTER_BITS = 27
 
 _SLICE_BYTES = 1 << 21
-_ROWS_BEFORE_SENDING = 1 << 19
+_ROWS_HELD = 1 << 19
 _RANKING_SALTS = 256
-# The key of the empty phrase, whose count is the number of words.
-_ALL_WORDS = -1
 _SUMMARIES = "partition int, mass bigint, keys binary, counts binary"
-_COUNTS = "key bigint, lang string, phrase string, count bigint"
+_COUNTS = "lang string, phrase string, count bigint"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -102,15 +102,13 @@ class PhraseCounter:
 
         waiting = []
         for phrases in _read(batches):
-            for found in phrases.counts(self.max_words, wanted):
-                keys = self.keys(found["fingerprint"].to_numpy()).view(np.int64)
-                waiting.append(found.set_column(0, "key", [keys]))
-            waiting.append(_word_counts(phrases))
-            if sum(map(len, waiting)) > _ROWS_BEFORE_SENDING:
-                yield from _added_up(waiting)
-                waiting = []
+            waiting += [*phrases.counts(self.max_words, wanted), _word_counts(phrases)]
+            if sum(map(len, waiting)) > _ROWS_HELD:
+                waiting = [_added_up(waiting)]
+                if 2 * len(waiting[0]) > _ROWS_HELD:
+                    yield from waiting.pop().to_batches()
         if waiting:
-            yield from _added_up(waiting)
+            yield from _added_up(waiting).to_batches()
 
     @property
     def _count_type(self) -> np.dtype:
@@ -147,15 +145,13 @@ def frequent_phrases(
             .sortWithinPartitions("partition", F.desc("mass"))
             .mapInArrow(lambda batches: counter.merge(batches), "key bigint")
         )
-        bloom = _bloom_filter(survivors)
-        return materialize(
-            texts.mapInArrow(lambda batches: counter.count(batches, bloom), _COUNTS)
-            .join(survivors.union(spark.range(_ALL_WORDS, 0, 1, 1)), "key", "left_semi")
-            .groupBy("key", "lang", "phrase")
-            .agg(F.sum("count").alias("count"))
-            .where(f"count >= {min_count} OR key = {_ALL_WORDS}")
-            .drop("key")
-        )
+        bloom = spark.sparkContext.broadcast(_bloom_filter(survivors))
+    return materialize(
+        texts.mapInArrow(lambda batches: counter.count(batches, bloom.value), _COUNTS)
+        .groupBy("lang", "phrase")
+        .agg(F.sum("count").alias("count"))
+        .where(f"count >= {min_count} OR phrase = ''")
+    )
 
 
 def rank_collocations(frequent: DataFrame, top: int = TOP, cover_percent: int = 100) -> DataFrame:
@@ -263,7 +259,6 @@ def _word_counts(phrases: Phrases) -> pa.Table:
     counts = np.bincount(phrases.language)
     spoken = np.flatnonzero(counts)
     columns = {
-        "key": np.full(len(spoken), _ALL_WORDS),
         "lang": phrases.languages.take(spoken),
         "phrase": pa.repeat("", len(spoken)),
         "count": counts[spoken],
@@ -271,6 +266,6 @@ def _word_counts(phrases: Phrases) -> pa.Table:
     return pa.table(columns)
 
 
-def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    groups = pa.concat_tables(counts).group_by(["key", "lang", "phrase"], use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(counts).group_by(["lang", "phrase"], use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})

@@ -55,7 +55,7 @@ class Phrases:
     def counts(
         self, max_words: int, wanted: Callable[[np.ndarray], np.ndarray]
     ) -> Iterator[pa.Table]:
-        """The ``fingerprint``, ``lang``, ``phrase`` and ``count`` of the wanted phrases.
+        """The ``lang``, ``phrase`` and ``count`` of the wanted phrases.
 
         A phrase is looked at only if its parts are wanted too. It is known by the numbers of its
         words, so equal fingerprints never mix up two counts.
@@ -70,17 +70,16 @@ class Phrases:
             counts = np.bincount(numbers)
             example = np.empty(len(counts), np.int64)
             example[numbers] = np.arange(len(at))
-            yield self._spell(at[example], last + 1, hashes[example], counts)
+            yield self._spell(at[example], last + 1, counts)
 
             extends = np.zeros(len(self.continues), bool)
             extends[at] = self.continues[at]
             going = extends[at + 1]
             at, hashes, numbers = at[going], hashes[going], numbers[going]
 
-    def _spell(self, at: np.ndarray, size: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def _spell(self, at: np.ndarray, size: int, counts: np.ndarray) -> pa.Table:
         words = (self.spellings.take(self.words[at + offset]) for offset in range(size))
         columns = {
-            "fingerprint": hashes,
             "lang": self.languages.take(self.language[at]),
             "phrase": pc.binary_join_element_wise(*words, " "),
             "count": counts,
