@@ -40,6 +40,9 @@ TOP = 2000
 COUNTERS = 1 << 20
 # The filter of the survivors has at most 2 ** this many bytes.
 FILTER_BITS = 27
+# Nearly every task of the second pass reports every frequent phrase, so each gets this much text
+# if that leaves no core idle.
+TASK_BYTES = 256 << 20
 
 _SLICE_BYTES = 1 << 21
 _ROWS_HELD = 1 << 19
@@ -103,9 +106,9 @@ class PhraseCounter:
         waiting = []
         for phrases in _read(batches):
             waiting += [*phrases.counts(self.max_words, wanted), _word_counts(phrases)]
-            if sum(map(len, waiting)) > _ROWS_HELD:
+            if sum(map(len, waiting)) > max(_ROWS_HELD, 2 * len(waiting[0])):
                 waiting = [_added_up(waiting)]
-                if 2 * len(waiting[0]) > _ROWS_HELD:
+                if len(waiting[0]) > _ROWS_HELD:
                     yield from waiting.pop().to_batches()
         if waiting:
             yield from _added_up(waiting).to_batches()
@@ -134,9 +137,10 @@ def frequent_phrases(
     spark = docs.sparkSession
     language = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit("und"))
     texts = docs.select(text_of("text").alias("text"), language.alias("lang"))
-    most_words = texts.agg(F.expr("sum((octet_length(text) + 1) div 2)")).first()[0] or 0
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(math.ceil(most_words * max_words / min_count / counters), tasks)
+    size = texts.agg(F.expr("sum(octet_length(text) + 1)")).first()[0] or 0
+    # A word and the gap after it take two bytes at least, which bounds the mass.
+    needed = math.ceil(size / 2 * max_words / min_count / counters)
+    partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counter = PhraseCounter(min_count, max_words, partitions)
     with workspace(spark, "phrases") as store:
         survivors = store(
@@ -146,8 +150,10 @@ def frequent_phrases(
             .mapInArrow(lambda batches: counter.merge(batches), "key bigint")
         )
         bloom = spark.sparkContext.broadcast(_bloom_filter(survivors))
+    tasks = max(math.ceil(size / TASK_BYTES), spark.sparkContext.defaultParallelism)
     return materialize(
-        texts.mapInArrow(lambda batches: counter.count(batches, bloom.value), _COUNTS)
+        texts.coalesce(tasks)
+        .mapInArrow(lambda batches: counter.count(batches, bloom.value), _COUNTS)
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(f"count >= {min_count} OR phrase = ''")
