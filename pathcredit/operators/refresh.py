@@ -128,8 +128,9 @@ class JourneyStore:
             self.journeys.compact_if_wasteful()
 
     def _stored_keys(self, change: Change) -> DataFrame:
-        """The keys that the affected users have so far. Light users' follow from their touches."""
-        sizes = change.touches_before.where(~change.is_heavy).groupBy("uid").count()
+        """The keys that the affected users have so far. Most follow from their whole history."""
+        in_full = change.touches_before.where(~skew.is_among("uid", change.by_day))
+        sizes = in_full.groupBy("uid").count()
         if self._in_parts:
             last = f"(count - 1) div {journeys.PART_TOUCHES} + 1"
             sizes = sizes.selectExpr("uid", f"explode(sequence(1L, {last})) AS part_no")

@@ -101,14 +101,13 @@ class TouchLog(Log):
         latest = self.latest()
         version = latest.version + 1 if latest else 0
         users = {user["uid"]: dict(user) for user in ([] if anew else latest.frequent_users)}
+        limit = skew.heavy_key_rows(self.spark)
         for uid, touches in ({} if rows is None else skew.frequent_values(rows, "uid")).items():
             user = users.setdefault(uid, {"uid": uid, "touches": 0, "heavy_since": None})
             user["touches"] += touches
-        ranked = sorted(users.values(), key=lambda u: (u["heavy_since"] is None, -u["touches"]))
-        limit = skew.heavy_key_rows(self.spark)
-        for user in ranked:
             if user["heavy_since"] is None and user["touches"] > limit:
                 user["heavy_since"] = version
+        ranked = sorted(users.values(), key=_precedence)
         source = self.source or cause.source or f"{self.name} {uuid.uuid4().hex[:12]}"
         listed = ranked[: skew.MAX_LISTED_KEYS]
         return replace(cause, source=source, log_version=version, frequent_users=listed)
@@ -225,6 +224,11 @@ class Change:
         return [user.uid for user in users], days
 
 
+def _precedence(user: dict) -> tuple:
+    """The list of frequent users is bounded, and nobody who is heavy may drop off it."""
+    return user["heavy_since"] is None, user["heavy_since"] or 0, -user["touches"]
+
+
 def _heavy_users(cause: Cause) -> list[str | None]:
     since = {user["uid"]: user["heavy_since"] for user in cause.frequent_users}
     return [uid for uid, first in since.items() if first is not None and first <= cause.log_version]

@@ -83,7 +83,7 @@ def track_expiring_journeys(
             recent = table.read().where(F.col("day") >= F.lit(first_day) - silence_days)
             theirs = recent.join(spans.select("uid").distinct(), "uid", "left_semi").drop("day")
             spans = materialize(spans.unionByName(theirs.withColumn("stored", F.lit(True))))
-        joined, known = materialize(_join_spans(spans)), spans.where("stored")
+        joined, known = materialize(_join_spans(spans, silence)), spans.where("stored")
         same, day = ["uid", "ended_at", "touches"], day_number("ended_at").alias("day")
         changed = joined.join(known, same, "left_anti").select(*joined.columns, day)
         table.upsert(changed, known.join(joined, same, "left_anti").select("*", day), cause)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs: share generated code and spend little on compiling it.
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.pathcredit.buckets": "3",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
