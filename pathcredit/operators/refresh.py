@@ -174,7 +174,9 @@ class ModelStore(JourneyStore):
         Shares that another job has taken further cannot be wound back, and are refused.
         """
         merged = self.log.position_of(self.attribution)
-        if merged > min(version, max(self.log.position_of(self.tally.table), self.log.opening)):
+        counted = max(self.log.position_of(self.tally.table), self.log.opening)
+        merged_by_others = merged > counted and self.attribution.latest().operation == "MERGE"
+        if merged > version or merged_by_others:
             raise ProvenanceError(
                 f"another job has refreshed {self.attribution.name} to version {merged} of "
                 f"{self.log.name}, so the reports for version {version} need a new warehouse"

@@ -48,8 +48,11 @@ class ExportRefresh:
         """
         numbers = folder.append_new(self.bronze, files, folder.touches)
         if self.bronze.latest():
-            for change in self.bronze.changes(self.bronze.position_of(self.history)):
-                record = self.history.replace if change.opens else self.history.append
+            # Tables that were built from several deliveries at once are reported from there on.
+            built = self.bronze.position_of(self.store.attribution)
+            for change in self.bronze.changes(max(self._reported(), built - 1)):
+                is_first = self._reported() < self.bronze.opening
+                record = self.history.replace if is_first else self.history.append
                 record(self._report(change), change.cause)
         return numbers
 
@@ -59,6 +62,9 @@ class ExportRefresh:
             return self.history.read()
         return self.warehouse.spark.createDataFrame([], _RESULTS)
 
+    def _reported(self) -> int:
+        return self.bronze.position_of(self.history)
+
     def _report(self, change: Change) -> DataFrame:
         credit = materialize(self.store.credit_after(change.version))
         rates = reports.base_conversion_rate(gold.outcomes(self.store.journeys.read()))

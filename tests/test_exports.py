@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from pathcredit.operators import gold, journeys
+from pathcredit.operators.attribution import attribute
+from pathcredit.operators.tally import tally
 from pathcredit.plans import ingest, ingest_sql, workflow, workflow_sql
 from pathcredit.sources.audit import ProvenanceError
 from pathcredit.sources.csv_exports import read_exports
@@ -97,6 +99,17 @@ def test_a_new_export_is_delivered_into_the_workflows_tables(spark, warehouse, o
         deliver_again()
 
 
+def test_deliveries_go_on_from_tables_built_on_several_loads(spark, warehouse, odd_dir, tmp_path):
+    for name, lines in WEEKS.items():
+        ingest.csv_ingest(spark, odd_dir, warehouse, True, export(tmp_path, name, lines))
+    workflow.attribution_workflow(spark, odd_dir, warehouse, keep_bronze=True)
+    exports = export(tmp_path, "late.csv", ["a,2025-03-01 00:00:00,click,TV,0"])
+    result = workflow.csv_export_refresh(spark, odd_dir, warehouse, exports)
+    assert_same_rows(result.select("delivery_no", "touches").distinct(), [(2, 4), (3, 5)])
+    current = attribute(tally(read_exports(spark, exports)))
+    assert current.exceptAll(spark.table("gold_attribution")).isEmpty()
+
+
 def test_deliveries_that_are_stopped_at_every_write_end_the_same(spark, tmp_path, monkeypatch):
     named = [(name, line) for name, lines in WEEKS.items() for line in ["header", *lines]]
     lines = [(number, *row) for number, row in enumerate(named)]
