@@ -18,8 +18,6 @@ _CHANCE_ERRORS, _HALF_SUPPORT = 3, 5
 _ROWS_AT_ONCE = 1024
 _MAX_STEPS = 1000
 _TOLERANCE = 1e-5
-# Enough for the fits that only score a fold: their last steps mostly scale the weights up.
-_ROUGH_TOLERANCE = 1e-3
 
 
 class SparseRows(NamedTuple):
@@ -89,12 +87,7 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    rows: SparseRows,
-    grades: np.ndarray,
-    n_grades: int,
-    width: int,
-    ridge: float,
-    tolerance: float = _TOLERANCE,
+    rows: SparseRows, grades: np.ndarray, n_grades: int, width: int, ridge: float
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """The weights and ascending thresholds of greatest penalised likelihood, and if it was reached.
 
@@ -104,8 +97,7 @@ def fit_ordinal(
     scales = _relevance(rows, grades, width)
     used = scales > 0
     weights = np.zeros(width)
-    fitted = _fit(rows.only(used), grades, n_grades, scales[used], ridge, tolerance)
-    weights[used], cuts, converged = fitted
+    weights[used], cuts, converged = _fit(rows.only(used), grades, n_grades, scales[used], ridge)
     return weights, cuts, converged
 
 
@@ -126,7 +118,7 @@ def fit_calibrated(
         unseen = np.arange(len(grades)) % folds == fold
         if not unseen.all():
             weights, cuts, _ = fit_ordinal(
-                rows.where(~unseen), grades[~unseen], n_grades, width, ridge, _ROUGH_TOLERANCE
+                rows.where(~unseen), grades[~unseen], n_grades, width, ridge
             )
             scores[unseen] = rows.where(unseen).dot(weights) - cuts[-1]
     weights, cuts, converged = fit_ordinal(rows, grades, n_grades, width, ridge)
@@ -141,12 +133,7 @@ def fit_calibrated(
 
 
 def _fit(
-    rows: SparseRows,
-    grades: np.ndarray,
-    n_grades: int,
-    scales: np.ndarray,
-    ridge: float,
-    tolerance: float = _TOLERANCE,
+    rows: SparseRows, grades: np.ndarray, n_grades: int, scales: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """Thresholds are a start plus exponentiated gaps, which keeps them ordered."""
     width = len(scales)
@@ -171,7 +158,7 @@ def _fit(
         return loss + penalty @ point**2 / 2, slope + penalty * point
 
     penalty = np.append(np.full(width, ridge), np.full(n_grades - 1, _THRESHOLD_RIDGE))
-    point, converged = _minimize(objective, np.zeros(len(penalty)), tolerance)
+    point, converged = _minimize(objective, np.zeros(len(penalty)))
     weights, steps = unpack(point)
     return weights, np.cumsum(steps), converged
 
@@ -193,7 +180,7 @@ def _relevance(rows: SparseRows, grades: np.ndarray, width: int) -> np.ndarray:
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> tuple[np.ndarray, bool]:
     """Limited-memory BFGS with a backtracking line search, and whether it met the tolerance."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
@@ -218,6 +205,6 @@ def _minimize(
             history.append((direction, turned, curvature))
             scale = curvature / (turned @ turned)
         point, loss, slope = point + direction, next_loss, next_slope
-        if gain <= tolerance * max(loss, 1):
+        if gain <= _TOLERANCE * max(loss, 1):
             return point, True
     return point, False
