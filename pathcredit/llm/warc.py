@@ -2,7 +2,8 @@
 
 A record is as many rows (``record_id``, ``chunk_no``, ``data``) as its payload has chunks. The
 writer and the reader hold one chunk at a time and keep a running SHA-1, so a record of any size
-passes through in constant memory.
+passes through them in constant memory. A page that arrives as one value is held whole by Spark's
+scan, and its chunks are cut from that value one after another.
 """
 
 import base64
@@ -177,9 +178,12 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
 def _cut(records: DataFrame, size: int) -> DataFrame:
     """The chunk rows of each record. They leave the generator together and in order."""
     last = f"int(greatest(length(payload) - 1, 0) DIV {size})"
-    pieces = f"transform(sequence(0, last), i -> substring(payload, i * {size} + 1, {size}))"
-    chunks = records.withColumn("last", F.expr(last))
-    return chunks.selectExpr("* EXCEPT (payload)", f"posexplode({pieces}) AS (chunk_no, data)")
+    data = f"substring(payload, chunk_no * {size} + 1, {size}) AS data"
+    return (
+        records.withColumn("last", F.expr(last))
+        .withColumn("chunk_no", F.expr("explode(sequence(0, last))"))
+        .selectExpr("* EXCEPT (payload)", data)
+    )
 
 
 def _write_archive(chunks: Iterator[dict], folder: str, date: str, size: int) -> pa.RecordBatch:

@@ -47,6 +47,17 @@ def test_equal_payloads_revisit_the_largest_id(spark, pages, tmp_path, min_bytes
     )
 
 
+def test_payloads_are_cut_exactly_at_and_around_chunk_borders(spark, tmp_path):
+    texts = ["x" * size for size in (999, 1000, 1001, 2000)] + ["é0123456789" * 2_000_000]
+    rows = [(page_id, "u", text) for page_id, text in enumerate(texts)]
+    pages, folder = frame(spark, rows, "page_id bigint, url string, html string"), str(tmp_path)
+    warc.write_pages(pages, folder, chunk_bytes=1000)
+    assert_same_rows(
+        warc.summarize_records(warc.read_chunks(warc.list_archives(spark, folder))),
+        [record(page_id, text) for page_id, text in enumerate(texts)],
+    )
+
+
 def test_chunks_are_bounded_and_carry_running_digests(spark, pages, tmp_path):
     warc.write_pages(pages, str(tmp_path), chunk_bytes=1000)
     (tmp_path / "part-of-a-lost-attempt.warc.gz").write_bytes(b"unfinished")
