@@ -98,6 +98,10 @@ class TouchLog(Log):
         return rows.join(users, F.expr("uid <=> wanted"), "left_semi")
 
     def _described(self, rows: DataFrame | None, cause: Cause, anew: bool) -> Cause:
+        return self._with_users(rows, cause, anew)
+
+    def _with_users(self, rows: DataFrame | None, cause: Cause, anew: bool) -> Cause:
+        """The cause with the log's next version, and its frequent users once ``rows`` are added."""
         latest = self.latest()
         version = latest.version + 1 if latest else 0
         users = {user["uid"]: dict(user) for user in ([] if anew else latest.frequent_users)}
@@ -137,10 +141,21 @@ class UserLog(TouchLog):
 
 
 class DatedLog(TouchLog):
-    """Partitioned by ``date``, so that a query about some days opens only their files."""
+    """Partitioned by ``date``, so that a query about some days opens only their files.
+
+    Its layout does not depend on who is heavy. So users are counted afterwards, from one stored
+    column, and a delivery of text files is parsed only once.
+    """
 
     partition_by = ("date",)
 
+    def _described(self, rows: DataFrame | None, cause: Cause, anew: bool) -> Cause:
+        return self._with_users(None, cause, anew)
+
+    def _completed(self, cause: Cause, write_id: str, anew: bool) -> Cause:
+        folder = self.folder / self._partition_of(write_id)
+        return self._with_users(self.spark.read.schema("uid string").parquet(folder), cause, anew)
+
     def _arranged(self, rows: DataFrame, cause: Cause) -> DataFrame:
         dated = rows.withColumn("date", utc_date("time")).hint("rebalance", "date")
         return dated.sortWithinPartitions("date", *self.sort_by)

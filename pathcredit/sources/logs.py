@@ -102,6 +102,10 @@ class Log(GrowingTable):
         """The rows as they are stored."""
         return rows
 
+    def _completed(self, cause: Cause, write_id: str, anew: bool) -> Cause:
+        """What the audit should say about a delivery, now that its rows are stored."""
+        return cause
+
     def _deliver(self, rows: DataFrame, cause: Cause, anew: bool) -> None:
         cause = self._described(rows, cause, anew)
         rows = self._arranged(rows, cause)
@@ -109,6 +113,7 @@ class Log(GrowingTable):
             rows = rows.to(StructType.fromDDL(self.latest().columns))
         rows, counts = counted(rows, total="true")
         write_id = self._save_partition(rows)
+        cause = self._completed(cause, write_id, anew)
         if anew:
             self._begin_anew(write_id, rows, cause, counts.get["total"])
         else:

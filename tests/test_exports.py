@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from pathcredit.operators import gold, journeys
 from pathcredit.operators.attribution import attribute
 from pathcredit.operators.tally import tally
 from pathcredit.plans import ingest, ingest_sql, workflow, workflow_sql
-from pathcredit.sources.audit import ProvenanceError
+from pathcredit.sources.audit import Cause, ProvenanceError
 from pathcredit.sources.csv_exports import read_exports
 from pathcredit.sources.warehouse import Warehouse
 from tests.made_up import ODD_SPEND
@@ -47,6 +48,24 @@ def test_a_date_filter_prunes_partitions(spark, warehouse, empty_dir, tmp_path,
     assert tuples(spark.table("bronze").where("date IS NULL").select("channel")) == [("App",)]
 
 
+def test_a_delivery_is_parsed_once_and_its_heavy_users_are_known(
+    spark, warehouse, tmp_path, short_legs
+):
+    parsed, bronze = spark.sparkContext.accumulator(0), gold.bronze(warehouse)
+
+    @F.udf("string")
+    def noted(uid):
+        parsed.add(1)
+        return uid
+
+    lines = [f"robot,2025-03-0{day} 12:00:00,click,Mail,0" for day in range(3, 7)]
+    touches = read_exports(spark, export(tmp_path, "robot.csv", lines))
+    for batch_no in (1, 2):
+        bronze.append(touches.withColumn("uid", noted("uid")), Cause(batch_no))
+    assert parsed.value == 2 * len(lines)
+    assert bronze.latest().frequent_users == [{"uid": "robot", "touches": 8, "heavy_since": 1}]
+
+
 def test_malformed_lines_of_any_folder_are_kept_as_written(spark, warehouse, empty_dir, tmp_path):
     time = "2025-03-03T10:00:00Z"
     faulty = {
