@@ -105,13 +105,15 @@ def removal_graph(matrix: DataFrame) -> DataFrame:
 def pack_chains(matrix: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """One row per chain, with its ``edges`` in descending order of their states.
 
-    The size of each chain is checked before its edges are gathered.
+    A chain with too many edges is an error, raised before they are put into one row. Without
+    ``by``, its task stops fetching at the first edge too many.
     """
     limit = max_chain_edges(matrix.sparkSession)
     message = f"'a chain has more than {limit} edges; raise {CHAIN_EDGES_SETTING}'"
     fields = ", ".join(["start_state", "end_state", "transition_probability", *extra])
+    fetched = matrix if by else matrix.limit(limit + 1)
     return (
-        matrix.withColumn("_edges", F.count("*").over(Window.partitionBy(*by)))
+        fetched.withColumn("_edges", F.count("*").over(Window.partitionBy(*by)))
         .where(f"assert_true(_edges <= {limit}, {message}) IS NULL")
         .groupBy(*by)
         .agg(F.expr(f"sort_array(collect_list(struct({fields})), false) AS edges"))

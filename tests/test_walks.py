@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from pathcredit.operators import absorbing, campaign_chain, higher_order, large_chain
+from pathcredit.operators import absorbing, campaign_chain, chain, higher_order, large_chain
 from pathcredit.operators.chain import CHAIN_EDGES_SETTING, MAX_CHAIN_EDGES, transition_counts
 from pathcredit.operators.tally import tally
 from pathcredit.operators.walks import MAX_DENSE_STATES
@@ -152,6 +152,22 @@ def test_too_many_edges_for_one_task_are_solved_by_joins(spark):
     assert_same_rows(result, [(state, *values) for state, values in slow.solve(steps).items()])
 
 
+@pytest.mark.parametrize("by", [(), ["segment"]])
+def test_a_chain_is_packed_whole_or_refused(spark, by):
+    session = spark.newSession()
+    session.conf.set(CHAIN_EDGES_SETTING, "3")
+
+    def packed(edges):
+        columns = "'Start' AS start_state", "string(id) AS end_state", "1 AS segment"
+        matrix = session.range(edges).selectExpr(*columns, f"1 / {edges} AS transition_probability")
+        return tuples(chain.pack_chains(matrix, by).select("edges.end_state"))
+
+    assert packed(3) == [(["2", "1", "0"],)]
+    for edges in (4, 1000):
+        with pytest.raises(Exception, match="more than 3 edges"):
+            packed(edges)
+
+
 def test_large_chain_effects_keep_their_bound_with_a_hub_and_a_robot(spark, short_legs):
     rng = random.Random(5)
     campaigns = [f"#{number}" for number in range(60)] + ["#hub"] * 30
