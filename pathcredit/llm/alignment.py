@@ -2,49 +2,47 @@
 
 import numpy as np
 
+# The fewest and the most rows of a strip. Its bit masks take up to their square in memory.
+STRIP_ROWS = 256, 8192
+
 
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
     """The fewest insertions and deletions that turn ``a`` into ``b``, or ``limit + 1`` if more.
 
-    An alignment of at most ``limit`` edits never leaves a band of ``limit + 1`` diagonals, so
-    only that band of the table is computed, a column at a time.
+    An alignment of at most ``limit`` edits never leaves a band of ``limit + 1`` diagonals. So the
+    table is cut into strips of rows, and each computes only the columns where the band crosses it.
     """
     a, b = _without_common_ends(*((a, b) if len(a) >= len(b) else (b, a)))
     excess = len(a) - len(b)
     if excess > limit or not len(b):
         return min(excess, limit + 1)
     slack = (limit - excess) // 2
-    width = excess + 2 * slack + 1
-    band, lowest = (1 << width) - 1, 1 << width - 1
-
-    rows = a.tolist()
-    # For each symbol, a row and a bit for every row from there on that holds the symbol.
-    places: dict[int, tuple[int, int]] = {}
-
-    def enter(row: int, top: int) -> None:
-        first, bits = places.get(rows[row], (row, 0))
-        if first < top:
-            bits >>= top - first
-            first = top if bits else row
-        places[rows[row]] = first, bits | 1 << row - first
-
-    for row in range(min(width, len(rows))):
-        enter(row, 0)
-
-    # ``level`` has a 0 for each row of the band at which the common subsequence grows by one.
-    level, common_above, top = band, 0, 0
-    for column, symbol in enumerate(b.tolist()):
-        if column > slack:
-            common_above += ~level & 1
-            level, top = level >> 1 | lowest, top + 1
-            if top + width <= len(rows):
-                enter(top + width - 1, top)
-        first, bits = places.get(symbol, (top, 0))
-        matched = level & (bits << first - top if first >= top else bits >> top - first)
-        level = (level + matched | level - matched) & band
-
-    common = common_above + width - level.bit_count()
-    return min(len(a) + len(b) - 2 * common, limit + 1)
+    height = min(max(2 * limit, STRIP_ROWS[0]), STRIP_ROWS[1])
+
+    rows, columns = a.tolist(), b.tolist()
+    # A 1 for each column at which the common subsequence with the rows so far grows.
+    gains = [0] * len(columns)
+    for top in range(0, len(rows), height):
+        crossed = slice(max(top - excess - slack, 0), top + height + slack)
+        gains[crossed] = _gains_below(rows[top : top + height], columns[crossed], gains[crossed])
+    return min(len(a) + len(b) - 2 * sum(gains), limit + 1)
+
+
+def _gains_below(rows: list[int], columns: list[int], gains_above: list[int]) -> list[int]:
+    """Carry the columns' gains through one strip. A gain is the carry of an addition."""
+    places: dict[int, int] = {}
+    for row, symbol in enumerate(rows):
+        places[symbol] = places.get(symbol, 0) | 1 << row
+
+    # ``level`` has a 0 for each row at which the common subsequence grows by one.
+    level = full = (1 << len(rows)) - 1
+    gains = []
+    for symbol, carry in zip(columns, gains_above):
+        matched = level & places.get(symbol, 0)
+        total = level + matched + carry
+        gains.append(total > full)
+        level = total & full | level - matched
+    return gains
 
 
 def _without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

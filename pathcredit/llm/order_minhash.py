@@ -155,7 +155,9 @@ def _decode(encoded: pa.Array) -> list[np.ndarray]:
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
     """How many words or k-mers two texts have in common, repeats counted."""
-    return len(np.intersect1d(_labelled(a), _labelled(b), assume_unique=True))
+    a, b = np.sort(a), np.sort(b)
+    earlier = np.arange(len(a)) - a.searchsorted(a)
+    return int(np.count_nonzero(earlier < b.searchsorted(a, "right") - b.searchsorted(a)))
 
 
 def _labelled(kmers: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pathcredit.llm import flat_graph
+from pathcredit.llm import alignment, flat_graph
 from pathcredit.llm.alignment import banded_distance
 from pathcredit.llm.batches import flat_bytes, slices
 from pathcredit.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -63,7 +63,9 @@ def test_words_follow_the_word_rule(texts):
     assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
-def test_banded_distance_is_exact_up_to_its_limit():
+@pytest.mark.parametrize("strip_rows", [alignment.STRIP_ROWS, (1, 1), (2, 7)])
+def test_banded_distance_is_exact_up_to_its_limit(monkeypatch, strip_rows):
+    monkeypatch.setattr(alignment, "STRIP_ROWS", strip_rows)
     draw = random.Random(1)
     for _ in range(3000):
         symbols = range(draw.choice([2, 3, 20]))
