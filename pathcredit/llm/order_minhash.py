@@ -10,6 +10,7 @@ more of them than replaced words alone could.
 import hashlib
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pathcredit.llm.words import GOLDEN, Words, mix, window_hashes
 
 # Absorbs the rounding of products like (1 - 0.8) * 10.
 ROUNDING = 1e-9
-_CELLS_AT_ONCE = 1 << 22
+# So few that the ranks stay in the processor's cache while they are searched.
+_CELLS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,15 @@ class OrderMinHash:
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``buckets``, and a ``digest`` that only texts with the same words share."""
         words = Words(texts)
-        digests, buckets = [], []
-        for text, hashes in zip(texts, np.split(words.hashes, words.bounds[1:-1])):
-            content = hashes if len(hashes) else text.as_py().encode()
+        halves, bounds = words.hashes.astype("<u4"), words.bounds.tolist()
+        windows, digests, kmers = window_hashes(halves, self.kmer_words), [], []
+        for row, (start, end) in enumerate(pairwise(bounds)):
+            content = words.hashes[start:end] if start < end else texts[row].as_py().encode()
             digests.append(hashlib.blake2b(content, digest_size=16).digest())
-            buckets.append(self._buckets(_labelled(self._kmers(hashes.astype("<u4")))))
-        return struct_of(digest=pa.array(digests, pa.binary()), buckets=_as_lists(buckets))
+            last = end - self.kmer_words
+            own = windows[start : last + 1] if start <= last else self._kmers(halves[start:end])
+            kmers.append(_numbered(own))
+        return struct_of(digest=pa.array(digests, pa.binary()), buckets=self._buckets(kmers))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``words`` at four bytes a word, and its ``length`` in k-mers."""
@@ -115,21 +120,31 @@ class OrderMinHash:
     def _kmers(self, words: np.ndarray) -> np.ndarray:
         return window_hashes(words, min(self.kmer_words, max(len(words), 1)))
 
-    def _buckets(self, labelled: np.ndarray) -> np.ndarray:
-        if not len(labelled):
-            return labelled
-        places = np.empty((self.sketches, min(self.picks, len(labelled))), np.int64)
+    def _buckets(self, numbered: list[np.ndarray]) -> pa.ListArray:
+        """The sketches of each text's numbered k-mers. A text without k-mers has none."""
+        labelled, counts = mix(np.concatenate(numbered)), np.array(list(map(len, numbered)))
+        bounds = offsets_of(counts[counts > 0])
+        places = np.zeros((len(bounds) - 1, self.picks, self.sketches), np.int64)
+        for own, (start, end) in zip(places, pairwise(bounds.tolist())):
+            self._pick(labelled[start:end], own[: end - start])
+        # The places that a short text leaves unused are zero, so they sort first.
+        places.sort(axis=1)
+        unused = (self.picks - np.diff(bounds))[:, None]
+        buckets = np.tile(self._orders, (len(places), 1))
+        for pick in range(self.picks):
+            extended = buckets * GOLDEN + labelled[bounds[:-1, None] + places[:, pick]]
+            buckets = np.where(pick < unused, buckets, extended)
+        return lists(offsets_of(self.sketches * (counts > 0)), buckets.ravel().view(np.int64))
+
+    def _pick(self, labelled: np.ndarray, places: np.ndarray) -> None:
+        """Fill each column of ``places`` with those of the smallest k-mers in one order."""
         step = max(_CELLS_AT_ONCE // len(labelled), 1)
         for at in range(0, self.sketches, step):
             ranks = self._orders[at : at + step, None] * labelled
             rows = np.arange(len(ranks))
-            for pick in range(places.shape[1]):
-                places[at : at + step, pick] = smallest = ranks.argmin(axis=1)
+            for picked in places:
+                picked[at : at + step] = smallest = ranks.argmin(axis=1)
                 ranks[rows, smallest] = 2**64 - 1
-        buckets = self._orders
-        for kmers in labelled[np.sort(places, axis=1)].T:
-            buckets = buckets * GOLDEN + kmers
-        return buckets
 
     def _edits(self, both: np.ndarray | int) -> np.ndarray:
         """How many words of two near copies, with ``both`` words in all, may stay unmatched."""
@@ -162,12 +177,17 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 
 def _labelled(kmers: np.ndarray) -> np.ndarray:
     """Hash each k-mer or word with the number of its earlier occurrences, making them distinct."""
+    return mix(_numbered(kmers))
+
+
+def _numbered(kmers: np.ndarray) -> np.ndarray:
+    """Add to the upper half of each k-mer the number of its earlier occurrences."""
     ordered = np.sort(kmers)
     if not (ordered[1:] == ordered[:-1]).any():
-        return mix(kmers)
+        return kmers
     earlier, order = np.empty(len(kmers), np.uint64), np.argsort(kmers, kind="stable")
     earlier[order] = np.arange(len(kmers)) - ordered.searchsorted(ordered)
-    return mix(kmers + (earlier << 32))
+    return kmers + (earlier << 32)
 
 
 def _as_lists(parts: list[np.ndarray]) -> pa.ListArray:

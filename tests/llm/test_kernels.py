@@ -89,6 +89,15 @@ def test_the_cut_is_the_cheapest_labelling():
         assert source_side(terminals, edges) == list(best)
 
 
+def test_a_sketch_does_not_depend_on_the_other_texts_of_its_batch():
+    # Made-up texts with no k-mer, with fewer than a sketch picks, and with repeated ones.
+    texts = ["", "?!", *(" ".join("abcdefghij"[:size]) for size in range(1, 11)), "a b " * 3000, ""]
+    method = OrderMinHash()
+    alone = [method.sketch(pa.array([text]))[0].as_py() for text in texts]
+    assert method.sketch(pa.array(texts)).to_pylist() == alone
+    assert [len(sketch["buckets"]) for sketch in alone] == [0, 0, *[method.sketches] * 11, 0]
+
+
 def test_sketches_notice_the_order_of_equal_kmers():
     passages = [prose(seed, 200) for seed in range(12)]
     text = " ".join(passages)
