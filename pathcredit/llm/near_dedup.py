@@ -8,7 +8,11 @@ a bucket. They are reached without listing those pairs:
    copies in linear work, however large it is.
 3. Texts that share too few k-mers with all other classes together are set aside. That empties
    the buckets which only a common passage has filled.
-4. What is left of each bucket is compared in tiles of bounded size, across classes only.
+4. Buckets that hold much the same texts become one crowd, in which two texts meet only once.
+5. Each crowd is compared in tiles of bounded size, across classes only. Its tiles grow with it,
+   so that a text is copied to a fixed number of them until they are as large as they may be.
+
+Inside a tile, every two texts of different classes still have their shared words counted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +26,8 @@ from pathcredit.llm.storage import Store, workspace
 from pathcredit.sources.scratch import materialize
 
 BLOCK_KMERS = 1 << 16
+# The blocks of a large crowd may be this many times as large as those of a small one.
+BLOCK_GROWTH = 16
 
 
 def near_duplicate_classes(
@@ -53,11 +59,12 @@ def near_duplicate_classes(
         first = component_roots(_links_to_pivots(members, encoded, method), store)
         crowded = members.where("bucket_size > 2 AND id != pivot").select("bucket", "id")
         linkable = store(_may_link_further(crowded, encoded, first, method))
-        remaining = store(crowded.join(linkable, "id"))
-        tiled = tiles(in_blocks(remaining, "bucket", "class_id", F.col("length"), block_kmers))
+        crowds = store(_crowds(linkable, store))
+        blocks = in_blocks(crowds, "crowd", "class_id", F.col("length"), block_kmers, BLOCK_GROWTH)
         links = (
-            tiled.join(encoded.select("id", "words"), "id")
-            .groupBy("bucket", "low", "high")
+            tiles(blocks.join(encoded.select("id", "words"), "id"))
+            .repartition("crowd", "low", "high")
+            .groupBy("crowd", "low", "high")
             .applyInArrow(lambda tile: method.link_tile(tile), "a bigint, b bigint")
         )
         roots = _chain(first, component_roots(links, store))
@@ -127,15 +134,15 @@ def _links_to_pivots(members: DataFrame, encoded: DataFrame, method: OrderMinHas
 def _may_link_further(
     crowded: DataFrame, encoded: DataFrame, roots: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """The ``id``, ``class_id`` and ``length`` of the texts that might link to another class.
+    """The ``id``, ``class_id``, ``length`` and ``buckets`` of texts that may link to another class.
 
     A k-mer that no other class holds can never be matched there. Each such k-mer counts against
     its first and last holder, which needs no join on k-mers and errs towards keeping a text.
     """
     texts = (
-        encoded.join(crowded, "id", "left_semi")
+        encoded.join(crowded.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
         .join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .selectExpr("id", "coalesce(root, id) AS class_id", "length", "words")
+        .selectExpr("id", "coalesce(root, id) AS class_id", "length", "buckets", "words")
     )
     kmers = sliced_udf(method.labelled_kmers, "array<bigint>")
     private = (
@@ -157,6 +164,41 @@ def _may_link_further(
     return texts.drop("words").join(private, "id", "left").where(enough).drop("private")
 
 
+def _crowds(texts: DataFrame, store: Store) -> DataFrame:
+    """One row per text and ``crowd``, with those of its ``buckets`` that belong to the crowd.
+
+    A long common passage fills a bucket of every sketch with much the same texts. Each bucket of
+    several classes joins the crowd of the smallest id that any of its texts meets. A crowd that
+    would hold more pairs than its buckets do falls apart into these again.
+    """
+    rows = texts.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+    totals = F.min("id").alias("met"), F.expr("min(class_id) < max(class_id) AS mixed")
+    rows = with_totals(rows, "bucket", "id", *totals, having="mixed")
+    rows = store(rows.withColumn("met", F.min("met").over(Window.partitionBy("id"))))
+    rows = store(with_totals(rows, "bucket", "id", F.min("met").alias("crowd")))
+    own = "id", "class_id", "length"
+    gathered = rows.groupBy("crowd", *own).agg(F.collect_list("bucket").alias("buckets"))
+    savings = (
+        _pairs_across_classes(rows, "crowd", "bucket")
+        .select("crowd", "pairs")
+        .union(_pairs_across_classes(gathered, "crowd").selectExpr("crowd", "-pairs"))
+        .groupBy("crowd")
+        .agg(F.expr("sum(pairs) >= 0 AS pays"))
+    )
+    parts = "explode(if(pays, array(buckets), transform(buckets, one -> array(one)))) AS part"
+    return (
+        lookup(gathered, savings, "crowd", "id")
+        .selectExpr("*", parts)
+        .selectExpr("if(pays, crowd, part[0]) AS crowd", *own, "part AS buckets")
+    )
+
+
+def _pairs_across_classes(rows: DataFrame, *group: str) -> DataFrame:
+    """How many ordered ``pairs`` of each group's rows differ in their class."""
+    sizes = rows.groupBy(*group, "class_id").count()
+    return sizes.groupBy(*group).agg(F.expr("pow(sum(count), 2) - sum(pow(count, 2)) AS pairs"))
+
+
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each node's root after ``second`` has merged some of the roots of ``first``."""
     merged = second.selectExpr("node AS root", "root AS merged")

@@ -83,13 +83,12 @@ class OrderMinHash:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links (``a``, ``b``) that join all classes with near copies across a tile's two blocks.
 
-        Classes that are joined already are not compared, so there are fewer links than classes.
+        Only texts that have one of their ``buckets`` in common are aligned. Classes that are
+        joined already are not compared, so there are fewer links than classes.
         """
         sequences = _decode(tile["words"])
         lengths = np.array([len(words) for words in sequences])
-        bounds = offsets_of(lengths)
-        labelled = np.concatenate([_labelled(words) for words in sequences])
-        distinct, numbers = np.unique(labelled, return_inverse=True)
+        index, buckets = _WordIndex(sequences), list(map(set, tile["buckets"].to_pylist()))
         classes = tile["class_id"].to_numpy().copy()
         block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
 
@@ -100,13 +99,13 @@ class OrderMinHash:
                 others[:probe] = False
             if not others.any():
                 continue
-            held = np.zeros(len(distinct), np.int32)
-            held[numbers[bounds[probe] : bounds[probe + 1]]] = 1
-            shared = np.add.reduceat(held[numbers], bounds[:-1])
-            both = lengths + lengths[probe]
-            for other in np.flatnonzero(others & (both - 2 * shared <= self._edits(both))):
+            both, unshared = lengths + lengths[probe], index.unshared(probe)
+            for other in np.flatnonzero(others & (unshared <= self._edits(both))):
                 a, b = classes[probe], classes[other]
-                if a != b and self._align(sequences[probe], sequences[other], int(shared[other])):
+                if a == b or buckets[probe].isdisjoint(buckets[other]):
+                    continue
+                shared = int(both[other] - unshared[other]) // 2
+                if self._align(sequences[probe], sequences[other], shared):
                     links.append((a, b))
                     classes[classes == b] = a
         a, b = np.array(links, np.int64).reshape(-1, 2).T
@@ -164,6 +163,35 @@ class OrderMinHash:
         return any(banded_distance(a, b, limit) <= limit for limit in limits)
 
 
+class _WordIndex:
+    """Counts exactly in how many words, repeats included, one text differs from each other one.
+
+    A word is listed with the texts that hold it or, if most do, with those that lack it. So a
+    passage that all texts share costs nothing when they are compared.
+    """
+
+    def __init__(self, sequences: list[np.ndarray]):
+        count = len(sequences)
+        words = np.concatenate(list(map(_labelled, sequences)))
+        _, words, holders = np.unique(words, return_inverse=True, return_counts=True)
+        usual = 2 * holders > count
+        majority, bounds = np.flatnonzero(usual), offsets_of(list(map(len, sequences)))
+        self._listed = [
+            np.setxor1d(own, majority, assume_unique=True) for own in np.split(words, bounds[1:-1])
+        ]
+        self._sizes, words = np.array(list(map(len, self._listed))), np.concatenate(self._listed)
+        self._texts = np.repeat(np.arange(count, dtype=np.int32), self._sizes)[np.argsort(words)]
+        self._counts = np.where(usual, count - holders, holders)
+        self._ends = np.cumsum(self._counts)
+
+    def unshared(self, probe: int) -> np.ndarray:
+        """For every text, the words that only it or only the probe holds."""
+        counts, ends = self._counts[self._listed[probe]], self._ends[self._listed[probe]]
+        places = np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
+        alike = np.bincount(self._texts[places], minlength=len(self._sizes))
+        return self._sizes + self._sizes[probe] - 2 * alike
+
+
 def _decode(encoded: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(words, "<u4").astype(np.uint64) for words in encoded.to_pylist()]
 

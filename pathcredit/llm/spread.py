@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 SALTS = 1024
 # The bitmap of ``sieve`` has at most this many rows of 64 bits, whatever it describes.
 BITMAP_ROWS = 1 << 20
+# Blocks that may grow do so once a group would need more than this many.
+FEW_BLOCKS = 16
 
 
 def lookup(
@@ -49,12 +51,16 @@ def sieve(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, Data
     return tested.where(hit).select("row.*"), tested.where(~hit).select("row.*")
 
 
-def in_blocks(rows: DataFrame, group: str, label: str, size: Column, limit: int) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, group: str, label: str, size: Column, limit: int, growth: int = 1
+) -> DataFrame:
     """Deal each group's rows, by their ``id``, into ``blocks`` whose sizes sum to about ``limit``.
 
     Rows that share a ``label`` other than null need no comparing with each other. Those of a
     group's largest label get blocks of their own, numbered after the ``active`` ones of the rest.
+    A large group gets blocks of up to ``growth`` times the limit before it gets more of them.
     """
+    room = f"least(greatest(total / {FEW_BLOCKS}, {limit}), {limit * growth})"
     layout = (
         rows.groupBy(group, F.col(label).alias("label"))
         .agg(F.sum(size).alias("size"))
@@ -66,8 +72,8 @@ def in_blocks(rows: DataFrame, group: str, label: str, size: Column, limit: int)
         .selectExpr(
             group,
             "top.label AS largest",
-            f"ceil(top.size / {limit}) AS settled",
-            f"ceil((total - top.size) / {limit}) AS active",
+            f"ceil(top.size / {room}) AS settled",
+            f"ceil((total - top.size) / {room}) AS active",
         )
     )
     draw = f"xxhash64(id, {group})"

@@ -54,6 +54,22 @@ def test_classes_are_those_of_aligning_all_pairs(spark):
     assert_same_rows(classes, [(node, root, node == root, 1) for node, root in roots.items()])
 
 
+def test_texts_around_a_long_passage_are_copied_to_a_fixed_number_of_tiles(spark, monkeypatch):
+    passage, copies = prose("passage", 200), []
+    texts = [f"{passage} {prose(seed, 45 + seed % 20)}" for seed in range(400)]
+    texts += [edited(text, seed, 3) for seed, text in enumerate(texts[100:140])]
+
+    def counted_tiles(blocks):
+        copies.append(spread.tiles(blocks).count())
+        return spread.tiles(blocks)
+
+    monkeypatch.setattr("pathcredit.llm.near_dedup.tiles", counted_tiles)
+    classes = near_duplicate_classes(frame(spark, list(enumerate(texts)), DOCS), block_kmers=2000)
+    expected = [(n, n if n < 400 else n - 300) for n in range(len(texts))]
+    assert_same_rows(classes.select("doc_id", "class_id"), expected)
+    assert 0 < sum(copies) <= 17 * len(texts)
+
+
 def test_copies_with_replaced_words_are_found_as_plain_edit_distance_finds_them(spark):
     draw, common, docs = random.Random(1), prose("common", 300).split(), []
     for percent in (1, 3, 5, 10, 15):
