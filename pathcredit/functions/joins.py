@@ -1,10 +1,15 @@
-"""Equi-joins in which a null key is a value like any other."""
+"""Equi-joins in which a null key is a value like any other, and a filter that precedes them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter of 64-bit words. With these, about one in 200 absent keys passes for present.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 5
+MAX_FILTER_WORDS = 1 << 21
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null matches null."""
@@ -14,3 +19,24 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in theirs.items()})
     return joined.drop(*theirs.values())
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and a few others, without shuffling any.
+
+    They are tested against a broadcast Bloom filter of bounded size, which lets more rows pass
+    once it is full. An exact comparison has to follow.
+    """
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*keys).union(wanted.select(*keys)).schema
+    hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    words = min(wanted.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = f"shiftrightunsigned(_hash, 32) % {words} AS _word"
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(BITS_PER_KEY))
+    mask = f"{' | '.join(bits)} AS _mask"
+    tested, listed = (
+        side.withColumn("_hash", hashed).selectExpr("*", word, mask) for side in (rows, wanted)
+    )
+    bloom = listed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    passed = tested.join(F.broadcast(bloom), "_word").where("_bits & _mask = _mask")
+    return passed.drop("_hash", "_word", "_mask", "_bits")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pathcredit.functions.joins import join_on
+from pathcredit.functions.joins import join_on, possible_matches
 from pathcredit.operators import gold
 from pathcredit.operators.days import on_days_of
 from pathcredit.operators.skew import join_lookup
@@ -11,6 +11,7 @@ from pathcredit.schemas import TOUCH_COLUMNS
 from pathcredit.sources.audit import Cause
 from pathcredit.sources.csv_exports import watch_exports
 from pathcredit.sources.files import Folder
+from pathcredit.sources.scratch import materialize
 from pathcredit.sources.warehouse import Warehouse
 from pathcredit.streaming.runner import STREAM, writer
 
@@ -39,6 +40,7 @@ def add_new_touches(
 
     A copy may come any time later, so no watermark could ever release streaming state. The log
     itself is the memory instead, and only the days that a micro-batch mentions are read from it.
+    Late touches can mention every day, so only rows that may equal an offered one are shuffled.
     """
     added = warehouse.log(ADDED_TOUCHES)
 
@@ -49,7 +51,8 @@ def add_new_touches(
         if added.exists():
             known = known.unionByName(added.read().select(*TOUCH_COLUMNS))
         offered = batch.select(*TOUCH_COLUMNS).distinct()
-        repeats = join_lookup(on_days_of(known, batch), offered, TOUCH_COLUMNS, "left_semi")
+        suspects = materialize(possible_matches(on_days_of(known, batch), batch, TOUCH_COLUMNS))
+        repeats = join_lookup(suspects, offered, TOUCH_COLUMNS, "left_semi")
         added.append(join_on(offered, repeats.distinct(), TOUCH_COLUMNS, "left_anti"), cause)
 
     return writer(stream, warehouse, ADDED_TOUCHES, interval).foreachBatch(apply).start()

@@ -10,6 +10,8 @@ from pathcredit.operators.tally import tally
 from pathcredit.operators.touch_log import MAX_NAMED_USERS
 from pathcredit.sources.audit import Cause
 from pathcredit.sources.warehouse import Warehouse
+from pathcredit.streaming import ingest
+from pathcredit.streaming.runner import watch_folder
 from tests.support import assert_same_rows, at, rows_read, task_totals, tuples
 
 
@@ -52,6 +54,27 @@ def test_more_untouched_users_add_no_written_or_shuffled_rows(cluster):
     assert_same_rows(running.table.read(), tally(everything))
 
 
+def test_dropping_repeated_touches_does_not_shuffle_the_log(cluster, tmp_path):
+    labels = "*", "'click' AS interaction", "string(NULL) AS campaign_id"
+    stored = visits(cluster, 20_000).selectExpr(*labels)
+    repeats = visits(cluster, 50).selectExpr(*labels)
+    late = repeats.selectExpr("nullif(md5(uid), md5(md5('0'))) AS uid", "* EXCEPT (uid)")
+    repeats.union(late).union(late).write.parquet(str(tmp_path / "landed"))
+    stream = watch_folder(cluster, str(tmp_path / "landed"), late.schema.toDDL())
+    warehouse, status = Warehouse.scratch(cluster), cluster.sparkContext._jsc.sc()
+
+    def shuffled_bytes():
+        status.listenerBus().waitUntilEmpty()
+        return status.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    wider = stored.withColumn("conversion", stored.conversion.cast("bigint"))
+    before = shuffled_bytes()
+    ingest.add_new_touches(stream, warehouse, wider).awaitTermination()
+    assert shuffled_bytes() - before < 5 * stored.count()
+    added = warehouse.log(ingest.ADDED_TOUCHES).read()
+    assert_same_rows(added, late.select(added.columns))
+
+
 def test_the_latest_journeys_are_chosen_without_a_shuffle(cluster, capsys):
     store = JourneyStore(Warehouse.scratch(cluster)).start(visits(cluster, 100))
     store.deliver(visits(cluster, 10, day=9), 1)
