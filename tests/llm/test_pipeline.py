@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pathcredit.llm import jobs
+from pathcredit.llm import jobs, spread
 from pathcredit.llm.token_cache import tokenizer_path
-from tests.llm.support import edited, prose
-from tests.support import arrow_table, assert_same_rows
+from tests.llm.support import DOCS, edited, prose
+from tests.support import arrow_table, assert_same_rows, frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, row string, score string, spans string",
@@ -77,3 +77,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         results = list(pool.map(lambda job: job(spark, data_dir).collect(), everything))
     assert results == [[]] * len(everything)
+
+
+def test_texts_with_a_common_passage_are_not_compared_once_per_sketch(spark, tmp_path, monkeypatch):
+    passage, copies = prose("passage", 200), []
+    distinct = [(n, f"{passage} {prose(n, 50)}") for n in range(60)]
+    near = [(100 + n, edited(body, n, 2)) for n, body in distinct[30:]]
+
+    def counted_tiles(blocks):
+        copies.append(spread.tiles(blocks).count())
+        return spread.tiles(blocks)
+
+    monkeypatch.setattr("pathcredit.llm.near_dedup.tiles", counted_tiles)
+    docs = frame(spark, distinct + near, DOCS)
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path)), distinct)
+    assert 0 < sum(copies) <= 2 * docs.count()
