@@ -101,7 +101,7 @@ class JourneyStore:
             self._redo_journeys(change)
 
     def _redo_days(self, change: Change) -> None:
-        pieces = journeys.daily_pieces(change.touches.where(change.is_heavy))
+        pieces = journeys.daily_pieces(change.heavy_touches)
         if change.by_day:
             earlier = join_on(self.days.read(), change.heavy_days, ["uid", "day"], "left_semi")
             self.days.upsert(pieces, earlier, change.cause)
@@ -111,9 +111,7 @@ class JourneyStore:
 
     def _redo_journeys(self, change: Change) -> None:
         """Spell out the heavy users' journeys from their pieces, and the others' from touches."""
-        light = change.touches.where(~change.is_heavy)
-        if len(change.heavy) < skew.MAX_LISTED_KEYS:
-            light = skew.KeySplit(["uid"], light)
+        light = change.light_touches
         rows = journeys.journey_parts(light) if self._in_parts else journeys.user_journeys(light)
         if change.heavy:
             pieces = self.days.read()
@@ -129,8 +127,7 @@ class JourneyStore:
 
     def _stored_keys(self, change: Change) -> DataFrame:
         """The keys that the affected users have so far. Most follow from their whole history."""
-        in_full = change.touches_before.where(~skew.is_among("uid", change.by_day))
-        sizes = in_full.groupBy("uid").count()
+        sizes = change.touches_before.groupBy("uid").count()
         if self._in_parts:
             last = f"(count - 1) div {journeys.PART_TOUCHES} + 1"
             sizes = sizes.selectExpr("uid", f"explode(sequence(1L, {last})) AS part_no")

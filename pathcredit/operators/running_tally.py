@@ -31,7 +31,7 @@ class RunningTally:
         if not change.is_due(self.table):
             return
         if change.heavy and change.is_due(self._borders):
-            borders = day_borders(change.touches.where(change.is_heavy))
+            borders = day_borders(change.heavy_touches)
             if change.by_day:
                 borders = borders.unionByName(self._untouched_borders(change))
             self._borders.replace(borders, change.cause)

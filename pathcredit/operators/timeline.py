@@ -130,10 +130,13 @@ def dense_rank(column: str) -> Running:
         counted = F.zeroifnull(F.sum(summary["ranks"]).over(_earlier(legs)))
         return (counted - F.count_if(straddles).over(legs)).cast("int")
 
-    value = f"struct({column})"
+    # Aggregates over structs would sort every leg again, so null is accounted for separately.
+    has_null = f"bool_or({column} IS NULL)"
+    ranks = f"count(DISTINCT {column}) + int({has_null})"
+    lowest = f"struct(IF({has_null}, NULL, min({column})) AS value)"
     return Running(
         within=lambda rows: F.dense_rank().over(rows.orderBy(column)),
-        summary=f"struct(count(DISTINCT {value}) ranks, min({value}) lowest, max({value}) highest)",
+        summary=f"struct({ranks} ranks, {lowest} lowest, struct(max({column}) AS value) highest)",
         carry=carry,
         combine=lambda within, carry: within + carry,
     )

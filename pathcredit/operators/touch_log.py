@@ -10,7 +10,7 @@ It catches up by taking each later :class:`Change` in turn, whichever job delive
 import uuid
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,32 +205,62 @@ class Change:
 
     @cached_property
     def history(self) -> DataFrame:
-        """The users' other touches; of those kept by day, only on the days that the rows lie on."""
+        """The users' other touches; of those kept by day, only on the days that the rows lie on.
+
+        Light and heavy users are stored apart, so that a step for either reads only its own.
+        """
         if self.opens:
             return self.rows.limit(0)
-        others = self.log.as_of(self.version).where(F.col("write_id") != self.write.write_id)
-        users = self.rows.where(~self.is_heavy).select("uid").distinct()
-        found = self.log.touches_of(users, others.where(~self.is_heavy)).select(*COLUMNS)
-        if newly_heavy := list(set(self.heavy) - set(self.by_day)):
-            found = found.union(others.where(skew.is_among("uid", newly_heavy)).select(*COLUMNS))
-        if self.by_day:
-            nearby = others.where(self.is_affected & _on_days(self._heavy_extent[1]))
-            nearby = nearby.withColumn("day", day_number("time"))
-            same_day = join_on(nearby, self.heavy_days, ["uid", "day"], "left_semi")
-            found = found.union(same_day.select(*COLUMNS))
-        return materialize(found)
+        return self._light_history.union(self._heavy_history) if self.heavy else self._light_history
 
     @property
-    def touches(self) -> DataFrame:
-        """What :attr:`history` and the rows come to after the change."""
-        if self.opens:
-            return self.rows
-        return self.history if self.write.withdrawn else self.history.union(self.rows)
+    def light_touches(self) -> skew.KeySplit:
+        """What :attr:`history` and the rows come to after the change, for the light users.
+
+        If the list of heavy users is full, there may be more of them among these.
+        """
+        all_listed = len(self.heavy) < skew.MAX_LISTED_KEYS
+        touches = self.rows.where(~self.is_heavy)
+        if not self.opens:
+            touches = self._after(self._light_history, touches)
+        return skew.KeySplit(["uid"], touches) if all_listed else skew.split_heavy(touches, ["uid"])
+
+    @property
+    def heavy_touches(self) -> DataFrame:
+        """What they come to for the heavy users."""
+        touches = self.rows.where(self.is_heavy)
+        return touches if self.opens else self._after(self._heavy_history, touches)
 
     @property
     def touches_before(self) -> DataFrame:
-        """What they came to before it."""
-        return self.history.union(self.rows) if self.write.withdrawn else self.history
+        """What they came to before the change, for the users who are not kept by day."""
+        history = self.history if set(self.heavy) - set(self.by_day) else self._light_history
+        before = history.union(self.rows) if self.write.withdrawn else history
+        return before.where(~skew.is_among("uid", self.by_day))
+
+    def _after(self, history: DataFrame, rows: DataFrame) -> DataFrame:
+        return history if self.write.withdrawn else history.union(rows)
+
+    @cached_property
+    def _others(self) -> DataFrame:
+        return self.log.as_of(self.version).where(F.col("write_id") != self.write.write_id)
+
+    @cached_property
+    def _light_history(self) -> DataFrame:
+        users = self.rows.where(~self.is_heavy).select("uid").distinct()
+        found = self.log.touches_of(users, self._others.where(~self.is_heavy))
+        return materialize(found.select(*COLUMNS))
+
+    @cached_property
+    def _heavy_history(self) -> DataFrame:
+        parts = []
+        if newly_heavy := list(set(self.heavy) - set(self.by_day)):
+            parts.append(self._others.where(skew.is_among("uid", newly_heavy)))
+        if self.by_day:
+            nearby = self._others.where(self.is_affected & _on_days(self._heavy_extent[1]))
+            nearby = nearby.withColumn("day", day_number("time"))
+            parts.append(join_on(nearby, self.heavy_days, ["uid", "day"], "left_semi"))
+        return materialize(reduce(DataFrame.union, (part.select(*COLUMNS) for part in parts)))
 
     @cached_property
     def _heavy_extent(self) -> tuple[list[str | None], list[int]]:

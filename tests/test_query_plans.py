@@ -81,3 +81,12 @@ def test_filters_reach_the_files(plan_of):
     assert "EqualTo(conversion,1)" in plan_of(reports.conversions_by_date)
     narrowed = plan_of(lambda touches: on_days_of(touches, touches.dropna().limit(1)))
     assert "PushedFilters: [Or(IsNull(time),And(GreaterThanOrEqual(time" in narrowed
+
+
+def test_the_legs_of_a_heavy_user_are_ranked_without_sorted_aggregation(spark, short_legs, capsys):
+    hours = [None] * 12 + [1] * 7 + list(range(2, 13))
+    ranked = journeys.touch_order(frame(spark, [touch("robot", hour, "A") for hour in hours]))
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert "_leg" in plan and "SortAggregate" not in plan
+    assert_same_rows(ranked.select("visit_order"), [((hour or 0) + 1,) for hour in hours])
