@@ -14,7 +14,7 @@ from pathcredit.functions.joins import join_on
 from pathcredit.functions.ordering import converts, last_flag, outcome_rank
 from pathcredit.functions.states import START, end_marker
 from pathcredit.operators.skew import KeySplit
-from pathcredit.operators.timeline import LEG, TURN, Timeline, dense_rank, sum_before
+from pathcredit.operators.timeline import LEG, TURN, Timeline, dense_rank, sum_before, user_keys
 from pathcredit.operators.touch_codes import end_channels
 
 # Ids end in a random hex digit, so this sets three sixteenths of the users aside for evaluation.
@@ -68,12 +68,13 @@ def journey_parts(touches: DataFrame | KeySplit, part_touches: int = PART_TOUCHE
     This is the journey table for logs in which one user's path is too long for a single row. The
     ``route`` of a part is null if none of its touches has a channel.
     """
+    keys = user_keys(touches)
 
     def in_parts(ranked: DataFrame) -> DataFrame:
         numbered = ranked.selectExpr("*", f"place div {part_touches} + 1 AS part_no")
-        return _spell_out(numbered, ["uid", "part_no"])
+        return _spell_out(numbered, [*keys, "part_no"]).drop(*set(keys) - {"uid"})
 
-    timeline = Timeline(touches)
+    timeline = Timeline(touches, keys)
     return timeline.scan_and(in_parts, visit_order=dense_rank("time"), place=sum_before("1"))
 
 

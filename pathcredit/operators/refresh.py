@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathcredit.functions.joins import join_on
+from pathcredit.functions.joins import join_on, possible_matches
 from pathcredit.operators import gold, journeys, skew, spend
 from pathcredit.operators.attribution import (
     END_MODELS,
@@ -196,7 +196,8 @@ class ModelStore(JourneyStore):
 def withdrawal_report(withdrawn: DataFrame, parts: DataFrame) -> DataFrame:
     """What became of each user of a withdrawn delivery, going by the repaired journey parts."""
     users = withdrawn.groupBy("uid").agg(F.count("*").alias("removed_touches"))
-    return join_on(users, journeys.ends_of_parts(parts), ["uid"], "left").selectExpr(
+    ends = journeys.ends_of_parts(possible_matches(parts, withdrawn, ["uid"]))
+    return join_on(users, ends, ["uid"], "left").selectExpr(
         "uid",
         "IF(touches IS NULL, 'deleted', 'rebuilt') AS action",
         "removed_touches",

@@ -36,7 +36,9 @@ class RunningTally:
                 borders = borders.unionByName(self._untouched_borders(change))
             self._borders.replace(borders, change.cause)
         if change.opens:
-            counts = tally(change.rows)
+            counts = tally(change.light_touches)
+            if change.heavy:
+                counts = add_up(counts.unionByName(tally(change.heavy_touches)))
         else:
             step = tally_change(self.surroundings(change), change.rows)
             if change.cause.withdrawn:

@@ -27,6 +27,7 @@ from pathcredit.operators.timeline import (
     last_before,
     next_after,
     sum_before,
+    user_keys,
 )
 from pathcredit.sources.scratch import materialize
 
@@ -63,8 +64,8 @@ _ALL_ENTRIES = f"inline(concat({_ARRIVAL_ENTRIES}, {_ENDING_ENTRIES}))"
 
 def tally(touches: DataFrame | KeySplit, by: Sequence[str] = ()) -> DataFrame:
     """The tally of a log. Each value of ``by`` is a separate log with journeys of its own."""
-    steps = Timeline(touches, ["uid", *by]).scan(**_journey_so_far(), closes=is_last())
-    return _tally_steps(steps, by)
+    timeline = Timeline(touches, [*(key for key in user_keys(touches) if key not in by), *by])
+    return _tally_steps(timeline.scan(**_journey_so_far(), closes=is_last()), by)
 
 
 def add_up(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

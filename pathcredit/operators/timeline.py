@@ -142,6 +142,11 @@ def dense_rank(column: str) -> Running:
     )
 
 
+def user_keys(touches: DataFrame | KeySplit) -> Sequence[str]:
+    """``uid`` and, if the touches are split by more, those columns that follow from it."""
+    return touches.keys if isinstance(touches, KeySplit) else ["uid"]
+
+
 class Timeline:
     """Rows in ``order`` within each value of ``keys``, with ``extra`` columns riding along.
 

@@ -91,6 +91,10 @@ class TouchLog(Log):
             return self._in_buckets_of([user.wanted_key for user in few], rows).where(named)
         return self._joined(rows, users)
 
+    def by_user(self, write: Write, light: Column) -> skew.KeySplit:
+        """The opening touches of the ``light`` users, with the keys that group them best."""
+        return skew.KeySplit(["uid"], self.delivery(write).where(light))
+
     def _in_buckets_of(self, keys: list[int], rows: DataFrame) -> DataFrame:
         return rows
 
@@ -125,6 +129,10 @@ class UserLog(TouchLog):
 
     bucket_by = ("user_key",)
 
+    def by_user(self, write: Write, light: Column) -> skew.KeySplit:
+        """A light user lies in one bucket, so grouping by its key as well needs no shuffle."""
+        return skew.KeySplit([*self.bucket_by, "uid"], self.as_of(write.version).where(light))
+
     def _arranged(self, rows: DataFrame, cause: Cause) -> DataFrame:
         salted = F.xxhash64("uid", "time", F.spark_partition_id())
         key = F.when(skew.is_among("uid", _heavy_users(cause)), salted).otherwise(F.xxhash64("uid"))
@@ -223,6 +231,8 @@ class Change:
         touches = self.rows.where(~self.is_heavy)
         if not self.opens:
             touches = self._after(self._light_history, touches)
+        elif all_listed:
+            return self.log.by_user(self.write, ~self.is_heavy)
         return skew.KeySplit(["uid"], touches) if all_listed else skew.split_heavy(touches, ["uid"])
 
     @property

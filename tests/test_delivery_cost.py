@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pathcredit.operators import gold, journeys
-from pathcredit.operators.refresh import JourneyStore
+from pathcredit.operators.refresh import JourneyStore, withdrawal_report
 from pathcredit.operators.running_tally import RunningTally
 from pathcredit.operators.tally import tally
 from pathcredit.operators.touch_log import MAX_NAMED_USERS
@@ -75,6 +75,29 @@ def test_dropping_repeated_touches_does_not_shuffle_the_log(cluster, tmp_path):
     assert_same_rows(added, late.select(added.columns))
 
 
+def test_the_first_journey_parts_are_built_in_the_buckets_of_the_log(cluster):
+    touches = visits(cluster, 500, each=10)
+    store = JourneyStore(Warehouse.scratch(cluster), in_parts=True)
+    store.log.start(touches)
+    assert task_totals(cluster, store.follow, "shuffleWriteRecords")[0] < 2 * 500
+    assert_same_rows(store.journeys.read(), journeys.journey_parts(touches))
+
+
+def test_the_first_tally_is_taken_in_the_buckets_of_the_log(cluster):
+    warehouse, touches = Warehouse.scratch(cluster), visits(cluster, 2000)
+    running = RunningTally(warehouse, gold.touch_log(warehouse))
+    running.log.start(touches)
+    assert task_totals(cluster, running.follow, "shuffleWriteRecords")[0] < 500
+    assert_same_rows(running.table.read(), tally(touches))
+
+
+def test_a_withdrawal_report_does_not_shuffle_other_users(cluster):
+    store = JourneyStore(Warehouse.scratch(cluster), in_parts=True).start(visits(cluster, 5000))
+    report = withdrawal_report(visits(cluster, 40, each=1), store.journeys.read())
+    assert task_totals(cluster, report.collect, "shuffleWriteRecords")[0] < 500
+    assert tuples(report.select("action", "remaining_touches")) == [("rebuilt", 3)] * 40
+
+
 def test_the_latest_journeys_are_chosen_without_a_shuffle(cluster, capsys):
     store = JourneyStore(Warehouse.scratch(cluster)).start(visits(cluster, 100))
     store.deliver(visits(cluster, 10, day=9), 1)
